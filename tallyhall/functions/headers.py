@@ -6,24 +6,29 @@ An export header reads ``7/24/26, 9:05 AM - Name: text``; a live header reads ``
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhall.functions.text import SPACE, trim
+from tallyhall.functions.text import SPACE
 from tallyhall.rules import STANDARD, UNKNOWN_PLAYER, Rules
 
-EXPORT_SENDER = r"^[^-]*+-([^:]*+):"
+# The sender stands between the first "-" and the next ":". Group 1 leaves out the white space around it.
+EXPORT_SENDER = rf"^[^-]*+-{SPACE}*+([^:]*(?<!{SPACE})|){SPACE}*+:"
 # Month, day, year, hour, minute and, on a 12-hour clock, the half of the day.
-EXPORT_TIME = rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{2}}), ([0-9]{{1,2}}):([0-9]{{2}})(?:{SPACE}([AP])M)? - "
+EXPORT_TIME = rf"^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}, [0-9]{{1,2}}:[0-9]{{2}}(?:{SPACE}[AP]M)? - "
 LIVE_SENDER = rf"\]{SPACE}*+([^:\n]*+):"
 LIVE_TIME = r"^\[[0-9]{2}:[0-9]{2}, [0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\]"
 
 
 def is_header(line: Column, rules: Rules = STANDARD) -> Column:
     """Whether an export line opens a message."""
-    return line.rlike(rules.header_pattern)
+    matches = line.rlike(rules.header_pattern)
+    if rules.header_pattern != STANDARD.header_pattern:
+        return matches
+    # Standard headers start with a digit. Comparing bytes spares most other lines the regular expression.
+    return (line >= "0") & (line < ":") & matches
 
 
 def header_name(header: Column) -> Column:
     """The trimmed text between the first ``-`` and the next ``:``; empty for a notice without a sender."""
-    return trim(F.regexp_extract(header, EXPORT_SENDER, 1))
+    return F.regexp_extract(header, EXPORT_SENDER, 1)
 
 
 def or_unknown(name: Column) -> Column:
@@ -38,13 +43,12 @@ def header_text(header: Column) -> Column:
 
 def header_time(header: Column) -> Column:
     """The wall-clock time of an export header; null if it is unreadable or impossible."""
-    month, day, year, hour, minute = (F.regexp_extract(header, EXPORT_TIME, group).cast("int") for group in range(1, 6))
-    half = F.regexp_extract(header, EXPORT_TIME, 6)
-    afternoon = F.when(half == "P", 12).otherwise(0)
-    hour_of_day = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + afternoon)
-    return F.when(
-        header.rlike(EXPORT_TIME), F.try_make_timestamp_ntz(year + 2000, month, day, hour_of_day, minute, F.lit(0))
-    )
+    fields = F.regexp_extract_all(F.regexp_extract(header, EXPORT_TIME, 0), F.lit("[0-9]+|[AP]M"), 0)
+    month, day, year, hour, minute = (F.get(fields, position).cast("int") for position in range(5))
+    half = F.get(fields, 5)
+    afternoon = F.when(half == "PM", 12).otherwise(0)
+    hour_of_day = F.when(half.isNull(), hour).when(hour.between(1, 12), hour % 12 + afternoon)
+    return F.try_make_timestamp_ntz(year + 2000, month, day, hour_of_day, minute, F.lit(0))
 
 
 def live_sender(raw_header: Column) -> Column:

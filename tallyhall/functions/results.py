@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhall.functions.text import SPACE, trim
+from tallyhall.functions.text import SPACE, WHITE_SPACE, trim
 from tallyhall.rules import FAILED_TOKEN, MAX_GUESSES, STANDARD, Rules
 
 
@@ -31,7 +31,7 @@ def result_match(text: Column, rules: Rules = STANDARD) -> Column:
 
 def matched_puzzle(match: Column) -> Column:
     """The puzzle of a ``result_match``; null if it has no digit or does not fit a BIGINT."""
-    digits = F.regexp_replace(F.left(match, F.length(match) - 1), "[^0-9]+", "")
+    digits = F.translate(F.left(match, F.length(match) - 1), f",{WHITE_SPACE}", "")
     return F.when(match != "", digits.try_cast("long"))
 
 

@@ -1,5 +1,8 @@
 """The rows of coloured tiles that players paste under a result, one row per guess."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 
 from tallyhall.functions.text import SPACE
@@ -11,15 +14,11 @@ WRONG = "⬛⬜"
 WORD_LENGTH = 5
 
 
-def _row_of(tiles: str) -> str:
-    return rf"^{SPACE}*+[{tiles}]{{{WORD_LENGTH}}}{SPACE}*+\z"
-
-
 def is_tile_row(line: Column) -> Column:
     """Whether the line, once trimmed, is exactly one row of tiles."""
-    return line.rlike(_row_of(RIGHT + MISPLACED + WRONG))
+    return line.rlike(rf"^{SPACE}*+[{RIGHT}{MISPLACED}{WRONG}]{{{WORD_LENGTH}}}{SPACE}*+\z")
 
 
-def is_winning_row(line: Column) -> Column:
-    """Whether the line is a row in which every tile is right."""
-    return line.rlike(_row_of(RIGHT))
+def all_tiles_right(tile_row: Column) -> Column:
+    """Whether a row of tiles shows the solution."""
+    return ~reduce(or_, map(tile_row.contains, MISPLACED + WRONG))

@@ -95,7 +95,7 @@ def _day_situations(scores: DataFrame, rules: Rules, test_days: int) -> DataFram
     missed_as_member = days_as_member - F.count(played_day).over(past)
     missed_share = (missed_as_member + 0.5) / (days_as_member + PRIOR_DAYS)
     return (
-        with_totals(scores, LEAGUE, "player", newest=(F.max, "puzzle"))
+        with_totals(scores, LEAGUE, stored=True, newest=(F.max, "puzzle"))
         .where("score IS NOT NULL AND puzzle < newest")
         .withColumns({"penalised": F.col("score") == rules.penalty, "day_no": F.row_number().over(in_order)})
         .select(
@@ -152,7 +152,7 @@ def _complete_weeks(scores: DataFrame, rules: Rules) -> DataFrame:
     )
     target_week = F.col("newest_week") - DAYS_PER_WEEK
     return (
-        with_totals(weeks, LEAGUE, "player", newest_week=(F.max, "week_start"))
+        with_totals(weeks, LEAGUE, newest_week=(F.max, "week_start"))
         .withColumn("history", history)
         .where((F.col("days") == DAYS_PER_WEEK) & (F.col("week_start") <= target_week))
         .select(*PLAYER_WEEK, "actual", "history", (F.col("week_start") == target_week).alias("is_target"))

@@ -13,20 +13,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.keyed import upsert_rows
 from tallyhall.operators.standings import rank_weeks, weekly_scores
-from tallyhall.operators.windows import with_totals
+from tallyhall.operators.windows import broadcast_totals, by_group_size
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.schemas import LEAGUE, PLAYER, PLAYER_WEEK
 from tallyhall.scratch import materialize
-from tallyhall.sizing import block_rows
 
 START_RATING = 1500.0
 LARGEST_MOVE = 32
 # A lead of this many points means odds of ten to one.
 TENFOLD_LEAD = 400
 
-_COLUMNS = [*PLAYER_WEEK, "week_rank", "rating"]
 _SCHEMA = "league_id BIGINT, player STRING, week_start BIGINT, week_rank DOUBLE, rating DOUBLE"
 
 Numbers = TypeVar("Numbers", np.ndarray, Column)
@@ -35,16 +32,7 @@ Numbers = TypeVar("Numbers", np.ndarray, Column)
 def weekly_ratings(scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each player's ``week_rank`` and their ``rating`` after every week in which they have a row."""
     ranked = rank_weeks(weekly_scores(scores, rules)).select(*PLAYER_WEEK, "week_rank")
-    sized = materialize(with_totals(ranked, LEAGUE, "player", league_rows=(F.sum, F.lit(1))))
-    crowded = F.col("league_rows") > block_rows(scores.sparkSession)
-    ordinary = (
-        sized.where(~crowded)
-        .drop("league_rows")
-        .repartition("league_id")
-        .sortWithinPartitions("league_id")
-        .mapInPandas(lambda batches: map(_rate_leagues, _whole_leagues(batches)), _SCHEMA)
-    )
-    return reduce(DataFrame.unionByName, _rate_week_by_week(sized.where(crowded).drop("league_rows")), ordinary)
+    return by_group_size(ranked, LEAGUE, _rate_in_tasks, _rate_week_by_week)
 
 
 def _moved(old: Numbers, week_rank: Numbers, players: Numbers, rating_sum: Numbers) -> Numbers:
@@ -54,6 +42,11 @@ def _moved(old: Numbers, week_rank: Numbers, players: Numbers, rating_sum: Numbe
     return old + LARGEST_MOVE * ((players - week_rank) / (players - 1) - expected)
 
 
+def _rate_in_tasks(ranked: DataFrame) -> DataFrame:
+    by_league = ranked.repartition("league_id").sortWithinPartitions("league_id")
+    return by_league.mapInPandas(lambda batches: map(_rate_leagues, _whole_leagues(batches)), _SCHEMA)
+
+
 def _whole_leagues(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Recut batches that are sorted by league so that no league is split."""
     unfinished = None
@@ -81,14 +74,19 @@ def _rate_leagues(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(rating=rating)
 
 
-def _rate_week_by_week(ranked: DataFrame) -> Iterator[DataFrame]:
+def _rate_week_by_week(ranked: DataFrame) -> DataFrame:
     weeks = sorted(row.week_start for row in ranked.select("week_start").distinct().collect())
-    current = ranked.select(*PLAYER, F.lit(START_RATING).alias("rating")).limit(0)
-    old, players = F.col("rating"), F.col("players")
+    old, week_rank, players = F.col("rating"), F.col("week_rank"), F.col("players")
+    is_playing = week_rank.isNotNull()
+    rating_at_stake = F.when(is_playing, old)
+    new = F.when(is_playing & (players > 1), _moved(old, week_rank, players, F.col("rating_sum"))).otherwise(old)
+    everyone = ranked.withColumn("rating", F.lit(START_RATING)).limit(0)
+    rated = [everyone]
     for week in weeks:
-        playing = ranked.where(F.col("week_start") == week).join(current, PLAYER, "left").fillna({"rating": START_RATING})
-        field = with_totals(playing, LEAGUE, "player", players=(F.sum, F.lit(1)), rating_sum=(F.sum, "rating"))
-        moved = F.when(players > 1, _moved(old, F.col("week_rank"), players, F.col("rating_sum"))).otherwise(old)
-        rated = materialize(field.withColumn("rating", moved).select(*_COLUMNS))
-        current = materialize(upsert_rows(current, rated, PLAYER))
-        yield rated
+        this_week = ranked.where(F.col("week_start") == week)
+        known_or_new = everyone.select(*PLAYER, old).join(this_week, PLAYER, "full")
+        before = materialize(known_or_new.fillna(START_RATING, "rating"))
+        field = broadcast_totals(before, LEAGUE, players=(F.count, week_rank), rating_sum=(F.sum, rating_at_stake))
+        everyone = field.select(*ranked.columns, new.alias("rating"))
+        rated.append(everyone.where(is_playing))
+    return reduce(DataFrame.unionByName, rated)

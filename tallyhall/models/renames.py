@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhall.functions.headers import header_time
-from tallyhall.functions.results import is_solved, result_match
+from tallyhall.functions.results import is_solved
 from tallyhall.functions.tiles import RIGHT, WRONG
 from tallyhall.operators.chat import submissions_with_tiles
 from tallyhall.operators.validation import in_calendar
@@ -74,14 +74,14 @@ def detect_renames(
         .agg(F.max(F.struct(odds.alias("odds"), "evidence", "leaver.player", "leaver.last_day")).alias("best"))
         .select("league_id", "new_name", "first_new_puzzle", "best.*")
     )
+    best_successor = F.max(F.struct("odds", "new_name", "first_new_puzzle", "evidence")).alias("best")
+    confidence = F.round(F.max("odds") / (1 + F.sum("odds")), 6).alias("confidence")
     return (
         proposals.groupBy("league_id", F.col("player").alias("old_name"), F.col("last_day").alias("last_old_puzzle"))
-        .agg(F.max(F.struct("odds", "new_name", "first_new_puzzle", "evidence")).alias("best"), F.sum("odds").alias("odds"))
-        .withColumn("confidence", F.round(F.col("best.odds") / (1 + F.col("odds")), 6))
+        .agg(best_successor, confidence)
         .where(F.col("confidence") > min_confidence)
-        .select(
-            "league_id", "old_name", "best.new_name", "last_old_puzzle", "best.first_new_puzzle", "best.evidence", "confidence"
-        )
+        .select("*", "best.*")
+        .select("league_id", "old_name", "new_name", "last_old_puzzle", "first_new_puzzle", "evidence", "confidence")
     )
 
 
@@ -101,7 +101,7 @@ def current_names(renames: DataFrame) -> DataFrame:
             return renames
         if unresolved >= before:
             raise ValueError("the renames run in a circle")
-        renames = materialize(followed.selectExpr("league_id", "old_name", "coalesce(later_name, new_name) AS new_name"))
+        renames = materialize(followed.withColumn("new_name", F.coalesce("later_name", "new_name")).drop("later_name"))
 
 
 def unite_histories(scores: DataFrame, renames: DataFrame) -> DataFrame:
@@ -124,26 +124,24 @@ def _letters(names: pd.Series) -> pd.Series:
 
 def _name_profiles(lines: DataFrame, scores: DataFrame, puzzles: DataFrame, rules: Rules) -> DataFrame:
     """Per name, its first and last active day, its habits, and its league's span and number of newcomers."""
-    tiles = F.concat("first_row", "last_row")
-    number = result_match(F.col("line"), rules)
+    line, number = F.col("line"), F.col("match")
 
     def first_colour(colours: str) -> Column:
-        return F.when(tiles.contains(colours[0]), True).when(tiles.contains(colours[1]), False)
+        return F.when(line.contains(colours[0]), True).when(line.contains(colours[1]), False)
 
     habits = {
-        "starred": F.col("line").contains("/6*"),
+        "starred": line.contains("/6*"),
         "comma": number.contains(","),
         "ungrouped": number.rlike("[0-9]{4}"),
         "right_colour": first_colour(RIGHT),
         "wrong_colour": first_colour(WRONG),
     }
-    angle = F.hour(header_time(F.col("header"))) * (2 * math.pi / HOURS_PER_DAY)
-    posts = submissions_with_tiles(lines, rules).select(
-        *PLAYER_DAY, angle.alias("angle"), *(habit.cast("int").alias(name) for name, habit in habits.items())
-    )
+    angle = F.hour(header_time(F.when(F.isnotnull("puzzle"), line))) * (2 * math.pi / HOURS_PER_DAY)
+    posts = submissions_with_tiles(lines, rules, angle=angle, **habits)
     solved = scores.where(is_solved(F.col("score"))).select(*PLAYER_DAY)
     # Hours are averaged as angles, so that 23:00 and 01:00 give midnight.
     usual_hour = F.round(F.atan2(F.sum(F.sin("angle")), F.sum(F.cos("angle"))) * (HOURS_PER_DAY / (2 * math.pi)), 6)
+    usual_habits = (F.avg(F.col(name).cast("int")) >= 0.5 for name in habits)
     names = (
         in_calendar(posts.unionByName(solved, allowMissingColumns=True), puzzles)
         .where(F.col("player") != UNKNOWN_PLAYER)
@@ -152,14 +150,12 @@ def _name_profiles(lines: DataFrame, scores: DataFrame, puzzles: DataFrame, rule
             F.min("puzzle").alias("first_day"),
             F.max("puzzle").alias("last_day"),
             F.round(usual_hour).cast("int").alias("hour"),
-            F.concat(*((F.avg(name) >= 0.5).cast("int").cast("string") for name in habits)).alias("habits"),
+            F.concat(*(usually.cast("int").cast("string") for usually in usual_habits)).alias("habits"),
         )
     )
-    spanned = with_totals(names, LEAGUE, "player", league_first=(F.min, "first_day"), league_last=(F.max, "last_day"))
-    is_newcomer = (F.col("first_day") > F.col("league_first")).cast("int")
-    return with_totals(materialize(spanned), LEAGUE, "player", newcomers=(F.sum, is_newcomer)).withColumn(
-        "letters", _letters("player")
-    )
+    spanned = with_totals(names, LEAGUE, league_first=(F.min, "first_day"), league_last=(F.max, "last_day"))
+    counted = with_totals(spanned, LEAGUE, newcomers=(F.count_if, F.col("first_day") > F.col("league_first")))
+    return counted.withColumn("letters", _letters("player"))
 
 
 def _clues(leaving: bool) -> Column:

@@ -11,13 +11,12 @@ Four signs are measured, each as standard deviations above what honest play woul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.results import is_solved, token_value
+from tallyhall.functions.results import is_solved
 from tallyhall.operators.chat import first_submissions, submissions_with_tiles
-from tallyhall.operators.chat_checks import implied_token
 from tallyhall.operators.validation import in_calendar
 from tallyhall.operators.windows import with_totals
-from tallyhall.rules import STANDARD, UNKNOWN_PLAYER, Rules
-from tallyhall.schemas import EXPORT_LINE, PLAYER
+from tallyhall.rules import FAILED_TOKEN, STANDARD, UNKNOWN_PLAYER, Rules
+from tallyhall.schemas import PLAYER
 from tallyhall.scratch import materialize
 
 REASONS = {
@@ -59,7 +58,7 @@ def suspicion_scores(lines: DataFrame, puzzles: DataFrame, rules: Rules = STANDA
 
 
 def flag_players(scored: DataFrame, threshold: float = 3.5, min_results: int = 5) -> DataFrame:
-    """The rows of ``suspicion_scores`` with a sign at or above ``threshold``, their top ``suspicion`` and ``reasons``."""
+    """The ``suspicion_scores`` whose highest sign, ``suspicion``, reaches ``threshold``, with the ``reasons``."""
     reasons = F.concat_ws(",", *(F.when(F.col(sign) >= threshold, reason) for sign, reason in REASONS.items()))
     return (
         scored.withColumns({"suspicion": F.greatest(*REASONS), "reasons": reasons})
@@ -69,11 +68,8 @@ def flag_players(scored: DataFrame, threshold: float = 3.5, min_results: int = 5
 
 
 def _first_results(lines: DataFrame, puzzles: DataFrame, rules: Rules) -> DataFrame:
-    posts = submissions_with_tiles(lines, rules).select(
-        *EXPORT_LINE, "player", "puzzle", "token", implied_token().alias("shown")
-    )
-    named = in_calendar(posts, puzzles).where(F.col("player") != UNKNOWN_PLAYER)
-    return materialize(first_submissions(named, rules))
+    posts = in_calendar(submissions_with_tiles(lines, rules), puzzles).where(F.col("player") != UNKNOWN_PLAYER)
+    return materialize(first_submissions(posts, rules))
 
 
 def _player_evidence(results: DataFrame) -> DataFrame:
@@ -82,10 +78,9 @@ def _player_evidence(results: DataFrame) -> DataFrame:
     difficulty = results.groupBy("puzzle").agg(F.avg(score).alias("puzzle_mean"))
     first_solution = (F.min, F.when(is_solved(score), position))
     after_mate = F.coalesce(position > F.col("first_solution"), F.lit(False))
-    # Tiles that show more rows than the game allows have no value; any solved claim beats them.
-    beats_tiles = F.coalesce(score < token_value(F.col("shown")), is_solved(score))
+    beats_tiles = is_solved(score) & ((F.col("implied_token") == FAILED_TOKEN) | (score < F.col("tile_rows")))
     return (
-        with_totals(results, ["league_id", "puzzle"], "player", first_solution=first_solution)
+        with_totals(results, ["league_id", "puzzle"], stored=True, first_solution=first_solution)
         # One row per calendar day.
         .join(F.broadcast(difficulty), "puzzle")
         .withColumn("edge", F.col("puzzle_mean") - score)
@@ -96,8 +91,8 @@ def _player_evidence(results: DataFrame) -> DataFrame:
             F.avg(edge).alias("edge"),
             (F.var_pop(edge) * F.count("*")).alias("scatter"),
             F.count_if(score == 1).alias("first_guesses"),
-            F.count("shown").alias("with_tiles"),
-            F.count_if(F.isnotnull("shown") & beats_tiles).alias("overclaims"),
+            F.count("implied_token").alias("with_tiles"),
+            F.count_if(beats_tiles).alias("overclaims"),
             F.count_if(after_mate).alias("after_mates"),
             (F.avg(F.when(after_mate, edge)) - F.avg(F.when(~after_mate, edge))).alias("gain_after_mates"),
         )

@@ -7,14 +7,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.headers import header_name, header_text, header_time, is_header, or_unknown
-from tallyhall.functions.results import matched_puzzle, matched_token, may_hold_result, result_match, token_score
+from tallyhall.functions.results import (
+    is_solved,
+    matched_puzzle,
+    matched_token,
+    may_hold_result,
+    result_match,
+    token_score,
+)
 from tallyhall.functions.text import trim
-from tallyhall.functions.tiles import is_tile_row
+from tallyhall.functions.tiles import all_tiles_right, is_tile_row
 from tallyhall.operators.windows import carry_forward
-from tallyhall.rules import STANDARD, Rules
+from tallyhall.rules import FAILED_TOKEN, STANDARD, Rules
 from tallyhall.schemas import EXPORT, EXPORT_LINE, PLAYER_DAY
 
 
+def with_results(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Add each line's ``match`` of the result pattern, and its ``puzzle`` and ``token``."""
+    match = F.col("match")
+    return lines.withColumn("match", result_match(F.col("line"), rules)).withColumns(
+        {"puzzle": matched_puzzle(match), "token": matched_token(match)}
+    )
+
+
 def with_senders(lines: DataFrame, rules: Rules = STANDARD, **kept: Column) -> DataFrame:
     """Each line's position, its ``sender`` and the ``kept`` expressions. The text itself is not shuffled.
 
@@ -37,12 +52,12 @@ def attribute_senders(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def extract_submissions(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row per line with a result: its position, ``player``, ``puzzle`` and ``token``. Repeats are kept."""
-    line, match = F.col("line"), F.col("match")
-    relevant = lines.where(may_hold_result(line) | is_header(line, rules))
+    line = F.col("line")
+    parsed = with_results(lines.where(may_hold_result(line) | is_header(line, rules)), rules)
     return (
-        with_senders(relevant, rules, match=result_match(line, rules))
-        .select(*EXPORT_LINE, F.col("sender").alias("player"), *_puzzle_and_token(match))
+        with_senders(parsed, rules, puzzle=F.col("puzzle"), token=F.col("token"))
         .where("puzzle IS NOT NULL")
+        .withColumnRenamed("sender", "player")
     )
 
 
@@ -57,38 +72,48 @@ def first_submissions(submissions: DataFrame, rules: Rules = STANDARD) -> DataFr
     )
 
 
-def submissions_with_tiles(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Submissions together with how they were posted.
+def submissions_with_tiles(lines: DataFrame, rules: Rules = STANDARD, **traits: Column) -> DataFrame:
+    """Submissions with the number of ``tile_rows`` under them and the ``implied_token`` that those show, if any.
 
-    Adds the result's ``line``, its message's ``header``, the number of ``tile_rows`` under it, and the ``first_row``
-    and ``last_row`` of them. Tile rows count up to the next header or result; other lines are passed over.
+    Tile rows count up to the next header or result; other lines are passed over. Each of ``traits`` is a number or
+    boolean computed from the columns of ``with_results``; a submission gets its highest value over the result's line
+    and tile rows. Lines are reduced to such numbers at the scan, so their text is never shuffled.
     """
-    line, match = F.col("line"), F.col("match")
-    header, result = is_header(line, rules), F.col("puzzle").isNotNull()
+    line, is_result = F.col("line"), F.isnotnull("puzzle")
+    could_open = may_hold_result(line) | is_header(line, rules)
     marked = (
-        lines.where(may_hold_result(line) | is_tile_row(line) | header)
-        .withColumns({"match": result_match(line, rules), "header": F.when(header, line)})
-        .select(*EXPORT_LINE, "line", "header", *_puzzle_and_token(match))
-        .withColumn("section", F.when(F.col("header").isNotNull() | result, F.col("line_no")))
-        .withColumn("line", F.when(result | (F.isnull("header") & ~may_hold_result(line)), line))
+        with_results(lines.where(could_open | is_tile_row(line)), rules)
+        .withColumn("sender", F.when(is_header(line, rules), header_name(line)))
+        .select(
+            *EXPORT_LINE,
+            "sender",
+            F.when(F.isnotnull("sender") | is_result, F.col("line_no")).alias("section"),
+            "puzzle",
+            token_score(F.col("token"), rules).alias("score"),
+            F.when(F.isnull("sender") & F.isnull("match"), all_tiles_right(line)).alias("winning"),
+            *(trait.alias(name) for name, trait in traits.items()),
+        )
     )
-    tile_position = F.when(~result, F.col("line_no"))
     sections = (
-        carry_forward(marked, EXPORT, "line_no", ["header", "section"])
-        .where("line IS NOT NULL")
-        .groupBy(*EXPORT, "section")
+        carry_forward(marked, EXPORT, "line_no", ["sender", "section"])
+        .where(is_result | F.isnotnull("winning"))
+        .groupBy(*EXPORT, F.col("section").alias("line_no"), or_unknown(F.col("sender")).alias("player"))
         .agg(
-            F.max("puzzle").alias("puzzle"),
-            F.max("token").alias("token"),
-            F.first("header").alias("header"),
-            F.max(F.when(result, line)).alias("line"),
-            F.count(tile_position).alias("tile_rows"),
-            F.min_by(line, tile_position).alias("first_row"),
-            F.max_by(line, tile_position).alias("last_row"),
+            *(F.max(column).alias(column) for column in ("puzzle", "score", *traits)),
+            F.count("winning").alias("tile_rows"),
+            F.max_by("winning", F.when(F.isnotnull("winning"), F.col("line_no"))).alias("won"),
         )
     )
-    player = or_unknown(header_name(F.col("header")))
-    return sections.where(result).withColumnRenamed("section", "line_no").withColumn("player", player)
+    score, won = F.col("score"), F.col("won")
+    return sections.where(is_result).select(
+        *EXPORT_LINE,
+        "player",
+        "puzzle",
+        F.when(is_solved(score), score.cast("string")).otherwise(FAILED_TOKEN).alias("token"),
+        "tile_rows",
+        F.when(won, F.col("tile_rows").cast("string")).when(~won, FAILED_TOKEN).alias("implied_token"),
+        *traits,
+    )
 
 
 def assemble_messages(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -116,7 +141,3 @@ def assemble_messages(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         trim(body).alias("body"),
         F.size("texts").cast("long").alias("line_count"),
     )
-
-
-def _puzzle_and_token(match: Column) -> list[Column]:
-    return [matched_puzzle(match).alias("puzzle"), matched_token(match).alias("token")]

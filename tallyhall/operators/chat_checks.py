@@ -1,12 +1,11 @@
 """What an organiser wants to know about chat exports before trusting an import."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.headers import is_header
-from tallyhall.functions.results import matched_puzzle, may_hold_result, resembles_result, result_match, token_score
-from tallyhall.functions.tiles import is_winning_row
-from tallyhall.operators.chat import first_submissions, submissions_with_tiles, with_senders
+from tallyhall.functions.results import may_hold_result, resembles_result, token_score
+from tallyhall.operators.chat import first_submissions, submissions_with_tiles, with_results, with_senders
 from tallyhall.operators.validation import mark_known_puzzles
 from tallyhall.rules import FAILED_TOKEN, STANDARD, UNKNOWN_PLAYER, Rules
 from tallyhall.schemas import EXPORT, EXPORT_LINE, PLAYER_DAY
@@ -16,12 +15,8 @@ def export_quality(lines: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD
     """Per export, how much of it parses and how many days an import would have to fill."""
     line, known = F.col("line"), F.col("known_puzzle")
     header = is_header(line, rules)
-    attributed = with_senders(
-        lines.where(may_hold_result(line) | header),
-        rules,
-        is_header=header,
-        puzzle=matched_puzzle(result_match(line, rules)),
-    )
+    relevant = with_results(lines.where(may_hold_result(line) | header), rules)
+    attributed = with_senders(relevant, rules, is_header=header, puzzle=F.col("puzzle"))
     by_sender = (
         mark_known_puzzles(attributed, puzzles)
         .groupBy(*EXPORT, "sender")
@@ -54,17 +49,13 @@ def export_quality(lines: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD
 
 def rejected_lines(lines: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Lines that resemble a result but would not count, as ``malformed``, ``bad_number`` or ``unknown_puzzle``."""
-    line, match = F.col("line"), F.col("match")
-    candidate = resembles_result(line, rules)
-    parsed = (
-        lines.where(is_header(line, rules) | candidate)
-        .withColumn("match", F.coalesce(result_match(line, rules), F.lit("")))
-        .withColumn("puzzle", matched_puzzle(match))
-    )
+    line = F.col("line")
+    parsed = with_results(lines.where(line.contains("/") | is_header(line, rules)), rules)
     reason = (
-        F.when(match == "", F.when(candidate, "malformed"))
-        .when(F.isnull("puzzle"), "bad_number")
-        .when(~F.col("known_puzzle"), "unknown_puzzle")
+        F.when(F.col("known_puzzle"), None)
+        .when(F.isnotnull("puzzle"), "unknown_puzzle")
+        .when(F.col("match") != "", "bad_number")
+        .when(resembles_result(line, rules), "malformed")
     )
     judged = mark_known_puzzles(parsed, puzzles).withColumn("reason", reason)
     return (
@@ -90,19 +81,9 @@ def conflicting_submissions(submissions: DataFrame, rules: Rules = STANDARD) ->
     )
 
 
-def implied_token() -> Column:
-    """The token that the tiles of a row of ``submissions_with_tiles`` show; null without tiles."""
-    shown = F.when(is_winning_row(F.col("last_row")), F.col("tile_rows").cast("string")).otherwise(FAILED_TOKEN)
-    return F.when(F.col("tile_rows") > 0, shown)
-
-
 def tile_mismatches(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Results whose token differs from what the tile rows under them show."""
-    return (
-        submissions_with_tiles(lines, rules)
-        .select(*EXPORT_LINE, "player", "puzzle", "token", "tile_rows", implied_token().alias("implied_token"))
-        .where("token <> implied_token")
-    )
+    return submissions_with_tiles(lines, rules).where("token <> implied_token")
 
 
 def blocked_results(submissions: DataFrame, scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -86,7 +86,7 @@ def result_bursts(slots: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
 def pending_players(last_puzzles: DataFrame, patience: int = DAYS_PER_WEEK) -> DataFrame:
     """Players whose ``last_puzzle`` is 1 to ``patience`` days behind their league's newest, ``open_puzzle``."""
     return (
-        with_totals(last_puzzles, LEAGUE, "player", open_puzzle=(F.max, "last_puzzle"))
+        with_totals(last_puzzles, LEAGUE, open_puzzle=(F.max, "last_puzzle"))
         .where((F.col("open_puzzle") - F.col("last_puzzle")).between(1, patience))
         .select(*PLAYER, "open_puzzle", "last_puzzle")
     )

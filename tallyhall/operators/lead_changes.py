@@ -23,9 +23,9 @@ from tallyhall.operators.windows import number_rows, through_here, with_totals
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.schemas import LEAGUE, PLAYER, PLAYER_DAY
 from tallyhall.scratch import materialize
-from tallyhall.sizing import block_rows
+from tallyhall.sizing import group_rows
 
-_CHANGES = {"league_id": "BIGINT", "seq": "BIGINT", "leader": "STRING", "previous_leader": "STRING", "average": "DOUBLE"}
+_CHANGE_SCHEMA = "league_id BIGINT, seq BIGINT, leader STRING, previous_leader STRING, average DOUBLE"
 _BLOCK = ["league_id", "block"]
 _STEP = [*_BLOCK, "is_result", "seq", "player", "points", "games"]
 
@@ -41,7 +41,7 @@ def lead_changes(messages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         .agg(F.min("seq").alias("seq"))
         .drop("digest")
     )
-    block = floor_div(F.col("position") - 1, block_rows(messages.sparkSession))
+    block = floor_div(F.col("position") - 1, group_rows(messages.sparkSession))
     steps = materialize(_increments(number_rows(results, LEAGUE, ["seq"], "position").withColumn("block", block)))
     replayed = steps.withColumn("is_result", F.lit(True))
     if not steps.where("block > 0").isEmpty():
@@ -51,7 +51,7 @@ def lead_changes(messages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         replayed.select(*_STEP)
         .repartition(*_BLOCK)
         .sortWithinPartitions(*_BLOCK, "is_result", "seq")
-        .mapInPandas(_replay, ", ".join(f"{column} {sql_type}" for column, sql_type in _CHANGES.items()))
+        .mapInPandas(_replay, _CHANGE_SCHEMA)
     )
 
 
@@ -88,7 +88,7 @@ def _opening_boards(steps: DataFrame) -> DataFrame:
         .withColumn("next_block", F.lead("block").over(own_blocks))
     )
     after_block = materialize(
-        with_totals(after_block, LEAGUE, "player", last_block=(F.max, "block")).where("block < last_block")
+        with_totals(after_block, LEAGUE, last_block=(F.max, "block")).where("block < last_block")
     )
     returning = after_block.where("next_block IS NOT NULL").withColumn("block", F.col("next_block"))
     return returning.select(*_BLOCK, "player", "points", "games").unionByName(_best_idle_players(after_block))
@@ -153,4 +153,4 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if is_result and leader != previous_leader:
                 changes.append((league_id, seq, leader, previous_leader, average))
         if changes:
-            yield pd.DataFrame(changes, columns=list(_CHANGES))
+            yield pd.DataFrame(changes)

@@ -16,11 +16,11 @@ def shared_post_links(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     Each league is linked only to the lowest league with that line, so a line in n leagues gives n - 1 edges.
     """
     line = F.col("line")
-    posts = lines.where(may_hold_result(line) & is_header(line, rules)).select("line", "league_id").distinct()
+    posts = lines.where(may_hold_result(line) & is_header(line, rules)).select("line", "league_id")
     # Tying the result test to the shared lines keeps the optimiser from running it on all lines at the scan.
     shared_line = F.when(F.col("league_id") > F.col("parent"), line)
     return (
-        with_totals(posts, ["line"], "league_id", parent=(F.min, "league_id"))
+        with_totals(posts, ["line"], parent=(F.min, "league_id"))
         .where(matched_puzzle(result_match(shared_line, rules)).isNotNull())
         .select(F.col("league_id").alias("node"), "parent")
         .distinct()
@@ -48,7 +48,7 @@ def linked_leagues(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         .join(parents, "league_id", "left")
         .select("league_id", F.coalesce("parent", "league_id").alias("group_id"))
     )
-    return with_totals(grouped, ["group_id"], "league_id", group_size=(F.sum, F.lit(1)))
+    return with_totals(grouped, ["group_id"], group_size=(F.sum, F.lit(1)))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -57,13 +57,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on the lowest node of its neighbourhood."""
-    around = with_totals(_both_ways(edges), ["centre"], "neighbour", lowest=(F.min, "neighbour"))
-    return around.where("neighbour > centre").selectExpr("neighbour AS node", "least(centre, lowest) AS parent").distinct()
+    around = with_totals(_both_ways(edges), ["centre"], stored=True, lowest=(F.min, "neighbour"))
+    higher = around.where("neighbour > centre")
+    return higher.selectExpr("neighbour AS node", "least(centre, lowest) AS parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and all its parents on the lowest of these parents."""
-    around = with_totals(edges, ["node"], "parent", lowest=(F.min, "parent"))
+    around = with_totals(edges, ["node"], lowest=(F.min, "parent"))
     return around.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 

@@ -1,65 +1,81 @@
 """The two ways in which scores enter the daily score table.
 
 A *merge* fills only missing or pending days: the first non-null score wins, and a stored one, even a penalty, stays.
-A *correction* overwrites: the last write wins, even with null. Both reduce the incoming rows by aggregation before
-they meet the table, so any number of copies of one key is harmless.
+A *correction* overwrites: the last write wins, even with null. Both are aggregations, which Spark
+starts before the shuffle, so any number of copies of one key is harmless.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.keyed import upsert_rows
 from tallyhall.schemas import PLAYER_DAY
 
 
-def earliest_scores(incoming: DataFrame, order: str) -> DataFrame:
-    """Per key, the first non-null ``score`` by the column ``order``, that row's ``won_at``, and the count of ``offers``.
+def earliest_scores(incoming: DataFrame, order: str, *further: Column) -> DataFrame:
+    """Per key, the first non-null ``score`` by the column ``order``, that row's ``won_at``, and ``further`` aggregates.
 
     A row with a null ``order``, such as a filled day, counts only if no other row gives a score.
     """
     scoring_at = F.when(F.isnotnull("score"), F.col(order))
     return incoming.groupBy(*PLAYER_DAY).agg(
-        F.count("*").alias("offers"),
         F.coalesce(F.min_by("score", scoring_at), F.min("score")).alias("score"),
         F.min(scoring_at).alias("won_at"),
+        *further,
     )
 
 
-def match_offers(stored: DataFrame, incoming: DataFrame, order: str) -> DataFrame:
-    """``earliest_scores`` set against the table: a key ``is_new`` without a row and ``is_open`` without a score."""
-    offers = earliest_scores(incoming, order)
-    stored_keys = stored.select(*PLAYER_DAY, F.isnull("score").alias("is_pending"))
-    return offers.join(stored_keys, PLAYER_DAY, "left").select(
-        *offers.columns, F.isnull("is_pending").alias("is_new"), F.coalesce("is_pending", F.lit(True)).alias("is_open")
-    )
-
+def merge_outcomes(stored: DataFrame, incoming: DataFrame, order: str) -> DataFrame:
+    """The merged table, with what happened to each key.
 
-def merge_changes(matched: DataFrame) -> DataFrame:
-    """The rows of ``match_offers`` that change the table."""
-    return matched.where("is_new OR (is_open AND score IS NOT NULL)").select(*PLAYER_DAY, "score")
+    ``offers`` counts the key's incoming rows. It ``was_new`` if it had no stored row, and ``was_open`` if it had no
+    stored score.
+    """
+    kept = stored.select(*PLAYER_DAY, F.col("score").alias("stored_score"), F.lit(True).alias("is_stored"))
+    return earliest_scores(
+        kept.unionByName(incoming.select(*PLAYER_DAY, "score", order), allowMissingColumns=True),
+        order,
+        F.count_if(F.isnull("is_stored")).alias("offers"),
+        F.max("is_stored").isNull().alias("was_new"),
+        F.max("stored_score").alias("stored_score"),
+    ).select(
+        *PLAYER_DAY,
+        F.coalesce("stored_score", "score").alias("score"),
+        "won_at",
+        "offers",
+        "was_new",
+        F.isnull("stored_score").alias("was_open"),
+    )
 
 
 def merge_scores(stored: DataFrame, incoming: DataFrame, order: str = "seq") -> DataFrame:
     """The whole table after a merge."""
-    return upsert_rows(stored, merge_changes(match_offers(stored, incoming, order)), PLAYER_DAY)
+    return merge_outcomes(stored, incoming, order).select(*PLAYER_DAY, "score")
+
+
+def merge_changes(outcomes: DataFrame) -> DataFrame:
+    """The rows of ``merge_outcomes`` that differ from the stored table."""
+    return outcomes.where("was_new OR (was_open AND score IS NOT NULL)").select(*PLAYER_DAY, "score")
 
 
-def merge_counts(matched: DataFrame, incoming: DataFrame, order: str) -> DataFrame:
+def merge_counts(outcomes: DataFrame, incoming: DataFrame, order: str) -> DataFrame:
     """Per league, the incoming rows that would be ``inserted``, ``updated`` or ``existing`` if taken one by one.
 
-    No replay is needed. On an open key the rows that write are the winning one and the nulls before it; the first of
-    them inserts if the key is new, and the others update. Every other row finds an existing score.
+    No replay is needed. On an open key the rows that write are the winning one and the nulls before it, or all if
+    none wins. The first of them inserts if the key is new, the others update, and the rest find an existing score.
     """
-    by_key = matched.select(
+    was_open, has_winner = F.col("was_open"), F.isnotnull("score")
+    by_key = outcomes.where("offers > 0").select(
         "league_id",
         "offers",
-        F.col("is_new").cast("long").alias("inserts"),
-        (F.col("is_open") & F.isnotnull("score")).cast("long").alias("writes"),
+        F.col("was_new").cast("long").alias("inserts"),
+        F.when(~was_open, 0).when(has_winner, 1).otherwise(F.col("offers")).alias("writes"),
     )
+    contested = outcomes.where(was_open & has_winner & (F.col("offers") > 1)).select(*PLAYER_DAY, "won_at")
     early_nulls = (
         incoming.where("score IS NULL")
-        .join(matched.where("is_open").select(*PLAYER_DAY, "won_at"), PLAYER_DAY)
-        .where(F.isnull("won_at") | (F.col(order) < F.col("won_at")))
+        .join(contested, PLAYER_DAY)
+        .where(F.col(order) < F.col("won_at"))
         .select("league_id", F.lit(1).alias("writes"))
     )
     return (

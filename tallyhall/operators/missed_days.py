@@ -16,6 +16,7 @@ from tallyhall.operators.validation import in_calendar
 from tallyhall.operators.windows import with_totals
 from tallyhall.rules import DAYS_PER_WEEK, FAILED_TOKEN, STANDARD, Rules
 from tallyhall.schemas import EXPORT, LEAGUE, PLAYER, PLAYER_DAY
+from tallyhall.scratch import materialize
 
 
 def player_spans(rows: DataFrame, sheet: Sequence[str], **per_player: Column) -> DataFrame:
@@ -29,7 +30,7 @@ def player_spans(rows: DataFrame, sheet: Sequence[str], **per_player: Column) ->
         F.max("puzzle").alias("last_played"),
         *(aggregate.alias(name) for name, aggregate in per_player.items()),
     )
-    return with_totals(players, sheet, "player", span_start=(F.min, "first_played"), span_end=(F.max, "last_played"))
+    return with_totals(players, sheet, span_start=(F.min, "first_played"), span_end=(F.max, "last_played"))
 
 
 def player_puzzle_grid(rows: DataFrame) -> DataFrame:
@@ -42,27 +43,34 @@ def fill_missed_days(entries: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
     All entries survive, also several for one day. A day without any gets one row with a null ``seq``.
     """
-    entries = entries.select(*PLAYER_DAY, "score", "seq")
+    entries = materialize(entries.select(*PLAYER_DAY, "score", "seq"))
     absent = player_spans(entries, LEAGUE, entered=F.collect_set("puzzle")).select(
         *PLAYER, F.explode(F.array_except(_span(), "entered")).alias("puzzle"), "span_end"
     )
-    present = with_totals(entries, LEAGUE, "seq", span_end=(F.max, "puzzle"))
+    present = with_totals(entries, LEAGUE, stored=True, span_end=(F.max, "puzzle"))
     days = present.unionByName(absent, allowMissingColumns=True)
     return days.select(*PLAYER_DAY, F.coalesce("score", _missed_day_score(rules)).alias("score"), "seq")
 
 
-def export_sheets(submissions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Each export as a full score sheet, ``league_id, export_id, player, puzzle, score``.
-
-    A player's first result for a puzzle counts. Exports are filled one by one, so days between them stay absent.
-    """
+def score_cards(submissions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """One row per export and player, with the export's span and the player's first result for each ``played`` day."""
     firsts = submissions.groupBy(*EXPORT, "player", "puzzle").agg(
         F.min_by(token_score(F.col("token"), rules), "line_no").alias("score")
     )
-    scores = F.map_from_entries(F.collect_list(F.struct("puzzle", "score")))
-    days = player_spans(firsts, EXPORT, scores=scores).withColumn("puzzle", F.explode(_span()))
-    score = F.coalesce(F.try_element_at("scores", "puzzle"), _missed_day_score(rules))
-    return days.select(*EXPORT, "player", "puzzle", score.alias("score"))
+    return player_spans(firsts, EXPORT, played=F.collect_list(F.struct("puzzle", "score")))
+
+
+def card_days(cards: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Unfold ``score_cards`` into ``league_id, export_id, player, puzzle, score`` for every day of the span.
+
+    Exports are filled one by one, so days between them stay absent.
+    """
+    # The union lists the played days first and in order, so a day's position finds its score without a search.
+    days = F.posexplode(F.array_union("played.puzzle", _span())).alias("position", "puzzle")
+    score = F.coalesce(F.get("scores", "position"), _missed_day_score(rules))
+    return cards.select(*EXPORT, "player", "span_end", F.col("played.score").alias("scores"), days).select(
+        *EXPORT, "player", "puzzle", score.alias("score")
+    )
 
 
 def settling_changes(scores: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD) -> DataFrame:

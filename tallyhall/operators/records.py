@@ -12,7 +12,7 @@ from tallyhall.schemas import LEAGUE, LEAGUE_WEEK, PLAYER, PLAYER_DAY, PLAYER_WE
 
 def weekly_titles(scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The finished weeks that each player played, won alone and won shared. A league's latest week is unfinished."""
-    weekly = with_totals(weekly_scores(scores, rules), LEAGUE, "player", latest_week=(F.max, "week_start"))
+    weekly = with_totals(weekly_scores(scores, rules), LEAGUE, latest_week=(F.max, "week_start"))
     finished = weekly.where("week_start < latest_week").select(*PLAYER_WEEK, "score")
     won, shared = F.col("ahead") == 0, F.col("level") > 0
     return (
@@ -69,7 +69,7 @@ def solve_streaks(scores: DataFrame) -> DataFrame:
         F.max("last_row").alias("last_row"),
     )
     alive = F.col("last_scored") >= F.col("open_puzzle") - 1
-    return with_totals(players, LEAGUE, "player", open_puzzle=(F.max, "last_row")).select(
+    return with_totals(players, LEAGUE, open_puzzle=(F.max, "last_row")).select(
         *PLAYER,
         "longest_streak",
         "longest_start",
@@ -87,7 +87,7 @@ def rolling_form(scores: DataFrame, days: int = DAYS_PER_WEEK) -> DataFrame:
 
 def head_to_head(scores: DataFrame) -> DataFrame:
     """Each player's daily wins, draws and losses against all league mates. Games are counted, never paired up."""
-    games = count_rivals(scores.where("score IS NOT NULL"), ["league_id", "puzzle"], "score")
+    games = count_rivals(scores.where("score IS NOT NULL"), ["league_id", "puzzle"], "score", stored=True)
     outcomes = {"wins": "behind", "draws": "level", "losses": "ahead"}
     return (
         games.unionByName(scores.where("score IS NULL"), allowMissingColumns=True)

@@ -56,7 +56,7 @@ def league_reports(standings: DataFrame, reports: Sequence[str] = REPORTS, rules
     player's latest row, also for players who have left.
     """
     latest = with_totals(
-        latest_per_player(standings), LEAGUE, "player", last_start=(F.max, "week_start"), last_end=(F.max, "week_end")
+        latest_per_player(standings), LEAGUE, last_start=(F.max, "week_start"), last_end=(F.max, "week_end")
     )
     entries = (
         latest.select("league_id", "player", F.inline(F.array(*(_report_entry(name, rules) for name in reports))))

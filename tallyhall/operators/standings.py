@@ -99,7 +99,7 @@ def all_time_places(standings: DataFrame) -> DataFrame:
 
 def current_standings(standings: DataFrame, order_by: str = "overall_score") -> DataFrame:
     """Each league's rows of its latest week, with their ``place`` by the column ``order_by``."""
-    latest = with_totals(latest_per_player(standings), LEAGUE, "player", latest_week=(F.max, "week_start"))
+    latest = with_totals(latest_per_player(standings), LEAGUE, latest_week=(F.max, "week_start"))
     return place_within_weeks(latest.where("week_start = latest_week").drop("latest_week"), order_by)
 
 

@@ -76,7 +76,6 @@ def match_spellings(scores: DataFrame) -> DataFrame:
     return with_totals(
         names,
         ["league_id", "spelling_key"],
-        "player",
         main=(F.min, F.struct((-F.col("days")).alias("fewer_days"), "player")),
         spellings=(F.sum, F.lit(1)),
     ).select(*PLAYER, F.col("main.player").alias("main_name"), "spellings")

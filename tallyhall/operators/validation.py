@@ -20,7 +20,8 @@ def in_calendar(rows: DataFrame, puzzles: DataFrame) -> DataFrame:
 def mark_known_puzzles(rows: DataFrame, puzzles: DataFrame) -> DataFrame:
     """Add ``known_puzzle``: whether the row's ``puzzle`` is in the calendar."""
     calendar = puzzles.select("puzzle", F.lit(True).alias("known_puzzle"))
-    return rows.join(calendar, "puzzle", "left").select(*rows.columns, F.isnotnull("known_puzzle").alias("known_puzzle"))
+    marked = rows.join(calendar, "puzzle", "left")
+    return marked.select(*rows.columns, F.isnotnull("known_puzzle").alias("known_puzzle"))
 
 
 def check_submissions(submissions: DataFrame, puzzles: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Window functions that stay parallel when one group holds a large share of all rows.
 
 Spark runs each window partition in one task, so ``partitionBy("league_id")`` would send a huge league through one
-core. Every function here returns exactly what the plain window returns, but spreads a group over many tasks. The
-plain window is used only when the entire input is known to be small. Group columns must not be null.
+core. Every function here returns exactly what the plain window returns, but uses that window only for groups of
+checked size and spreads the others over many tasks. On large input the check runs Spark jobs at once. Group columns
+must not be null.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.periods import floor_div
 from tallyhall.scratch import materialize
-from tallyhall.sizing import block_rows, is_small
-
-SALTS = 4096
+from tallyhall.sizing import group_rows, in_crowded_group, is_small
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def through_here(ordered: WindowSpec) -> WindowSpec:
@@ -29,31 +29,54 @@ def before_here(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, group: Sequence[str], ordinary: Step, crowded: Step, *, stored: bool = False
+) -> DataFrame:
+    """Apply ``ordinary`` to the groups that fit one task and ``crowded`` to the few that do not.
+
+    Large input is read several times, so it is written first, unless the caller says that it is ``stored`` already.
+    """
+    if not (stored or is_small(rows)):
+        rows = materialize(rows)
+    is_crowded = in_crowded_group(rows, group)
+    if is_crowded is None:
+        return ordinary(rows)
+    return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
+
+
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, *, stored: bool = False
+) -> DataFrame:
     """Add ``name``: the row's position in its group, from 1, ascending by ``order``.
 
-    A range sort cuts the rows into runs of even size, whatever the sizes of the groups.
+    Crowded groups are cut into runs of even size by a range sort, and each run is shifted by the runs before it.
     """
-    if is_small(rows):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long"))
-    runs = (
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    return number_runs(runs, group, "_run", "_serial", name)
+
+    def in_window(part: DataFrame) -> DataFrame:
+        return part.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long"))
+
+    def in_runs(part: DataFrame) -> DataFrame:
+        runs = (
+            part.repartitionByRange(*group, *order)
+            .sortWithinPartitions(*group, *order)
+            .withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        )
+        return number_runs(runs, group, "_run", "_serial", name)
+
+    return by_group_size(rows, group, in_window, in_runs, stored=stored)
 
 
 def number_runs(rows: DataFrame, group: Sequence[str], run: str, serial: str, name: str) -> DataFrame:
     """Number groups that are already cut into ordered runs, each with consecutive ``serial`` values.
 
     The rows are written first: runs and serials may differ from one evaluation to the next, and counting and
-    numbering must see the same ones, also after the loss of an executor.
+    numbering must see the same ones, also after the loss of an executor. The shifts are written too, so that Spark
+    knows their size and broadcasts them if it can.
     """
     rows = materialize(rows)
     earlier_runs = before_here(Window.partitionBy(*group).orderBy(run))
     rows_before = F.coalesce(F.sum("_rows").over(earlier_runs), F.lit(0))
-    shifts = (
+    shifts = materialize(
         rows.groupBy(*group, run)
         .agg(F.count("*").alias("_rows"), F.min(serial).alias("_first"))
         .select(*group, run, (rows_before + 1 - F.col("_first")).alias("_shift"))
@@ -62,42 +85,41 @@ def number_runs(rows: DataFrame, group: Sequence[str], run: str, serial: str, na
     return rows.join(shifts, [*group, run]).select(*kept, (F.col(serial) + F.col("_shift")).alias(name))
 
 
-def count_rivals(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def count_rivals(rows: DataFrame, group: Sequence[str], value: str, *, stored: bool = False) -> DataFrame:
     """Add ``ahead``, ``level`` and ``behind``: the group's other rows with a lower, equal and higher ``value``.
 
-    The window runs over a histogram, so its size is the number of distinct values, which is small for scores.
-    ``value`` must not be null.
+    For a crowded group the window runs over a histogram, which has one row per distinct score. ``value`` must not
+    be null.
     """
     by_value = Window.partitionBy(*group).orderBy(value)
 
-    def rivals(weight: Column) -> dict[str, Column]:
+    def with_rivals(part: DataFrame, weight: Column) -> DataFrame:
         equal = F.sum(weight).over(by_value.rangeBetween(Window.currentRow, Window.currentRow))
         up_to = F.sum(weight).over(by_value.rangeBetween(Window.unboundedPreceding, Window.currentRow))
         total = F.sum(weight).over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return {"ahead": up_to - equal, "level": equal - 1, "behind": total - up_to}
+        return part.withColumns({"ahead": up_to - equal, "level": equal - 1, "behind": total - up_to})
 
-    if is_small(rows):
-        return rows.withColumns(rivals(F.lit(1)))
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("_rows"))
-    return rows.join(histogram.withColumns(rivals(F.col("_rows"))).drop("_rows"), [*group, value])
+    def from_histogram(part: DataFrame) -> DataFrame:
+        histogram = part.groupBy(*group, value).agg(F.count("*").alias("_rows"))
+        return part.join(materialize(with_rivals(histogram, F.col("_rows")).drop("_rows")), [*group, value])
 
+    return by_group_size(rows, group, lambda part: with_rivals(part, F.lit(1)), from_histogram, stored=stored)
 
-def with_totals(rows: DataFrame, group: Sequence[str], spread: str, **totals: Total) -> DataFrame:
-    """Give every row totals of its group, as in ``with_totals(rows, ["league_id"], "player", last=(F.max, "day"))``.
 
-    Each total is ``F.min``, ``F.max`` or ``F.sum`` with its input. A group is salted by the hash of ``spread``; only
-    the partial totals of its salts meet in one task, and they are joined back salt by salt.
-    """
-    whole_group = Window.partitionBy(*group)
-    if is_small(rows):
-        return rows.withColumns({name: combine(value).over(whole_group) for name, (combine, value) in totals.items()})
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
-    by_salt = (
-        salted.groupBy(*group, "_salt")
-        .agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
-        .withColumns({name: combine(name).over(whole_group) for name, (combine, _) in totals.items()})
-    )
-    return salted.join(by_salt, [*group, "_salt"]).select(*rows.columns, *totals)
+def with_totals(rows: DataFrame, group: Sequence[str], *, stored: bool = False, **totals: Total) -> DataFrame:
+    """Give every row aggregates of its group, as in ``with_totals(rows, ["league_id"], newest=(F.max, "puzzle"))``."""
+
+    def in_window(part: DataFrame) -> DataFrame:
+        whole_group = Window.partitionBy(*group)
+        return part.withColumns({name: total(value).over(whole_group) for name, (total, value) in totals.items()})
+
+    return by_group_size(rows, group, in_window, lambda part: broadcast_totals(part, group, **totals), stored=stored)
+
+
+def broadcast_totals(crowded: DataFrame, group: Sequence[str], **totals: Total) -> DataFrame:
+    """``with_totals`` for the rows of crowded groups, whose number is bounded. The rows are not shuffled."""
+    by_group = crowded.groupBy(*group).agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    return crowded.join(F.broadcast(by_group), list(group))
 
 
 def carry_forward(rows: DataFrame, group: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:
@@ -117,7 +139,7 @@ def carry_forward(rows: DataFrame, group: Sequence[str], position: str, columns:
     block = [*group, "_block"]
     # Both branches below filter alike and need every column, so Spark scans, parses and shuffles only once for them.
     blocks = (
-        rows.withColumn("_block", floor_div(F.col(position), block_rows(rows.sparkSession)))
+        rows.withColumn("_block", floor_div(F.col(position), group_rows(rows.sparkSession)))
         .where(" AND ".join(f"{column} IS NOT NULL" for column in block))
         .repartition(*block)
     )

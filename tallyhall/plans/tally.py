@@ -11,10 +11,11 @@ from tallyhall import schemas
 from tallyhall.operators.chat import extract_submissions
 from tallyhall.operators.chat_checks import rejected_lines
 from tallyhall.operators.keyed import upsert_rows
-from tallyhall.operators.merging import match_offers, merge_changes, merge_counts
-from tallyhall.operators.missed_days import export_sheets
+from tallyhall.operators.merging import merge_counts
+from tallyhall.operators.missed_days import card_days, score_cards
 from tallyhall.operators.standings import compute_standings
 from tallyhall.operators.validation import accepted, check_submissions, rejected
+from tallyhall.plans.merge import merge_into
 from tallyhall.scratch import materialize
 from tallyhall.sources.export_files import read_export_files
 from tallyhall.sources.tables import Table
@@ -80,14 +81,13 @@ def _import_into(scores: Table, workspace: Workspace, export_dir: str | None) ->
     checked = materialize(check_submissions(submissions, workspace.read(schemas.PUZZLES)))
     quarantine.upsert(rejected(checked))
 
-    sheets = materialize(export_sheets(accepted(checked), workspace.rules))
-    matched = materialize(match_offers(scores.read(matching=sheets.select("puzzle")), sheets, "export_id"))
-    counts.replace(merge_counts(matched, sheets, "export_id"))
-    scores.upsert(merge_changes(matched))
+    days = card_days(materialize(score_cards(accepted(checked), workspace.rules)), workspace.rules)
+    counts.replace(merge_counts(merge_into(scores, days, "export_id"), days, "export_id"))
     return Import(scores.read(), counts.read(), quarantine.read())
 
 
 def _rebuild_into(standings: Table, workspace: Workspace, scores: DataFrame) -> DataFrame:
+    fresh = materialize(compute_standings(scores, workspace.rules))
     # Nearly every row is recomputed, so a new snapshot costs no more than a folder of changes and is cheaper to read.
-    standings.replace(upsert_rows(standings.read(), compute_standings(scores, workspace.rules), schemas.PLAYER_WEEK))
+    standings.replace(upsert_rows(standings.read(), fresh, schemas.PLAYER_WEEK))
     return standings.read()

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhall import schemas
 from tallyhall.operators.keyed import upsert_rows
-from tallyhall.operators.merging import last_writes, match_offers, merge_changes, merge_counts
+from tallyhall.operators.merging import last_writes, merge_changes, merge_counts
 from tallyhall.operators.missed_days import settling_changes
 from tallyhall.operators.validation import accepted, check_corrections, check_entries, check_live_scores, rejected
+from tallyhall.plans.merge import merge_into, try_merge
 from tallyhall.scratch import materialize
 from tallyhall.sources.workspace import Workspace
 
@@ -25,15 +26,14 @@ def normalize_entries(workspace: Workspace) -> DataFrame:
 def merge_entries(workspace: Workspace) -> DataFrame:
     """Merge the typed entries into missing or pending days. Returns the score table."""
     scores = workspace.continued_table(schemas.STORED_SCORES)
-    scores.upsert(merge_changes(match_offers(scores.read(), accepted(normalize_entries(workspace)), "seq")))
+    merge_into(scores, accepted(normalize_entries(workspace)), "seq")
     return scores.read()
 
 
 def audit_entry_merge(workspace: Workspace) -> DataFrame:
     """A dry run of ``merge_entries``: per league, what it would insert, update or find existing."""
     entries = accepted(_checked_entries(workspace))
-    stored = workspace.continued_table(schemas.STORED_SCORES).read()
-    return merge_counts(materialize(match_offers(stored, entries, "seq")), entries, "seq")
+    return merge_counts(try_merge(workspace.continued_table(schemas.STORED_SCORES), entries, "seq"), entries, "seq")
 
 
 def apply_corrections(workspace: Workspace) -> DataFrame:
@@ -57,8 +57,7 @@ def migrate_live_scores(workspace: Workspace) -> DataFrame:
     workspace.table(schemas.QUARANTINED_LIVE_SCORES).upsert(rejected(checked))
     scores = workspace.continued_table(schemas.STORED_SCORES)
     before = scores.read()
-    taken = materialize(merge_changes(match_offers(before, accepted(checked), "saved_on")))
-    scores.upsert(taken)
+    taken = merge_changes(merge_into(scores, accepted(checked), "saved_on"))
     return upsert_rows(
         before.withColumn("origin", F.lit("stored")), taken.withColumn("origin", F.lit("live")), schemas.PLAYER_DAY
     )

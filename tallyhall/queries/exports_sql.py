@@ -87,7 +87,8 @@ TILE_GRID_MISMATCHES = f"""
         SELECT s.league_id, s.export_id, s.line_no, sender AS player, puzzle, token, count(*) AS tile_rows,
                CASE WHEN regexp_full_match(arg_max(tile_row, t.line_no), '[🟩🟧]+')
                     THEN CAST(count(*) AS VARCHAR) ELSE 'X' END AS implied_token
-        FROM tiles t ASOF JOIN stops s ON t.league_id = s.league_id AND t.export_id = s.export_id AND t.line_no > s.line_no
+        FROM tiles t ASOF JOIN stops s
+          ON t.league_id = s.league_id AND t.export_id = s.export_id AND t.line_no > s.line_no
         GROUP BY ALL)
     SELECT * FROM grids WHERE token <> implied_token"""
 

@@ -70,7 +70,8 @@ def scan_scores(spark: SparkSession, data_dir: str, requests: dict[str, dict] =
         scans.scan_scores(scores, **request, ordered=False).select(F.lit(name).alias("request"), "*")
         for name, request in requests.items()
     )
-    return number_rows(reduce(DataFrame.unionByName, answers), ["league_id", "request"], ["puzzle", "player"], "row_no")
+    rows = reduce(DataFrame.unionByName, answers)
+    return number_rows(rows, ["league_id", "request"], ["puzzle", "player"], "row_no", stored=True)
 
 
 def recent_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ APPLY_SCORE_CORRECTIONS = f"WITH {CORRECTED} SELECT * FROM corrected"
 
 MIGRATE_LIVE_SCORES = f"""
     WITH live AS (
-        SELECT *, {value_of("token")} AS value FROM live_scores SEMI JOIN puzzles USING (puzzle) WHERE value IS NOT NULL)
+        SELECT *, {value_of("token")} AS value FROM live_scores SEMI JOIN puzzles USING (puzzle)
+        WHERE value IS NOT NULL)
     SELECT league_id, player, puzzle, coalesce(s.score, value) AS score,
            CASE WHEN s.score IS NULL AND value IS NOT NULL THEN 'live' ELSE 'stored' END AS origin
     FROM stored_scores s FULL JOIN live USING (league_id, player, puzzle)"""

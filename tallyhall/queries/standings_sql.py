@@ -14,7 +14,8 @@ WEEKLY_RANKING = f"WITH {_FRESH} SELECT league_id, player, week_start, week_end,
 
 RUNNING_STANDINGS = f"""
     WITH {_FRESH}
-    SELECT *, row_number() OVER (PARTITION BY league_id, week_start ORDER BY overall_rank, player) AS place FROM fresh"""
+    SELECT *, row_number() OVER (PARTITION BY league_id, week_start ORDER BY overall_rank, player) AS place
+    FROM fresh"""
 
 CURRENT_STANDINGS = f"""
     WITH {_FRESH}

@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs a further shuffle: one league can dwarf all others.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Exports are many small files, and parsing is heavy for its bytes: pack more files per task and split sooner.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

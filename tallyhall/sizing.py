@@ -1,12 +1,18 @@
 """The size checks that decide whether a group may stay in one task. Results never depend on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SMALL_INPUT_SETTING = "spark.tallyhall.smallInputBytes"
-BLOCK_ROWS_SETTING = "spark.tallyhall.blockRows"
+GROUP_ROWS_SETTING = "spark.tallyhall.groupRows"
 
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
-DEFAULT_BLOCK_ROWS = 100_000
+DEFAULT_GROUP_ROWS = 100_000
+# A group at the limit leaves this many rows in the sample, so its size is known to within about a tenth.
+SAMPLED_ROWS_AT_LIMIT = 100
+MAX_CROWDED_GROUPS = 10_000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -19,6 +25,22 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) < budget
 
 
-def block_rows(spark: SparkSession) -> int:
-    """How many rows of one group are handled together when the group is split."""
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+def group_rows(spark: SparkSession) -> int:
+    """How many rows of one group may meet in a task."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
+def in_crowded_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
+    """A condition for the rows of groups larger than ``group_rows``, or None if there is no such group.
+
+    Sizes are estimated from a sample. Only the largest ``MAX_CROWDED_GROUPS`` are named, which bounds what is
+    collected here and whatever is later broadcast about them; a group beyond these holds at most 0.01% of the rows.
+    """
+    if is_small(rows):
+        return None
+    limit = group_rows(rows.sparkSession)
+    share = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
+    group_hash = f"xxhash64({', '.join(group)})"
+    sampled = rows.select(*group).sample(share, seed=0).groupBy(F.expr(group_hash)).count()
+    crowded = sampled.where(F.col("count") > limit * share).orderBy(F.desc("count")).take(MAX_CROWDED_GROUPS)
+    return F.expr(f"{group_hash} IN ({', '.join(f'{row[0]}L' for row in crowded)})") if crowded else None

@@ -50,4 +50,5 @@ def superseded_folders(spark: SparkSession, table_path: str) -> list[str]:
     """Folders that new readers no longer need. Removing them is left to whoever sets the retention policy."""
     current = current_commits(spark, table_path)
     newest = current[-1].last if current else -1
-    return [commit.path for commit in _all_commits(spark, table_path) if commit.last <= newest and commit not in current]
+    older = (commit for commit in _all_commits(spark, table_path) if commit.last <= newest)
+    return [commit.path for commit in older if commit not in current]

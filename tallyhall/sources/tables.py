@@ -86,7 +86,8 @@ class Table:
         self.create()
         key = self.spec.key
         values = F.struct(*(column for column in self.spec.columns if column not in key))
-        both = self.read(matching).select(*key, values.alias("old")).join(rows.select(*key, values.alias("new")), key, "full")
+        old, new = self.read(matching).select(*key, values.alias("old")), rows.select(*key, values.alias("new"))
+        both = old.join(new, key, "full")
         self._write_changes(both.where("NOT (old <=> new)").select(*key, "new.*", F.isnull("new").alias("_deleted")))
 
     def _snapshot(self) -> DataFrame:

@@ -26,7 +26,9 @@ def start_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     scores = workspace.continued_table(schemas.LIVE_SCORES)
     boards = _boards(workspace, scores)
     texts = DerivedTable(
-        workspace.table(schemas.LIVE_BOARD_TEXTS), [boards], lambda rows: board_pages(board_lines(rows, workspace.rules))
+        workspace.table(schemas.LIVE_BOARD_TEXTS),
+        [boards],
+        lambda rows: board_pages(board_lines(rows, workspace.rules)),
     )
     return replace(_start_bot(workspace, feed, "leaderboard", scores, [boards, texts]), read=boards.read)
 

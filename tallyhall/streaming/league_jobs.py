@@ -9,7 +9,7 @@ from tallyhall.operators.chat import extract_submissions
 from tallyhall.operators.feed_stats import pending_players
 from tallyhall.operators.merging import earliest_scores, last_writes
 from tallyhall.operators.messages import message_results
-from tallyhall.operators.missed_days import charged_weekly_scores, export_sheets
+from tallyhall.operators.missed_days import card_days, charged_weekly_scores, score_cards
 from tallyhall.operators.standings import accumulate, player_totals, rank_weeks
 from tallyhall.operators.validation import accepted, check_corrections, check_submissions, in_calendar, rejected
 from tallyhall.schemas import PLAYER, PLAYER_DAY
@@ -31,10 +31,8 @@ def start_export_import(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
         submissions = extract_submissions(number_lines(batch) if as_text else batch, workspace.rules)
         checked = materialize(check_submissions(submissions, workspace.read(schemas.PUZZLES)), workspace.spark)
         quarantine.upsert(rejected(checked))
-        offers = export_sheets(accepted(checked), workspace.rules)
-        if scores.exists:
-            offers = materialize(offers)
-            offers = offers.unionByName(scores.read(matching=offers.select(*PLAYER_DAY)))
+        days = card_days(materialize(score_cards(accepted(checked), workspace.rules)), workspace.rules)
+        offers = days.unionByName(scores.read(matching=days.select(*PLAYER_DAY)))
         scores.upsert(earliest_scores(offers, "export_id").withColumnRenamed("won_at", "export_id"))
 
     if as_text:
