@@ -1,20 +1,22 @@
-"""Finding one person behind two names in a league, and uniting their history.
+"""Finding one person behind two names in a league.
 
 A rename is a handover: one name posts for the last time, and a few days later another posts for the first time.
-Three kinds of clue say how likely the two are the same person:
+Three kinds of evidence say how likely the two are the same person:
 
 * ``name``: the names have the same letters and digits, apart from case, accents and symbols;
-* ``habits``: both post at about the same hour, with the same number format, hard-mode star and tile colours;
-* ``timing``: habits cannot be compared, since one of the names is known from the score table only.
+* ``habits``: both post at about the same hour, with the same number format, hard-mode star and tile colours.
+  The rarer these habits are, the more it counts;
+* ``timing``: habits cannot be compared, as when one of the names is known from the score table only.
 
 Names are never paired up. A leaving name is filed under its clues and the days after it left, each such slot is
-reduced to its likeliest name, and a new name looks up its own slots.
+reduced to its likeliest name and its total weight, and a new name looks up its own few slots. How often a silent name
+was renamed at all is learned from the data, separately for phone numbers.
 """
 
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -24,97 +26,56 @@ from tallyhall.functions.tiles import RIGHT, WRONG
 from tallyhall.operators.chat import submissions_with_tiles
 from tallyhall.operators.validation import in_calendar
 from tallyhall.operators.windows import with_totals
-from tallyhall.rules import STANDARD, UNKNOWN_PLAYER, Rules
+from tallyhall.rules import DAYS_PER_WEEK, STANDARD, UNKNOWN_PLAYER, Rules
 from tallyhall.schemas import LEAGUE, PLAYER, PLAYER_DAY
 from tallyhall.scratch import materialize
 
 PHONE_NUMBER = r"^\P{L}*[0-9]{4}\P{L}*\z"
-# The odds that a name which falls silent was renamed, rather than that its owner left.
-PHONE_RENAME_ODDS = 3.0
-OTHER_RENAME_ODDS = 0.01
-# How many times more often one person shares a clue with themselves than two people do with each other.
-CLUE_STRENGTH = {"name": 100_000.0, "habits": 20.0, "timing": 1.0}
+HOURS_PER_DAY = 24
+# The chance that one person's usual hour comes out so many hours apart under their two names.
+HOUR_SHIFT_CHANCE = {-2: 0.05, -1: 0.22, 0: 0.45, 1: 0.22, 2: 0.05}
 # The chance that a regular player is back on the next day. It falls with the square of the gap.
 NEXT_DAY_CHANCE = 0.6
-HOURS_PER_DAY = 24
-HOUR_TOLERANCE = 2
+# The odds that a handover between two names with the same letters is a rename.
+SAME_LETTERS_ODDS = 1000.0
+# Up to this many days off say little. A name that is first or last seen so close to an end of its league's span has
+# probably neither joined nor left.
+USUAL_BREAK = 3
+# The shares of renames among silent names that the fit tries.
+RENAME_SHARES = [0.001, 0.003, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9]
+
+_SLOT = ["league_id", "evidence", "clue", "first_new_puzzle"]
+_LEAVER = ["league_id", "old_name"]
+_KIND = ["is_phone", "is_long_silent"]
 
 
 def detect_renames(
-    lines: DataFrame,
-    scores: DataFrame,
-    puzzles: DataFrame,
-    rules: Rules = STANDARD,
-    max_gap: int = 14,
-    min_confidence: float = 0.5,
+    lines: DataFrame, scores: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD, max_gap: int = 14
 ) -> DataFrame:
-    """Likely renames, at most one from and one to each name.
+    """The handovers that are more likely renames than not, which leaves at most one from and one to each name.
 
     Columns: ``league_id, old_name, new_name, last_old_puzzle, first_new_puzzle, evidence, confidence``. The
     confidence weighs a handover against its rivals, and against how often new names turn up in the league anyway.
     """
     names = materialize(_name_profiles(lines, scores, puzzles, rules))
-    prior = F.when(F.col("player").rlike(PHONE_NUMBER), PHONE_RENAME_ODDS).otherwise(OTHER_RENAME_ODDS)
-    gaps = F.sequence(F.lit(1), F.least(F.lit(max_gap), F.col("league_last") - F.col("last_day")))
-    slots = (
-        names.where("last_day < league_last")
-        .select("*", F.inline(_clues(leaving=True)))
-        .withColumn("gap", F.explode(gaps))
-        .withColumn("weight", prior * F.col("strength") * NEXT_DAY_CHANCE / F.pow("gap", 2))
-        .groupBy("league_id", "evidence", "clue", (F.col("last_day") + F.col("gap")).alias("first_day"))
-        .agg(F.max(F.struct("weight", "player", "last_day")).alias("leaver"), F.sum("weight").alias("slot_weight"))
+    leavers = names.where("last_day < league_last").select(
+        "*",
+        F.col("player").alias("old_name"),
+        F.col("player").rlike(PHONE_NUMBER).alias("is_phone"),
+        (F.col("league_last") - F.col("last_day") > USUAL_BREAK).alias("is_long_silent"),
     )
-    newcomers_per_day = F.col("newcomers") / (F.col("league_last") - F.col("league_first"))
-    odds = F.col("leaver.weight") / (newcomers_per_day + F.col("slot_weight") - F.col("leaver.weight"))
-    proposals = (
-        names.where("first_day > league_first")
-        .select("*", F.inline(_clues(leaving=False)))
-        .join(slots, ["league_id", "evidence", "clue", "first_day"])
-        .groupBy("league_id", F.col("player").alias("new_name"), F.col("first_day").alias("first_new_puzzle"))
-        .agg(F.max(F.struct(odds.alias("odds"), "evidence", "leaver.player", "leaver.last_day")).alias("best"))
-        .select("league_id", "new_name", "first_new_puzzle", "best.*")
-    )
-    best_successor = F.max(F.struct("odds", "new_name", "first_new_puzzle", "evidence")).alias("best")
-    confidence = F.round(F.max("odds") / (1 + F.sum("odds")), 6).alias("confidence")
-    return (
-        proposals.groupBy("league_id", F.col("player").alias("old_name"), F.col("last_day").alias("last_old_puzzle"))
-        .agg(best_successor, confidence)
-        .where(F.col("confidence") > min_confidence)
-        .select("*", "best.*")
-        .select("league_id", "old_name", "new_name", "last_old_puzzle", "first_new_puzzle", "evidence", "confidence")
-    )
-
-
-def current_names(renames: DataFrame) -> DataFrame:
-    """Follow chains of renames to their end, halving them in each pass: ``league_id, old_name, new_name``.
+    handovers = materialize(_handovers(leavers, _with_rarity(names).where("first_day > league_first"), max_gap))
 
-    Raises:
-        ValueError: If the renames run in a circle.
-    """
-    renames = materialize(renames.select("league_id", "old_name", "new_name"))
-    unresolved = math.inf
-    while True:
-        onward = renames.selectExpr("league_id", "old_name AS new_name", "new_name AS later_name")
-        followed = renames.join(onward, ["league_id", "new_name"], "left")
-        before, unresolved = unresolved, followed.where("later_name IS NOT NULL").count()
-        if unresolved == 0:
-            return renames
-        if unresolved >= before:
-            raise ValueError("the renames run in a circle")
-        renames = materialize(followed.withColumn("new_name", F.coalesce("later_name", "new_name")).drop("later_name"))
-
-
-def unite_histories(scores: DataFrame, renames: DataFrame) -> DataFrame:
-    """The daily scores with every player under their current name.
-
-    Where both names have a row for a day the lower score counts, which drops the penalties charged to the idle name.
-    """
-    current = current_names(renames).withColumnRenamed("old_name", "player")
-    return (
-        scores.join(current, PLAYER, "left")
-        .groupBy("league_id", F.coalesce("new_name", "player").alias("player"), "puzzle")
-        .agg(F.min("score").alias("score"))
+    prior = F.when(F.col("evidence") == "name", SAME_LETTERS_ODDS).otherwise(F.col("share") / (1 - F.col("share")))
+    weighed = handovers.join(F.broadcast(_rename_shares(leavers, handovers)), _KIND, "left").withColumns(
+        {"odds": prior * F.col("ratio"), "slot_odds": prior * F.col("slot_ratio")}
     )
+    weighed = with_totals(weighed, ["league_id", "new_name"], all_predecessors=(F.sum, "slot_odds"))
+    weighed = with_totals(weighed, _LEAVER, all_successors=(F.sum, "odds"))
+    confidence = F.round(F.col("odds") / (1 + F.greatest("all_predecessors", "all_successors")), 6)
+    return weighed.select(
+        *_LEAVER, "new_name", "last_old_puzzle", "first_new_puzzle", "evidence", confidence.alias("confidence")
+    ).where("confidence > 0.5")
 
 
 @F.pandas_udf(StringType())
@@ -123,7 +84,7 @@ def _letters(names: pd.Series) -> pd.Series:
 
 
 def _name_profiles(lines: DataFrame, scores: DataFrame, puzzles: DataFrame, rules: Rules) -> DataFrame:
-    """Per name, its first and last active day, its habits, and its league's span and number of newcomers."""
+    """Per name, its first and last active day, its habits, and its league's span and ``arrivals_per_day``."""
     line, number = F.col("line"), F.col("match")
 
     def first_colour(colours: str) -> Column:
@@ -136,12 +97,13 @@ def _name_profiles(lines: DataFrame, scores: DataFrame, puzzles: DataFrame, rule
         "right_colour": first_colour(RIGHT),
         "wrong_colour": first_colour(WRONG),
     }
-    angle = F.hour(header_time(F.when(F.isnotnull("puzzle"), line))) * (2 * math.pi / HOURS_PER_DAY)
-    posts = submissions_with_tiles(lines, rules, angle=angle, **habits)
-    solved = scores.where(is_solved(F.col("score"))).select(*PLAYER_DAY)
     # Hours are averaged as angles, so that 23:00 and 01:00 give midnight.
+    angle = F.hour(header_time(F.when(F.isnotnull("puzzle"), line))) * (2 * math.pi / HOURS_PER_DAY)
     usual_hour = F.round(F.atan2(F.sum(F.sin("angle")), F.sum(F.cos("angle"))) * (HOURS_PER_DAY / (2 * math.pi)), 6)
     usual_habits = (F.avg(F.col(name).cast("int")) >= 0.5 for name in habits)
+
+    posts = submissions_with_tiles(lines, rules, angle=angle, **habits)
+    solved = scores.where(is_solved(F.col("score"))).select(*PLAYER_DAY)
     names = (
         in_calendar(posts.unionByName(solved, allowMissingColumns=True), puzzles)
         .where(F.col("player") != UNKNOWN_PLAYER)
@@ -149,33 +111,105 @@ def _name_profiles(lines: DataFrame, scores: DataFrame, puzzles: DataFrame, rule
         .agg(
             F.min("puzzle").alias("first_day"),
             F.max("puzzle").alias("last_day"),
-            F.round(usual_hour).cast("int").alias("hour"),
+            F.pmod(F.round(usual_hour).cast("int"), F.lit(HOURS_PER_DAY)).alias("hour"),
             F.concat(*(usually.cast("int").cast("string") for usually in usual_habits)).alias("habits"),
         )
     )
-    spanned = with_totals(names, LEAGUE, league_first=(F.min, "first_day"), league_last=(F.max, "last_day"))
-    counted = with_totals(spanned, LEAGUE, newcomers=(F.count_if, F.col("first_day") > F.col("league_first")))
-    return counted.withColumn("letters", _letters("player"))
+    came_late = F.col("first_day") - F.col("league_first") > USUAL_BREAK
+    names = with_totals(names, LEAGUE, league_first=(F.min, "first_day"), league_last=(F.max, "last_day"))
+    names = with_totals(names, LEAGUE, latecomers=(F.count_if, came_late), founders=(F.count_if, ~came_late))
+    # A name counts as only half an arrival in its own rate, since it may be no arrival at all.
+    late_rate = (F.col("latecomers") - 0.5) / (F.col("league_last") - F.col("league_first") + DAYS_PER_WEEK)
+    rate = F.when(came_late, late_rate).otherwise(F.col("founders") / (USUAL_BREAK + 1))
+    return names.withColumns({"arrivals_per_day": rate, "letters": _letters("player")})
 
 
-def _clues(leaving: bool) -> Column:
-    """The clues under which a leaving name is filed, or which a new name looks up."""
-    has_habits = F.isnotnull("habits") & F.isnotnull("hour")
+def _with_rarity(names: DataFrame) -> DataFrame:
+    """Add ``habit_share``: about the share of all names with these habits and this hour.
 
-    def clue(evidence: str, value: Column) -> Column:
-        return F.struct(
-            F.lit(evidence).alias("evidence"), value.alias("clue"), F.lit(CLUE_STRENGTH[evidence]).alias("strength")
+    The counts have one row per combination of five yes-or-no habits and an hour, so they are a few hundred at most.
+    """
+
+    def share(column: str, possible_values: Column | int) -> Column:
+        alike, everyone = F.sum("count").over(Window.partitionBy(column)), F.sum("count").over(Window.partitionBy())
+        return (alike + 1) / (everyone + possible_values)
+
+    counts = names.dropna(subset=["habits", "hour"]).groupBy("habits", "hour").count()
+    habit_share = share("habits", F.pow(2, F.length("habits"))) * share("hour", HOURS_PER_DAY)
+    shares = counts.select("habits", "hour", habit_share.alias("habit_share"))
+    return names.join(F.broadcast(shares), ["habits", "hour"], "left")
+
+
+def _handovers(leavers: DataFrame, joiners: DataFrame, max_gap: int) -> DataFrame:
+    """Each new name with the likeliest leaver of each of its slots.
+
+    ``ratio`` is how much better that rename explains the new name than a chance arrival does. ``slot_ratio`` is the
+    same for all the slot's leavers together; none of the others can be more likely than not.
+    """
+    lacks_habits = F.isnull("habits") | F.isnull("hour")
+    filed_under = _clues(
+        *(("habits", _habits_at(shift), F.lit(chance)) for shift, chance in HOUR_SHIFT_CHANCE.items()),
+        ("timing", F.when(lacks_habits, "old habits unknown"), F.lit(1.0)),
+        ("timing", F.when(~lacks_habits, "new habits unknown"), F.lit(1.0)),
+    )
+    looked_up = _clues(
+        ("habits", _habits_at(0), 1 / F.col("habit_share")),
+        ("timing", F.lit("old habits unknown"), F.lit(1.0)),
+        ("timing", F.when(lacks_habits, "new habits unknown"), F.lit(1.0)),
+    )
+    gaps = F.sequence(F.lit(1), F.least(F.lit(max_gap), F.col("league_last") - F.col("last_day")))
+    weight = F.col("factor") * NEXT_DAY_CHANCE / F.pow("gap", 2)
+    slots = (
+        leavers.select("*", filed_under)
+        .withColumn("gap", F.explode(gaps))
+        .withColumns({"weight": weight, "first_new_puzzle": F.col("last_day") + F.col("gap")})
+        .groupBy(*_SLOT, *_KIND)
+        .agg(F.max(F.struct("weight", "old_name", "last_day")).alias("best"), F.sum("weight").alias("slot_weight"))
+    )
+    against_chance = F.col("factor") / F.col("arrivals_per_day")
+    return (
+        joiners.select(*PLAYER, F.col("first_day").alias("first_new_puzzle"), "arrivals_per_day", looked_up)
+        .join(slots, _SLOT)
+        .select(
+            *_SLOT,
+            *_KIND,
+            "best.old_name",
+            F.col("player").alias("new_name"),
+            F.col("best.last_day").alias("last_old_puzzle"),
+            (F.col("best.weight") * against_chance).alias("ratio"),
+            (F.col("slot_weight") * against_chance).alias("slot_ratio"),
         )
+    )
+
+
+def _rename_shares(leavers: DataFrame, handovers: DataFrame) -> DataFrame:
+    """For each of the four kinds of silent name, the likeliest ``share`` that went on under an unrelated name."""
+    share = F.col("share")
+    prospects = handovers.groupBy(*_LEAVER).agg(
+        F.sum("ratio").alias("ratio"), F.bool_or(F.col("evidence") == "name").alias("kept_letters")
+    )
+    # One imagined rename and one imagined departure keep the fit sensible where there are few names.
+    log_likelihood = F.sum(F.log(1 - share + share * F.col("ratio"))) + F.log(share * (1 - share))
+    return (
+        leavers.join(prospects, _LEAVER, "left")
+        .fillna({"ratio": 0.0, "kept_letters": False})
+        .where("NOT kept_letters")
+        .withColumn("share", F.explode(F.lit(RENAME_SHARES)))
+        .groupBy(*_KIND, "share")
+        .agg(log_likelihood.alias("fit"))
+        .groupBy(*_KIND)
+        .agg(F.max_by("share", "fit").alias("share"))
+    )
+
+
+def _habits_at(shift: int) -> Column:
+    return F.concat("habits", F.lit("@"), F.pmod(F.col("hour") + shift, F.lit(HOURS_PER_DAY)).cast("string"))
 
-    def habits_at(shift: int) -> Column:
-        return F.concat("habits", F.lit("@"), F.pmod(F.col("hour") + shift, F.lit(HOURS_PER_DAY)).cast("string"))
 
-    reach = HOUR_TOLERANCE if leaving else 0
-    own_side, other_side = ("old", "new") if leaving else ("new", "old")
-    clues = F.array(
-        clue("name", F.nullif("letters", F.lit(""))),
-        *(clue("habits", habits_at(shift)) for shift in range(-reach, reach + 1)),
-        clue("timing", F.when(~has_habits, f"{own_side} name has no habits")),
-        clue("timing", F.lit(f"{other_side} name has no habits")),
+def _clues(*clues: tuple[str, Column, Column]) -> Column:
+    """One ``evidence, clue, factor`` row for the name's letters and for each of ``clues`` that is not null."""
+    rows = (
+        F.struct(F.lit(evidence).alias("evidence"), clue.alias("clue"), factor.alias("factor"))
+        for evidence, clue, factor in (("name", F.nullif("letters", F.lit("")), F.lit(1.0)), *clues)
     )
-    return F.filter(clues, lambda entry: entry["clue"].isNotNull())
+    return F.inline(F.filter(F.array(*rows), lambda row: row["clue"].isNotNull()))

@@ -27,8 +27,11 @@ def player_profiles(scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def cluster_styles(scores: DataFrame, rules: Rules = STANDARD, styles: int = 4, seed: int = 1) -> DataFrame:
     """``player_profiles`` with a ``style`` from 0, learned from the players of all leagues together."""
     players = materialize(player_profiles(scores, rules))
-    if players.isEmpty():
-        return players.withColumn("style", F.lit(0))
+    few = sorted(row.profile for row in players.select("profile").distinct().take(styles + 1))
+    if len(few) <= styles:
+        # K-means needs more distinct points than groups. With so few, each profile is a style of its own.
+        profiles = F.lit(few).cast("array<array<double>>")
+        return players.withColumn("style", F.array_position(profiles, F.col("profile")).cast("int") - 1)
     points = players.withColumn("features", array_to_vector("profile"))
     return KMeans(k=styles, seed=seed, tol=1e-3, predictionCol="style").fit(points).transform(points).drop("features")
 

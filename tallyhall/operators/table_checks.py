@@ -1,16 +1,13 @@
-"""Audits of the stored tables: holes, disagreements and names that are spelt in several ways."""
+"""Audits of the stored tables: holes in them, and disagreements within and between them."""
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tallyhall.functions.results import token_value
-from tallyhall.functions.text import squeeze
 from tallyhall.operators.standings import player_weeks, rank_weeks
-from tallyhall.operators.windows import through_here, with_totals
+from tallyhall.operators.windows import through_here
 from tallyhall.rules import STANDARD, Rules
-from tallyhall.schemas import PLAYER, PLAYER_DAY, PLAYER_WEEK
+from tallyhall.schemas import PLAYER_DAY, PLAYER_WEEK
 
 
 def coverage_gaps(scores: DataFrame) -> DataFrame:
@@ -57,25 +54,3 @@ def audit_standings(standings: DataFrame, tolerance: float = 0.01) -> DataFrame:
     pairs = [(column, f"expected_{column}") for column in ("week_rank", "overall_score", "overall_rank")]
     worst_error = F.greatest(*(F.abs(F.col(stored) - F.col(computed)) for stored, computed in pairs))
     return expected.where(worst_error > tolerance).select(*PLAYER_WEEK, *(column for pair in pairs for column in pair))
-
-
-@F.pandas_udf(StringType())
-def _fold_case_and_form(names: pd.Series) -> pd.Series:
-    """Spark has no Unicode normalisation, so this one step runs in Python, once per player."""
-    return names.str.normalize("NFKC").str.lower()
-
-
-def with_spelling_key(players: DataFrame) -> DataFrame:
-    """Add ``spelling_key``, equal for names that differ only in case, spacing or Unicode form."""
-    return players.withColumn("spelling_key", squeeze(_fold_case_and_form("player")))
-
-
-def match_spellings(scores: DataFrame) -> DataFrame:
-    """Map each name to the most used of its ``spellings`` in the league, ``main_name``; ties go by code point."""
-    names = with_spelling_key(scores.groupBy(*PLAYER).agg(F.count("*").alias("days")))
-    return with_totals(
-        names,
-        ["league_id", "spelling_key"],
-        main=(F.min, F.struct((-F.col("days")).alias("fewer_days"), "player")),
-        spellings=(F.sum, F.lit(1)),
-    ).select(*PLAYER, F.col("main.player").alias("main_name"), "spellings")

@@ -61,12 +61,12 @@ def number_rows(
             .sortWithinPartitions(*group, *order)
             .withColumns({"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
         )
-        return number_runs(runs, group, "_run", "_serial", name)
+        return number_runs(runs, group, ["_run"], "_serial", name)
 
     return by_group_size(rows, group, in_window, in_runs, stored=stored)
 
 
-def number_runs(rows: DataFrame, group: Sequence[str], run: str, serial: str, name: str) -> DataFrame:
+def number_runs(rows: DataFrame, group: Sequence[str], run: Sequence[str], serial: str, name: str) -> DataFrame:
     """Number groups that are already cut into ordered runs, each with consecutive ``serial`` values.
 
     The rows are written first: runs and serials may differ from one evaluation to the next, and counting and
@@ -74,15 +74,15 @@ def number_runs(rows: DataFrame, group: Sequence[str], run: str, serial: str, na
     knows their size and broadcasts them if it can.
     """
     rows = materialize(rows)
-    earlier_runs = before_here(Window.partitionBy(*group).orderBy(run))
+    earlier_runs = before_here(Window.partitionBy(*group).orderBy(*run))
     rows_before = F.coalesce(F.sum("_rows").over(earlier_runs), F.lit(0))
     shifts = materialize(
-        rows.groupBy(*group, run)
+        rows.groupBy(*group, *run)
         .agg(F.count("*").alias("_rows"), F.min(serial).alias("_first"))
-        .select(*group, run, (rows_before + 1 - F.col("_first")).alias("_shift"))
+        .select(*group, *run, (rows_before + 1 - F.col("_first")).alias("_shift"))
     )
-    kept = [column for column in rows.columns if column not in (run, serial)]
-    return rows.join(shifts, [*group, run]).select(*kept, (F.col(serial) + F.col("_shift")).alias(name))
+    kept = [column for column in rows.columns if column not in (*run, serial)]
+    return rows.join(shifts, [*group, *run]).select(*kept, (F.col(serial) + F.col("_shift")).alias(name))
 
 
 def count_rivals(rows: DataFrame, group: Sequence[str], value: str, *, stored: bool = False) -> DataFrame:
@@ -137,13 +137,15 @@ def carry_forward(rows: DataFrame, group: Sequence[str], position: str, columns:
         return rows.withColumns({column: last_value(column, in_group) for column in columns})
 
     block = [*group, "_block"]
-    # Both branches below filter alike and need every column, so Spark scans, parses and shuffles only once for them.
+    # Both branches below filter alike and order by all columns, so neither can be pruned differently from the other
+    # and Spark scans, parses and shuffles only once for them.
+    in_order = [position, *(column for column in rows.columns if column not in (*group, position))]
     blocks = (
         rows.withColumn("_block", floor_div(F.col(position), group_rows(rows.sparkSession)))
         .where(" AND ".join(f"{column} IS NOT NULL" for column in block))
         .repartition(*block)
     )
-    whole_row = F.struct(position, *(column for column in rows.columns if column not in (*group, position)))
+    whole_row = F.struct(*in_order)
     earlier_blocks = before_here(Window.partitionBy(*group).orderBy("_block"))
     inherited = (
         blocks.groupBy(*block)
@@ -151,7 +153,7 @@ def carry_forward(rows: DataFrame, group: Sequence[str], position: str, columns:
         .select(*block, *(last_value(column, earlier_blocks).alias(f"_above_{column}") for column in columns))
         .dropna("all", subset=[f"_above_{column}" for column in columns])
     )
-    in_block = through_here(Window.partitionBy(*block).orderBy(position))
+    in_block = through_here(Window.partitionBy(*block).orderBy(*in_order))
     return (
         blocks.withColumns({column: last_value(column, in_block) for column in columns})
         .join(inherited, block, "left")

@@ -60,6 +60,20 @@ def upserted(stored: str, incoming: str, key: str) -> str:
     return f"SELECT * FROM {stored} ANTI JOIN {incoming} USING ({key}) UNION ALL BY NAME SELECT * FROM {incoming}"
 
 
+def replayed_counts(incoming: str, order: str) -> str:
+    """A query for the counts of a merge, judging each incoming row by the rows before it."""
+    return f"""
+        SELECT league_id, count(*) FILTER (rows_before = 0) AS inserted,
+               count(*) FILTER (rows_before > 0 AND scores_before = 0) AS updated,
+               count(*) FILTER (scores_before > 0) AS existing
+        FROM (
+            SELECT *, count(*) OVER earlier AS rows_before, count(score) OVER earlier AS scores_before
+            FROM (SELECT * FROM {incoming} UNION ALL BY NAME SELECT * FROM stored_scores)
+            WINDOW earlier AS (PARTITION BY league_id, player, puzzle ORDER BY {order} NULLS FIRST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+        WHERE {order} IS NOT NULL GROUP BY league_id"""
+
+
 BOARD_LINE = "coalesce(['🥇', '🥈', '🥉'][place], place || '.') || ' ' || player || ': ' || printf('%.2f', average)"
 
 SUBMISSIONS = f"""

@@ -6,6 +6,7 @@ from tallyhall.queries.common_sql import (
     SHEETS,
     SPACES,
     SUBMISSIONS,
+    replayed_counts,
     standings_of,
     trimmed,
     upserted,
@@ -22,6 +23,12 @@ _MERGED = f"""{SHEETS},
 
 IMPORT_EXPORTS = f"WITH {_MERGED} SELECT * FROM merged"
 
+IMPORT_COUNTS = f"WITH {SHEETS} {replayed_counts('sheets', 'export_id')}"
+
+QUARANTINED_RESULTS = f"""
+    WITH {SUBMISSIONS}
+    SELECT * EXCLUDE (score), 'unknown_puzzle' AS reject_reason FROM submissions ANTI JOIN puzzles USING (puzzle)"""
+
 FIRST_TALLY = f"WITH {_MERGED} {standings_of('imported')}"
 
 TALLY_EXPORTS = f"""

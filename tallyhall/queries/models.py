@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.models import forecasts, ratings, renames, suspicion
+from tallyhall.operators import names
 from tallyhall.plans import publishing
 from tallyhall.schemas import CHAT_LINES, PUZZLES, STORED_SCORES
 from tallyhall.sources.workspace import Workspace, read_input
@@ -41,7 +42,7 @@ def detect_renamed_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unite_renamed_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily scores with each renamed player's history under their current name."""
-    return renames.unite_histories(read_input(spark, data_dir, STORED_SCORES), detect_renamed_players(spark, data_dir))
+    return names.unite_histories(read_input(spark, data_dir, STORED_SCORES), detect_renamed_players(spark, data_dir))
 
 
 def flag_suspicious_players(spark: SparkSession, data_dir: str) -> DataFrame:

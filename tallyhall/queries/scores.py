@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.operators import missed_days, standings, table_checks
+from tallyhall.operators import missed_days, names, standings, table_checks
 from tallyhall.operators.validation import accepted, check_entries
 from tallyhall.operators.windows import number_rows
 from tallyhall.plans import upkeep
@@ -92,7 +92,7 @@ def reconcile_score_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_player_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name with the main spelling of it in its league."""
-    return table_checks.match_spellings(read_input(spark, data_dir, STORED_SCORES))
+    return names.match_spellings(read_input(spark, data_dir, STORED_SCORES))
 
 
 def _valid_entries(spark: SparkSession, data_dir: str) -> DataFrame:

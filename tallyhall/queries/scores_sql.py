@@ -1,6 +1,6 @@
 """The queries of ``scores`` in DuckDB SQL."""
 
-from tallyhall.queries.common_sql import CORRECTED, trimmed, value_of
+from tallyhall.queries.common_sql import CORRECTED, replayed_counts, trimmed, value_of
 
 _ENTRIES = f"""
     checked AS (
@@ -37,17 +37,7 @@ MERGE_SCORE_ENTRIES = f"""
     SELECT league_id, player, puzzle, coalesce(stored_scores.score, incoming.score) AS score
     FROM stored_scores FULL JOIN incoming USING (league_id, player, puzzle)"""
 
-MERGE_AUDIT = f"""
-    WITH {_ENTRIES},
-    writes AS (SELECT * FROM entries UNION ALL BY NAME SELECT * FROM stored_scores),
-    replayed AS (
-        SELECT *, count(*) OVER earlier AS rows_before, count(score) OVER earlier AS scores_before FROM writes
-        WINDOW earlier AS (PARTITION BY league_id, player, puzzle ORDER BY seq NULLS FIRST
-                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
-    SELECT league_id, count(*) FILTER (rows_before = 0) AS inserted,
-           count(*) FILTER (rows_before > 0 AND scores_before = 0) AS updated,
-           count(*) FILTER (scores_before > 0) AS existing
-    FROM replayed WHERE seq IS NOT NULL GROUP BY league_id"""
+MERGE_AUDIT = f"WITH {_ENTRIES} {replayed_counts('entries', 'seq')}"
 
 APPLY_SCORE_CORRECTIONS = f"WITH {CORRECTED} SELECT * FROM corrected"
 

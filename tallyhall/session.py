@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Exports are many small files, and parsing is heavy for its bytes: pack more files per task and split sooner.
     "spark.sql.files.openCostInBytes": "512k",
+    # One streaming batch generates more classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

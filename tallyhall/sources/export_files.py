@@ -1,7 +1,7 @@
 """Chat exports as UTF-8 text files.
 
 A file's path names its export, in folders or in the file name: ``league_id=7/export_id=12/chat.txt`` and
-``league_id=7-export_id=12.txt`` both work.
+``league_id=7-export_id=12.txt`` both work. Several files of one export follow each other in path order.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +21,20 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locate_lines(text_scan: DataFrame) -> DataFrame:
-    """Tag the rows of a text scan, batch or streaming, with their export and the byte offset of their split."""
+    """Tag the rows of a text scan, batch or streaming, with their export, file and split within that file."""
     ids = (_id_in_path(name).alias(name) for name in EXPORT)
-    return text_scan.select(*ids, F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+    return text_scan.select(
+        *ids,
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
 
 
 def number_lines(located: DataFrame) -> DataFrame:
     """Number located lines. They must still be in scan order, so no shuffle may come before this."""
     in_scan_order = located.withColumn("serial", F.monotonically_increasing_id())
-    return number_runs(in_scan_order, EXPORT, "split", "serial", "line_no").select(*CHAT_LINES.columns)
+    return number_runs(in_scan_order, EXPORT, ["file", "split"], "serial", "line_no").select(*CHAT_LINES.columns)
 
 
 def _id_in_path(name: str) -> Column:
