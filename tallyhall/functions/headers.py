@@ -11,8 +11,14 @@ from tallyhall.rules import STANDARD, UNKNOWN_PLAYER, Rules
 
 # The sender stands between the first "-" and the next ":". Group 1 leaves out the white space around it.
 EXPORT_SENDER = rf"^[^-]*+-{SPACE}*+([^:]*(?<!{SPACE})|){SPACE}*+:"
-# Month, day, year, hour, minute and, on a 12-hour clock, the half of the day.
-EXPORT_TIME = rf"^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}, [0-9]{{1,2}}:[0-9]{{2}}(?:{SPACE}[AP]M)? - "
+# Month, day, year, hour and minute. The lookahead refuses an hour outside 1 to 12 before AM or PM.
+EXPORT_TIME = (
+    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}), "
+    rf"(?!(?:00?|1[3-9]|[2-9][0-9]):..{SPACE}[AP]M)"
+    rf"([0-9]{{1,2}}):([0-9]{{2}})(?:{SPACE}[AP]M)? - "
+)
+AFTERNOON = rf"^[^,]*+, (?:0?[1-9]|1[01]):..{SPACE}PM"
+AFTER_MIDNIGHT = rf"^[^,]*+, 12:..{SPACE}AM"
 LIVE_SENDER = rf"\]{SPACE}*+([^:\n]*+):"
 LIVE_TIME = r"^\[[0-9]{2}:[0-9]{2}, [0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\]"
 
@@ -43,12 +49,9 @@ def header_text(header: Column) -> Column:
 
 def header_time(header: Column) -> Column:
     """The wall-clock time of an export header; null if it is unreadable or impossible."""
-    fields = F.regexp_extract_all(F.regexp_extract(header, EXPORT_TIME, 0), F.lit("[0-9]+|[AP]M"), 0)
-    month, day, year, hour, minute = (F.get(fields, position).cast("int") for position in range(5))
-    half = F.get(fields, 5)
-    afternoon = F.when(half == "PM", 12).otherwise(0)
-    hour_of_day = F.when(half.isNull(), hour).when(hour.between(1, 12), hour % 12 + afternoon)
-    return F.try_make_timestamp_ntz(year + 2000, month, day, hour_of_day, minute, F.lit(0))
+    as_written = F.regexp_replace(F.regexp_substr(header, F.lit(EXPORT_TIME)), EXPORT_TIME, "20$3-$1-$2 $4:$5")
+    hours_off = F.when(header.rlike(AFTERNOON), 12).when(header.rlike(AFTER_MIDNIGHT), -12).otherwise(0)
+    return as_written.try_cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * hours_off
 
 
 def live_sender(raw_header: Column) -> Column:

@@ -1,5 +1,6 @@
 """Playing styles: k-means groups of players with a similar spread of scores, as a basis for fair divisions."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tallyhall.scratch import materialize
 
 def player_profiles(scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each player's ``profile``: the shares of their scores that are one to six guesses, and the penalty."""
-    score, outcomes = F.col("score"), [*range(1, MAX_GUESSES + 1), rules.penalty]
+    score, outcomes = F.col("score"), _outcomes(rules)
     return (
         scores.where(score.isin(outcomes))
         .groupBy(*PLAYER)
@@ -25,18 +26,26 @@ def player_profiles(scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def cluster_styles(scores: DataFrame, rules: Rules = STANDARD, styles: int = 4, seed: int = 1) -> DataFrame:
-    """``player_profiles`` with a ``style`` from 0, learned from the players of all leagues together."""
+    """``player_profiles`` with a ``style`` learned from all leagues together. Style 0 has the best mean score."""
     players = materialize(player_profiles(scores, rules))
-    few = sorted(row.profile for row in players.select("profile").distinct().take(styles + 1))
+    few = [row.profile for row in players.select("profile").distinct().take(styles + 1)]
     if len(few) <= styles:
         # K-means needs more distinct points than groups. With so few, each profile is a style of its own.
+        few.sort(key=lambda profile: (np.dot(profile, _outcomes(rules)), profile))
         profiles = F.lit(few).cast("array<array<double>>")
         return players.withColumn("style", F.array_position(profiles, F.col("profile")).cast("int") - 1)
     points = players.withColumn("features", array_to_vector("profile"))
-    return KMeans(k=styles, seed=seed, tol=1e-3, predictionCol="style").fit(points).transform(points).drop("features")
+    model = KMeans(k=styles, seed=seed, tol=1e-3).fit(points)
+    mean_scores = np.array(model.clusterCenters()) @ _outcomes(rules)
+    style_of_cluster = F.lit(mean_scores.argsort().argsort().tolist())
+    return model.transform(points).select(*players.columns, F.get(style_of_cluster, "prediction").alias("style"))
 
 
 def style_profiles(players: DataFrame) -> DataFrame:
     """Each style's number of ``players`` and their mean ``profile``."""
     mean_profile = F.array(*(F.avg(F.col("profile")[outcome]) for outcome in range(MAX_GUESSES + 1)))
     return players.groupBy("style").agg(F.count("*").alias("players"), mean_profile.alias("profile"))
+
+
+def _outcomes(rules: Rules) -> list[int]:
+    return [*range(1, MAX_GUESSES + 1), rules.penalty]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.headers import live_time
 from tallyhall.functions.periods import microseconds, period_start, utc_date
-from tallyhall.operators.messages import message_results, parse_messages
+from tallyhall.operators.messages import message_results, once_per_seq, parse_messages
 from tallyhall.operators.windows import through_here, with_totals
 from tallyhall.rules import DAYS_PER_WEEK, STANDARD, UNKNOWN_PLAYER, Rules
 from tallyhall.schemas import LEAGUE, PLAYER
@@ -30,7 +30,7 @@ def hourly_activity(messages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
             has_result.alias("has_result"),
             (has_result & (F.col("player") == UNKNOWN_PLAYER)).alias("unattributed"),
         )
-        .dropDuplicates(["seq"])
+        .transform(once_per_seq)
         .groupBy("league_id", "hour_start")
         .agg(
             F.count("*").alias("messages"),
@@ -46,7 +46,7 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         messages.select("seq", utc_date(F.col("received_at")).alias("received_on"), delay.alias("delay"))
-        .dropDuplicates(["seq"])
+        .transform(once_per_seq)
         .where("delay IS NOT NULL")
         .groupBy("received_on")
         .agg(F.count("*").alias("messages"), *(quantiles[i].alias(name) for i, name in enumerate(DELAY_QUANTILES)))
@@ -62,7 +62,7 @@ def result_slots(messages: DataFrame, rules: Rules = STANDARD, gap: timedelta =
     return (
         message_results(messages, rules)
         .select("seq", "league_id", "received_at")
-        .dropDuplicates(["seq"])
+        .transform(once_per_seq)
         .groupBy("league_id", period_start(F.col("received_at"), gap).alias("slot"))
         .agg(
             F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("results")

@@ -145,7 +145,8 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current_block, board, leader = None, _Board(), None
     for batch in batches:
         changes = []
-        for league_id, block, is_result, seq, player, points, games in batch.itertuples(index=False, name=None):
+        steps = zip(*(batch[column].tolist() for column in _STEP))
+        for league_id, block, is_result, seq, player, points, games in steps:
             if (league_id, block) != current_block:
                 current_block, board, leader = (league_id, block), _Board(), None
             previous_leader = leader

@@ -1,15 +1,16 @@
 """The two ways in which scores enter the daily score table.
 
 A *merge* fills only missing or pending days: the first non-null score wins, and a stored one, even a penalty, stays.
-A *correction* overwrites: the last write wins, even with null. Both are aggregations, which Spark
-starts before the shuffle, so any number of copies of one key is harmless.
+A *correction* overwrites: the last write wins, even with null. Both are aggregations, not replays, so
+any number of copies of one key is harmless.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.keyed import upsert_rows
-from tallyhall.schemas import PLAYER_DAY
+from tallyhall.operators.windows import by_group_size
+from tallyhall.schemas import PLAYER, PLAYER_DAY
 
 
 def earliest_scores(incoming: DataFrame, order: str, *further: Column) -> DataFrame:
@@ -31,14 +32,22 @@ def merge_outcomes(stored: DataFrame, incoming: DataFrame, order: str) -> DataFr
     ``offers`` counts the key's incoming rows. It ``was_new`` if it had no stored row, and ``was_open`` if it had no
     stored score.
     """
+
+    def settle(rows: DataFrame) -> DataFrame:
+        return earliest_scores(
+            rows,
+            order,
+            F.count_if(F.isnull("is_stored")).alias("offers"),
+            F.max("is_stored").isNull().alias("was_new"),
+            F.max("stored_score").alias("stored_score"),
+        )
+
     kept = stored.select(*PLAYER_DAY, F.col("score").alias("stored_score"), F.lit(True).alias("is_stored"))
-    return earliest_scores(
-        kept.unionByName(incoming.select(*PLAYER_DAY, "score", order), allowMissingColumns=True),
-        order,
-        F.count_if(F.isnull("is_stored")).alias("offers"),
-        F.max("is_stored").isNull().alias("was_new"),
-        F.max("stored_score").alias("stored_score"),
-    ).select(
+    both = kept.unionByName(incoming.select(*PLAYER_DAY, "score", order), allowMissingColumns=True)
+    # Shuffling by player puts a player's days into one file, where later totals can add them up before any shuffle.
+    # Only a player with a flood of rows is shuffled by day, after a partial aggregation.
+    settled = by_group_size(both, PLAYER, lambda rows: settle(rows.repartition(*PLAYER)), settle, stored=True)
+    return settled.select(
         *PLAYER_DAY,
         F.coalesce("stored_score", "score").alias("score"),
         "won_at",

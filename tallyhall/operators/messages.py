@@ -1,5 +1,9 @@
 """Live messages, ``seq, league_id, received_at, raw_header, body``. Every step here also works on a stream."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +25,9 @@ def parse_messages(messages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Add ``player`` from the header, and ``puzzle`` and ``token`` of the body's first result, null without one."""
     match = F.col("match")
     return (
-        messages.withColumns({"player": live_sender(F.col("raw_header")), "match": result_match(F.col("body"), rules)})
+        # No filter is pushed through an explode, so later ones cannot copy the regular expression and run it again.
+        messages.withColumn("match", F.explode(F.array(result_match(F.col("body"), rules))))
+        .withColumn("player", live_sender(F.col("raw_header")))
         .withColumn("puzzle", matched_puzzle(match))
         .withColumn("token", F.when(F.isnotnull("puzzle"), matched_token(match)))
         .drop("match")
@@ -33,6 +39,19 @@ def message_results(messages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return parse_messages(messages, rules).where("puzzle IS NOT NULL")
 
 
+def once_per_seq(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows, which share their ``seq``.
+
+    On a stream Spark shuffles every copy before it drops any, so copies are first thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["seq"].to_numpy(), return_index=True)[1])
+
+    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(["seq"])
+
+
 def first_arrivals(messages: DataFrame) -> DataFrame:
     """Each distinct league, header and body once, with ``seq`` and ``received_at`` of its lowest-seq copy."""
     return (

@@ -36,7 +36,9 @@ def by_group_size(
 
     Large input is read several times, so it is written first, unless the caller says that it is ``stored`` already.
     """
-    if not (stored or is_small(rows)):
+    if not stored:
+        if is_small(rows):
+            return ordinary(rows)
         rows = materialize(rows)
     is_crowded = in_crowded_group(rows, group)
     if is_crowded is None:

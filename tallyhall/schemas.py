@@ -1,6 +1,6 @@
 """Every table that is read or written, with its declared schema and key. No schema is ever inferred."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 LEAGUE = ["league_id"]
 PLAYER = ["league_id", "player"]
@@ -15,7 +15,7 @@ EXPORT_LINE = ["league_id", "export_id", "line_no"]
 class TableSpec:
     """A table's name, flat schema and key.
 
-    Files are sorted by ``lead`` and then by the key, so filters on that column skip most Parquet pages.
+    ``lead`` is the column by which the table is mostly read, and by which its files are ordered.
     """
 
     name: str
@@ -91,11 +91,13 @@ STYLE_PROFILES = TableSpec(
 SUBMISSION_LOG = TableSpec("submission_log", f"{_ARRIVAL}, player STRING, puzzle BIGINT, token STRING", [])
 UNIQUE_MESSAGES = TableSpec("unique_messages", LIVE_MESSAGES.schema, ["league_id", "raw_header", "body"])
 SEEN_RESULTS = TableSpec(
-    "seen_results",
+    "seen_by_capture",
     f"{_DAY}, digest BINARY, token STRING, seq BIGINT, saved_on DATE",
     [*PLAYER_DAY, "digest"],
     lead="puzzle",
 )
+SEEN_BY_LEADERBOARD = replace(SEEN_RESULTS, name="seen_by_leaderboard")
+SEEN_BY_LEGACY = replace(SEEN_RESULTS, name="seen_by_legacy")
 LIVE_BOARDS = TableSpec("live_boards", f"{_PLAYER}, results BIGINT, average DOUBLE, place BIGINT, line STRING", PLAYER)
 LIVE_BOARD_TEXTS = TableSpec("live_board_texts", BOARD_TEXTS.schema, BOARD_TEXTS.key)
 IMPORTED_SCORES = TableSpec("imported_scores", f"{_DAY}, score BIGINT, export_id BIGINT", PLAYER_DAY, lead="puzzle")

@@ -10,19 +10,21 @@ GROUP_ROWS_SETTING = "spark.tallyhall.groupRows"
 
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 DEFAULT_GROUP_ROWS = 100_000
+# Daily scores shrink to about a byte per row. Sampling is cheap, so it is skipped only well below the small size.
+COMPRESSION_MARGIN = 8
 # A group at the limit leaves this many rows in the sample, so its size is known to within about a tenth.
 SAMPLED_ROWS_AT_LIMIT = 100
 MAX_CROWDED_GROUPS = 10_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` are, together, small enough for one task.
+def is_small(rows: DataFrame, margin: int = 1) -> bool:
+    """Whether all the files behind ``rows`` are, even ``margin`` times over, small enough for one task.
 
     The sizes come from Spark's file listing, so no job runs. A source of unknown size counts as large.
     """
     budget = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) < budget
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) * margin < budget
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -36,7 +38,7 @@ def in_crowded_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
     Sizes are estimated from a sample. Only the largest ``MAX_CROWDED_GROUPS`` are named, which bounds what is
     collected here and whatever is later broadcast about them; a group beyond these holds at most 0.01% of the rows.
     """
-    if is_small(rows):
+    if is_small(rows, COMPRESSION_MARGIN):
         return None
     limit = group_rows(rows.sparkSession)
     share = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)

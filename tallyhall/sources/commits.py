@@ -1,7 +1,7 @@
 """Numbered Parquet folders that are written once and never changed.
 
 Plain Parquet has no transactions, and overwriting a table in place loses it if the job stops halfway. So every write
-goes to a new folder, which counts only once Spark has put its ``_SUCCESS`` marker there.
+goes to a new folder, which counts only once it has its ``_SUCCESS`` marker.
 """
 
 import re
@@ -24,10 +24,22 @@ class Commit:
     path: str
 
 
-def write_commit(writer: DataFrameWriter, table_path: str, first: int, last: int) -> Commit:
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote the table first. Nothing was changed, and the job can be run again."""
+
+
+def is_written(spark: SparkSession, table_path: str, version: int) -> bool:
+    """Whether the table's write number ``version`` has finished."""
+    return folders.any_match(spark, f"{table_path}/v*-{version:08d}-*/_SUCCESS")
+
+
+def write_commit(spark: SparkSession, writer: DataFrameWriter, table_path: str, first: int, last: int) -> Commit:
     """Write a new folder. Its random suffix keeps a retry clear of whatever a stopped run left behind."""
     path = f"{table_path}/v{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    if is_written(spark, table_path, last):
+        raise ConcurrentWriteError(f"another job has written {table_path} since this one opened it")
+    folders.touch(spark, f"{path}/_SUCCESS")
     return Commit(first, last, path)
 
 

@@ -1,4 +1,4 @@
-"""Looking into folders on whatever file system Spark is set up for."""
+"""Files and folders on whatever file system Spark is set up for."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,3 +28,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return len(file_system.globStatus(location) or ()) > 0
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file that does not exist yet."""
+    file_system, location = locate(spark, path)
+    file_system.create(location, False).close()

@@ -1,4 +1,4 @@
-"""Parquet tables that can be upserted safely. Each table expects one writer at a time."""
+"""Parquet tables that can be upserted safely. Each table takes one writer at a time."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.operators.keyed import keep_matching, upsert_rows
-from tallyhall.schemas import TableSpec
+from tallyhall.schemas import PLAYER, TableSpec
 from tallyhall.sizing import is_small
 from tallyhall.sources import folders
 from tallyhall.sources.commits import Commit, current_commits, write_commit
@@ -23,7 +23,15 @@ def empty_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 def _in_file_order(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.sortWithinPartitions(*dict.fromkeys([spec.lead, *spec.key]))
+    """Order each file by the leading column, so that filters on it skip pages.
+
+    Daily rows are ordered by stretches of eight puzzles and then by player, which skips nearly as well and compresses
+    much better. Either way there is a single numeric sort key, so Spark can use its radix sort.
+    """
+    if spec.lead == "puzzle" and "player" in spec.columns:
+        stretch, player = F.shiftright("puzzle", 3), F.shiftrightunsigned(F.xxhash64(*PLAYER), 32)
+        return rows.sortWithinPartitions(F.shiftleft(stretch, 32) + player)
+    return rows.sortWithinPartitions(spec.lead)
 
 
 class Table:
@@ -31,7 +39,8 @@ class Table:
 
     An upsert writes only its own rows, so its cost does not grow with the table. Every 8th, 64th, 512th and so on
     also folds in that many earlier ones, which keeps the number of folders to read logarithmic. Until its first
-    write the table reads as ``initial``. An instance sees the writes before its creation, and its own.
+    write the table reads as ``initial``. An instance sees the writes before its creation and its own, and
+    refuses to write once another has.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None) -> None:
@@ -67,7 +76,8 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         writer = _in_file_order(rows.select(*self.spec.columns), self.spec).write
-        self._commits = [write_commit(writer, self.path, 0, self._commits[-1].last + 1 if self.exists else 0)]
+        version = self._commits[-1].last + 1 if self.exists else 0
+        self._commits = [write_commit(self.spark, writer, self.path, 0, version)]
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, which is then one plain Parquet folder."""
@@ -124,7 +134,8 @@ class Table:
         changes = changes.select(*self.spec.columns, "_deleted", F.lit(version).cast("long").alias("_version"))
         if span > 1:
             changes = self._newest(changes.unionByName(self._changes(self._commits[len(kept) :])))
-        self._commits = [*kept, write_commit(_in_file_order(changes, self.spec).write, self.path, first, version)]
+        writer = _in_file_order(changes, self.spec).write
+        self._commits = [*kept, write_commit(self.spark, writer, self.path, first, version)]
 
 
 class WeeklyTable:
@@ -140,8 +151,8 @@ class WeeklyTable:
         commits = current_commits(self.spark, self.path)
         version = commits[-1].last + 1 if commits else 0
         # A rebalance gathers each week into few files, yet splits a large week over many tasks.
-        by_week = _in_file_order(rows.select(*self.spec.columns).hint("rebalance", "week_start"), self.spec)
-        write_commit(by_week.write.partitionBy("week_start"), self.path, version, version)
+        by_week = rows.select(*self.spec.columns).hint("rebalance", "week_start")
+        write_commit(self.spark, by_week.write.partitionBy("week_start"), self.path, version, version)
 
     def read(self) -> DataFrame:
         """The current rows of all weeks. A filter on ``week_start`` skips the other weeks' folders."""

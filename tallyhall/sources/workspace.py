@@ -17,13 +17,14 @@ def input_path(folder: str, spec: TableSpec) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(spec.schema).parquet(input_path(folder, spec))
+    """Read an input table with its declared schema. If jobs maintain it in this folder, read its current rows."""
+    maintained = Table(spark, f"{folder}/{spec.name}", spec)
+    return maintained.read() if maintained.exists else spark.read.schema(spec.schema).parquet(input_path(folder, spec))
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """A folder of input tables, which is only read, and a folder for the tables that jobs maintain."""
+    """A folder of input tables, which are only read, and a folder for the tables that jobs maintain."""
 
     spark: SparkSession
     input_dir: str
@@ -49,5 +50,6 @@ class Workspace:
 
     def continued_table(self, spec: TableSpec) -> Table:
         """An output table that starts as the input table of the same name, or empty if there is none."""
-        initial = self.read(spec) if folders.exists(self.spark, input_path(self.input_dir, spec)) else None
-        return Table(self.spark, self.output_path(spec), spec, initial)
+        as_file = folders.exists(self.spark, input_path(self.input_dir, spec))
+        is_given = as_file or Table(self.spark, f"{self.input_dir}/{spec.name}", spec).exists
+        return Table(self.spark, self.output_path(spec), spec, self.read(spec) if is_given else None)

@@ -9,7 +9,7 @@ from tallyhall import schemas
 from tallyhall.operators.averages import average_leaderboard
 from tallyhall.operators.messages import digest_results
 from tallyhall.operators.reports import board_lines, board_pages, with_board_line
-from tallyhall.schemas import PLAYER_DAY, SEEN_RESULTS
+from tallyhall.schemas import PLAYER_DAY, SEEN_RESULTS, TableSpec
 from tallyhall.scratch import materialize
 from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace
@@ -18,7 +18,7 @@ from tallyhall.streaming.runner import DerivedTable, Feed, RunningJob, start_job
 
 def start_score_capture(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Upsert the result of every new message into ``live_scores``. Per player and puzzle the latest message wins."""
-    return _start_bot(workspace, feed, "score_capture", workspace.continued_table(schemas.LIVE_SCORES), [])
+    return _start_bot(workspace, feed, SEEN_RESULTS, workspace.continued_table(schemas.LIVE_SCORES), [])
 
 
 def start_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
@@ -30,14 +30,14 @@ def start_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
         [boards],
         lambda rows: board_pages(board_lines(rows, workspace.rules)),
     )
-    return replace(_start_bot(workspace, feed, "leaderboard", scores, [boards, texts]), read=boards.read)
+    return replace(_start_bot(workspace, feed, schemas.SEEN_BY_LEADERBOARD, scores, [boards, texts]), read=boards.read)
 
 
 def start_legacy_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """The bot under its earlier rules: it starts empty, takes only plain numbers and compares bodies untrimmed."""
     workspace = replace(workspace, rules=replace(workspace.rules, grouped_numbers=False))
     scores = workspace.table(schemas.LIVE_SCORES)
-    return _start_bot(workspace, feed, "legacy_leaderboard", scores, [_boards(workspace, scores)], trim_bodies=False)
+    return _start_bot(workspace, feed, schemas.SEEN_BY_LEGACY, scores, [_boards(workspace, scores)], trim_bodies=False)
 
 
 def _boards(workspace: Workspace, scores: Table) -> DerivedTable:
@@ -49,14 +49,19 @@ def _boards(workspace: Workspace, scores: Table) -> DerivedTable:
 
 
 def _start_bot(
-    workspace: Workspace, feed: Feed, name: str, scores: Table, published: list[DerivedTable], trim_bodies: bool = True
+    workspace: Workspace,
+    feed: Feed,
+    memory: TableSpec,
+    scores: Table,
+    published: list[DerivedTable],
+    trim_bodies: bool = True,
 ) -> RunningJob:
-    """Seen messages are kept in a table rather than in the stream's state.
+    """Seen messages are kept in the table ``memory`` rather than in the stream's state.
 
     A copy that is delivered late can lower a message's ``seq`` and so hand the win to another message. Settling that
     takes all earlier messages for the same player and puzzle, and state could only be asked about the message itself.
     """
-    seen = workspace.table(SEEN_RESULTS)
+    seen = workspace.table(memory)
 
     def capture(arrivals: DataFrame) -> None:
         messages = materialize(_merge_copies(seen.read(matching=arrivals.select(*PLAYER_DAY)), arrivals))
@@ -68,7 +73,7 @@ def _start_bot(
         seen.upsert(news)
 
     stream = digest_results(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules, trim_bodies=trim_bodies)
-    return start_job(stream, workspace, name, feed, capture, [scores, *published])
+    return start_job(stream, workspace, memory.name, feed, capture, [scores, *published])
 
 
 def _merge_copies(seen: DataFrame, arrivals: DataFrame) -> DataFrame:

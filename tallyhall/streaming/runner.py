@@ -44,6 +44,10 @@ class Feed:
     poll_seconds: int = 5
     files_per_batch: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.folder is None and self.format != "parquet":
+            raise ValueError(f"a {self.format} feed needs a folder")
+
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader for the feed's format and pace."""
         reader = spark.readStream.format(self.format)

@@ -36,6 +36,7 @@ def test_from_export_file_to_reports_and_live_board(spark, tmp_path, capsys):
     assert "|live" in run(f"migrate-live-scores {league}")
     assert len(run(f"compact stored_scores {outputs}").split()) == 2
     assert "|Unknown|1861  |10" in run(f"show stored_scores {outputs}")
+    assert "|Ann    |7          |1" in run(f"query total_scores --input {tmp_path}/out")
     with pytest.raises(SystemExit, match="no job has written"):
         run(f"show result_bursts {outputs}")
 

@@ -133,6 +133,7 @@ def test_styles_explain_half_of_the_spread(spark, sample_dir, tmp_path):
     style = players["style"].loc[profiles.index]
     assert len(players) == len(profiles) and set(style) == {0, 1, 2, 3}
     assert len(profiles.assign(style=style).drop_duplicates()) == len(profiles.drop_duplicates())
+    assert players.groupby("style").average.mean().is_monotonic_increasing
     within = ((profiles - profiles.groupby(style).transform("mean")) ** 2).sum().sum()
     assert within <= 0.5 * ((profiles - profiles.mean()) ** 2).sum().sum()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhall import scratch
 from tallyhall.schemas import STORED_SCORES, WEEKLY_SCORES, TableSpec
 from tallyhall.sources import folders, tables
-from tallyhall.sources.commits import current_commits, superseded_folders
+from tallyhall.sources.commits import ConcurrentWriteError, current_commits, superseded_folders
 from tallyhall.sources.tables import Table, WeeklyTable
 from tests.support import frame, rows_of
 
@@ -57,6 +57,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(Table(spark, str(tmp_path), STORED_SCORES).read()) == [(1, "Ann", 1, 3), (1, "Ben", 1, 4)]
 
 
+def test_the_second_of_two_writers_is_refused(spark, tmp_path):
+    one, other = (Table(spark, str(tmp_path), STORED_SCORES) for _ in range(2))
+    one.upsert(scores(spark, [(1, "Ann", 1, 3)]))
+    with pytest.raises(ConcurrentWriteError):
+        other.upsert(scores(spark, [(1, "Ben", 1, 4)]))
+    assert rows_of(Table(spark, str(tmp_path), STORED_SCORES).read()) == [(1, "Ann", 1, 3)]
+
+
 def test_null_keys_equal_each_other(spark, tmp_path):
     spec = TableSpec("notes", "league_id BIGINT, title STRING, size BIGINT", ["league_id", "title"])
     table = Table(spark, str(tmp_path), spec)
