@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.keyed import upsert_rows
-from tallyhall.operators.windows import by_group_size
+from tallyhall.operators.windows import by_group_size, with_totals
 from tallyhall.schemas import PLAYER, PLAYER_DAY
 
 
@@ -81,10 +81,10 @@ def merge_counts(outcomes: DataFrame, incoming: DataFrame, order: str) -> DataFr
         F.when(~was_open, 0).when(has_winner, 1).otherwise(F.col("offers")).alias("writes"),
     )
     contested = outcomes.where(was_open & has_winner & (F.col("offers") > 1)).select(*PLAYER_DAY, "won_at")
+    nulls = incoming.where("score IS NULL").select(*PLAYER_DAY, order)
     early_nulls = (
-        incoming.where("score IS NULL")
-        .join(contested, PLAYER_DAY)
-        .where(F.col(order) < F.col("won_at"))
+        with_totals(nulls.unionByName(contested, allowMissingColumns=True), PLAYER_DAY, winner=(F.max, "won_at"))
+        .where(F.col(order) < F.col("winner"))
         .select("league_id", F.lit(1).alias("writes"))
     )
     return (

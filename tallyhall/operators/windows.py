@@ -167,7 +167,7 @@ def carry_forward(rows: DataFrame, group: Sequence[str], position: str, columns:
 def last_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The last ``count`` rows of each group by ``order``, with ``from_end`` counting back from 1.
 
-    Spark applies such a limit in every map task first, so a group of any size sends on only ``count`` rows per task.
+    Spark applies a limit of up to 1,000 in every map task first, so even a huge group sends on only that many per task.
     """
     backwards = Window.partitionBy(*group).orderBy(*map(F.desc, order))
     last = rows.withColumn("from_end", F.row_number().over(backwards)).where(F.col("from_end") <= count)

@@ -22,8 +22,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A polling job commits often, so it saves only the changes to its state. A drained one saves the state itself, which
+# spares its next start from replaying them.
+POLLING_SETTINGS = STATE_SETTINGS | {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,7 @@ def start_query(writer: DataStreamWriter, workspace: Workspace, name: str, feed:
     """Start a query whose progress is kept in the output folder, so that it resumes where it stopped."""
     trigger = {"availableNow": True} if feed.drain else {"processingTime": f"{feed.poll_seconds} seconds"}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{workspace.output_dir}/checkpoints/{name}")
-    with _default_settings(workspace.spark, STATE_SETTINGS):
+    with _default_settings(workspace.spark, STATE_SETTINGS if feed.drain else POLLING_SETTINGS):
         return writer.start()
 
 
