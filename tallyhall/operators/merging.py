@@ -72,6 +72,7 @@ def merge_counts(outcomes: DataFrame, incoming: DataFrame, order: str) -> DataFr
 
     No replay is needed. On an open key the rows that write are the winning one and the nulls before it, or all if
     none wins. The first of them inserts if the key is new, the others update, and the rest find an existing score.
+    Of ``incoming`` only the rows with a null score are needed.
     """
     was_open, has_winner = F.col("was_open"), F.isnotnull("score")
     by_key = outcomes.where("offers > 0").select(

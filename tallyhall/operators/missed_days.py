@@ -23,14 +23,16 @@ def player_spans(rows: DataFrame, sheet: Sequence[str], **per_player: Column) ->
     """One row per player of a sheet, with the ``per_player`` aggregates.
 
     ``first_played`` and ``last_played`` are the player's own range of puzzles; ``span_start`` and ``span_end`` are
-    the sheet's.
+    the sheet's. A row usually unfolds into many days, so the rows are dealt out over a fixed number of partitions,
+    which adaptive execution would otherwise merge for being small.
     """
     players = rows.groupBy(*sheet, "player").agg(
         F.min("puzzle").alias("first_played"),
         F.max("puzzle").alias("last_played"),
         *(aggregate.alias(name) for name, aggregate in per_player.items()),
     )
-    return with_totals(players, sheet, span_start=(F.min, "first_played"), span_end=(F.max, "last_played"))
+    spans = with_totals(players, sheet, span_start=(F.min, "first_played"), span_end=(F.max, "last_played"))
+    return spans.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *sheet, "player")
 
 
 def player_puzzle_grid(rows: DataFrame) -> DataFrame:
@@ -73,6 +75,12 @@ def card_days(cards: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
+def pending_days(cards: DataFrame) -> DataFrame:
+    """The rows of ``card_days`` that have no score, found without unfolding the others."""
+    unplayed = cards.where("last_played < span_end")
+    return unplayed.selectExpr(*EXPORT, "player", "span_end AS puzzle", "CAST(NULL AS BIGINT) AS score")
+
+
 def settling_changes(scores: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """What the rule changes in each league's whole stored history.
 

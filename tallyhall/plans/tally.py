@@ -12,7 +12,7 @@ from tallyhall.operators.chat import extract_submissions
 from tallyhall.operators.chat_checks import rejected_lines
 from tallyhall.operators.keyed import upsert_rows
 from tallyhall.operators.merging import merge_counts
-from tallyhall.operators.missed_days import card_days, score_cards
+from tallyhall.operators.missed_days import card_days, pending_days, score_cards
 from tallyhall.operators.standings import compute_standings
 from tallyhall.operators.validation import accepted, check_submissions, rejected
 from tallyhall.plans.merge import merge_into
@@ -81,8 +81,9 @@ def _import_into(scores: Table, workspace: Workspace, export_dir: str | None) ->
     checked = materialize(check_submissions(submissions, workspace.read(schemas.PUZZLES)))
     quarantine.upsert(rejected(checked))
 
-    days = card_days(materialize(score_cards(accepted(checked), workspace.rules)), workspace.rules)
-    counts.replace(merge_counts(merge_into(scores, days, "export_id"), days, "export_id"))
+    cards = materialize(score_cards(accepted(checked), workspace.rules))
+    outcomes = merge_into(scores, card_days(cards, workspace.rules), "export_id")
+    counts.replace(merge_counts(outcomes, pending_days(cards), "export_id"))
     return Import(scores.read(), counts.read(), quarantine.read())
 
 

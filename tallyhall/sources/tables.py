@@ -57,6 +57,8 @@ class Table:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with it in its columns, which are key columns."""
+        if not self.exists and self._initial is None:
+            return self._snapshot()
         parts = [self._snapshot()]
         if self._commits[1:]:
             parts.append(self._changes(self._commits[1:]))
@@ -91,6 +93,13 @@ class Table:
         else:
             self.replace(rows if self._initial is None else upsert_rows(self._initial, rows, self.spec.key))
 
+    def last_written(self) -> DataFrame:
+        """The rows of the latest upsert, or all rows if the latest write was a snapshot."""
+        if not self._commits[1:]:
+            return self.read()
+        latest = self._changes(self._commits[-1:]).where(F.col("_version") == self._commits[-1].last)
+        return latest.where("NOT _deleted").select(*self.spec.columns)
+
     def replace_matching(self, matching: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the part of the table that ``read(matching)`` returns, writing only what differs."""
         self.create()

@@ -64,6 +64,8 @@ def _start_bot(
     seen = workspace.table(memory)
 
     def capture(arrivals: DataFrame) -> None:
+        if seen.exists:
+            arrivals = materialize(arrivals, workspace.spark)
         messages = materialize(_merge_copies(seen.read(matching=arrivals.select(*PLAYER_DAY)), arrivals))
         news = messages.where("is_news")
         scores.upsert(_changed_winners(messages))

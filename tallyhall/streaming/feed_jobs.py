@@ -21,14 +21,14 @@ def start_message_dedup(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
     """Keep each message that mentions the game once, at its first arrival, however much later it comes again."""
     kept = workspace.table(schemas.UNIQUE_MESSAGES)
     stream = first_arrivals(game_messages(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules))
-    return start_job(stream, workspace, "message_dedup", feed, kept.upsert, [kept], single_pass=True)
+    return start_job(stream, workspace, "message_dedup", feed, kept.upsert, [kept])
 
 
 def start_hourly_activity(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Keep counts of messages and results per league and hour. A late row updates its own hour."""
     hours = workspace.table(schemas.HOURLY_ACTIVITY)
     stream = hourly_activity(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules)
-    return start_job(stream, workspace, "hourly_activity", feed, hours.upsert, [hours], single_pass=True)
+    return start_job(stream, workspace, "hourly_activity", feed, hours.upsert, [hours])
 
 
 def start_result_bursts(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
@@ -42,7 +42,7 @@ def start_result_bursts(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
 
     def update(changed: DataFrame) -> None:
         slots.upsert(changed)
-        bursts.refresh(changed.select("league_id"))
+        bursts.refresh(slots.last_written().select("league_id"))
 
     stream = result_slots(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules)
     return start_job(stream, workspace, "result_bursts", feed, update, [slots, bursts])

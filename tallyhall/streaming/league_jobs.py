@@ -39,22 +39,22 @@ def start_export_import(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
         stream = locate_lines(feed.reader(workspace.spark).option("recursiveFileLookup", "true").load(feed.folder))
     else:
         stream = feed.open(workspace, schemas.CHAT_LINES)
-    return start_job(stream, workspace, "export_import", feed, merge, [quarantine, scores], single_pass=True)
+    return start_job(stream, workspace, "export_import", feed, merge, [quarantine, scores])
 
 
 def start_score_corrections(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Write corrections over the daily score table as they arrive, and keep each player's all-time total."""
-    scores, corrected = workspace.continued_table(schemas.STORED_SCORES), workspace.table(schemas.CORRECTED_DAYS)
-    totals = DerivedTable(workspace.table(schemas.PLAYER_TOTALS), [scores, corrected], _corrected_totals)
+    scores, applied = workspace.continued_table(schemas.STORED_SCORES), workspace.table(schemas.APPLIED_CORRECTIONS)
+    totals = DerivedTable(workspace.table(schemas.PLAYER_TOTALS), [scores, applied], _corrected_totals)
 
     def update(changed: DataFrame) -> None:
-        scores.upsert(changed)
-        corrected.upsert(changed)
-        totals.refresh(changed.select(*PLAYER))
+        applied.upsert(changed)
+        scores.upsert(applied.last_written())
+        totals.refresh(applied.last_written().select(*PLAYER))
 
     corrections = feed.open(workspace, schemas.SCORE_CORRECTIONS)
     stream = last_writes(accepted(check_corrections(corrections, workspace.read(schemas.PUZZLES), workspace.rules)))
-    return start_job(stream, workspace, "score_corrections", feed, update, [scores, corrected, totals])
+    return start_job(stream, workspace, "score_corrections", feed, update, [scores, applied, totals])
 
 
 def start_weekly_standings(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
@@ -72,7 +72,7 @@ def start_weekly_standings(workspace: Workspace, feed: Feed = Feed()) -> Running
 
     def update(changed: DataFrame) -> None:
         results.upsert(changed)
-        standings.refresh(changed.select("league_id"))
+        standings.refresh(results.last_written().select("league_id"))
 
     first_score = F.min_by(token_score(F.col("token"), rules), "seq").alias("score")
     stream = _known_results(workspace, feed).groupBy(*PLAYER_DAY).agg(first_score)
@@ -86,7 +86,7 @@ def start_pending_players(workspace: Workspace, feed: Feed = Feed()) -> RunningJ
 
     def update(changed: DataFrame) -> None:
         last_puzzles.upsert(changed)
-        pending.refresh(changed.select("league_id"))
+        pending.refresh(last_puzzles.last_written().select("league_id"))
 
     stream = _known_results(workspace, feed).groupBy(*PLAYER).agg(F.max("puzzle").alias("last_puzzle"))
     return start_job(stream, workspace, "pending_players", feed, update, [last_puzzles, pending])
@@ -97,6 +97,6 @@ def _known_results(workspace: Workspace, feed: Feed) -> DataFrame:
     return in_calendar(results, workspace.read(schemas.PUZZLES))
 
 
-def _corrected_totals(scores: DataFrame, corrected_days: DataFrame) -> DataFrame:
-    counts = corrected_days.groupBy(*PLAYER).agg(F.count("*").alias("corrected_days"))
+def _corrected_totals(scores: DataFrame, applied: DataFrame) -> DataFrame:
+    counts = applied.groupBy(*PLAYER).agg(F.count("*").alias("corrected_days"))
     return player_totals(scores).join(counts, PLAYER, "left").fillna(0, ["corrected_days"])

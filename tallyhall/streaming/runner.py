@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallyhall.schemas import TableSpec
-from tallyhall.scratch import materialize, scratch_scope
+from tallyhall.scratch import scratch_scope
 from tallyhall.sources import folders
 from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace, input_path
@@ -128,19 +128,16 @@ def start_job(
     feed: Feed,
     handle: Callable[[DataFrame], None],
     tables: Sequence[Table | DerivedTable],
-    *,
-    single_pass: bool = False,
 ) -> RunningJob:
     """Call ``handle`` with the new or changed rows of each batch. The last of ``tables`` is the main one.
 
-    Unless ``handle`` makes only a ``single_pass``, the batch is written to the shared folder first. It can then be
-    read repeatedly without updating the stream's state again, and in the job's own session, because the stream's copy
-    of it has adaptive execution turned off.
+    Every pass over a batch computes it again, state included. So ``handle`` should write it once and go on from what
+    it wrote.
     """
 
     def run_batch(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(workspace.spark):
-            handle(batch if single_pass else materialize(batch, workspace.spark))
+            handle(batch)
 
     query = start_query(stream.writeStream.outputMode("update").foreachBatch(run_batch), workspace, name, feed)
     return RunningJob(query, tables[-1].read, tables)

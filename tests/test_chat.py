@@ -70,28 +70,38 @@ def test_rejected_lines_give_their_reason(spark):
     ]
 
 
-def test_only_line_feeds_and_carriage_returns_end_a_line(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 10, 1000])
+def test_only_line_feeds_and_carriage_returns_end_a_line(spark, tmp_path, whole_file_bytes):
     odd = " d\N{LINE SEPARATOR}e\x85f\v\f\0🦊 "
     nested = tmp_path / "league_id=-4" / "export_id=12"
     nested.mkdir(parents=True)
     (nested / "my chat.txt").write_bytes(f"\N{BYTE ORDER MARK}a\r\n\nb\rb\n{odd}\nlast".encode())
     (tmp_path / "league_id=5-export_id=1.txt").write_bytes(b"\n")
     (tmp_path / "league_id=5-export_id=2.txt").write_bytes(b"")
-    expected = export(["a", "", "b", "b", odd, "last"], -4, 12) + export([""], 5, 1)
-    assert rows_of(read_export_files(spark, str(tmp_path))) == expected
+    (tmp_path / "league_id=5-export_id=3.txt").write_bytes(b"z\r\n\r\n")
+    expected = export(["a", "", "b", "b", odd, "last"], -4, 12) + export([""], 5, 1) + export(["z", ""], 5, 3)
+    assert rows_of(read_export_files(spark, str(tmp_path), whole_file_bytes)) == expected
 
 
-def test_numbering_holds_across_splits_and_files(spark, tmp_path):
+def test_numbering_holds_across_splits(spark, tmp_path):
     lines = [f"line {number} " + "🟩" * (number % 7) for number in range(30_000)]
     lines[9000] = "longer than a split " * 5000
-    for part, start in enumerate((0, 15_000)):
-        text = "".join(f"{line}\r\n" for line in lines[start : start + 15_000])
-        (tmp_path / f"league_id=1-export_id=1-part{part}.txt").write_bytes(text.encode())
+    exports = {1: lines, 2: lines[::-1], 3: lines[:10]}
+    for export_id, own in exports.items():
+        (tmp_path / f"league_id=1-export_id={export_id}.txt").write_bytes("\r\n".join([*own, ""]).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.files.openCostInBytes": "1"}):
-        assert rows_of(read_export_files(spark, str(tmp_path))) == export(lines)
+        read = rows_of(read_export_files(spark, str(tmp_path), whole_file_bytes=10_000))
+    assert read == [row for export_id, own in exports.items() for row in export(own, 1, export_id)]
 
 
 def test_a_file_without_ids_is_an_error(spark, tmp_path):
     (tmp_path / "league_id=1.txt").write_text("hello\n")
     with pytest.raises(SparkRuntimeException, match="no export_id"):
         read_export_files(spark, str(tmp_path))
+
+
+def test_two_files_for_one_export_are_an_error(spark, tmp_path):
+    for name in ("league_id=1-export_id=2.txt", "league_id=1-export_id=2 (copy).txt"):
+        (tmp_path / name).write_text("hello\n")
+    with pytest.raises(ValueError, match="export 2 of league 1"):
+        read_export_files(spark, str(tmp_path))

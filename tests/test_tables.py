@@ -32,6 +32,7 @@ def test_a_table_follows_a_dict_through_upserts_deletes_and_folds(spark, tmp_pat
         rows = scores(spark, [(*key, score) for key, score in new.items()])
         if step % 3:
             table.upsert(rows)
+            assert rows_of(table.last_written()) == rows_of(rows)
         else:
             table.replace_matching(frame(spark, "league_id BIGINT", [(league,)]), rows)
             model = {key: score for key, score in model.items() if key[0] != league}
