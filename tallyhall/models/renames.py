@@ -18,7 +18,6 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tallyhall.functions.headers import header_time
 from tallyhall.functions.results import is_solved
@@ -78,7 +77,6 @@ def detect_renames(
     ).where("confidence > 0.5")
 
 
-@F.pandas_udf(StringType())
 def _letters(names: pd.Series) -> pd.Series:
     return names.str.normalize("NFKD").str.casefold().str.replace(r"[\W_]+", "", regex=True)
 
@@ -121,7 +119,7 @@ def _name_profiles(lines: DataFrame, scores: DataFrame, puzzles: DataFrame, rule
     # A name counts as only half an arrival in its own rate, since it may be no arrival at all.
     late_rate = (F.col("latecomers") - 0.5) / (F.col("league_last") - F.col("league_first") + DAYS_PER_WEEK)
     rate = F.when(came_late, late_rate).otherwise(F.col("founders") / (USUAL_BREAK + 1))
-    return names.withColumns({"arrivals_per_day": rate, "letters": _letters("player")})
+    return names.withColumns({"arrivals_per_day": rate, "letters": F.pandas_udf(_letters, "string")("player")})
 
 
 def _with_rarity(names: DataFrame) -> DataFrame:

@@ -3,9 +3,7 @@
 Input is the bot's table, ``league_id, player, puzzle, token``; tokens without a value are ignored.
 """
 
-import bisect
-import math
-
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,8 +68,8 @@ def player_percentiles(averages: DataFrame, steps: int = 250) -> DataFrame:
     averages = materialize(averages.select(*PLAYER, "average"))
     quantiles = averages.approxQuantile("average", [(step + 0.5) / steps for step in range(steps)], 0.1 / steps)
     # No average is negative, so the edge at 0 only ensures that there are enough edges when the input is empty.
-    edges = [-math.inf, *sorted({0.0, *quantiles})]
-    share_above = [1 - bisect.bisect_right(quantiles, edge) / steps for edge in edges]
-    bucketed = Bucketizer(splits=[*edges, math.inf], inputCol="average", outputCol="bucket").transform(averages)
+    edges = [-np.inf, *sorted({0.0, *quantiles})]
+    share_above = 1 - np.searchsorted(quantiles, edges, side="right") / steps
+    bucketed = Bucketizer(splits=[*edges, np.inf], inputCol="average", outputCol="bucket").transform(averages)
     better_than = F.get(F.lit(share_above), F.col("bucket").cast("int"))
     return bucketed.select(*PLAYER, "average", better_than.alias("better_than"))

@@ -18,6 +18,8 @@ from tallyhall.rules import DAYS_PER_WEEK, FAILED_TOKEN, STANDARD, Rules
 from tallyhall.schemas import EXPORT, LEAGUE, PLAYER, PLAYER_DAY
 from tallyhall.scratch import materialize
 
+MAX_SPAN_DAYS = 10_000
+
 
 def player_spans(rows: DataFrame, sheet: Sequence[str], **per_player: Column) -> DataFrame:
     """One row per player of a sheet, with the ``per_player`` aggregates.
@@ -152,7 +154,10 @@ def penalty_breakdown(firsts: DataFrame) -> DataFrame:
 
 
 def _span() -> Column:
-    return F.sequence("span_start", "span_end")
+    """The puzzles of the span. One that can only come from an unchecked typo stops the job before it fills a disk."""
+    complaint = F.format_string("puzzles %d to %d are too far apart for one sheet", "span_start", "span_end")
+    is_plausible = F.col("span_end") - F.col("span_start") < MAX_SPAN_DAYS
+    return F.when(is_plausible, F.sequence("span_start", "span_end")).otherwise(F.raise_error(complaint))
 
 
 def _missed_day_score(rules: Rules) -> Column:

@@ -5,7 +5,6 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tallyhall.functions.text import squeeze
 from tallyhall.operators.windows import with_totals
@@ -13,7 +12,6 @@ from tallyhall.schemas import PLAYER
 from tallyhall.scratch import materialize
 
 
-@F.pandas_udf(StringType())
 def _fold_case_and_form(names: pd.Series) -> pd.Series:
     """Spark has no Unicode normalisation, so this one step runs in Python, once per player."""
     return names.str.normalize("NFKC").str.lower()
@@ -26,7 +24,7 @@ def match_spellings(scores: DataFrame) -> DataFrame:
     """
     names = scores.groupBy(*PLAYER).agg(F.count("*").alias("days"))
     return with_totals(
-        names.withColumn("folded", squeeze(_fold_case_and_form("player"))),
+        names.withColumn("folded", squeeze(F.pandas_udf(_fold_case_and_form, "string")("player"))),
         ["league_id", "folded"],
         main=(F.min, F.struct(-F.col("days"), "player")),
         spellings=(F.count, "player"),

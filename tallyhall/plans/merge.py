@@ -1,4 +1,4 @@
-"""The step that all imports share: merging incoming scores into the stored table."""
+"""The two steps that all imports share: working out a merge, and writing it to the score table."""
 
 from pyspark.sql import DataFrame
 
@@ -7,17 +7,19 @@ from tallyhall.scratch import materialize
 from tallyhall.sources.tables import Table
 
 
-def try_merge(scores: Table, incoming: DataFrame, order: str) -> DataFrame:
-    """The ``merge_outcomes`` for the puzzles that ``incoming`` names. Only these are read, and none is changed."""
-    return materialize(merge_outcomes(scores.read(matching=incoming.select("puzzle")), incoming, order))
+def prepare_merge(scores: Table, incoming: DataFrame, order: str) -> DataFrame:
+    """The ``merge_outcomes``, without changing the table.
 
+    Of a table that exists, only the puzzles that ``incoming`` names are read. One that does not is taken whole, since
+    its first write must hold every row anyway.
+    """
+    stored = scores.read(matching=incoming.select("puzzle") if scores.exists else None)
+    return materialize(merge_outcomes(stored, incoming, order))
 
-def merge_into(scores: Table, incoming: DataFrame, order: str) -> DataFrame:
-    """Merge and return the outcomes. Once the table exists, only the rows that change are written."""
+
+def write_merge(scores: Table, outcomes: DataFrame) -> None:
+    """Write what ``prepare_merge`` found for this table. Once the table exists, that is only the changed rows."""
     if scores.exists:
-        outcomes = try_merge(scores, incoming, order)
         scores.upsert(merge_changes(outcomes))
     else:
-        outcomes = materialize(merge_outcomes(scores.read(), incoming, order))
         scores.replace(outcomes)
-    return outcomes

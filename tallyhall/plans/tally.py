@@ -1,6 +1,7 @@
 """The batch tally: chat exports into the daily score table, and that table into standings.
 
 Every write is all-or-nothing, and repeating it changes nothing, so a run that stopped anywhere can simply be rerun.
+Only ``merge_counts`` differs then: it reports on the latest run, and is written before the scores that it describes.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from tallyhall.operators.merging import merge_counts
 from tallyhall.operators.missed_days import card_days, pending_days, score_cards
 from tallyhall.operators.standings import compute_standings
 from tallyhall.operators.validation import accepted, check_submissions, rejected
-from tallyhall.plans.merge import merge_into
+from tallyhall.plans.merge import prepare_merge, write_merge
 from tallyhall.scratch import materialize
 from tallyhall.sources.export_files import read_export_files
 from tallyhall.sources.tables import Table
@@ -82,8 +83,9 @@ def _import_into(scores: Table, workspace: Workspace, export_dir: str | None) ->
     quarantine.upsert(rejected(checked))
 
     cards = materialize(score_cards(accepted(checked), workspace.rules))
-    outcomes = merge_into(scores, card_days(cards, workspace.rules), "export_id")
+    outcomes = prepare_merge(scores, card_days(cards, workspace.rules), "export_id")
     counts.replace(merge_counts(outcomes, pending_days(cards), "export_id"))
+    write_merge(scores, outcomes)
     return Import(scores.read(), counts.read(), quarantine.read())
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall import schemas
-from tallyhall.operators.keyed import upsert_rows
-from tallyhall.operators.merging import last_writes, merge_changes, merge_counts
+from tallyhall.operators.merging import last_writes, merge_changes, merge_counts, merge_outcomes
 from tallyhall.operators.missed_days import settling_changes
 from tallyhall.operators.validation import accepted, check_corrections, check_entries, check_live_scores, rejected
-from tallyhall.plans.merge import merge_into, try_merge
+from tallyhall.plans.merge import prepare_merge, write_merge
 from tallyhall.scratch import materialize
 from tallyhall.sources.workspace import Workspace
 
@@ -26,14 +25,15 @@ def normalize_entries(workspace: Workspace) -> DataFrame:
 def merge_entries(workspace: Workspace) -> DataFrame:
     """Merge the typed entries into missing or pending days. Returns the score table."""
     scores = workspace.continued_table(schemas.STORED_SCORES)
-    merge_into(scores, accepted(normalize_entries(workspace)), "seq")
+    write_merge(scores, prepare_merge(scores, accepted(normalize_entries(workspace)), "seq"))
     return scores.read()
 
 
 def audit_entry_merge(workspace: Workspace) -> DataFrame:
     """A dry run of ``merge_entries``: per league, what it would insert, update or find existing."""
     entries = accepted(_checked_entries(workspace))
-    return merge_counts(try_merge(workspace.continued_table(schemas.STORED_SCORES), entries, "seq"), entries, "seq")
+    stored = workspace.continued_table(schemas.STORED_SCORES).read(matching=entries.select(*schemas.PLAYER_DAY))
+    return merge_counts(materialize(merge_outcomes(materialize(stored), entries, "seq")), entries, "seq")
 
 
 def apply_corrections(workspace: Workspace) -> DataFrame:
@@ -56,11 +56,10 @@ def migrate_live_scores(workspace: Workspace) -> DataFrame:
     checked = check_live_scores(live_scores, workspace.read(schemas.PUZZLES), workspace.rules)
     workspace.table(schemas.QUARANTINED_LIVE_SCORES).upsert(rejected(checked))
     scores = workspace.continued_table(schemas.STORED_SCORES)
-    before = scores.read()
-    taken = merge_changes(merge_into(scores, accepted(checked), "saved_on"))
-    return upsert_rows(
-        before.withColumn("origin", F.lit("stored")), taken.withColumn("origin", F.lit("live")), schemas.PLAYER_DAY
-    )
+    outcomes = prepare_merge(scores, accepted(checked), "saved_on")
+    write_merge(scores, outcomes)
+    taken = merge_changes(outcomes).select(*schemas.PLAYER_DAY, F.lit("live").alias("origin"))
+    return scores.read().join(taken, schemas.PLAYER_DAY, "left").fillna("stored", "origin")
 
 
 def settle_history(workspace: Workspace) -> DataFrame:

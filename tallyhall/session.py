@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs a further shuffle: one league can dwarf all others.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Scores compress so well that a megabyte of shuffle is already more than one task's fair share of a small job.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Exports are many small files, and parsing is heavy for its bytes: pack more files per task and split sooner.
     "spark.sql.files.openCostInBytes": "512k",
     # One streaming batch generates more classes than the default cache holds, and would compile them all again.

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhall import Rules
@@ -43,6 +44,11 @@ def test_missed_days(spark, given, expected):
     assert rows_of(missed_days.fill_missed_days(entries(spark, given)), "player", "puzzle", "score") == expected
 
 
+def test_an_unchecked_typo_stops_the_fill(spark):
+    with pytest.raises(SparkRuntimeException, match="1861 to 18620 are too far apart"):
+        missed_days.fill_missed_days(entries(spark, [("Al", 1861, 3), ("Al", 18620, 3)])).collect()
+
+
 def test_two_week_league(spark, any_size):
     filled = missed_days.fill_missed_days(entries(spark, TWO_WEEKS + [("Ann", 1861, 1)]))
     scores = merging.merge_scores(frame(spark, STORED_SCORES, []), filled)
