@@ -14,11 +14,11 @@ from tallyhall.queries import exports, live, models, players, reports, scores, s
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.scratch import scratch_scope
 from tallyhall.session import build_session
-from tallyhall.sources import folders
+from tallyhall.sources import folders, scans
 from tallyhall.sources.calendar import build_calendar
 from tallyhall.sources.commits import superseded_folders
 from tallyhall.sources.tables import Table, WeeklyTable
-from tallyhall.sources.workspace import Workspace, input_path
+from tallyhall.sources.workspace import Workspace, input_path, read_input
 from tallyhall.streaming import bot, feed_jobs, league_jobs
 from tallyhall.streaming.runner import Feed
 
@@ -63,7 +63,8 @@ QUERIES = {
 }
 TABLES = {spec.name: spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec)}
 
-Command = Callable[[SparkSession, argparse.Namespace], None]
+Outcome = DataFrame | tally.Import | tally.Tally | None
+Command = Callable[[SparkSession, argparse.Namespace], Outcome]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -71,12 +72,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     with scratch_scope(spark):
-        args.command(spark, args)
+        _report(args.command(spark, args), args.rows)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own docstring, and a few for queries and tables."""
     parser = argparse.ArgumentParser(prog="tallyhall", description=__doc__)
+    parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -106,6 +108,14 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--input", required=True, help="folder of input tables")
     query.add_argument("--save", help="new folder for the whole result, as Parquet")
 
+    for name, command in (("scores", _scan_scores), ("standings", _scan_standings)):
+        scan = add(name, command)
+        scan.add_argument("--input", required=True, help="folder of input or maintained tables")
+        scan.add_argument("--league", type=int, help="only this league")
+        scan.add_argument("--from", dest="lower", type=int, help="lowest puzzle")
+        scan.add_argument("--until", dest="upper", type=int, help="highest puzzle")
+        scan.add_argument("--puzzle", type=int, help="one puzzle; ignored if there is a bound")
+
     for name, command in (("show", _show_table), ("compact", _compact_table)):
         table = add(name, command)
         table.add_argument("table", choices=sorted(TABLES), metavar="TABLE")
@@ -135,32 +145,48 @@ def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
     return Workspace(spark, args.input, args.output, rules)
 
 
-def _run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run_batch(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     options = {name: getattr(args, name) for name in ("export_dir", "weeks") if name in args}
-    _report(args.job(_workspace(spark, args), **options))
+    return args.job(_workspace(spark, args), **options)
 
 
-def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     feed = Feed(args.feed, args.format, args.drain, args.poll_seconds, args.files_per_batch)
-    _report(args.job(_workspace(spark, args), feed).finish())
+    return args.job(_workspace(spark, args), feed).finish()
 
 
-def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Answer a ready-made query: show its first rows, or save them all."""
     rows = QUERIES[args.name](spark, args.input)
-    if args.save:
-        rows.write.parquet(args.save)
-    else:
-        _report(rows)
+    if not args.save:
+        return rows
+    rows.write.parquet(args.save)
+    return None
+
+
+def _scan_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show daily scores within bounds, or of one puzzle."""
+    rows = _of_league(read_input(spark, args.input, schemas.STORED_SCORES), args.league)
+    return scans.scan_scores(rows, minimum=args.lower, maximum=args.upper, puzzle=args.puzzle)
+
+
+def _scan_standings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the standings of the weeks within bounds, or of the week that holds one puzzle."""
+    rows = _of_league(read_input(spark, args.input, schemas.STORED_STANDINGS), args.league)
+    weeks = scans.scan_standings(rows, lower=args.lower, upper=args.upper, puzzle=args.puzzle)
+    return weeks.orderBy("league_id", "week_start", "overall_score", "player")
+
+
+def _of_league(rows: DataFrame, league: int | None) -> DataFrame:
+    return rows if league is None else rows.where(F.col("league_id") == league)
 
 
-def _show_table(spark: SparkSession, args: argparse.Namespace) -> None:
+def _show_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the first rows of a table that a job has written."""
     spec, path = _locate_table(spark, args)
     if spec is schemas.SUBMISSION_LOG:
-        _report(spark.read.schema(spec.schema).parquet(path))
-    else:
-        _report((WeeklyTable if spec is schemas.WEEKLY_SCORES else Table)(spark, path, spec).read())
+        return spark.read.schema(spec.schema).parquet(path)
+    return (WeeklyTable if spec is schemas.WEEKLY_SCORES else Table)(spark, path, spec).read()
 
 
 def _compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -185,13 +211,13 @@ def _locate_table(spark: SparkSession, args: argparse.Namespace) -> tuple[schema
     return TABLES[args.table], path
 
 
-def _report(outcome: DataFrame | tally.Import | tally.Tally) -> None:
+def _report(outcome: Outcome, rows: int) -> None:
     if isinstance(outcome, tally.Tally):
-        _report(outcome.imported)
-        _report(outcome.standings)
+        _report(outcome.imported, rows)
+        _report(outcome.standings, rows)
     elif isinstance(outcome, tally.Import):
         kinds = ("inserted", "updated", "existing")
         totals = outcome.counts.agg(*(F.coalesce(F.sum(kind), F.lit(0)).alias(kind) for kind in kinds)).first()
         print(*(f"{kind}: {totals[kind]}" for kind in kinds), f"in quarantine: {outcome.quarantined.count()}", sep=", ")
-    else:
-        outcome.show(truncate=False)
+    elif outcome is not None:
+        outcome.show(rows, truncate=False)

@@ -167,7 +167,8 @@ def _handovers(leavers: DataFrame, joiners: DataFrame, max_gap: int) -> DataFram
     against_chance = F.col("factor") / F.col("arrivals_per_day")
     return (
         joiners.select(*PLAYER, F.col("first_day").alias("first_new_puzzle"), "arrivals_per_day", looked_up)
-        .join(slots, _SLOT)
+        # Both sides were multiplied by explodes, which Spark's size estimates miss.
+        .join(slots.hint("merge"), _SLOT)
         .select(
             *_SLOT,
             *_KIND,

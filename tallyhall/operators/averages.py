@@ -52,10 +52,10 @@ def top_players(averages: DataFrame, leagues: DataFrame, count: int = 100, min_r
     """The ``count`` best averages over all leagues, among players with at least ``min_results`` results."""
     order = ["average", F.desc("results"), "league_id", "player"]
     best = averages.where(F.col("results") >= min_results).orderBy(*order).limit(count)
-    names = leagues.join(best.select("league_id"), "league_id", "semi")
+    names = leagues.join(F.broadcast(best.select("league_id")), "league_id", "semi")
     return (
         best.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("long"))
-        .join(names, "league_id", "left")
+        .join(F.broadcast(names), "league_id", "left")
         .select("place", "league_id", "league_name", "player", "results", "average")
     )
 

@@ -5,29 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.sizing import in_crowded_group, is_small
+from tallyhall.sizing import COMPRESSION_MARGIN, guard_broadcast, in_crowded_group, is_small
 
 
 def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """``incoming`` plus the stored rows whose key it lacks. Nulls in a key equal each other.
 
-    ``incoming`` is read twice, so write it first if it is costly.
+    ``incoming`` is read more than once, so write it first if it is costly.
     """
     incoming_keys = incoming.select(*(F.col(column).alias(f"_new_{column}") for column in key))
     same_key = [F.col(column).eqNullSafe(F.col(f"_new_{column}")) for column in key]
-    return stored.join(incoming_keys, same_key, "anti").unionByName(incoming.select(*stored.columns))
+    return stored.join(guard_broadcast(incoming_keys), same_key, "anti").unionByName(incoming.select(*stored.columns))
 
 
 def keep_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that agree with some row of ``keys`` in all of its columns.
 
     Few keys are broadcast. Many are joined by a shuffle, except the few with so many rows that they would stall it.
+    Their number is judged by their files, so ``keys`` should not come from an explode.
     """
     keys = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns)).distinct()
-    if is_small(keys):
+    if is_small(keys, COMPRESSION_MARGIN):
         return stored.join(F.broadcast(keys), keys.columns, "semi")
     is_crowded = in_crowded_group(stored, keys.columns)
     if is_crowded is None:
-        return stored.join(keys, keys.columns, "semi")
+        return stored.join(guard_broadcast(keys), keys.columns, "semi")
     crowded = stored.join(F.broadcast(keys.where(is_crowded)), keys.columns, "semi")
-    return stored.where(~is_crowded).join(keys, keys.columns, "semi").unionByName(crowded)
+    return stored.where(~is_crowded).join(guard_broadcast(keys), keys.columns, "semi").unionByName(crowded)

@@ -138,7 +138,8 @@ def corrected_standings(scores: DataFrame, corrections: DataFrame, rules: Rules
     before = compute_standings(affected, rules).select(*PLAYER_WEEK, F.struct(*FIGURES).alias("old"))
     after = compute_standings(apply_corrections(affected, corrections), rules)
     return (
-        after.join(before, PLAYER_WEEK, "left")
+        # The two sides are equally large, so neither is worth broadcasting.
+        after.join(before.hint("merge"), PLAYER_WEEK, "left")
         .where(~F.struct(*FIGURES).eqNullSafe(F.col("old")))
         .selectExpr(*STORED_STANDINGS.columns, "old.score AS old_score", "old.week_rank AS old_week_rank")
     )

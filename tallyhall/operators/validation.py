@@ -1,7 +1,7 @@
 """Checks on incoming rows. A check adds ``reject_reason``, null for a good row, and drops nothing.
 
-``puzzles`` is the calendar, one row per day. Jobs that charge missed days accept only its puzzles, because one
-mistyped number would otherwise cost every player in the league millions of penalties.
+``puzzles`` is the calendar. It has one row per day however many leagues there are, so it is broadcast. Jobs that
+charge missed days accept only its puzzles: one mistyped number would otherwise cost every player millions of penalties.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +14,13 @@ from tallyhall.rules import STANDARD, Rules
 
 def in_calendar(rows: DataFrame, puzzles: DataFrame) -> DataFrame:
     """The rows whose ``puzzle`` is in the calendar."""
-    return rows.join(puzzles.select("puzzle"), "puzzle", "semi").select(*rows.columns)
+    return rows.join(F.broadcast(puzzles.select("puzzle")), "puzzle", "semi").select(*rows.columns)
 
 
 def mark_known_puzzles(rows: DataFrame, puzzles: DataFrame) -> DataFrame:
     """Add ``known_puzzle``: whether the row's ``puzzle`` is in the calendar."""
     calendar = puzzles.select("puzzle", F.lit(True).alias("known_puzzle"))
-    marked = rows.join(calendar, "puzzle", "left")
+    marked = rows.join(F.broadcast(calendar), "puzzle", "left")
     return marked.select(*rows.columns, F.isnotnull("known_puzzle").alias("known_puzzle"))
 
 

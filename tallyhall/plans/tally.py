@@ -17,7 +17,7 @@ from tallyhall.operators.missed_days import card_days, pending_days, score_cards
 from tallyhall.operators.standings import compute_standings
 from tallyhall.operators.validation import accepted, check_submissions, rejected
 from tallyhall.plans.merge import prepare_merge, write_merge
-from tallyhall.scratch import materialize
+from tallyhall.scratch import materialize, scratch_scope
 from tallyhall.sources.export_files import read_export_files
 from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace
@@ -78,19 +78,21 @@ def quarantine_rejected_lines(workspace: Workspace, export_dir: str | None = Non
 
 def _import_into(scores: Table, workspace: Workspace, export_dir: str | None) -> Import:
     quarantine, counts = workspace.table(schemas.QUARANTINED_RESULTS), workspace.table(schemas.MERGE_COUNTS)
-    submissions = extract_submissions(read_exports(workspace, export_dir), workspace.rules)
-    checked = materialize(check_submissions(submissions, workspace.read(schemas.PUZZLES)))
-    quarantine.upsert(rejected(checked))
-
-    cards = materialize(score_cards(accepted(checked), workspace.rules))
-    outcomes = prepare_merge(scores, card_days(cards, workspace.rules), "export_id")
-    counts.replace(merge_counts(outcomes, pending_days(cards), "export_id"))
-    write_merge(scores, outcomes)
+    with scratch_scope(workspace.spark):
+        submissions = extract_submissions(read_exports(workspace, export_dir), workspace.rules)
+        checked = materialize(check_submissions(submissions, workspace.read(schemas.PUZZLES)))
+        quarantine.upsert(rejected(checked))
+
+        cards = materialize(score_cards(accepted(checked), workspace.rules))
+        outcomes = prepare_merge(scores, card_days(cards, workspace.rules), "export_id")
+        counts.replace(merge_counts(outcomes, pending_days(cards), "export_id"))
+        write_merge(scores, outcomes)
     return Import(scores.read(), counts.read(), quarantine.read())
 
 
 def _rebuild_into(standings: Table, workspace: Workspace, scores: DataFrame) -> DataFrame:
-    fresh = materialize(compute_standings(scores, workspace.rules))
-    # Nearly every row is recomputed, so a new snapshot costs no more than a folder of changes and is cheaper to read.
-    standings.replace(upsert_rows(standings.read(), fresh, schemas.PLAYER_WEEK))
+    with scratch_scope(workspace.spark):
+        fresh = materialize(compute_standings(scores, workspace.rules))
+        # Nearly every row is recomputed, so a snapshot costs no more than a folder of changes and is cheaper to read.
+        standings.replace(upsert_rows(standings.read(), fresh, schemas.PLAYER_WEEK))
     return standings.read()

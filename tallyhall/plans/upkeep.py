@@ -11,7 +11,8 @@ from tallyhall.operators.merging import last_writes, merge_changes, merge_counts
 from tallyhall.operators.missed_days import settling_changes
 from tallyhall.operators.validation import accepted, check_corrections, check_entries, check_live_scores, rejected
 from tallyhall.plans.merge import prepare_merge, write_merge
-from tallyhall.scratch import materialize
+from tallyhall.scratch import materialize, scratch_scope
+from tallyhall.sizing import guard_broadcast
 from tallyhall.sources.workspace import Workspace
 
 
@@ -25,7 +26,8 @@ def normalize_entries(workspace: Workspace) -> DataFrame:
 def merge_entries(workspace: Workspace) -> DataFrame:
     """Merge the typed entries into missing or pending days. Returns the score table."""
     scores = workspace.continued_table(schemas.STORED_SCORES)
-    write_merge(scores, prepare_merge(scores, accepted(normalize_entries(workspace)), "seq"))
+    with scratch_scope(workspace.spark):
+        write_merge(scores, prepare_merge(scores, accepted(normalize_entries(workspace)), "seq"))
     return scores.read()
 
 
@@ -59,7 +61,7 @@ def migrate_live_scores(workspace: Workspace) -> DataFrame:
     outcomes = prepare_merge(scores, accepted(checked), "saved_on")
     write_merge(scores, outcomes)
     taken = merge_changes(outcomes).select(*schemas.PLAYER_DAY, F.lit("live").alias("origin"))
-    return scores.read().join(taken, schemas.PLAYER_DAY, "left").fillna("stored", "origin")
+    return scores.read().join(guard_broadcast(taken), schemas.PLAYER_DAY, "left").fillna("stored", "origin")
 
 
 def settle_history(workspace: Workspace) -> DataFrame:

@@ -100,7 +100,7 @@ SEEN_BY_LEADERBOARD = replace(SEEN_RESULTS, name="seen_by_leaderboard")
 SEEN_BY_LEGACY = replace(SEEN_RESULTS, name="seen_by_legacy")
 LIVE_BOARDS = TableSpec("live_boards", f"{_PLAYER}, results BIGINT, average DOUBLE, place BIGINT, line STRING", PLAYER)
 LIVE_BOARD_TEXTS = TableSpec("live_board_texts", BOARD_TEXTS.schema, BOARD_TEXTS.key)
-IMPORTED_SCORES = TableSpec("imported_scores", f"{_DAY}, score BIGINT, export_id BIGINT", PLAYER_DAY, lead="puzzle")
+IMPORTED_SCORES = TableSpec("imported_scores", f"{_DAY}, score BIGINT, export_id BIGINT", PLAYER_DAY)
 APPLIED_CORRECTIONS = TableSpec("applied_corrections", f"{_DAY}, score BIGINT, seq BIGINT", PLAYER_DAY)
 PLAYER_TOTALS = TableSpec("player_totals", f"{_PLAYER}, total_score BIGINT, corrected_days BIGINT", PLAYER)
 FIRST_RESULTS = TableSpec("first_results", f"{_DAY}, score BIGINT", PLAYER_DAY)

@@ -1,4 +1,4 @@
-"""The size checks that decide whether a group may stay in one task. Results never depend on them."""
+"""The size checks that decide what may stay in one task or be broadcast. Results never depend on them."""
 
 from collections.abc import Sequence
 
@@ -10,14 +10,15 @@ GROUP_ROWS_SETTING = "spark.tallyhall.groupRows"
 
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 DEFAULT_GROUP_ROWS = 100_000
-# Daily scores shrink to about a byte per row. Sampling is cheap, so it is skipped only well below the small size.
+# Daily scores shrink to about a byte per row, so near the small size bytes alone say too little about rows.
 COMPRESSION_MARGIN = 8
 # A group at the limit leaves this many rows in the sample, so its size is known to within about a tenth.
 SAMPLED_ROWS_AT_LIMIT = 100
 MAX_CROWDED_GROUPS = 10_000
+MAX_BROADCAST_ROWS = 500_000
 
 
-def is_small(rows: DataFrame, margin: int = 1) -> bool:
+def is_small(rows: DataFrame, margin: float = 1) -> bool:
     """Whether all the files behind ``rows`` are, even ``margin`` times over, small enough for one task.
 
     The sizes come from Spark's file listing, so no job runs. A source of unknown size counts as large.
@@ -27,6 +28,15 @@ def is_small(rows: DataFrame, margin: int = 1) -> bool:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) * margin < budget
 
 
+def guard_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a side of a join whose files are small only because they compress well.
+
+    Rows are counted only in the doubtful range: far below it they are few, and far above it Spark will not try.
+    """
+    in_doubt = is_small(rows, 1 / COMPRESSION_MARGIN) and not is_small(rows, COMPRESSION_MARGIN)
+    return rows.hint("merge") if in_doubt and rows.count() > MAX_BROADCAST_ROWS else rows
+
+
 def group_rows(spark: SparkSession) -> int:
     """How many rows of one group may meet in a task."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))

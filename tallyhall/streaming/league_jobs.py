@@ -1,4 +1,7 @@
-"""Jobs that keep scores, standings and reminders current as exports, corrections and results arrive."""
+"""Jobs that keep scores, standings and reminders current as exports, corrections and results arrive.
+
+The calendar's files are listed when a job starts, so restart the job after extending the calendar.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +34,11 @@ def start_export_import(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
         submissions = extract_submissions(number_lines(batch) if as_text else batch, workspace.rules)
         checked = materialize(check_submissions(submissions, workspace.read(schemas.PUZZLES)), workspace.spark)
         quarantine.upsert(rejected(checked))
-        days = card_days(materialize(score_cards(accepted(checked), workspace.rules)), workspace.rules)
-        offers = days.unionByName(scores.read(matching=days.select(*PLAYER_DAY)))
-        scores.upsert(earliest_scores(offers, "export_id").withColumnRenamed("won_at", "export_id"))
+        cards = materialize(score_cards(accepted(checked), workspace.rules))
+        days = card_days(cards, workspace.rules).withColumn("in_batch", F.lit(True))
+        offers = days.unionByName(scores.read(matching=cards.select(*PLAYER)), allowMissingColumns=True)
+        merged = earliest_scores(offers, "export_id", F.max("in_batch").alias("in_batch"))
+        scores.upsert(merged.where("in_batch").withColumnRenamed("won_at", "export_id"))
 
     if as_text:
         stream = locate_lines(feed.reader(workspace.spark).option("recursiveFileLookup", "true").load(feed.folder))

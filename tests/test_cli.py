@@ -37,6 +37,9 @@ def test_from_export_file_to_reports_and_live_board(spark, tmp_path, capsys):
     assert len(run(f"compact stored_scores {outputs}").split()) == 2
     assert "|Unknown|1861  |10" in run(f"show stored_scores {outputs}")
     assert "|Ann    |7          |1" in run(f"query total_scores --input {tmp_path}/out")
+    day = run(f"scores --input {tmp_path}/out --league 1 --puzzle 1862")
+    assert "|Ben   |1862  |NULL" in day and "1861" not in day
+    assert "|Ann   |1856" in run(f"standings --input {tmp_path}/out --until 1862")
     with pytest.raises(SystemExit, match="no job has written"):
         run(f"show result_bursts {outputs}")
 

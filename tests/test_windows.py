@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhall import sizing
 from tallyhall.operators import windows
-from tallyhall.operators.keyed import keep_matching
+from tallyhall.operators.keyed import keep_matching, upsert_rows
+from tallyhall.scratch import materialize
 from tests.support import final_plan, frame, rows_of, settings
 
 SCHEMA = "team BIGINT, position BIGINT, value BIGINT, note STRING"
@@ -113,3 +114,11 @@ def test_size_check_sees_through_aggregates_and_distrusts_unknown_sizes(spark):
     assert sizing.is_small(spark.range(1000))
     assert not sizing.is_small(spark.range(10**9).groupBy().count())
     assert not sizing.is_small(spark.sparkContext.parallelize([(1,)]).toDF("value BIGINT"))
+
+
+@pytest.mark.parametrize(("row_limit", "join"), [(1000, "SortMergeJoin"), (10**6, "BroadcastHashJoin")])
+def test_well_compressed_keys_are_counted_before_a_broadcast(spark, monkeypatch, row_limit, join):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", row_limit)
+    rows = materialize(spark.range(20_000, numPartitions=1).selectExpr("id div 200 AS team", "id % 200 AS day"))
+    with settings(spark, {sizing.SMALL_INPUT_SETTING: "5000"}):
+        assert join in final_plan(upsert_rows(rows, rows, ["team", "day"]))
