@@ -15,6 +15,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             # A zone 5:45 off UTC exposes any date or hour that leans on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -1,11 +1,17 @@
-"""Every query that SQL can state gives exactly that SQL's rows: on real, on messy and on empty tables."""
+"""Every query that SQL can state gives exactly that SQL's rows: on sample, on messy and on empty tables.
 
+The messy tables are treated as large, so they go through the code for crowded groups. Queries this small spend most of
+their time being planned, so several run at once, each in a session of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
 from tallyhall.cli import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import SPLIT_EVERYTHING, assert_matches_sql, settings
 
 SQL = {
     name.lower(): text
@@ -13,23 +19,33 @@ SQL = {
     for name, text in vars(import_module(f"tallyhall.queries.{module}_sql")).items()
     if name.lower() in QUERIES
 }
+CASES = [(tables, name) for tables in ("sample", "messy") for name in SQL] + [("empty", name) for name in QUERIES]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, messy_dir, empty_dir):
+    folders = {"sample": f"{data_root}/sf0.01", "messy": messy_dir, "empty": empty_dir}
 
+    def compare(tables, name):
+        session = spark.newSession()
+        with settings(session, SPLIT_EVERYTHING if tables == "messy" else {}):
+            rows = QUERIES[name](session, folders[tables])
+            if name in SQL:
+                assert_matches_sql(rows, folders[tables], SQL[name])
+            else:
+                assert rows.collect() == []
 
-@pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, data_root, name):
-    folder = f"{data_root}/sf0.01"
-    assert_matches_sql(QUERIES[name](spark, folder), folder, SQL[name])
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_messy_tables_with_split_groups(spark, messy_dir, split_groups, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, SQL[name])
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir)
-    if name in SQL:
-        assert_matches_sql(rows, empty_dir, SQL[name])
-    else:
-        assert rows.collect() == []
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in catalogue] == []
