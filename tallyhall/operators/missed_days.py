@@ -17,6 +17,7 @@ from tallyhall.operators.windows import with_totals
 from tallyhall.rules import DAYS_PER_WEEK, FAILED_TOKEN, STANDARD, Rules
 from tallyhall.schemas import EXPORT, LEAGUE, PLAYER, PLAYER_DAY
 from tallyhall.scratch import materialize
+from tallyhall.sizing import fixed_partitions
 
 MAX_SPAN_DAYS = 10_000
 
@@ -34,7 +35,7 @@ def player_spans(rows: DataFrame, sheet: Sequence[str], **per_player: Column) ->
         *(aggregate.alias(name) for name, aggregate in per_player.items()),
     )
     spans = with_totals(players, sheet, span_start=(F.min, "first_played"), span_end=(F.max, "last_played"))
-    return spans.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *sheet, "player")
+    return spans.repartition(fixed_partitions(rows.sparkSession), *sheet, "player")
 
 
 def player_puzzle_grid(rows: DataFrame) -> DataFrame:

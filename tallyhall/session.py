@@ -23,3 +23,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Get or create a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tallyhall").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.session import is_local
+
 SMALL_INPUT_SETTING = "spark.tallyhall.smallInputBytes"
 GROUP_ROWS_SETTING = "spark.tallyhall.groupRows"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 DEFAULT_GROUP_ROWS = 100_000
@@ -42,6 +45,16 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that adaptive execution does not resize, such as that of stream state.
+
+    It is the session's setting. A local session that has none gets one partition per core instead of Spark's 200.
+    """
+    if is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def in_crowded_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
     """A condition for the rows of groups larger than ``group_rows``, or None if there is no such group.
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tallyhall.schemas import TableSpec
 from tallyhall.scratch import scratch_scope
+from tallyhall.sizing import PARTITIONS_SETTING, fixed_partitions
 from tallyhall.sources import folders
 from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace, input_path
@@ -117,7 +118,8 @@ def start_query(writer: DataStreamWriter, workspace: Workspace, name: str, feed:
     """Start a query whose progress is kept in the output folder, so that it resumes where it stopped."""
     trigger = {"availableNow": True} if feed.drain else {"processingTime": f"{feed.poll_seconds} seconds"}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{workspace.output_dir}/checkpoints/{name}")
-    with _default_settings(workspace.spark, STATE_SETTINGS if feed.drain else POLLING_SETTINGS):
+    settings = STATE_SETTINGS if feed.drain else POLLING_SETTINGS
+    with _default_settings(workspace.spark, settings | {PARTITIONS_SETTING: str(fixed_partitions(workspace.spark))}):
         return writer.start()
 
 
