@@ -34,7 +34,7 @@ def align_left(text: Column, width: int) -> Column:
 
 def one_decimal(number: Column) -> Column:
     """A rank or running total as ``12.0`` or ``1.5``, with no exponent however large it is."""
-    return number.cast("decimal(38,1)").cast("string")
+    return F.call_function("format_number", number, F.lit("0.0"))
 
 
 def two_decimals(number: Column) -> Column:

@@ -31,13 +31,14 @@ def suspicion_scores(lines: DataFrame, puzzles: DataFrame, rules: Rules = STANDA
     """Every named player with their counts and the four signs."""
     players = materialize(_player_evidence(_first_results(lines, puzzles, rules)))
     results, after, before = F.col("results"), F.col("after_mates"), F.col("results") - F.col("after_mates")
-    field = players.agg(
+    norms = players.agg(
         F.try_divide(F.sum("scatter"), F.sum(results - 1)).alias("daily_variance"),
         F.avg(F.pow("edge", 2)).alias("edge_variance"),
         F.avg(1 / results).alias("mean_inverse_results"),
         F.try_divide(F.sum("first_guesses"), F.sum(results)).alias("first_guess_rate"),
         F.try_divide(F.sum("overclaims"), F.sum("with_tiles")).alias("overclaim_rate"),
-    ).fillna(0.0).first()
+    )
+    field = norms.fillna(0.0).first()
     # Players' edges vary by skill and by luck. Taking out the part due to luck leaves the spread of skill.
     skill_variance = max(field.edge_variance - field.daily_variance * field.mean_inverse_results, 0.0)
     copy_variance = field.daily_variance * (F.try_divide(F.lit(1), after) + F.try_divide(F.lit(1), before))

@@ -12,7 +12,7 @@ from tallyhall.functions.periods import utc_date
 from tallyhall.functions.results import matched_puzzle, matched_token, mentions_game, result_match
 from tallyhall.functions.text import trim
 from tallyhall.rules import STANDARD, Rules
-from tallyhall.schemas import SEEN_RESULTS
+from tallyhall.schemas import MESSAGE
 
 
 def game_messages(messages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -73,5 +73,5 @@ def digest_results(messages: DataFrame, rules: Rules = STANDARD, *, trim_bodies:
     return (
         message_results(messages, rules)
         .withColumns({"digest": digest, "saved_on": utc_date(F.col("received_at"))})
-        .select(*SEEN_RESULTS.columns)
+        .select(*MESSAGE, "token", "seq", "saved_on")
     )

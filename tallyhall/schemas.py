@@ -7,6 +7,7 @@ PLAYER = ["league_id", "player"]
 PLAYER_DAY = ["league_id", "player", "puzzle"]
 PLAYER_WEEK = ["league_id", "player", "week_start"]
 LEAGUE_WEEK = ["league_id", "week_start"]
+MESSAGE = ["league_id", "player", "puzzle", "digest"]
 EXPORT = ["league_id", "export_id"]
 EXPORT_LINE = ["league_id", "export_id", "line_no"]
 
@@ -90,14 +91,11 @@ STYLE_PROFILES = TableSpec(
 # Tables of streaming jobs.
 SUBMISSION_LOG = TableSpec("submission_log", f"{_ARRIVAL}, player STRING, puzzle BIGINT, token STRING", [])
 UNIQUE_MESSAGES = TableSpec("unique_messages", LIVE_MESSAGES.schema, ["league_id", "raw_header", "body"])
-SEEN_RESULTS = TableSpec(
-    "seen_by_capture",
-    f"{_DAY}, digest BINARY, token STRING, seq BIGINT, saved_on DATE",
-    [*PLAYER_DAY, "digest"],
-    lead="puzzle",
+SEEN_BY_CAPTURE = TableSpec(
+    "seen_by_capture", f"{_DAY}, digest BINARY, token STRING, seq BIGINT, saved_on DATE", MESSAGE, lead="puzzle"
 )
-SEEN_BY_LEADERBOARD = replace(SEEN_RESULTS, name="seen_by_leaderboard")
-SEEN_BY_LEGACY = replace(SEEN_RESULTS, name="seen_by_legacy")
+SEEN_BY_LEADERBOARD = replace(SEEN_BY_CAPTURE, name="seen_by_leaderboard")
+SEEN_BY_LEGACY = replace(SEEN_BY_CAPTURE, name="seen_by_legacy")
 LIVE_BOARDS = TableSpec("live_boards", f"{_PLAYER}, results BIGINT, average DOUBLE, place BIGINT, line STRING", PLAYER)
 LIVE_BOARD_TEXTS = TableSpec("live_board_texts", BOARD_TEXTS.schema, BOARD_TEXTS.key)
 IMPORTED_SCORES = TableSpec("imported_scores", f"{_DAY}, score BIGINT, export_id BIGINT", PLAYER_DAY)

@@ -9,7 +9,7 @@ from tallyhall import schemas
 from tallyhall.operators.averages import average_leaderboard
 from tallyhall.operators.messages import digest_results
 from tallyhall.operators.reports import board_lines, board_pages, with_board_line
-from tallyhall.schemas import PLAYER_DAY, SEEN_RESULTS, TableSpec
+from tallyhall.schemas import MESSAGE, PLAYER_DAY, TableSpec
 from tallyhall.scratch import materialize
 from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace
@@ -18,7 +18,7 @@ from tallyhall.streaming.runner import DerivedTable, Feed, RunningJob, start_job
 
 def start_score_capture(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Upsert the result of every new message into ``live_scores``. Per player and puzzle the latest message wins."""
-    return _start_bot(workspace, feed, SEEN_RESULTS, workspace.continued_table(schemas.LIVE_SCORES), [])
+    return _start_bot(workspace, feed, schemas.SEEN_BY_CAPTURE, workspace.continued_table(schemas.LIVE_SCORES), [])
 
 
 def start_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
@@ -83,7 +83,7 @@ def _merge_copies(seen: DataFrame, arrivals: DataFrame) -> DataFrame:
     return (
         seen.withColumn("seen_seq", F.col("seq"))
         .unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(*SEEN_RESULTS.key, "token")
+        .groupBy(*MESSAGE, "token")
         .agg(
             F.min("seq").alias("seq"),
             F.min_by("saved_on", "seq").alias("saved_on"),
