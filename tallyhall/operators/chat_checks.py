@@ -9,7 +9,7 @@ from tallyhall.operators.chat import first_submissions, submissions_with_tiles,
 from tallyhall.operators.validation import mark_known_puzzles
 from tallyhall.rules import FAILED_TOKEN, STANDARD, UNKNOWN_PLAYER, Rules
 from tallyhall.schemas import EXPORT, EXPORT_LINE, PLAYER_DAY
-from tallyhall.sizing import guard_broadcast
+from tallyhall.sizing import broadcast_if_few
 
 
 def export_quality(lines: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -89,7 +89,7 @@ def tile_mismatches(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def blocked_results(submissions: DataFrame, scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Solved puzzles that a stored penalty keeps out of the score table, since a merge never replaces one."""
-    penalties = guard_broadcast(scores.where(F.col("score") == rules.penalty))
+    penalties = broadcast_if_few(scores.where(F.col("score") == rules.penalty))
     return (
         first_submissions(submissions, rules)
         .where(F.col("token") != FAILED_TOKEN)

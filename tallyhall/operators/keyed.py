@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.sizing import COMPRESSION_MARGIN, guard_broadcast, in_crowded_group, is_small
+from tallyhall.sizing import COMPRESSION_MARGIN, broadcast_if_few, in_crowded_group, is_small
 
 
 def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -15,7 +15,7 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
     """
     incoming_keys = incoming.select(*(F.col(column).alias(f"_new_{column}") for column in key))
     same_key = [F.col(column).eqNullSafe(F.col(f"_new_{column}")) for column in key]
-    return stored.join(guard_broadcast(incoming_keys), same_key, "anti").unionByName(incoming.select(*stored.columns))
+    return stored.join(broadcast_if_few(incoming_keys), same_key, "anti").unionByName(incoming.select(*stored.columns))
 
 
 def keep_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -29,6 +29,6 @@ def keep_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
         return stored.join(F.broadcast(keys), keys.columns, "semi")
     is_crowded = in_crowded_group(stored, keys.columns)
     if is_crowded is None:
-        return stored.join(guard_broadcast(keys), keys.columns, "semi")
+        return stored.join(broadcast_if_few(keys), keys.columns, "semi")
     crowded = stored.join(F.broadcast(keys.where(is_crowded)), keys.columns, "semi")
-    return stored.where(~is_crowded).join(guard_broadcast(keys), keys.columns, "semi").unionByName(crowded)
+    return stored.where(~is_crowded).join(broadcast_if_few(keys), keys.columns, "semi").unionByName(crowded)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.periods import floor_div
 from tallyhall.scratch import materialize
-from tallyhall.sizing import group_rows, in_crowded_group, is_small
+from tallyhall.sizing import broadcast_if_few, group_rows, in_crowded_group, is_small
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 Step = Callable[[DataFrame], DataFrame]
@@ -72,8 +72,8 @@ def number_runs(rows: DataFrame, group: Sequence[str], run: str, serial: str, na
     """Number groups that are already cut into ordered runs, each with consecutive ``serial`` values.
 
     The rows are written first: runs and serials may differ from one evaluation to the next, and counting and
-    numbering must see the same ones, also after the loss of an executor. The shifts are written too, so that Spark
-    knows their size and broadcasts them if it can.
+    numbering must see the same ones, also after the loss of an executor. The shifts are written too, so that their
+    size is known before the join.
     """
     rows = materialize(rows)
     earlier_runs = before_here(Window.partitionBy(*group).orderBy(run))
@@ -84,7 +84,8 @@ def number_runs(rows: DataFrame, group: Sequence[str], run: str, serial: str, na
         .select(*group, run, (rows_before + 1 - F.col("_first")).alias("_shift"))
     )
     kept = [column for column in rows.columns if column not in (run, serial)]
-    return rows.join(shifts, [*group, run]).select(*kept, (F.col(serial) + F.col("_shift")).alias(name))
+    shifted = rows.join(broadcast_if_few(shifts), [*group, run])
+    return shifted.select(*kept, (F.col(serial) + F.col("_shift")).alias(name))
 
 
 def count_rivals(rows: DataFrame, group: Sequence[str], value: str, *, stored: bool = False) -> DataFrame:
@@ -103,7 +104,8 @@ def count_rivals(rows: DataFrame, group: Sequence[str], value: str, *, stored: b
 
     def from_histogram(part: DataFrame) -> DataFrame:
         histogram = part.groupBy(*group, value).agg(F.count("*").alias("_rows"))
-        return part.join(materialize(with_rivals(histogram, F.col("_rows")).drop("_rows")), [*group, value])
+        rivals = materialize(with_rivals(histogram, F.col("_rows")).drop("_rows"))
+        return part.join(broadcast_if_few(rivals), [*group, value])
 
     return by_group_size(rows, group, lambda part: with_rivals(part, F.lit(1)), from_histogram, stored=stored)
 

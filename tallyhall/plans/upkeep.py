@@ -12,7 +12,7 @@ from tallyhall.operators.missed_days import settling_changes
 from tallyhall.operators.validation import accepted, check_corrections, check_entries, check_live_scores, rejected
 from tallyhall.plans.merge import prepare_merge, write_merge
 from tallyhall.scratch import materialize, scratch_scope
-from tallyhall.sizing import guard_broadcast
+from tallyhall.sizing import broadcast_if_few
 from tallyhall.sources.workspace import Workspace
 
 
@@ -61,7 +61,7 @@ def migrate_live_scores(workspace: Workspace) -> DataFrame:
     outcomes = prepare_merge(scores, accepted(checked), "saved_on")
     write_merge(scores, outcomes)
     taken = merge_changes(outcomes).select(*schemas.PLAYER_DAY, F.lit("live").alias("origin"))
-    return scores.read().join(guard_broadcast(taken), schemas.PLAYER_DAY, "left").fillna("stored", "origin")
+    return scores.read().join(broadcast_if_few(taken), schemas.PLAYER_DAY, "left").fillna("stored", "origin")
 
 
 def settle_history(workspace: Workspace) -> DataFrame:

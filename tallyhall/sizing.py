@@ -31,12 +31,14 @@ def is_small(rows: DataFrame, margin: float = 1) -> bool:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) * margin < budget
 
 
-def guard_broadcast(rows: DataFrame) -> DataFrame:
-    """Keep Spark from broadcasting a side of a join whose files are small only because they compress well.
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join for a broadcast if it is surely small, and against one if it only compresses well.
 
-    Rows are counted only in the doubtful range: far below it they are few, and far above it Spark will not try.
+    Rows are counted only in the doubtful range of sizes. Beyond it, Spark decides from what it measures at run time.
     """
-    in_doubt = is_small(rows, 1 / COMPRESSION_MARGIN) and not is_small(rows, COMPRESSION_MARGIN)
+    if is_small(rows, COMPRESSION_MARGIN):
+        return F.broadcast(rows)
+    in_doubt = is_small(rows, 1 / COMPRESSION_MARGIN)
     return rows.hint("merge") if in_doubt and rows.count() > MAX_BROADCAST_ROWS else rows
 
 
