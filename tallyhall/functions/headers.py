@@ -17,8 +17,10 @@ EXPORT_TIME = (
     rf"(?!(?:00?|1[3-9]|[2-9][0-9]):..{SPACE}[AP]M)"
     rf"([0-9]{{1,2}}):([0-9]{{2}})(?:{SPACE}[AP]M)? - "
 )
+# The two cases in which a 12-hour clock is twelve hours off.
 AFTERNOON = rf"^[^,]*+, (?:0?[1-9]|1[01]):..{SPACE}PM"
 AFTER_MIDNIGHT = rf"^[^,]*+, 12:..{SPACE}AM"
+# In a live header the sender stands between "]" and the next ":", and the time is day first.
 LIVE_SENDER = rf"\]{SPACE}*+([^:\n]*+):"
 LIVE_TIME = r"^\[[0-9]{2}:[0-9]{2}, [0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\]"
 

@@ -10,10 +10,11 @@ from tallyhall.rules import FAILED_TOKEN, MAX_GUESSES, STANDARD, Rules
 
 
 def result_pattern(rules: Rules = STANDARD) -> str:
-    """The regular expression for a result. Group 1 runs from the puzzle number to the token.
+    r"""The regular expression for a result. Group 1 runs from the puzzle number to the token.
 
-    A grouped number may itself hold white space, so exactly one space is matched on each side of it. Runs there
-    would accept the same texts, but take cubic time on a long row of blanks.
+    It accepts the same texts as ``Riddle\s+([0-9,\s]+)\s+([1-6X])/6`` in any case, or with ``[0-9]+`` for plain
+    numbers. That form takes cubic time on a long row of blanks, so here just one space is matched on each side of
+    the number, and further ones count as part of it.
     """
     number = f"[0-9,{SPACE}]+" if rules.grouped_numbers else f"{SPACE}*+[0-9]++{SPACE}*"
     return f"(?i){re.escape(rules.game)}{SPACE}({number}{SPACE}[1-6X])/6"

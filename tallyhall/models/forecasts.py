@@ -24,6 +24,8 @@ RIDGE = 1e-3
 SHARE_STEPS = 20
 # A player's means are drawn towards everybody's, as if they had this many more days of average play.
 PRIOR_DAYS = 3
+# After more unsolved days in a row than this, a player's earlier form says little about their next week.
+USUAL_BREAK = 3
 
 _SITUATION = ["weekday", "missed_in_a_row", "missed_lately", "missed_share", "has_played"]
 
@@ -136,7 +138,7 @@ def _complete_weeks(scores: DataFrame, rules: Rules) -> DataFrame:
         return [total / (count + PRIOR_DAYS), PRIOR_DAYS / (count + PRIOR_DAYS)]
 
     silent_days = F.max("last_scored").over(past) - F.max("last_solved").over(past)
-    is_playing = F.coalesce(silent_days < 4, F.lit(False))
+    is_playing = F.coalesce(silent_days <= USUAL_BREAK, F.lit(False))
     form = [
         *shrunk(so_far("guesses"), so_far("solved")),
         *shrunk(so_far("solved"), so_far(F.when(F.col("solved") > 0, F.col("days")))),

@@ -43,7 +43,7 @@ def _moved(old: Numbers, week_rank: Numbers, players: Numbers, rating_sum: Numbe
 
 
 def _rate_in_tasks(ranked: DataFrame) -> DataFrame:
-    by_league = ranked.repartition("league_id").sortWithinPartitions("league_id")
+    by_league = ranked.repartition("league_id").sortWithinPartitions(*PLAYER)
     return by_league.mapInPandas(lambda batches: map(_rate_leagues, _whole_leagues(batches)), _SCHEMA)
 
 
@@ -61,8 +61,9 @@ def _whole_leagues(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _rate_leagues(rows: pd.DataFrame) -> pd.DataFrame:
-    league = rows.groupby("league_id").ngroup().to_numpy()
-    person = rows.groupby(PLAYER).ngroup().to_numpy()
+    """Rate whole leagues, whose rows are sorted by league and player."""
+    new_league, new_name = (np.r_[False, rows[key].to_numpy()[1:] != rows[key].to_numpy()[:-1]] for key in PLAYER)
+    league, person = new_league.cumsum(), (new_league | new_name).cumsum()
     week_rank = rows["week_rank"].to_numpy()
     current = np.full(person.max() + 1, START_RATING)
     rating = np.empty(len(rows))
@@ -75,6 +76,7 @@ def _rate_leagues(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _rate_week_by_week(ranked: DataFrame) -> DataFrame:
+    """One join and one write per calendar week. The write also keeps the lineage from growing."""
     weeks = sorted(row.week_start for row in ranked.select("week_start").distinct().collect())
     old, week_rank, players = F.col("rating"), F.col("week_rank"), F.col("players")
     is_playing = week_rank.isNotNull()

@@ -10,6 +10,7 @@ LEAGUES = [BIG_LEAGUE] * 4 + [-3, 0, 11, 12, 2**62]
 # Fullwidth Z sorts before the fox by code point, but after it in UTF-16.
 NAMES = ["Ann", "ann", "Ann ", "Mary-Jane", "Zo\N{LATIN SMALL LETTER E WITH DIAERESIS}", "Zoe\N{COMBINING DIAERESIS}"]
 NAMES += ["🦊", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "Unknown", "+999 0100-0001", "100% Bo", "Bartholomew Q"]
+NAMES += ["Ann\0a"]
 BLANKS = [" ", "  ", "\t", "\N{NO-BREAK SPACE}", "\N{NARROW NO-BREAK SPACE}", "\N{LINE SEPARATOR}", "\x85"]
 TOKENS = [*"123456X", *"345", "x", " 3", "4\N{NO-BREAK SPACE}", "", "7", "0", "3.0", "\N{ARABIC-INDIC DIGIT THREE}"]
 TILE_ROWS = ["🟩🟩🟩🟩🟩", "🟧🟧🟩🟧🟧", "⬛🟨⬛🟩⬛", " ⬜🟦⬜⬜⬜\N{LINE SEPARATOR}", "🟩🟩🟩🟩", "🟩🟩🟩🟩🟩!"]

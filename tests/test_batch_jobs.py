@@ -132,3 +132,13 @@ def test_publishing_writes_each_board(workspace):
     boards = {league: text for league, _, text in stored(workspace, schemas.BOARD_TEXTS)}
     assert boards[7] == "".join(f"{line}\n" for league, _, line in lines if league == 7)
     assert boards[42] == boards[99] == "No scores yet."
+
+
+def test_without_known_puzzles_everything_is_quarantined(spark, messy, tmp_path):
+    tables = {"puzzles": [], "chat_lines": export(FIRST_EXPORT), "live_scores": messy["live_scores"]}
+    workspace = Workspace(spark, write_inputs(tmp_path / "in", **tables), str(tmp_path / "out"))
+    outcome = tally.first_tally(workspace)
+    assert outcome.imported.quarantined.count() == len(FIRST_EXPORT)
+    assert outcome.standings.isEmpty() and outcome.standings.columns == schemas.STORED_STANDINGS.columns
+    assert workspace.table(schemas.STORED_SCORES).exists and workspace.table(schemas.STORED_STANDINGS).exists
+    assert publishing.publish_skills(workspace).isEmpty()
