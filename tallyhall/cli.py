@@ -199,9 +199,14 @@ def _compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _write_calendar(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the puzzles table, with one puzzle per day."""
-    calendar = build_calendar(spark, args.first_puzzle, args.first_day, args.last_day)
-    calendar.write.parquet(input_path(args.input, schemas.PUZZLES))
+    """Create or extend the puzzles table, with one puzzle per day."""
+    path = input_path(args.input, schemas.PUZZLES)
+    days = build_calendar(spark, args.first_puzzle, args.first_day, args.last_day)
+    if folders.is_file(spark, path):
+        raise SystemExit(f"{path} is a single file and cannot be extended")
+    if folders.exists(spark, path):
+        days = days.join(read_input(spark, args.input, schemas.PUZZLES), "puzzle", "anti")
+    days.write.parquet(path, mode="append")
 
 
 def _locate_table(spark: SparkSession, args: argparse.Namespace) -> tuple[schemas.TableSpec, str]:

@@ -1,7 +1,8 @@
 """Chat exports as UTF-8 text files.
 
 Each export is one file, named by its folders or its own name: ``league_id=7/export_id=12/chat.txt`` and
-``league_id=7-export_id=12.txt`` both work.
+``league_id=7-export_id=12.txt`` both work. Spark takes a name that starts with ``_`` or ``.`` for a hidden file, so
+such a name suits an upload in progress, but not a finished one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -27,6 +27,8 @@ STATE_SETTINGS = {
 # A polling job commits often, so it saves only the changes to its state. A drained one saves the state itself, which
 # spares its next start from replaying them.
 POLLING_SETTINGS = STATE_SETTINGS | {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+# By default Spark skips a file dated a week before the newest, and turns unreadable JSON into nulls, both silently.
+READ_OPTIONS = {"maxFileAge": "36500d", "mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Feed:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader for the feed's format and pace."""
-        reader = spark.readStream.format(self.format)
+        reader = spark.readStream.format(self.format).options(**READ_OPTIONS)
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
     def open(self, workspace: Workspace, spec: TableSpec) -> DataFrame:

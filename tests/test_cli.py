@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tallyhall.cli import main
+from tests.support import calendar, rows_of
 
 CHAT = """\
 7/24/26, 9:05 AM - Ann: Quiz 1,861 3/6
@@ -47,3 +48,9 @@ def test_from_export_file_to_reports_and_live_board(spark, tmp_path, capsys):
 def test_saving_a_query(spark, data_root, tmp_path):
     main(["query", "total_scores", "--input", f"{data_root}/sf0.001", "--save", f"{tmp_path}/totals"])
     assert spark.read.parquet(f"{tmp_path}/totals").columns == ["league_id", "player", "total_score", "place"]
+
+
+def test_extending_the_calendar_adds_only_new_days(spark, tmp_path):
+    for last_day in ("2026-07-24", "2026-07-26"):
+        main(f"calendar --input {tmp_path} --first-puzzle 1860 --first-day 2026-07-23 --last-day {last_day}".split())
+    assert rows_of(spark.read.parquet(f"{tmp_path}/puzzles.parquet")) == calendar(1860, 1863)
