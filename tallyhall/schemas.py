@@ -97,6 +97,8 @@ SEEN_BY_CAPTURE = TableSpec(
 SEEN_BY_LEADERBOARD = replace(SEEN_BY_CAPTURE, name="seen_by_leaderboard")
 SEEN_BY_LEGACY = replace(SEEN_BY_CAPTURE, name="seen_by_legacy")
 LIVE_BOARDS = TableSpec("live_boards", f"{_PLAYER}, results BIGINT, average DOUBLE, place BIGINT, line STRING", PLAYER)
+LEGACY_SCORES = replace(LIVE_SCORES, name="legacy_scores")
+LEGACY_BOARDS = replace(LIVE_BOARDS, name="legacy_boards")
 LIVE_BOARD_TEXTS = TableSpec("live_board_texts", BOARD_TEXTS.schema, BOARD_TEXTS.key)
 IMPORTED_SCORES = TableSpec("imported_scores", f"{_DAY}, score BIGINT, export_id BIGINT", PLAYER_DAY)
 APPLIED_CORRECTIONS = TableSpec("applied_corrections", f"{_DAY}, score BIGINT, seq BIGINT", PLAYER_DAY)

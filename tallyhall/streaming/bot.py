@@ -24,7 +24,7 @@ def start_score_capture(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
 def start_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Capture scores, and after each batch publish the board of every league with a new result, as rows and as text."""
     scores = workspace.continued_table(schemas.LIVE_SCORES)
-    boards = _boards(workspace, scores)
+    boards = _boards(workspace, schemas.LIVE_BOARDS, scores)
     texts = DerivedTable(
         workspace.table(schemas.LIVE_BOARD_TEXTS),
         [boards],
@@ -36,13 +36,14 @@ def start_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
 def start_legacy_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """The bot under its earlier rules: it starts empty, takes only plain numbers and compares bodies untrimmed."""
     workspace = replace(workspace, rules=replace(workspace.rules, grouped_numbers=False))
-    scores = workspace.table(schemas.LIVE_SCORES)
-    return _start_bot(workspace, feed, schemas.SEEN_BY_LEGACY, scores, [_boards(workspace, scores)], trim_bodies=False)
+    scores = workspace.table(schemas.LEGACY_SCORES)
+    boards = _boards(workspace, schemas.LEGACY_BOARDS, scores)
+    return _start_bot(workspace, feed, schemas.SEEN_BY_LEGACY, scores, [boards], trim_bodies=False)
 
 
-def _boards(workspace: Workspace, scores: Table) -> DerivedTable:
+def _boards(workspace: Workspace, spec: TableSpec, scores: Table) -> DerivedTable:
     return DerivedTable(
-        workspace.table(schemas.LIVE_BOARDS),
+        workspace.table(spec),
         [scores],
         lambda rows: with_board_line(average_leaderboard(rows, workspace.rules)),
     )
