@@ -11,33 +11,25 @@ from pyspark.sql import functions as F
 from tallyhall.operators.windows import number_runs
 from tallyhall.schemas import CHAT_LINES, EXPORT
 
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
-LINE_END = r"(?:\r\n?|\n)"
 
-
-def read_export_files(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` as ``league_id, export_id, line_no, line``.
 
     A line feed, a carriage return or both together end a line, and a byte order mark is not part of the first line.
-    A file of up to ``whole_file_bytes`` is read in one piece, which numbers its lines without any shuffle. A larger
-    one is read in parallel splits and still numbered from top to bottom.
+    Bytes that are not UTF-8 become U+FFFD, and compressed files are unpacked. A large file is read in parallel splits
+    and still numbered from top to bottom.
 
     Raises:
         ValueError: If two files name the same export.
     """
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    lines = _split_whole_files(files.where(~is_large))
-    if _checked_largest_size(files) <= whole_file_bytes:
-        return lines
-    large = spark.read.text(folder, recursiveFileLookup=True).where(is_large)
-    return lines.unionByName(number_lines(locate_lines(large)))
+    _check_one_file_per_export(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    return number_lines(locate_lines(spark.read.text(folder, recursiveFileLookup=True)))
 
 
 def locate_lines(text_scan: DataFrame) -> DataFrame:
     """Tag the rows of a text scan, batch or streaming, with their export and the byte offset of their split."""
-    ids = map(_id_in_path, EXPORT)
-    return text_scan.select(*ids, F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+    ids, line = map(_id_in_path, EXPORT), F.make_valid_utf8("value").alias("line")
+    return text_scan.select(*ids, F.col("_metadata.file_block_start").alias("split"), line)
 
 
 def number_lines(located: DataFrame) -> DataFrame:
@@ -46,23 +38,10 @@ def number_lines(located: DataFrame) -> DataFrame:
     return number_runs(in_scan_order, EXPORT, "split", "serial", "line_no").select(*CHAT_LINES.columns)
 
 
-def _checked_largest_size(files: DataFrame) -> int:
-    """Make sure that every file names an export of its own, and return the largest size. No file is opened."""
-    exports = files.groupBy(*map(_id_in_path, EXPORT)).agg(F.count("*").alias("files"), F.max("length").alias("size"))
-    clash, largest = exports.agg(F.min(F.when(F.col("files") > 1, F.struct(*EXPORT))), F.max("size")).first()
-    if clash:
+def _check_one_file_per_export(files: DataFrame) -> None:
+    """Only the names are looked at; no file is opened."""
+    if clash := files.groupBy(*map(_id_in_path, EXPORT)).count().where("count > 1").first():
         raise ValueError(f"several files hold export {clash.export_id} of league {clash.league_id}")
-    return largest or 0
-
-
-def _split_whole_files(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("content").cast("string"), rf"\A\x{{FEFF}}|{LINE_END}\z", "")
-    return (
-        files.where("length > 0")
-        .select(*map(_id_in_path, EXPORT), text.alias("text"))
-        .select(*EXPORT, F.posexplode(F.split("text", LINE_END)).alias("position", "line"))
-        .select(*EXPORT, (F.col("position") + 1).cast("long").alias("line_no"), "line")
-    )
 
 
 def _id_in_path(name: str) -> Column:

@@ -1,5 +1,6 @@
 """Reading chat exports. All chat lines are made up."""
 
+import gzip
 from datetime import datetime
 
 import pytest
@@ -70,8 +71,7 @@ def test_rejected_lines_give_their_reason(spark):
     ]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10, 1000])
-def test_only_line_feeds_and_carriage_returns_end_a_line(spark, tmp_path, whole_file_bytes):
+def test_only_line_feeds_and_carriage_returns_end_a_line(spark, tmp_path):
     odd = " d\N{LINE SEPARATOR}e\x85f\v\f\0🦊 "
     nested = tmp_path / "league_id=-4" / "export_id=12"
     nested.mkdir(parents=True)
@@ -80,7 +80,17 @@ def test_only_line_feeds_and_carriage_returns_end_a_line(spark, tmp_path, whole_
     (tmp_path / "league_id=5-export_id=2.txt").write_bytes(b"")
     (tmp_path / "league_id=5-export_id=3.txt").write_bytes(b"z\r\n\r\n")
     expected = export(["a", "", "b", "b", odd, "last"], -4, 12) + export([""], 5, 1) + export(["z", ""], 5, 3)
-    assert rows_of(read_export_files(spark, str(tmp_path), whole_file_bytes)) == expected
+    assert rows_of(read_export_files(spark, str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize("split_bytes", ["5", "1m"])
+def test_packed_and_broken_files_read_the_same_at_any_size(spark, tmp_path, split_bytes):
+    (tmp_path / "league_id=1-export_id=1.txt.gz").write_bytes(gzip.compress(b"one\ntwo\nthree\n"))
+    # A byte that is not UTF-8, put there on purpose.
+    (tmp_path / "league_id=1-export_id=2.txt").write_bytes(b"fine\nbad \xff\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = rows_of(read_export_files(spark, str(tmp_path)))
+    assert read == export(["one", "two", "three"]) + export(["fine", "bad \ufffd"], 1, 2)
 
 
 def test_numbering_holds_across_splits(spark, tmp_path):
@@ -90,7 +100,7 @@ def test_numbering_holds_across_splits(spark, tmp_path):
     for export_id, own in exports.items():
         (tmp_path / f"league_id=1-export_id={export_id}.txt").write_bytes("\r\n".join([*own, ""]).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.files.openCostInBytes": "1"}):
-        read = rows_of(read_export_files(spark, str(tmp_path), whole_file_bytes=10_000))
+        read = rows_of(read_export_files(spark, str(tmp_path)))
     assert read == [row for export_id, own in exports.items() for row in export(own, 1, export_id)]
 
 

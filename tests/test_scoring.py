@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhall import Rules
@@ -44,9 +43,9 @@ def test_missed_days(spark, given, expected):
     assert rows_of(missed_days.fill_missed_days(entries(spark, given)), "player", "puzzle", "score") == expected
 
 
-def test_an_unchecked_typo_stops_the_fill(spark):
-    with pytest.raises(SparkRuntimeException, match="1861 to 18620 are too far apart"):
-        missed_days.fill_missed_days(entries(spark, [("Al", 1861, 3), ("Al", 18620, 3)])).collect()
+def test_a_span_of_any_length_is_filled(spark):
+    filled = missed_days.fill_missed_days(entries(spark, [("Al", 1, 3), ("Al", 12_000, 3)]))
+    assert rows_of(filled.groupBy("score").count()) == [(3, 2), (7, 11_998)]
 
 
 def test_two_week_league(spark, any_size):
