@@ -1,8 +1,9 @@
 """Player skill and puzzle difficulty, fitted together so that averages over different puzzles can be compared.
 
 The model is ``score = mean + skill + difficulty`` with a ridge penalty on both effects. Given the difficulties, each
-skill has a closed form. Putting that form back leaves one linear equation per calendar day, whose coefficients are
-sums over players. Spark adds them up in a single pass, and the small system is solved exactly, without iterating.
+skill has a closed form. Putting that form back leaves one linear equation per played puzzle, whose coefficients are
+sums over players. One Spark pass solves it on a fixed number of stretches of days, which is exact for a season. For a
+longer history, conjugate gradients go on from there with one pass per step, so no matrix of days by days is needed.
 """
 
 from collections.abc import Iterator
@@ -14,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.averages import scored_tokens
+from tallyhall.operators.validation import in_calendar
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.schemas import PLAYER
 from tallyhall.scratch import materialize
 
-# Over ten years of puzzles. The system has the square of this many cells, however many players there are.
-MAX_CALENDAR_DAYS = 4000
+STRETCHES = 256
+TOLERANCE = 1e-10
+# Tasks take as many players at a time as fill this many cells of a table of players by days.
+CELLS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -33,13 +37,11 @@ class SkillFit:
 def fit_skills(live_scores: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD, ridge: float = 5.0) -> SkillFit:
     """Fit the model to the bot's scores on the calendar's puzzles."""
     spark = live_scores.sparkSession
-    days = np.sort(puzzles.select("puzzle").limit(MAX_CALENDAR_DAYS + 1).toArrow()["puzzle"].to_numpy())
-    if len(days) > MAX_CALENDAR_DAYS:
-        raise ValueError(f"the calendar has more than {MAX_CALENDAR_DAYS} puzzles")
+    scored = scored_tokens(live_scores, rules)
+    days = np.sort(in_calendar(scored.select("puzzle").distinct(), puzzles).toArrow()["puzzle"].to_numpy())
     calendar = spark.createDataFrame(pa.table({"puzzle": days, "day": np.arange(len(days), dtype=np.int32)}))
     players = materialize(
-        scored_tokens(live_scores, rules)
-        .join(F.broadcast(calendar), "puzzle")
+        scored.join(F.broadcast(calendar), "puzzle")
         .groupBy(*PLAYER)
         .agg(
             F.count("*").alias("results"),
@@ -48,12 +50,7 @@ def fit_skills(live_scores: DataFrame, puzzles: DataFrame, rules: Rules = STANDA
         )
     )
 
-    sums = _equation_sums(players, len(days), ridge)
-    overlap, (counts, totals, player_counts, player_totals) = sums[: len(days)], sums[len(days) :]
-    mean = float(totals.sum() / max(counts.sum(), 1))
-    unexplained = (totals - mean * counts) - (player_totals - mean * player_counts)
-    difficulty = np.linalg.solve(np.diag(counts + ridge) - overlap, unexplained)
-
+    mean, counts, difficulty = _solve(players, len(days), ridge)
     difficulty_of = F.lit(difficulty)
     faced = F.aggregate("played", F.lit(0.0), lambda total, result: total + F.get(difficulty_of, result["day"]))
     results, total = F.col("results"), F.col("total")
@@ -65,26 +62,49 @@ def fit_skills(live_scores: DataFrame, puzzles: DataFrame, rules: Rules = STANDA
     )
 
 
-def _equation_sums(players: DataFrame, days: int, ridge: float) -> np.ndarray:
-    """The sums over all players, with one column per day.
-
-    The first ``days`` rows weigh how often two days were played by the same person. Then come each day's number of
-    results and their total, and the weighted number of results and total of the players who played it.
+def _solve(players: DataFrame, days: int, ridge: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean score, and each day's number of results and difficulty."""
+    stretches = np.eye(min(days, STRETCHES))[np.arange(days) * min(days, STRETCHES) // max(days, 1)]
+    sums = _sums_by_day(players, stretches, ridge)
+    counts, totals, player_counts, player_totals = sums[:, :4].T
+    mean = float(totals.sum() / max(counts.sum(), 1))
+    unexplained, diagonal = (totals - mean * counts) - (player_totals - mean * player_counts), counts + ridge
+    responses = diagonal[:, None] * stretches - sums[:, 4:]
+    by_stretch = np.linalg.solve(stretches.T @ responses, stretches.T @ unexplained)
+    difficulty, residual = stretches @ by_stretch, unexplained - responses @ by_stretch
+
+    direction, energy = residual / diagonal, residual @ (residual / diagonal)
+    while np.abs(residual / diagonal).max(initial=0) > TOLERANCE:
+        response = diagonal * direction - _sums_by_day(players, direction[:, None], ridge)[:, 4]
+        step = energy / (direction @ response)
+        difficulty, residual = difficulty + step * direction, residual - step * response
+        last_energy, energy = energy, residual @ (residual / diagonal)
+        direction = residual / diagonal + energy / last_energy * direction
+    return mean, counts, difficulty
+
+
+def _sums_by_day(players: DataFrame, trials: np.ndarray, ridge: float) -> np.ndarray:
+    """Sums over all players, with one row per day.
+
+    The columns are the day's number of results and their total, the weighted number of results and total of those who
+    played it, and then, for each column of difficulties in ``trials``, how much of it their skills would absorb.
     """
+    days, width = len(trials), trials.shape[1] + 4
+    players_at_once = CELLS_AT_ONCE // max(days, 1) + 1
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((days + 4, days))
+        sums = np.zeros((days, width))
         for batch in batches:
-            lists = batch["played"]
-            results = lists.flatten()
-            owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            scores = np.zeros((len(lists), days))
-            scores[owners, results.field("day").to_numpy()] = results.field("score").to_numpy()
-            played = (scores > 0).astype(float)
-            counts = played.sum(axis=1)
-            weighted = played / (counts + ridge)[:, None]
-            sums[:days] += played.T @ weighted
-            sums[days:] += [played.sum(axis=0), scores.sum(axis=0), counts @ weighted, scores.sum(axis=1) @ weighted]
+            for first in range(0, batch.num_rows, players_at_once):
+                lists = batch["played"].slice(first, players_at_once)
+                results = lists.flatten()
+                owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                scores = np.zeros((len(lists), days))
+                scores[owners, results.field("day").to_numpy()] = results.field("score").to_numpy()
+                played = (scores > 0).astype(float)
+                own = np.column_stack((played.sum(axis=1), scores.sum(axis=1), played @ trials))
+                weighted = own / (own[:, :1] + ridge)
+                sums += np.column_stack((played.sum(axis=0), scores.sum(axis=0), played.T @ weighted))
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
 
@@ -95,6 +115,6 @@ def _equation_sums(players: DataFrame, days: int, ridge: float) -> np.ndarray:
         .agg(F.sum("value").alias("value"))
         .toArrow()
     )
-    sums = np.zeros((days + 4) * days)
+    sums = np.zeros(days * width)
     sums[added["cell"].to_numpy()] = added["value"].to_numpy()
-    return sums.reshape(days + 4, days)
+    return sums.reshape(days, width)

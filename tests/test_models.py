@@ -7,12 +7,12 @@ import pandas as pd
 import pytest
 
 from tallyhall import Workspace, schemas
-from tallyhall.models import forecasts, ratings, styles
+from tallyhall.models import forecasts, ratings, skill, styles
 from tallyhall.plans import publishing
 from tallyhall.queries import models, standings_sql
 from tallyhall.schemas import STORED_SCORES
 from tallyhall.sources.workspace import read_input
-from tests.support import frame, rows_of, run_sql, settings, tuples
+from tests.support import calendar, frame, rows_of, run_sql, settings, tuples
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -25,7 +25,9 @@ def daily_scores(folder):
     return scores.assign(newest=scores.groupby("league_id").puzzle.transform("max")).dropna()
 
 
-def test_skills_equal_dense_least_squares(spark, messy, messy_dir, tmp_path):
+@pytest.mark.parametrize("stretches", [2, 256])
+def test_skills_equal_dense_least_squares(spark, messy, messy_dir, tmp_path, monkeypatch, stretches):
+    monkeypatch.setattr(skill, "STRETCHES", stretches)
     values = {token: min(index + 1, 7) for index, token in enumerate("123456Xx")}
     known = {puzzle for puzzle, _ in messy["puzzles"]}
     rows = [
@@ -46,6 +48,13 @@ def test_skills_equal_dense_least_squares(spark, messy, messy_dir, tmp_path):
     assert [row[4] - scores.mean() for row in players] + [row[2] for row in puzzles] == pytest.approx(effects, abs=1e-9)
 
 
+def test_skills_over_five_thousand_days(spark):
+    rows = [(1, "Ann", puzzle, "35"[puzzle % 2], None) for puzzle in range(5000)]
+    fit = skill.fit_skills(frame(spark, schemas.LIVE_SCORES, rows), frame(spark, schemas.PUZZLES, calendar(0, 4999)))
+    assert rows_of(fit.players) == [(1, "Ann", 5000, 4.0, pytest.approx(4.0))]
+    assert [row[2] for row in rows_of(fit.puzzles)] == pytest.approx([-1 / 6, 1 / 6] * 2500)
+
+
 def test_ratings_equal_a_plain_loop(spark, messy_dir, any_size):
     weeks = defaultdict(dict)
     for league, player, week, _, _, rank in tuples(run_sql(messy_dir, standings_sql.WEEKLY_RANKING)):
