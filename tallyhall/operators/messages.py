@@ -1,9 +1,5 @@
 """Live messages, ``seq, league_id, received_at, raw_header, body``. Every step here also works on a stream."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +36,8 @@ def message_results(messages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def once_per_seq(rows: DataFrame) -> DataFrame:
-    """Drop repeated rows, which share their ``seq``.
-
-    On a stream Spark shuffles every copy before it drops any, so copies are first thinned out where they are read.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["seq"].to_numpy(), return_index=True)[1])
-
-    return (rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows).dropDuplicates(["seq"])
+    """Drop repeated rows, which share their ``seq``."""
+    return rows.dropDuplicates(["seq"])
 
 
 def first_arrivals(messages: DataFrame) -> DataFrame:
