@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall import schemas
-from tallyhall.plans import publishing, tally, upkeep
+from tallyhall.plans import compaction, publishing, tally, upkeep
 from tallyhall.queries import exports, live, models, players, reports, scores, standings
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.scratch import scratch_scope
@@ -26,6 +26,7 @@ EXPORT_JOBS = {
     "tally": tally.tally_exports,
     "first-tally": tally.first_tally,
     "import-exports": tally.import_exports,
+    "archive-chats": tally.archive_chats,
     "rejected-lines": tally.quarantine_rejected_lines,
 }
 TABLE_JOBS = {
@@ -36,6 +37,7 @@ TABLE_JOBS = {
     "apply-corrections": upkeep.apply_corrections,
     "migrate-live-scores": upkeep.migrate_live_scores,
     "settle-history": upkeep.settle_history,
+    "compact-league-tables": compaction.compact_league_tables,
     "write-weeks": publishing.write_weekly_scores,
     "publish-reports": publishing.publish_reports,
     "publish-boards": publishing.publish_medal_boards,
@@ -52,6 +54,7 @@ STREAM_JOBS = {
     "live-bursts": feed_jobs.start_result_bursts,
     "live-exports": league_jobs.start_export_import,
     "live-corrections": league_jobs.start_score_corrections,
+    "live-results": league_jobs.start_held_results,
     "live-standings": league_jobs.start_weekly_standings,
     "live-reminders": league_jobs.start_pending_players,
 }
@@ -102,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
         stream.add_argument("--drain", action="store_true", help="take what is there and stop")
         stream.add_argument("--poll-seconds", type=int, default=Feed.poll_seconds)
         stream.add_argument("--files-per-batch", type=int)
+        stream.add_argument("--calendar", help="folder in which calendar days arrive (default: the input table)")
 
     query = add("query", _run_query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
@@ -151,7 +155,7 @@ def _run_batch(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    feed = Feed(args.feed, args.format, args.drain, args.poll_seconds, args.files_per_batch)
+    feed = Feed(args.feed, args.format, args.drain, args.poll_seconds, args.files_per_batch, args.calendar)
     return args.job(_workspace(spark, args), feed).finish()
 
 

@@ -4,7 +4,6 @@ Each week needs the ratings of the week before, for the whole league. Ordinary l
 tasks, many at a time with numpy. A league too crowded for one task is rated by one Spark step per week instead.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 from typing import TypeVar
 
@@ -14,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators.standings import rank_weeks, weekly_scores
-from tallyhall.operators.windows import broadcast_totals, by_group_size
+from tallyhall.operators.windows import per_league, whole_groups
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.schemas import LEAGUE, PLAYER, PLAYER_WEEK
 from tallyhall.scratch import materialize
+from tallyhall.sizing import MAX_BROADCAST_ROWS
 
 START_RATING = 1500.0
 LARGEST_MOVE = 32
@@ -31,8 +31,11 @@ Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 def weekly_ratings(scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each player's ``week_rank`` and their ``rating`` after every week in which they have a row."""
-    ranked = rank_weeks(weekly_scores(scores, rules)).select(*PLAYER_WEEK, "week_rank")
-    return by_group_size(ranked, LEAGUE, _rate_in_tasks, _rate_week_by_week)
+    return per_league(weekly_scores(scores, rules), _rate_in_tasks, _rate_week_by_week, stored=False)
+
+
+def _ranked(weekly: DataFrame) -> DataFrame:
+    return rank_weeks(weekly).select(*PLAYER_WEEK, "week_rank")
 
 
 def _moved(old: Numbers, week_rank: Numbers, players: Numbers, rating_sum: Numbers) -> Numbers:
@@ -42,22 +45,9 @@ def _moved(old: Numbers, week_rank: Numbers, players: Numbers, rating_sum: Numbe
     return old + LARGEST_MOVE * ((players - week_rank) / (players - 1) - expected)
 
 
-def _rate_in_tasks(ranked: DataFrame) -> DataFrame:
-    by_league = ranked.repartition("league_id").sortWithinPartitions(*PLAYER)
-    return by_league.mapInPandas(lambda batches: map(_rate_leagues, _whole_leagues(batches)), _SCHEMA)
-
-
-def _whole_leagues(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Recut batches that are sorted by league so that no league is split."""
-    unfinished = None
-    for batch in batches:
-        rows = pd.concat([unfinished, batch], ignore_index=True)
-        in_last_league = rows["league_id"] == rows["league_id"].iat[-1]
-        unfinished = rows[in_last_league]
-        if not in_last_league.all():
-            yield rows[~in_last_league]
-    if unfinished is not None:
-        yield unfinished
+def _rate_in_tasks(weekly: DataFrame) -> DataFrame:
+    by_league = _ranked(weekly).repartition("league_id").sortWithinPartitions(*PLAYER)
+    return by_league.mapInPandas(lambda batches: map(_rate_leagues, whole_groups(batches, LEAGUE)), _SCHEMA)
 
 
 def _rate_leagues(rows: pd.DataFrame) -> pd.DataFrame:
@@ -75,9 +65,10 @@ def _rate_leagues(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(rating=rating)
 
 
-def _rate_week_by_week(ranked: DataFrame) -> DataFrame:
-    """One join and one write per calendar week. The write also keeps the lineage from growing."""
-    weeks = sorted(row.week_start for row in ranked.select("week_start").distinct().collect())
+def _rate_week_by_week(weekly: DataFrame) -> DataFrame:
+    """One join and one write per week, which reads only that week's rows. The write keeps the lineage from growing."""
+    ranked = materialize(_ranked(weekly), folder_per="week_start").select(*PLAYER_WEEK, "week_rank")
+    weeks, leagues = ranked.agg(F.sort_array(F.collect_set("week_start")), F.approx_count_distinct("league_id")).first()
     old, week_rank, players = F.col("rating"), F.col("week_rank"), F.col("players")
     is_playing = week_rank.isNotNull()
     rating_at_stake = F.when(is_playing, old)
@@ -88,7 +79,9 @@ def _rate_week_by_week(ranked: DataFrame) -> DataFrame:
         this_week = ranked.where(F.col("week_start") == week)
         known_or_new = everyone.select(*PLAYER, old).join(this_week, PLAYER, "full")
         before = materialize(known_or_new.fillna(START_RATING, "rating"))
-        field = broadcast_totals(before, LEAGUE, players=(F.count, week_rank), rating_sum=(F.sum, rating_at_stake))
+        totals = before.groupBy(*LEAGUE).agg(F.count(week_rank), F.sum(rating_at_stake))
+        totals = totals.toDF(*LEAGUE, "players", "rating_sum")
+        field = before.join(F.broadcast(totals) if leagues <= MAX_BROADCAST_ROWS else totals, LEAGUE)
         everyone = field.select(*ranked.columns, new.alias("rating"))
         rated.append(everyone.where(is_playing))
     return reduce(DataFrame.unionByName, rated)

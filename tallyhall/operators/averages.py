@@ -20,18 +20,29 @@ def scored_tokens(live_scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return live_scores.withColumn("score", token_value(F.col("token"), rules)).where("score IS NOT NULL")
 
 
+def player_sums(live_scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Each player's number of ``results`` and their ``total``."""
+    by_player = scored_tokens(live_scores, rules).groupBy(*PLAYER)
+    return by_player.agg(F.count("*").alias("results"), F.sum("score").alias("total"))
+
+
 def player_averages(live_scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each player's number of ``results`` and their ``average``."""
-    return (
-        scored_tokens(live_scores, rules)
-        .groupBy(*PLAYER)
-        .agg(F.count("*").alias("results"), F.avg("score").alias("average"))
-    )
+    return _averaged(player_sums(live_scores, rules))
+
+
+def place_by_average(sums: DataFrame) -> DataFrame:
+    """From ``player_sums``, averages with each player's ``place`` in their league. Ties go by name and do not share."""
+    return number_rows(_averaged(sums), LEAGUE, ["average", "player"], "place")
 
 
 def average_leaderboard(live_scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Averages with each player's ``place`` in their league. Ties go by name and do not share."""
-    return number_rows(player_averages(live_scores, rules), LEAGUE, ["average", "player"], "place")
+    """Each player's ``results``, ``average`` and ``place``."""
+    return place_by_average(player_sums(live_scores, rules))
+
+
+def _averaged(sums: DataFrame) -> DataFrame:
+    return sums.selectExpr(*PLAYER, "results", "total / results AS average")
 
 
 def guess_distribution(live_scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:

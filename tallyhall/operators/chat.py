@@ -17,9 +17,9 @@ from tallyhall.functions.results import (
 )
 from tallyhall.functions.text import trim
 from tallyhall.functions.tiles import all_tiles_right, is_tile_row
-from tallyhall.operators.windows import carry_forward
+from tallyhall.operators.windows import carry_forward, number_rows
 from tallyhall.rules import FAILED_TOKEN, STANDARD, Rules
-from tallyhall.schemas import EXPORT, EXPORT_LINE, PLAYER_DAY
+from tallyhall.schemas import EXPORT, EXPORT_LINE, LEAGUE, PLAYER_DAY
 
 
 def with_results(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -141,3 +141,25 @@ def assemble_messages(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         trim(body).alias("body"),
         F.size("texts").cast("long").alias("line_count"),
     )
+
+
+def distinct_posts(messages: DataFrame) -> DataFrame:
+    """Each post once, located in the first export that holds it, with its ``copies`` and ``message_no`` in time order.
+
+    Equal messages within one export are separate posts. The nth of them is the same post in every export.
+    """
+    content = ["sender", "posted_at", "body"]
+    # Texts are compared by digest, so they are shuffled only when they are fetched for the posts that remain.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)).alias("digest")
+    outlines = messages.select(*EXPORT_LINE, "posted_at", digest)
+    posts = (
+        number_rows(outlines, [*EXPORT, "digest"], ["line_no"], "repeat")
+        .groupBy("league_id", "digest", "repeat", "posted_at")
+        .agg(
+            F.min("export_id").alias("export_id"),
+            F.min_by("line_no", "export_id").alias("line_no"),
+            F.count("*").alias("copies"),
+        )
+    )
+    numbered = number_rows(posts.drop("digest", "repeat"), LEAGUE, ["posted_at", "export_id", "line_no"], "message_no")
+    return numbered.drop("posted_at").join(messages, EXPORT_LINE).select(*EXPORT_LINE, "message_no", *content, "copies")

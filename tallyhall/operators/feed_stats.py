@@ -83,10 +83,16 @@ def result_bursts(slots: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     )
 
 
-def pending_players(last_puzzles: DataFrame, patience: int = DAYS_PER_WEEK) -> DataFrame:
-    """Players whose ``last_puzzle`` is 1 to ``patience`` days behind their league's newest, ``open_puzzle``."""
+def recent_players(results: DataFrame, patience: int = DAYS_PER_WEEK) -> DataFrame:
+    """Players whose ``last_puzzle`` is at most ``patience`` days behind their league's newest, ``open_puzzle``."""
+    last_puzzles = results.groupBy(*PLAYER).agg(F.max("puzzle").alias("last_puzzle"))
     return (
         with_totals(last_puzzles, LEAGUE, open_puzzle=(F.max, "last_puzzle"))
-        .where((F.col("open_puzzle") - F.col("last_puzzle")).between(1, patience))
+        .where(F.col("open_puzzle") - F.col("last_puzzle") <= patience)
         .select(*PLAYER, "open_puzzle", "last_puzzle")
     )
+
+
+def pending_players(recent: DataFrame) -> DataFrame:
+    """Those of the ``recent_players`` who have yet to post the open puzzle."""
+    return recent.where("last_puzzle < open_puzzle")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.sizing import COMPRESSION_MARGIN, broadcast_if_few, in_crowded_group, is_small
+from tallyhall.scratch import materialize
+from tallyhall.sizing import COMPRESSION_MARGIN, broadcast_if_few, find_crowded_groups, is_small
 
 
 def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -27,8 +28,9 @@ def keep_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     keys = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in keys.columns)).distinct()
     if is_small(keys, COMPRESSION_MARGIN):
         return stored.join(F.broadcast(keys), keys.columns, "semi")
-    is_crowded = in_crowded_group(stored, keys.columns)
-    if is_crowded is None:
+    split = find_crowded_groups(stored, keys.columns)
+    if split is None:
         return stored.join(broadcast_if_few(keys), keys.columns, "semi")
-    crowded = stored.join(F.broadcast(keys.where(is_crowded)), keys.columns, "semi")
-    return stored.where(~is_crowded).join(broadcast_if_few(keys), keys.columns, "semi").unionByName(crowded)
+    (ordinary, crowded), crowded_keys = split(stored), materialize(split(keys)[1])
+    kept = crowded.join(broadcast_if_few(crowded_keys), keys.columns, "semi")
+    return ordinary.join(broadcast_if_few(keys), keys.columns, "semi").unionByName(kept)

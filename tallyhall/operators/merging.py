@@ -99,8 +99,13 @@ def merge_counts(outcomes: DataFrame, incoming: DataFrame, order: str) -> DataFr
     )
 
 
+def first_writes(results: DataFrame) -> DataFrame:
+    """Per key, the ``score`` and ``seq`` of the row with the lowest ``seq``."""
+    return results.groupBy(*PLAYER_DAY).agg(F.min_by("score", "seq").alias("score"), F.min("seq").alias("seq"))
+
+
 def last_writes(corrections: DataFrame) -> DataFrame:
-    """Per key, the ``score`` and ``seq`` of the correction with the highest ``seq``. Also works on a stream."""
+    """Per key, the ``score`` and ``seq`` of the row with the highest ``seq``."""
     return corrections.groupBy(*PLAYER_DAY).agg(F.max_by("score", "seq").alias("score"), F.max("seq").alias("seq"))
 
 

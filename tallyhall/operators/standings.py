@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegralType
 from tallyhall.functions.periods import week_end, week_start
 from tallyhall.operators.keyed import keep_matching
 from tallyhall.operators.merging import apply_corrections
+from tallyhall.operators.missed_days import charged_weekly_scores
 from tallyhall.operators.windows import count_rivals, last_rows, number_rows, through_here, with_totals
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.schemas import LEAGUE, LEAGUE_WEEK, PLAYER, PLAYER_WEEK, STORED_STANDINGS
@@ -143,3 +144,18 @@ def corrected_standings(scores: DataFrame, corrections: DataFrame, rules: Rules
         .where(~F.struct(*FIGURES).eqNullSafe(F.col("old")))
         .selectExpr(*STORED_STANDINGS.columns, "old.score AS old_score", "old.week_rank AS old_week_rank")
     )
+
+
+def continue_standings(carried: DataFrame, results: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Standings with missed days charged, from one score per played day.
+
+    ``carried`` holds, for some leagues, all rows of one finished week. For those, ``results`` holds only the days after
+    it, and only the weeks after it are returned. Other leagues are computed from their first result.
+    """
+    # A stand-in day puts every carried player on the sheet. Its week then takes the running sums for its figures.
+    stand_ins = carried.selectExpr(*PLAYER, "week_end AS puzzle", "score")
+    ranked = rank_weeks(charged_weekly_scores(results.select(*stand_ins.columns).union(stand_ins), rules))
+    sums = carried.selectExpr(*PLAYER_WEEK, "bigint(overall_score) AS score_so_far", "overall_rank AS rank_so_far")
+    figures = {"score": F.coalesce("score_so_far", "score"), "week_rank": F.coalesce("rank_so_far", "week_rank")}
+    continued = accumulate(ranked.join(sums, PLAYER_WEEK, "left").withColumns(figures))
+    return continued.where("rank_so_far IS NULL").select(*STORED_STANDINGS.columns)

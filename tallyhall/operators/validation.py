@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.results import is_solved, token_value
 from tallyhall.functions.text import is_blank
 from tallyhall.rules import STANDARD, Rules
+from tallyhall.schemas import EXPORT
 
 
 def in_calendar(rows: DataFrame, puzzles: DataFrame) -> DataFrame:
@@ -29,6 +30,16 @@ def check_submissions(submissions: DataFrame, puzzles: DataFrame) -> DataFrame:
     return _with_reason(submissions, puzzles, unknown_puzzle=~F.col("known_puzzle"))
 
 
+def check_whole_exports(checked: DataFrame, lines: DataFrame) -> DataFrame:
+    """Also reject results as ``incomplete_export`` if ``lines`` lacks the start of their export.
+
+    The rest of an export cannot be judged alone: its first senders and its span are in the part that is missing.
+    """
+    starts = lines.where("line_no = 1").select(*EXPORT, F.lit(True).alias("has_start")).distinct()
+    reason = F.when(F.col("has_start"), F.col("reject_reason")).otherwise("incomplete_export")
+    return checked.join(starts, EXPORT, "left").withColumn("reject_reason", reason).drop("has_start")
+
+
 def check_entries(entries: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Keep typed entries once, reject them as ``no_player``, ``unknown_puzzle`` or ``bad_token``, and add ``score``.
 
@@ -46,16 +57,20 @@ def check_entries(entries: DataFrame, puzzles: DataFrame, rules: Rules = STANDAR
 
 def check_corrections(corrections: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Reject corrections as ``no_player``, ``unknown_puzzle`` or ``bad_score``. A null score reopens the day."""
-    score = F.col("score")
     return _with_reason(
         corrections,
         puzzles,
         no_player=is_blank(F.col("player")),
         unknown_puzzle=~F.col("known_puzzle"),
-        bad_score=~is_solved(score) & (score != rules.penalty),
+        bad_score=_is_bad_score(rules),
     )
 
 
+def well_formed_corrections(corrections: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The corrections that ``check_corrections`` accepts once the calendar knows their puzzle."""
+    return corrections.where(~is_blank(F.col("player")) & F.isnotnull("puzzle") & ~_is_bad_score(rules))
+
+
 def check_live_scores(live_scores: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Reject the bot's rows as ``unknown_puzzle`` or ``bad_token``, and add ``score``."""
     return _with_reason(
@@ -76,6 +91,11 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reject_reason IS NOT NULL")
 
 
+def _is_bad_score(rules: Rules) -> Column:
+    score = F.col("score")
+    return score.isNotNull() & ~is_solved(score) & (score != rules.penalty)
+
+
 def _with_reason(rows: DataFrame, puzzles: DataFrame, **faults: Column) -> DataFrame:
     """Name the first of ``faults`` that applies to each row."""
     reason = F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))

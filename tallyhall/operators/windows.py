@@ -6,18 +6,23 @@ checked size and spreads the others over many tasks. On large input the check ru
 must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextvars import ContextVar
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhall.functions.periods import floor_div
+from tallyhall.schemas import LEAGUE
 from tallyhall.scratch import materialize
-from tallyhall.sizing import broadcast_if_few, group_rows, in_crowded_group, is_small
+from tallyhall.sizing import broadcast_if_few, find_crowded_groups, group_rows, is_small
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 Step = Callable[[DataFrame], DataFrame]
 
+_leagues_are_crowded: ContextVar[bool | None] = ContextVar("leagues_are_crowded", default=None)
+
 
 def through_here(ordered: WindowSpec) -> WindowSpec:
     """The frame from a partition's first row to the current one."""
@@ -36,14 +41,36 @@ def by_group_size(
 
     Large input is read several times, so it is written first, unless the caller says that it is ``stored`` already.
     """
+    if "league_id" in group and (known_crowded := _leagues_are_crowded.get()) is not None:
+        return crowded(rows if stored else materialize(rows)) if known_crowded else ordinary(rows)
     if not stored:
         if is_small(rows):
             return ordinary(rows)
         rows = materialize(rows)
-    is_crowded = in_crowded_group(rows, group)
-    if is_crowded is None:
+    split = find_crowded_groups(rows, group)
+    if split is None:
         return ordinary(rows)
-    return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
+    ordinary_rows, crowded_rows = split(rows)
+    return ordinary(ordinary_rows).unionByName(crowded(crowded_rows))
+
+
+def per_league(rows: DataFrame, steps: Step, if_crowded: Step | None = None, *, stored: bool = True) -> DataFrame:
+    """Apply a chain of ``steps`` that keep leagues apart, looking for crowded leagues once instead of at every step.
+
+    The ordinary leagues then go through the whole chain in one plan, with nothing written or sampled on the way.
+    """
+
+    def knowing(are_crowded: bool, chain: Step) -> Step:
+        def apply(part: DataFrame) -> DataFrame:
+            token = _leagues_are_crowded.set(are_crowded)
+            try:
+                return chain(part)
+            finally:
+                _leagues_are_crowded.reset(token)
+
+        return apply
+
+    return by_group_size(rows, LEAGUE, knowing(False, steps), knowing(True, if_crowded or steps), stored=stored)
 
 
 def number_rows(
@@ -121,9 +148,9 @@ def with_totals(rows: DataFrame, group: Sequence[str], *, stored: bool = False,
 
 
 def broadcast_totals(crowded: DataFrame, group: Sequence[str], **totals: Total) -> DataFrame:
-    """``with_totals`` for the rows of crowded groups, whose number is bounded. The rows are not shuffled."""
+    """``with_totals`` for the rows of crowded groups. Unless the groups are very many, the rows are not shuffled."""
     by_group = crowded.groupBy(*group).agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-    return crowded.join(F.broadcast(by_group), list(group))
+    return crowded.join(broadcast_if_few(materialize(by_group)), list(group))
 
 
 def carry_forward(rows: DataFrame, group: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:
@@ -174,3 +201,16 @@ def last_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count
     backwards = Window.partitionBy(*group).orderBy(*map(F.desc, order))
     last = rows.withColumn("from_end", F.row_number().over(backwards)).where(F.col("from_end") <= count)
     return last.withColumn("from_end", F.col("from_end").cast("long"))
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterator[pd.DataFrame]:
+    """Recut a task's batches, sorted by groups of checked size, so that no group is split."""
+    unfinished = None
+    for batch in batches:
+        rows = pd.concat([unfinished, batch], ignore_index=True)
+        in_last_group = (rows[group] == rows[group].iloc[-1]).all(axis=1)
+        unfinished = rows[in_last_group]
+        if not in_last_group.all():
+            yield rows[~in_last_group]
+    if unfinished is not None:
+        yield unfinished

@@ -1,22 +1,25 @@
 """The batch tally: chat exports into the daily score table, and that table into standings.
 
 Every write is all-or-nothing, and repeating it changes nothing, so a run that stopped anywhere can simply be rerun.
-Only ``merge_counts`` differs then: it reports on the latest run, and is written before the scores that it describes.
+``merge_counts`` is written before the scores that it describes, with a note of the results that were merged. A rerun
+that finds those same results merged already leaves the counts as they are.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhall import schemas
-from tallyhall.operators.chat import extract_submissions
+from tallyhall.operators.chat import assemble_messages, distinct_posts, extract_submissions
 from tallyhall.operators.chat_checks import rejected_lines
-from tallyhall.operators.keyed import upsert_rows
-from tallyhall.operators.merging import merge_counts
+from tallyhall.operators.merging import merge_changes, merge_counts
 from tallyhall.operators.missed_days import card_days, pending_days, score_cards
 from tallyhall.operators.standings import compute_standings
 from tallyhall.operators.validation import accepted, check_submissions, rejected
+from tallyhall.operators.windows import per_league
 from tallyhall.plans.merge import prepare_merge, write_merge
+from tallyhall.plans.totals import update_totals
 from tallyhall.scratch import materialize, scratch_scope
 from tallyhall.sources.export_files import read_export_files
 from tallyhall.sources.tables import Table
@@ -25,7 +28,7 @@ from tallyhall.sources.workspace import Workspace
 
 @dataclass(frozen=True)
 class Import:
-    """The tables after an import, as read back. ``counts`` tells per league what this run's merge did."""
+    """The tables after an import, as read back. ``counts`` tells per league what merging these exports did."""
 
     scores: DataFrame
     counts: DataFrame
@@ -76,6 +79,20 @@ def quarantine_rejected_lines(workspace: Workspace, export_dir: str | None = Non
     return quarantine.read()
 
 
+def archive_chats(workspace: Workspace, export_dir: str | None = None) -> DataFrame:
+    """Store each league's messages once and in time order, however its exports overlap. Returns the archive.
+
+    Messages without a posting time cannot be placed and go to quarantine.
+    """
+    archive = workspace.table(schemas.CHAT_ARCHIVE)
+    with scratch_scope(workspace.spark):
+        messages = materialize(assemble_messages(read_exports(workspace, export_dir), workspace.rules))
+        undated = messages.where("posted_at IS NULL").withColumn("reject_reason", F.lit("no_posting_time"))
+        workspace.table(schemas.QUARANTINED_MESSAGES).upsert(undated)
+        archive.replace(distinct_posts(messages.where("posted_at IS NOT NULL")))
+    return archive.read()
+
+
 def _import_into(scores: Table, workspace: Workspace, export_dir: str | None) -> Import:
     quarantine, counts = workspace.table(schemas.QUARANTINED_RESULTS), workspace.table(schemas.MERGE_COUNTS)
     with scratch_scope(workspace.spark):
@@ -85,14 +102,22 @@ def _import_into(scores: Table, workspace: Workspace, export_dir: str | None) ->
 
         cards = materialize(score_cards(accepted(checked), workspace.rules))
         outcomes = prepare_merge(scores, card_days(cards, workspace.rules), "export_id")
-        counts.replace(merge_counts(outcomes, pending_days(cards), "export_id"))
+        results = _fingerprint(accepted(checked))
+        if counts.note != results or not merge_changes(outcomes).isEmpty():
+            counts.replace(merge_counts(outcomes, pending_days(cards), "export_id"), results)
         write_merge(scores, outcomes)
+        update_totals(workspace)
     return Import(scores.read(), counts.read(), quarantine.read())
 
 
+def _fingerprint(rows: DataFrame) -> str:
+    return str(rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0])
+
+
 def _rebuild_into(standings: Table, workspace: Workspace, scores: DataFrame) -> DataFrame:
+    """Once the table exists, only the rows that differ are written: usually those of the latest weeks."""
     with scratch_scope(workspace.spark):
-        fresh = materialize(compute_standings(scores, workspace.rules))
-        # Nearly every row is recomputed, so a snapshot costs no more than a folder of changes and is cheaper to read.
-        standings.replace(upsert_rows(standings.read(), fresh, schemas.PLAYER_WEEK))
+        fresh = per_league(scores, lambda rows: compute_standings(rows, workspace.rules))
+        changed = fresh.join(standings.read(), fresh.columns, "anti") if standings.exists else materialize(fresh)
+        standings.upsert(changed)
     return standings.read()

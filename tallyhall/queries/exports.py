@@ -39,6 +39,11 @@ def assemble_chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.assemble_messages(read_input(spark, data_dir, CHAT_LINES))
 
 
+def consolidate_chat_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league's chat archive: every message of its overlapping exports once, in time order."""
+    return tally.archive_chats(Workspace.one_off(spark, data_dir))
+
+
 def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, how much parses and how many days an import would fill."""
     return chat_checks.export_quality(read_input(spark, data_dir, CHAT_LINES), read_input(spark, data_dir, PUZZLES))

@@ -56,6 +56,19 @@ ASSEMBLE_CHAT_MESSAGES = f"""
            {trimmed("text")} AS body, line_count
     FROM messages"""
 
+CONSOLIDATE_CHAT_EXPORTS = f"""
+    WITH repeats AS (
+        SELECT *, row_number() OVER (PARTITION BY league_id, export_id, sender, posted_at, body ORDER BY line_no) AS nth
+        FROM ({ASSEMBLE_CHAT_MESSAGES}) WHERE posted_at IS NOT NULL),
+    posts AS (
+        SELECT *, count(*) OVER same_post AS copies FROM repeats
+        WINDOW same_post AS (PARTITION BY league_id, sender, posted_at, body, nth)
+        QUALIFY export_id = min(export_id) OVER same_post)
+    SELECT league_id, export_id, line_no,
+           row_number() OVER (PARTITION BY league_id ORDER BY posted_at, export_id, line_no) AS message_no,
+           sender, posted_at, body, copies
+    FROM posts"""
+
 EXPORT_QUALITY_REPORT = f"""
     WITH {SUBMISSIONS}
     SELECT league_id, export_id, count(*) AS line_count, count(*) FILTER (is_header) AS header_count,

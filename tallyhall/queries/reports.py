@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.operators import reports
+from tallyhall.operators.windows import per_league
 from tallyhall.plans import publishing
 from tallyhall.schemas import STORED_STANDINGS
 from tallyhall.sources.workspace import Workspace, read_input
@@ -20,7 +21,7 @@ def progress_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def progress_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captions of the progress charts."""
-    return reports.progress_summary(read_input(spark, data_dir, STORED_STANDINGS))
+    return per_league(read_input(spark, data_dir, STORED_STANDINGS), reports.progress_summary)
 
 
 def medal_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +31,14 @@ def medal_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's latest week as a fixed-width table of score and rank."""
-    return reports.league_reports(read_input(spark, data_dir, STORED_STANDINGS), ["weekly"]).drop("report")
+    return _one_report(spark, data_dir, "weekly")
 
 
 def overall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's latest week as a fixed-width table of running score and running rank."""
-    return reports.league_reports(read_input(spark, data_dir, STORED_STANDINGS), ["overall"]).drop("report")
+    return _one_report(spark, data_dir, "overall")
+
+
+def _one_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    standings = read_input(spark, data_dir, STORED_STANDINGS)
+    return per_league(standings, lambda rows: reports.league_reports(rows, [name])).drop("report")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators import standings, table_checks
 from tallyhall.operators.validation import accepted, check_corrections
-from tallyhall.plans import publishing, tally
+from tallyhall.operators.windows import Step, per_league
+from tallyhall.plans import compaction, publishing, tally, upkeep
 from tallyhall.schemas import PUZZLES, SCORE_CORRECTIONS, STORED_SCORES, STORED_STANDINGS
 from tallyhall.sources import scans
 from tallyhall.sources.workspace import Workspace, read_input
@@ -34,22 +35,23 @@ def write_weekly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals and ranks, with tied players sharing the mean of their positions."""
-    return standings.rank_weeks(standings.weekly_scores(read_input(spark, data_dir, STORED_SCORES)))
+    scores = read_input(spark, data_dir, STORED_SCORES)
+    return per_league(scores, lambda rows: standings.rank_weeks(standings.weekly_scores(rows)))
 
 
 def running_standings(spark: SparkSession, data_dir: str, order_by: str = "overall_rank") -> DataFrame:
     """The standings of every week, each placed by the column ``order_by``."""
-    return standings.place_within_weeks(_computed_standings(spark, data_dir), order_by)
+    return _computed_standings(spark, data_dir, lambda rows: standings.place_within_weeks(rows, order_by))
 
 
 def current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's table for its latest week, placed by running score."""
-    return standings.current_standings(_computed_standings(spark, data_dir))
+    return _computed_standings(spark, data_dir, standings.current_standings)
 
 
 def total_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's all-time total and place."""
-    return standings.total_scores(read_input(spark, data_dir, STORED_SCORES))
+    return per_league(read_input(spark, data_dir, STORED_SCORES), standings.total_scores)
 
 
 def rebuild_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def scan_standings(spark: SparkSession, data_dir: str, requests: dict[str, dict]
 
 def latest_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's most recent stored standings row, placed by all-time score and by all-time rank."""
-    return standings.all_time_places(read_input(spark, data_dir, STORED_STANDINGS))
+    return per_league(read_input(spark, data_dir, STORED_STANDINGS), standings.all_time_places)
 
 
 def recent_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +96,13 @@ def audit_stored_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_checks.audit_standings(read_input(spark, data_dir, STORED_STANDINGS))
 
 
-def _computed_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standings.compute_standings(read_input(spark, data_dir, STORED_SCORES))
+def compact_league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, what is left in storage after rebuilding, correcting, rebuilding and then compacting both tables."""
+    workspace = Workspace.one_off(spark, data_dir)
+    for job in (tally.rebuild_standings, upkeep.apply_corrections, tally.rebuild_standings):
+        job(workspace)
+    return compaction.compact_league_tables(workspace)
+
+
+def _computed_standings(spark: SparkSession, data_dir: str, then: Step = lambda rows: rows) -> DataFrame:
+    return per_league(read_input(spark, data_dir, STORED_SCORES), lambda rows: then(standings.compute_standings(rows)))

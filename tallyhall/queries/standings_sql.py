@@ -30,6 +30,17 @@ TOTAL_SCORES = """
 
 REBUILD_STANDINGS = f"WITH {_FRESH} {upserted('stored_standings', 'fresh', 'league_id, player, week_start')}"
 
+COMPACT_LEAGUE_TABLES = f"""
+    WITH {CORRECTED}, redone AS ({standings_of("corrected")})
+    SELECT table_name, week_start, count(*) AS current_rows, count(*) AS kept_rows,
+           CAST(coalesce(sum(score), 0) AS BIGINT) AS score_sum, sum(overall_rank) AS overall_rank_sum
+    FROM (
+        SELECT 'scores' AS table_name, {week_of("puzzle")} AS week_start, score FROM corrected
+        UNION ALL BY NAME
+        SELECT 'standings' AS table_name, *
+        FROM ({upserted("stored_standings", "redone", "league_id, player, week_start")}))
+    GROUP BY ALL"""
+
 REFRESH_CORRECTED_STANDINGS = f"""
     WITH {_FRESH}, {CORRECTED}, redone AS ({standings_of("corrected")})
     SELECT changed.*, fresh.score AS old_score, fresh.week_rank AS old_week_rank

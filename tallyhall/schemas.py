@@ -16,13 +16,13 @@ EXPORT_LINE = ["league_id", "export_id", "line_no"]
 class TableSpec:
     """A table's name, flat schema and key.
 
-    ``lead`` is the column by which the table is mostly read, and by which its files are ordered.
+    ``timeline`` is the key column, a puzzle number or a timestamp, by which the stored table is partitioned.
     """
 
     name: str
     schema: str
     key: list[str]
-    lead: str = "league_id"
+    timeline: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -48,18 +48,21 @@ LIVE_MESSAGES = TableSpec("live_messages", f"{_ARRIVAL}, raw_header STRING, body
 SCORE_ENTRIES = TableSpec("score_entries", f"seq BIGINT, {_DAY}, token STRING", ["seq"])
 SCORE_CORRECTIONS = TableSpec("score_corrections", f"seq BIGINT, {_DAY}, score BIGINT, corrected_at TIMESTAMP", ["seq"])
 LEAGUES = TableSpec("leagues", "league_id BIGINT, league_name STRING, created_on DATE", LEAGUE)
-PUZZLES = TableSpec("puzzles", "puzzle BIGINT, released_on DATE", ["puzzle"], lead="puzzle")
+PUZZLES = TableSpec("puzzles", "puzzle BIGINT, released_on DATE", ["puzzle"])
 
 # Tables that jobs keep up to date. Each starts from the input table of the same name, if there is one.
-STORED_SCORES = TableSpec("stored_scores", f"{_DAY}, score BIGINT", PLAYER_DAY, lead="puzzle")
-STORED_STANDINGS = TableSpec("stored_standings", _STANDING, PLAYER_WEEK, lead="week_start")
-LIVE_SCORES = TableSpec("live_scores", f"{_DAY}, token STRING, saved_on DATE", PLAYER_DAY)
+STORED_SCORES = TableSpec("stored_scores", f"{_DAY}, score BIGINT", PLAYER_DAY, "puzzle")
+STORED_STANDINGS = TableSpec("stored_standings", _STANDING, PLAYER_WEEK, "week_start")
+LIVE_SCORES = TableSpec("live_scores", f"{_DAY}, token STRING, saved_on DATE", PLAYER_DAY, "puzzle")
 
 # Quarantine: rows that a job set aside, each with its reason.
 QUARANTINED_RESULTS = TableSpec(
     "quarantined_results", f"{_LINE}, player STRING, puzzle BIGINT, token STRING, reject_reason STRING", EXPORT_LINE
 )
 QUARANTINED_LINES = TableSpec("quarantined_lines", f"{_LINE}, player STRING, line STRING, reason STRING", EXPORT_LINE)
+QUARANTINED_MESSAGES = TableSpec(
+    "quarantined_messages", f"{_LINE}, sender STRING, body STRING, reject_reason STRING", EXPORT_LINE
+)
 QUARANTINED_ENTRIES = TableSpec("quarantined_entries", f"{SCORE_ENTRIES.schema}, reject_reason STRING", ["seq"])
 QUARANTINED_CORRECTIONS = TableSpec(
     "quarantined_corrections", f"{SCORE_CORRECTIONS.schema}, reject_reason STRING", ["seq"]
@@ -70,7 +73,7 @@ QUARANTINED_LIVE_SCORES = TableSpec(
 
 # Outputs of batch jobs.
 MERGE_COUNTS = TableSpec("merge_counts", "league_id BIGINT, inserted BIGINT, updated BIGINT, existing BIGINT", LEAGUE)
-WEEKLY_SCORES = TableSpec("weekly_scores", _WEEK, PLAYER_WEEK, lead="week_start")
+WEEKLY_SCORES = TableSpec("weekly_scores", _WEEK, PLAYER_WEEK)
 PUBLISHED_STANDINGS = TableSpec("published_standings", _STANDING, PLAYER_WEEK)
 REPORT_TEXTS = TableSpec(
     "report_texts", "league_id BIGINT, report STRING, page_no BIGINT, text STRING", ["league_id", "report", "page_no"]
@@ -81,38 +84,48 @@ CHART_SERIES = TableSpec(
     ["league_id", "chart_mode", "player", "week_start"],
 )
 BOARD_TEXTS = TableSpec("board_texts", "league_id BIGINT, page_no BIGINT, text STRING", ["league_id", "page_no"])
-PUZZLE_DIFFICULTIES = TableSpec(
-    "puzzle_difficulties", "puzzle BIGINT, results BIGINT, difficulty DOUBLE", ["puzzle"], lead="puzzle"
-)
-STYLE_PROFILES = TableSpec(
-    "style_profiles", "style INT, players BIGINT, profile ARRAY<DOUBLE>", ["style"], lead="style"
+PUZZLE_DIFFICULTIES = TableSpec("puzzle_difficulties", "puzzle BIGINT, results BIGINT, difficulty DOUBLE", ["puzzle"])
+STYLE_PROFILES = TableSpec("style_profiles", "style INT, players BIGINT, profile ARRAY<DOUBLE>", ["style"])
+CHAT_ARCHIVE = TableSpec(
+    "chat_archive",
+    f"{_LINE}, message_no BIGINT, sender STRING, posted_at TIMESTAMP_NTZ, body STRING, copies BIGINT",
+    EXPORT_LINE,
 )
 
 # Tables of streaming jobs.
 SUBMISSION_LOG = TableSpec("submission_log", f"{_ARRIVAL}, player STRING, puzzle BIGINT, token STRING", [])
 UNIQUE_MESSAGES = TableSpec("unique_messages", LIVE_MESSAGES.schema, ["league_id", "raw_header", "body"])
 SEEN_BY_CAPTURE = TableSpec(
-    "seen_by_capture", f"{_DAY}, digest BINARY, token STRING, seq BIGINT, saved_on DATE", MESSAGE, lead="puzzle"
+    "seen_by_capture", f"{_DAY}, digest BINARY, token STRING, seq BIGINT, saved_on DATE", MESSAGE, "puzzle"
 )
 SEEN_BY_LEADERBOARD = replace(SEEN_BY_CAPTURE, name="seen_by_leaderboard")
 SEEN_BY_LEGACY = replace(SEEN_BY_CAPTURE, name="seen_by_legacy")
+LIVE_SUMS = TableSpec("live_sums", f"{_PLAYER}, results BIGINT, total BIGINT", PLAYER)
 LIVE_BOARDS = TableSpec("live_boards", f"{_PLAYER}, results BIGINT, average DOUBLE, place BIGINT, line STRING", PLAYER)
 LEGACY_SCORES = replace(LIVE_SCORES, name="legacy_scores")
+LEGACY_SUMS = replace(LIVE_SUMS, name="legacy_sums")
 LEGACY_BOARDS = replace(LIVE_BOARDS, name="legacy_boards")
 LIVE_BOARD_TEXTS = TableSpec("live_board_texts", BOARD_TEXTS.schema, BOARD_TEXTS.key)
-IMPORTED_SCORES = TableSpec("imported_scores", f"{_DAY}, score BIGINT, export_id BIGINT", PLAYER_DAY)
-APPLIED_CORRECTIONS = TableSpec("applied_corrections", f"{_DAY}, score BIGINT, seq BIGINT", PLAYER_DAY)
+IMPORTED_SCORES = TableSpec("imported_scores", f"{_DAY}, score BIGINT, export_id BIGINT", PLAYER_DAY, "puzzle")
+APPLIED_CORRECTIONS = TableSpec("applied_corrections", f"{_DAY}, score BIGINT, seq BIGINT", PLAYER_DAY, "puzzle")
 PLAYER_TOTALS = TableSpec("player_totals", f"{_PLAYER}, total_score BIGINT, corrected_days BIGINT", PLAYER)
-FIRST_RESULTS = TableSpec("first_results", f"{_DAY}, score BIGINT", PLAYER_DAY)
-LIVE_STANDINGS = TableSpec("live_standings", _STANDING, PLAYER_WEEK)
-LAST_PUZZLES = TableSpec("last_puzzles", f"{_PLAYER}, last_puzzle BIGINT", PLAYER)
+FIRST_RESULTS = TableSpec("first_results", f"{_DAY}, seq BIGINT, score BIGINT", PLAYER_DAY, "puzzle")
+COUNTED_RESULTS = replace(FIRST_RESULTS, name="counted_results")
+LIVE_STANDINGS = replace(STORED_STANDINGS, name="live_standings")
 PENDING_PLAYERS = TableSpec("pending_players", f"{_PLAYER}, open_puzzle BIGINT, last_puzzle BIGINT", PLAYER)
+RECENT_PLAYERS = replace(PENDING_PLAYERS, name="recent_players")
 HOURLY_ACTIVITY = TableSpec(
     "hourly_activity",
     "league_id BIGINT, hour_start TIMESTAMP, messages BIGINT, results BIGINT, unknown_senders BIGINT",
     ["league_id", "hour_start"],
-    lead="hour_start",
+    "hour_start",
 )
 _BURST = "first_at TIMESTAMP, last_at TIMESTAMP, results BIGINT"
-RESULT_SLOTS = TableSpec("result_slots", f"league_id BIGINT, slot TIMESTAMP, {_BURST}", ["league_id", "slot"])
-RESULT_BURSTS = TableSpec("result_bursts", f"league_id BIGINT, {_BURST}", ["league_id", "first_at"])
+RESULT_SLOTS = TableSpec("result_slots", f"league_id BIGINT, slot TIMESTAMP, {_BURST}", ["league_id", "slot"], "slot")
+RESULT_BURSTS = TableSpec("result_bursts", f"league_id BIGINT, {_BURST}", ["league_id", "last_at"], "last_at")
+
+# Rows that a streaming job holds back until the calendar knows their puzzle.
+HELD_RESULTS = replace(FIRST_RESULTS, name="held_results")
+HELD_CORRECTIONS = replace(FIRST_RESULTS, name="held_corrections")
+HELD_FOR_STANDINGS = replace(FIRST_RESULTS, name="held_for_standings")
+HELD_FOR_REMINDERS = replace(FIRST_RESULTS, name="held_for_reminders")

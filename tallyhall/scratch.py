@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,14 +19,16 @@ _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
+    """The folder that all executors can reach. Only a local session may use a temporary one, gone at exit."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-"))
+    own_folder = tempfile.mkdtemp(prefix="tallyhall-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -33,18 +37,18 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tallyhall/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, *, folder_per: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read back, in ``spark`` if another session is wanted.
 
     This cuts the lineage like ``checkpoint()``. Parquet is used instead because later steps then read only the
-    columns they need, and the optimiser sees the true size.
+    columns they need, and the optimiser sees the true size. A filter on the column ``folder_per`` skips whole files.
     """
     spark = spark or rows.sparkSession
     path = fresh_path(spark, "step")
     written = _written_in_scope.get()
     if written is not None:
         written.append(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folder_per)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -58,5 +62,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(token)
         for path in written:
-            file_system, location = folders.locate(spark, path)
-            file_system.delete(location, True)
+            folders.remove(spark, path)

@@ -1,10 +1,11 @@
 """The size checks that decide what may stay in one task or be broadcast. Results never depend on them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.scratch import materialize
 from tallyhall.session import is_local
 
 SMALL_INPUT_SETTING = "spark.tallyhall.smallInputBytes"
@@ -17,9 +18,11 @@ DEFAULT_GROUP_ROWS = 100_000
 COMPRESSION_MARGIN = 8
 # A group at the limit leaves this many rows in the sample, so its size is known to within about a tenth.
 SAMPLED_ROWS_AT_LIMIT = 100
-MAX_CROWDED_GROUPS = 10_000
+MAX_NAMED_GROUPS = 1_000
 MAX_BROADCAST_ROWS = 500_000
 
+Splitter = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def is_small(rows: DataFrame, margin: float = 1) -> bool:
     """Whether all the files behind ``rows`` are, even ``margin`` times over, small enough for one task.
@@ -57,17 +60,22 @@ def fixed_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
-def in_crowded_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
-    """A condition for the rows of groups larger than ``group_rows``, or None if there is no such group.
+def find_crowded_groups(rows: DataFrame, group: Sequence[str]) -> Splitter | None:
+    """A function that splits rows into those of ordinary groups and of groups larger than ``group_rows``, if any is.
 
-    Sizes are estimated from a sample. Only the largest ``MAX_CROWDED_GROUPS`` are named, which bounds what is
-    collected here and whatever is later broadcast about them; a group beyond these holds at most 0.01% of the rows.
+    Sizes are estimated from a sample. A few crowded groups are named in a filter. More stay in a table and are joined.
     """
     if is_small(rows, COMPRESSION_MARGIN):
         return None
     limit = group_rows(rows.sparkSession)
     share = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    group_hash = f"xxhash64({', '.join(group)})"
-    sampled = rows.select(*group).sample(share, seed=0).groupBy(F.expr(group_hash)).count()
-    crowded = sampled.where(F.col("count") > limit * share).orderBy(F.desc("count")).take(MAX_CROWDED_GROUPS)
-    return F.expr(f"{group_hash} IN ({', '.join(f'{row[0]}L' for row in crowded)})") if crowded else None
+    group_hash = F.xxhash64(*group)
+    sampled = rows.select(*group).sample(share, seed=0).groupBy(group_hash.alias("_crowded")).count()
+    crowded = sampled.where(F.col("count") > limit * share).select("_crowded")
+    named = [row[0] for row in crowded.take(MAX_NAMED_GROUPS + 1)]
+    if not named:
+        return None
+    if len(named) <= MAX_NAMED_GROUPS:
+        return lambda part: (part.where(~group_hash.isin(named)), part.where(group_hash.isin(named)))
+    listed, is_listed = broadcast_if_few(materialize(crowded)), group_hash == F.col("_crowded")
+    return lambda part: (part.join(listed, is_listed, "anti"), part.join(listed, is_listed, "semi"))

@@ -1,18 +1,23 @@
 """Numbered Parquet folders that are written once and never changed.
 
 Plain Parquet has no transactions, and overwriting a table in place loses it if the job stops halfway. So every write
-goes to a new folder, which counts only once it has its ``_SUCCESS`` marker.
+goes to a new folder, which counts only once ``_versions/<number>`` names it. That marker is claimed by a rename, which
+only one of two writers can win. Where renames are not atomic, as on some object stores, readers detect a double claim.
 """
 
-import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyhall.sources import folders
 
-_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]{8}")
+ATTEMPTS = 5
+
+_written_in_this_run: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -21,6 +26,7 @@ class Commit:
 
     first: int
     last: int
+    note: str
     path: str
 
 
@@ -28,39 +34,67 @@ class ConcurrentWriteError(RuntimeError):
     """Another job wrote the table first. Nothing was changed, and the job can be run again."""
 
 
-def is_written(spark: SparkSession, table_path: str, version: int) -> bool:
-    """Whether the table's write number ``version`` has finished."""
-    return folders.any_match(spark, f"{table_path}/v*-{version:08d}-*/_SUCCESS")
+def retrying(work: Callable[[], None]) -> None:
+    """Do ``work``, which reads its tables afresh and can be repeated, again whenever another job wrote first."""
+    for _ in range(ATTEMPTS - 1):
+        with suppress(ConcurrentWriteError):
+            return work()
+    work()
 
 
-def write_commit(spark: SparkSession, writer: DataFrameWriter, table_path: str, first: int, last: int) -> Commit:
-    """Write a new folder. Its random suffix keeps a retry clear of whatever a stopped run left behind."""
-    path = f"{table_path}/v{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    if is_written(spark, table_path, last):
-        raise ConcurrentWriteError(f"another job has written {table_path} since this one opened it")
-    folders.touch(spark, f"{path}/_SUCCESS")
-    return Commit(first, last, path)
+def is_written(spark: SparkSession, table_path: str, version: int) -> bool:
+    """Whether the table's write number ``version`` has finished."""
+    return folders.exists(spark, f"{table_path}/_versions/{version}")
+
+
+def write_commit(
+    spark: SparkSession, writer: DataFrameWriter, table_path: str, first: int, last: int, note: str = ""
+) -> Commit:
+    """Write a new folder and claim version ``last`` for it. ``note`` is a short word that is committed with it."""
+    name = f"write=v{first}-{last}-{uuid.uuid4().hex[:8]}-{note}"
+    writer.parquet(f"{table_path}/{name}")
+    _written_in_this_run.add(f"{table_path}/{name}")
+    draft, marker = f"{table_path}/_versions/_{uuid.uuid4().hex}", f"{table_path}/_versions/{last}"
+    folders.touch(spark, f"{draft}/{name}")
+    folders.rename(spark, draft, marker)
+    if not folders.exists(spark, f"{marker}/{name}"):
+        raise ConcurrentWriteError(f"another job has written {table_path} since this one read it")
+    return Commit(first, last, note, f"{table_path}/{name}")
+
+
+def current_commits(spark: SparkSession, table_path: str, version: int | None = None) -> list[Commit]:
+    """The folders that make up ``version``, by default the newest, oldest first. The table is never listed."""
+    if version is None:
+        bound = 1
+        while is_written(spark, table_path, bound - 1):
+            bound *= 2
+        version = bisect_left(range(bound - 1), True, key=lambda number: not is_written(spark, table_path, number)) - 1
+    commits: list[Commit] = []
+    while version >= 0:
+        names = [name for name in folders.child_names(spark, f"{table_path}/_versions/{version}") if name[0] != "_"]
+        if len(names) != 1:
+            raise RuntimeError(f"version {version} of {table_path} names {len(names)} folders instead of one")
+        commits.append(_parse(table_path, names[0]))
+        version = commits[-1].first - 1
+    return commits[::-1]
 
 
-def _all_commits(spark: SparkSession, table_path: str) -> list[Commit]:
-    matches = filter(None, map(_NAME.fullmatch, folders.child_names(spark, table_path)))
-    return [Commit(int(match[1]), int(match[2]), f"{table_path}/{match[0]}") for match in matches]
+def superseded_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """The folders that the newest snapshot has made needless, those of stopped writes included."""
+    names = (name for name in folders.child_names(spark, table_path) if name.startswith("write="))
+    commits = [_parse(table_path, name) for name in names]
+    current = current_commits(spark, table_path)
+    return [commit.path for commit in commits if current and commit.last <= current[0].last and commit != current[0]]
 
 
-def current_commits(spark: SparkSession, table_path: str) -> list[Commit]:
-    """The finished folders that no later one covers, oldest first."""
-    current: list[Commit] = []
-    for commit in sorted(_all_commits(spark, table_path), key=lambda commit: commit.last, reverse=True):
-        covered = bool(current) and commit.last >= current[-1].first
-        if not covered and folders.exists(spark, f"{commit.path}/_SUCCESS"):
-            current.append(commit)
-    return current[::-1]
+def remove_superseded(spark: SparkSession, table_path: str) -> list[str]:
+    """Remove the superseded folders that this run wrote. Those of other runs are returned and left to their owner."""
+    paths = superseded_folders(spark, table_path)
+    for path in _written_in_this_run.intersection(paths):
+        folders.remove(spark, path)
+    return [path for path in paths if path not in _written_in_this_run]
 
 
-def superseded_folders(spark: SparkSession, table_path: str) -> list[str]:
-    """Folders that new readers no longer need. Removing them is left to whoever sets the retention policy."""
-    current = current_commits(spark, table_path)
-    newest = current[-1].last if current else -1
-    older = (commit for commit in _all_commits(spark, table_path) if commit.last <= newest)
-    return [commit.path for commit in older if commit not in current]
+def _parse(table_path: str, name: str) -> Commit:
+    first, last, _, note = name.removeprefix("write=v").split("-", 3)
+    return Commit(int(first), int(last), note, f"{table_path}/{name}")

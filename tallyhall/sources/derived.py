@@ -1,0 +1,74 @@
+"""Tables that are computed from other tables and kept current by following their changes.
+
+A derived table notes the versions of its sources with every write. So it catches up with whatever was written since,
+by whichever job, and a refresh that is repeated after a stop adds nothing twice.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhall.scratch import materialize, scratch_scope
+from tallyhall.sources.commits import retrying
+from tallyhall.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class Change:
+    """A source as it was at the last refresh and as it is now, and the keys written in between."""
+
+    before: Table
+    after: Table
+    keys: DataFrame
+
+
+@dataclass(frozen=True)
+class DerivedTable:
+    """``compute`` gets the rows of ``sources`` in order, and is applied again to each league that changes."""
+
+    table: Table
+    sources: Sequence[Table]
+    compute: Callable[..., DataFrame]
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self.table.read()
+
+    def refresh(self) -> None:
+        """Bring the table up to date. It is computed whole the first time, and after a source was rewritten whole."""
+        with scratch_scope(self.table.spark):
+            retrying(self._refresh)
+
+    def update(self, changes: Sequence[Change], note: str) -> None:
+        """Follow the changes of the sources, in a single write that carries ``note``."""
+        leagues = reduce(DataFrame.union, (change.keys.select("league_id") for change in changes))
+        self.table.replace_matching(leagues, self.compute(*(source.read(leagues) for source in self.sources)), note)
+
+    def _refresh(self) -> None:
+        for table in (self.table, *self.sources):
+            table.catch_up()
+        note = "_".join(str(source.version) for source in self.sources)
+        if note == self.table.note:
+            return
+        used = [int(version) for version in self.table.note.split("_") if version]
+        keys = [source.keys_written_since(version) for source, version in zip(self.sources, used)]
+        if not used or any(written is None for written in keys):
+            self.table.replace(self.compute(*(source.read() for source in self.sources)), note)
+        else:
+            self.update(list(map(Change, map(Table.as_of, self.sources, used), self.sources, keys)), note)
+
+
+class RunningSums(DerivedTable):
+    """A derived table whose values are all sums. It adds the new rows of the changed keys and takes off their old."""
+
+    def update(self, changes: Sequence[Change], note: str) -> None:
+        key = self.table.spec.key
+        values = [column for column in self.table.spec.columns if column not in key]
+        new = self.compute(*(change.after.read(change.keys) for change in changes))
+        old = self.compute(*(change.before.read(change.keys) for change in changes))
+        steps = materialize(new.unionByName(old.withColumns({value: -F.col(value) for value in values})))
+        terms = steps.unionByName(self.table.read(steps.select(*key)))
+        self.table.upsert(terms.groupBy(*key).agg(*(F.sum(value).alias(value) for value in values)), note)

@@ -30,13 +30,19 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    file_system, location = locate(spark, pattern)
-    return len(file_system.globStatus(location) or ()) > 0
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that does not exist yet."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a folder. If ``new_path`` exists, Hadoop leaves its content alone and moves the folder into it."""
+    file_system, location = locate(spark, path)
+    file_system.rename(location, locate(spark, new_path)[1])
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, with all that is in it."""
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)

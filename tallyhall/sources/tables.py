@@ -1,19 +1,18 @@
-"""Parquet tables that can be upserted safely. Each table takes one writer at a time."""
+"""Parquet tables that can be upserted safely. Jobs may write one table in turn; of two at once, one gets an error."""
 
 from collections.abc import Sequence
+from copy import copy
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhall.operators.keyed import keep_matching, upsert_rows
-from tallyhall.schemas import PLAYER, TableSpec
-from tallyhall.sizing import is_small
-from tallyhall.sources import folders
-from tallyhall.sources.commits import Commit, current_commits, write_commit
+from tallyhall.operators.keyed import upsert_rows
+from tallyhall.schemas import TableSpec
+from tallyhall.sources import folders, layout
+from tallyhall.sources.commits import Commit, current_commits, is_written, write_commit
 
 FOLD_EVERY = 8
-MAX_PUSHED_VALUES = 1000
 
 
 def empty_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -22,25 +21,13 @@ def empty_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def _in_file_order(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Order each file by the leading column, so that filters on it skip pages.
-
-    Daily rows are ordered by stretches of eight puzzles and then by player, which skips nearly as well and compresses
-    much better. Either way there is a single numeric sort key, so Spark can use its radix sort.
-    """
-    if spec.lead == "puzzle" and "player" in spec.columns:
-        stretch, player = F.shiftright("puzzle", 3), F.shiftrightunsigned(F.xxhash64(*PLAYER), 32)
-        return rows.sortWithinPartitions(F.shiftleft(stretch, 32) + player)
-    return rows.sortWithinPartitions(spec.lead)
-
-
 class Table:
     """One row per key, stored as a snapshot followed by folders of changed rows.
 
     An upsert writes only its own rows, so its cost does not grow with the table. Every 8th, 64th, 512th and so on
     also folds in that many earlier ones, which keeps the number of folders to read logarithmic. Until its first
-    write the table reads as ``initial``. An instance sees the writes before its creation and its own, and
-    refuses to write once another has.
+    write the table reads as ``initial``. An instance sees other jobs' writes only when it is created or told to
+    ``catch_up``, and refuses to write if it has missed one. Every write can leave a ``note`` for the next job.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None) -> None:
@@ -55,86 +42,93 @@ class Table:
         """Whether the table has been written."""
         return bool(self._commits)
 
+    @property
+    def version(self) -> int:
+        """The number of the latest write, from 0."""
+        return self._commits[-1].last if self.exists else -1
+
+    @property
+    def note(self) -> str:
+        """The note of the latest write."""
+        return self._commits[-1].note if self.exists else ""
+
+    def catch_up(self) -> None:
+        """See what other jobs have written."""
+        if is_written(self.spark, self.path, self.version + 1):
+            self._commits = current_commits(self.spark, self.path)
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with it in its columns, which are key columns."""
+        """The current rows; with ``matching``, only those that ``layout.narrow`` finds for it."""
         if not self.exists and self._initial is None:
-            return self._snapshot()
-        parts = [self._snapshot()]
+            return empty_rows(self.spark, self.spec)
+        parts = [self._scan(self._commits[:1]) if self.exists else self._initial]
         if self._commits[1:]:
-            parts.append(self._changes(self._commits[1:]))
+            parts.append(self._scan(self._commits[1:]))
         if matching is not None:
-            parts = self._narrow(parts, matching)
+            parts = layout.narrow(parts, matching, self.spec)
+        snapshot = parts[0].select(*self.spec.columns)
         if len(parts) == 1:
-            return parts[0].select(*self.spec.columns)
-        snapshot, changes = parts
-        merged = upsert_rows(snapshot.withColumn("_deleted", F.lit(False)), self._newest(changes), self.spec.key)
-        return merged.where("NOT _deleted").select(*self.spec.columns)
+            return snapshot
+        merged = upsert_rows(snapshot.withColumn("_deleted", F.lit(False)), self._newest(parts[1]), self.spec.key)
+        return merged.where("NOT _deleted").drop("_deleted")
+
+    def as_of(self, version: int) -> "Table":
+        """The table as it was after that write."""
+        earlier = copy(self)
+        earlier._commits = current_commits(self.spark, self.path, version)
+        return earlier
+
+    def keys_written_since(self, version: int) -> DataFrame | None:
+        """The keys of all later writes, or None if one of them replaced the whole table."""
+        later = [commit for commit in self._commits if commit.last > version]
+        if not later:
+            return empty_rows(self.spark, self.spec).select(*self.spec.key)
+        return self._scan(later).where(F.col("_version") > version).select(*self.spec.key) if later[0].first else None
 
     def create(self) -> None:
         """Write the initial rows if the table is missing."""
         if not self.exists:
-            self.replace(self._snapshot())
+            self.replace(self.read())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, note: str = "") -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        writer = _in_file_order(rows.select(*self.spec.columns), self.spec).write
-        version = self._commits[-1].last + 1 if self.exists else 0
-        self._commits = [write_commit(self.spark, writer, self.path, 0, version)]
+        writer = layout.writer(rows.select(*self.spec.columns), self.spec)
+        self._commits = [write_commit(self.spark, writer, self.path, 0, self.version + 1, note)]
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, which is then one plain Parquet folder."""
         if self._commits[1:]:
-            self.replace(self.read())
+            self.replace(self.read(), self.note)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, note: str = "") -> None:
         """Insert or replace ``rows``, which have distinct keys. Other rows stay."""
         if self.exists:
-            self._write_changes(rows.withColumn("_deleted", F.lit(False)))
+            self._write_changes(rows.withColumn("_deleted", F.lit(False)), note)
         else:
-            self.replace(rows if self._initial is None else upsert_rows(self._initial, rows, self.spec.key))
-
-    def last_written(self) -> DataFrame:
-        """The rows of the latest upsert, or all rows if the latest write was a snapshot."""
-        if not self._commits[1:]:
-            return self.read()
-        latest = self._changes(self._commits[-1:]).where(F.col("_version") == self._commits[-1].last)
-        return latest.where("NOT _deleted").select(*self.spec.columns)
+            self.replace(rows if self._initial is None else upsert_rows(self._initial, rows, self.spec.key), note)
 
-    def replace_matching(self, matching: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the part of the table that ``read(matching)`` returns, writing only what differs."""
+    def replace_matching(self, matching: DataFrame, rows: DataFrame, note: str = "") -> None:
+        """Put ``rows`` in place of the part that ``read(matching)`` returns, writing only what differs."""
+        if not self.exists and self._initial is None:
+            return self.replace(rows, note)
         self.create()
         key = self.spec.key
         values = F.struct(*(column for column in self.spec.columns if column not in key))
         old, new = self.read(matching).select(*key, values.alias("old")), rows.select(*key, values.alias("new"))
-        both = old.join(new, key, "full")
-        self._write_changes(both.where("NOT (old <=> new)").select(*key, "new.*", F.isnull("new").alias("_deleted")))
-
-    def _snapshot(self) -> DataFrame:
-        if self.exists:
-            return self.spark.read.schema(self.spec.schema).parquet(self._commits[0].path)
-        return empty_rows(self.spark, self.spec) if self._initial is None else self._initial
+        differing = old.join(new, key, "full").where("NOT (old <=> new)")
+        self._write_changes(differing.select(*key, "new.*", F.isnull("new").alias("_deleted")), note)
 
-    def _changes(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = f"{self.spec.schema}, _deleted BOOLEAN, _version BIGINT"
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        schema = f"{self.spec.schema}, _deleted BOOLEAN, _version BIGINT, {layout.PERIOD} INT"
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(commit.path for commit in commits)).drop("write")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("_version"))
         return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
-    def _narrow(self, parts: list[DataFrame], matching: DataFrame) -> list[DataFrame]:
-        """Keep the matching rows. If they have few values in the leading column, let the scans skip the rest."""
-        lead = self.spec.lead
-        if lead in matching.columns and not all(map(is_small, parts)):
-            values = [row[0] for row in matching.select(lead).distinct().take(MAX_PUSHED_VALUES + 1)]
-            if len(values) <= MAX_PUSHED_VALUES:
-                parts = [part.where(F.col(lead).isin(values)) for part in parts]
-                if matching.columns == [lead]:
-                    return parts
-        return [keep_matching(part, matching) for part in parts]
-
-    def _write_changes(self, changes: DataFrame) -> None:
-        version = self._commits[-1].last + 1
+    def _write_changes(self, changes: DataFrame, note: str) -> None:
+        version = self.version + 1
         span = 1
         while (version - self._commits[0].last) % (span * FOLD_EVERY) == 0:
             span *= FOLD_EVERY
@@ -142,9 +136,9 @@ class Table:
         kept = [commit for commit in self._commits if commit.last < first]
         changes = changes.select(*self.spec.columns, "_deleted", F.lit(version).cast("long").alias("_version"))
         if span > 1:
-            changes = self._newest(changes.unionByName(self._changes(self._commits[len(kept) :])))
-        writer = _in_file_order(changes, self.spec).write
-        self._commits = [*kept, write_commit(self.spark, writer, self.path, first, version)]
+            changes = self._newest(changes.unionByName(self._scan(self._commits[len(kept) :]).drop(layout.PERIOD)))
+        writer = layout.writer(changes, self.spec)
+        self._commits = [*kept, write_commit(self.spark, writer, self.path, first, version, note)]
 
 
 class WeeklyTable:

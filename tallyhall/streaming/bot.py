@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall import schemas
-from tallyhall.operators.averages import average_leaderboard
+from tallyhall.operators.averages import place_by_average, player_sums
 from tallyhall.operators.messages import digest_results
 from tallyhall.operators.reports import board_lines, board_pages, with_board_line
 from tallyhall.schemas import MESSAGE, PLAYER_DAY, TableSpec
 from tallyhall.scratch import materialize
+from tallyhall.sources.derived import DerivedTable, RunningSums
 from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace
-from tallyhall.streaming.runner import DerivedTable, Feed, RunningJob, start_job
+from tallyhall.streaming.runner import Feed, RunningJob, start_job
 
 
 def start_score_capture(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
@@ -24,29 +25,29 @@ def start_score_capture(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
 def start_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Capture scores, and after each batch publish the board of every league with a new result, as rows and as text."""
     scores = workspace.continued_table(schemas.LIVE_SCORES)
-    boards = _boards(workspace, schemas.LIVE_BOARDS, scores)
+    sums, boards = _boards(workspace, scores, schemas.LIVE_SUMS, schemas.LIVE_BOARDS)
     texts = DerivedTable(
         workspace.table(schemas.LIVE_BOARD_TEXTS),
-        [boards],
+        [boards.table],
         lambda rows: board_pages(board_lines(rows, workspace.rules)),
     )
-    return replace(_start_bot(workspace, feed, schemas.SEEN_BY_LEADERBOARD, scores, [boards, texts]), read=boards.read)
+    job = _start_bot(workspace, feed, schemas.SEEN_BY_LEADERBOARD, scores, [sums, boards, texts])
+    return replace(job, read=boards.read)
 
 
 def start_legacy_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """The bot under its earlier rules: it starts empty, takes only plain numbers and compares bodies untrimmed."""
     workspace = replace(workspace, rules=replace(workspace.rules, grouped_numbers=False))
     scores = workspace.table(schemas.LEGACY_SCORES)
-    boards = _boards(workspace, schemas.LEGACY_BOARDS, scores)
-    return _start_bot(workspace, feed, schemas.SEEN_BY_LEGACY, scores, [boards], trim_bodies=False)
+    published = _boards(workspace, scores, schemas.LEGACY_SUMS, schemas.LEGACY_BOARDS)
+    return _start_bot(workspace, feed, schemas.SEEN_BY_LEGACY, scores, published, trim_bodies=False)
 
 
-def _boards(workspace: Workspace, spec: TableSpec, scores: Table) -> DerivedTable:
-    return DerivedTable(
-        workspace.table(spec),
-        [scores],
-        lambda rows: with_board_line(average_leaderboard(rows, workspace.rules)),
-    )
+def _boards(workspace: Workspace, scores: Table, sums_spec: TableSpec, boards_spec: TableSpec) -> list[DerivedTable]:
+    """Boards are placed from each player's running sum and count, so no batch reads a league's earlier days."""
+    sums = RunningSums(workspace.table(sums_spec), [scores], lambda rows: player_sums(rows, workspace.rules))
+    boards = workspace.table(boards_spec)
+    return [sums, DerivedTable(boards, [sums.table], lambda rows: with_board_line(place_by_average(rows)))]
 
 
 def _start_bot(
@@ -68,15 +69,12 @@ def _start_bot(
         if seen.exists:
             arrivals = materialize(arrivals, workspace.spark)
         messages = materialize(_merge_copies(seen.read(matching=arrivals.select(*PLAYER_DAY)), arrivals))
-        news = messages.where("is_news")
         scores.upsert(_changed_winners(messages))
-        for table in published:
-            table.refresh(news.select("league_id"))
         # Written last: until it is, a replay of this batch finds the same messages to be news.
-        seen.upsert(news)
+        seen.upsert(messages.where("is_news"))
 
     stream = digest_results(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules, trim_bodies=trim_bodies)
-    return start_job(stream, workspace, memory.name, feed, capture, [scores, *published])
+    return start_job(stream, workspace, memory.name, feed, capture, [seen, scores], published)
 
 
 def _merge_copies(seen: DataFrame, arrivals: DataFrame) -> DataFrame:

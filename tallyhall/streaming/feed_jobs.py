@@ -1,12 +1,19 @@
 """Jobs that record and monitor the live feed itself."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import functions as F
 
 from tallyhall import schemas
-from tallyhall.operators.feed_stats import hourly_activity, result_bursts, result_slots
+from tallyhall.functions.periods import period_start
+from tallyhall.operators.feed_stats import BURST_GAP, hourly_activity, result_bursts, result_slots
 from tallyhall.operators.messages import first_arrivals, game_messages, message_results
+from tallyhall.schemas import LEAGUE
+from tallyhall.scratch import materialize
+from tallyhall.sources.derived import Change, DerivedTable
+from tallyhall.sources.layout import SINCE
 from tallyhall.sources.workspace import Workspace
-from tallyhall.streaming.runner import DerivedTable, Feed, RunningJob, start_job, start_query
+from tallyhall.streaming.runner import Feed, RunningJob, start_job, start_query
 
 
 def start_submission_log(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
@@ -38,11 +45,17 @@ def start_result_bursts(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
     every burst again in every batch.
     """
     slots = workspace.table(schemas.RESULT_SLOTS)
-    bursts = DerivedTable(workspace.table(schemas.RESULT_BURSTS), [slots], result_bursts)
+    bursts = _Bursts(workspace.table(schemas.RESULT_BURSTS), [slots], result_bursts)
+    stream = result_slots(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules)
+    return start_job(stream, workspace, "result_bursts", feed, slots.upsert, [slots], [bursts])
 
-    def update(changed: DataFrame) -> None:
-        slots.upsert(changed)
-        bursts.refresh(slots.last_written().select("league_id"))
 
-    stream = result_slots(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules)
-    return start_job(stream, workspace, "result_bursts", feed, update, [slots, bursts])
+class _Bursts(DerivedTable):
+    """Recomputes a league from the first burst that its earliest changed slot can reach."""
+
+    def update(self, changes: Sequence[Change], note: str) -> None:
+        (slots,) = changes
+        reach = materialize(slots.keys.groupBy(*LEAGUE).agg((F.min("slot") - BURST_GAP).alias(SINCE)))
+        reached = self.table.read(reach).select(*LEAGUE, period_start(F.col("first_at"), BURST_GAP).alias("slot"))
+        starts = materialize(reached.unionByName(slots.keys).groupBy(*LEAGUE).agg(F.min("slot").alias(SINCE)))
+        self.table.replace_matching(reach, self.compute(slots.after.read(starts)), note)

@@ -1,7 +1,7 @@
-"""Jobs that keep scores, standings and reminders current as exports, corrections and results arrive.
+"""Jobs that keep scores, standings and reminders current as exports, corrections and results arrive."""
 
-The calendar's files are listed when a job starts, so restart the job after extending the calendar.
-"""
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,34 +9,48 @@ from pyspark.sql import functions as F
 from tallyhall import schemas
 from tallyhall.functions.results import token_score
 from tallyhall.operators.chat import extract_submissions
-from tallyhall.operators.feed_stats import pending_players
-from tallyhall.operators.merging import earliest_scores, last_writes
+from tallyhall.operators.feed_stats import pending_players, recent_players
+from tallyhall.operators.merging import earliest_scores, first_writes, last_writes
 from tallyhall.operators.messages import message_results
-from tallyhall.operators.missed_days import card_days, charged_weekly_scores, score_cards
-from tallyhall.operators.standings import accumulate, player_totals, rank_weeks
-from tallyhall.operators.validation import accepted, check_corrections, check_submissions, in_calendar, rejected
-from tallyhall.schemas import PLAYER, PLAYER_DAY
+from tallyhall.operators.missed_days import card_days, score_cards
+from tallyhall.operators.validation import (
+    accepted,
+    check_submissions,
+    check_whole_exports,
+    rejected,
+    well_formed_corrections,
+)
+from tallyhall.plans.totals import player_totals_table
+from tallyhall.schemas import LEAGUE, PLAYER, TableSpec
 from tallyhall.scratch import materialize
+from tallyhall.sources.derived import DerivedTable
 from tallyhall.sources.export_files import locate_lines, number_lines
+from tallyhall.sources.layout import SINCE
+from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace
-from tallyhall.streaming.runner import DerivedTable, Feed, RunningJob, start_job
+from tallyhall.streaming.holding import improvements, start_calendar_job
+from tallyhall.streaming.live_standings import live_standings
+from tallyhall.streaming.runner import Feed, RunningJob, start_job
 
 
 def start_export_import(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
-    """Merge chat exports into ``imported_scores`` as they are uploaded. No export may be spread over two batches.
+    """Merge chat exports into ``imported_scores`` as they are uploaded.
 
-    Each score remembers its ``export_id``, so an older export that arrives late still wins over a newer one.
+    Each score remembers its ``export_id``, so an older export that arrives late still wins over a newer one. An export
+    must come whole, in one batch. Results that come without its first line go to quarantine.
     """
     scores, quarantine = workspace.table(schemas.IMPORTED_SCORES), workspace.table(schemas.QUARANTINED_RESULTS)
     as_text = feed.format == "text"
 
     def merge(batch: DataFrame) -> None:
-        submissions = extract_submissions(number_lines(batch) if as_text else batch, workspace.rules)
-        checked = materialize(check_submissions(submissions, workspace.read(schemas.PUZZLES)), workspace.spark)
+        lines = number_lines(batch) if as_text else batch
+        checked = check_submissions(extract_submissions(lines, workspace.rules), workspace.read(schemas.PUZZLES))
+        checked = materialize(check_whole_exports(checked, lines), workspace.spark)
         quarantine.upsert(rejected(checked))
         cards = materialize(score_cards(accepted(checked), workspace.rules))
+        stored = scores.read(cards.groupBy(*LEAGUE).agg(F.min("span_start").alias(SINCE)))
         days = card_days(cards, workspace.rules).withColumn("in_batch", F.lit(True))
-        offers = days.unionByName(scores.read(matching=cards.select(*PLAYER)), allowMissingColumns=True)
+        offers = days.unionByName(stored, allowMissingColumns=True)
         merged = earliest_scores(offers, "export_id", F.max("in_batch").alias("in_batch"))
         scores.upsert(merged.where("in_batch").withColumnRenamed("won_at", "export_id"))
 
@@ -48,18 +62,33 @@ def start_export_import(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
 
 
 def start_score_corrections(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
-    """Write corrections over the daily score table as they arrive, and keep each player's all-time total."""
-    scores, applied = workspace.continued_table(schemas.STORED_SCORES), workspace.table(schemas.APPLIED_CORRECTIONS)
-    totals = DerivedTable(workspace.table(schemas.PLAYER_TOTALS), [scores, applied], _corrected_totals)
+    """Write corrections over the daily score table as they arrive, and keep each player's all-time total.
 
-    def update(changed: DataFrame) -> None:
-        applied.upsert(changed)
-        scores.upsert(applied.last_written())
-        totals.refresh(applied.last_written().select(*PLAYER))
+    Batch jobs may write the same table meanwhile. A correction is applied once, so a repeat does not undo their work.
+    """
+    totals = player_totals_table(workspace)
+    scores, applied = totals.sources
+
+    def apply(corrections: DataFrame) -> None:
+        news = improvements(applied, corrections, last_writes)
+        scores.upsert(news)
+        applied.upsert(news)
+
+    stream = well_formed_corrections(feed.open(workspace, schemas.SCORE_CORRECTIONS), workspace.rules)
+    held = schemas.HELD_CORRECTIONS
+    return start_calendar_job(stream, workspace, feed, held, last_writes, apply, [scores, applied], [totals])
+
+
+def start_held_results(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
+    """Keep each player's first result for every puzzle: ``counted`` once the calendar knows it, ``held`` until then."""
+    job = _start_first_results(workspace, feed, schemas.HELD_RESULTS, workspace.table(schemas.COUNTED_RESULTS))
+    held, counted = job.tables
+
+    def read() -> DataFrame:
+        waiting = held.read().withColumn("status", F.lit("held"))
+        return counted.read().withColumn("status", F.lit("counted")).unionByName(waiting)
 
-    corrections = feed.open(workspace, schemas.SCORE_CORRECTIONS)
-    stream = last_writes(accepted(check_corrections(corrections, workspace.read(schemas.PUZZLES), workspace.rules)))
-    return start_job(stream, workspace, "score_corrections", feed, update, [scores, applied, totals])
+    return replace(job, read=read)
 
 
 def start_weekly_standings(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
@@ -67,41 +96,38 @@ def start_weekly_standings(workspace: Workspace, feed: Feed = Feed()) -> Running
 
     Only played days are stored. Penalties are worked out on each refresh, so a late result takes its penalty back.
     """
-    rules = workspace.rules
     results = workspace.table(schemas.FIRST_RESULTS)
-    standings = DerivedTable(
-        workspace.table(schemas.LIVE_STANDINGS),
-        [results],
-        lambda rows: accumulate(rank_weeks(charged_weekly_scores(rows, rules))),
-    )
+    standings = live_standings(workspace.table(schemas.LIVE_STANDINGS), results, workspace.rules)
+    return _start_first_results(workspace, feed, schemas.HELD_FOR_STANDINGS, results, [standings])
 
-    def update(changed: DataFrame) -> None:
-        results.upsert(changed)
-        standings.refresh(results.last_written().select("league_id"))
 
-    first_score = F.min_by(token_score(F.col("token"), rules), "seq").alias("score")
-    stream = _known_results(workspace, feed).groupBy(*PLAYER_DAY).agg(first_score)
-    return start_job(stream, workspace, "weekly_standings", feed, update, [results, standings])
+def start_pending_players(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
+    """Keep the list of recent players who have not yet posted their league's newest puzzle.
 
+    Players who fell silent are forgotten. Should they come back, their new result is all that matters.
+    """
+    recent = workspace.table(schemas.RECENT_PLAYERS)
+    pending = DerivedTable(workspace.table(schemas.PENDING_PLAYERS), [recent], pending_players)
 
-def start_pending_players(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
-    """Keep the list of recent players who have not yet posted their league's newest puzzle."""
-    last_puzzles = workspace.table(schemas.LAST_PUZZLES)
-    pending = DerivedTable(workspace.table(schemas.PENDING_PLAYERS), [last_puzzles], pending_players)
+    def take(results: DataFrame) -> None:
+        leagues = results.select(*LEAGUE)
+        known = recent.read(leagues).selectExpr(*PLAYER, "last_puzzle AS puzzle")
+        recent.replace_matching(leagues, recent_players(known.union(results.select(*known.columns))))
 
-    def update(changed: DataFrame) -> None:
-        last_puzzles.upsert(changed)
-        pending.refresh(last_puzzles.last_written().select("league_id"))
+    stream, held = _scored_results(workspace, feed), schemas.HELD_FOR_REMINDERS
+    return start_calendar_job(stream, workspace, feed, held, first_writes, take, [recent], [pending])
 
-    stream = _known_results(workspace, feed).groupBy(*PLAYER).agg(F.max("puzzle").alias("last_puzzle"))
-    return start_job(stream, workspace, "pending_players", feed, update, [last_puzzles, pending])
 
+def _start_first_results(
+    workspace: Workspace, feed: Feed, held: TableSpec, results: Table, derived: Sequence[DerivedTable] = ()
+) -> RunningJob:
+    def take(arrivals: DataFrame) -> None:
+        results.upsert(improvements(results, arrivals, first_writes))
 
-def _known_results(workspace: Workspace, feed: Feed) -> DataFrame:
-    results = message_results(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules)
-    return in_calendar(results, workspace.read(schemas.PUZZLES))
+    stream = _scored_results(workspace, feed)
+    return start_calendar_job(stream, workspace, feed, held, first_writes, take, [results], derived)
 
 
-def _corrected_totals(scores: DataFrame, applied: DataFrame) -> DataFrame:
-    counts = applied.groupBy(*PLAYER).agg(F.count("*").alias("corrected_days"))
-    return player_totals(scores).join(counts, PLAYER, "left").fillna(0, ["corrected_days"])
+def _scored_results(workspace: Workspace, feed: Feed) -> DataFrame:
+    results = message_results(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules)
+    return results.withColumn("score", token_score(F.col("token"), workspace.rules))

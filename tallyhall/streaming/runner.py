@@ -15,6 +15,8 @@ from tallyhall.schemas import TableSpec
 from tallyhall.scratch import scratch_scope
 from tallyhall.sizing import PARTITIONS_SETTING, fixed_partitions
 from tallyhall.sources import folders
+from tallyhall.sources.commits import retrying
+from tallyhall.sources.derived import DerivedTable
 from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace, input_path
 
@@ -41,6 +43,7 @@ class Feed:
         drain: Take what is there and stop, instead of polling.
         poll_seconds: The time between polls.
         files_per_batch: The most files that one batch takes.
+        calendar: The folder in which calendar days arrive, for jobs that need them. By default the input table.
     """
 
     folder: str | None = None
@@ -48,6 +51,7 @@ class Feed:
     drain: bool = False
     poll_seconds: int = 5
     files_per_batch: int | None = None
+    calendar: str | None = None
 
     def __post_init__(self) -> None:
         if self.folder is None and self.format != "parquet":
@@ -68,51 +72,23 @@ class Feed:
         return self.reader(workspace.spark).schema(spec.schema).load(path)
 
 
-class DerivedTable:
-    """A table computed from others and refreshed only for the leagues or players that a batch touched.
-
-    ``compute`` gets the rows of ``sources`` in order. What it returns for one league or player must not depend on
-    the rows of another.
-    """
-
-    def __init__(self, table: Table, sources: Sequence["Table | DerivedTable"], compute: Callable[..., DataFrame]):
-        self._table = table
-        self._sources = sources
-        self._compute = compute
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The stored rows, as ``Table.read`` gives them."""
-        return self._table.read(matching)
-
-    def create(self) -> None:
-        """Compute the whole table if it is missing."""
-        if not self._table.exists:
-            self._table.replace(self._rows(None))
-
-    def refresh(self, touched: DataFrame) -> None:
-        """Bring the rows that match ``touched`` up to date."""
-        if self._table.exists:
-            self._table.replace_matching(touched, self._rows(touched))
-        else:
-            self.create()
-
-    def _rows(self, matching: DataFrame | None) -> DataFrame:
-        return self._compute(*(source.read(matching) for source in self._sources))
-
-
 @dataclass(frozen=True)
 class RunningJob:
     """A started job. ``query`` is Spark's handle for watching or stopping it; ``read`` gives its main table."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
-    tables: Sequence[Table | DerivedTable] = ()
+    tables: Sequence[Table] = ()
+    derived: Sequence[DerivedTable] = ()
 
     def finish(self) -> DataFrame:
         """Wait until the feed is drained or the query is stopped, and return the main table."""
         self.query.awaitTermination()
         for table in self.tables:
+            table.catch_up()
             table.create()
+        for follower in self.derived:
+            follower.refresh()
         return self.read()
 
 
@@ -131,20 +107,28 @@ def start_job(
     name: str,
     feed: Feed,
     handle: Callable[[DataFrame], None],
-    tables: Sequence[Table | DerivedTable],
+    tables: Sequence[Table],
+    derived: Sequence[DerivedTable] = (),
 ) -> RunningJob:
-    """Call ``handle`` with the new or changed rows of each batch. The last of ``tables`` is the main one.
+    """Let ``handle`` write the rows of each batch to ``tables``, then refresh ``derived``. The last is the main one.
 
-    Every pass over a batch computes it again, state included. So ``handle`` should write it once and go on from what
-    it wrote.
+    Every pass over a batch computes it again, state included, so ``handle`` should write it once and go on from there.
+    If another job gets its write in first, the batch is handled again on top of that.
     """
 
-    def run_batch(batch: DataFrame, _batch_id: int) -> None:
+    def attempt(batch: DataFrame) -> None:
+        for table in tables:
+            table.catch_up()
         with scratch_scope(workspace.spark):
             handle(batch)
 
+    def run_batch(batch: DataFrame, _batch_id: int) -> None:
+        retrying(lambda: attempt(batch))
+        for follower in derived:
+            follower.refresh()
+
     query = start_query(stream.writeStream.outputMode("update").foreachBatch(run_batch), workspace, name, feed)
-    return RunningJob(query, tables[-1].read, tables)
+    return RunningJob(query, [*tables, *derived][-1].read, tables, derived)
 
 
 @contextmanager

@@ -116,11 +116,10 @@ def stopping_at_write(number):
     """Let that many table writes through, then stop during the next: its files are there, but not its marker."""
     writes, write_commit = itertools.count(), stored_tables.write_commit
 
-    def write_or_stop(spark, writer, table_path, first, last):
+    def write_or_stop(spark, writer, table_path, first, last, note=""):
         if next(writes) < number:
-            return write_commit(spark, writer, table_path, first, last)
-        unfinished = f"{table_path}/v{first:08d}-{last:08d}-{number:08x}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+            return write_commit(spark, writer, table_path, first, last, note)
+        writer.parquet(f"{table_path}/write=v{first}-{last}-{number:08x}-{note}")
         raise Stopped
 
     with mock.patch.object(stored_tables, "write_commit", write_or_stop):

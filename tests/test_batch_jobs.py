@@ -5,9 +5,19 @@ import itertools
 import pytest
 
 from tallyhall import Workspace, schemas
-from tallyhall.plans import publishing, tally, upkeep
-from tallyhall.queries import exports_sql, scores_sql
-from tests.support import Stopped, assert_matches_sql, calendar, export, rows_of, stopping_at_write, write_inputs
+from tallyhall.plans import compaction, publishing, tally, upkeep
+from tallyhall.queries import exports_sql, scores_sql, standings_sql
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    calendar,
+    export,
+    rows_of,
+    run_sql,
+    stopping_at_write,
+    tuples,
+    write_inputs,
+)
 
 FIRST_EXPORT = [
     "7/24/26, 9:05 AM - Ann: Riddle 1,861 3/6",
@@ -53,19 +63,37 @@ def test_two_imports_from_rows_and_from_files(spark, tmp_path):
     ]
 
 
-def test_a_tally_stopped_at_each_write_in_turn_ends_with_the_same_tables(workspace):
-    for write in itertools.count():
-        try:
-            with stopping_at_write(write):
-                outcome = tally.tally_exports(workspace)
-            break
-        except Stopped:
-            continue
-    assert write == 4
+@pytest.mark.parametrize("write", range(4))
+def test_a_tally_stopped_at_any_write_ends_with_the_same_tables(workspace, write):
+    with stopping_at_write(write), pytest.raises(Stopped):
+        tally.tally_exports(workspace)
+    outcome = tally.tally_exports(workspace)
     assert_matches_sql(outcome.imported.scores, workspace.input_dir, exports_sql.IMPORT_EXPORTS)
+    assert_matches_sql(outcome.imported.counts, workspace.input_dir, exports_sql.IMPORT_COUNTS)
     assert_matches_sql(outcome.standings, workspace.input_dir, exports_sql.TALLY_EXPORTS)
     assert_matches_sql(outcome.imported.quarantined, workspace.input_dir, exports_sql.QUARANTINED_RESULTS)
-    assert rows_of(tally.tally_exports(workspace).standings) == rows_of(outcome.standings)
+
+
+def test_an_unchanged_tally_writes_no_rows_and_keeps_its_counts(workspace):
+    first, second = tally.tally_exports(workspace), tally.tally_exports(workspace)
+    assert rows_of(second.standings) == rows_of(first.standings)
+    assert rows_of(second.imported.counts) == rows_of(first.imported.counts)
+    for spec in (schemas.STORED_SCORES, schemas.STORED_STANDINGS):
+        assert workspace.table(spec).keys_written_since(0).isEmpty()
+
+
+def test_compacting_leaves_one_copy_and_can_be_stopped_and_repeated(workspace):
+    for job in (tally.rebuild_standings, upkeep.apply_corrections, upkeep.apply_corrections, tally.rebuild_standings):
+        job(workspace)
+    with stopping_at_write(1), pytest.raises(Stopped):
+        compaction.compact_league_tables(workspace)
+    report = rows_of(compaction.compact_league_tables(workspace).drop("kept_rows"))
+    sql = f"SELECT * EXCLUDE (kept_rows) FROM ({standings_sql.COMPACT_LEAGUE_TABLES})"
+    assert report == sorted(tuples(run_sql(workspace.input_dir, sql)))
+    version = workspace.table(schemas.STORED_SCORES).version
+    again = compaction.compact_league_tables(workspace)
+    assert again.where("table_name = 'scores' AND kept_rows != current_rows").isEmpty()
+    assert workspace.table(schemas.STORED_SCORES).version == version
 
 
 def test_import_counts_equal_a_replay(workspace):

@@ -4,6 +4,7 @@ The messy tables are treated as large, so they go through the code for crowded g
 their time being planned, so several run at once, each in a session of its own.
 """
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
@@ -23,8 +24,8 @@ CASES = [(tables, name) for tables in ("sample", "messy") for name in SQL] + [("
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, messy_dir, empty_dir):
-    folders = {"sample": f"{data_root}/sf0.01", "messy": messy_dir, "empty": empty_dir}
+def comparisons(request, spark, messy_dir, empty_dir):
+    folders = {"sample": f"{os.environ.get('TEST_DATA_DIR')}/sf0.01", "messy": messy_dir, "empty": empty_dir}
 
     def compare(tables, name):
         session = spark.newSession()
@@ -42,7 +43,9 @@ def comparisons(request, spark, data_root, messy_dir, empty_dir):
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
-def test_query_matches_its_sql(comparisons, tables, name):
+def test_query_matches_its_sql(request, comparisons, tables, name):
+    if tables == "sample":
+        request.getfixturevalue("data_root")
     comparisons[tables, name].result()
 
 

@@ -1,6 +1,7 @@
 """Stored tables against a dict, their behaviour when a write fails, and the scratch folder."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhall import scratch
 from tallyhall.schemas import STORED_SCORES, WEEKLY_SCORES, TableSpec
-from tallyhall.sources import folders, tables
+from tallyhall.sources import commits, folders, layout, tables
 from tallyhall.sources.commits import ConcurrentWriteError, current_commits, superseded_folders
 from tallyhall.sources.tables import Table, WeeklyTable
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 
 def scores(spark, rows):
@@ -31,19 +32,21 @@ def test_a_table_follows_a_dict_through_upserts_deletes_and_folds(spark, tmp_pat
         new = {(league, rng.choice(["Ann", "Ben"]), rng.randrange(3)): rng.choice([None, 3]) for _ in range(step % 4)}
         rows = scores(spark, [(*key, score) for key, score in new.items()])
         if step % 3:
+            before = rows_of(table.read())
             table.upsert(rows)
-            assert rows_of(table.last_written()) == rows_of(rows)
+            assert rows_of(table.keys_written_since(table.version - 1)) == sorted(new)
+            assert rows_of(table.as_of(table.version - 1).read()) == before
         else:
             table.replace_matching(frame(spark, "league_id BIGINT", [(league,)]), rows)
             model = {key: score for key, score in model.items() if key[0] != league}
         model |= new
         assert rows_of(table.read()) == [(*key, model[key]) for key in sorted(model)]
-    commits = current_commits(spark, str(tmp_path))
-    assert [(commit.first, commit.last) for commit in commits] == [(0, 0), (1, 8), (9, 12)]
+    current = current_commits(spark, str(tmp_path))
+    assert [(commit.first, commit.last) for commit in current] == [(0, 0), (1, 8), (9, 12)]
 
     table.compact()
     (snapshot,) = current_commits(spark, str(tmp_path))
-    assert rows_of(spark.read.parquet(snapshot.path)) == [(*key, model[key]) for key in sorted(model)]
+    assert rows_of(spark.read.parquet(snapshot.path).drop("period")) == [(*key, model[key]) for key in sorted(model)]
     assert len(superseded_folders(spark, str(tmp_path))) == 13
 
 
@@ -66,6 +69,51 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert rows_of(Table(spark, str(tmp_path), STORED_SCORES).read()) == [(1, "Ann", 1, 3)]
 
 
+def test_of_two_writers_that_finish_together_one_wins_and_one_is_told(spark, tmp_path, monkeypatch):
+    one, other = (Table(spark, str(tmp_path), STORED_SCORES) for _ in range(2))
+    rename = folders.rename
+
+    def let_the_other_in_first(*paths):
+        monkeypatch.setattr(folders, "rename", rename)
+        other.upsert(scores(spark, [(1, "Ben", 1, 4)]))
+        rename(*paths)
+
+    monkeypatch.setattr(folders, "rename", let_the_other_in_first)
+    with pytest.raises(ConcurrentWriteError):
+        one.upsert(scores(spark, [(1, "Ann", 1, 3)]))
+    assert rows_of(Table(spark, str(tmp_path), STORED_SCORES).read()) == [(1, "Ben", 1, 4)]
+    one.catch_up()
+    one.upsert(scores(spark, [(1, "Ann", 1, 3)]))
+    assert rows_of(one.read()) == [(1, "Ann", 1, 3), (1, "Ben", 1, 4)]
+
+
+def test_a_version_claimed_twice_cannot_be_read(spark, tmp_path):
+    Table(spark, str(tmp_path), STORED_SCORES).create()
+    (tmp_path / "_versions" / "0" / "write=v0-0-00000000-").touch()
+    with pytest.raises(RuntimeError, match="2 folders"):
+        Table(spark, str(tmp_path), STORED_SCORES)
+
+
+def test_only_this_runs_superseded_folders_are_removed(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), STORED_SCORES)
+    table.upsert(scores(spark, [(1, "Ann", 1, 3)]))
+    (of_an_earlier_run,) = current_commits(spark, str(tmp_path))
+    monkeypatch.setattr(commits, "_written_in_this_run", set())
+    table.upsert(scores(spark, [(1, "Ann", 1, 4)]))
+    table.compact()
+    assert commits.remove_superseded(spark, str(tmp_path)) == [of_an_earlier_run.path]
+    assert len(list(tmp_path.glob("write=*"))) == 2
+    assert rows_of(Table(spark, str(tmp_path), STORED_SCORES).read()) == [(1, "Ann", 1, 4)]
+
+
+def test_a_keyed_read_prunes_periods_and_pushes_leagues_down(spark, tmp_path, split_groups):
+    table = Table(spark, str(tmp_path), STORED_SCORES)
+    table.upsert(scores(spark, [(league, "Ann", puzzle, 3) for league in (1, 2) for puzzle in (1, 40, 80)]))
+    plan = final_plan(table.read(frame(spark, "league_id BIGINT, puzzle BIGINT", [(2, 40)])))
+    assert re.search(r"PartitionFilters: \[[^]]*period#\d+ = 1\)", plan)
+    assert "EqualTo(league_id,2)" in plan
+
+
 def test_null_keys_equal_each_other(spark, tmp_path):
     spec = TableSpec("notes", "league_id BIGINT, title STRING, size BIGINT", ["league_id", "title"])
     table = Table(spark, str(tmp_path), spec)
@@ -76,7 +124,7 @@ def test_null_keys_equal_each_other(spark, tmp_path):
 
 @pytest.mark.parametrize("pushed_values", [1, 1000])
 def test_reading_matching_rows(spark, tmp_path, any_size, monkeypatch, pushed_values):
-    monkeypatch.setattr(tables, "MAX_PUSHED_VALUES", pushed_values)
+    monkeypatch.setattr(layout, "MAX_PUSHED_VALUES", pushed_values)
     table = Table(spark, str(tmp_path), STORED_SCORES)
     table.upsert(scores(spark, [(league, "Ann", puzzle, 3) for league in (1, 2) for puzzle in (1, 2, 3)]))
     table.upsert(scores(spark, [(1, "Ann", 1, 5), (1, "Ann", 3, 5)]))

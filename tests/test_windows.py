@@ -70,7 +70,7 @@ def test_keep_matching(spark, any_size, teams):
 
 
 def test_results_hold_with_more_crowded_groups_than_are_named(spark, split_groups, monkeypatch):
-    monkeypatch.setattr(sizing, "MAX_CROWDED_GROUPS", 1)
+    monkeypatch.setattr(sizing, "MAX_NAMED_GROUPS", 1)
     numbered = windows.number_rows(frame(spark, SCHEMA, ROWS), ["team"], ["position"], "place")
     assert rows_of(numbered) == sorted((*row, sum(other[1] <= row[1] for other in mates(row))) for row in ROWS)
 
@@ -101,11 +101,26 @@ def lopsided(spark):
     ],
     ids=["number_rows", "count_rivals", "with_totals", "carry_forward"],
 )
-def test_no_task_gets_most_of_a_huge_group(lopsided, step):
+@pytest.mark.parametrize("named_groups", [0, 1000])
+def test_no_task_gets_most_of_a_huge_group(lopsided, monkeypatch, step, named_groups):
+    monkeypatch.setattr(sizing, "MAX_NAMED_GROUPS", named_groups)
     placed = step(lopsided).withColumn("task", F.spark_partition_id()).toPandas()
     assert placed[placed.team == 0].task.value_counts().max() < 15_000 * 0.4
 
 
+def test_a_chain_of_steps_looks_for_crowded_leagues_once(lopsided, monkeypatch):
+    def chain(rows):
+        placed = windows.number_rows(rows, ["league_id", "value"], ["position"], "place")
+        return windows.with_totals(placed, ["league_id"], last=(F.max, "place"))
+
+    rows, searches = lopsided.withColumnRenamed("team", "league_id"), []
+    step_by_step = rows_of(chain(rows))
+    find = windows.find_crowded_groups
+    monkeypatch.setattr(windows, "find_crowded_groups", lambda *given: searches.append(given) or find(*given))
+    assert rows_of(windows.per_league(rows, chain)) == step_by_step
+    assert len(searches) == 1
+
+
 def test_carry_forward_reads_its_input_once(lopsided):
     assert "ReusedExchange" in final_plan(windows.carry_forward(lopsided, ["team"], "position", ["value"]))
 
