@@ -1,16 +1,17 @@
 """Finding one person behind two names in a league.
 
-A rename is a handover: one name posts for the last time, and a few days later another posts for the first time.
-Three kinds of evidence say how likely the two are the same person:
+A rename is a handover: one name posts for the last time, and another for the first time, usually the next day.
+Any gap or overlap is considered, but counts less the longer it is. Three kinds of evidence say how likely the two are
+the same person:
 
 * ``name``: the names have the same letters and digits, apart from case, accents and symbols;
 * ``habits``: both post at about the same hour, with the same number format, hard-mode star and tile colours.
   The rarer these habits are, the more it counts;
 * ``timing``: habits cannot be compared, as when one of the names is known from the score table only.
 
-Names are never paired up. A leaving name is filed under its clues and the days after it left, each such slot is
-reduced to its likeliest name and its total weight, and a new name looks up its own few slots. How often a silent name
-was renamed at all is learned from the data, separately for phone numbers.
+Names are never paired up. Leaving names are filed under their clues. Each such slot keeps, for every day, only its
+likeliest name and its total weight, and a new name looks up its own few slots. How often a silent name was renamed at
+all is learned from the data, separately for phone numbers.
 """
 
 import math
@@ -24,7 +25,7 @@ from tallyhall.functions.results import is_solved
 from tallyhall.functions.tiles import RIGHT, WRONG
 from tallyhall.operators.chat import submissions_with_tiles
 from tallyhall.operators.validation import in_calendar
-from tallyhall.operators.windows import with_totals
+from tallyhall.operators.windows import per_league, with_totals
 from tallyhall.rules import DAYS_PER_WEEK, STANDARD, UNKNOWN_PLAYER, Rules
 from tallyhall.schemas import LEAGUE, PLAYER, PLAYER_DAY
 from tallyhall.scratch import materialize
@@ -35,6 +36,9 @@ HOURS_PER_DAY = 24
 HOUR_SHIFT_CHANCE = {-2: 0.05, -1: 0.22, 0: 0.45, 1: 0.22, 2: 0.05}
 # The chance that a regular player is back on the next day. It falls with the square of the gap.
 NEXT_DAY_CHANCE = 0.6
+# The chance that both names post for the same puzzle, and what is left of it with each further day of overlap.
+SAME_DAY_CHANCE = 0.1
+OVERLAP_DECAY = 0.5
 # The odds that a handover between two names with the same letters is a rename.
 SAME_LETTERS_ODDS = 1000.0
 # Up to this many days off say little. A name that is first or last seen so close to an end of its league's span has
@@ -43,14 +47,12 @@ USUAL_BREAK = 3
 # The shares of renames among silent names that the fit tries.
 RENAME_SHARES = [0.001, 0.003, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9]
 
-_SLOT = ["league_id", "evidence", "clue", "first_new_puzzle"]
+_SLOT = ["league_id", "evidence", "clue"]
 _LEAVER = ["league_id", "old_name"]
 _KIND = ["is_phone", "is_long_silent"]
 
 
-def detect_renames(
-    lines: DataFrame, scores: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD, max_gap: int = 14
-) -> DataFrame:
+def detect_renames(lines: DataFrame, scores: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The handovers that are more likely renames than not, which leaves at most one from and one to each name.
 
     Columns: ``league_id, old_name, new_name, last_old_puzzle, first_new_puzzle, evidence, confidence``. The
@@ -63,20 +65,24 @@ def detect_renames(
         F.col("player").rlike(PHONE_NUMBER).alias("is_phone"),
         (F.col("league_last") - F.col("last_day") > USUAL_BREAK).alias("is_long_silent"),
     )
-    handovers = materialize(_handovers(leavers, _with_rarity(names).where("first_day > league_first"), max_gap))
+    handovers = materialize(_handovers(leavers, _with_rarity(names).where("first_day > league_first")))
 
     prior = F.when(F.col("evidence") == "name", SAME_LETTERS_ODDS).otherwise(F.col("share") / (1 - F.col("share")))
     weighed = handovers.join(F.broadcast(_rename_shares(leavers, handovers)), _KIND, "left").withColumns(
         {"odds": prior * F.col("ratio"), "slot_odds": prior * F.col("slot_ratio")}
     )
-    weighed = with_totals(weighed, ["league_id", "new_name"], all_predecessors=(F.sum, "slot_odds"))
-    weighed = with_totals(weighed, _LEAVER, all_successors=(F.sum, "odds"))
+    weighed = per_league(weighed, _with_rivals)
     confidence = F.round(F.col("odds") / (1 + F.greatest("all_predecessors", "all_successors")), 6)
     return weighed.select(
         *_LEAVER, "new_name", "last_old_puzzle", "first_new_puzzle", "evidence", confidence.alias("confidence")
     ).where("confidence > 0.5")
 
 
+def _with_rivals(weighed: DataFrame) -> DataFrame:
+    weighed = with_totals(weighed, ["league_id", "new_name"], all_predecessors=(F.sum, "slot_odds"))
+    return with_totals(weighed, _LEAVER, all_successors=(F.sum, "odds"))
+
+
 def _letters(names: pd.Series) -> pd.Series:
     return names.str.normalize("NFKD").str.casefold().str.replace(r"[\W_]+", "", regex=True)
 
@@ -114,8 +120,12 @@ def _name_profiles(lines: DataFrame, scores: DataFrame, puzzles: DataFrame, rule
         )
     )
     came_late = F.col("first_day") - F.col("league_first") > USUAL_BREAK
-    names = with_totals(names, LEAGUE, league_first=(F.min, "first_day"), league_last=(F.max, "last_day"))
-    names = with_totals(names, LEAGUE, latecomers=(F.count_if, came_late), founders=(F.count_if, ~came_late))
+
+    def with_league_figures(rows: DataFrame) -> DataFrame:
+        rows = with_totals(rows, LEAGUE, league_first=(F.min, "first_day"), league_last=(F.max, "last_day"))
+        return with_totals(rows, LEAGUE, latecomers=(F.count_if, came_late), founders=(F.count_if, ~came_late))
+
+    names = per_league(names, with_league_figures, stored=False)
     # A name counts as only half an arrival in its own rate, since it may be no arrival at all.
     late_rate = (F.col("latecomers") - 0.5) / (F.col("league_last") - F.col("league_first") + DAYS_PER_WEEK)
     rate = F.when(came_late, late_rate).otherwise(F.col("founders") / (USUAL_BREAK + 1))
@@ -138,7 +148,7 @@ def _with_rarity(names: DataFrame) -> DataFrame:
     return names.join(F.broadcast(shares), ["habits", "hour"], "left")
 
 
-def _handovers(leavers: DataFrame, joiners: DataFrame, max_gap: int) -> DataFrame:
+def _handovers(leavers: DataFrame, joiners: DataFrame) -> DataFrame:
     """Each new name with the likeliest leaver of each of its slots.
 
     ``ratio`` is how much better that rename explains the new name than a chance arrival does. ``slot_ratio`` is the
@@ -155,28 +165,43 @@ def _handovers(leavers: DataFrame, joiners: DataFrame, max_gap: int) -> DataFram
         ("timing", F.lit("old habits unknown"), F.lit(1.0)),
         ("timing", F.when(lacks_habits, "new habits unknown"), F.lit(1.0)),
     )
-    gaps = F.sequence(F.lit(1), F.least(F.lit(max_gap), F.col("league_last") - F.col("last_day")))
-    weight = F.col("factor") * NEXT_DAY_CHANCE / F.pow("gap", 2)
+    # A slot has at most one entry per day of the calendar, however many names left.
     slots = (
         leavers.select("*", filed_under)
-        .withColumn("gap", F.explode(gaps))
-        .withColumns({"weight": weight, "first_new_puzzle": F.col("last_day") + F.col("gap")})
+        .groupBy(*_SLOT, *_KIND, "last_day")
+        .agg(F.max(F.struct("factor", "old_name", "first_day")).alias("best"), F.sum("factor").alias("total"))
         .groupBy(*_SLOT, *_KIND)
-        .agg(F.max(F.struct("weight", "old_name", "last_day")).alias("best"), F.sum("weight").alias("slot_weight"))
+        .agg(F.sort_array(F.collect_list(F.struct("last_day", "total", "best.*"))).alias("days"))
     )
+    arrival = F.col("first_day")
+
+    def chance(day: Column) -> Column:
+        gap = arrival - day["last_day"]
+        # The same letters speak for a rename after any absence, so for them a long gap costs no more than a week.
+        silence = F.when(F.col("evidence") == "name", F.least(gap, F.lit(DAYS_PER_WEEK))).otherwise(gap)
+        return F.when(gap > 0, NEXT_DAY_CHANCE / silence**2).otherwise(SAME_DAY_CHANCE * F.pow(OVERLAP_DECAY, -gap))
+
+    def weighed(day: Column) -> Column:
+        return F.struct((day["factor"] * chance(day)).alias("weight"), day.alias("leaver"))
+
+    earlier = F.filter("days", lambda day: (day["first_day"] < arrival) & (day["last_day"] < F.col("last_day")))
+    slot_weight = F.aggregate(earlier, F.lit(0.0), lambda total, day: total + day["total"] * chance(day))
     against_chance = F.col("factor") / F.col("arrivals_per_day")
     return (
-        joiners.select(*PLAYER, F.col("first_day").alias("first_new_puzzle"), "arrivals_per_day", looked_up)
+        joiners.select(*PLAYER, "first_day", "last_day", "arrivals_per_day", looked_up)
         # Both sides were multiplied by explodes, which Spark's size estimates miss.
         .join(slots.hint("merge"), _SLOT)
+        .withColumn("best", F.array_max(F.transform(earlier, weighed)))
+        .where("best IS NOT NULL")
         .select(
             *_SLOT,
             *_KIND,
-            "best.old_name",
+            "best.leaver.old_name",
             F.col("player").alias("new_name"),
-            F.col("best.last_day").alias("last_old_puzzle"),
+            F.col("best.leaver.last_day").alias("last_old_puzzle"),
+            arrival.alias("first_new_puzzle"),
             (F.col("best.weight") * against_chance).alias("ratio"),
-            (F.col("slot_weight") * against_chance).alias("slot_ratio"),
+            (slot_weight * against_chance).alias("slot_ratio"),
         )
     )
 

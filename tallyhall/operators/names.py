@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions.results import is_solved
 from tallyhall.functions.text import squeeze
 from tallyhall.operators.windows import with_totals
 from tallyhall.schemas import PLAYER
@@ -53,11 +54,19 @@ def current_names(renames: DataFrame) -> DataFrame:
 def unite_histories(scores: DataFrame, renames: DataFrame) -> DataFrame:
     """The daily scores with every player under their current name.
 
-    Where both names have a row for a day the lower score counts, which drops the penalties charged to the idle name.
+    A rename hands over on its ``first_new_puzzle``. Where several of a player's names have a row for a day, that of the
+    name then in use counts, also if it is pending. That drops the penalties charged to the idle names. Only a solved
+    puzzle comes before it, such as one posted late under the old name.
     """
     current = current_names(renames).withColumnRenamed("old_name", "player")
+    taken_up = renames.selectExpr("league_id", "new_name AS player", "first_new_puzzle AS used_from")
+    given_up = renames.selectExpr("league_id", "old_name AS player", "first_new_puzzle AS idle_from")
+    facts = current.unionByName(taken_up, allowMissingColumns=True).unionByName(given_up, allowMissingColumns=True)
+    names = facts.groupBy(*PLAYER).agg(*(F.max(fact).alias(fact) for fact in ("new_name", "used_from", "idle_from")))
+    unsolved = ~is_solved(F.col("score")).eqNullSafe(True)
+    idle = F.expr("(puzzle < used_from OR puzzle >= idle_from) <=> true")
     return (
-        scores.join(current, PLAYER, "left")
+        scores.join(names, PLAYER, "left")
         .groupBy("league_id", F.coalesce("new_name", "player").alias("player"), "puzzle")
-        .agg(F.min("score").alias("score"))
+        .agg(F.min(F.struct(unsolved, idle, "score"))["score"].alias("score"))
     )

@@ -12,6 +12,7 @@ from tallyhall.sources.workspace import read_input
 from tests.support import calendar, export, frame, rows_of
 
 RENAMES = "league_id BIGINT, old_name STRING, new_name STRING"
+HANDOVERS = f"{RENAMES}, first_new_puzzle BIGINT"
 
 
 def post(name, puzzle, claimed=3, guesses=None, hour=8, star="", wrong="⬛"):
@@ -28,9 +29,9 @@ def test_planted_renames(spark, any_size):
     one += posts("+999 0100-0001", 1801, 1810, hour=23, star="*") + posts("Ann", 1811, 1840, hour=0, star="*")
     one += posts("+999 0100-0002", 1801, 1810, wrong="⬜") + posts("Ben", 1812, 1825, wrong="⬜")
     one += posts("BEN 🎲", 1833, 1840, hour=20)
-    # Somebody leaves just as a stranger with other habits joins, and two who are alike overlap.
+    # Somebody leaves just as a stranger with other habits joins, and two who are alike overlap for weeks.
     two = posts("Steady", 1801, 1840) + posts("+999 0100-0003", 1801, 1820, hour=19) + posts("Cy", 1821, 1840)
-    two += posts("+999 0100-0004", 1801, 1830, hour=13) + posts("Di", 1830, 1840, hour=13)
+    two += posts("+999 0100-0004", 1801, 1830, hour=13) + posts("Di", 1815, 1840, hour=13)
     three = [(3, "+999 0100-0005", puzzle, 4 if puzzle <= 1820 else 7) for puzzle in range(1801, 1841)]
     three += [(3, "Eve", puzzle, 7 if puzzle <= 1820 else 4) for puzzle in range(1801, 1841)]
     found = renames.detect_renames(
@@ -46,6 +47,24 @@ def test_planted_renames(spark, any_size):
     ]
 
 
+@pytest.mark.parametrize(
+    ("lines", "expected"),
+    [
+        (posts("Ben", 1801, 1810) + posts("BEN", 1870, 1880), ("Ben", "BEN", 1810, 1870, "name")),
+        (
+            posts("+999 0100-0001", 1801, 1830, hour=23, star="*") + posts("Di", 1830, 1880, hour=23, star="*"),
+            ("+999 0100-0001", "Di", 1830, 1830, "habits"),
+        ),
+        (posts("Ben", 1801, 1810) + post("Ben", 1813) + posts("BEN", 1811, 1880), ("Ben", "BEN", 1813, 1811, "name")),
+    ],
+    ids=["sixty days away", "one day of overlap", "late post under the old name"],
+)
+def test_a_rename_is_found_across_a_gap_or_an_overlap(spark, lines, expected):
+    chat = frame(spark, CHAT_LINES, export(lines + posts("Steady", 1801, 1880)))
+    found = renames.detect_renames(chat, frame(spark, STORED_SCORES, []), frame(spark, PUZZLES, calendar(1801, 1880)))
+    assert rows_of(found.drop("league_id", "confidence")) == [expected]
+
+
 def test_renames_planted_in_the_sample_exports_are_mostly_found(spark, data_root):
     folder = f"{data_root}/sf0.01"
     line = F.col("line")
@@ -69,12 +88,19 @@ def test_renames_planted_in_the_sample_exports_are_mostly_found(spark, data_root
 
 
 def test_histories_are_united_along_chains(spark):
-    chain = frame(spark, RENAMES, [(1, old, new) for old, new in zip("ABCDE", "BCDEF")])
+    chain = frame(spark, HANDOVERS, [(1, old, new, 2) for old, new in zip("ABCDE", "BCDEF")])
     days = [(1, "A", 1, 3), (1, "A", 2, 7), (1, "C", 1, 7), (1, "C", 2, 4), (1, "F", 2, None), (2, "A", 1, 5)]
     united = unite_histories(frame(spark, STORED_SCORES, days), chain)
     assert rows_of(united) == [(1, "F", 1, 3), (1, "F", 2, 4), (2, "A", 1, 5)]
 
 
+def test_the_name_in_use_decides_a_day_unless_the_other_solved_it(spark):
+    old, new = [None, 4, 5, 2, 7, 7], [7, 7, 6, 7, 7, None]
+    days = [(1, name, *day) for name, scores in (("Old", old), ("New", new)) for day in enumerate(scores, 1)]
+    united = unite_histories(frame(spark, STORED_SCORES, days), frame(spark, HANDOVERS, [(1, "Old", "New", 3)]))
+    assert rows_of(united) == [(1, "New", *day) for day in enumerate([None, 4, 6, 2, 7, None], 1)]
+
+
 def test_circular_renames_are_refused(spark):
     with pytest.raises(ValueError, match="circle"):
         current_names(frame(spark, RENAMES, [(1, "A", "B"), (1, "B", "A")]))
