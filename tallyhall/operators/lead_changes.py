@@ -9,9 +9,7 @@ cut into blocks of bounded size, and Spark works out how the board stood when ea
 The blocks are then replayed independently of each other.
 """
 
-import heapq
-from collections.abc import Iterator
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.periods import floor_div
 from tallyhall.functions.results import token_score
 from tallyhall.operators.messages import digest_results
-from tallyhall.operators.windows import number_rows, through_here, with_totals
+from tallyhall.operators.windows import number_rows, through_here, whole_groups, with_totals
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.schemas import LEAGUE, PLAYER, PLAYER_DAY
 from tallyhall.scratch import materialize
@@ -51,7 +49,7 @@ def lead_changes(messages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         replayed.select(*_STEP)
         .repartition(*_BLOCK)
         .sortWithinPartitions(*_BLOCK, "is_result", "seq")
-        .mapInPandas(_replay, _CHANGE_SCHEMA)
+        .mapInPandas(lambda batches: map(_replay, whole_groups(batches, _BLOCK)), _CHANGE_SCHEMA)
     )
 
 
@@ -123,35 +121,35 @@ def _best_idle_players(after_block: DataFrame) -> DataFrame:
     )
 
 
-class _Board:
-    """The averages of one block's players, in a heap whose outdated entries are dropped when they surface."""
-
-    def __init__(self) -> None:
-        self._totals: dict[str, tuple[int, int]] = {}
-        self._heap: list[tuple[float, str, tuple[int, int]]] = []
-
-    def add(self, player: str, points: int, games: int) -> tuple[str, float]:
-        """Add to a player's totals and return the leader with their average."""
-        old_points, old_games = self._totals.get(player, (0, 0))
-        totals = self._totals[player] = (old_points + points, old_games + games)
-        heapq.heappush(self._heap, (totals[0] / totals[1], player, totals))
-        while self._heap[0][2] != self._totals[self._heap[0][1]]:
-            heapq.heappop(self._heap)
-        average, leader, _ = self._heap[0]
-        return leader, average
-
-
-def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    current_block, board, leader = None, _Board(), None
-    for batch in batches:
-        changes = []
-        steps = zip(*(batch[column].tolist() for column in _STEP))
-        for league_id, block, is_result, seq, player, points, games in steps:
-            if (league_id, block) != current_block:
-                current_block, board, leader = (league_id, block), _Board(), None
-            previous_leader = leader
-            leader, average = board.add(player, points, games)
-            if is_result and leader != previous_leader:
-                changes.append((league_id, seq, leader, previous_leader, average))
-        if changes:
-            yield pd.DataFrame(changes)
+def _replay(steps: pd.DataFrame) -> pd.DataFrame:
+    """The changes of leader in whole, sorted blocks.
+
+    A player's average holds from one of their steps to their next. The leader after a step is the best of the
+    averages that hold there, so the replay is a minimum over intervals and needs no loop over rows.
+    """
+    block = steps.groupby(_BLOCK, sort=False).ngroup().to_numpy()
+    name = pd.factorize(steps["player"], sort=True)[0]
+    own = steps.assign(position=np.arange(len(steps))).groupby([block, name], sort=False)
+    average = (own["points"].cumsum() / own["games"].cumsum()).to_numpy()
+    holds_until = np.fmin(own["position"].shift(-1).to_numpy(), np.searchsorted(block, block, "right")).astype(int)
+    best_first = np.lexsort((name, average))
+    leading = best_first[_first_covering(best_first, holds_until[best_first])]
+    leader = steps["player"].to_numpy()[leading]
+    previous = np.where(np.diff(block, prepend=-1) == 0, np.roll(leader, 1), None)
+    replayed = steps[["league_id", "seq"]].assign(leader=leader, previous_leader=previous, average=average[leading])
+    return replayed[steps["is_result"].to_numpy() & (leader != previous)]
+
+
+def _first_covering(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each position, the index of the first interval that covers it.
+
+    Two stretches of the same power of two cover an interval, and each stretch hands its best down to its halves.
+    """
+    levels = np.log2(ends - starts).astype(int)
+    best = np.full(len(starts), len(starts))
+    for level in range(levels.max(), -1, -1):
+        length, chosen = 1 << level, np.flatnonzero(levels == level)
+        best[length:] = np.minimum(best[length:], best[:-length])
+        np.minimum.at(best, starts[chosen], chosen)
+        np.minimum.at(best, ends[chosen] - length, chosen)
+    return best
