@@ -1,11 +1,11 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
 Abuse is a few words in a long text, so over all words a text's neighbours only share its topic and language. The
-vocabulary is therefore learned from the examples: words and word stems that mark the toxic ones, each scaled by how
-reliably it does. All other words are pooled into one term, so that a stray match in a long text lies far from a dense
-run of them. Document frequencies come from the whole corpus. Each text's nearest examples are found exactly with a
-block-max inverted index, and vote with weights that fall with distance. Platt scaling, fitted on leave-one-out votes,
-turns the votes into a probability. The neighbours are returned as evidence. Only the text enters a score.
+vocabulary is therefore learned from the examples: words and word stems that mark the toxic ones. All other words are
+pooled into one term, so that a stray match in a long text lies far from a dense run of them. Document frequencies come
+from the whole corpus. Each text's nearest examples are found exactly with a block-max inverted index, and vote with
+weights that fall with distance. Platt scaling, fitted on leave-one-out votes, turns the votes into a probability. The
+neighbours are returned as evidence. Only the text enters a score.
 
 Odd input: a text that is null, empty or has no term of the vocabulary has no neighbours, and gets the score that is
 calibrated for that case. Equally near examples go in a fixed order. Every row is scored, whatever its id. Without any
@@ -32,7 +32,7 @@ SCORES = "doc_id long, score double, evidence array<struct<example_id: long, cos
 # Added to a neighbour's distance, so that an identical example has a large but finite vote.
 DISTANCE_FLOOR = 0.25
 # The pooled term stands for the length of the vector of all other words, which grows with the root of their number.
-POOLED_WEIGHT = 0.3
+POOLED_WEIGHT = 0.5
 SIEVE_SIZE = 1 << 18
 
 
@@ -40,14 +40,15 @@ SIEVE_SIZE = 1 << 18
 class Voting:
     """How many labelled examples are sampled, how many vote, and which terms may enter the vocabulary.
 
-    A term needs ``min_examples`` toxic examples, which make up ``min_precision`` of those that hold it.
+    A term needs ``min_examples`` toxic examples and ``min_lift``. Its lift is the toxic share of the examples that hold
+    it, on a scale from 0 for the share among all examples to 1.
     """
 
     max_examples: int = 20_000
     neighbours: int = 15
     max_terms: int = 4_096
     min_examples: int = 3
-    min_precision: float = 0.35
+    min_lift: float = 0.25
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -> DataFrame:
@@ -59,25 +60,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()
     # Copies of one text are one example, or its every word would look like a sign of its label.
     distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
     examples = materialize(distinct.select("doc_id", "label", "text"))
-    vocabulary, precision = _learn_vocabulary(examples, voting)
+    vocabulary = _learn_vocabulary(examples, voting)
     counted = materialize(_count_terms(id_and_text(docs), vocabulary, "doc_id long"))
     known = _count_terms(examples, vocabulary, "doc_id long, label int").toArrow().sort_by("doc_id")
-    jury = Jury(known, _inverse_frequencies(counted, len(vocabulary)) * precision, voting.neighbours)
+    jury = Jury(known, _inverse_frequencies(counted, len(vocabulary)), voting.neighbours)
     return map_batches(counted, lambda batch: [batch["doc_id"], *jury.judge(batch)], SCORES)
 
 
 class Jury:
     """The indexed examples (doc_id, label, terms, counts, others), and the calibration of their votes."""
 
-    def __init__(self, examples: pa.Table, term_weights: np.ndarray, neighbours: int):
-        self.term_weights, self.neighbours = term_weights, neighbours
+    def __init__(self, examples: pa.Table, idf: np.ndarray, neighbours: int):
+        self.idf, self.neighbours = idf, neighbours
         vectors, labels = self._vectors(examples), examples["label"].to_numpy()
         lengths, term_lists = np.diff(vectors.bounds), examples["terms"].to_pylist()
         # Examples with the same terms share blocks, which keeps the bounds of the index tight.
         order = np.array(sorted(np.flatnonzero(lengths), key=term_lists.__getitem__), np.int64)
         entries = ranges(vectors.bounds[order], lengths[order])
         indexed = SparseRows(vectors.terms[entries], vectors.weights[entries], bounds_of(lengths[order]))
-        self.index = BlockMaxIndex(indexed, len(term_weights) + 1)
+        self.index = BlockMaxIndex(indexed, len(idf) + 1)
         # The extra last element is what the padding of a short list of neighbours points to.
         self.ids, self.toxic = np.append(examples["doc_id"].to_numpy()[order], 0), np.append(labels[order], 0) == 1
 
@@ -100,8 +101,8 @@ class Jury:
         (terms, bounds), (counts, _) = _flattened(counted["terms"]), _flattened(counted["counts"])
         has_terms = np.diff(bounds) > 0
         ends, pooled = bounds[1:][has_terms], POOLED_WEIGHT * np.sqrt(counted["others"].to_numpy()[has_terms])
-        weights = np.insert(counts * self.term_weights[terms], ends, pooled)
-        terms = np.insert(terms, ends, len(self.term_weights))
+        weights = np.insert(counts * self.idf[terms], ends, pooled)
+        terms = np.insert(terms, ends, len(self.idf))
         return SparseRows(terms, weights, bounds_of(np.diff(bounds) + has_terms)).unit()
 
     def _margins(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
@@ -141,8 +142,8 @@ def _count_terms(rows: DataFrame, vocabulary: np.ndarray, other_columns: str) ->
     return map_texts(rows, count, f"{other_columns}, {TERM_COUNTS}")
 
 
-def _learn_vocabulary(examples: DataFrame, voting: Voting) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the chosen terms, and for each the toxic share of the examples that hold it."""
+def _learn_vocabulary(examples: DataFrame, voting: Voting) -> np.ndarray:
+    """The sorted hashes of the chosen terms."""
 
     def holders(batch: pa.RecordBatch) -> list:
         hashes, text = _terms(batch["text"])
@@ -154,25 +155,26 @@ def _learn_vocabulary(examples: DataFrame, voting: Voting) -> tuple[np.ndarray,
 
     partial = map_texts(examples, holders, "term long, toxic long, total long", size=1 << 22)
     totals = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-    toxic = F.col("toxic")
-    telling = totals.where((toxic >= voting.min_examples) & (toxic >= voting.min_precision * F.col("total")))
+    usual = examples.selectExpr("count_if(label = 1) / (count(*) + 1)").first()[0]
+    totals = totals.withColumn("lift", (F.col("toxic") / (F.col("total") + 1) - usual) / (1 - usual))
+    telling = totals.where((F.col("toxic") >= voting.min_examples) & (F.col("lift") >= voting.min_lift))
     candidates = telling.orderBy(F.desc("toxic"), "term").limit(voting.max_terms).toArrow().sort_by("term")
     terms = candidates["term"].to_numpy()
     held = _count_terms(examples.where("label = 1").select("doc_id", "text"), terms, "doc_id long")
-    precision = candidates["toxic"].to_numpy() / (candidates["total"].to_numpy() + 1)
-    chosen = _cover(*_flattened(held.toArrow().sort_by("doc_id")["terms"]), precision)
-    return terms[chosen], precision[chosen]
+    by_chance = (candidates["total"].to_numpy() - candidates["toxic"].to_numpy()) * usual / (1 - usual)
+    return terms[_cover(*_flattened(held.toArrow().sort_by("doc_id")["terms"]), by_chance)]
 
 
-def _cover(terms: np.ndarray, bounds: np.ndarray, precision: np.ndarray) -> np.ndarray:
-    """Greedily choose terms while one still explains a whole toxic example. Each halves what is left of an example.
+def _cover(terms: np.ndarray, bounds: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
+    """Greedily choose terms while one still explains a toxic example more than it would ``by_chance``.
 
-    This leaves out the harmless words that a group of near copies of one toxic text happens to share.
+    Each chosen term halves what is left to explain of its examples. That leaves out the harmless words which a group
+    of near copies of one toxic text happens to share.
     """
     example, unexplained = owners(bounds), np.ones(len(bounds) - 1)
-    chosen = np.zeros(len(precision), bool)
+    chosen = np.zeros(len(by_chance), bool)
     while not chosen.all():
-        gains = np.where(chosen, 0, np.bincount(terms, unexplained[example], len(precision)) * precision)
+        gains = np.where(chosen, 0, np.bincount(terms, unexplained[example], len(by_chance)) - by_chance)
         best = gains.argmax()
         if gains[best] < 1:
             break

@@ -61,6 +61,13 @@ def test_unlabelled_texts_are_judged_by_their_neighbours(spark):
     assert max(row.score for row in scores if row.doc_id not in flagged) < 0.05
 
 
+def test_a_balanced_set_of_examples_does_not_make_common_words_telling(spark):
+    rows = [(seed, f"{prose(seed, 300)} {' '.join(INSULTS[seed % 3 :]) * (seed % 2)}") for seed in range(300)]
+    labels = spark.createDataFrame([(seed, seed % 2) for seed in range(200)], LABELS)
+    scores = score_toxicity(spark.createDataFrame(rows, DOCUMENTS), labels)
+    assert tuples(scores.where("score >= 0.5").select("doc_id")) == tuples((seed,) for seed in range(1, 300, 2))
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 0)], 1 / 3), ([(1, 1)], 2 / 3)])
 def test_too_few_labels_give_a_smoothed_base_rate(spark, labels, score):
     found = score_toxicity(spark.createDataFrame([(1, "a b")], DOCUMENTS), spark.createDataFrame(labels, LABELS))
