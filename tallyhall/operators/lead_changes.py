@@ -11,6 +11,8 @@ The blocks are then replayed independently of each other.
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,7 +130,8 @@ def _replay(steps: pd.DataFrame) -> pd.DataFrame:
     averages that hold there, so the replay is a minimum over intervals and needs no loop over rows.
     """
     block = steps.groupby(_BLOCK, sort=False).ngroup().to_numpy()
-    name = pd.factorize(steps["player"], sort=True)[0]
+    # Arrow ranks the names, because pandas would cut them off at a NUL character.
+    name = pc.rank(pa.array(steps["player"]), tiebreaker="dense").to_numpy()
     own = steps.assign(position=np.arange(len(steps))).groupby([block, name], sort=False)
     average = (own["points"].cumsum() / own["games"].cumsum()).to_numpy()
     holds_until = np.fmin(own["position"].shift(-1).to_numpy(), np.searchsorted(block, block, "right")).astype(int)
