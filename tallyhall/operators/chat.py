@@ -3,10 +3,11 @@
 Input is ``league_id, export_id, line_no, line``. A line belongs to the nearest header at or before it in its export.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhall.functions.headers import header_name, header_text, header_time, is_header, or_unknown
+from tallyhall.functions.periods import floor_div
 from tallyhall.functions.results import (
     is_solved,
     matched_puzzle,
@@ -20,6 +21,7 @@ from tallyhall.functions.tiles import all_tiles_right, is_tile_row
 from tallyhall.operators.windows import carry_forward, number_rows
 from tallyhall.rules import FAILED_TOKEN, STANDARD, Rules
 from tallyhall.schemas import EXPORT, EXPORT_LINE, LEAGUE, PLAYER_DAY
+from tallyhall.sizing import group_rows
 
 
 def with_results(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -119,28 +121,31 @@ def submissions_with_tiles(lines: DataFrame, rules: Rules = STANDARD, **traits:
 def assemble_messages(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row per message: its first line's position, ``sender``, ``posted_at``, ``body`` and ``line_count``.
 
-    Lines above an export's first header form one message too.
+    Lines above an export's first header form one message too. A very long message is joined in blocks of lines first.
     """
-    line, opening = F.col("line"), F.col("texts")[0]
+    line, block_lines = F.col("line"), group_rows(lines.sparkSession)
     marked = lines.withColumn("header_no", F.when(is_header(line, rules), F.col("line_no")))
-    messages = (
-        carry_forward(marked, EXPORT, "line_no", ["header_no"])
-        .groupBy(*EXPORT, "header_no")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("texts"),
+    block = floor_div(F.col("line_no") - F.coalesce("header_no", F.lit(1)), block_lines).alias("block")
+
+    def joined(parts: GroupedData) -> DataFrame:
+        return parts.agg(
+            *(F.min(column).alias(column) for column in ("line_no", "sender", "posted_at")),
+            F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "body")))["body"], "\n").alias("body"),
+            F.sum("line_count").alias("line_count"),
         )
-        .withColumn("header", F.when(F.col("header_no").isNotNull(), opening))
-    )
-    header = F.col("header")
-    body = F.concat_ws("\n", F.coalesce(header_text(header), opening), F.slice("texts", 2, F.size("texts")))
-    return messages.select(
-        *EXPORT_LINE,
-        or_unknown(header_name(header)).alias("sender"),
-        header_time(header).alias("posted_at"),
-        trim(body).alias("body"),
-        F.size("texts").cast("long").alias("line_count"),
+
+    header = F.when(F.col("line_no") == F.col("header_no"), line)
+    pieces = carry_forward(marked, EXPORT, "line_no", ["header_no"]).withColumns(
+        {
+            "sender": header_name(header),
+            "posted_at": header_time(header),
+            "body": F.coalesce(header_text(header), line),
+            "line_count": F.lit(1),
+        }
     )
+    blocks = joined(pieces.groupBy(*EXPORT, "header_no", block))
+    messages = joined(blocks.groupBy(*EXPORT, "header_no")).drop("header_no")
+    return messages.withColumns({"sender": or_unknown(F.col("sender")), "body": trim(F.col("body"))})
 
 
 def distinct_posts(messages: DataFrame) -> DataFrame:
