@@ -10,6 +10,7 @@ Odd input: a null or empty text is one empty line and is scored like any other.
 Without any usable label, every score is 0.5. An empty table gives an empty result.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,8 +61,9 @@ class QualityModel:
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         """The score of each text, and for each of its lines the probability that it is good."""
         lines = describe_lines(texts)
-        features = _with_neighbours((lines.features - self.centre) / self.spread, lines.bounds)
-        good = crf.marginals(np.einsum("ij,j->i", features, self.weights), self.transitions, lines.bounds)
+        views = _with_neighbours((lines.features - self.centre) / self.spread, lines.bounds)
+        evidence = sum(np.einsum("ij,j->i", view, weights) for view, weights in zip(views, np.split(self.weights, 3)))
+        good = crf.marginals(evidence, self.transitions, lines.bounds)
         text = owners(lines.bounds)
         scores = np.bincount(text, good * lines.lengths) / np.bincount(text, lines.lengths)
         return scores, pa.ListArray.from_arrays(lines.bounds.astype(np.int32), good.astype(np.float32))
@@ -87,8 +89,7 @@ def fit_quality_model(
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["lines"].to_numpy()) <= max_lines]
     width = describe_lines(pa.array([""])).features.shape[1]
     if not len(fitting):
-        no_weights = np.zeros(_with_neighbours(np.zeros((1, width)), np.arange(2)).shape[1])
-        return QualityModel(np.zeros(width), np.ones(width), no_weights, np.zeros((2, 2)))
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(3 * (width + 1)), np.zeros((2, 2)))
 
     rows = described.where(F.col("draw") <= int(fitting[-1])).toArrow().sort_by("draw")
     features = np.frombuffer(b"".join(rows["features"].to_pylist())).reshape(-1, width)
@@ -96,7 +97,7 @@ def fit_quality_model(
     chains = np.append(bounds_of(counts)[:-1:2], len(features))
     # The floor keeps a feature that hardly varies in the sample from blowing up on other texts.
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
-    standard = _with_neighbours((features - centre) / spread, chains)
+    standard = np.hstack(list(_with_neighbours((features - centre) / spread, chains)))
     line_labels = np.repeat(rows["label"].to_numpy(), counts)
     return QualityModel(centre, spread, *crf.fit(standard, line_labels, chains, penalty))
 
@@ -154,9 +155,11 @@ def describe_lines(texts: pa.Array) -> Lines:
     return Lines(features, lengths, bounds)
 
 
-def _with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each row beside those before and after it, each with a constant 1. A missing neighbour is all zeros."""
+def _with_neighbours(features: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows, those before them and those after them, each with a constant 1. A missing neighbour is all zeros."""
     own = np.column_stack((features, np.ones(len(features))))
-    before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
-    before[bounds[:-1]] = after[bounds[1:] - 1] = 0
-    return np.hstack((own, before, after))
+    yield own
+    for shift, without_neighbour in ((1, bounds[:-1]), (-1, bounds[1:] - 1)):
+        neighbours = np.roll(own, shift, axis=0)
+        neighbours[without_neighbour] = 0
+        yield neighbours
