@@ -1,6 +1,5 @@
 """Binary codes from a learned rotation, and multi-index hashing over them (Norouzi, Punjani and Fleet, 2012)."""
 
-from collections.abc import Iterator
 from math import comb
 
 import numpy as np
@@ -45,8 +44,8 @@ def radii(recall: float) -> np.ndarray:
 class MultiIndex:
     """One hash table for each substring of the codes.
 
-    With m substrings, a code within distance m * (e + 1) - 1 differs in at most e bits in one of them. Probing all
-    tables with up to e flipped bits therefore retrieves every code within that radius.
+    With m substrings, a code within distance m * e + t differs in at most e bits in one of the first t + 1 of them, or
+    in fewer in one of the others. So each step of the radius takes one more table probed with e flipped bits.
     """
 
     def __init__(self, codes: np.ndarray):
@@ -59,20 +58,22 @@ class MultiIndex:
         self.rows = np.argsort(buckets, kind="stable") // self.tables
         self.bounds = bounds_of(np.bincount(buckets, minlength=self.sizes.sum()))
         table, flips = np.repeat(np.arange(self.tables), self.sizes), ranges(0, self.sizes)
-        errors = np.bitwise_count(flips)
-        self.probes = [(table[errors == count], flips[errors == count]) for count in range(errors.max() + 1)]
-
-    def rings(self, code: np.uint64) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """For 0, 1, 2... flipped bits: the rows newly retrieved, their distances, and the radius now complete."""
-        own, seen = self._substrings(code), np.full(len(self.codes), -1, np.int32)
-        for errors, (table, flips) in enumerate(self.probes):
-            buckets = (own[table] ^ flips) + self.first_bucket[table]
-            rows = self.rows[ranges(self.bounds[buckets], self.bounds[buckets + 1] - self.bounds[buckets])]
-            rows = rows[seen[rows] < 0]
-            # Several tables may return one row. Of its stamps, only one survives the assignment.
-            seen[rows] = stamps = np.arange(len(rows), dtype=np.int32)
-            rows = rows[seen[rows] == stamps]
-            yield rows, np.bitwise_count(self.codes[rows] ^ code), self.tables * (errors + 1) - 1
+        needed_from = np.bitwise_count(flips).astype(np.int64) * self.tables + table
+        order = np.argsort(needed_from, kind="stable")
+        self.probe_tables, self.probe_flips = table[order], flips[order]
+        self.probe_bounds = np.searchsorted(needed_from[order], np.arange(BITS + 2))
+
+    def widen(self, code: np.uint64, seen: np.ndarray, complete: int, radius: int) -> np.ndarray:
+        """The rows newly retrieved when a search that is ``complete`` up to one radius goes on to ``radius``.
+
+        A search starts from -1 and with nothing ``seen``. Afterwards every code within the radius is marked in it.
+        """
+        probes = slice(self.probe_bounds[complete + 1], self.probe_bounds[radius + 1])
+        table = self.probe_tables[probes]
+        buckets = (self._substrings(code).take(table) ^ self.probe_flips[probes]) + self.first_bucket.take(table)
+        starts, before = self.bounds.take(buckets), seen.copy()
+        seen[self.rows.take(ranges(starts, self.bounds.take(buckets + 1) - starts))] = True
+        return np.flatnonzero(seen != before)
 
     def _substrings(self, codes: np.ndarray | np.uint64) -> np.ndarray:
         return (codes >> self.shifts).view(np.int64) & (self.sizes - 1)

@@ -10,6 +10,7 @@ or non-finite component, or has another length than most. A query never finds it
 as one, with their best score. Ties go to the smaller id. If either side is empty, so is the result.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.llm.arrays import unit_rows
 from tallyhall.llm.hamming_index import ANGLE_STEPS, BITS, MultiIndex, encode, learn_rotation, radii
 
 # For a shard's (ids, vectors) and a block's (ids, vectors): the best ids and scores of each query.
@@ -44,20 +46,9 @@ def nearest_neighbours(
     radius_at = radii(settings.recall)
 
     def search(ids: np.ndarray, shard: np.ndarray, query_ids: np.ndarray, block: np.ndarray) -> Iterator[tuple]:
-        index, norms = MultiIndex(encode(shard, rotation)), np.linalg.norm(shard, axis=1)
-        extremes = np.array([norms.min(), norms.max()])
+        indexed = _Shard(ids, shard, rotation, radius_at)
         for query_id, query, code in zip(query_ids, block, encode(block, rotation)):
-            best_ids, best, radius = ids[:0], np.zeros(0), BITS
-            for found, distances, complete in index.rings(code):
-                found = found[(distances <= radius) & (ids[found] != query_id)]
-                scores = _inner_products(shard.take(found, axis=0), query)
-                best_ids, best = _best(np.append(best_ids, ids[found]), np.append(best, scores), k)
-                if len(best) == k:
-                    least_cosine = np.clip((best[-1] / np.linalg.norm(query) / extremes).min(), -1, 1)
-                    radius = radius_at[int(np.ceil(np.arccos(least_cosine) / np.pi * ANGLE_STEPS))]
-                if radius <= complete:
-                    break
-            yield best_ids, best
+            yield indexed.nearest(query_id, query, code, k)
 
     return _search_in_tiles(rows, asked, count, k, settings, search)
 
@@ -81,6 +72,38 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0))), F.lit(1.0))).first()[0]
 
 
+class _Shard:
+    """The rows that one task holds, indexed by their codes."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, radius_at: np.ndarray):
+        self.ids, self.vectors, self.radius_at = ids, vectors, radius_at
+        self.index, self.norms = MultiIndex(encode(vectors, rotation)), np.linalg.norm(vectors, axis=1)
+        self.extreme_norms = np.array([self.norms.min(), self.norms.max()])
+        self.directions = unit_rows(vectors).astype(np.float32)
+        self.rounding = (vectors.shape[1] + 2) * np.finfo(np.float32).eps
+
+    def nearest(self, query_id: int, query: np.ndarray, code: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best ids and scores within the radius, which shrinks as better rows are found."""
+        length = np.linalg.norm(query)
+        direction, seen = (query / length).astype(np.float32), self.ids == query_id
+        best_ids, best, to_beat = self.ids[:0], np.zeros(0), -np.inf
+        complete, radius = -1, BITS
+        while complete < radius:
+            reach = min(complete + self.index.tables, radius)
+            found, complete = self.index.widen(code, seen, complete, reach), reach
+            found = found.compress(np.bitwise_count(self.index.codes.take(found) ^ code) <= radius)
+            # Single precision, with room for its rounding, shows which rows are worth scoring exactly.
+            ceilings = (self.directions.take(found, axis=0) @ direction + self.rounding) * self.norms.take(found)
+            found = found.compress(ceilings >= to_beat)
+            scores = _inner_products(self.vectors.take(found, axis=0), query)
+            best_ids, best = _best(np.append(best_ids, self.ids[found]), np.append(best, scores), k)
+            if len(best) == k:
+                to_beat = best[-1] / length
+                widest_angle = math.acos(min(max((to_beat / self.extreme_norms).min(), -1), 1))
+                radius = int(self.radius_at[math.ceil(widest_angle / math.pi * ANGLE_STEPS)])
+        return best_ids, best
+
+
 def _usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The rows and the queries that take part, and how many such rows there are."""
 

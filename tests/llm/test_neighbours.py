@@ -13,10 +13,11 @@ def test_probing_retrieves_every_code_within_the_radius_once():
     rng = np.random.default_rng(0)
     codes = np.packbits(rng.random((3000, 64)) < rng.random((3000, 1)), axis=1).view(np.uint64).ravel()
     true_distances, retrieved = np.bitwise_count(codes ^ codes[0]), []
-    for rows, distances, complete in MultiIndex(codes).rings(codes[0]):
-        retrieved += rows.tolist()
-        assert (distances == true_distances[rows]).all()
-        assert set(np.flatnonzero(true_distances <= complete)) <= set(retrieved)
+    index, seen = MultiIndex(codes), np.zeros(3000, bool)
+    for radius in range(65):
+        retrieved += index.widen(codes[0], seen, radius - 1, radius).tolist()
+        assert set(np.flatnonzero(true_distances <= radius)) <= set(retrieved)
+        assert radius > 4 or len(retrieved) < 300
     assert sorted(retrieved) == list(range(3000))
 
 
