@@ -142,40 +142,47 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, similarity: Similarity)
 
 
 def _link_to_pivots(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """(node, n_shingles, pivots, group): the group is the node's best pivot if they are linked, else the node."""
+    """(node, n_shingles, pivots, best_pivot, group). The group is the best pivot if they are linked, else the node."""
+    kept = ["node", "n_shingles", "pivots", "best_pivot"]
 
     def choose(batch: pa.RecordBatch) -> list:
         pairs = list(zip(_unpacked(batch["shingles"]), _unpacked(batch["pivot_shingles"])))
         shared = np.array([len(np.intersect1d(own, other, assume_unique=True)) for own, other in pairs])
         linked = similarity.links(shared, np.array([len(own) + len(other) for own, other in pairs]))
         group = np.where(linked, batch["best_pivot"].to_numpy(), batch["node"].to_numpy())
-        return [batch["node"], batch["n_shingles"], batch["pivots"], group]
+        return [*batch.select(kept).columns, group]
 
-    members = candidates.select("node", "n_shingles", "pivots", "best_pivot")
-    shingles = sets.select("node", "shingles")
+    members, shingles = candidates.select(kept), sets.select("node", "shingles")
     followers = members.where("node != best_pivot").join(shingles, "node")
     pairs = followers.join(shingles.toDF("best_pivot", "pivot_shingles"), "best_pivot")
-    chosen = map_batches(pairs, choose, "node long, n_shingles long, pivots array<long>, group long")
-    return chosen.union(members.where("node = best_pivot"))
+    chosen = map_batches(pairs, choose, "node long, n_shingles long, pivots array<long>, best_pivot long, group long")
+    return chosen.union(members.where("node = best_pivot").withColumn("group", F.col("node")))
 
 
 def _link_within_cells(groups: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Links (a, b) between groups that span all links between the nodes of any one cell."""
-    own_groups = groups.select(F.col("node").alias("pivot"), F.col("group").alias("pivot_group"))
-    members = groups.select("node", "n_shingles", "group", F.explode("pivots").alias("pivot")).join(own_groups, "pivot")
+    own_groups = groups.selectExpr("node AS pivot", "group AS pivot_group")
     weight = (F.col("n_shingles") + NODE_WEIGHT).alias("weight")
-    members = materialize(members.select("pivot", "node", "group", weight, F.expr("group != pivot_group AS outside")))
+    # Joins on the pivot are sort-merge joins, in which Spark splits a huge cell over several tasks.
+    members = groups.withColumn("pivot", F.explode("pivots")).join(own_groups.hint("merge"), "pivot")
+    members = members.select("pivot", "node", "best_pivot", "group", weight, F.expr("group != pivot_group AS outside"))
+    members = materialize(members)
 
     def blocks(side: Column) -> Column:
         return F.least(F.count_if(side), F.ceil(F.sum(F.when(side, F.col("weight"))) / block_shingles))
 
     # Blocks of the pivot's group have negative numbers. They need not meet each other, only the blocks outside it.
     outside = F.col("outside")
-    cells = members.groupBy("pivot").agg(blocks(~outside).alias("inner_blocks"), blocks(outside).alias("outer_blocks"))
+    cells = members.groupBy("pivot").agg(
+        blocks(~outside).alias("inner_blocks"),
+        blocks(outside).alias("outer_blocks"),
+        # If all members have one and the same other best pivot, they all meet in its cell anyway.
+        F.expr("min(best_pivot) = max(best_pivot) AND min(best_pivot) != pivot AS contained"),
+    )
     draw = F.xxhash64("node")
     block = F.when(outside, F.pmod(draw, "outer_blocks")).otherwise(-1 - F.pmod(draw, "inner_blocks"))
     partners = F.sequence(F.when(outside, -F.col("inner_blocks")).otherwise(0), F.col("outer_blocks") - 1)
-    divided = members.join(cells.where("outer_blocks > 0"), "pivot")
+    divided = members.join(cells.where("outer_blocks > 0 AND NOT contained").hint("merge"), "pivot")
     placed = divided.select("pivot", "node", "group", block.alias("block"), partners.alias("partners"))
     tiles = placed.join(sets, "node").withColumn("partner", F.explode("partners")).drop("partners", "node")
     tiles = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
