@@ -5,7 +5,6 @@ filters on the league skip its pages.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -31,18 +30,16 @@ def writer(rows: DataFrame, spec: TableSpec) -> DataFrameWriter:
     return by_period.sortWithinPartitions(PERIOD, *order).write.partitionBy(PERIOD)
 
 
-def narrow(scans: Sequence[DataFrame], matching: DataFrame, spec: TableSpec) -> list[DataFrame]:
-    """Of each scan, the rows that agree with a row of ``matching`` in its columns, which are key columns.
+def narrow(scan: DataFrame, matching: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that agree with a row of ``matching`` in its columns, which are key columns.
 
     ``matching`` may instead be ``league_id, since``, with one row per league: then the rows from that time on.
     """
-    if not all(map(is_small, scans)):
-        wanted = _periods_and_leagues(matching, spec, by_period=PERIOD in scans[0].columns)
-        scans = [scan.where(wanted) for scan in scans]
+    if not is_small(scan):
+        scan = scan.where(_periods_and_leagues(matching, spec, by_period=PERIOD in scan.columns))
     if SINCE not in matching.columns:
-        return [keep_matching(scan, matching) for scan in scans]
-    starts = broadcast_if_few(matching)
-    return [scan.join(starts, "league_id").where(F.col(spec.timeline) >= F.col(SINCE)) for scan in scans]
+        return keep_matching(scan, matching)
+    return scan.join(broadcast_if_few(matching), "league_id").where(F.col(spec.timeline) >= F.col(SINCE))
 
 
 def _period_of(time: Column, spec: TableSpec) -> Column:

@@ -61,16 +61,18 @@ class Table:
         """The current rows; with ``matching``, only those that ``layout.narrow`` finds for it."""
         if not self.exists and self._initial is None:
             return empty_rows(self.spark, self.spec)
-        parts = [self._scan(self._commits[:1]) if self.exists else self._initial]
-        if self._commits[1:]:
-            parts.append(self._scan(self._commits[1:]))
+        rows = self._scan(self._commits) if self.exists else self._initial
+        if matching is not None:
+            rows = layout.narrow(rows, matching, self.spec)
+        if not self._commits[1:]:
+            return rows.select(*self.spec.columns)
         if matching is not None:
-            parts = layout.narrow(parts, matching, self.spec)
-        snapshot = parts[0].select(*self.spec.columns)
-        if len(parts) == 1:
-            return snapshot
-        merged = upsert_rows(snapshot.withColumn("_deleted", F.lit(False)), self._newest(parts[1]), self.spec.key)
-        return merged.where("NOT _deleted").drop("_deleted")
+            rows = self._newest(rows)
+        else:
+            # A whole snapshot is too large to shuffle for the sake of a few changes.
+            changes = self._newest(self._scan(self._commits[1:]))
+            rows = upsert_rows(self._scan(self._commits[:1]), changes, self.spec.key)
+        return rows.where("_deleted IS NOT TRUE").select(*self.spec.columns)
 
     def as_of(self, version: int) -> "Table":
         """The table as it was after that write."""
