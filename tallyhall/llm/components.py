@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.llm.frames import lookup_side
 from tallyhall.scratch import materialize
 
 TASK_LINKS = 100_000
@@ -55,11 +56,12 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every link to the smallest neighbour of its smaller end."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    root = F.coalesce("lowest", "root").alias("root")
+    return edges.join(lookup_side(materialize(lowest)), "root", "left").select("node", root)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = lookup_side(materialize(edges.groupBy("node").agg(F.min("root").alias("lowest"))))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()

@@ -80,9 +80,10 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def lookup_side(stored: DataFrame) -> DataFrame:
-    """Prepare a stored table of narrow rows for a join with the corpus.
+    """Prepare a stored table of narrow rows for a join with many rows, some of whose keys may be hot.
 
-    If a count shows it to be small, it is broadcast and the texts stay where they are. Otherwise both are shuffled.
+    If a count shows it to be small, it is broadcast and the many rows stay where they are. Otherwise both are shuffled
+    and Spark splits the hot keys. It would not do that in a join straight onto an aggregate, so store those first.
     """
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
 

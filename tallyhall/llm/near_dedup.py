@@ -4,11 +4,13 @@
 2. Each signature is filed under its pigeonhole keys. All signatures within the radius meet in some bucket.
 3. The most central node of a bucket is its *pivot*, and all buckets of one pivot form a *cell*.
 4. Every node is compared with its best pivot. That settles a group of near copies of any size in linear work.
-5. Where a cell is still divided, it is cut into blocks of bounded size. Pairs of blocks that may hold a new link meet
+5. Cells shed the nodes that have too many shingles of their own to be linked with anything. Those are texts which
+   only share a passage, and copies that were edited too much.
+6. Where a cell is still divided, it is cut into blocks of bounded size. Pairs of blocks that may hold a new link meet
    in a task, which returns a spanning forest instead of pairs. No bucket is capped and no candidate is skipped.
 
-Every link is confirmed on the full sets. Only step 5 is more than linear: in a cell of n nodes, of which k are not
-linked to the pivot, it compares k * n signatures.
+Every link is confirmed on the full sets. Only step 6 is more than linear: in a cell of n nodes, of which k are neither
+linked to the pivot nor shed, it compares k * n signatures.
 
 Odd input: a text that is null or has no words is linked with nothing. Every row gets a result, by its own text, also
 if its id repeats. A null id takes part in links but never names a component. An empty table gives an empty result.
@@ -20,16 +22,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.arrays import owners, positions_in, run_bounds
-from tallyhall.llm.components import connected_components, smallest_reachable
+from tallyhall.llm.arrays import owners, run_bounds
+from tallyhall.llm.cells import links_within_cells
+from tallyhall.llm.components import connected_components
 from tallyhall.llm.frames import DOCUMENT, document_key, id_and_text, lookup_side, map_batches, map_texts, spare_name
-from tallyhall.llm.signatures import Similarity, minhash, pigeonhole_keys, shingle_sets
+from tallyhall.llm.signatures import (
+    Similarity,
+    minhash,
+    packed,
+    pigeonhole_keys,
+    shingle_sets,
+    signature_matrix,
+    unpacked,
+)
 from tallyhall.scratch import materialize
 
 BLOCK_SHINGLES = 500_000
-# What a node weighs beside its shingles, which keeps a block of tiny sets to some hundreds of nodes.
-NODE_WEIGHT = 1_000
-SLAB_SHINGLES = 4_096
 
 
 def near_duplicates(
@@ -37,7 +45,7 @@ def near_duplicates(
 ) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (the smallest id it can reach) and kept (whether that is its own).
 
-    ``block_shingles`` sizes the blocks of step 5 and never changes the result.
+    ``block_shingles`` sizes the blocks of step 6 and never changes the result.
     """
     rows = _with_keepers(docs, similarity, block_shingles)
     doc_id, component_id = F.col("document.doc_id"), F.col("keeper.doc_id")
@@ -71,13 +79,13 @@ def _with_keepers(docs: DataFrame, similarity: Similarity, block_shingles: int)
     candidates = materialize(_cells(nodes, similarity).join(nodes.drop("fingerprint"), "node"))
     sets = materialize(_full_sets(texts, candidates, similarity))
     groups = materialize(_link_to_pivots(candidates, sets, similarity))
-    merged = connected_components(_link_within_cells(groups, sets, similarity, block_shingles)).toDF("group", "root")
+    merged = connected_components(links_within_cells(groups, sets, similarity, block_shingles)).toDF("group", "root")
     roots = groups.join(merged, "group", "left").select("node", F.coalesce("root", "group").alias("root"))
 
     root = F.coalesce("root", "node").alias("root")
     rooted = materialize(nodes.join(roots, "node", "left").select("fingerprint", "document", root))
-    keepers = rooted.drop("document").join(rooted.groupBy("root").agg(_first_document().alias("keeper")), "root")
-    rows = sketches.join(keepers, "fingerprint", "left")
+    keepers = materialize(rooted.groupBy("root").agg(_first_document().alias("keeper")))
+    rows = sketches.join(rooted.drop("document").join(lookup_side(keepers), "root"), "fingerprint", "left")
     return rows.select("document", "n_shingles", F.coalesce("keeper", "document").alias("keeper"))
 
 
@@ -87,28 +95,16 @@ def _first_document() -> Column:
 
 def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> list:
     shingles, bounds = shingle_sets(batch["text"], similarity.shingle_words)
-    fingerprints = [xxhash.xxh3_128_digest(part) for part in _packed(shingles, bounds)]
+    fingerprints = [xxhash.xxh3_128_digest(part) for part in packed(shingles, bounds)]
     signatures = [row.tobytes() for row in minhash(shingles, bounds, similarity.symbols)]
     return [batch["document"], np.diff(bounds), fingerprints, signatures]
 
 
-def _packed(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    return [shingles[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-
-
-def _unpacked(sets: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(packed, np.uint64) for packed in sets.to_pylist()]
-
-
-def _signature_matrix(signatures: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(signatures), -1)
-
-
 def _cells(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """(node, pivots, best_pivot) for each node that shares a bucket with another."""
 
     def keys(batch: pa.RecordBatch) -> list:
-        filed = pigeonhole_keys(_signature_matrix(batch["signature"]), similarity)
+        filed = pigeonhole_keys(signature_matrix(batch["signature"]), similarity)
         return [filed.ravel(), np.repeat(batch["node"].to_numpy(), filed.shape[1])]
 
     def shared(batch: pa.RecordBatch) -> list:
@@ -126,7 +122,7 @@ def _cells(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(by_node).select("node", "centrality", F.explode("keys").alias("key"))
     most_central = F.max(F.struct("centrality", "node")).alias("pivot")
     buckets = members.groupBy("key").agg(most_central, F.count("*").alias("size"))
-    led = members.drop("centrality").join(buckets.where("size > 1"), "key").groupBy("node")
+    led = members.drop("centrality").join(lookup_side(materialize(buckets.where("size > 1"))), "key").groupBy("node")
     return led.agg(F.collect_set("pivot.node").alias("pivots"), F.max("pivot")["node"].alias("best_pivot"))
 
 
@@ -134,7 +130,7 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, similarity: Similarity)
     """(node, signature, shingles) of the candidates. Sets are larger than texts, so no others are ever stored."""
 
     def sets(batch: pa.RecordBatch) -> list:
-        return [batch["node"], batch["signature"], _packed(*shingle_sets(batch["text"], similarity.shingle_words))]
+        return [batch["node"], batch["signature"], packed(*shingle_sets(batch["text"], similarity.shingle_words))]
 
     wanted = texts.join(lookup_side(candidates.select("document", "node", "signature")), "document")
     once = wanted.select("node", "signature", "text").dropDuplicates(["node"])
@@ -146,7 +142,7 @@ def _link_to_pivots(candidates: DataFrame, sets: DataFrame, similarity: Similari
     kept = ["node", "n_shingles", "pivots", "best_pivot"]
 
     def choose(batch: pa.RecordBatch) -> list:
-        pairs = list(zip(_unpacked(batch["shingles"]), _unpacked(batch["pivot_shingles"])))
+        pairs = list(zip(unpacked(batch["shingles"]), unpacked(batch["pivot_shingles"])))
         shared = np.array([len(np.intersect1d(own, other, assume_unique=True)) for own, other in pairs])
         linked = similarity.links(shared, np.array([len(own) + len(other) for own, other in pairs]))
         group = np.where(linked, batch["best_pivot"].to_numpy(), batch["node"].to_numpy())
@@ -157,72 +153,3 @@ def _link_to_pivots(candidates: DataFrame, sets: DataFrame, similarity: Similari
     pairs = followers.join(shingles.toDF("best_pivot", "pivot_shingles"), "best_pivot")
     chosen = map_batches(pairs, choose, "node long, n_shingles long, pivots array<long>, best_pivot long, group long")
     return chosen.union(members.where("node = best_pivot").withColumn("group", F.col("node")))
-
-
-def _link_within_cells(groups: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Links (a, b) between groups that span all links between the nodes of any one cell."""
-    own_groups = groups.selectExpr("node AS pivot", "group AS pivot_group")
-    weight = (F.col("n_shingles") + NODE_WEIGHT).alias("weight")
-    # Joins on the pivot are sort-merge joins, in which Spark splits a huge cell over several tasks.
-    members = groups.withColumn("pivot", F.explode("pivots")).join(own_groups.hint("merge"), "pivot")
-    members = members.select("pivot", "node", "best_pivot", "group", weight, F.expr("group != pivot_group AS outside"))
-    members = materialize(members)
-
-    def blocks(side: Column) -> Column:
-        return F.least(F.count_if(side), F.ceil(F.sum(F.when(side, F.col("weight"))) / block_shingles))
-
-    # Blocks of the pivot's group have negative numbers. They need not meet each other, only the blocks outside it.
-    outside = F.col("outside")
-    cells = members.groupBy("pivot").agg(
-        blocks(~outside).alias("inner_blocks"),
-        blocks(outside).alias("outer_blocks"),
-        # If all members have one and the same other best pivot, they all meet in its cell anyway.
-        F.expr("min(best_pivot) = max(best_pivot) AND min(best_pivot) != pivot AS contained"),
-    )
-    draw = F.xxhash64("node")
-    block = F.when(outside, F.pmod(draw, "outer_blocks")).otherwise(-1 - F.pmod(draw, "inner_blocks"))
-    partners = F.sequence(F.when(outside, -F.col("inner_blocks")).otherwise(0), F.col("outer_blocks") - 1)
-    divided = members.join(cells.where("outer_blocks > 0 AND NOT contained").hint("merge"), "pivot")
-    placed = divided.select("pivot", "node", "group", block.alias("block"), partners.alias("partners"))
-    tiles = placed.join(sets, "node").withColumn("partner", F.explode("partners")).drop("partners", "node")
-    tiles = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    max_distance = similarity.max_distance
-
-    def link(tile: pa.Table) -> pa.Table:
-        return pa.table(list(_span_tile(tile, similarity, max_distance)), ["a", "b"])
-
-    return tiles.groupBy("pivot", "low", "high").applyInArrow(link, "a long, b long")
-
-
-def _span_tile(tile: pa.Table, similarity: Similarity, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the links between the groups in two blocks."""
-    block, group = tile["block"].to_numpy(), tile["group"].to_numpy()
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    signatures = _signature_matrix(tile["signature"])
-    distances = (signatures[left, None] != signatures[right]).sum(axis=2, dtype=np.uint16)
-    close = (distances <= max_distance) & (group[left, None] != group[right])
-    if not close.any():
-        return group[:0], group[:0]
-    left, right = left[close.any(axis=1)], right[close.any(axis=0)]
-    sets = _unpacked(tile["shingles"])
-    sizes = np.array([len(shingles) for shingles in sets])
-    shared = _intersection_sizes([sets[row] for row in left], [sets[row] for row in right])
-    a, b = np.nonzero(similarity.links(shared, sizes[left, None] + sizes[right]))
-    return smallest_reachable(group[left[a]], group[right[b]])
-
-
-def _intersection_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """The size of each left set's intersection with each right set, as a product of incidence matrices."""
-    merged = np.sort(np.concatenate(left + right))
-    repeats = merged[1:][merged[1:] == merged[:-1]]
-    common = repeats[run_bounds(repeats)[:-1]]
-    sets = left + right
-    rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-    columns = positions_in(common, np.concatenate(sets))
-    shared = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(common), SLAB_SHINGLES):
-        inside = (columns >= first) & (columns < first + SLAB_SHINGLES)
-        incidence = np.zeros((len(sets), min(SLAB_SHINGLES, len(common) - first)), np.float32)
-        incidence[rows[inside], columns[inside] - first] = 1
-        shared += (incidence[: len(left)] @ incidence[len(left) :].T).astype(np.int64)
-    return shared

@@ -3,15 +3,19 @@
 from dataclasses import dataclass
 from itertools import combinations
 from math import comb
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from tallyhall.llm.arrays import GOLDEN, bounds_of, changes, mix, ranges
 from tallyhall.llm.words import spaced_words
 
 NEGLIGIBLE = 1e-9
 
+Sizes = TypeVar("Sizes", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,7 +59,7 @@ class Similarity:
         distances = range(self.radius, self.symbols + 1)
         return next(far for far in distances if self._chance_of_more(far, self.symbols) < NEGLIGIBLE)
 
-    def links(self, shared: np.ndarray, total: np.ndarray) -> np.ndarray:
+    def links(self, shared: Sizes, total: Sizes) -> Sizes:
         """Whether sets with this intersection and this sum of sizes are similar enough, in exact arithmetic."""
         return 100 * shared >= self.percent * (total - shared)
 
@@ -89,6 +93,21 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[distinct], np.searchsorted(distinct, bounds)
 
 
+def packed(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Each set as the bytes in which it is stored and shuffled."""
+    return [shingles[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+
+
+def unpacked(sets: pa.Array) -> list[np.ndarray]:
+    """The sets of a ``packed`` column."""
+    return [np.frombuffer(data, np.uint64) for data in sets.to_pylist()]
+
+
+def signature_matrix(signatures: pa.Array) -> np.ndarray:
+    """A binary column of signatures as one row of symbols each."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(signatures), -1)
+
+
 def minhash(shingles: np.ndarray, bounds: np.ndarray, symbols: int) -> np.ndarray:
     """One row per set: eight bits of its smallest shingle under each of ``symbols`` permutations."""
     filled = np.diff(bounds) > 0

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhall.llm import frames, queries
+from tallyhall.llm import cells, frames, queries
 from tallyhall.llm.components import connected_components
 from tallyhall.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tallyhall.llm.signatures import Similarity, minhash, pigeonhole_keys, shingle_sets
@@ -83,6 +83,15 @@ def test_matches_brute_force_on_clouds_chains_and_odd_rows(spark):
         assert tuples(found) == tuples(brute_force(rows, 4))
 
 
+def test_texts_that_only_share_a_passage_are_never_compared_in_pairs(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a cell was compared pair by pair")
+
+    monkeypatch.setattr(cells, "_span_tile", refuse)
+    rows = [(doc_id, f"{prose(0, 120)} {edited(prose(doc_id, 40), 20, doc_id)}") for doc_id in range(2000)]
+    assert near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).where("kept").count() == 2000
+
+
 def test_query_matches_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.01"
     rows = tuples(queries.read_table(spark, folder, "documents").select("doc_id", "text"))
