@@ -15,6 +15,7 @@ of nothing earlier links nothing and is removed all the same. An empty table giv
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.llm.frames import lookup_side
 from tallyhall.llm.quotes import own_text, passages, quoted_lines
 from tallyhall.scratch import materialize
 
@@ -64,8 +65,10 @@ def _message_key() -> Column:
 def _answered(outlines: DataFrame) -> DataFrame:
     """(message, parent) for each message that quotes an earlier one."""
     parts = outlines.select("message", F.inline("passages"))
-    originals = parts.where("level = 0").groupBy("digest").agg(F.min("message").alias("parent"))
-    quotes = parts.where("level > 0").join(originals, "digest")
+    first_writer = F.min(F.when(F.col("level") == 0, F.col("message"))).alias("parent")
+    uses = parts.groupBy("digest").agg(first_writer, F.max("level").alias("deepest"))
+    originals = materialize(uses.where("deepest > 0 AND parent IS NOT NULL").drop("deepest"))
+    quotes = parts.where("level > 0").join(lookup_side(originals), "digest")
     quotes = quotes.where("parent < message AND parent.conv_id <=> message.conv_id")
     amounts = quotes.groupBy("message", "parent", "level").agg(F.sum("chars").alias("chars"))
     return amounts.groupBy("message").agg(F.max(F.struct(-F.col("level"), "chars", "parent"))["parent"].alias("parent"))
@@ -99,4 +102,5 @@ def _numbered(threads: DataFrame) -> DataFrame:
     spans = rows.groupBy("place").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy("place.conv_id").orderBy("place.part")) - F.col("size")
     shifts = spans.select("place", (before - F.col("first")).alias("shift"))
-    return rows.join(shifts, "place").select("message", "parent", "depth", F.expr("serial + shift AS position"))
+    shifted = rows.join(lookup_side(materialize(shifts)), "place")
+    return shifted.select("message", "parent", "depth", F.expr("serial + shift AS position"))
