@@ -77,6 +77,18 @@ def test_extra_columns_never_reach_a_result(spark, planted_folder, query):
     assert not any("extra" in tuple(row) for row in rows)
 
 
+def test_extreme_texts_pass_through_every_operator_on_documents(spark, tmp_path):
+    """Deliberately corrupted texts: one endless word, endless line breaks, endless repeats and broken UTF-8."""
+    texts = [b"a0" * 2_000_000, b"\n" * 300_000, f"{ITEM} ".encode() * 5_000, b"\xff\xe2 ab" * 20, b"\0"] * 2
+    folder = write_tables(spark, tmp_path, labels=[(place, 1, place % 2) for place in range(5)], benchmark=[(0, ITEM)])
+    raw = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    docs = raw.selectExpr("doc_id", "string(text)", "'en' AS lang", "'web' AS source", "0L AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet", mode="append")
+    for query in (queries.secret_spans, queries.toxicity_scores):
+        assert len(query(spark, folder).collect()) == len(texts)
+    assert tuples(corpus_pipeline.run(spark, folder).select("doc_id")) == [(0,), (3,), (4,)]
+
+
 def test_each_stage_removes_what_was_planted_for_it(spark, planted_folder):
     docs = queries.read_table(spark, planted_folder, "documents")
     columns, removed = docs.dtypes, []
