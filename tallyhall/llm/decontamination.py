@@ -48,8 +48,8 @@ class LeakRules:
 
     passage_words: int = 7
     rank: int = 32
-    min_cosine: float = 0.8
-    lists_per_window: int = 2
+    min_cosine: float = 0.7
+    lists_per_window: int = 3
     min_item_words: int = 5
     verbatim_words: int = 13
     min_share: float = 0.7
