@@ -60,7 +60,7 @@ def keep_bitmaps(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     dropped = streamed.where("NOT open").unionByName(_settle(streamed.where("open"), rules))
     document = F.struct("doc_id", "text_hash").alias("document")
     zeros = dropped.groupBy(document).agg(F.sort_array(F.collect_set("position")).alias("zeros"))
-    return zeros.select("document", _runs_between(F.col("zeros")).alias("keep_runs"))
+    return materialize(zeros.select("document", _runs_between(F.col("zeros")).alias("keep_runs")))
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: str = "lines") -> DataFrame:

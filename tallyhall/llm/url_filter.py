@@ -55,7 +55,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy = UrlPol
     parsed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("site", site)
 
     known = outcomes.groupBy("page_id").agg(F.bool_or(F.col("bad").cast("boolean")).alias("bad"))
-    reputation = host_reputation(parsed.join(known, "page_id", "left"), policy.confidence, policy.compound_suffixes)
+    labelled = parsed.join(lookup_side(materialize(known)), "page_id", "left")
+    reputation = host_reputation(labelled, policy.confidence, policy.compound_suffixes)
     rated = parsed.join(lookup_side(materialize(reputation.select("site", "bad_rate", "bad_rate_at_least"))), "site")
     rated = rated.withColumn("rule", _longest_rule(policy.rules))
     blocking = [rule for rule, verdict in policy.rules.items() if verdict == BLOCK]
