@@ -1,37 +1,45 @@
-"""Binary codes from a learned rotation, and multi-index hashing over them (Norouzi, Punjani and Fleet, 2012)."""
+"""Binary codes from learned rotations, and multi-index hashing over them (Norouzi, Punjani and Fleet, 2012)."""
 
 from math import comb
 
 import numpy as np
 
-from tallyhall.llm.arrays import bounds_of, ranges, unit_rows
+from tallyhall.llm.arrays import unit_rows
 
-BITS = 64
+# A multiple of 64, and below 256 so that a distance fits in a byte.
+BITS = 192
+# A code's substrings are its bytes, and each has a table.
+TABLES = BITS // 8
+BYTE_VALUES = np.arange(256, dtype=np.uint8)
 ROTATION_ROUNDS = 30
-# A bucket should hold a few rows, or probing mostly visits empty ones.
-ROWS_PER_BUCKET = 8
+MIN_FITTED_WIDTH = 64
 ANGLE_STEPS = 512
 
 
 def learn_rotation(sample: np.ndarray, seed: int = 0) -> np.ndarray:
-    """The projection whose signs lose least of the sample: iterative quantisation (Gong and Lazebnik, 2011).
+    """The rotation whose signs lose least of the sample: iterative quantisation (Gong and Lazebnik, 2011).
 
     The vectors are not centred, so Hamming distances follow the angles between the vectors as they are.
     """
     directions = unit_rows(sample)
     principal = np.linalg.eigh(directions.T @ directions)[1][:, -BITS:]
-    projected = directions @ principal
-    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((BITS, BITS)))[0][: principal.shape[1]]
-    # With fewer dimensions than bits, the fit would fold the bits onto each other. The random frame spreads them.
-    for _ in range(ROTATION_ROUNDS if len(rotation) == BITS else 0):
+    projected, width = directions @ principal, principal.shape[1]
+    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, width)))[0]
+    # In few dimensions the fits from all seeds would fall onto each other. The random starts keep their bits apart.
+    for _ in range(ROTATION_ROUNDS if width >= MIN_FITTED_WIDTH else 0):
         left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ rotation))
         rotation = left @ right
     return principal @ rotation
 
 
-def encode(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-    """One 64-bit code per vector."""
-    return np.packbits(vectors @ rotation > 0, axis=1).view(np.uint64).ravel()
+def learn_projection(sample: np.ndarray) -> np.ndarray:
+    """One column per bit. Vectors with fewer dimensions than that get several rotations, each from its own start."""
+    return np.hstack([learn_rotation(sample, seed) for seed in range(-(-BITS // sample.shape[1]))])[:, :BITS]
+
+
+def encode(vectors: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """One code per vector, as a row of bytes."""
+    return np.packbits(vectors @ projection > 0, axis=1)
 
 
 def radii(recall: float) -> np.ndarray:
@@ -42,38 +50,40 @@ def radii(recall: float) -> np.ndarray:
 
 
 class MultiIndex:
-    """One hash table for each substring of the codes.
+    """One table for each substring of the codes, whose buckets are bitmaps of rows.
 
     With m substrings, a code within distance m * e + t differs in at most e bits in one of the first t + 1 of them, or
-    in fewer in one of the others. So each step of the radius takes one more table probed with e flipped bits.
+    in fewer in one of the others. Many queries have the same value in a substring, so the buckets within e flipped bits
+    of each value are united once, when a radius first needs them. A query then reads one bitmap per table.
     """
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.tables = -(-BITS // int(np.clip(np.log2(len(codes) / ROWS_PER_BUCKET + 1), 4, 16)))
-        edges = np.arange(self.tables + 1) * BITS // self.tables
-        self.shifts, self.sizes = edges[:-1].astype(np.uint64), 1 << np.diff(edges)
-        self.first_bucket = bounds_of(self.sizes)[:-1]
-        buckets = (self._substrings(codes[:, None]) + self.first_bucket).ravel()
-        self.rows = np.argsort(buckets, kind="stable") // self.tables
-        self.bounds = bounds_of(np.bincount(buckets, minlength=self.sizes.sum()))
-        table, flips = np.repeat(np.arange(self.tables), self.sizes), ranges(0, self.sizes)
-        needed_from = np.bitwise_count(flips).astype(np.int64) * self.tables + table
-        order = np.argsort(needed_from, kind="stable")
-        self.probe_tables, self.probe_flips = table[order], flips[order]
-        self.probe_bounds = np.searchsorted(needed_from[order], np.arange(BITS + 2))
-
-    def widen(self, code: np.uint64, seen: np.ndarray, complete: int, radius: int) -> np.ndarray:
-        """The rows newly retrieved when a search that is ``complete`` up to one radius goes on to ``radius``.
-
-        A search starts from -1 and with nothing ``seen``. Afterwards every code within the radius is marked in it.
-        """
-        probes = slice(self.probe_bounds[complete + 1], self.probe_bounds[radius + 1])
-        table = self.probe_tables[probes]
-        buckets = (self._substrings(code).take(table) ^ self.probe_flips[probes]) + self.first_bucket.take(table)
-        starts, before = self.bounds.take(buckets), seen.copy()
-        seen[self.rows.take(ranges(starts, self.bounds.take(buckets + 1) - starts))] = True
-        return np.flatnonzero(seen != before)
-
-    def _substrings(self, codes: np.ndarray | np.uint64) -> np.ndarray:
-        return (codes >> self.shifts).view(np.int64) & (self.sizes - 1)
+        self.words = np.ascontiguousarray(codes.view(np.uint64).T)
+        self.united = [np.stack([np.packbits(column == BYTE_VALUES[:, None], axis=1) for column in codes.T.copy()])]
+
+    def probe(self, code: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that the tables return, among them every one within ``radius``, and their Hamming distances."""
+        flips, wider = divmod(radius + 1, TABLES)
+        buckets = [self._united(flips)[np.arange(wider), code[:wider]]] if wider else []
+        if flips:
+            buckets.append(self._united(flips - 1)[np.arange(wider, TABLES), code[wider:]])
+        retrieved = np.unpackbits(np.bitwise_or.reduce(np.concatenate(buckets)), count=self.words.shape[1])
+        rows = retrieved.view(bool).nonzero()[0]
+        # Gathering a code costs about three times as much as comparing it, so many rows are compared where they lie.
+        if 4 * len(rows) > len(retrieved):
+            return rows, _distances(self.words, code).take(rows)
+        return rows, _distances(self.words.take(rows, axis=1), code)
+
+    def _united(self, flips: int) -> np.ndarray:
+        """Per table and value, the bitmap of the rows whose substring differs from it in at most ``flips`` bits."""
+        while len(self.united) <= flips:
+            grown = self.united[-1].copy()
+            for table, before in zip(grown, self.united[-1]):
+                for bit in range(8):
+                    table |= before[BYTE_VALUES ^ (1 << bit)]
+            self.united.append(grown)
+        return self.united[flips]
+
+
+def _distances(words: np.ndarray, code: np.ndarray) -> np.ndarray:
+    return sum(np.bitwise_count(column ^ word) for column, word in zip(words, code.view(np.uint64)))

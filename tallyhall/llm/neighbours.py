@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, with multi-index hashing.
 
 Rows are dealt into shards and queries into blocks, both of bounded size and by id, so that no popular vector or bucket
-can load one task. Each task indexes the codes of its shard, probes outwards from each query's code, and reranks what
-lies within the Hamming radius on the original floats. The radius is the query's own: its k-th best score so far says
-how wide an angle a better row could still have, and the radius holds such a row with the chance asked for.
+can load one task. Each task indexes the codes of its shard, probes around each query's code, and reranks what lies
+within the Hamming radius on the original floats. The radius is the query's own: the k-th best score among its closest
+codes says how wide an angle a better row could still have, and the radius holds such a row with the chance asked for.
 
 Odd input: rows take no part, as candidates or queries, if their id is null, or their vector is null, zero, has a null
 or non-finite component, or has another length than most. A query never finds its own id. Rows that share an id count
@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.arrays import unit_rows
-from tallyhall.llm.hamming_index import ANGLE_STEPS, BITS, MultiIndex, encode, learn_rotation, radii
+from tallyhall.llm.hamming_index import ANGLE_STEPS, TABLES, MultiIndex, encode, learn_projection, radii
 
+# For each neighbour asked for, this many rows with the closest codes are scored to set the radius.
+SEEDS_PER_NEIGHBOUR = 8
 # For a shard's (ids, vectors) and a block's (ids, vectors): the best ids and scores of each query.
 ShardSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
@@ -42,12 +44,12 @@ def nearest_neighbours(
     """query_id, rank from 1, vec_id and the exact score of each query's ``k`` best. Inputs are (vec_id, embedding)."""
     rows, asked, count = _usable(vectors, queries)
     drawn = rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows).toArrow()
-    rotation = learn_rotation(_matrix(drawn)) if count else None
+    projection = learn_projection(_matrix(drawn)) if count else None
     radius_at = radii(settings.recall)
 
     def search(ids: np.ndarray, shard: np.ndarray, query_ids: np.ndarray, block: np.ndarray) -> Iterator[tuple]:
-        indexed = _Shard(ids, shard, rotation, radius_at)
-        for query_id, query, code in zip(query_ids, block, encode(block, rotation)):
+        indexed = _Shard(ids, shard, projection, radius_at)
+        for query_id, query, code in zip(query_ids, block, encode(block, projection)):
             yield indexed.nearest(query_id, query, code, k)
 
     return _search_in_tiles(rows, asked, count, k, settings, search)
@@ -75,33 +77,43 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 class _Shard:
     """The rows that one task holds, indexed by their codes."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, radius_at: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: np.ndarray, radius_at: np.ndarray):
         self.ids, self.vectors, self.radius_at = ids, vectors, radius_at
-        self.index, self.norms = MultiIndex(encode(vectors, rotation)), np.linalg.norm(vectors, axis=1)
-        self.extreme_norms = np.array([self.norms.min(), self.norms.max()])
+        self.index, self.norms = MultiIndex(encode(vectors, projection)), np.linalg.norm(vectors, axis=1)
+        self.shortest, self.longest = self.norms.min(), self.norms.max()
         self.directions = unit_rows(vectors).astype(np.float32)
         self.rounding = (vectors.shape[1] + 2) * np.finfo(np.float32).eps
-
-    def nearest(self, query_id: int, query: np.ndarray, code: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best ids and scores within the radius, which shrinks as better rows are found."""
-        length = np.linalg.norm(query)
-        direction, seen = (query / length).astype(np.float32), self.ids == query_id
-        best_ids, best, to_beat = self.ids[:0], np.zeros(0), -np.inf
-        complete, radius = -1, BITS
-        while complete < radius:
-            reach = min(complete + self.index.tables, radius)
-            found, complete = self.index.widen(code, seen, complete, reach), reach
-            found = found.compress(np.bitwise_count(self.index.codes.take(found) ^ code) <= radius)
-            # Single precision, with room for its rounding, shows which rows are worth scoring exactly.
-            ceilings = (self.directions.take(found, axis=0) @ direction + self.rounding) * self.norms.take(found)
-            found = found.compress(ceilings >= to_beat)
-            scores = _inner_products(self.vectors.take(found, axis=0), query)
-            best_ids, best = _best(np.append(best_ids, self.ids[found]), np.append(best, scores), k)
-            if len(best) == k:
-                to_beat = best[-1] / length
-                widest_angle = math.acos(min(max((to_beat / self.extreme_norms).min(), -1), 1))
-                radius = int(self.radius_at[math.ceil(widest_angle / math.pi * ANGLE_STEPS)])
-        return best_ids, best
+        _, id_of, holders = np.unique(ids, return_inverse=True, return_counts=True)
+        self.has_own_id = holders[id_of] == 1
+
+    def nearest(self, query_id: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best ids and scores within the radius. Rows with an equal substring bound it, and probing tightens it."""
+        direction = (query / np.linalg.norm(query)).astype(np.float32)
+        rows, distances = self.index.probe(code, TABLES - 1)
+        seeds = _closest(rows, distances, SEEDS_PER_NEIGHBOUR * k)
+        floor = self._floor(seeds, direction, k)
+        if (radius := self._radius(floor)) >= TABLES:
+            rows, distances = self.index.probe(code, radius)
+            seeds = _closest(rows, distances, SEEDS_PER_NEIGHBOUR * k)
+            floor = self._floor(seeds, direction, k)
+        rows = np.append(seeds, rows.compress(distances <= self._radius(floor)))
+        rows = rows.compress(self._rough_scores(rows, direction, self.rounding) >= floor)
+        rows = rows.compress(self.ids.take(rows) != query_id)
+        return _best(self.ids.take(rows), _inner_products(self.vectors.take(rows, axis=0), query), k)
+
+    def _floor(self, seeds: np.ndarray, direction: np.ndarray, k: int) -> float:
+        """A score that ``k`` ids of ``seeds`` surely reach, even without the query's own."""
+        scores = self._rough_scores(seeds.compress(self.has_own_id.take(seeds)), direction, -self.rounding)
+        return np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else -np.inf
+
+    def _radius(self, floor: float) -> int:
+        """The radius for the widest angle at which a row could still reach ``floor``."""
+        widest_angle = math.acos(min(max(min(floor / self.shortest, floor / self.longest), -1), 1))
+        return int(self.radius_at[math.ceil(widest_angle / math.pi * ANGLE_STEPS)])
+
+    def _rough_scores(self, rows: np.ndarray, direction: np.ndarray, margin: float) -> np.ndarray:
+        """Scores for a query of length one, in single precision and with a ``margin`` for its rounding."""
+        return (self.directions.take(rows, axis=0) @ direction + margin) * self.norms.take(rows)
 
 
 def _usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
@@ -151,6 +163,13 @@ def _search_in_tiles(
     return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _closest(rows: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` rows of least distance and all that tie with them, so that their order does not matter."""
+    if len(rows) <= count:
+        return rows
+    return rows.compress(distances <= int(np.partition(distances.astype(np.int32), count - 1)[count - 1]))
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tallyhall.llm import queries
-from tallyhall.llm.hamming_index import MultiIndex, learn_rotation
+from tallyhall.llm.hamming_index import BITS, TABLES, MultiIndex, learn_rotation
 from tallyhall.llm.neighbours import IndexSettings, exact_neighbours, measure_recall, nearest_neighbours
 from tests.llm.corpora import tuples
 
@@ -11,14 +11,22 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def test_probing_retrieves_every_code_within_the_radius_once():
     rng = np.random.default_rng(0)
-    codes = np.packbits(rng.random((3000, 64)) < rng.random((3000, 1)), axis=1).view(np.uint64).ravel()
-    true_distances, retrieved = np.bitwise_count(codes ^ codes[0]), []
-    index, seen = MultiIndex(codes), np.zeros(3000, bool)
-    for radius in range(65):
-        retrieved += index.widen(codes[0], seen, radius - 1, radius).tolist()
+    codes = np.packbits(rng.random((3001, BITS)) < rng.random((3001, 1)), axis=1)
+    codes[1] = ~codes[0]
+    true_distances, index = np.bitwise_count(codes ^ codes[0]).sum(axis=1), MultiIndex(codes)
+    for radius in range(BITS + 1):
+        retrieved, distances = index.probe(codes[0], radius)
         assert set(np.flatnonzero(true_distances <= radius)) <= set(retrieved)
+        assert distances.tolist() == true_distances[retrieved].tolist()
         assert radius > 4 or len(retrieved) < 300
-    assert sorted(retrieved) == list(range(3000))
+    assert retrieved.tolist() == list(range(3001))
+
+
+def test_probing_finds_a_code_whose_errors_are_spread_as_evenly_as_can_be():
+    for radius in range(BITS + 1):
+        flipped = (np.arange(BITS) < radius).reshape(8, TABLES).T
+        codes = np.packbits([flipped.ravel(), flipped[::-1].ravel()], axis=1)
+        assert MultiIndex(codes).probe(np.zeros(TABLES, np.uint8), radius)[1].tolist() == [radius, radius]
 
 
 def test_the_learned_rotation_quantises_better_than_a_random_one():
@@ -55,6 +63,18 @@ def test_ties_repeats_and_unusable_rows(spark, search):
     assert tuples(found) == [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 4, -1.0)]
 
 
+def test_many_copies_and_far_longer_vectors_in_any_row_order(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.standard_normal((1200, 64)) * rng.lognormal(0, 1, (1200, 1))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    asked = table.where("vec_id % 20 = 0")
+    found = nearest_neighbours(table, asked, 20)
+    assert found.count() == 60 * 20
+    assert measure_recall(found, exact_neighbours(table, asked, 20)) >= 0.95
+    assert tuples(nearest_neighbours(table.orderBy(-table.vec_id), asked, 20)) == tuples(found)
+
+
 def test_query_recall(spark, data_root):
     folder = f"{data_root}/sf0.1"
     table = queries.read_table(spark, folder, "embeddings")
