@@ -8,7 +8,8 @@
 4. The item is then aligned with that part of the document. It has leaked if a long run is verbatim, if the longest
    common subsequence is most of the item, or if it is half of the item and the answer is there too.
 
-Words compare without case and punctuation. Texts are never shuffled: the benchmark goes to them, block by block.
+Words compare without case and punctuation. Texts are never shuffled: the benchmark goes to them, indexed in blocks of
+bounded size. One pass over the corpus embeds each passage once and searches many blocks for it.
 
 Odd input: null and empty texts match nothing, nor do items below ``min_item_words``. Rows that repeat give their
 matches once. Null ids are reported as they are. If either table is empty, so is the result.
@@ -17,6 +18,7 @@ matches once. Null ids are reported as they are. If either table is empty, so is
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.arrays import owners, ranges, run_bounds, unit_rows
+from tallyhall.llm.arrays import ranges, run_bounds, unit_rows
 from tallyhall.llm.frames import DOCUMENT, document_key, id_and_text, lookup_side, map_texts, spare_name
 from tallyhall.llm.latent import SLICE_BYTES, LatentSpace, cut_passages, fit_latent_space, term_ids
 from tallyhall.llm.words import plain_words
@@ -40,11 +42,17 @@ MIN_CONTENT_SHARE = 0.5
 CLUSTERING_ROUNDS = 4
 ROWS_AT_ONCE = 1 << 15
 CACHED_ROWS = 1 << 11
+# The vectors of windows are held as bytes, in this many steps from 0 to 1. That moves a cosine by about 0.002.
+BYTE_STEPS = 127
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """How candidates are found, and what then counts as a leak. ``block_bytes`` of the benchmark are held at a time."""
+    """How candidates are found, and what then counts as a leak.
+
+    The benchmark is indexed in blocks of ``block_bytes``, each taking about ten times that in memory. A task holds
+    ``blocks_per_pass`` of them, which sets the number of passes over the corpus and never changes the result.
+    """
 
     passage_words: int = 7
     rank: int = 32
@@ -55,6 +63,16 @@ class LeakRules:
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
     block_bytes: int = 1 << 20
+    blocks_per_pass: int = 16
+
+
+class EmbeddedTexts(NamedTuple):
+    """The word hashes of several texts with their bounds, and the first word and the vector of each passage."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    vectors: np.ndarray
 
 
 class Alignment(NamedTuple):
@@ -87,22 +105,37 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
     space = fit_latent_space(texts, rules.passage_words, rules.rank)
     total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 1
     blocks = -(-total_bytes // rules.block_bytes)
+    items = items.select(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)).alias("block"), "*")
+
+    def search(first: int) -> DataFrame:
+        held = items.where(F.col("block").between(first, first + rules.blocks_per_pass - 1)).distinct().toArrow()
+        held = held.sort_by([(name, "ascending") for name in items.columns])
+        spans = pairwise(run_bounds(held["block"].to_numpy()))
+        indexes = [BenchmarkIndex(held.slice(start, end - start), space, rules) for start, end in spans]
+        return materialize(map_texts(texts, lambda batch: _match_batch(batch, space, indexes), MATCHES, SLICE_BYTES))
+
+    return reduce(DataFrame.union, map(search, range(0, blocks, rules.blocks_per_pass))).distinct()
 
-    def search(block: int) -> DataFrame:
-        held = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct().toArrow()
-        index = BenchmarkIndex(held.sort_by([(name, "ascending") for name in items.columns]), space, rules)
-        return materialize(map_texts(texts, index.matches, MATCHES, SLICE_BYTES))
 
-    return reduce(DataFrame.union, map(search, range(blocks))).distinct()
+def _match_batch(batch: pa.RecordBatch, space: LatentSpace, indexes: list["BenchmarkIndex"]) -> list:
+    """The columns of ``MATCHES`` for a batch of (document, text)."""
+    words = plain_words(batch["text"])
+    hashes = words.hashes()
+    passages, starts = cut_passages(term_ids(hashes), words.bounds, space.passage_words)
+    texts = EmbeddedTexts(hashes, words.bounds, starts, space.embed(passages))
+    leaks = [leak for index in indexes for leak in index.leaks(texts)]
+    documents = batch["document"].take(np.array([text for text, _, _ in leaks], np.int64))
+    measures = [[alignment[field] for _, _, alignment in leaks] for field in range(len(Alignment._fields))]
+    return [documents, [item_id for _, item_id, _ in leaks], *measures]
 
 
 class BenchmarkIndex:
     """One block of items (item_id, text, answer), with the latent vectors of their windows in clustered lists."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules):
-        self.space, self.rules, self.ids = space, rules, items["item_id"].to_pylist()
+        self.rules, self.ids = rules, items["item_id"].to_pylist()
         words, answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
-        self.hashes, self.bounds, self.item_of = words.hashes(), words.bounds, owners(words.bounds)
+        self.hashes, self.bounds = words.hashes(), words.bounds
         self.answer_hashes, self.answer_bounds = answers.hashes(), answers.bounds
         terms, lengths, width = term_ids(self.hashes), np.diff(self.bounds), rules.passage_words
         self.weights = space.idf[terms]
@@ -112,9 +145,9 @@ class BenchmarkIndex:
         vectors = space.embed(terms[starts + np.arange(width)[:, None]])
         self.centres = _cluster(vectors, int(np.sqrt(len(vectors) * rules.lists_per_window)))
         homes = _nearest(vectors, self.centres, rules.lists_per_window)
-        window = np.argsort(homes.ravel(), kind="stable") // max(1, homes.shape[1])
+        self.listed = (np.argsort(homes.ravel(), kind="stable") // max(1, homes.shape[1])).astype(np.int32)
         self.list_bounds = np.searchsorted(np.sort(homes.ravel()), np.arange(len(self.centres) + 1))
-        self.window_starts, self.window_vectors = starts[window], vectors[window]
+        self.window_starts, self.window_vectors = starts.astype(np.int32), np.rint(vectors * BYTE_STEPS).astype(np.int8)
 
         # An item too short to be sure of holding a whole passage is also looked up by its rarest word.
         short = np.flatnonzero(counted & (lengths > 0) & (lengths < 2 * width - 1))
@@ -122,27 +155,25 @@ class BenchmarkIndex:
         rarest = [start + self.weights[start:end].argmax() for start, end in spans]
         self.anchors = np.array(sorted(rarest, key=self.hashes.__getitem__), np.int64)
 
-    def matches(self, batch: pa.RecordBatch) -> list:
-        """The columns of ``MATCHES`` for a batch of (document, text)."""
-        words = plain_words(batch["text"])
-        hashes, found = words.hashes(), {}
-        for text, item, start in sorted(set(self._places(hashes, words.bounds))):
+    def leaks(self, texts: EmbeddedTexts) -> list[tuple[int, int | None, Alignment]]:
+        """(text, item_id, best alignment) for each text and each item that it holds."""
+        found = {}
+        for text, item, start in sorted(set(self._places(texts))):
             if (text, item) in found and found[text, item].common_share == 1 and found[text, item].answer_found:
                 continue
-            own = hashes[words.bounds[text] : words.bounds[text + 1]]
-            if alignment := self._leak(item, own, start - words.bounds[text]):
+            own = texts.hashes[texts.bounds[text] : texts.bounds[text + 1]]
+            if alignment := self._leak(item, own, start - texts.bounds[text]):
                 found[text, item] = max(alignment, found.get((text, item), alignment))
-        documents = batch["document"].take(np.array([text for text, _ in found], np.int64))
-        measures = [[alignment[field] for alignment in found.values()] for field in range(len(Alignment._fields))]
-        return [documents, [self.ids[item] for _, item in found], *measures]
+        return [(text, self.ids[item], alignment) for (text, item), alignment in found.items()]
 
-    def _places(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _places(self, texts: EmbeddedTexts) -> Iterator[tuple[int, int, int]]:
         """(text, item, the word at which the item would start) for every candidate whose context bears it out."""
-        pairs = [*self._similar_windows(hashes, bounds), self._anchor_hits(hashes)]
+        hashes, bounds = texts.hashes, texts.bounds
+        pairs = [*self._similar_windows(texts), self._anchor_hits(hashes)]
         in_text, in_item = (np.concatenate(side) for side in zip(*pairs))
         for first in range(0, len(in_text), ROWS_AT_ONCE):
             here, there = in_text[first : first + ROWS_AT_ONCE], in_item[first : first + ROWS_AT_ONCE]
-            text, item = np.searchsorted(bounds, here, "right") - 1, self.item_of[there]
+            text, item = np.searchsorted(bounds, here, "right") - 1, np.searchsorted(self.bounds, there, "right") - 1
             text_context, _ = self._context(here, bounds, text)
             item_context, inside = self._context(there, self.bounds, item)
             shared = (self.hashes[item_context][:, :, None] == hashes[text_context][:, None]).any(axis=2) & inside
@@ -157,21 +188,21 @@ class BenchmarkIndex:
         held = np.clip(wanted, bounds[owner, None], bounds[owner + 1, None] - 1)
         return held, held == wanted
 
-    def _similar_windows(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _similar_windows(self, texts: EmbeddedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The word positions of passages and of windows whose latent cosine is high enough."""
         if not len(self.centres):
             return
-        passages, starts = cut_passages(term_ids(hashes), bounds, self.rules.passage_words)
-        for first in range(0, len(starts), ROWS_AT_ONCE):
-            vectors = self.space.embed(passages[:, first : first + ROWS_AT_ONCE])
+        for first in range(0, len(texts.starts), ROWS_AT_ONCE):
+            vectors = texts.vectors[first : first + ROWS_AT_ONCE]
             home = _nearest(vectors, self.centres, 1)[:, 0]
             order = np.argsort(home)
             for members in np.split(order, run_bounds(home[order])[1:-1]):
-                low, high = self.list_bounds[home[members[0]] : home[members[0]] + 2]
-                close = np.flatnonzero(vectors[members] @ self.window_vectors[low:high].T >= self.rules.min_cosine)
+                windows = self.listed[slice(*self.list_bounds[home[members[0]] : home[members[0]] + 2])]
+                products = vectors[members] @ self.window_vectors.take(windows, axis=0).astype(np.float32).T
+                close = np.flatnonzero(products >= self.rules.min_cosine * BYTE_STEPS)
                 if len(close):
-                    member, window = np.divmod(close, high - low)
-                    yield starts[first + members[member]], self.window_starts[low + window]
+                    member, window = np.divmod(close, len(windows))
+                    yield texts.starts[first + members[member]], self.window_starts[windows[window]]
 
     def _anchor_hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         known = self.hashes[self.anchors]

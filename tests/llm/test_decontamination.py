@@ -1,13 +1,14 @@
 """The benchmark items here are made up for the tests."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhall.llm import latent, queries
+from tallyhall.llm import decontamination, latent, queries
 from tallyhall.llm.decontamination import (
     LeakRules,
     drop_leaks,
@@ -92,6 +93,19 @@ def test_half_of_a_question_is_a_leak_only_with_its_answer(spark):
     assert tuples(drop_leaks(spark.createDataFrame(docs, DOCUMENTS), benchmark)) == tuples(docs[1:])
 
 
+def test_many_blocks_share_a_pass_over_the_corpus(spark, monkeypatch):
+    passes = Mock(wraps=decontamination.map_texts)
+    monkeypatch.setattr(decontamination, "map_texts", passes)
+    items = [(seed, prose(seed, 30)) for seed in range(40)]
+    docs = [(seed, hidden(text, seed)) for seed, text in items]
+    a_twelfth = sum(len(text) + 1 for _, text in items) // 12 + 1
+    for blocks_per_pass, expected_passes in ((16, 1), (5, 3)):
+        passes.reset_mock()
+        rules = LeakRules(block_bytes=a_twelfth, blocks_per_pass=blocks_per_pass)
+        assert pairs(spark, docs, items, rules=rules) == tuples((seed, seed) for seed in range(40))
+        assert passes.call_count == expected_passes
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert pairs(spark, [(1, prose(1, 50))], []) == []
 
