@@ -214,15 +214,18 @@ class BenchmarkIndex:
         """The alignment of an item with the words of ``text`` around ``start``, if it amounts to a leak."""
         span = slice(*self.bounds[item : item + 2])
         question, weights = self.hashes[span].tolist(), self.weights[span]
-        answer = self.answer_hashes[slice(*self.answer_bounds[item : item + 2])].tolist() or question[-CLOZE_WORDS:]
         first, last = max(0, start - len(question) // 2), start + len(question) * 3 // 2
-        stretch, and_beyond = text[first:last].tolist(), text[first : last + ANSWER_REACH + len(answer)].tolist()
+        stretch = text[first:last].tolist()
+        present = bytes(map(set(stretch).__contains__, question))
+        # Function words alone can make a long subsequence, so the rare words must be there as well.
+        has_content = weights @ np.frombuffer(present, bool) >= MIN_CONTENT_SHARE * weights.sum()
+        if not has_content and b"\x01" * self.rules.verbatim_words not in present:
+            return None
+        answer = self.answer_hashes[slice(*self.answer_bounds[item : item + 2])].tolist() or question[-CLOZE_WORDS:]
+        and_beyond = text[first : last + ANSWER_REACH + len(answer)].tolist()
         answer_found = longest_common_run(answer, and_beyond) == len(answer)
         share = longest_common_subsequence(question, stretch) / len(question)
         run = longest_common_run(question, stretch)
-        # Function words alone can make a long subsequence, so the rare words must be there as well.
-        present = set(stretch)
-        has_content = weights @ [word in present for word in question] >= MIN_CONTENT_SHARE * weights.sum()
         reworded = has_content and share >= (self.rules.min_share_with_answer if answer_found else self.rules.min_share)
         return Alignment(share, run, answer_found) if reworded or run >= self.rules.verbatim_words else None
 

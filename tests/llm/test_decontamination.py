@@ -93,6 +93,13 @@ def test_half_of_a_question_is_a_leak_only_with_its_answer(spark):
     assert tuples(drop_leaks(spark.createDataFrame(docs, DOCUMENTS), benchmark)) == tuples(docs[1:])
 
 
+def test_an_opening_that_all_items_share_is_no_leak(spark):
+    opening = "Read the text below and say which answer is right"
+    items = [(seed, f"{opening} {prose(seed, 40)}") for seed in range(30)]
+    docs = [(seed, hidden(opening, seed)) for seed in range(100, 160)] + [(7, hidden(items[7][1], 7))]
+    assert pairs(spark, docs, items) == [(7, 7)]
+
+
 def test_many_blocks_share_a_pass_over_the_corpus(spark, monkeypatch):
     passes = Mock(wraps=decontamination.map_texts)
     monkeypatch.setattr(decontamination, "map_texts", passes)
