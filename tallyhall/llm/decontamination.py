@@ -18,7 +18,7 @@ matches once. Null ids are reported as they are. If either table is empty, so is
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,8 @@ MIN_CONTENT_SHARE = 0.5
 CLUSTERING_ROUNDS = 4
 ROWS_AT_ONCE = 1 << 15
 CACHED_ROWS = 1 << 11
+# A passage may be common both in the texts and in the items, so their pairs are streamed and never all held.
+PAIRS_AT_ONCE = 1 << 18
 # The vectors of windows are held as bytes, in this many steps from 0 to 1. That moves a cosine by about 0.002.
 BYTE_STEPS = 127
 
@@ -119,16 +121,21 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
 
 def _match_batch(batch: pa.RecordBatch, space: LatentSpace, indexes: list["BenchmarkIndex"]) -> list:
     """The columns of ``MATCHES`` for a batch of (document, text)."""
-    words = plain_words(batch["text"])
-    hashes = words.hashes()
-    passages, starts = cut_passages(term_ids(hashes), words.bounds, space.passage_words)
-    texts = EmbeddedTexts(hashes, words.bounds, starts, space.embed(passages))
+    texts = embed_texts(batch["text"], space)
     leaks = [leak for index in indexes for leak in index.leaks(texts)]
     documents = batch["document"].take(np.array([text for text, _, _ in leaks], np.int64))
     measures = [[alignment[field] for _, _, alignment in leaks] for field in range(len(Alignment._fields))]
     return [documents, [item_id for _, item_id, _ in leaks], *measures]
 
 
+def embed_texts(texts: pa.Array, space: LatentSpace) -> EmbeddedTexts:
+    """Cut whole texts into passages and place those in the latent space."""
+    words = plain_words(texts)
+    hashes = words.hashes()
+    passages, starts = cut_passages(term_ids(hashes), words.bounds, space.passage_words)
+    return EmbeddedTexts(hashes, words.bounds, starts, space.embed(passages))
+
+
 class BenchmarkIndex:
     """One block of items (item_id, text, answer), with the latent vectors of their windows in clustered lists."""
 
@@ -158,7 +165,7 @@ class BenchmarkIndex:
     def leaks(self, texts: EmbeddedTexts) -> list[tuple[int, int | None, Alignment]]:
         """(text, item_id, best alignment) for each text and each item that it holds."""
         found = {}
-        for text, item, start in sorted(set(self._places(texts))):
+        for text, item, start in _mostly_once(self._places(texts)):
             if (text, item) in found and found[text, item].common_share == 1 and found[text, item].answer_found:
                 continue
             own = texts.hashes[texts.bounds[text] : texts.bounds[text + 1]]
@@ -169,10 +176,7 @@ class BenchmarkIndex:
     def _places(self, texts: EmbeddedTexts) -> Iterator[tuple[int, int, int]]:
         """(text, item, the word at which the item would start) for every candidate whose context bears it out."""
         hashes, bounds = texts.hashes, texts.bounds
-        pairs = [*self._similar_windows(texts), self._anchor_hits(hashes)]
-        in_text, in_item = (np.concatenate(side) for side in zip(*pairs))
-        for first in range(0, len(in_text), ROWS_AT_ONCE):
-            here, there = in_text[first : first + ROWS_AT_ONCE], in_item[first : first + ROWS_AT_ONCE]
+        for here, there in _in_even_pieces(chain(self._similar_windows(texts), self._anchor_hits(hashes))):
             text, item = np.searchsorted(bounds, here, "right") - 1, np.searchsorted(self.bounds, there, "right") - 1
             text_context, _ = self._context(here, bounds, text)
             item_context, inside = self._context(there, self.bounds, item)
@@ -198,17 +202,20 @@ class BenchmarkIndex:
             order = np.argsort(home)
             for members in np.split(order, run_bounds(home[order])[1:-1]):
                 windows = self.listed[slice(*self.list_bounds[home[members[0]] : home[members[0]] + 2])]
-                products = vectors[members] @ self.window_vectors.take(windows, axis=0).astype(np.float32).T
-                close = np.flatnonzero(products >= self.rules.min_cosine * BYTE_STEPS)
-                if len(close):
-                    member, window = np.divmod(close, len(windows))
-                    yield texts.starts[first + members[member]], self.window_starts[windows[window]]
-
-    def _anchor_hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                columns = self.window_vectors.take(windows, axis=0).astype(np.float32).T
+                for some in np.array_split(members, len(members) * len(windows) // PAIRS_AT_ONCE + 1):
+                    close = np.flatnonzero(vectors[some] @ columns >= self.rules.min_cosine * BYTE_STEPS)
+                    if len(close):
+                        member, window = np.divmod(close, len(windows))
+                        yield texts.starts[first + some[member]], self.window_starts[windows[window]]
+
+    def _anchor_hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         known = self.hashes[self.anchors]
         hits = np.flatnonzero(np.isin(term_ids(hashes), term_ids(known)))
         low, high = np.searchsorted(known, hashes[hits]), np.searchsorted(known, hashes[hits], "right")
-        return np.repeat(hits, high - low), self.anchors[ranges(low, high - low)]
+        counts = high - low
+        for start, end in pairwise(run_bounds(np.cumsum(counts) // PAIRS_AT_ONCE)):
+            yield np.repeat(hits[start:end], counts[start:end]), self.anchors[ranges(low[start:end], counts[start:end])]
 
     def _leak(self, item: int, text: np.ndarray, start: int) -> Alignment | None:
         """The alignment of an item with the words of ``text`` around ``start``, if it amounts to a leak."""
@@ -254,6 +261,25 @@ def longest_common_run(left: list[int], right: list[int]) -> int:
     return longest
 
 
+def _in_even_pieces(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Regroup pairs of positions, which come in pieces of any size, into pieces of up to ``ROWS_AT_ONCE``."""
+    waiting, count = [], 0
+    for piece in pairs:
+        waiting.append(np.array(piece))
+        count += len(piece[0])
+        if count >= ROWS_AT_ONCE:
+            yield from np.array_split(np.hstack(waiting), -(-count // ROWS_AT_ONCE), axis=1)
+            waiting, count = [], 0
+    if count:
+        yield np.hstack(waiting)
+
+
+def _mostly_once(places: Iterator[tuple]) -> Iterator[tuple]:
+    """Every place, without the repeats that a bounded memory can see."""
+    while some := sorted(set(islice(places, PAIRS_AT_ONCE))):
+        yield from some
+
+
 def _cluster(vectors: np.ndarray, count: int) -> np.ndarray:
     """The centres of a spherical k-means."""
     centres = vectors[np.random.default_rng(0).permutation(len(vectors))[:count]]

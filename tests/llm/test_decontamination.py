@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 
 from tallyhall.llm import decontamination, latent, queries
 from tallyhall.llm.decontamination import (
+    BenchmarkIndex,
     LeakRules,
     drop_leaks,
+    embed_texts,
     find_leaks,
     longest_common_run,
     longest_common_subsequence,
@@ -100,6 +102,19 @@ def test_an_opening_that_all_items_share_is_no_leak(spark):
     assert pairs(spark, docs, items) == [(7, 7)]
 
 
+def test_streaming_the_candidates_in_tiny_pieces_changes_nothing(spark, monkeypatch):
+    items = [f"{prose(0, 9)} {prose(seed, 30)}" for seed in range(1, 21)] + [f"rare {prose(n, 7)}" for n in range(20)]
+    docs = [hidden(text, seed) for seed, text in enumerate(items)]
+    space = latent.fit_latent_space(spark.createDataFrame(list(enumerate(docs)), DOCUMENTS), 7, 32)
+    block = pa.table({"item_id": range(40), "text": items, "answer": pa.nulls(40, pa.string())})
+    index, texts = BenchmarkIndex(block, space, LeakRules()), embed_texts(pa.array(docs), space)
+    at_once = sorted(index.leaks(texts))
+    assert {(text, item) for text, item, _ in at_once} >= {(number, number) for number in range(40)}
+    monkeypatch.setattr(decontamination, "ROWS_AT_ONCE", 50)
+    monkeypatch.setattr(decontamination, "PAIRS_AT_ONCE", 7)
+    assert sorted(index.leaks(texts)) == at_once
+
+
 def test_many_blocks_share_a_pass_over_the_corpus(spark, monkeypatch):
     passes = Mock(wraps=decontamination.map_texts)
     monkeypatch.setattr(decontamination, "map_texts", passes)
