@@ -34,6 +34,8 @@ DISTANCE_FLOOR = 0.25
 # The pooled term stands for the length of the vector of all other words, which grows with the root of their number.
 POOLED_WEIGHT = 0.5
 SIEVE_SIZE = 1 << 18
+# How many (term, toxic example) pairs are fetched at a time. It sets the number of fetches, never the vocabulary.
+PAIRS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,6 @@ class Voting:
 
     max_examples: int = 20_000
     neighbours: int = 15
-    max_terms: int = 4_096
     min_examples: int = 3
     min_lift: float = 0.25
 
@@ -143,44 +144,66 @@ def _count_terms(rows: DataFrame, vocabulary: np.ndarray, other_columns: str) ->
 
 
 def _learn_vocabulary(examples: DataFrame, voting: Voting) -> np.ndarray:
-    """The sorted hashes of the chosen terms."""
+    """The sorted hashes of the terms chosen from all that qualify."""
+    toxic_ids = np.sort(examples.where("label = 1").select("doc_id").toArrow()["doc_id"].to_numpy())
 
     def holders(batch: pa.RecordBatch) -> list:
         hashes, text = _terms(batch["text"])
         order = np.lexsort((text, hashes))
         once = order[run_bounds(hashes[order], text[order])[:-1]]
         bounds = run_bounds(hashes[once])
-        toxic = np.bincount(owners(bounds), batch["label"].to_numpy()[text[once]]).astype(np.int64)
+        example = positions_in(toxic_ids, batch["doc_id"].to_numpy()).astype(np.int32)[text[once]]
+        toxic = pa.ListArray.from_arrays(bounds_of(example >= 0)[bounds].astype(np.int32), example[example >= 0])
         return [hashes[once][bounds[:-1]], toxic, np.diff(bounds)]
 
-    partial = map_texts(examples, holders, "term long, toxic long, total long", size=1 << 22)
-    totals = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-    usual = examples.selectExpr("count_if(label = 1) / (count(*) + 1)").first()[0]
-    totals = totals.withColumn("lift", (F.col("toxic") / (F.col("total") + 1) - usual) / (1 - usual))
-    telling = totals.where((F.col("toxic") >= voting.min_examples) & (F.col("lift") >= voting.min_lift))
-    candidates = telling.orderBy(F.desc("toxic"), "term").limit(voting.max_terms).toArrow().sort_by("term")
-    terms = candidates["term"].to_numpy()
-    held = _count_terms(examples.where("label = 1").select("doc_id", "text"), terms, "doc_id long")
-    by_chance = (candidates["total"].to_numpy() - candidates["toxic"].to_numpy()) * usual / (1 - usual)
-    return terms[_cover(*_flattened(held.toArrow().sort_by("doc_id")["terms"]), by_chance)]
+    partial = map_texts(examples, holders, "term long, holders array<int>, total long", size=1 << 22)
+    all_holders = F.sort_array(F.flatten(F.collect_list("holders")))
+    totals = partial.groupBy("term").agg(all_holders.alias("holders"), F.sum("total").alias("total"))
+    usual, toxic = len(toxic_ids) / (examples.count() + 1), F.size("holders")
+    lift = (toxic / (F.col("total") + 1) - usual) / (1 - usual)
+    telling = totals.where((toxic >= voting.min_examples) & (lift >= voting.min_lift))
+    by_chance = (F.col("total") - toxic) * usual / (1 - usual)
+    return _cover(materialize(telling.select("term", "holders", by_chance.alias("by_chance"))), len(toxic_ids))
 
 
-def _cover(terms: np.ndarray, bounds: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
+def _cover(candidates: DataFrame, examples: int) -> np.ndarray:
     """Greedily choose terms while one still explains a toxic example more than it would ``by_chance``.
 
-    Each chosen term halves what is left to explain of its examples. That leaves out the harmless words which a group
+    Each chosen term halves what is left to explain of its ``holders``. That leaves out the harmless words which a group
     of near copies of one toxic text happens to share.
+
+    The candidates stay in Spark, and the leading ones are fetched. Gains only fall, so the best of those is the best
+    of all until it drops behind where the last of them started. Then all candidates are ranked again.
     """
-    example, unexplained = owners(bounds), np.ones(len(bounds) - 1)
-    chosen = np.zeros(len(by_chance), bool)
-    while not chosen.all():
-        gains = np.where(chosen, 0, np.bincount(terms, unexplained[example], len(by_chance)) - by_chance)
-        best = gains.argmax()
-        if gains[best] < 1:
+    unexplained, chosen = np.ones(examples), []
+    at_once = max(1, PAIRS_AT_ONCE // (candidates.agg(F.max(F.size("holders"))).first()[0] or PAIRS_AT_ONCE))
+    while leaders := _ranked(candidates, unexplained, chosen).limit(at_once).toArrow().sort_by("term"):
+        terms, by_chance, gains = (leaders[name].to_numpy() for name in ("term", "by_chance", "gain"))
+        example, bounds = _flattened(leaders["holders"])
+        owner, taken, complete = owners(bounds), np.zeros(len(terms), bool), len(terms) < at_once
+        # Equal gains go to the lower hash, which is the earlier position.
+        last = (-1, len(terms)) if complete else (-gains.min(), np.flatnonzero(gains == gains.min())[-1])
+        while (-gains.max(), best := gains.argmax()) <= last:
+            taken[best] = True
+            unexplained[example[bounds[best] : bounds[best + 1]]] /= 2
+            gains = np.where(taken, 0, np.bincount(owner, unexplained[example], len(terms)) - by_chance)
+        chosen.extend(terms[taken])
+        if complete:
             break
-        chosen[best] = True
-        unexplained[example[terms == best]] /= 2
-    return chosen
+    return np.sort(np.array(chosen, np.int64))
+
+
+def _ranked(candidates: DataFrame, unexplained: np.ndarray, chosen: list[int]) -> DataFrame:
+    """The candidates that can still be chosen, with their ``gain``, best first."""
+    taken = np.array(chosen, np.int64)
+
+    def with_gains(batch: pa.RecordBatch) -> list:
+        example, bounds = _flattened(batch["holders"])
+        gains = np.bincount(owners(bounds), unexplained[example], batch.num_rows) - batch["by_chance"].to_numpy()
+        return [*batch.columns, np.where(np.isin(batch["term"].to_numpy(), taken), 0, gains)]
+
+    rated = map_batches(candidates, with_gains, "term long, holders array<int>, by_chance double, gain double")
+    return rated.where("gain >= 1").orderBy(F.desc("gain"), "term")
 
 
 def _inverse_frequencies(counted: DataFrame, terms: int) -> np.ndarray:

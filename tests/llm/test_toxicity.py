@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tallyhall.llm import queries
+from tallyhall.llm import queries, toxicity
 from tallyhall.llm.arrays import bounds_of
 from tallyhall.llm.block_max import BlockMaxIndex, SparseRows
 from tallyhall.llm.toxicity import score_toxicity
@@ -61,6 +61,37 @@ def test_unlabelled_texts_are_judged_by_their_neighbours(spark):
     assert max(row.score for row in scores if row.doc_id not in flagged) < 0.05
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_rarer_abuse(spark):
+    harmless = " ".join(f"w{number}" for number in range(6_000))
+    copies = [(doc_id, f"{edited(harmless, 5, doc_id)} {' '.join(INSULTS)}") for doc_id in range(-20, 0)]
+    english = [(doc_id, f"{prose(doc_id, 60)} {' '.join(INSULTS)}") for doc_id in (*range(200, 206), 300)]
+    german = [(doc_id, f"{prose(doc_id, 60)} Dummkopf Trottel Tölpel") for doc_id in (*range(210, 218), 301)]
+    clean = [(doc_id, prose(doc_id, 60)) for doc_id in range(200)] + [(302, harmless)]
+    toxic = copies + english + german
+    labels = [(doc_id, label) for label, rows in enumerate((clean, toxic)) for doc_id, _ in rows if doc_id < 300]
+    scores = score_toxicity(spark.createDataFrame(clean + toxic, DOCUMENTS), spark.createDataFrame(labels, LABELS))
+    flagged = {row.doc_id: row.evidence for row in scores.where("score >= 0.5").collect()}
+    assert flagged.keys() == {doc_id for doc_id, _ in toxic}
+    assert {example.example_id for example in flagged[301][:8]} == set(range(210, 218))
+
+
+@pytest.mark.parametrize("pairs_at_once", [1, 50, 10_000])
+def test_the_vocabulary_equals_a_plain_greedy_choice_however_little_is_fetched(spark, monkeypatch, pairs_at_once):
+    rng = random.Random(0)
+    rows = [(term, sorted(rng.sample(range(12), rng.randint(3, 6))), rng.choice((0.0, 0.5))) for term in range(-30, 30)]
+    unexplained, expected = np.ones(12), []
+    while True:
+        gains = [(unexplained[held].sum() - chance, term, held) for term, held, chance in rows if term not in expected]
+        gain, term, held = max(gains, key=lambda entry: entry[0])
+        if gain < 1:
+            break
+        expected.append(term)
+        unexplained[held] /= 2
+    monkeypatch.setattr(toxicity, "PAIRS_AT_ONCE", pairs_at_once)
+    candidates = spark.createDataFrame(rows, "term long, holders array<int>, by_chance double")
+    assert toxicity._cover(candidates, 12).tolist() == sorted(expected)
+
+
 def test_a_balanced_set_of_examples_does_not_make_common_words_telling(spark):
     rows = [(seed, f"{prose(seed, 300)} {' '.join(INSULTS[seed % 3 :]) * (seed % 2)}") for seed in range(300)]
     labels = spark.createDataFrame([(seed, seed % 2) for seed in range(200)], LABELS)
