@@ -11,10 +11,15 @@
 Words compare without case and punctuation. Texts are never shuffled: the benchmark goes to them, indexed in blocks of
 bounded size. One pass over the corpus embeds each passage once and searches many blocks for it.
 
-Odd input: null and empty texts match nothing, nor do items below ``min_item_words``. Rows that repeat give their
-matches once. Null ids are reported as they are. If either table is empty, so is the result.
+Scripts written without spaces are compared by their characters. Wherever a rule counts words, each character is the
+part of a word that is usual in its script, so that a stock phrase of a dozen characters is no leak.
+
+Odd input: null and empty texts match nothing, nor do items below ``min_item_words``; a warning says how many items that
+leaves unsearched. Rows that repeat give their matches once. Null ids are reported as they are. If either table is
+empty, so is the result.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -26,10 +31,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.arrays import ranges, run_bounds, unit_rows
+from tallyhall.llm.arrays import bounds_of, ranges, run_bounds, unit_rows
 from tallyhall.llm.frames import DOCUMENT, document_key, id_and_text, lookup_side, map_texts, spare_name
 from tallyhall.llm.latent import SLICE_BYTES, LatentSpace, cut_passages, fit_latent_space, term_ids
-from tallyhall.llm.words import plain_words
+from tallyhall.llm.words import WHOLE_WORD, segmented_words
 from tallyhall.scratch import materialize
 
 MATCHES = f"{DOCUMENT}, item_id long, common_share double, longest_run long, answer_found boolean"
@@ -108,15 +113,20 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
     total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 1
     blocks = -(-total_bytes // rules.block_bytes)
     items = items.select(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)).alias("block"), "*")
+    unsearched: list[int] = []
 
     def search(first: int) -> DataFrame:
         held = items.where(F.col("block").between(first, first + rules.blocks_per_pass - 1)).distinct().toArrow()
         held = held.sort_by([(name, "ascending") for name in items.columns])
         spans = pairwise(run_bounds(held["block"].to_numpy()))
         indexes = [BenchmarkIndex(held.slice(start, end - start), space, rules) for start, end in spans]
+        unsearched.extend(index.unsearched for index in indexes)
         return materialize(map_texts(texts, lambda batch: _match_batch(batch, space, indexes), MATCHES, SLICE_BYTES))
 
-    return reduce(DataFrame.union, map(search, range(0, blocks, rules.blocks_per_pass))).distinct()
+    matches = reduce(DataFrame.union, map(search, range(0, blocks, rules.blocks_per_pass))).distinct()
+    if count := sum(unsearched):
+        warnings.warn(f"benchmark items not searched, being under {rules.min_item_words} words: {count}", stacklevel=3)
+    return matches
 
 
 def _match_batch(batch: pa.RecordBatch, space: LatentSpace, indexes: list["BenchmarkIndex"]) -> list:
@@ -130,7 +140,7 @@ def _match_batch(batch: pa.RecordBatch, space: LatentSpace, indexes: list["Bench
 
 def embed_texts(texts: pa.Array, space: LatentSpace) -> EmbeddedTexts:
     """Cut whole texts into passages and place those in the latent space."""
-    words = plain_words(texts)
+    words = segmented_words(texts)
     hashes = words.hashes()
     passages, starts = cut_passages(term_ids(hashes), words.bounds, space.passage_words)
     return EmbeddedTexts(hashes, words.bounds, starts, space.embed(passages))
@@ -141,13 +151,20 @@ class BenchmarkIndex:
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules):
         self.rules, self.ids = rules, items["item_id"].to_pylist()
-        words, answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
+        words, answers = (segmented_words(items[name].combine_chunks()) for name in ("text", "answer"))
         self.hashes, self.bounds = words.hashes(), words.bounds
         self.answer_hashes, self.answer_bounds = answers.hashes(), answers.bounds
         terms, lengths, width = term_ids(self.hashes), np.diff(self.bounds), rules.passage_words
         self.weights = space.idf[terms]
 
-        counted = lengths >= rules.min_item_words
+        self.twelfths = words.twelfths()
+        passed = bounds_of(self.twelfths)
+        cloze_starts = np.searchsorted(passed, passed[self.bounds[1:]] - CLOZE_WORDS * WHOLE_WORD, "right") - 1
+        self.cloze_lengths, item_twelfths = self.bounds[1:] - cloze_starts, np.diff(passed[self.bounds])
+        self.answer_reaches = ANSWER_REACH * WHOLE_WORD * lengths // np.maximum(item_twelfths, 1)
+
+        counted = item_twelfths >= rules.min_item_words * WHOLE_WORD
+        self.unsearched = np.count_nonzero(~counted)
         starts = ranges(self.bounds[:-1], np.maximum(lengths - width + 1, 0) * counted)
         vectors = space.embed(terms[starts + np.arange(width)[:, None]])
         self.centres = _cluster(vectors, int(np.sqrt(len(vectors) * rules.lists_per_window)))
@@ -228,11 +245,12 @@ class BenchmarkIndex:
         has_content = weights @ np.frombuffer(present, bool) >= MIN_CONTENT_SHARE * weights.sum()
         if not has_content and b"\x01" * self.rules.verbatim_words not in present:
             return None
-        answer = self.answer_hashes[slice(*self.answer_bounds[item : item + 2])].tolist() or question[-CLOZE_WORDS:]
-        and_beyond = text[first : last + ANSWER_REACH + len(answer)].tolist()
+        answer = self.answer_hashes[slice(*self.answer_bounds[item : item + 2])].tolist()
+        answer = answer or question[-self.cloze_lengths[item] :]
+        and_beyond = text[first : last + self.answer_reaches[item] + len(answer)].tolist()
         answer_found = longest_common_run(answer, and_beyond) == len(answer)
         share = longest_common_subsequence(question, stretch) / len(question)
-        run = longest_common_run(question, stretch)
+        run = longest_common_run(question, stretch, self.twelfths[span].tolist()) // WHOLE_WORD
         reworded = has_content and share >= (self.rules.min_share_with_answer if answer_found else self.rules.min_share)
         return Alignment(share, run, answer_found) if reworded or run >= self.rules.verbatim_words else None
 
@@ -249,14 +267,15 @@ def longest_common_subsequence(left: list[int], right: list[int]) -> int:
     return len(left) - row.bit_count()
 
 
-def longest_common_run(left: list[int], right: list[int]) -> int:
-    """The length of the longest stretch that both have word for word."""
+def longest_common_run(left: list[int], right: list[int], sizes: list[int] | None = None) -> int:
+    """The length of the longest stretch that both have word for word. The words of ``left`` count 1 or ``sizes``."""
+    sizes = sizes or [1] * len(left)
     positions: dict[int, list[int]] = {}
     for position, word in enumerate(left):
         positions.setdefault(word, []).append(position)
     longest, ending_at = 0, {}
     for word in right:
-        ending_at = {position: ending_at.get(position - 1, 0) + 1 for position in positions.get(word, ())}
+        ending_at = {position: ending_at.get(position - 1, 0) + sizes[position] for position in positions.get(word, ())}
         longest = max(longest, 0, *ending_at.values())
     return longest
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tallyhall.llm.arrays import bounds_of, owners, ranges, unit_rows
 from tallyhall.llm.frames import text_slices
-from tallyhall.llm.words import plain_words
+from tallyhall.llm.words import segmented_words
 
 TERMS = 1 << 15
 # The term that fills up the last passage of a text. It weighs nothing.
@@ -124,7 +124,7 @@ def _sum_over_passages(
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in text_slices(batches, SLICE_BYTES):
-            words = plain_words(batch["text"])
+            words = segmented_words(batch["text"])
             add(total, cut_passages(term_ids(words.hashes()), words.bounds, width)[0])
         yield from rows({slab: part for slab, part in enumerate(total.reshape(slabs, -1)) if part.any()})
 

@@ -1,13 +1,16 @@
 """Cut a batch of texts into words and hash them, without a Python object per word."""
 
+import sys
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyhall.llm.arrays import bounds_of, mix
+from tallyhall.llm.arrays import bounds_of, mix, ranges
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SPACE = ord(" ")
@@ -19,6 +22,19 @@ LONG_WORD_BYTES = 32
 BLANK_WHITE_SPACE = bytes(SPACE if byte in WHITE_SPACE else byte for byte in range(256)).lower()
 BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256))
 
+# Lengths are counted in twelfths of a word. A word has about one and a half ideographs, three kana or four letters.
+WHOLE_WORD, IDEOGRAPH, KANA, LETTER, SIGN = 12, 8, 4, 3, 0
+UNSPACED_BLOCKS = {
+    # Only the signs of these part words: Tibetan, Ethiopic, and East Asian punctuation and full-width forms.
+    WHOLE_WORD: ((0x0F00, 0x0FFF), (0x1360, 0x1368), (0x3000, 0x303F), (0xFE10, 0xFE6F), (0xFF00, 0xFFEF)),
+    # Han and Yi.
+    IDEOGRAPH: ((0x3005, 0x3007), (0x3400, 0xA48F), (0xF900, 0xFAFF), (0x20000, 0x323AF)),
+    # Hiragana, katakana and bopomofo.
+    KANA: ((0x3040, 0x312F), (0x31F0, 0x31FF), (0xFF66, 0xFF9F)),
+    # Thai, Lao, Myanmar, Khmer, the Tai scripts, Balinese and Javanese.
+    LETTER: ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x1B7F), (0xA980, 0xAADF)),
+}
+
 
 @dataclass(frozen=True)
 class Words:
@@ -45,6 +61,10 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + lengths[word]])
         return hashes
 
+    def twelfths(self) -> np.ndarray:
+        """How much of a word each of the ``segmented_words`` stands for."""
+        return _twelfths_at(np.frombuffer(self.data, np.uint8), self.starts)
+
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text. Null counts as empty."""
@@ -65,6 +85,31 @@ def spaced_words(texts: pa.Array) -> Words:
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, lower-cased in any script."""
+    raw, bounds = _plain_bytes(texts)
+    return _between_spaces(raw.tobytes(), bounds)
+
+
+def segmented_words(texts: pa.Array) -> Words:
+    """Like ``plain_words``, but scripts written without spaces lose their punctuation and are cut into characters.
+
+    Single letters of an alphabet such as Thai would match by chance, so those come as overlapping pairs.
+    """
+    raw, bounds = _plain_bytes(texts)
+    wide = np.flatnonzero(raw >= 0xE0)
+    kinds, sizes = _twelfths_at(raw, wide), 3 + (raw[wide] >= 0xF0)
+    if (kinds == WHOLE_WORD).all():
+        return _between_spaces(raw.tobytes(), bounds)
+    raw[ranges(wide[kinds == SIGN], sizes[kinds == SIGN])] = SPACE
+    cuts = np.diff(raw != SPACE, prepend=False)
+    cuts[wide[kinds != WHOLE_WORD]] = cuts[(wide + sizes)[kinds != WHOLE_WORD]] = True
+    edges, letters = np.flatnonzero(cuts), wide[kinds == LETTER]
+    starts, lengths, paired = edges[:-1], np.diff(edges), letters[:-1][np.diff(letters) == 3]
+    lengths[np.searchsorted(starts, paired)] = 6
+    kept = (raw[starts] != SPACE) & ~np.isin(starts, np.setdiff1d(paired + 3, paired))
+    return Words(raw.tobytes(), starts[kept], lengths[kept], np.searchsorted(starts[kept], bounds))
+
+
+def _plain_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = concatenated(pc.utf8_lower(_repaired(texts)))
     raw = np.frombuffer(data.translate(BLANK_PUNCTUATION), np.uint8).copy()
     # In UTF-8, the Latin-1 signs start with C2, and typographic spaces, dashes and quotes with E2 80.
@@ -72,7 +117,25 @@ def plain_words(texts: pa.Array) -> Words:
     marks = np.flatnonzero(raw == 0xE2)
     marks = marks[raw[marks + 1] == 0x80]
     raw[np.concatenate((signs, signs + 1, marks, marks + 1, marks + 2))] = SPACE
-    return _between_spaces(raw.tobytes(), bounds)
+    return raw, bounds
+
+
+def _twelfths_at(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How much of a word the UTF-8 character at each of ``starts`` stands for."""
+    first, second, third, fourth = (raw[starts + offset].astype(np.int32) for offset in range(4))
+    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    points = np.where(first >= 0xF0, points << 6 | fourth & 0x3F, points)
+    return np.where(first >= 0xE0, _twelfths_by_code_point()[points], WHOLE_WORD)
+
+
+@cache
+def _twelfths_by_code_point() -> np.ndarray:
+    table = np.full(sys.maxunicode + 1, WHOLE_WORD, np.uint8)
+    for kind, blocks in UNSPACED_BLOCKS.items():
+        for first, last in blocks:
+            signs = [unicodedata.category(chr(point))[0] in "PSZ" for point in range(first, last + 1)]
+            table[first : last + 1] = np.where(signs, SIGN, kind)
+    return table
 
 
 def _repaired(texts: pa.Array) -> pa.Array:

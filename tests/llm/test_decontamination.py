@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -72,6 +73,29 @@ def test_verbatim_items_of_any_length_are_found_at_any_offset(spark):
     assert pairs(spark, docs, items, rules=LeakRules(block_bytes=700)) == tuples(expected)
 
 
+def test_items_in_scripts_without_spaces_are_found_but_their_stock_phrases_are_not(spark):
+    items = [
+        (1, "下列各项说法中哪一项是正确的，一列火车每小时行驶120公里，三小时后它离出发的车站有多远？"),
+        (2, "次のうち正しいものはどれですか。太郎は毎朝七時に家を出て、自転車で図書館へ向かいます。"),
+        (3, "ข้อใดต่อไปนี้ถูกต้องเกี่ยวกับแม่น้ำที่ยาวที่สุดในประเทศและจังหวัดที่ไหลผ่าน"),
+        (4, "月亮为什么会发光？"),
+    ]
+    docs = [(10 * item + n, f"{text[3] * n}{text}{text[5] * 9}") for item, text in items for n in range(7)]
+    docs += [(17, items[0][1].replace("，", ", ")), (18, items[0][1].replace("火车", "汽车").replace("正确", "对"))]
+    expected = [(doc_id, doc_id // 10) for doc_id, _ in docs]
+    clean = [(-item, hidden(text[:15], item)) for item, text in items[:3]]
+    clean += [(100 + seed, "".join(random.Random(seed).choices(items[2][1], k=400))) for seed in range(20)]
+    assert pairs(spark, docs + clean, items) == tuples(expected)
+    kept = drop_leaks(spark.createDataFrame(docs + clean, DOCUMENTS), spark.createDataFrame(items, ITEMS))
+    assert tuples(kept) == tuples(clean)
+
+
+def test_items_too_short_to_search_are_counted_in_a_warning(spark):
+    items = [(1, prose(1, 5)), (2, prose(2, 4)), (3, "你好"), (4, None)]
+    with pytest.warns(UserWarning, match="not searched, being under 5 words: 3$"):
+        assert pairs(spark, [(1, hidden(items[0][1], 1))], items) == [(1, 1)]
+
+
 def test_most_rewordings_are_found(spark):
     def reworded(text, seed):
         rng, words = random.Random(seed), edited(text, 6, seed).split()

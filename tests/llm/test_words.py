@@ -4,7 +4,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhall.llm.words import plain_words, spaced_words
+from tallyhall.llm.words import plain_words, segmented_words, spaced_words
 from tests.llm.corpora import words_of
 
 TEXTS = st.lists(st.none() | st.text("aAb é\0\n\t\x0b\x1c\xa0.😀", max_size=90), max_size=6)
@@ -32,6 +32,12 @@ def test_plain_words_ignore_case_and_punctuation_beyond_ascii():
     assert spelled(words) == [re.split(" ", "été it s ñu 4"), [], []]
 
 
+def test_segmented_words_cut_only_scripts_without_spaces():
+    words = segmented_words(pa.array(["「ÉTÉ」是𠮷12の。", None, "ไทย ก 한국어😀", "？"]))
+    assert spelled(words) == [["été", "是", "𠮷", "12", "の"], [], ["ไท", "ทย", "ก", "한국어😀"], []]
+    assert words.twelfths().tolist() == [12, 8, 8, 12, 4, 3, 3, 3, 12]
+
+
 def test_plain_words_survive_broken_utf8():
     broken = pa.array([b"ab \xff CD \xe2"]).view(pa.string())
     assert spelled(plain_words(broken)) == [["ab", "\ufffd", "cd", "\ufffd"]]
