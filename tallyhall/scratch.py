@@ -37,19 +37,42 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tallyhall/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None, *, folder_per: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, folder_per: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and return them as read back, in ``spark`` if another session is wanted.
 
     This cuts the lineage like ``checkpoint()``. Parquet is used instead because later steps then read only the
     columns they need, and the optimiser sees the true size. A filter on the column ``folder_per`` skips whole files.
     """
     spark = spark or rows.sparkSession
-    path = fresh_path(spark, "step")
-    written = _written_in_scope.get()
+    path = scoped_path(spark)
+    rows.write.parquet(path, partitionBy=folder_per, compression=compression)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class LoopState:
+    """The state of a loop, of which only the latest is kept on disk."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, and then remove the state before, from which ``rows`` may be derived."""
+        spark, before = rows.sparkSession, self._path
+        self._path = scoped_path(spark)
+        rows.write.parquet(self._path)
+        if before:
+            folders.remove(spark, before)
+        return spark.read.schema(rows.schema).parquet(self._path)
+
+
+def scoped_path(spark: SparkSession) -> str:
+    """A fresh path that the innermost ``scratch_scope``, if there is one, will remove."""
+    path, written = fresh_path(spark, "step"), _written_in_scope.get()
     if written is not None:
         written.append(path)
-    rows.write.parquet(path, partitionBy=folder_per)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 @contextmanager
