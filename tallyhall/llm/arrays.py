@@ -1,5 +1,7 @@
 """Small numpy idioms for ragged data. ``bounds`` always means that item ``i`` spans ``bounds[i]:bounds[i + 1]``."""
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 
 # The constants of the SplitMix64 generator.
@@ -46,6 +48,15 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
+def sum_by_key(parts: Iterable[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """From several pairs of keys and counts, the sorted distinct keys and the sum of the counts of each."""
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    keys = keys.take(order)
+    firsts = np.flatnonzero(changes(keys))
+    return keys.take(firsts), np.add.reduceat(counts.take(order), firsts)
+
+
 def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The index of each value in the sorted array ``known``, or -1."""
     if not len(known):

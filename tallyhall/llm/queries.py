@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.chat_threads import format_conversations, thread_messages
+from tallyhall.llm.collocations import mine_collocations, top_collocations
 from tallyhall.llm.decontamination import find_leaks
 from tallyhall.llm.frames import id_and_text
+from tallyhall.llm.hard_negatives import mine_hard_negatives
+from tallyhall.llm.language_id import identify_languages, learn_profiles
 from tallyhall.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tallyhall.llm.mixing import allocate
 from tallyhall.llm.near_dedup import near_duplicates
@@ -103,6 +106,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", _predicted(), bad_lines)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language, by profiles that are learned without a third of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, folds=3)
+    predictions = identify_languages(docs, learn_profiles(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
+def training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 100: its five best positives, each with ten hard negatives."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words, among those that occur a hundred times."""
+    return top_collocations(mine_collocations(read_table(spark, data_dir, "documents")), 2000)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 

@@ -61,6 +61,15 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + lengths[word]])
         return hashes
 
+    def spelled(self, firsts: np.ndarray, count: int) -> pa.StringArray:
+        """The runs of ``count`` words that start at the words ``firsts``, joined by single spaces."""
+        chosen = (firsts[:, None] + np.arange(count)).ravel()
+        # Every word but the last of its run brings along the space behind it.
+        lengths = self.lengths[chosen] + np.tile(np.arange(count) < count - 1, len(firsts))
+        data = np.frombuffer(self.data, np.uint8)[ranges(self.starts[chosen], lengths)]
+        offsets = bounds_of(lengths)[::count].astype(np.int32)
+        return pa.StringArray.from_buffers(len(firsts), pa.py_buffer(offsets), pa.py_buffer(data))
+
     def twelfths(self) -> np.ndarray:
         """How much of a word each of the ``segmented_words`` stands for."""
         return _twelfths_at(np.frombuffer(self.data, np.uint8), self.starts)
@@ -83,6 +92,16 @@ def spaced_words(texts: pa.Array) -> Words:
     return _between_spaces(data.translate(BLANK_WHITE_SPACE), bounds)
 
 
+def clause_words(texts: pa.Array, breaks: bytes) -> tuple[Words, np.ndarray]:
+    """The ``spaced_words`` between the bytes of ``breaks``, and whether each is in one clause with the next word."""
+    data, bounds = concatenated(texts)
+    marked = data.translate(bytes.maketrans(breaks, b"\n" * len(breaks)))
+    words = _between_spaces(marked.translate(BLANK_WHITE_SPACE), bounds)
+    follows = np.ones(len(words.starts) + 1, bool)
+    follows[np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(marked, np.uint8) == ord("\n")))] = False
+    return words, follows[1:]
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, lower-cased in any script."""
     raw, bounds = _plain_bytes(texts)

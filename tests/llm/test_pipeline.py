@@ -10,12 +10,13 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>",
+    "embeddings": "vec_id long, embedding array<float>, label int",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
 # Names that the operators use for working columns or results.
 CLASHING = "Document keep_runs lines edit score size origin plan label draw node count host rank width message".split()
+CLASHING += "shard block windows seed key phrase code lang_pred".split()
 QUERIES = [
     queries.deduplicated_lines,
     queries.formatted_conversations,
@@ -27,6 +28,9 @@ QUERIES = [
     queries.benchmark_leaks,
     queries.url_verdicts,
     queries.quality_scores,
+    queries.document_languages,
+    queries.training_triplets,
+    queries.strongest_collocations,
 ]
 FOOTER = "This footer is repeated below a good many of the documents."
 ITEM = prose(777, 30)
@@ -35,7 +39,8 @@ ITEM = prose(777, 30)
 def write_tables(spark, folder, extra_columns=(), **rows):
     for name, schema in SCHEMAS.items():
         table = spark.createDataFrame(rows.get(name, []), schema).coalesce(1)
-        table.withColumns(dict.fromkeys(extra_columns, F.lit("extra"))).write.parquet(f"{folder}/{name}.parquet")
+        extras = {column: F.lit("extra") for column in extra_columns if column not in table.columns}
+        table.withColumns(extras).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -59,7 +64,7 @@ def planted_folder(spark, tmp_path_factory):
         documents=[*documents, documents[20], (70, None, None, None, None), (71, "", "en", "a", 0)],
         labels=[(doc_id, int(doc_id < 40), 0) for doc_id in [*range(0, 60, 2), 70, 71]],
         benchmark=[(0, ITEM)],
-        embeddings=[(0, [1.0, 2.0]), (1, [2.0, 1.0])],
+        embeddings=[(0, [1.0, 2.0], 0), (1, [2.0, 1.0], 0), (2, [1.0, 1.0], 1)],
         pages=[(0, "http://example.org/", "<p>Hello</p>")],
         conversations=[(0, 0, "user", "Hello")],
     )
@@ -84,8 +89,9 @@ def test_extreme_texts_pass_through_every_operator_on_documents(spark, tmp_path)
     raw = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
     docs = raw.selectExpr("doc_id", "string(text)", "'en' AS lang", "'web' AS source", "0L AS n_chars")
     docs.write.parquet(f"{folder}/documents.parquet", mode="append")
-    for query in (queries.secret_spans, queries.toxicity_scores):
+    for query in (queries.secret_spans, queries.toxicity_scores, queries.document_languages):
         assert len(query(spark, folder).collect()) == len(texts)
+    assert queries.strongest_collocations(spark, folder).first().a >= 2 * 4_999
     assert tuples(corpus_pipeline.run(spark, folder).select("doc_id")) == [(0,), (3,), (4,)]
 
 
