@@ -6,10 +6,14 @@ mean probability that its lines are good, weighted by their length. Only the tex
 Labels are given per document, and its lines inherit them. Training chains are two documents end to end, so the field
 also sees labels change, and learns to follow a change within a text.
 
-Odd input: a null or empty text is one empty line and is scored like any other. Every row is scored, whatever its id.
-Without any usable label, every score is 0.5. An empty table gives an empty result.
+Odd input: a null or empty text is one empty line and is scored like any other. A very long text is scored whole, and in
+training gets no more than its share of the lines. Every row is scored, whatever its id, and repeated rows train once.
+Unless the labels hold both good and bad documents, every score is 0.5 and a warning says so. Other columns are never
+read, and a filter passes them through whatever their names. An empty table gives an empty result.
 """
 
+import warnings
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,7 +78,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on a random sample of labelled documents, bounded by ``max_documents`` and by ``max_lines`` in all.
 
-    ``labels`` has ``doc_id`` and ``label``, 1 for good. Executors describe the lines; only those numbers are collected.
+    ``labels`` has ``doc_id`` and ``label``, 1 for good. If the sample has too many lines, its longest documents each
+    give an equally long stretch, from a random place. Executors describe the lines; only those numbers are collected.
     """
 
     def describe(batch: pa.RecordBatch) -> list:
@@ -82,16 +87,18 @@ def fit_quality_model(
         packed = [part.tobytes() for part in np.split(lines.features, lines.bounds[1:-1])]
         return [batch["draw"], batch["label"], np.diff(lines.bounds), packed]
 
-    sample = labelled_sample(docs, labels, max_documents)
-    described = map_texts(sample, describe, "draw long, label int, lines long, features binary")
-    described = materialize(described.where(F.col("lines") <= max_lines))
-    sizes = described.select("draw", "lines").toArrow().sort_by("draw")
-    fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["lines"].to_numpy()) <= max_lines]
+    sample = labelled_sample(docs, labels, min(max_documents, max_lines))
+    described = materialize(map_texts(sample, describe, "draw long, label int, lines long, features binary"))
+    sizes = described.select("label", "lines").toArrow()
     width = describe_lines(pa.array([""])).features.shape[1]
-    if not len(fitting):
+    if len(sizes["label"].unique()) < 2:
+        warnings.warn("quality cannot be learned without both good and bad examples", stacklevel=2)
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(3 * (width + 1)), np.zeros((2, 2)))
 
-    rows = described.where(F.col("draw") <= int(fitting[-1])).toArrow().sort_by("draw")
+    taken, line_bytes = F.least("lines", F.lit(_fair_share(sizes["lines"].to_numpy(), max_lines))), 8 * width
+    skipped = F.pmod("draw", F.col("lines") - taken + 1)
+    stretch = F.substring("features", (skipped * line_bytes + 1).cast("int"), (taken * line_bytes).cast("int"))
+    rows = described.withColumns({"lines": taken, "features": stretch}).toArrow().sort_by("draw")
     features = np.frombuffer(b"".join(rows["features"].to_pylist())).reshape(-1, width)
     counts = rows["lines"].to_numpy()
     chains = np.append(bounds_of(counts)[:-1:2], len(features))
@@ -155,6 +162,11 @@ def describe_lines(texts: pa.Array) -> Lines:
     return Lines(features, lengths, bounds)
 
 
+def _fair_share(sizes: np.ndarray, budget: int) -> int:
+    """The largest size to which all larger ``sizes`` can be cut so that the total stays within ``budget``."""
+    return bisect_right(range(budget + 1), budget, key=lambda share: np.minimum(sizes, share).sum()) - 1
+
+
 def _with_neighbours(features: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
     """The rows, those before them and those after them, each with a constant 1. A missing neighbour is all zeros."""
     own = np.column_stack((features, np.ones(len(features))))

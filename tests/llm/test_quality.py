@@ -81,9 +81,22 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     assert tuples(drop_low_quality(docs, model)) == tuples(row for row in rows if scores[row[0]] >= 0.5)
 
 
-def test_without_labels_every_score_is_a_half(spark):
+@pytest.mark.parametrize("labels", [[], [(1, 0)]])
+def test_without_both_labels_every_score_is_a_half(spark, labels):
     docs = spark.createDataFrame([(1, good_text(1))], DOCUMENTS)
-    assert score_quality(docs, fit_quality_model(docs, spark.createDataFrame([], LABELS))).first().score == 0.5
+    with pytest.warns(UserWarning, match="both good and bad"):
+        assert score_quality(docs, fit_quality_model(docs, spark.createDataFrame(labels, LABELS))).first().score == 0.5
+
+
+def test_neither_a_huge_labelled_text_nor_repeated_rows_crowd_out_the_other_examples(spark):
+    texts = {seed: good_text(seed) if seed % 3 else bad_text(seed) for seed in range(200)}
+    labels = spark.createDataFrame([(seed, int(seed % 3 > 0)) for seed in range(150)], LABELS)
+    drawn_first = labels.where("label = 1").selectExpr("min_by(doc_id, xxhash64(doc_id))").first()[0]
+    texts[drawn_first] = good_text(drawn_first, lines=1_990)
+    rows = [*texts.items(), *[(1, texts[1]), (3, texts[3])] * 500]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    kept = drop_low_quality(docs, fit_quality_model(docs, labels, max_lines=2_000))
+    assert tuples(kept.select("doc_id")) == tuples((seed,) for seed, _ in rows if seed % 3)
 
 
 def test_query_is_accurate_on_held_out_documents(spark, data_root):
