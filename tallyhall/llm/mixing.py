@@ -6,8 +6,9 @@ and taken in that order for as long as that brings the total nearer. A source th
 half of one document. No source is sorted: a histogram of ranks finds the one thin bin in which the sample ends.
 
 Odd input: a null text has no words, and a document without words is never taken. Null is a source like any other.
-Draws depend on id, text and seed alone, so reruns agree, null ids are fine, and the repeats of one row are taken or
-left together. An empty table gives an empty result.
+Draws depend on id, text and seed alone, so reruns agree and null ids are fine. The repeats of a row are numbered, and
+each draws for itself. A very long text is taken or left whole. The mix passes other columns through whatever their
+names. An empty table gives an empty result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.llm.frames import lookup_side, map_texts, spare_name, with_text_measure
 from tallyhall.llm.words import spaced_words
+from tallyhall.operators.windows import number_rows
 from tallyhall.scratch import materialize
 
 
@@ -47,7 +49,7 @@ class Recipe:
 
 def allocate(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, source): doc_id, source, size in words, source_size, target and copies."""
-    sizes = _sizes(docs, recipe)
+    sizes, _ = _sizes(docs, recipe)
     rows = sizes.join(_plan(sizes, recipe), "origin")
     copies = _copies(F.col("size"), F.col("draw"), F.col("plan"), recipe).alias("copies")
     return rows.select("doc_id", "origin.source", "size", "plan.source_size", "plan.target", copies)
@@ -55,12 +57,14 @@ def allocate(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: each row once per copy that ``allocate`` gives it. ``copy``, from 1, is added or replaced."""
-    size, origin, plan = (spare_name(docs, name) for name in ("size", "origin", "plan"))
-    plans = _plan(_sizes(docs, recipe), recipe).toDF(origin, plan)
-    rows = with_text_measure(docs, size, "long", _word_counts).withColumn(origin, _origin()).join(plans, origin)
-    copies = _copies(F.col(size), uniform_draw(recipe.seed), F.col(plan), recipe)
+    (sizes, repeated), size = _sizes(docs, recipe), spare_name(docs, "size")
+    measured = with_text_measure(docs, size, "long", _word_counts)
+    rows = measured.select(F.struct("*").alias("row"), _origin().alias("origin"), uniform_draw(recipe.seed).alias("draw"))
+    rows = _drawn_apart(rows, repeated).join(_plan(sizes, recipe), "origin")
+    copies = _copies(F.col("row")[size], F.col("draw"), F.col("plan"), recipe)
     numbers = F.slice(F.sequence(F.lit(1), F.lit(recipe.max_copies)), 1, copies.cast("int"))
-    return rows.withColumn("copy", F.explode(numbers)).drop(size, origin, plan)
+    rows = rows.select("row", F.explode(numbers).alias("copy"))
+    return rows.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*").drop(size)
 
 
 def _word_counts(texts: pa.Array) -> np.ndarray:
@@ -74,14 +78,34 @@ def _origin() -> Column:
 
 def uniform_draw(seed: int) -> Column:
     """The random number of each document, strictly between 0 and 1."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text"), 12) + 0.5) / 2**52
+    return _between_0_and_1(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text"))
 
 
-def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def _between_0_and_1(hashed: Column) -> Column:
+    return (F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52
+
+
+def _sizes(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame | None]:
+    """Each row's doc_id, origin, own draw and size, and the (origin, draw) that repeated rows started with, if any."""
     draw = uniform_draw(recipe.seed).alias("draw")
     rows = docs.select(F.col("doc_id").cast("long"), _origin().alias("origin"), draw, F.col("text").cast("string"))
     schema = "doc_id long, origin struct<source: string>, draw double, size long"
-    return materialize(map_texts(rows, lambda batch: [*batch.columns[:3], _word_counts(batch["text"])], schema))
+    sizes = materialize(map_texts(rows, lambda batch: [*batch.columns[:3], _word_counts(batch["text"])], schema))
+    repeated = materialize(sizes.groupBy("origin", "draw").count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return sizes, None
+    repeated = lookup_side(repeated)
+    return materialize(_drawn_apart(sizes, repeated)), repeated
+
+
+def _drawn_apart(rows: DataFrame, repeated: DataFrame | None) -> DataFrame:
+    """Give the rows that share a draw one each, by their ordinal. Even a flood of them is numbered over many tasks."""
+    if repeated is None:
+        return rows
+    repeats = rows.join(repeated, repeated.columns, "semi").withColumn("spread", F.monotonically_increasing_id())
+    numbered = number_rows(materialize(repeats), repeated.columns, ["spread"], "ordinal", stored=True)
+    redrawn = numbered.withColumn("draw", _between_0_and_1(F.xxhash64("draw", "ordinal"))).select(*rows.columns)
+    return redrawn.unionByName(rows.join(repeated, repeated.columns, "anti"))
 
 
 def _rank(size: Column, draw: Column, scale: Column, recipe: Recipe) -> Column:

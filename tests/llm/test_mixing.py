@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyhall.llm import mixing
+from tallyhall.llm import mixing, queries
 from tallyhall.llm.mixing import Recipe, allocate, mix_sources
 from tests.llm.corpora import tuples, words_of
 
@@ -73,3 +73,23 @@ def test_named_weights_and_repeated_rows(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "a b c d", None), (3, "a b c d", "left out")]
     found = allocate(spark.createDataFrame(rows, SCHEMA), Recipe({"x": 2, None: 1}))
     assert tuples(found.select("doc_id", "target", "copies")) == [(1, 8.0, 2), (1, 8.0, 2), (2, 4.0, 1), (3, 0.0, 0)]
+
+
+def test_a_thousand_repeats_land_within_one_document_of_their_target(spark, any_size):
+    rows = [(1, "w " * 11, "echo")] * 1000 + [(doc_id, "w " * 11, "other") for doc_id in range(2, 502)]
+    docs, recipe = spark.createDataFrame(rows, SCHEMA), Recipe([1])
+    taken = allocate(docs, recipe).groupBy("source", "target").sum("copies")
+    assert tuples(taken) == [("echo", 8250.0, 750), ("other", 8250.0, 750)]
+    assert tuples(mix_sources(docs, recipe).groupBy("source").count()) == [("echo", 750), ("other", 750)]
+
+
+def test_the_query_takes_each_source_to_within_half_a_document_of_its_target(spark, data_root):
+    folder, sizes, taken, longest = f"{data_root}/sf0.01", Counter(), Counter(), Counter()
+    words = {row.doc_id: len(words_of(row.text)) for row in queries.read_table(spark, folder, "documents").collect()}
+    for row in queries.source_mix(spark, folder).collect():
+        assert row.size == words.pop(row.doc_id) and row.taken in (0, row.size, 2 * row.size, 3 * row.size)
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+        longest[row.source] = max(longest[row.source], row.size)
+    assert not words
+    assert all(abs(taken[source] - target) <= longest[source] / 2 for source, target in reshared_targets(sizes).items())
