@@ -6,7 +6,8 @@ sets its own cut: the lowest at which the estimated share of false discoveries i
 The estimate takes all tokens above the highest cut to be random. Pattern matches are reported whatever the tests say.
 
 Odd input: a null or empty text has no spans. Every row is returned, whatever its id, and repeated rows count as often
-as they occur. Spans that start together go in the order of ``KINDS``. An empty table gives an empty result.
+as they occur. A very long text is scanned whole. Spans that start together go in the order of ``KINDS``. Other columns
+are never read. An empty table gives an empty result.
 """
 
 import re
@@ -34,20 +35,20 @@ PATTERNS = {
 }
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
-TOKEN = re.compile("[A-Za-z0-9+/_-]{20,}")
-# Matches in every text that has any span, and is much cheaper to search for.
-WORTH_SCANNING = f"(?i:{KEYWORDS})|AKIA|{TOKEN.pattern}"
+TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 # The p-values at which a stratum may be cut. A token's grade is how many of them it reaches.
 CUTS = (0.001, 0.01, 0.05, 0.1, 0.2)
 FINDINGS = "doc_id long, spans array<struct<kind: string, start: long, end: long, stratum: string, grade: int>>"
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_token_length: int = 20) -> DataFrame:
     """Per row: doc_id and spans, a list of (kind, start, end) by start, in code points with the end exclusive.
 
-    A pattern's span is its whole match. A random token is reported unless it lies within such a span.
+    A pattern's span is its whole match. A random token is reported unless it lies within such a span. Tokens are
+    tested from ``min_token_length`` characters on; much below the default, the tests cannot tell them from words.
     """
-    findings = materialize(map_texts(id_and_text(docs), _scan, FINDINGS))
+    token = re.compile(f"{TOKEN_CHARACTER}{{{min_token_length},}}")
+    findings = materialize(map_texts(id_and_text(docs), lambda batch: _scan(batch, token), FINDINGS))
     # One row per encoding, power of two of the length and grade: some hundreds at most.
     tokens = findings.select(F.inline("spans")).where(F.col("kind") == RANDOM)
     histograms = defaultdict(lambda: np.zeros(len(CUTS) + 1))
@@ -75,13 +76,15 @@ def lowest_grade(histogram: np.ndarray, false_discovery_rate: float) -> int:
     return int(within_bounds.argmax()) + 1
 
 
-def _scan(batch: pa.RecordBatch) -> list:
+def _scan(batch: pa.RecordBatch, token: re.Pattern) -> list:
+    # This matches in every text that has any span, and is much cheaper to search for.
+    worth_scanning = f"(?i:{KEYWORDS})|AKIA|{token.pattern}|{PATTERNS['hex'][0].pattern}"
     texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
     spans: list[list[tuple]] = [[] for _ in texts]
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, WORTH_SCANNING)).to_pylist():
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, worth_scanning)).to_pylist():
         text = texts[row].as_py().decode(errors="replace")
         matches = sorted(_pattern_matches(text), key=lambda span: span[1])
-        spans[row] = sorted([*matches, *_graded_tokens(text, matches)], key=lambda span: span[1])
+        spans[row] = sorted([*matches, *_graded_tokens(text, token, matches)], key=lambda span: span[1])
     return [batch["doc_id"], spans]
 
 
@@ -92,11 +95,11 @@ def _pattern_matches(text: str) -> Iterator[tuple]:
                 yield kind, *match.span(), None, None
 
 
-def _graded_tokens(text: str, matches: list[tuple]) -> Iterator[tuple]:
+def _graded_tokens(text: str, pattern: re.Pattern, matches: list[tuple]) -> Iterator[tuple]:
     """The tokens that no match covers and that reach at least the lowest cut."""
     starts = [span[1] for span in matches]
     covered_to = list(accumulate((span[2] for span in matches), max, initial=0))
-    for token in TOKEN.finditer(text):
+    for token in pattern.finditer(text):
         if token.end() > covered_to[bisect_right(starts, token.start())] and (encoding := infer_encoding(token[0])):
             if grade := bisect_right(CUTS, random_p_value(token[0], encoding)):
                 yield RANDOM, *token.span(), f"{encoding}/{len(token[0]).bit_length()}", grade

@@ -83,3 +83,10 @@ def test_bare_random_tokens_are_found_and_names_are_not(spark):
     found = {doc_id: tuples(spans) for doc_id, spans in find_secrets(docs).collect() if spans}
     assert sum(found.get(place) == [("random", 2, 2 + len(token))] for place, token in enumerate(secrets)) >= 112
     assert sum(place >= len(secrets) for place in found) <= 0.1 * len(found)
+
+
+def test_the_least_length_of_a_tested_token_can_be_set(spark):
+    # A made-up token of 18 characters.
+    docs = spark.createDataFrame([(1, "use q7Zt0LbX4mKe9RwA2c here")], DOCUMENTS)
+    assert find_secrets(docs).first().spans == []
+    assert tuples(find_secrets(docs, min_token_length=16).first().spans) == [("random", 4, 22)]
