@@ -8,18 +8,20 @@
 4. The item is then aligned with that part of the document. It has leaked if a long run is verbatim, if the longest
    common subsequence is most of the item, or if it is half of the item and the answer is there too.
 
+Wording that many items share, such as a prompt, is not indexed and counts for nothing in an alignment. An item with too
+few words of its own to be recognised in other words has leaked only where all of it stands verbatim.
+
 Words compare without case and punctuation. Texts are never shuffled: the benchmark goes to them, indexed in blocks of
 bounded size. One pass over the corpus embeds each passage once and searches many blocks for it.
 
 Scripts written without spaces are compared by their characters. Wherever a rule counts words, each character is the
 part of a word that is usual in its script, so that a stock phrase of a dozen characters is no leak.
 
-Odd input: null and empty texts match nothing, nor do items below ``min_item_words``; a warning says how many items that
-leaves unsearched. Rows that repeat give their matches once. Null ids are reported as they are. If either table is
-empty, so is the result.
+Odd input: texts and items that are null or have no word match nothing. Very long ones are searched whole. Rows that
+repeat give their matches once, and copies of an item do not make its wording shared. Null ids are reported as they are.
+Other columns are never read, and a filter passes them through. If either table is empty, so is the result.
 """
 
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -31,13 +33,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.arrays import bounds_of, ranges, run_bounds, unit_rows
+from tallyhall.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, run_bounds, unit_rows
 from tallyhall.llm.frames import DOCUMENT, document_key, id_and_text, lookup_side, map_texts, spare_name
 from tallyhall.llm.latent import SLICE_BYTES, LatentSpace, cut_passages, fit_latent_space, term_ids
 from tallyhall.llm.words import WHOLE_WORD, segmented_words
 from tallyhall.scratch import materialize
 
-MATCHES = f"{DOCUMENT}, item_id long, common_share double, longest_run long, answer_found boolean"
+MATCHES = f"{DOCUMENT}, item_id long, common_share double, longest_run long, answer_found boolean, is_short boolean"
 # An item without an answer is read as a cloze, whose answer is its last few words.
 CLOZE_WORDS = 3
 # How far behind the question an answer may stand.
@@ -57,6 +59,9 @@ BYTE_STEPS = 127
 class LeakRules:
     """How candidates are found, and what then counts as a leak.
 
+    An item is short if it has fewer than ``min_item_words`` of its own. A word is not its own if it lies in a run of
+    ``passage_words`` that ``shared_by`` different items hold.
+
     The benchmark is indexed in blocks of ``block_bytes``, each taking about ten times that in memory. A task holds
     ``blocks_per_pass`` of them, which sets the number of passes over the corpus and never changes the result.
     """
@@ -66,6 +71,7 @@ class LeakRules:
     min_cosine: float = 0.7
     lists_per_window: int = 3
     min_item_words: int = 5
+    shared_by: int = 5
     verbatim_words: int = 13
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
@@ -88,20 +94,23 @@ class Alignment(NamedTuple):
     common_share: float
     longest_run: int
     answer_found: bool
+    is_short: bool = False
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """One row for each document and each item it holds: doc_id, item_id, common_share, longest_run, answer_found.
+    """One row for each document and each item it holds: doc_id, item_id and the fields of ``Alignment``.
 
-    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``.
+    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. An item that ``is_short`` may be there by chance.
     """
     return _matches(docs, benchmark, rules).select("document.doc_id", "item_id", *Alignment._fields)
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows of ``docs`` that hold no item of the benchmark."""
-    key = spare_name(docs, "document")
-    leaking = materialize(_matches(docs, benchmark, rules).select("document").distinct()).toDF(key)
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), *, spare_short: bool = False
+) -> DataFrame:
+    """The rows of ``docs`` that hold no item of the benchmark or, with ``spare_short``, only short ones."""
+    key, matches = spare_name(docs, "document"), _matches(docs, benchmark, rules)
+    leaking = materialize(matches.where(~(F.col("is_short") & spare_short)).select("document").distinct()).toDF(key)
     return docs.withColumn(key, document_key()).join(lookup_side(leaking), key, "left_anti").drop(key)
 
 
@@ -113,20 +122,33 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
     total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 1
     blocks = -(-total_bytes // rules.block_bytes)
     items = items.select(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)).alias("block"), "*")
-    unsearched: list[int] = []
+    order, items = [(name, "ascending") for name in items.columns], _with_shared_runs(items.distinct(), rules)
 
     def search(first: int) -> DataFrame:
-        held = items.where(F.col("block").between(first, first + rules.blocks_per_pass - 1)).distinct().toArrow()
-        held = held.sort_by([(name, "ascending") for name in items.columns])
+        held = items.where(F.col("block").between(first, first + rules.blocks_per_pass - 1)).toArrow().sort_by(order)
         spans = pairwise(run_bounds(held["block"].to_numpy()))
         indexes = [BenchmarkIndex(held.slice(start, end - start), space, rules) for start, end in spans]
-        unsearched.extend(index.unsearched for index in indexes)
         return materialize(map_texts(texts, lambda batch: _match_batch(batch, space, indexes), MATCHES, SLICE_BYTES))
 
-    matches = reduce(DataFrame.union, map(search, range(0, blocks, rules.blocks_per_pass))).distinct()
-    if count := sum(unsearched):
-        warnings.warn(f"benchmark items not searched, being under {rules.min_item_words} words: {count}", stacklevel=3)
-    return matches
+    return reduce(DataFrame.union, map(search, range(0, blocks, rules.blocks_per_pass))).distinct()
+
+
+def _with_shared_runs(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add ``shared``: the positions in each item at which a run starts that many items hold, or null."""
+
+    def runs(batch: pa.RecordBatch) -> list:
+        words = segmented_words(batch["text"])
+        counts = np.maximum(np.diff(words.bounds) - rules.passage_words + 1, 0)
+        hashes, starts, item = words.hashes(), ranges(words.bounds[:-1], counts), owners(bounds_of(counts))
+        run = reduce(lambda left, word: mix(left * GOLDEN + word), (hashes[starts + n] for n in range(rules.passage_words)))
+        return [batch["wording"].take(item), starts - words.bounds[item], run.view(np.int64)]
+
+    items = items.withColumn("wording", F.xxhash64("text"))
+    held = map_texts(items.select("wording", "text"), runs, "wording long, start long, run long")
+    holders = held.groupBy("run").agg(F.count_distinct("wording").alias("holders"))
+    shared = held.join(holders.where(F.col("holders") >= rules.shared_by), "run", "semi")
+    starts = shared.groupBy("wording").agg(F.collect_set("start").alias("shared"))
+    return materialize(items.join(starts, "wording", "left"))
 
 
 def _match_batch(batch: pa.RecordBatch, space: LatentSpace, indexes: list["BenchmarkIndex"]) -> list:
@@ -147,7 +169,7 @@ def embed_texts(texts: pa.Array, space: LatentSpace) -> EmbeddedTexts:
 
 
 class BenchmarkIndex:
-    """One block of items (item_id, text, answer), with the latent vectors of their windows in clustered lists."""
+    """One block of items (item_id, text, answer, shared), with the latent vectors of their windows in clustered lists."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules):
         self.rules, self.ids = rules, items["item_id"].to_pylist()
@@ -155,17 +177,20 @@ class BenchmarkIndex:
         self.hashes, self.bounds = words.hashes(), words.bounds
         self.answer_hashes, self.answer_bounds = answers.hashes(), answers.bounds
         terms, lengths, width = term_ids(self.hashes), np.diff(self.bounds), rules.passage_words
-        self.weights = space.idf[terms]
+        shared, self.own = items["shared"].combine_chunks(), np.ones(len(terms), bool)
+        shared_starts = self.bounds[shared.value_parent_indices().to_numpy()] + shared.flatten().to_numpy()
+        self.own[shared_starts + np.arange(width)[:, None]] = False
+        self.weights, self.twelfths = space.idf[terms] * self.own, words.twelfths() * self.own
 
-        self.twelfths = words.twelfths()
-        passed = bounds_of(self.twelfths)
+        passed, own_passed = bounds_of(self.twelfths), bounds_of(self.own)
         cloze_starts = np.searchsorted(passed, passed[self.bounds[1:]] - CLOZE_WORDS * WHOLE_WORD, "right") - 1
-        self.cloze_lengths, item_twelfths = self.bounds[1:] - cloze_starts, np.diff(passed[self.bounds])
-        self.answer_reaches = ANSWER_REACH * WHOLE_WORD * lengths // np.maximum(item_twelfths, 1)
+        self.cloze_spans = np.column_stack((cloze_starts, np.searchsorted(passed, passed[self.bounds[1:]])))
+        item_twelfths, own_lengths = np.diff(passed[self.bounds]), np.diff(own_passed[self.bounds])
+        self.answer_reaches = ANSWER_REACH * WHOLE_WORD * own_lengths // np.maximum(item_twelfths, 1)
 
-        counted = item_twelfths >= rules.min_item_words * WHOLE_WORD
-        self.unsearched = np.count_nonzero(~counted)
-        starts = ranges(self.bounds[:-1], np.maximum(lengths - width + 1, 0) * counted)
+        self.is_short = item_twelfths < rules.min_item_words * WHOLE_WORD
+        starts = ranges(self.bounds[:-1], np.maximum(lengths - width + 1, 0) * ~self.is_short)
+        starts = starts[own_passed[starts + width] - own_passed[starts] == width]
         vectors = space.embed(terms[starts + np.arange(width)[:, None]])
         self.centres = _cluster(vectors, int(np.sqrt(len(vectors) * rules.lists_per_window)))
         homes = _nearest(vectors, self.centres, rules.lists_per_window)
@@ -173,17 +198,17 @@ class BenchmarkIndex:
         self.list_bounds = np.searchsorted(np.sort(homes.ravel()), np.arange(len(self.centres) + 1))
         self.window_starts, self.window_vectors = starts.astype(np.int32), np.rint(vectors * BYTE_STEPS).astype(np.int8)
 
-        # An item too short to be sure of holding a whole passage is also looked up by its rarest word.
-        short = np.flatnonzero(counted & (lengths > 0) & (lengths < 2 * width - 1))
-        spans = zip(self.bounds[short], self.bounds[short + 1])
-        rarest = [start + self.weights[start:end].argmax() for start, end in spans]
+        # An item that is not sure to hold a whole passage of its own is also looked up by its rarest word.
+        unsure = np.flatnonzero((lengths > 0) & (self.is_short | (lengths < 2 * width - 1) | (own_lengths < lengths)))
+        rarity, spans = space.idf[terms] + self.own * space.idf.max(), zip(self.bounds[unsure], self.bounds[unsure + 1])
+        rarest = [start + rarity[start:end].argmax() for start, end in spans]
         self.anchors = np.array(sorted(rarest, key=self.hashes.__getitem__), np.int64)
 
     def leaks(self, texts: EmbeddedTexts) -> list[tuple[int, int | None, Alignment]]:
         """(text, item_id, best alignment) for each text and each item that it holds."""
         found = {}
         for text, item, start in _mostly_once(self._places(texts)):
-            if (text, item) in found and found[text, item].common_share == 1 and found[text, item].answer_found:
+            if (best := found.get((text, item))) and best.common_share == 1 and best.answer_found:
                 continue
             own = texts.hashes[texts.bounds[text] : texts.bounds[text + 1]]
             if alignment := self._leak(item, own, start - texts.bounds[text]):
@@ -201,6 +226,7 @@ class BenchmarkIndex:
             weights = self.weights[item_context] * inside
             sound = (weights * shared).sum(axis=1) >= MIN_CONTEXT_OVERLAP * weights.sum(axis=1)
             sound |= shared.sum(axis=1) >= min(self.rules.verbatim_words, 2 * self.rules.passage_words)
+            sound &= ~self.is_short[item] | (shared == inside).all(axis=1)
             yield from zip(*(column[sound].tolist() for column in (text, item, here - there + self.bounds[item])))
 
     def _context(self, starts: np.ndarray, bounds: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,21 +265,31 @@ class BenchmarkIndex:
         span = slice(*self.bounds[item : item + 2])
         question, weights = self.hashes[span].tolist(), self.weights[span]
         first, last = max(0, start - len(question) // 2), start + len(question) * 3 // 2
+        if self.is_short[item]:
+            if start < 0 or text[start : start + len(question)].tolist() != question:
+                return None
+            run = int(self.twelfths[span].sum()) // WHOLE_WORD
+            return Alignment(1.0, run, self._holds_answer(item, text, first, last), is_short=True)
         stretch = text[first:last].tolist()
         present = bytes(map(set(stretch).__contains__, question))
         # Function words alone can make a long subsequence, so the rare words must be there as well.
         has_content = weights @ np.frombuffer(present, bool) >= MIN_CONTENT_SHARE * weights.sum()
         if not has_content and b"\x01" * self.rules.verbatim_words not in present:
             return None
-        answer = self.answer_hashes[slice(*self.answer_bounds[item : item + 2])].tolist()
-        answer = answer or question[-self.cloze_lengths[item] :]
-        and_beyond = text[first : last + self.answer_reaches[item] + len(answer)].tolist()
-        answer_found = longest_common_run(answer, and_beyond) == len(answer)
-        share = longest_common_subsequence(question, stretch) / len(question)
+        answer_found = self._holds_answer(item, text, first, last)
+        own_words = self.hashes[span][self.own[span]].tolist()
+        share = longest_common_subsequence(own_words, stretch) / len(own_words)
         run = longest_common_run(question, stretch, self.twelfths[span].tolist()) // WHOLE_WORD
         reworded = has_content and share >= (self.rules.min_share_with_answer if answer_found else self.rules.min_share)
         return Alignment(share, run, answer_found) if reworded or run >= self.rules.verbatim_words else None
 
+    def _holds_answer(self, item: int, text: np.ndarray, first: int, last: int) -> bool:
+        """Whether the item's answer stands in the words ``first:last`` of the text, or soon after them."""
+        answer = self.answer_hashes[slice(*self.answer_bounds[item : item + 2])].tolist()
+        answer = answer or self.hashes[slice(*np.maximum(self.cloze_spans[item], self.bounds[item]))].tolist()
+        and_beyond = text[first : last + self.answer_reaches[item] + len(answer)].tolist()
+        return 0 < len(answer) == longest_common_run(answer, and_beyond)
+
 
 def longest_common_subsequence(left: list[int], right: list[int]) -> int:
     """Its length, by the bit-parallel method of Crochemore et al. (2001)."""

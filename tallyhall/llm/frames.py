@@ -16,6 +16,7 @@ from tallyhall.llm.arrays import run_bounds
 SLICE_BYTES = 1 << 19
 # What a row costs beside its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
+SLAB_VALUES = 1 << 12
 MAX_BROADCAST_ROWS = 200_000
 DOCUMENT = "document struct<doc_id: long, text_hash: long>"
 
@@ -61,6 +62,37 @@ def with_text_measure(
     return map_texts(docs, lambda batch: [*batch.columns, measure(batch["text"])], schema, size)
 
 
+def sum_over_texts(
+    texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.Array], None], sent_as: type, size: int
+) -> np.ndarray:
+    """Let every task ``add`` its slices of ``text`` to an array, and sum those arrays slab by slab on the executors."""
+    values, schema = int(np.prod(shape)), "slab long, sums binary"
+    slabs = -(-values // SLAB_VALUES)
+
+    def rows(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if packed := [part.astype(sent_as).tobytes() for part in sums.values()]:
+            yield pa.record_batch({"slab": list(sums), "sums": packed})
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((slabs, SLAB_VALUES))
+        for batch in text_slices(batches, size):
+            add(total.ravel()[:values].reshape(shape), batch["text"])
+        yield from rows({slab: part for slab, part in enumerate(total) if part.any()})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for slab, part in zip(batch["slab"].to_pylist(), batch["sums"]):
+                totals.setdefault(slab, np.zeros(SLAB_VALUES))[:] += np.frombuffer(part.as_buffer(), sent_as)
+        yield from rows(totals)
+
+    result = np.zeros((slabs, SLAB_VALUES))
+    merged = texts.select("text").mapInArrow(accumulate, schema).repartition("slab").mapInArrow(merge, schema)
+    for slab, part in merged.collect():
+        result[slab] = np.frombuffer(part, sent_as)
+    return result.ravel()[:values].reshape(shape)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the two columns that operators read, so that no other can clash with theirs or leave the scan."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

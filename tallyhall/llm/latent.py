@@ -6,7 +6,7 @@ singular vectors follow just as in the two-pass method (Halko, Martinsson and Tr
 matrix of fixed size, so nothing that is shuffled or collected holds passages.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhall.llm.arrays import bounds_of, owners, ranges, unit_rows
-from tallyhall.llm.frames import text_slices
+from tallyhall.llm.frames import sum_over_texts
 from tallyhall.llm.words import segmented_words
 
 TERMS = 1 << 15
@@ -22,7 +22,6 @@ TERMS = 1 << 15
 NO_TERM = 0
 OVERSAMPLING = 4
 SLICE_BYTES = 1 << 21
-SLAB_VALUES = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -114,29 +113,8 @@ def _sum_rows(matrix: np.ndarray, passages: np.ndarray) -> np.ndarray:
 def _sum_over_passages(
     texts: DataFrame, width: int, shape: tuple[int, ...], add: Callable[[np.ndarray, np.ndarray], None], sent_as: type
 ) -> np.ndarray:
-    """Let every task ``add`` its passages to an array, and sum those arrays slab by slab on the executors."""
-    slabs, schema = int(np.prod(shape)) // SLAB_VALUES, "slab long, sums binary"
-
-    def rows(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if packed := [part.astype(sent_as).tobytes() for part in sums.values()]:
-            yield pa.record_batch({"slab": list(sums), "sums": packed})
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in text_slices(batches, SLICE_BYTES):
-            words = segmented_words(batch["text"])
-            add(total, cut_passages(term_ids(words.hashes()), words.bounds, width)[0])
-        yield from rows({slab: part for slab, part in enumerate(total.reshape(slabs, -1)) if part.any()})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for slab, part in zip(batch["slab"].to_pylist(), batch["sums"]):
-                totals.setdefault(slab, np.zeros(SLAB_VALUES))[:] += np.frombuffer(part.as_buffer(), sent_as)
-        yield from rows(totals)
-
-    result = np.zeros((slabs, SLAB_VALUES))
-    merged = texts.select("text").mapInArrow(accumulate, schema).repartition("slab").mapInArrow(merge, schema)
-    for slab, part in merged.collect():
-        result[slab] = np.frombuffer(part, sent_as)
-    return result.reshape(shape)
+    def add_texts(total: np.ndarray, some: pa.Array) -> None:
+        words = segmented_words(some)
+        add(total, cut_passages(term_ids(words.hashes()), words.bounds, width)[0])
+
+    return sum_over_texts(texts, shape, add_texts, sent_as, SLICE_BYTES)

@@ -1,6 +1,7 @@
 """The benchmark items here are made up for the tests."""
 
 import random
+import re
 from unittest.mock import Mock
 
 import numpy as np
@@ -70,6 +71,7 @@ def test_verbatim_items_of_any_length_are_found_at_any_offset(spark):
     expected += [*((seed, 200) for seed in range(7)), (7, 30), (8, 30), (None, 14)]
     docs += [(9, None), (10, ""), docs[0], *((-seed, prose(seed, 300)) for seed in range(1000, 1100))]
     items += [(1, None), (2, ""), (3, "ba ce"), items[0]]
+    expected += {(doc_id, 3) for doc_id, text in docs if re.search(r"(?i)\bba\W+ce\b", text or "")}
     assert pairs(spark, docs, items, rules=LeakRules(block_bytes=700)) == tuples(expected)
 
 
@@ -90,10 +92,14 @@ def test_items_in_scripts_without_spaces_are_found_but_their_stock_phrases_are_n
     assert tuples(kept) == tuples(clean)
 
 
-def test_items_too_short_to_search_are_counted_in_a_warning(spark):
-    items = [(1, prose(1, 5)), (2, prose(2, 4)), (3, "你好"), (4, None)]
-    with pytest.warns(UserWarning, match="not searched, being under 5 words: 3$"):
-        assert pairs(spark, [(1, hidden(items[0][1], 1))], items) == [(1, 1)]
+def test_short_items_are_found_verbatim_and_flagged(spark):
+    items = [(1, prose(1, 5)), (2, "Who wrote Moby Dick?"), (3, "你好"), (4, "Syzygy")]
+    docs = [(item, hidden(text.upper(), item)) for item, text in items] + [(5, "syzygy")]
+    docs += [(6, "Dick, who wrote Moby?"), (7, "Who really wrote Moby Dick"), (8, "好你 syzygys"), (9, "Moby Dick")]
+    table, benchmark = spark.createDataFrame(docs, DOCUMENTS), spark.createDataFrame(items, ITEMS)
+    leaks = find_leaks(table, benchmark).select("doc_id", "item_id", "is_short")
+    assert tuples(leaks) == [(1, 1, False), (2, 2, True), (3, 3, True), (4, 4, True), (5, 4, True)]
+    assert tuples(drop_leaks(table, benchmark, spare_short=True)) == tuples(docs[1:])
 
 
 def test_most_rewordings_are_found(spark):
@@ -126,11 +132,24 @@ def test_an_opening_that_all_items_share_is_no_leak(spark):
     assert pairs(spark, docs, items) == [(7, 7)]
 
 
+def test_long_shared_wording_is_no_leak_wherever_it_stands_and_across_blocks(spark):
+    prompt = "The following is a multiple choice question about general knowledge so answer it with one letter only"
+    items = [(seed, f"{prompt} {prose(seed, 20)}") for seed in range(20)]
+    items += [(seed, f"first{seed} a{seed} b{seed} {prompt} c{seed} d{seed} e{seed}") for seed in range(20, 30)]
+    items += [(seed, f"{prompt} term{seed}") for seed in range(30, 40)] + [(seed, prose(99, 30)) for seed in range(40, 50)]
+    docs = [(seed, hidden(prompt, seed)) for seed in range(100, 150)] + [(150, hidden("term31", 0))]
+    docs += [(seed, hidden(items[seed][1], seed)) for seed in (7, 22, 33)]
+    docs += [(8, hidden(prose(8, 20), 8)), (40, hidden(edited(prose(99, 30), 2, 0), 40))]
+    expected = [(seed, seed) for seed in (7, 8, 22, 33)] + [(40, copy) for copy in range(40, 50)]
+    assert pairs(spark, docs, items, rules=LeakRules(block_bytes=600)) == tuples(expected)
+
+
 def test_streaming_the_candidates_in_tiny_pieces_changes_nothing(spark, monkeypatch):
     items = [f"{prose(0, 9)} {prose(seed, 30)}" for seed in range(1, 21)] + [f"rare {prose(n, 7)}" for n in range(20)]
     docs = [hidden(text, seed) for seed, text in enumerate(items)]
     space = latent.fit_latent_space(spark.createDataFrame(list(enumerate(docs)), DOCUMENTS), 7, 32)
     block = pa.table({"item_id": range(40), "text": items, "answer": pa.nulls(40, pa.string())})
+    block = block.append_column("shared", pa.nulls(40, pa.list_(pa.int64())))
     index, texts = BenchmarkIndex(block, space, LeakRules()), embed_texts(pa.array(docs), space)
     at_once = sorted(index.leaks(texts))
     assert {(text, item) for text, item, _ in at_once} >= {(number, number) for number in range(40)}
