@@ -3,13 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall import schemas
-from tallyhall.plans import compaction, publishing, tally, upkeep
+from tallyhall.plans import compaction, intake, publishing, tally, upkeep
 from tallyhall.queries import exports, live, models, players, reports, scores, standings
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.scratch import scratch_scope
@@ -18,8 +18,8 @@ from tallyhall.sources import folders, scans
 from tallyhall.sources.calendar import build_calendar
 from tallyhall.sources.commits import superseded_folders
 from tallyhall.sources.tables import Table, WeeklyTable
-from tallyhall.sources.workspace import Workspace, input_path, read_input
-from tallyhall.streaming import bot, feed_jobs, league_jobs
+from tallyhall.sources.workspace import Workspace, input_path, input_table, read_input
+from tallyhall.streaming import bot, feed_jobs, league_jobs, uploads
 from tallyhall.streaming.runner import Feed
 
 EXPORT_JOBS = {
@@ -30,6 +30,9 @@ EXPORT_JOBS = {
     "rejected-lines": tally.quarantine_rejected_lines,
 }
 TABLE_JOBS = {
+    "route-exports": intake.route_exports,
+    "add-export": intake.add_export,
+    "import-databases": intake.import_databases,
     "rebuild-standings": tally.rebuild_standings,
     "check-entries": upkeep.normalize_entries,
     "audit-merge": upkeep.audit_entry_merge,
@@ -50,9 +53,11 @@ STREAM_JOBS = {
     "live-legacy-leaderboard": bot.start_legacy_leaderboard,
     "live-submissions": feed_jobs.start_submission_log,
     "live-dedup": feed_jobs.start_message_dedup,
+    "live-recent-dedup": feed_jobs.start_recent_dedup,
     "live-activity": feed_jobs.start_hourly_activity,
     "live-bursts": feed_jobs.start_result_bursts,
     "live-exports": league_jobs.start_export_import,
+    "live-tally": uploads.start_upload_tally,
     "live-corrections": league_jobs.start_score_corrections,
     "live-results": league_jobs.start_held_results,
     "live-standings": league_jobs.start_weekly_standings,
@@ -97,6 +102,14 @@ def build_parser() -> argparse.ArgumentParser:
             batch.add_argument("--exports", dest="export_dir", help="folder of text files, instead of chat_lines")
         if job is publishing.write_weekly_scores:
             batch.add_argument("--weeks", type=int, nargs="+", help="first puzzle of each week (default: all)")
+        if job in (intake.route_exports, intake.import_databases):
+            batch.add_argument("folder", help="folder of the files")
+        if job is intake.import_databases:
+            batch.add_argument("--puzzle-column", default="puzzle", help="what the files call the puzzle number")
+        if job is intake.add_export:
+            batch.add_argument("path", help="the text file")
+            batch.add_argument("--league", dest="league_id", type=int, required=True)
+            batch.add_argument("--export", dest="export_id", type=int, required=True)
 
     for name, job in STREAM_JOBS.items():
         stream = _with_workspace(add(name, _run_stream, job))
@@ -106,6 +119,10 @@ def build_parser() -> argparse.ArgumentParser:
         stream.add_argument("--poll-seconds", type=int, default=Feed.poll_seconds)
         stream.add_argument("--files-per-batch", type=int)
         stream.add_argument("--calendar", help="folder in which calendar days arrive (default: the input table)")
+        if job is uploads.start_upload_tally:
+            stream.add_argument("--marks", help="folder in which end marks arrive (default: the input table)")
+        if job is feed_jobs.start_recent_dedup:
+            stream.add_argument("--memory-days", dest="memory", type=_days, default=feed_jobs.MESSAGE_MEMORY)
 
     query = add("query", _run_query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
@@ -149,14 +166,24 @@ def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
     return Workspace(spark, args.input, args.output, rules)
 
 
+def _days(number: str) -> timedelta:
+    return timedelta(days=float(number))
+
+
+def _options(args: argparse.Namespace) -> dict:
+    """The arguments that the job takes under the same name, beside its workspace and its feed."""
+    names = inspect.signature(args.job).parameters.keys() - {"workspace", "feed"}
+    return {name: getattr(args, name) for name in names}
+
+
 def _run_batch(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    options = {name: getattr(args, name) for name in ("export_dir", "weeks") if name in args}
-    return args.job(_workspace(spark, args), **options)
+    return args.job(_workspace(spark, args), **_options(args))
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    feed = Feed(args.feed, args.format, args.drain, args.poll_seconds, args.files_per_batch, args.calendar)
-    return args.job(_workspace(spark, args), feed).finish()
+    marks = getattr(args, "marks", None)
+    feed = Feed(args.feed, args.format, args.drain, args.poll_seconds, args.files_per_batch, args.calendar, marks)
+    return args.job(_workspace(spark, args), feed, **_options(args)).finish()
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -170,15 +197,15 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Non
 
 def _scan_scores(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show daily scores within bounds, or of one puzzle."""
-    rows = _of_league(read_input(spark, args.input, schemas.STORED_SCORES), args.league)
-    return scans.scan_scores(rows, minimum=args.lower, maximum=args.upper, puzzle=args.puzzle)
+    table = input_table(spark, args.input, schemas.STORED_SCORES)
+    return _of_league(scans.scan_scores(table, minimum=args.lower, maximum=args.upper, puzzle=args.puzzle), args.league)
 
 
 def _scan_standings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the standings of the weeks within bounds, or of the week that holds one puzzle."""
-    rows = _of_league(read_input(spark, args.input, schemas.STORED_STANDINGS), args.league)
-    weeks = scans.scan_standings(rows, lower=args.lower, upper=args.upper, puzzle=args.puzzle)
-    return weeks.orderBy("league_id", "week_start", "overall_score", "player")
+    table = input_table(spark, args.input, schemas.STORED_STANDINGS)
+    weeks = scans.scan_standings(table, lower=args.lower, upper=args.upper, puzzle=args.puzzle)
+    return _of_league(weeks, args.league).orderBy("league_id", "week_start", "overall_score", "player")
 
 
 def _of_league(rows: DataFrame, league: int | None) -> DataFrame:
@@ -188,7 +215,7 @@ def _of_league(rows: DataFrame, league: int | None) -> DataFrame:
 def _show_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the first rows of a table that a job has written."""
     spec, path = _locate_table(spark, args)
-    if spec is schemas.SUBMISSION_LOG:
+    if not spec.key:
         return spark.read.schema(spec.schema).parquet(path)
     return (WeeklyTable if spec is schemas.WEEKLY_SCORES else Table)(spark, path, spec).read()
 
@@ -196,7 +223,7 @@ def _show_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold a table into one Parquet folder, and list the folders that are no longer needed."""
     spec, path = _locate_table(spark, args)
-    if spec in (schemas.SUBMISSION_LOG, schemas.WEEKLY_SCORES):
+    if not spec.key or spec is schemas.WEEKLY_SCORES:
         raise SystemExit(f"{spec.name} is never upserted, so there is nothing to fold")
     Table(spark, path, spec).compact()
     print(*superseded_folders(spark, path), sep="\n")

@@ -28,21 +28,21 @@ def player_sums(live_scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def player_averages(live_scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each player's number of ``results`` and their ``average``."""
-    return _averaged(player_sums(live_scores, rules))
+    return _averaged(player_sums(live_scores, rules)).drop("total")
 
 
-def place_by_average(sums: DataFrame) -> DataFrame:
-    """From ``player_sums``, averages with each player's ``place`` in their league. Ties go by name and do not share."""
-    return number_rows(_averaged(sums), LEAGUE, ["average", "player"], "place")
+def place_by_average(sums: DataFrame, *, stored: bool = False) -> DataFrame:
+    """Add to ``player_sums`` the ``average`` and the ``place`` in the league. Ties go by name and do not share."""
+    return number_rows(_averaged(sums), LEAGUE, ["average", "player"], "place", stored=stored)
 
 
 def average_leaderboard(live_scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each player's ``results``, ``average`` and ``place``."""
-    return place_by_average(player_sums(live_scores, rules))
+    return place_by_average(player_sums(live_scores, rules)).drop("total")
 
 
 def _averaged(sums: DataFrame) -> DataFrame:
-    return sums.selectExpr(*PLAYER, "results", "total / results AS average")
+    return sums.withColumn("average", F.col("total") / F.col("results"))
 
 
 def guess_distribution(live_scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:

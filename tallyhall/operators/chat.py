@@ -3,6 +3,8 @@
 Input is ``league_id, export_id, line_no, line``. A line belongs to the nearest header at or before it in its export.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -52,15 +54,27 @@ def attribute_senders(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return attributed.select(*EXPORT_LINE, "is_header", "sender")
 
 
-def extract_submissions(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def outline_lines(lines: DataFrame, rules: Rules = STANDARD, export: Sequence[str] = EXPORT) -> DataFrame:
+    """All that an import needs of each line: its position, a header's ``sender``, a result's ``puzzle`` and ``token``.
+
+    This looks at one line at a time, so it also works on a stream. ``export`` names the columns that tell exports apart.
+    """
+    line = F.col("line")
+    sender = F.when(is_header(line, rules), header_name(line)).alias("sender")
+    return with_results(lines, rules).select(*export, "line_no", sender, "puzzle", "token")
+
+
+def outlined_submissions(outlines: DataFrame, export: Sequence[str] = EXPORT) -> DataFrame:
+    """The results among the ``outline_lines`` of whole exports, each with its sender as ``player``."""
+    results = carry_forward(outlines, export, "line_no", ["sender"]).where("puzzle IS NOT NULL")
+    return results.select(*export, "line_no", or_unknown(F.col("sender")).alias("player"), "puzzle", "token")
+
+
+def extract_submissions(lines: DataFrame, rules: Rules = STANDARD, export: Sequence[str] = EXPORT) -> DataFrame:
     """One row per line with a result: its position, ``player``, ``puzzle`` and ``token``. Repeats are kept."""
     line = F.col("line")
-    parsed = with_results(lines.where(may_hold_result(line) | is_header(line, rules)), rules)
-    return (
-        with_senders(parsed, rules, puzzle=F.col("puzzle"), token=F.col("token"))
-        .where("puzzle IS NOT NULL")
-        .withColumnRenamed("sender", "player")
-    )
+    telling = lines.where(may_hold_result(line) | is_header(line, rules))
+    return outlined_submissions(outline_lines(telling, rules, export), export)
 
 
 def first_submissions(submissions: DataFrame, rules: Rules = STANDARD) -> DataFrame:

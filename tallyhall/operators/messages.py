@@ -1,10 +1,12 @@
 """Live messages, ``seq, league_id, received_at, raw_header, body``. Every step here also works on a stream."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.headers import live_sender
-from tallyhall.functions.periods import utc_date
+from tallyhall.functions.periods import microseconds, utc_date
 from tallyhall.functions.results import matched_puzzle, matched_token, mentions_game, result_match
 from tallyhall.functions.text import trim
 from tallyhall.rules import STANDARD, Rules
@@ -49,17 +51,30 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
+def once_within(stream: DataFrame, memory: timedelta) -> DataFrame:
+    """Drop the copies of a message that arrive within ``memory`` of it. State holds a digest of each, until then."""
+    return (
+        stream.withWatermark("received_at", f"{microseconds(memory)} microseconds")
+        .withColumn("digest", _digest(F.col("body")))
+        .dropDuplicatesWithinWatermark(["league_id", "digest"])
+        .drop("digest")
+    )
+
+
 def digest_results(messages: DataFrame, rules: Rules = STANDARD, *, trim_bodies: bool = True) -> DataFrame:
     """Results with a SHA-256 ``digest`` in place of header and body, so copies are found without moving the text.
 
     With ``trim_bodies``, white space around a body does not make it another message.
     """
     body = trim(F.col("body")) if trim_bodies else F.col("body")
-    # The length prefix marks where the header ends, and tells a null header from an empty one.
-    header_length = F.coalesce(F.octet_length("raw_header"), F.lit(-1)).cast("string")
-    digest = F.unhex(F.sha2(F.concat_ws(":", header_length, "raw_header", body), 256))
     return (
         message_results(messages, rules)
-        .withColumns({"digest": digest, "saved_on": utc_date(F.col("received_at"))})
+        .withColumns({"digest": _digest(body), "saved_on": utc_date(F.col("received_at"))})
         .select(*MESSAGE, "token", "seq", "saved_on")
     )
+
+
+def _digest(body: Column) -> Column:
+    # The length prefix marks where the header ends, and tells a null header from an empty one.
+    header_length = F.coalesce(F.octet_length("raw_header"), F.lit(-1)).cast("string")
+    return F.unhex(F.sha2(F.concat_ws(":", header_length, "raw_header", body), 256))

@@ -1,25 +1,32 @@
 """The two steps that all imports share: working out a merge, and writing it to the score table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhall.operators.merging import merge_changes, merge_outcomes
+from tallyhall.plans.totals import PlayerTotals
+from tallyhall.schemas import LEAGUE
 from tallyhall.scratch import materialize
+from tallyhall.sources.layout import SINCE
 from tallyhall.sources.tables import Table
+from tallyhall.sources.workspace import Workspace
 
 
 def prepare_merge(scores: Table, incoming: DataFrame, order: str) -> DataFrame:
     """The ``merge_outcomes``, without changing the table.
 
-    Of a table that exists, only the puzzles that ``incoming`` names are read. One that does not is taken whole, since
-    its first write must hold every row anyway.
+    Of a table that exists, only the leagues that ``incoming`` names are read, each from its earliest incoming day. One
+    that does not is taken whole, since its first write must hold every row anyway.
     """
-    stored = scores.read(matching=incoming.select("puzzle") if scores.exists else None)
+    stored = scores.read(incoming.groupBy(*LEAGUE).agg(F.min("puzzle").alias(SINCE)) if scores.exists else None)
     return materialize(merge_outcomes(stored, incoming, order))
 
 
-def write_merge(scores: Table, outcomes: DataFrame) -> None:
+def write_merge(workspace: Workspace, scores: Table, outcomes: DataFrame) -> None:
     """Write what ``prepare_merge`` found for this table. Once the table exists, that is only the changed rows."""
-    if scores.exists:
-        scores.upsert(merge_changes(outcomes))
-    else:
-        scores.replace(outcomes)
+    changes = merge_changes(outcomes)
+    with PlayerTotals(workspace, scores).following(changes):
+        if scores.exists:
+            scores.upsert(changes)
+        else:
+            scores.replace(outcomes)

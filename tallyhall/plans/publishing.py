@@ -16,9 +16,8 @@ from tallyhall.sources.workspace import Workspace
 
 def write_weekly_scores(workspace: Workspace, weeks: list[int] | None = None) -> DataFrame:
     """Store the totals of the weeks that start at ``weeks``, or of all weeks. Returns all stored weeks."""
-    scores = workspace.continued_table(schemas.STORED_SCORES).read()
-    if weeks is not None:
-        scores = scan_weeks(scores, weeks, workspace.rules)
+    stored = workspace.continued_table(schemas.STORED_SCORES)
+    scores = stored.read() if weeks is None else scan_weeks(stored, weeks, workspace.rules)
     table = WeeklyTable(workspace.spark, workspace.output_path(schemas.WEEKLY_SCORES), schemas.WEEKLY_SCORES)
     table.replace_weeks(weekly_scores(scores, workspace.rules))
     return table.read()

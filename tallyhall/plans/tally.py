@@ -19,10 +19,9 @@ from tallyhall.operators.standings import compute_standings
 from tallyhall.operators.validation import accepted, check_submissions, rejected
 from tallyhall.operators.windows import per_league
 from tallyhall.plans.merge import prepare_merge, write_merge
-from tallyhall.plans.totals import update_totals
 from tallyhall.scratch import materialize, scratch_scope
 from tallyhall.sources.export_files import read_export_files
-from tallyhall.sources.tables import Table
+from tallyhall.sources.tables import Table, versions_of
 from tallyhall.sources.workspace import Workspace
 
 
@@ -55,8 +54,20 @@ def import_exports(workspace: Workspace, export_dir: str | None = None) -> Impor
 
 def rebuild_standings(workspace: Workspace) -> DataFrame:
     """Recompute all standings from the score table and upsert them. Rows of earlier seasons stay."""
-    scores = workspace.continued_table(schemas.STORED_SCORES).read()
-    return _rebuild_into(workspace.continued_table(schemas.STORED_STANDINGS), workspace, scores)
+    scores = workspace.continued_table(schemas.STORED_SCORES)
+    return rebuild_into(workspace.continued_table(schemas.STORED_STANDINGS), workspace, scores)
+
+
+def rebuild_into(standings: Table, workspace: Workspace, scores: Table, leagues: DataFrame | None = None) -> DataFrame:
+    """Recompute the standings of ``leagues``, or of all. Returns the table.
+
+    Once it exists, only the rows that differ are written: usually those of the latest weeks.
+    """
+    with scratch_scope(workspace.spark):
+        fresh = per_league(scores.read(leagues), lambda rows: compute_standings(rows, workspace.rules))
+        changed = fresh.join(standings.read(leagues), fresh.columns, "anti") if standings.exists else materialize(fresh)
+        standings.upsert(changed, versions_of(scores))
+    return standings.read()
 
 
 def tally_exports(workspace: Workspace, export_dir: str | None = None) -> Tally:
@@ -67,8 +78,9 @@ def tally_exports(workspace: Workspace, export_dir: str | None = None) -> Tally:
 
 def first_tally(workspace: Workspace, export_dir: str | None = None) -> Tally:
     """Tally the exports alone. Score and standings tables among the inputs are not taken over."""
-    imported = _import_into(workspace.table(schemas.STORED_SCORES), workspace, export_dir)
-    return Tally(imported, _rebuild_into(workspace.table(schemas.STORED_STANDINGS), workspace, imported.scores))
+    scores = workspace.table(schemas.STORED_SCORES)
+    imported = _import_into(scores, workspace, export_dir)
+    return Tally(imported, rebuild_into(workspace.table(schemas.STORED_STANDINGS), workspace, scores))
 
 
 def quarantine_rejected_lines(workspace: Workspace, export_dir: str | None = None) -> DataFrame:
@@ -102,22 +114,12 @@ def _import_into(scores: Table, workspace: Workspace, export_dir: str | None) ->
 
         cards = materialize(score_cards(accepted(checked), workspace.rules))
         outcomes = prepare_merge(scores, card_days(cards, workspace.rules), "export_id")
-        results = _fingerprint(accepted(checked))
-        if counts.note != results or not merge_changes(outcomes).isEmpty():
+        results = {"results": _fingerprint(accepted(checked))}
+        if not counts.has_notes(results) or not merge_changes(outcomes).isEmpty():
             counts.replace(merge_counts(outcomes, pending_days(cards), "export_id"), results)
-        write_merge(scores, outcomes)
-        update_totals(workspace)
+        write_merge(workspace, scores, outcomes)
     return Import(scores.read(), counts.read(), quarantine.read())
 
 
 def _fingerprint(rows: DataFrame) -> str:
     return str(rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0])
-
-
-def _rebuild_into(standings: Table, workspace: Workspace, scores: DataFrame) -> DataFrame:
-    """Once the table exists, only the rows that differ are written: usually those of the latest weeks."""
-    with scratch_scope(workspace.spark):
-        fresh = per_league(scores, lambda rows: compute_standings(rows, workspace.rules))
-        changed = fresh.join(standings.read(), fresh.columns, "anti") if standings.exists else materialize(fresh)
-        standings.upsert(changed)
-    return standings.read()

@@ -1,32 +1,62 @@
-"""Each player's all-time total, which follows the daily score table whichever job writes it."""
+"""Each player's all-time total, which every job that writes the daily score table keeps current."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall import schemas
-from tallyhall.sources.derived import RunningSums
+from tallyhall.schemas import PLAYER, PLAYER_DAY
+from tallyhall.sources.commits import ConcurrentWriteError, retrying
+from tallyhall.sources.tables import Table, versions_of
 from tallyhall.sources.workspace import Workspace
 
 
-def player_totals_table(workspace: Workspace) -> RunningSums:
-    """The table of ``total_score`` and ``corrected_days``. Its sources are the scores and the applied corrections."""
-    sources = [workspace.continued_table(schemas.STORED_SCORES), workspace.table(schemas.APPLIED_CORRECTIONS)]
-    return RunningSums(workspace.table(schemas.PLAYER_TOTALS), sources, _totals)
-
-
-def update_totals(workspace: Workspace) -> None:
-    """Bring the totals up to date, if they are kept in this workspace."""
-    if workspace.table(schemas.PLAYER_TOTALS).exists:
-        player_totals_table(workspace).refresh()
+class PlayerTotals:
+    """The table of ``total_score`` and ``corrected_days``. Its sources are the scores and the applied corrections.
+
+    A writer adds the difference that its own write makes, and notes the versions of the sources with it. If it finds
+    that a stop or a race has left another write out of the totals, it sums them afresh instead.
+    """
+
+    def __init__(self, workspace: Workspace, scores: Table) -> None:
+        self.table = workspace.table(schemas.PLAYER_TOTALS)
+        self.sources = scores, workspace.table(schemas.APPLIED_CORRECTIONS)
+
+    @contextmanager
+    def following(self, changes: DataFrame, *, start: bool = False) -> Iterator[None]:
+        """Wrap writes of the days in ``changes``. Where no totals are kept yet, they are only begun with ``start``."""
+        days = changes.select(*PLAYER_DAY)
+        taken_off = self._terms(days, -1) if self.table.has_notes(versions_of(*self.sources)) else None
+        yield
+        if taken_off is not None:
+            terms = self.table.read(days.select(*PLAYER)).union(taken_off).union(self._terms(days, 1))
+            with suppress(ConcurrentWriteError):
+                self.table.upsert(_summed(terms), versions_of(*self.sources))
+        self.table.catch_up()
+        if start or self.table.exists:
+            retrying(self.refresh)
+
+    def refresh(self) -> None:
+        """Sum all scores afresh, unless the totals are current."""
+        for table in (self.table, *self.sources):
+            table.catch_up()
+        if not self.table.has_notes(versions := versions_of(*self.sources)):
+            self.table.replace(_summed(self._terms(None, 1)), versions)
+
+    def _terms(self, days: DataFrame | None, sign: int) -> DataFrame:
+        """What ``days``, or all, add to the totals. Stored files never change, so later writes do not show in it."""
+        scores, applied = (source.read(days) for source in self.sources)
+        scored = scores.selectExpr(*PLAYER, f"{sign} * coalesce(score, 0) AS total_score", "0 AS corrected_days")
+        return scored.union(applied.selectExpr(*PLAYER, "0", str(sign)))
 
 
 def scores_with_totals(workspace: Workspace) -> DataFrame:
     """Every stored daily score beside its player's stored ``total_score``."""
     totals = workspace.table(schemas.PLAYER_TOTALS).read().drop("corrected_days")
-    return workspace.continued_table(schemas.STORED_SCORES).read().join(totals, schemas.PLAYER, "left")
+    return workspace.continued_table(schemas.STORED_SCORES).read().join(totals, PLAYER, "left")
 
 
-def _totals(scores: DataFrame, applied: DataFrame) -> DataFrame:
-    days = scores.unionByName(applied.select(*schemas.PLAYER, "seq"), allowMissingColumns=True)
-    total = F.coalesce(F.sum("score"), F.lit(0)).alias("total_score")
-    return days.groupBy(*schemas.PLAYER).agg(total, F.count("seq").alias("corrected_days"))
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*PLAYER).agg(*(F.sum(name).alias(name) for name in ("total_score", "corrected_days")))

@@ -11,7 +11,7 @@ from tallyhall.operators.merging import last_writes, merge_changes, merge_counts
 from tallyhall.operators.missed_days import settling_changes
 from tallyhall.operators.validation import accepted, check_corrections, check_entries, check_live_scores, rejected
 from tallyhall.plans.merge import prepare_merge, write_merge
-from tallyhall.plans.totals import update_totals
+from tallyhall.plans.totals import PlayerTotals
 from tallyhall.scratch import materialize, scratch_scope
 from tallyhall.sizing import broadcast_if_few
 from tallyhall.sources.workspace import Workspace
@@ -28,8 +28,7 @@ def merge_entries(workspace: Workspace) -> DataFrame:
     """Merge the typed entries into missing or pending days. Returns the score table."""
     scores = workspace.continued_table(schemas.STORED_SCORES)
     with scratch_scope(workspace.spark):
-        write_merge(scores, prepare_merge(scores, accepted(normalize_entries(workspace)), "seq"))
-    update_totals(workspace)
+        write_merge(workspace, scores, prepare_merge(scores, accepted(normalize_entries(workspace)), "seq"))
     return scores.read()
 
 
@@ -47,8 +46,8 @@ def apply_corrections(workspace: Workspace) -> DataFrame:
     )
     workspace.table(schemas.QUARANTINED_CORRECTIONS).upsert(rejected(checked).distinct())
     scores = workspace.continued_table(schemas.STORED_SCORES)
-    scores.upsert(last_writes(accepted(checked)))
-    update_totals(workspace)
+    with PlayerTotals(workspace, scores).following(accepted(checked)):
+        scores.upsert(last_writes(accepted(checked)))
     return scores.read()
 
 
@@ -62,8 +61,7 @@ def migrate_live_scores(workspace: Workspace) -> DataFrame:
     workspace.table(schemas.QUARANTINED_LIVE_SCORES).upsert(rejected(checked))
     scores = workspace.continued_table(schemas.STORED_SCORES)
     outcomes = prepare_merge(scores, accepted(checked), "saved_on")
-    write_merge(scores, outcomes)
-    update_totals(workspace)
+    write_merge(workspace, scores, outcomes)
     taken = merge_changes(outcomes).select(*schemas.PLAYER_DAY, F.lit("live").alias("origin"))
     return scores.read().join(broadcast_if_few(taken), schemas.PLAYER_DAY, "left").fillna("stored", "origin")
 
@@ -72,8 +70,8 @@ def settle_history(workspace: Workspace) -> DataFrame:
     """Close the holes and old pending days that separate imports left in the score table. Returns the changes."""
     scores = workspace.continued_table(schemas.STORED_SCORES)
     changes = materialize(settling_changes(scores.read(), workspace.read(schemas.PUZZLES), workspace.rules))
-    scores.upsert(changes)
-    update_totals(workspace)
+    with PlayerTotals(workspace, scores).following(changes):
+        scores.upsert(changes)
     return changes
 
 

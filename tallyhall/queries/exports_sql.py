@@ -25,6 +25,25 @@ IMPORT_EXPORTS = f"WITH {_MERGED} SELECT * FROM merged"
 
 IMPORT_COUNTS = f"WITH {SHEETS} {replayed_counts('sheets', 'export_id')}"
 
+IMPORT_LOG = f"""
+    WITH {SHEETS},
+    replayed AS (
+        SELECT *, count(*) OVER earlier AS rows_before, count(score) OVER earlier AS scores_before
+        FROM (SELECT * FROM sheets UNION ALL BY NAME SELECT * FROM stored_scores)
+        WINDOW earlier AS (PARTITION BY league_id, player, puzzle ORDER BY export_id NULLS FIRST
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+    counted AS (
+        SELECT league_id, export_id, line_count, count(*) FILTER (rows_before = 0) AS inserted,
+               count(*) FILTER (rows_before > 0 AND scores_before = 0) AS updated,
+               count(*) FILTER (scores_before > 0) AS existing
+        FROM (SELECT league_id, export_id, count(*) AS line_count FROM chat_lines GROUP BY ALL)
+        LEFT JOIN replayed USING (league_id, export_id) GROUP BY ALL)
+    SELECT *, (
+        SELECT CAST(coalesce(sum(score), 0) AS BIGINT) FROM replayed
+        WHERE league_id = counted.league_id AND scores_before = 0 AND coalesce(export_id <= counted.export_id, true)
+    ) AS score_sum
+    FROM counted"""
+
 QUARANTINED_RESULTS = f"""
     WITH {SUBMISSIONS}
     SELECT * EXCLUDE (score), 'unknown_puzzle' AS reject_reason FROM submissions ANTI JOIN puzzles USING (puzzle)"""

@@ -52,6 +52,12 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_jobs.start_message_dedup(Workspace.one_off(spark, data_dir), DRAIN).finish()
 
 
+def stream_recent_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that mention the game, without their copies, from a job whose state expires after two weeks."""
+    kept = feed_jobs.start_recent_dedup(Workspace.one_off(spark, data_dir), DRAIN).finish()
+    return kept.select("league_id", "raw_header", "body")
+
+
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, results and results without a sender, per league and hour."""
     return feed_jobs.start_hourly_activity(Workspace.one_off(spark, data_dir), DRAIN).finish()

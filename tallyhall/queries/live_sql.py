@@ -60,6 +60,8 @@ STREAM_DEDUP_MESSAGES = f"""
     FROM parsed WHERE regexp_matches(parsed.body, '{GAME_PATTERN}')
     QUALIFY row_number() OVER (PARTITION BY league_id, raw_header, trimmed_body ORDER BY seq) = 1"""
 
+STREAM_RECENT_DEDUP = f"SELECT league_id, raw_header, body FROM ({STREAM_DEDUP_MESSAGES})"
+
 STREAM_HOURLY_ACTIVITY = f"""
     WITH {_parsed()}
     SELECT league_id, to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS hour_start, count(*) AS messages,

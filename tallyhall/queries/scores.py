@@ -11,7 +11,7 @@ from tallyhall.operators.windows import number_rows
 from tallyhall.plans import upkeep
 from tallyhall.schemas import LIVE_SCORES, PUZZLES, SCORE_ENTRIES, STORED_SCORES
 from tallyhall.sources import scans
-from tallyhall.sources.workspace import Workspace, read_input
+from tallyhall.sources.workspace import Workspace, input_table, read_input
 
 # One request of each kind that the score reader takes.
 SCORE_REQUESTS = {
@@ -65,7 +65,7 @@ def settle_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_scores(spark: SparkSession, data_dir: str, requests: dict[str, dict] = SCORE_REQUESTS) -> DataFrame:
     """The answers to named requests for daily scores, numbered per league in puzzle and player order."""
-    scores = read_input(spark, data_dir, STORED_SCORES)
+    scores = input_table(spark, data_dir, STORED_SCORES)
     answers = (
         scans.scan_scores(scores, **request, ordered=False).select(F.lit(name).alias("request"), "*")
         for name, request in requests.items()

@@ -11,7 +11,7 @@ from tallyhall.operators.windows import Step, per_league
 from tallyhall.plans import compaction, publishing, tally, upkeep
 from tallyhall.schemas import PUZZLES, SCORE_CORRECTIONS, STORED_SCORES, STORED_STANDINGS
 from tallyhall.sources import scans
-from tallyhall.sources.workspace import Workspace, read_input
+from tallyhall.sources.workspace import Workspace, input_table, read_input
 
 # One request of each kind that the standings reader takes.
 STANDINGS_REQUESTS = {
@@ -73,7 +73,7 @@ def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_standings(spark: SparkSession, data_dir: str, requests: dict[str, dict] = STANDINGS_REQUESTS) -> DataFrame:
     """The answers to named requests for stored standings."""
-    stored = read_input(spark, data_dir, STORED_STANDINGS)
+    stored = input_table(spark, data_dir, STORED_STANDINGS)
     answers = (
         scans.scan_standings(stored, **request).select(F.lit(name).alias("request"), "*")
         for name, request in requests.items()

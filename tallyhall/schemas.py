@@ -40,6 +40,7 @@ _DAY = f"{_PLAYER}, puzzle BIGINT"
 _WEEK = f"{_PLAYER}, week_start BIGINT, week_end BIGINT, score BIGINT"
 _STANDING = f"{_WEEK}, week_rank DOUBLE, overall_rank DOUBLE, overall_score DOUBLE"
 _LINE = "league_id BIGINT, export_id BIGINT, line_no BIGINT"
+_MERGED = "inserted BIGINT, updated BIGINT, existing BIGINT"
 _ARRIVAL = "seq BIGINT, league_id BIGINT, received_at TIMESTAMP"
 
 # Inputs.
@@ -47,6 +48,9 @@ CHAT_LINES = TableSpec("chat_lines", f"{_LINE}, line STRING", EXPORT_LINE)
 LIVE_MESSAGES = TableSpec("live_messages", f"{_ARRIVAL}, raw_header STRING, body STRING", ["seq"])
 SCORE_ENTRIES = TableSpec("score_entries", f"seq BIGINT, {_DAY}, token STRING", ["seq"])
 SCORE_CORRECTIONS = TableSpec("score_corrections", f"seq BIGINT, {_DAY}, score BIGINT, corrected_at TIMESTAMP", ["seq"])
+END_MARKS = TableSpec(
+    "end_marks", "league_id BIGINT, export_id BIGINT, line_count BIGINT, previous_export_id BIGINT", EXPORT
+)
 LEAGUES = TableSpec("leagues", "league_id BIGINT, league_name STRING, created_on DATE", LEAGUE)
 PUZZLES = TableSpec("puzzles", "puzzle BIGINT, released_on DATE", ["puzzle"])
 
@@ -70,9 +74,11 @@ QUARANTINED_CORRECTIONS = TableSpec(
 QUARANTINED_LIVE_SCORES = TableSpec(
     "quarantined_live_scores", f"{LIVE_SCORES.schema}, reject_reason STRING", PLAYER_DAY
 )
+QUARANTINED_FILES = TableSpec("quarantined_files", "file_name STRING, reject_reason STRING", ["file_name"])
+QUARANTINED_DATABASES = TableSpec("quarantined_databases", "path STRING, reject_reason STRING, detail STRING", ["path"])
 
 # Outputs of batch jobs.
-MERGE_COUNTS = TableSpec("merge_counts", "league_id BIGINT, inserted BIGINT, updated BIGINT, existing BIGINT", LEAGUE)
+MERGE_COUNTS = TableSpec("merge_counts", f"league_id BIGINT, {_MERGED}", LEAGUE)
 WEEKLY_SCORES = TableSpec("weekly_scores", _WEEK, PLAYER_WEEK)
 PUBLISHED_STANDINGS = TableSpec("published_standings", _STANDING, PLAYER_WEEK)
 REPORT_TEXTS = TableSpec(
@@ -86,6 +92,12 @@ CHART_SERIES = TableSpec(
 BOARD_TEXTS = TableSpec("board_texts", "league_id BIGINT, page_no BIGINT, text STRING", ["league_id", "page_no"])
 PUZZLE_DIFFICULTIES = TableSpec("puzzle_difficulties", "puzzle BIGINT, results BIGINT, difficulty DOUBLE", ["puzzle"])
 STYLE_PROFILES = TableSpec("style_profiles", "style INT, players BIGINT, profile ARRAY<DOUBLE>", ["style"])
+FILE_ROUTES = TableSpec(
+    "file_routes",
+    "file_name STRING, league_id BIGINT, export_id BIGINT, line_count BIGINT, players BIGINT, candidates BIGINT, "
+    "known_players BIGINT, reject_reason STRING",
+    ["file_name"],
+)
 CHAT_ARCHIVE = TableSpec(
     "chat_archive",
     f"{_LINE}, message_no BIGINT, sender STRING, posted_at TIMESTAMP_NTZ, body STRING, copies BIGINT",
@@ -95,18 +107,24 @@ CHAT_ARCHIVE = TableSpec(
 # Tables of streaming jobs.
 SUBMISSION_LOG = TableSpec("submission_log", f"{_ARRIVAL}, player STRING, puzzle BIGINT, token STRING", [])
 UNIQUE_MESSAGES = TableSpec("unique_messages", LIVE_MESSAGES.schema, ["league_id", "raw_header", "body"])
+RECENT_MESSAGES = TableSpec("recent_messages", LIVE_MESSAGES.schema, [])
 SEEN_BY_CAPTURE = TableSpec(
     "seen_by_capture", f"{_DAY}, digest BINARY, token STRING, seq BIGINT, saved_on DATE", MESSAGE, "puzzle"
 )
 SEEN_BY_LEADERBOARD = replace(SEEN_BY_CAPTURE, name="seen_by_leaderboard")
 SEEN_BY_LEGACY = replace(SEEN_BY_CAPTURE, name="seen_by_legacy")
-LIVE_SUMS = TableSpec("live_sums", f"{_PLAYER}, results BIGINT, total BIGINT", PLAYER)
-LIVE_BOARDS = TableSpec("live_boards", f"{_PLAYER}, results BIGINT, average DOUBLE, place BIGINT, line STRING", PLAYER)
+LIVE_BOARDS = TableSpec(
+    "live_boards", f"{_PLAYER}, results BIGINT, total BIGINT, average DOUBLE, place BIGINT, line STRING", PLAYER
+)
 LEGACY_SCORES = replace(LIVE_SCORES, name="legacy_scores")
-LEGACY_SUMS = replace(LIVE_SUMS, name="legacy_sums")
 LEGACY_BOARDS = replace(LIVE_BOARDS, name="legacy_boards")
 LIVE_BOARD_TEXTS = TableSpec("live_board_texts", BOARD_TEXTS.schema, BOARD_TEXTS.key)
 IMPORTED_SCORES = TableSpec("imported_scores", f"{_DAY}, score BIGINT, export_id BIGINT", PLAYER_DAY, "puzzle")
+UPLOADS = TableSpec("uploads", f"{END_MARKS.schema}, received BIGINT, status STRING", EXPORT)
+HELD_LINES = TableSpec("held_lines", f"{_LINE}, sender STRING, puzzle BIGINT, token STRING", EXPORT_LINE)
+IMPORT_LOG = TableSpec(
+    "import_log", f"league_id BIGINT, export_id BIGINT, line_count BIGINT, {_MERGED}, score_sum BIGINT", EXPORT
+)
 APPLIED_CORRECTIONS = TableSpec("applied_corrections", f"{_DAY}, score BIGINT, seq BIGINT", PLAYER_DAY, "puzzle")
 PLAYER_TOTALS = TableSpec("player_totals", f"{_PLAYER}, total_score BIGINT, corrected_days BIGINT", PLAYER)
 FIRST_RESULTS = TableSpec("first_results", f"{_DAY}, seq BIGINT, score BIGINT", PLAYER_DAY, "puzzle")

@@ -3,19 +3,25 @@
 Plain Parquet has no transactions, and overwriting a table in place loses it if the job stops halfway. So every write
 goes to a new folder, which counts only once ``_versions/<number>`` names it. That marker is claimed by a rename, which
 only one of two writers can win. Where renames are not atomic, as on some object stores, readers detect a double claim.
+The marker also holds the table's notes, such as the id of a streaming batch, so they take effect with the rows.
 """
 
+import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
+from types import MappingProxyType
+from typing import Any
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyhall.sources import folders
 
 ATTEMPTS = 5
+Notes = Mapping[str, Any]
+NO_NOTES: Notes = MappingProxyType({})
 
 _written_in_this_run: set[str] = set()
 
@@ -26,7 +32,6 @@ class Commit:
 
     first: int
     last: int
-    note: str
     path: str
 
 
@@ -48,18 +53,24 @@ def is_written(spark: SparkSession, table_path: str, version: int) -> bool:
 
 
 def write_commit(
-    spark: SparkSession, writer: DataFrameWriter, table_path: str, first: int, last: int, note: str = ""
+    spark: SparkSession, writer: DataFrameWriter, table_path: str, first: int, last: int, notes: Notes = NO_NOTES
 ) -> Commit:
-    """Write a new folder and claim version ``last`` for it. ``note`` is a short word that is committed with it."""
-    name = f"write=v{first}-{last}-{uuid.uuid4().hex[:8]}-{note}"
+    """Write a new folder and claim version ``last`` for it."""
+    name = f"write=v{first}-{last}-{uuid.uuid4().hex[:8]}"
     writer.parquet(f"{table_path}/{name}")
     _written_in_this_run.add(f"{table_path}/{name}")
     draft, marker = f"{table_path}/_versions/_{uuid.uuid4().hex}", f"{table_path}/_versions/{last}"
-    folders.touch(spark, f"{draft}/{name}")
+    folders.write_text(spark, f"{draft}/{name}", json.dumps(dict(notes)))
     folders.rename(spark, draft, marker)
     if not folders.exists(spark, f"{marker}/{name}"):
         raise ConcurrentWriteError(f"another job has written {table_path} since this one read it")
-    return Commit(first, last, note, f"{table_path}/{name}")
+    return Commit(first, last, f"{table_path}/{name}")
+
+
+def read_notes(spark: SparkSession, commit: Commit) -> Notes:
+    """The notes that were committed with a folder."""
+    table_path, _, name = commit.path.rpartition("/")
+    return json.loads(folders.read_text(spark, f"{table_path}/_versions/{commit.last}/{name}") or "{}")
 
 
 def current_commits(spark: SparkSession, table_path: str, version: int | None = None) -> list[Commit]:
@@ -96,5 +107,5 @@ def remove_superseded(spark: SparkSession, table_path: str) -> list[str]:
 
 
 def _parse(table_path: str, name: str) -> Commit:
-    first, last, _, note = name.removeprefix("write=v").split("-", 3)
-    return Commit(int(first), int(last), note, f"{table_path}/{name}")
+    first, last, _ = name.removeprefix("write=v").split("-", 2)
+    return Commit(int(first), int(last), f"{table_path}/{name}")

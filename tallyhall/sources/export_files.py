@@ -1,50 +1,134 @@
-"""Chat exports as UTF-8 text files.
+"""Chat exports as UTF-8 text files, one export in each.
 
-Each export is one file, named by its folders or its own name: ``league_id=7/export_id=12/chat.txt`` and
-``league_id=7-export_id=12.txt`` both work. Spark takes a name that starts with ``_`` or ``.`` for a hidden file, so
-such a name suits an upload in progress, but not a finished one.
+A line feed, a carriage return or both together end a line, and a byte order mark is not part of the first line. Bytes
+that are not UTF-8 become U+FFFD, and compressed files are unpacked. A large file is read in parallel splits and still
+numbered from top to bottom. In a folder, Spark takes a name that starts with ``_`` or ``.`` for a hidden file, so such
+a name suits an upload in progress, but not a finished one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tallyhall.operators.windows import before_here
+from tallyhall.schemas import EXPORT
+from tallyhall.scratch import scoped_path
+from tallyhall.session import is_local
+from tallyhall.sources import folders
 
-from tallyhall.operators.windows import number_runs
-from tallyhall.schemas import CHAT_LINES, EXPORT
+LOCATION = ("file", "file_size", "split")
+LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` as ``league_id, export_id, line_no, line``.
 
-    A line feed, a carriage return or both together end a line, and a byte order mark is not part of the first line.
-    Bytes that are not UTF-8 become U+FFFD, and compressed files are unpacked. A large file is read in parallel splits
-    and still numbered from top to bottom.
+    The ids stand in a file's path: ``league_id=7/export_id=12/chat.txt`` and ``league_id=7-export_id=12.txt`` both work.
 
     Raises:
         ValueError: If two files name the same export.
     """
-    _check_one_file_per_export(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
-    return number_lines(locate_lines(spark.read.text(folder, recursiveFileLookup=True)))
+    scan = spark.read.text(folder, recursiveFileLookup=True)
+    if clash := listed_files(scan).groupBy(*_export_in(F.col("path"))).count().where("count > 1").first():
+        raise ValueError(f"several files hold export {clash.export_id} of league {clash.league_id}")
+    return number_lines(locate_exports(scan))
+
+
+def read_export_file(spark: SparkSession, path: str, league_id: int, export_id: int) -> DataFrame:
+    """One file of any name as the export with these ids.
+
+    Raises:
+        FileNotFoundError: If ``path`` is not a file.
+    """
+    if not folders.is_file(spark, path):
+        raise FileNotFoundError(path)
+    if (name := path.rpartition("/")[2]).startswith(("_", ".")):
+        # Spark skips a hidden file even when asked for it by name, and some phones call every export _chat.txt.
+        folders.copy_file(spark, path, path := f"{scoped_path(spark)}/export{name}")
+    scan = spark.read.text(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
+    ids = (F.lit(number).cast("long").alias(column) for column, number in zip(EXPORT, (league_id, export_id)))
+    return number_lines(_locate(scan, *ids))
+
 
+def read_named_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``file_name`` of every file in ``folder``, even an empty one, and their ``file_name, line_no, line``."""
+    scan = spark.read.text(folder)
+    names = listed_files(scan).select(F.substring_index("path", "/", -1).alias("file_name"))
+    return names, number_lines(_locate(scan, _decoded(F.col("_metadata.file_name")).alias("file_name")))
 
-def locate_lines(text_scan: DataFrame) -> DataFrame:
-    """Tag the rows of a text scan, batch or streaming, with their export and the byte offset of their split."""
-    ids, line = map(_id_in_path, EXPORT), F.make_valid_utf8("value").alias("line")
-    return text_scan.select(*ids, F.col("_metadata.file_block_start").alias("split"), line)
+
+def locate_exports(text_scan: DataFrame) -> DataFrame:
+    """Tag the rows of a text scan, batch or streaming, with the export in their path and with their ``LOCATION``."""
+    return _locate(text_scan, *_export_in(F.col("_metadata.file_path")))
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Number located lines. They must still be in scan order, so no shuffle may come before this."""
-    in_scan_order = located.withColumn("serial", F.monotonically_increasing_id())
-    return number_runs(in_scan_order, EXPORT, "split", "serial", "line_no").select(*CHAT_LINES.columns)
+    """Turn the ``LOCATION`` of lines into ``line_no``. They must still be in scan order, so no shuffle may come first.
 
+    Lines are numbered inside their split as they stream by, and shifted by the lines of the splits before it. No line
+    is stored or shuffled. The shifts take a count of those files that are large enough to be split. They are broadcast,
+    having one row per split, which is less than Spark itself keeps about every split.
+    """
+    spark = located.sparkSession
+    if not is_local(spark) and spark.conf.get(LEAST_SPLITS_SETTING, None) is None:
+        # Splits follow the number of cores. That must not change between the count and the scan as executors go.
+        spark.conf.set(LEAST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    counts = located.where(F.col("file_size") > _smallest_split(spark)).groupBy("file", "split").count()
+    lines_before = F.sum("count").over(before_here(Window.partitionBy("file").orderBy("split")))
+    shifts = F.broadcast(counts.select("file", "split", lines_before.alias("shift")))
 
-def _check_one_file_per_export(files: DataFrame) -> None:
-    """Only the names are looked at; no file is opened."""
-    if clash := files.groupBy(*map(_id_in_path, EXPORT)).count().where("count > 1").first():
-        raise ValueError(f"several files hold export {clash.export_id} of league {clash.league_id}")
+    lines = located.drop("file_size")
+    in_splits = lines.mapInArrow(_number_in_splits, StructType([*lines.schema, StructField("in_split", LongType())]))
+    shift = F.coalesce("shift", F.when(F.col("split") == 0, 0), F.raise_error("a file was split anew while being read"))
+    return in_splits.join(shifts, ["file", "split"], "left").select(
+        *located.drop(*LOCATION, "line").columns, (shift + F.col("in_split")).alias("line_no"), "line"
+    )
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan, empty ones included. None is opened."""
+    paths = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    return paths.select(F.regexp_replace(_decoded(F.col("uri")), "^file:///", "file:/").alias("path"))
+
+
+def id_in_path(path: Column, name: str) -> Column:
+    """The number behind the last ``name=`` in a path, or null."""
+    return F.regexp_extract(F.substring_index(path, f"{name}=", -1), "^-?[0-9]+", 0).try_cast("long")
+
+
+def _export_in(path: Column) -> Iterator[Column]:
+    for name in EXPORT:
+        missing = F.raise_error(F.concat(F.lit(f"no {name}=<number> in the path of "), path))
+        yield F.coalesce(id_in_path(path, name), missing).alias(name)
+
+
+def _locate(text_scan: DataFrame, *export: Column) -> DataFrame:
+    file, split = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split")
+    return text_scan.select(*export, file, "_metadata.file_size", split, F.make_valid_utf8("value").alias("line"))
+
+
+def _number_in_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_split, counted = None, 0
+    for batch in filter(len, batches):
+        files, splits, positions = batch["file"].to_numpy(), batch["split"].to_numpy(), np.arange(len(batch))
+        opens = np.r_[(files[0], splits[0]) != open_split, (files[1:] != files[:-1]) | (splits[1:] != splits[:-1])]
+        numbers = positions + 1 - np.maximum.accumulate(np.where(opens, positions, -counted))
+        open_split, counted = (files[-1], splits[-1]), numbers[-1]
+        yield batch.append_column("in_split", pa.array(numbers))
+
+
+def _smallest_split(spark: SparkSession) -> int:
+    """The bytes up to which Spark never splits a file."""
+    settings = (spark.conf.get(f"spark.sql.files.{name}").lower() for name in ("maxPartitionBytes", "openCostInBytes"))
+    sizes = (re.search("([0-9]+)([kmgtp]?)", setting).groups() for setting in settings)
+    return min(int(number) << 10 * " kmgtp".index(unit) for number, unit in sizes)
 
 
-def _id_in_path(name: str) -> Column:
-    path = F.col("_metadata.file_path")
-    number = F.regexp_extract(F.substring_index(path, f"{name}=", -1), "^-?[0-9]+", 0).try_cast("long")
-    return F.coalesce(number, F.raise_error(F.concat(F.lit(f"no {name}=<number> in the path of "), path))).alias(name)
+def _decoded(uri: Column) -> Column:
+    """In the URI of a file, a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -1,5 +1,7 @@
 """Files and folders on whatever file system Spark is set up for."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -30,10 +32,24 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file that does not exist yet."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy one file, also from one file system to another."""
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    files.copy(*locate(spark, path), *locate(spark, new_path), False, spark._jsc.hadoopConfiguration())
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

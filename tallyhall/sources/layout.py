@@ -42,6 +42,12 @@ def narrow(scan: DataFrame, matching: DataFrame, spec: TableSpec) -> DataFrame:
     return scan.join(broadcast_if_few(matching), "league_id").where(F.col(spec.timeline) >= F.col(SINCE))
 
 
+def periods_between(lowest: int | None, highest: int | None, spec: TableSpec) -> Column:
+    """A condition on folders that every row meets whose puzzle lies within these bounds. Either may be open."""
+    ends = (0 if lowest is None else lowest, LAST_SEPARATE_PUZZLE if highest is None else highest)
+    return F.col(PERIOD).between(*(_period_of(F.lit(end), spec) for end in ends))
+
+
 def _period_of(time: Column, spec: TableSpec) -> Column:
     if spec.types[spec.timeline] == "TIMESTAMP":
         return F.shiftright(F.unix_date(utc_date(time)), 5)

@@ -1,4 +1,8 @@
-"""Reading part of the score or standings table. The conditions are plain comparisons, so they reach Parquet."""
+"""Reading part of the score or standings table.
+
+The conditions are plain comparisons, so they reach Parquet. Given a stored ``Table`` instead of its rows, a scan also
+works out from them which periods it needs, and opens no others.
+"""
 
 from collections.abc import Sequence
 
@@ -6,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.rules import DAYS_PER_WEEK, STANDARD, Rules
+from tallyhall.sources.tables import Table
+
+# How far a week's last puzzle lies behind its first.
+WEEK_SPAN = DAYS_PER_WEEK - 1
 
 
 def scan_scores(
-    scores: DataFrame,
+    scores: Table | DataFrame,
     *,
     minimum: int | None = None,
     maximum: int | None = None,
@@ -20,31 +28,40 @@ def scan_scores(
 
     Rows come in puzzle and player order within each league, unless ``ordered`` is off.
     """
+    if minimum is None and maximum is None:
+        minimum = maximum = puzzle
+    rows = _periods(scores, minimum, maximum)
     if minimum is not None:
-        scores = scores.where(F.col("puzzle") >= minimum)
+        rows = rows.where(F.col("puzzle") >= minimum)
     if maximum is not None:
-        scores = scores.where(F.col("puzzle") <= maximum)
-    if minimum is None and maximum is None and puzzle is not None:
-        scores = scores.where(F.col("puzzle") == puzzle)
-    return scores.orderBy("league_id", "puzzle", "player") if ordered else scores
+        rows = rows.where(F.col("puzzle") <= maximum)
+    return rows.orderBy("league_id", "puzzle", "player") if ordered else rows
 
 
-def scan_weeks(scores: DataFrame, week_starts: Sequence[int], rules: Rules = STANDARD) -> DataFrame:
+def scan_weeks(scores: Table | DataFrame, week_starts: Sequence[int], rules: Rules = STANDARD) -> DataFrame:
     """The daily scores of whole weeks, each named by its first puzzle."""
     for start in week_starts:
         if (start - rules.first_sunday) % DAYS_PER_WEEK:
             raise ValueError(f"no week starts at puzzle {start}")
-    return scores.where(F.col("puzzle").isin([start + day for start in week_starts for day in range(DAYS_PER_WEEK)]))
+    days = [start + day for start in week_starts for day in range(DAYS_PER_WEEK)]
+    return _periods(scores, min(days, default=0), max(days, default=0)).where(F.col("puzzle").isin(days))
 
 
 def scan_standings(
-    standings: DataFrame, *, lower: int | None = None, upper: int | None = None, puzzle: int | None = None
+    standings: Table | DataFrame, *, lower: int | None = None, upper: int | None = None, puzzle: int | None = None
 ) -> DataFrame:
-    """Standings of the weeks wholly within the bounds or, if there is no bound, of the week that holds ``puzzle``."""
-    if lower is not None:
-        standings = standings.where(F.col("week_start") >= lower)
-    if upper is not None:
-        standings = standings.where(F.col("week_end") <= upper)
+    """Standings of the weeks wholly within the bounds or, if there is no bound, of the week that holds ``puzzle``.
+
+    Periods go by a week's start, so a bound on its end is moved back by six days to choose them.
+    """
     if lower is None and upper is None and puzzle is not None:
-        standings = standings.where((F.col("week_start") <= puzzle) & (F.col("week_end") >= puzzle))
-    return standings
+        rows = _periods(standings, puzzle - WEEK_SPAN, puzzle)
+        return rows.where((F.col("week_start") <= puzzle) & (F.col("week_end") >= puzzle))
+    rows = _periods(standings, lower, None if upper is None else upper - WEEK_SPAN)
+    if lower is not None:
+        rows = rows.where(F.col("week_start") >= lower)
+    return rows if upper is None else rows.where(F.col("week_end") <= upper)
+
+
+def _periods(source: Table | DataFrame, lowest: int | None, highest: int | None) -> DataFrame:
+    return source.read_periods(lowest, highest) if isinstance(source, Table) else source

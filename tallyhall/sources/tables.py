@@ -1,16 +1,15 @@
 """Parquet tables that can be upserted safely. Jobs may write one table in turn; of two at once, one gets an error."""
 
 from collections.abc import Sequence
-from copy import copy
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.operators.keyed import upsert_rows
 from tallyhall.schemas import TableSpec
 from tallyhall.sources import folders, layout
-from tallyhall.sources.commits import Commit, current_commits, is_written, write_commit
+from tallyhall.sources.commits import NO_NOTES, Commit, Notes, current_commits, is_written, read_notes, write_commit
 
 FOLD_EVERY = 8
 
@@ -27,7 +26,7 @@ class Table:
     An upsert writes only its own rows, so its cost does not grow with the table. Every 8th, 64th, 512th and so on
     also folds in that many earlier ones, which keeps the number of folders to read logarithmic. Until its first
     write the table reads as ``initial``. An instance sees other jobs' writes only when it is created or told to
-    ``catch_up``, and refuses to write if it has missed one. Every write can leave a ``note`` for the next job.
+    ``catch_up``, and refuses to write if it has missed one. Every write can set ``notes``, which later ones keep.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None) -> None:
@@ -36,6 +35,7 @@ class Table:
         self.spec = spec
         self._initial = initial
         self._commits = current_commits(spark, path)
+        self._notes: Notes | None = None
 
     @property
     def exists(self) -> bool:
@@ -48,77 +48,81 @@ class Table:
         return self._commits[-1].last if self.exists else -1
 
     @property
-    def note(self) -> str:
-        """The note of the latest write."""
-        return self._commits[-1].note if self.exists else ""
+    def notes(self) -> Notes:
+        """For each name, the latest note that a write has left under it."""
+        if self._notes is None:
+            self._notes = read_notes(self.spark, self._commits[-1]) if self.exists else NO_NOTES
+        return self._notes
+
+    def has_notes(self, notes: Notes) -> bool:
+        """Whether all these notes stand."""
+        return all(self.notes.get(name) == note for name, note in notes.items())
 
     def catch_up(self) -> None:
         """See what other jobs have written."""
         if is_written(self.spark, self.path, self.version + 1):
-            self._commits = current_commits(self.spark, self.path)
+            self._commits, self._notes = current_commits(self.spark, self.path), None
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that ``layout.narrow`` finds for it."""
+        if matching is None:
+            return self._read_folders(F.lit(True))
         if not self.exists and self._initial is None:
             return empty_rows(self.spark, self.spec)
-        rows = self._scan(self._commits) if self.exists else self._initial
-        if matching is not None:
-            rows = layout.narrow(rows, matching, self.spec)
-        if not self._commits[1:]:
-            return rows.select(*self.spec.columns)
-        if matching is not None:
-            rows = self._newest(rows)
-        else:
-            # A whole snapshot is too large to shuffle for the sake of a few changes.
-            changes = self._newest(self._scan(self._commits[1:]))
-            rows = upsert_rows(self._scan(self._commits[:1]), changes, self.spec.key)
-        return rows.where("_deleted IS NOT TRUE").select(*self.spec.columns)
-
-    def as_of(self, version: int) -> "Table":
-        """The table as it was after that write."""
-        earlier = copy(self)
-        earlier._commits = current_commits(self.spark, self.path, version)
-        return earlier
+        rows = layout.narrow(self._scan(self._commits) if self.exists else self._initial, matching, self.spec)
+        return self._live(self._newest(rows)) if self._commits[1:] else rows.select(*self.spec.columns)
 
-    def keys_written_since(self, version: int) -> DataFrame | None:
-        """The keys of all later writes, or None if one of them replaced the whole table."""
-        later = [commit for commit in self._commits if commit.last > version]
-        if not later:
-            return empty_rows(self.spark, self.spec).select(*self.spec.key)
-        return self._scan(later).where(F.col("_version") > version).select(*self.spec.key) if later[0].first else None
+    def read_periods(self, lowest: int | None, highest: int | None) -> DataFrame:
+        """At least the current rows whose timeline lies within the bounds. Folders of other periods stay closed."""
+        return self._read_folders(layout.periods_between(lowest, highest, self.spec))
 
     def create(self) -> None:
         """Write the initial rows if the table is missing."""
         if not self.exists:
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame, note: str = "") -> None:
+    def replace(self, rows: DataFrame, notes: Notes = NO_NOTES) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        writer = layout.writer(rows.select(*self.spec.columns), self.spec)
-        self._commits = [write_commit(self.spark, writer, self.path, 0, self.version + 1, note)]
+        self._commit(rows.select(*self.spec.columns), [], notes)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, which is then one plain Parquet folder."""
         if self._commits[1:]:
-            self.replace(self.read(), self.note)
+            self.replace(self.read())
 
-    def upsert(self, rows: DataFrame, note: str = "") -> None:
-        """Insert or replace ``rows``, which have distinct keys. Other rows stay."""
+    def upsert(self, rows: DataFrame, notes: Notes = NO_NOTES, *, delete_if: str = "false") -> None:
+        """Insert or replace ``rows``, which have distinct keys, or delete those that meet the condition."""
         if self.exists:
-            self._write_changes(rows.withColumn("_deleted", F.lit(False)), note)
-        else:
-            self.replace(rows if self._initial is None else upsert_rows(self._initial, rows, self.spec.key), note)
+            return self._write_changes(rows.withColumn("_deleted", F.expr(delete_if)), notes)
+        changes = rows.select(*self.spec.columns, F.expr(delete_if).alias("_deleted"))
+        if self._initial is not None:
+            changes = upsert_rows(self.read().withColumn("_deleted", F.lit(False)), changes, self.spec.key)
+        self.replace(self._live(changes), notes)
 
-    def replace_matching(self, matching: DataFrame, rows: DataFrame, note: str = "") -> None:
+    def replace_matching(self, matching: DataFrame, rows: DataFrame, notes: Notes = NO_NOTES) -> None:
         """Put ``rows`` in place of the part that ``read(matching)`` returns, writing only what differs."""
         if not self.exists and self._initial is None:
-            return self.replace(rows, note)
+            return self.replace(rows, notes)
         self.create()
         key = self.spec.key
         values = F.struct(*(column for column in self.spec.columns if column not in key))
         old, new = self.read(matching).select(*key, values.alias("old")), rows.select(*key, values.alias("new"))
         differing = old.join(new, key, "full").where("NOT (old <=> new)")
-        self._write_changes(differing.select(*key, "new.*", F.isnull("new").alias("_deleted")), note)
+        self._write_changes(differing.select(*key, "new.*", F.isnull("new").alias("_deleted")), notes)
+
+    def _read_folders(self, wanted: Column) -> DataFrame:
+        if not self.exists:
+            initial = empty_rows(self.spark, self.spec) if self._initial is None else self._initial
+            return initial.select(*self.spec.columns)
+        snapshot = self._scan(self._commits[:1]).where(wanted)
+        if not self._commits[1:]:
+            return snapshot.select(*self.spec.columns)
+        # A whole snapshot is too large to shuffle for the sake of a few changes.
+        changes = self._newest(self._scan(self._commits[1:]).where(wanted))
+        return self._live(upsert_rows(snapshot, changes, self.spec.key))
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where("_deleted IS NOT TRUE").select(*self.spec.columns)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = f"{self.spec.schema}, _deleted BOOLEAN, _version BIGINT, {layout.PERIOD} INT"
@@ -129,7 +133,7 @@ class Table:
         newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("_version"))
         return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
-    def _write_changes(self, changes: DataFrame, note: str) -> None:
+    def _write_changes(self, changes: DataFrame, notes: Notes) -> None:
         version = self.version + 1
         span = 1
         while (version - self._commits[0].last) % (span * FOLD_EVERY) == 0:
@@ -139,8 +143,17 @@ class Table:
         changes = changes.select(*self.spec.columns, "_deleted", F.lit(version).cast("long").alias("_version"))
         if span > 1:
             changes = self._newest(changes.unionByName(self._scan(self._commits[len(kept) :]).drop(layout.PERIOD)))
-        writer = layout.writer(changes, self.spec)
-        self._commits = [*kept, write_commit(self.spark, writer, self.path, first, version, note)]
+        self._commit(changes, kept, notes)
+
+    def _commit(self, rows: DataFrame, kept: list[Commit], notes: Notes) -> None:
+        first, notes = kept[-1].last + 1 if kept else 0, {**self.notes, **notes}
+        commit = write_commit(self.spark, layout.writer(rows, self.spec), self.path, first, self.version + 1, notes)
+        self._commits, self._notes = [*kept, commit], notes
+
+
+def versions_of(*sources: Table) -> Notes:
+    """Notes for a table that is computed from ``sources``. Once they no longer stand, it is out of date."""
+    return {source.spec.name: source.version for source in sources}
 
 
 class WeeklyTable:

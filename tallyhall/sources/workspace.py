@@ -16,10 +16,17 @@ def input_path(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{spec.name}.parquet"
 
 
-def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read an input table with its declared schema. If jobs maintain it in this folder, read its current rows."""
+def input_table(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
+    """An input table: the one that jobs maintain in this folder if there is one, or else the plain Parquet."""
     maintained = Table(spark, f"{folder}/{spec.name}", spec)
-    return maintained.read() if maintained.exists else spark.read.schema(spec.schema).parquet(input_path(folder, spec))
+    if maintained.exists:
+        return maintained
+    return Table(spark, maintained.path, spec, spark.read.schema(spec.schema).parquet(input_path(folder, spec)))
+
+
+def read_input(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """The current rows of an input table, with its declared schema."""
+    return input_table(spark, folder, spec).read()
 
 
 @dataclass(frozen=True)

@@ -1,53 +1,94 @@
 """The live bot: skip messages seen before, keep each player's latest result, and publish average leaderboards."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall import schemas
-from tallyhall.operators.averages import place_by_average, player_sums
+from tallyhall.operators.averages import place_by_average, player_sums, scored_tokens
+from tallyhall.operators.keyed import upsert_rows
 from tallyhall.operators.messages import digest_results
 from tallyhall.operators.reports import board_lines, board_pages, with_board_line
-from tallyhall.schemas import MESSAGE, PLAYER_DAY, TableSpec
+from tallyhall.rules import Rules
+from tallyhall.schemas import LEAGUE, MESSAGE, PLAYER, PLAYER_DAY, TableSpec
 from tallyhall.scratch import materialize
-from tallyhall.sources.derived import DerivedTable, RunningSums
-from tallyhall.sources.tables import Table
+from tallyhall.sources.commits import NO_NOTES, Notes
+from tallyhall.sources.tables import Table, empty_rows
 from tallyhall.sources.workspace import Workspace
-from tallyhall.streaming.runner import Feed, RunningJob, start_job
+from tallyhall.streaming.runner import Batch, Feed, RunningJob, start_job
 
 
 def start_score_capture(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Upsert the result of every new message into ``live_scores``. Per player and puzzle the latest message wins."""
-    return _start_bot(workspace, feed, schemas.SEEN_BY_CAPTURE, workspace.continued_table(schemas.LIVE_SCORES), [])
+    return _start_bot(workspace, feed, schemas.SEEN_BY_CAPTURE, workspace.continued_table(schemas.LIVE_SCORES))
 
 
 def start_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
-    """Capture scores, and after each batch publish the board of every league with a new result, as rows and as text."""
-    scores = workspace.continued_table(schemas.LIVE_SCORES)
-    sums, boards = _boards(workspace, scores, schemas.LIVE_SUMS, schemas.LIVE_BOARDS)
-    texts = DerivedTable(
-        workspace.table(schemas.LIVE_BOARD_TEXTS),
-        [boards.table],
-        lambda rows: board_pages(board_lines(rows, workspace.rules)),
-    )
-    job = _start_bot(workspace, feed, schemas.SEEN_BY_LEADERBOARD, scores, [sums, boards, texts])
-    return replace(job, read=boards.read)
+    """Capture scores, and with each batch publish the board of every league with a new result, as rows and as text."""
+    scores, texts = workspace.continued_table(schemas.LIVE_SCORES), workspace.table(schemas.LIVE_BOARD_TEXTS)
+    boards = _Boards(scores, workspace.table(schemas.LIVE_BOARDS), texts, workspace.rules)
+    return _start_bot(workspace, feed, schemas.SEEN_BY_LEADERBOARD, scores, boards)
 
 
 def start_legacy_leaderboard(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """The bot under its earlier rules: it starts empty, takes only plain numbers and compares bodies untrimmed."""
     workspace = replace(workspace, rules=replace(workspace.rules, grouped_numbers=False))
     scores = workspace.table(schemas.LEGACY_SCORES)
-    published = _boards(workspace, scores, schemas.LEGACY_SUMS, schemas.LEGACY_BOARDS)
-    return _start_bot(workspace, feed, schemas.SEEN_BY_LEGACY, scores, published, trim_bodies=False)
+    boards = _Boards(scores, workspace.table(schemas.LEGACY_BOARDS), None, workspace.rules)
+    return _start_bot(workspace, feed, schemas.SEEN_BY_LEGACY, scores, boards, trim_bodies=False)
+
 
+@dataclass(frozen=True)
+class _Boards:
+    """Leaderboards whose rows hold each player's running count and sum, so that no batch reads earlier days.
+
+    A batch adds its new scores and takes off those that they replace. Its id is committed with the sums, so a replay
+    adds nothing twice. Should another job write the scores, the sums are taken afresh from the whole table.
+    """
 
-def _boards(workspace: Workspace, scores: Table, sums_spec: TableSpec, boards_spec: TableSpec) -> list[DerivedTable]:
-    """Boards are placed from each player's running sum and count, so no batch reads a league's earlier days."""
-    sums = RunningSums(workspace.table(sums_spec), [scores], lambda rows: player_sums(rows, workspace.rules))
-    boards = workspace.table(boards_spec)
-    return [sums, DerivedTable(boards, [sums.table], lambda rows: with_board_line(place_by_average(rows)))]
+    scores: Table
+    rows: Table
+    texts: Table | None
+    rules: Rules
+
+    @property
+    def are_current(self) -> bool:
+        """Whether the latest write of the scores was one of ``record``."""
+        return self.scores.has_notes({self.rows.spec.name: self.scores.version})
+
+    def record(self, winners: DataFrame, stamp: Notes) -> None:
+        """Publish the boards that these new scores change, then store the scores."""
+        summed = {"batch": dict(stamp)}
+        if not self.are_current:
+            placed = self._placed(player_sums(upsert_rows(self.scores.read(), winners, PLAYER_DAY), self.rules))
+            if self.texts:
+                self.texts.replace(board_pages(board_lines(placed, self.rules)))
+            self.rows.replace(placed, summed)
+        elif not self.rows.has_notes(summed):
+            placed = self._placed(self._sums_after(winners))
+            if self.texts:
+                self.texts.upsert(board_pages(board_lines(placed, self.rules)))
+            self.rows.upsert(placed.where("terms > 1 OR NOT (place <=> old_place)"), summed)
+        self.scores.upsert(winners, {self.rows.spec.name: self.scores.version + 1})
+
+    def settle(self) -> None:
+        """Publish all boards if they are out of date."""
+        if not self.are_current:
+            self.record(empty_rows(self.scores.spark, self.scores.spec), NO_NOTES)
+
+    def _sums_after(self, winners: DataFrame) -> DataFrame:
+        """The sums of all players in the leagues with news. Those of a player with several ``terms`` may have moved."""
+        replaced = self.scores.read(winners.select(*PLAYER_DAY)).withColumn("results", F.lit(-1))
+        days = scored_tokens(replaced.unionByName(winners.withColumn("results", F.lit(1))), self.rules)
+        steps = days.selectExpr(*PLAYER, "results", "results * score AS total", "NULL AS place")
+        terms = self.rows.read(winners.select(*LEAGUE)).select(*steps.columns).union(steps)
+        sums = (F.sum(column).alias(column) for column in ("results", "total"))
+        return terms.groupBy(*PLAYER).agg(*sums, F.max("place").alias("old_place"), F.count("*").alias("terms"))
+
+    @staticmethod
+    def _placed(sums: DataFrame) -> DataFrame:
+        return with_board_line(place_by_average(materialize(sums), stored=True))
 
 
 def _start_bot(
@@ -55,26 +96,31 @@ def _start_bot(
     feed: Feed,
     memory: TableSpec,
     scores: Table,
-    published: list[DerivedTable],
+    boards: _Boards | None = None,
     trim_bodies: bool = True,
 ) -> RunningJob:
     """Seen messages are kept in the table ``memory`` rather than in the stream's state.
 
     A copy that is delivered late can lower a message's ``seq`` and so hand the win to another message. Settling that
-    takes all earlier messages for the same player and puzzle, and state could only be asked about the message itself.
+    takes all earlier messages for the same player and puzzle. State would have to gather them under one key, in one
+    task, whereas a table's rows are aggregated where they lie.
     """
     seen = workspace.table(memory)
 
-    def capture(arrivals: DataFrame) -> None:
-        if seen.exists:
-            arrivals = materialize(arrivals, workspace.spark)
+    def capture(batch: Batch) -> None:
+        arrivals = materialize(batch.rows, workspace.spark) if seen.exists else batch.rows
         messages = materialize(_merge_copies(seen.read(matching=arrivals.select(*PLAYER_DAY)), arrivals))
-        scores.upsert(_changed_winners(messages))
+        if boards:
+            boards.record(_changed_winners(messages), batch.stamp)
+        else:
+            batch.upsert_once(scores, _changed_winners(messages))
         # Written last: until it is, a replay of this batch finds the same messages to be news.
         seen.upsert(messages.where("is_news"))
 
     stream = digest_results(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules, trim_bodies=trim_bodies)
-    return start_job(stream, workspace, memory.name, feed, capture, [seen, scores], published)
+    published = [table for table in (boards.texts, boards.rows) if table] if boards else []
+    job = start_job(stream, workspace, memory.name, feed, capture, [seen, scores, *published])
+    return replace(job, read=lambda: boards.rows.read().drop("total"), settle=boards.settle) if boards else job
 
 
 def _merge_copies(seen: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -1,41 +1,53 @@
 """Jobs that record and monitor the live feed itself."""
 
-from collections.abc import Sequence
+from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall import schemas
 from tallyhall.functions.periods import period_start
 from tallyhall.operators.feed_stats import BURST_GAP, hourly_activity, result_bursts, result_slots
-from tallyhall.operators.messages import first_arrivals, game_messages, message_results
-from tallyhall.schemas import LEAGUE
+from tallyhall.operators.messages import first_arrivals, game_messages, message_results, once_within
+from tallyhall.schemas import LEAGUE, TableSpec
 from tallyhall.scratch import materialize
-from tallyhall.sources.derived import Change, DerivedTable
 from tallyhall.sources.layout import SINCE
+from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace
-from tallyhall.streaming.runner import Feed, RunningJob, start_job, start_query
+from tallyhall.streaming.runner import Batch, Feed, RunningJob, start_job, start_query
+
+MESSAGE_MEMORY = timedelta(days=14)
 
 
 def start_submission_log(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
-    """Append every result to a plain Parquet log, repeats included. Spark's file sink writes each batch once."""
-    log, path = schemas.SUBMISSION_LOG, workspace.output_path(schemas.SUBMISSION_LOG)
-    results = message_results(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules).select(*log.columns)
-    query = start_query(results.writeStream.format("parquet").option("path", path), workspace, "submission_log", feed)
-    return RunningJob(query, lambda: workspace.spark.read.schema(log.schema).parquet(path))
+    """Append every result to a plain Parquet log, repeats included."""
+    results = message_results(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules)
+    return _start_log(results, workspace, schemas.SUBMISSION_LOG, feed)
 
 
 def start_message_dedup(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Keep each message that mentions the game once, at its first arrival, however much later it comes again."""
     kept = workspace.table(schemas.UNIQUE_MESSAGES)
     stream = first_arrivals(game_messages(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules))
-    return start_job(stream, workspace, "message_dedup", feed, kept.upsert, [kept])
+    return start_job(stream, workspace, "message_dedup", feed, lambda batch: kept.upsert(batch.rows), [kept])
+
+
+def start_recent_dedup(workspace: Workspace, feed: Feed = Feed(), memory: timedelta = MESSAGE_MEMORY) -> RunningJob:
+    """Log each message that mentions the game once, remembering it only for a while so that state stops growing.
+
+    The price: a copy that comes more than ``memory`` later may be logged again, and a row that is delivered more than
+    ``memory`` behind the newest ``received_at`` may be dropped. Spark reports those as ``numRowsDroppedByWatermark``.
+    The first copy to be delivered is kept, whatever its ``seq``.
+    """
+    messages = game_messages(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules)
+    return _start_log(once_within(messages, memory), workspace, schemas.RECENT_MESSAGES, feed)
 
 
 def start_hourly_activity(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Keep counts of messages and results per league and hour. A late row updates its own hour."""
     hours = workspace.table(schemas.HOURLY_ACTIVITY)
     stream = hourly_activity(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules)
-    return start_job(stream, workspace, "hourly_activity", feed, hours.upsert, [hours])
+    return start_job(stream, workspace, "hourly_activity", feed, lambda batch: hours.upsert(batch.rows), [hours])
 
 
 def start_result_bursts(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
@@ -44,18 +56,32 @@ def start_result_bursts(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
     Spark's session windows are not used: they would put each league in one task, and either drop late rows or emit
     every burst again in every batch.
     """
-    slots = workspace.table(schemas.RESULT_SLOTS)
-    bursts = _Bursts(workspace.table(schemas.RESULT_BURSTS), [slots], result_bursts)
+    slots, bursts = workspace.table(schemas.RESULT_SLOTS), workspace.table(schemas.RESULT_BURSTS)
+
+    def take(batch: Batch) -> None:
+        if bursts.exists:
+            changed = materialize(batch.rows, workspace.spark)
+            slots.upsert(changed)
+            _regroup(bursts, slots, changed.select(*LEAGUE, "slot"))
+        else:
+            slots.upsert(batch.rows)
+            bursts.replace(result_bursts(slots.read()))
+
     stream = result_slots(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules)
-    return start_job(stream, workspace, "result_bursts", feed, slots.upsert, [slots], [bursts])
+    return start_job(stream, workspace, "result_bursts", feed, take, [slots, bursts])
 
 
-class _Bursts(DerivedTable):
-    """Recomputes a league from the first burst that its earliest changed slot can reach."""
+def _regroup(bursts: Table, slots: Table, changed: DataFrame) -> None:
+    """Recompute each league from the first burst that its earliest changed slot can reach."""
+    reach = materialize(changed.groupBy(*LEAGUE).agg((F.min("slot") - BURST_GAP).alias(SINCE)))
+    reached = bursts.read(reach).select(*LEAGUE, period_start(F.col("first_at"), BURST_GAP).alias("slot"))
+    starts = materialize(reached.unionByName(changed).groupBy(*LEAGUE).agg(F.min("slot").alias(SINCE)))
+    bursts.replace_matching(reach, result_bursts(slots.read(starts)))
 
-    def update(self, changes: Sequence[Change], note: str) -> None:
-        (slots,) = changes
-        reach = materialize(slots.keys.groupBy(*LEAGUE).agg((F.min("slot") - BURST_GAP).alias(SINCE)))
-        reached = self.table.read(reach).select(*LEAGUE, period_start(F.col("first_at"), BURST_GAP).alias("slot"))
-        starts = materialize(reached.unionByName(slots.keys).groupBy(*LEAGUE).agg(F.min("slot").alias(SINCE)))
-        self.table.replace_matching(reach, self.compute(slots.after.read(starts)), note)
+
+def _start_log(rows: DataFrame, workspace: Workspace, log: TableSpec, feed: Feed) -> RunningJob:
+    """Spark's file sink writes each batch once."""
+    path = workspace.output_path(log)
+    writer = rows.select(*log.columns).writeStream.format("parquet").option("path", path)
+    query = start_query(writer, workspace, log.name, feed)
+    return RunningJob(query, lambda: workspace.spark.read.schema(log.schema).parquet(path))

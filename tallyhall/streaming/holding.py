@@ -1,22 +1,22 @@
 """Streaming jobs that accept only the puzzles of the calendar, which may grow while they run or are stopped.
 
 A row whose puzzle is unknown is held in a table of its own, however long it takes. The calendar is watched as a second
-stream, so a new day starts a batch and releases its rows even if nothing else arrives.
+stream, so a new day starts a batch and releases its rows even if nothing else arrives. The days delivered so far are
+noted with the held rows. A replayed batch thus sees the calendar as it first did, even if that has grown since.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.validation import mark_known_puzzles
 from tallyhall.operators.windows import Step
 from tallyhall.schemas import PLAYER_DAY, PUZZLES, TableSpec
 from tallyhall.scratch import materialize
-from tallyhall.sources.derived import DerivedTable
 from tallyhall.sources.tables import Table
-from tallyhall.sources.workspace import Workspace, input_path
-from tallyhall.streaming.runner import Feed, RunningJob, start_job
+from tallyhall.sources.workspace import Workspace
+from tallyhall.streaming.runner import Batch, Feed, RunningJob, start_job
 
 
 def start_calendar_job(
@@ -25,27 +25,35 @@ def start_calendar_job(
     feed: Feed,
     held_spec: TableSpec,
     winners: Step,
-    handle: Callable[[DataFrame], None],
+    handle: Callable[[Batch], None],
     tables: Sequence[Table],
-    derived: Sequence[DerivedTable] = (),
 ) -> RunningJob:
     """Like ``start_job`` for a stream of ``league_id, player, puzzle, seq, score``.
 
     ``handle`` gets the ``winners``, one per day, of the rows that have just arrived or been released.
     """
-    spark, held = workspace.spark, workspace.table(held_spec)
-    calendar = feed.calendar or input_path(workspace.input_dir, PUZZLES)
+    held = workspace.table(held_spec)
 
-    def admit(batch: DataFrame) -> None:
-        puzzles = spark.read.schema(PUZZLES.schema).parquet(calendar).select("puzzle").distinct()
-        rows = materialize(mark_known_puzzles(winners(batch.unionByName(held.read(puzzles))), puzzles), spark)
-        handle(rows.where("known_puzzle").drop("known_puzzle"))
+    def admit(batch: Batch) -> None:
+        delivered = materialize(winners(batch.rows), workspace.spark)
+        new_days, rows = delivered.where("league_id IS NULL").select("puzzle"), delivered.where("league_id IS NOT NULL")
+        # The calendar has one row per day, however many leagues there are.
+        added = {puzzle for (puzzle,) in new_days.collect()}
+        days = sorted(added.union(held.notes.get("calendar", ())))
+        is_known = F.expr(f"puzzle IN ({', '.join(map(str, days))})" if days else "false")
+        if releasing := bool(added and held.exists):
+            rows = materialize(winners(rows.unionByName(held.read(new_days))))
+        handle(replace(batch, rows=rows.where(is_known)))
         # Written last: until it is, a replay of this batch releases the same rows again.
-        held.replace_matching(puzzles, improvements(held, rows.where("NOT known_puzzle"), winners))
+        waiting = improvements(held, rows.where(~is_known), winners)
+        if releasing:
+            held.replace_matching(new_days, waiting, {"calendar": days})
+        else:
+            held.upsert(waiting, {"calendar": days})
 
-    new_days = Feed(calendar).open(workspace, PUZZLES).select("puzzle").where(F.lit(False))
-    both = stream.select(*held_spec.columns).unionByName(new_days, allowMissingColumns=True)
-    return start_job(both, workspace, held_spec.name, feed, admit, [held, *tables], derived)
+    calendar = Feed(feed.calendar).open(workspace, PUZZLES).select("puzzle").dropna()
+    both = stream.select(*held_spec.columns).dropna(subset="league_id").unionByName(calendar, allowMissingColumns=True)
+    return start_job(both, workspace, held_spec.name, feed, admit, [held, *tables])
 
 
 def improvements(table: Table, arrivals: DataFrame, winners: Step) -> DataFrame:

@@ -1,6 +1,5 @@
 """Jobs that keep scores, standings and reminders current as exports, corrections and results arrive."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -20,30 +19,34 @@ from tallyhall.operators.validation import (
     rejected,
     well_formed_corrections,
 )
-from tallyhall.plans.totals import player_totals_table
-from tallyhall.schemas import LEAGUE, PLAYER, TableSpec
+from tallyhall.plans.totals import PlayerTotals
+from tallyhall.schemas import LEAGUE, PLAYER
 from tallyhall.scratch import materialize
-from tallyhall.sources.derived import DerivedTable
-from tallyhall.sources.export_files import locate_lines, number_lines
+from tallyhall.sources.export_files import locate_exports, number_lines
 from tallyhall.sources.layout import SINCE
-from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace
 from tallyhall.streaming.holding import improvements, start_calendar_job
-from tallyhall.streaming.live_standings import live_standings
-from tallyhall.streaming.runner import Feed, RunningJob, start_job
+from tallyhall.streaming.live_standings import advance_standings
+from tallyhall.streaming.runner import Batch, Feed, RunningJob, start_job
 
 
 def start_export_import(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Merge chat exports into ``imported_scores`` as they are uploaded.
 
     Each score remembers its ``export_id``, so an older export that arrives late still wins over a newer one. An export
-    must come whole, in one batch. Results that come without its first line go to quarantine.
+    must come whole, in one batch. Results that come without its first line go to quarantine. For exports that come in
+    pieces, see ``uploads``.
+
+    Raises:
+        ValueError: If a feed of rows limits ``files_per_batch``, which could cut an export in two.
     """
     scores, quarantine = workspace.table(schemas.IMPORTED_SCORES), workspace.table(schemas.QUARANTINED_RESULTS)
     as_text = feed.format == "text"
+    if feed.files_per_batch and not as_text:
+        raise ValueError("files_per_batch could split an export that lies in several files")
 
-    def merge(batch: DataFrame) -> None:
-        lines = number_lines(batch) if as_text else batch
+    def merge(batch: Batch) -> None:
+        lines = number_lines(batch.rows) if as_text else batch.rows
         checked = check_submissions(extract_submissions(lines, workspace.rules), workspace.read(schemas.PUZZLES))
         checked = materialize(check_whole_exports(checked, lines), workspace.spark)
         quarantine.upsert(rejected(checked))
@@ -55,7 +58,7 @@ def start_export_import(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
         scores.upsert(merged.where("in_batch").withColumnRenamed("won_at", "export_id"))
 
     if as_text:
-        stream = locate_lines(feed.reader(workspace.spark).option("recursiveFileLookup", "true").load(feed.folder))
+        stream = locate_exports(feed.reader(workspace.spark).option("recursiveFileLookup", "true").load(feed.folder))
     else:
         stream = feed.open(workspace, schemas.CHAT_LINES)
     return start_job(stream, workspace, "export_import", feed, merge, [quarantine, scores])
@@ -64,41 +67,54 @@ def start_export_import(workspace: Workspace, feed: Feed = Feed()) -> RunningJob
 def start_score_corrections(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Write corrections over the daily score table as they arrive, and keep each player's all-time total.
 
-    Batch jobs may write the same table meanwhile. A correction is applied once, so a repeat does not undo their work.
+    Batch jobs may write the same table meanwhile. A correction is applied once, so neither a repeat of it nor a
+    replay after a stop undoes their work.
     """
-    totals = player_totals_table(workspace)
+    totals = PlayerTotals(workspace, workspace.continued_table(schemas.STORED_SCORES))
     scores, applied = totals.sources
 
-    def apply(corrections: DataFrame) -> None:
-        news = improvements(applied, corrections, last_writes)
-        scores.upsert(news)
-        applied.upsert(news)
+    def apply(batch: Batch) -> None:
+        news = materialize(improvements(applied, batch.rows, last_writes)) if applied.exists else batch.rows
+        with totals.following(news, start=True):
+            batch.upsert_once(scores, news)
+            applied.upsert(news)
 
     stream = well_formed_corrections(feed.open(workspace, schemas.SCORE_CORRECTIONS), workspace.rules)
-    held = schemas.HELD_CORRECTIONS
-    return start_calendar_job(stream, workspace, feed, held, last_writes, apply, [scores, applied], [totals])
+    tables = [scores, applied, totals.table]
+    job = start_calendar_job(stream, workspace, feed, schemas.HELD_CORRECTIONS, last_writes, apply, tables)
+    return replace(job, settle=totals.refresh)
 
 
 def start_held_results(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Keep each player's first result for every puzzle: ``counted`` once the calendar knows it, ``held`` until then."""
-    job = _start_first_results(workspace, feed, schemas.HELD_RESULTS, workspace.table(schemas.COUNTED_RESULTS))
-    held, counted = job.tables
+    counted = workspace.table(schemas.COUNTED_RESULTS)
+
+    def take(batch: Batch) -> None:
+        counted.upsert(improvements(counted, batch.rows, first_writes))
 
     def read() -> DataFrame:
-        waiting = held.read().withColumn("status", F.lit("held"))
+        waiting = workspace.table(schemas.HELD_RESULTS).read().withColumn("status", F.lit("held"))
         return counted.read().withColumn("status", F.lit("counted")).unionByName(waiting)
 
-    return replace(job, read=read)
+    stream, held = _scored_results(workspace, feed), schemas.HELD_RESULTS
+    return replace(start_calendar_job(stream, workspace, feed, held, first_writes, take, [counted]), read=read)
 
 
 def start_weekly_standings(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Keep standings with missed-day penalties from the live feed. A player's first result for a puzzle counts.
 
-    Only played days are stored. Penalties are worked out on each refresh, so a late result takes its penalty back.
+    Only played days are stored. Penalties are worked out in each batch, so a late result takes its penalty back.
     """
-    results = workspace.table(schemas.FIRST_RESULTS)
-    standings = live_standings(workspace.table(schemas.LIVE_STANDINGS), results, workspace.rules)
-    return _start_first_results(workspace, feed, schemas.HELD_FOR_STANDINGS, results, [standings])
+    results, standings = workspace.table(schemas.FIRST_RESULTS), workspace.table(schemas.LIVE_STANDINGS)
+
+    def take(batch: Batch) -> None:
+        news = materialize(improvements(results, batch.rows, first_writes)) if results.exists else batch.rows
+        advance_standings(standings, results, news, workspace.rules)
+        # Written last: until it is, a replay of this batch finds the same results to be news.
+        results.upsert(news)
+
+    stream, held = _scored_results(workspace, feed), schemas.HELD_FOR_STANDINGS
+    return start_calendar_job(stream, workspace, feed, held, first_writes, take, [results, standings])
 
 
 def start_pending_players(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
@@ -106,26 +122,16 @@ def start_pending_players(workspace: Workspace, feed: Feed = Feed()) -> RunningJ
 
     Players who fell silent are forgotten. Should they come back, their new result is all that matters.
     """
-    recent = workspace.table(schemas.RECENT_PLAYERS)
-    pending = DerivedTable(workspace.table(schemas.PENDING_PLAYERS), [recent], pending_players)
+    recent, pending = workspace.table(schemas.RECENT_PLAYERS), workspace.table(schemas.PENDING_PLAYERS)
 
-    def take(results: DataFrame) -> None:
-        leagues = results.select(*LEAGUE)
+    def take(batch: Batch) -> None:
+        leagues = batch.rows.select(*LEAGUE)
         known = recent.read(leagues).selectExpr(*PLAYER, "last_puzzle AS puzzle")
-        recent.replace_matching(leagues, recent_players(known.union(results.select(*known.columns))))
+        recent.replace_matching(leagues, recent_players(known.union(batch.rows.select(*known.columns))))
+        pending.replace_matching(leagues, pending_players(recent.read(leagues if pending.exists else None)))
 
     stream, held = _scored_results(workspace, feed), schemas.HELD_FOR_REMINDERS
-    return start_calendar_job(stream, workspace, feed, held, first_writes, take, [recent], [pending])
-
-
-def _start_first_results(
-    workspace: Workspace, feed: Feed, held: TableSpec, results: Table, derived: Sequence[DerivedTable] = ()
-) -> RunningJob:
-    def take(arrivals: DataFrame) -> None:
-        results.upsert(improvements(results, arrivals, first_writes))
-
-    stream = _scored_results(workspace, feed)
-    return start_calendar_job(stream, workspace, feed, held, first_writes, take, [results], derived)
+    return start_calendar_job(stream, workspace, feed, held, first_writes, take, [recent, pending])
 
 
 def _scored_results(workspace: Workspace, feed: Feed) -> DataFrame:

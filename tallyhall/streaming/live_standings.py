@@ -1,49 +1,39 @@
 """Standings that follow a table of results, recomputed only from the weeks that a change can reach."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.periods import week_start
+from tallyhall.operators.keyed import upsert_rows
 from tallyhall.operators.missed_days import charged_weekly_scores
 from tallyhall.operators.standings import accumulate, continue_standings, rank_weeks
 from tallyhall.rules import DAYS_PER_WEEK, Rules
-from tallyhall.schemas import LEAGUE, PLAYER
+from tallyhall.schemas import LEAGUE, PLAYER, PLAYER_DAY
 from tallyhall.scratch import materialize
-from tallyhall.sources.derived import Change, DerivedTable
 from tallyhall.sources.layout import SINCE
 from tallyhall.sources.tables import Table
 
 FROM_THE_START = -(2**63)
 
 
-def live_standings(table: Table, results: Table, rules: Rules) -> DerivedTable:
-    """The standings of ``results``, which has one score per played day, with missed days charged."""
-    return _Standings(table, [results], lambda rows: accumulate(rank_weeks(charged_weekly_scores(rows, rules))), rules)
-
-
-@dataclass(frozen=True)
-class _Standings(DerivedTable):
-    """A result can close a pending day of the week before its own, so the running sums resume a week before that.
+def advance_standings(standings: Table, results: Table, news: DataFrame, rules: Rules) -> None:
+    """Bring the standings of ``results``, one score per played day, to where ``news`` takes them. It can be repeated.
 
-    A newcomer owes every earlier day and moves ranks in every week, so their league is recomputed from its start. So
-    is a league that is too young, or was idle too long, to have those two weeks.
+    A result can close a pending day of the week before its own, so the running sums resume a week before that. A
+    newcomer owes every earlier day and moves ranks in every week, so their league is recomputed from its start. So is a
+    league that is too young, or was idle too long, to have those two weeks.
     """
-
-    rules: Rules
-
-    def update(self, changes: Sequence[Change], note: str) -> None:
-        (results,) = changes
-        settled_week = week_start(F.min("puzzle"), self.rules) - 2 * DAYS_PER_WEEK
-        settled = materialize(results.keys.groupBy(*LEAGUE).agg(settled_week.alias(SINCE)))
-        first_open_week = F.col(SINCE) + DAYS_PER_WEEK
-        stored = self.table.read(settled).join(settled, LEAGUE)
-        two_weeks = materialize(stored.where(F.col("week_start") <= first_open_week))
-
-        regulars = two_weeks.groupBy(*PLAYER).count().where("count = 2")
-        restarted = results.keys.join(regulars, PLAYER, "anti").select(*LEAGUE, F.lit(FROM_THE_START).alias(SINCE))
-        starts = restarted.unionByName(settled.withColumn(SINCE, first_open_week))
-        scope = materialize(starts.groupBy(*LEAGUE).agg(F.min(SINCE).alias(SINCE)))
-        carried = two_weeks.withColumn(SINCE, F.col("week_start") + DAYS_PER_WEEK).join(scope, [*LEAGUE, SINCE])
-        self.table.replace_matching(scope, continue_standings(carried, results.after.read(scope), self.rules), note)
+    if not results.exists:
+        return standings.replace(accumulate(rank_weeks(charged_weekly_scores(news, rules))))
+    settled_week = week_start(F.min("puzzle"), rules) - 2 * DAYS_PER_WEEK
+    settled = news.groupBy(*LEAGUE).agg(settled_week.alias(SINCE))
+    first_open_week = F.col(SINCE) + DAYS_PER_WEEK
+    two_weeks = materialize(standings.read(settled).join(settled, LEAGUE).where(F.col("week_start") <= first_open_week))
+
+    regulars = two_weeks.groupBy(*PLAYER).count().where("count = 2")
+    restarted = news.join(regulars, PLAYER, "anti").select(*LEAGUE, F.lit(FROM_THE_START).alias(SINCE))
+    starts = restarted.unionByName(settled.withColumn(SINCE, first_open_week))
+    scope = materialize(starts.groupBy(*LEAGUE).agg(F.min(SINCE).alias(SINCE)))
+    carried = two_weeks.withColumn(SINCE, F.col("week_start") + DAYS_PER_WEEK).join(scope, [*LEAGUE, SINCE])
+    played = upsert_rows(results.read(scope), news, PLAYER_DAY)
+    standings.replace_matching(scope, continue_standings(carried, played, rules))

@@ -1,7 +1,8 @@
-"""What all streaming jobs share: the feed they read, how they start and how they keep derived tables current.
+"""What all streaming jobs share: the feed they read, how they start and how they survive a stop.
 
-Spark replays the last batch after a stop. Every write of a batch is an upsert of values that do not depend on how
-often it ran, so a replay neither loses nor repeats anything.
+Spark replays the last batch after a stop, with the same rows and id. Most writes can simply be done again. Those that
+cannot, because they add to a sum or because another job may have written since, commit the batch's id with their rows
+and are skipped in a replay.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,12 +16,11 @@ from tallyhall.schemas import TableSpec
 from tallyhall.scratch import scratch_scope
 from tallyhall.sizing import PARTITIONS_SETTING, fixed_partitions
 from tallyhall.sources import folders
-from tallyhall.sources.commits import retrying
-from tallyhall.sources.derived import DerivedTable
+from tallyhall.sources.commits import Notes, retrying
 from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace, input_path
 
-# No row is ever too late, so state never expires. It must live on disk, not on the executors' heaps.
+# By default no row is too late, so state never expires. It must live on disk, not on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,6 +44,7 @@ class Feed:
         poll_seconds: The time between polls.
         files_per_batch: The most files that one batch takes.
         calendar: The folder in which calendar days arrive, for jobs that need them. By default the input table.
+        marks: The folder in which the end marks of uploads arrive, in the feed's format. By default the input table.
     """
 
     folder: str | None = None
@@ -52,6 +53,7 @@ class Feed:
     poll_seconds: int = 5
     files_per_batch: int | None = None
     calendar: str | None = None
+    marks: str | None = None
 
     def __post_init__(self) -> None:
         if self.folder is None and self.format != "parquet":
@@ -72,23 +74,39 @@ class Feed:
         return self.reader(workspace.spark).schema(spec.schema).load(path)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The rows of one batch. ``stamp`` holds the ids of its checkpoint and of itself, as notes for a table."""
+
+    rows: DataFrame
+    stamp: Notes
+
+    def upsert_once(self, table: Table, rows: DataFrame) -> None:
+        """Upsert ``rows``, unless this batch has written the table before."""
+        if not table.has_notes(self.stamp):
+            table.upsert(rows, self.stamp)
+
+
 @dataclass(frozen=True)
 class RunningJob:
-    """A started job. ``query`` is Spark's handle for watching or stopping it; ``read`` gives its main table."""
+    """A started job. ``query`` is Spark's handle for watching or stopping it; ``read`` gives its main table.
+
+    ``settle`` writes what the job owes even if no batch has come, such as the totals of the scores it started from.
+    """
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
     tables: Sequence[Table] = ()
-    derived: Sequence[DerivedTable] = ()
+    settle: Callable[[], None] | None = None
 
     def finish(self) -> DataFrame:
         """Wait until the feed is drained or the query is stopped, and return the main table."""
         self.query.awaitTermination()
+        if self.settle:
+            _on_current(self.tables, self.settle)
         for table in self.tables:
             table.catch_up()
             table.create()
-        for follower in self.derived:
-            follower.refresh()
         return self.read()
 
 
@@ -106,29 +124,32 @@ def start_job(
     workspace: Workspace,
     name: str,
     feed: Feed,
-    handle: Callable[[DataFrame], None],
+    handle: Callable[[Batch], None],
     tables: Sequence[Table],
-    derived: Sequence[DerivedTable] = (),
 ) -> RunningJob:
-    """Let ``handle`` write the rows of each batch to ``tables``, then refresh ``derived``. The last is the main one.
+    """Let ``handle`` write each batch to ``tables``, of which the last is the main one.
 
     Every pass over a batch computes it again, state included, so ``handle`` should write it once and go on from there.
     If another job gets its write in first, the batch is handled again on top of that.
     """
 
-    def attempt(batch: DataFrame) -> None:
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        # Batch ids start again with a new checkpoint, and the query's id changes with it.
+        query_id = workspace.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        _on_current(tables, lambda: handle(Batch(rows, {name: [query_id, batch_id]})))
+
+    query = start_query(stream.writeStream.outputMode("update").foreachBatch(run_batch), workspace, name, feed)
+    return RunningJob(query, tables[-1].read, tables)
+
+
+def _on_current(tables: Sequence[Table], work: Callable[[], None]) -> None:
+    def attempt() -> None:
         for table in tables:
             table.catch_up()
-        with scratch_scope(workspace.spark):
-            handle(batch)
-
-    def run_batch(batch: DataFrame, _batch_id: int) -> None:
-        retrying(lambda: attempt(batch))
-        for follower in derived:
-            follower.refresh()
+        with scratch_scope(tables[0].spark):
+            work()
 
-    query = start_query(stream.writeStream.outputMode("update").foreachBatch(run_batch), workspace, name, feed)
-    return RunningJob(query, [*tables, *derived][-1].read, tables, derived)
+    retrying(attempt)
 
 
 @contextmanager

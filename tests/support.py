@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from tallyhall import schemas
 from tallyhall.sizing import GROUP_ROWS_SETTING, SMALL_INPUT_SETTING
 from tallyhall.sources import tables as stored_tables
+from tallyhall.streaming.runner import Feed
 
 SPLIT_EVERYTHING = {SMALL_INPUT_SETTING: "0", GROUP_ROWS_SETTING: "5"}
 ARROW_TYPES = {
@@ -54,6 +55,25 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
+class Inbox:
+    """A folder in which the test delivers files."""
+
+    def __init__(self, folder):
+        folder.mkdir()
+        self.folder = folder
+        self.feed = Feed(str(folder), drain=True, files_per_batch=1)
+        self._numbers = itertools.count()
+
+    def feed_of(self, spec):
+        """Exports may lie in several files, so their job takes all that are there."""
+        return Feed(str(self.folder), drain=True) if spec is schemas.CHAT_LINES else self.feed
+
+    def deliver(self, rows, spec=schemas.LIVE_MESSAGES):
+        draft = self.folder / ".draft"
+        pq.write_table(arrow_table(spec, rows), draft)
+        draft.rename(self.folder / f"{next(self._numbers)}.parquet")
+
+
 def read_rows(folder, name):
     """An input table as tuples."""
     return tuples(pq.read_table(f"{folder}/{name}.parquet"))
@@ -116,10 +136,10 @@ def stopping_at_write(number):
     """Let that many table writes through, then stop during the next: its files are there, but not its marker."""
     writes, write_commit = itertools.count(), stored_tables.write_commit
 
-    def write_or_stop(spark, writer, table_path, first, last, note=""):
+    def write_or_stop(spark, writer, table_path, first, last, *notes):
         if next(writes) < number:
-            return write_commit(spark, writer, table_path, first, last, note)
-        writer.parquet(f"{table_path}/write=v{first}-{last}-{number:08x}-{note}")
+            return write_commit(spark, writer, table_path, first, last, *notes)
+        writer.parquet(f"{table_path}/write=v{first}-{last}-{number:08x}")
         raise Stopped
 
     with mock.patch.object(stored_tables, "write_commit", write_or_stop):

@@ -7,6 +7,7 @@ import pytest
 from tallyhall import Workspace, schemas
 from tallyhall.plans import compaction, publishing, tally, upkeep
 from tallyhall.queries import exports_sql, scores_sql, standings_sql
+from tallyhall.sources.commits import superseded_folders
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -79,7 +80,8 @@ def test_an_unchanged_tally_writes_no_rows_and_keeps_its_counts(workspace):
     assert rows_of(second.standings) == rows_of(first.standings)
     assert rows_of(second.imported.counts) == rows_of(first.imported.counts)
     for spec in (schemas.STORED_SCORES, schemas.STORED_STANDINGS):
-        assert workspace.table(spec).keys_written_since(0).isEmpty()
+        later_writes = f"{workspace.output_path(spec)}/write=v1-*"
+        assert workspace.spark.read.schema(spec.schema).parquet(later_writes).isEmpty()
 
 
 def test_compacting_leaves_one_copy_and_can_be_stopped_and_repeated(workspace):
@@ -94,6 +96,9 @@ def test_compacting_leaves_one_copy_and_can_be_stopped_and_repeated(workspace):
     again = compaction.compact_league_tables(workspace)
     assert again.where("table_name = 'scores' AND kept_rows != current_rows").isEmpty()
     assert workspace.table(schemas.STORED_SCORES).version == version
+    # The stopped write stands for one of another process, so its copy is listed and not removed.
+    assert again.where("table_name = 'standings' AND kept_rows != 2 * current_rows").isEmpty()
+    assert len(superseded_folders(workspace.spark, workspace.output_path(schemas.STORED_STANDINGS))) == 1
 
 
 def test_import_counts_equal_a_replay(workspace):

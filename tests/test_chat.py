@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from tallyhall import Rules
 from tallyhall.operators import chat, chat_checks
 from tallyhall.schemas import CHAT_LINES, PUZZLES
-from tallyhall.sources.export_files import read_export_files
+from tallyhall.sources.export_files import read_export_file, read_export_files
 from tests.support import calendar, export, frame, rows_of, settings
 
 WIN, MISS = "🟩🟩🟩🟩🟩", "⬛🟨⬛⬛🟩"
@@ -115,3 +115,25 @@ def test_two_files_for_one_export_are_an_error(spark, tmp_path):
         (tmp_path / name).write_text("hello\n")
     with pytest.raises(ValueError, match="export 2 of league 1"):
         read_export_files(spark, str(tmp_path))
+
+
+def test_lines_are_neither_stored_nor_shuffled_and_small_files_are_not_counted(spark, tmp_path):
+    (tmp_path / "league_id=1-export_id=1.txt").write_text("line\n" * 50)
+    (tmp_path / "league_id=1-export_id=2.txt").write_text("line\n" * 500)
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, small_pieces):
+        lines = read_export_files(spark, str(tmp_path))
+        assert rows_of(lines) == export(["line"] * 50) + export(["line"] * 500, 1, 2)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    of_lines, of_counts = plan.split("== Initial Plan ==")[-1].split("BroadcastExchange")
+    assert "parquet" not in plan and "Exchange" not in of_lines and "value#" not in of_counts
+    assert "file_size > 1024" in of_counts
+
+
+@pytest.mark.parametrize("name", ["Chat with {Zoë} [1]* 100%.txt", "_chat.txt"])
+def test_one_file_of_any_name_is_read_under_the_given_ids(spark, tmp_path, name):
+    (tmp_path / name).write_text("one\ntwo\n")
+    (tmp_path / "Chat with Zoë 1 100%.txt").write_text("another chat\n")
+    assert rows_of(read_export_file(spark, str(tmp_path / name), 4, 9)) == export(["one", "two"], 4, 9)
+    with pytest.raises(FileNotFoundError):
+        read_export_file(spark, str(tmp_path), 4, 9)

@@ -14,7 +14,7 @@ from tallyhall.schemas import STORED_SCORES, WEEKLY_SCORES, TableSpec
 from tallyhall.sources import commits, folders, layout, tables
 from tallyhall.sources.commits import ConcurrentWriteError, current_commits, superseded_folders
 from tallyhall.sources.tables import Table, WeeklyTable
-from tests.support import final_plan, frame, rows_of
+from tests.support import Stopped, final_plan, frame, rows_of, stopping_at_write
 
 
 def scores(spark, rows):
@@ -32,10 +32,9 @@ def test_a_table_follows_a_dict_through_upserts_deletes_and_folds(spark, tmp_pat
         new = {(league, rng.choice(["Ann", "Ben"]), rng.randrange(3)): rng.choice([None, 3]) for _ in range(step % 4)}
         rows = scores(spark, [(*key, score) for key, score in new.items()])
         if step % 3:
-            before = rows_of(table.read())
+            read_before = table.read()
             table.upsert(rows)
-            assert rows_of(table.keys_written_since(table.version - 1)) == sorted(new)
-            assert rows_of(table.as_of(table.version - 1).read()) == before
+            assert rows_of(read_before) == [(*key, model[key]) for key in sorted(model)]
         else:
             table.replace_matching(frame(spark, "league_id BIGINT", [(league,)]), rows)
             model = {key: score for key, score in model.items() if key[0] != league}
@@ -61,6 +60,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(Table(spark, str(tmp_path), STORED_SCORES).read()) == [(1, "Ann", 1, 3), (1, "Ben", 1, 4)]
 
 
+def test_notes_take_effect_with_their_rows_and_outlast_other_writes(spark, tmp_path):
+    table = Table(spark, str(tmp_path), STORED_SCORES)
+    table.upsert(scores(spark, [(1, "Ann", 1, 3)]), {"stream": ["é", 0]})
+    with stopping_at_write(0), pytest.raises(Stopped):
+        table.upsert(scores(spark, [(1, "Ann", 1, 4)]), {"stream": ["é", 1]})
+    Table(spark, str(tmp_path), STORED_SCORES).upsert(scores(spark, [(1, "Ben", 1, 5)]), {"import": 7})
+    Table(spark, str(tmp_path), STORED_SCORES).compact()
+    table.catch_up()
+    assert table.notes == {"stream": ["é", 0], "import": 7}
+    assert rows_of(table.read()) == [(1, "Ann", 1, 3), (1, "Ben", 1, 5)]
+
+
+def test_an_upsert_can_delete_from_the_first_write_on(spark, tmp_path):
+    table = Table(spark, str(tmp_path), STORED_SCORES, scores(spark, [(1, "Ann", 1, 3), (1, "Ben", 1, 3)]))
+    table.upsert(scores(spark, [(1, "Ann", 1, 0), (1, "Cy", 1, None)]), delete_if="score = 0")
+    assert rows_of(table.read(), "player") == [("Ben",), ("Cy",)]
+    table.upsert(scores(spark, [(1, "Ann", 1, 2), (1, "Cy", 1, 0)]), delete_if="score = 0")
+    assert rows_of(table.read(), "player") == [("Ann",), ("Ben",)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     one, other = (Table(spark, str(tmp_path), STORED_SCORES) for _ in range(2))
     one.upsert(scores(spark, [(1, "Ann", 1, 3)]))
