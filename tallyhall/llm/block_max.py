@@ -4,10 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyhall.llm.arrays import bounds_of, owners, ranges
+from tallyhall.llm.arrays import owners, ranges, run_bounds
 
 # Cosines are rounded to this many digits, so that equal vectors tie exactly.
 DIGITS = 12
+# The longest posting lists are nearly full, so they are held as plain arrays and scored by matrix products.
+DENSE_TERMS = 512
 
 
 @dataclass(frozen=True)
@@ -25,59 +27,90 @@ class SparseRows:
 
 
 class BlockMaxIndex:
-    """Posting lists cut into blocks of consecutive rows, with each term's largest weight in each block.
+    """The posting lists of all terms, cut into blocks of consecutive rows, with the largest weight in each piece.
 
-    Those maxima bound the cosine of a query with any row of a block. A query visits blocks from the highest bound down
-    and stops when no block left can enter its top k. It skips most when similar rows are next to each other.
+    Those maxima bound the cosine of a query with any row of a block. A query first visits the block with the highest
+    bound, and then only those that can still enter its top k. It skips most when similar rows are next to each other.
+    Apart from the ``dense_terms``, a term takes room only in the blocks where it occurs.
     """
 
-    def __init__(self, rows: SparseRows, terms: int, block_rows: int = 32):
+    def __init__(self, rows: SparseRows, terms: int, block_rows: int = 128, dense_terms: int = DENSE_TERMS):
         self.block_rows = block_rows
         self.blocks = max(1, -(-(len(rows.bounds) - 1) // block_rows))
-        block, slot = np.divmod(owners(rows.bounds), block_rows)
-        segment = rows.terms * self.blocks + block
-        order = np.argsort(segment, kind="stable")
-        self.slots, self.weights = slot[order], rows.weights[order]
-        self.segments = bounds_of(np.bincount(segment, minlength=terms * self.blocks))
-        self.maxima = np.zeros((terms, self.blocks))
-        np.maximum.at(self.maxima, (rows.terms, block), rows.weights)
+        block, slot = np.divmod(owners(rows.bounds).astype(np.int32), block_rows)
+        commonest = np.argsort(-np.bincount(rows.terms, minlength=terms), kind="stable")[:dense_terms]
+        self.dense_place = np.full(terms, -1, np.int16)
+        self.dense_place[commonest] = np.arange(len(commonest))
+        is_dense = self.dense_place[rows.terms] >= 0
+        self.dense = np.zeros((self.blocks, len(commonest), block_rows))
+        self.dense[block[is_dense], self.dense_place[rows.terms[is_dense]], slot[is_dense]] = rows.weights[is_dense]
+        self.dense_maxima = self.dense.max(axis=2).T
+
+        order = np.flatnonzero(~is_dense)[np.argsort(rows.terms[~is_dense], kind="stable")]
+        self.slots, self.weights = slot[order].astype(np.uint16), rows.weights[order]
+        self.piece_bounds = run_bounds(rows.terms[order], block[order]).astype(np.int32)
+        firsts = order[self.piece_bounds[:-1]]
+        self.piece_blocks = block[firsts].astype(np.min_scalar_type(self.blocks))
+        self.piece_maxima = np.maximum.reduceat(self.weights, self.piece_bounds[:-1])
+        self.term_pieces = np.searchsorted(rows.terms[firsts], np.arange(terms + 1)).astype(np.int32)
 
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ``k`` rows of largest positive cosine and those cosines, padded with -1 and 0.
 
         Ties go to the earlier row.
         """
-        lengths = np.diff(queries.bounds)
-        best_rows, best = np.full((len(lengths), k), -1), np.zeros((len(lengths), k))
-        ceilings = np.zeros((len(lengths), self.blocks))
-        for nth in range(lengths.max(initial=0)):
-            having = np.flatnonzero(lengths > nth)
-            entry = queries.bounds[having] + nth
-            ceilings[having] += queries.weights[entry, None] * self.maxima[queries.terms[entry]]
-        ceilings = ceilings.round(DIGITS)
-
-        active = np.arange(len(lengths))
-        for next_blocks in np.argsort(-ceilings, axis=1, kind="stable").T:
-            ceiling = ceilings[active, next_blocks[active]]
-            active = active[(ceiling > 0) & (ceiling >= best[active, -1])]
-            if not len(active):
-                break
-            cosines = self._cosines(queries, active, next_blocks[active])
-            contends = cosines.max(axis=1) >= best[active, -1]
-            improved = active[contends]
-            block_rows = next_blocks[improved, None] * self.block_rows + np.arange(self.block_rows)
-            cosines, rows = np.hstack((best[improved], cosines[contends])), np.hstack((best_rows[improved], block_rows))
-            top = np.lexsort((rows, -cosines))[:, :k]
-            best[improved], best_rows[improved] = np.take_along_axis(cosines, top, 1), np.take_along_axis(rows, top, 1)
+        probes = _Probes(self, queries)
+        best_rows, best = np.full((len(probes.dense), k), -1), np.zeros((len(probes.dense), k))
+        is_highest = probes.ceilings.argmax(axis=1)[:, None] == np.arange(self.blocks)
+        for due in (is_highest, ~is_highest):
+            for block, ceiling in enumerate((probes.ceilings * due).T):
+                if len(active := np.flatnonzero((ceiling > 0) & (ceiling + 10**-DIGITS >= best[:, -1]))):
+                    cosines = self._cosines(probes, active, block)
+                    query, slot = np.nonzero((cosines >= best[active, -1:]) & (cosines > 0))
+                    _enter(best_rows, best, active[query], block * self.block_rows + slot, cosines[query, slot])
         return best_rows, best
 
-    def _cosines(self, queries: SparseRows, chosen: np.ndarray, block: np.ndarray) -> np.ndarray:
-        """The cosine of each chosen query with every row of its block, from the postings of its terms there."""
-        lengths = np.diff(queries.bounds)[chosen]
-        entry, query = ranges(queries.bounds[chosen], lengths), np.repeat(np.arange(len(chosen)), lengths)
-        segment = queries.terms[entry] * self.blocks + block[query]
-        sizes = self.segments[segment + 1] - self.segments[segment]
-        posting = ranges(self.segments[segment], sizes)
-        cell = np.repeat(query, sizes) * self.block_rows + self.slots[posting]
-        products = np.repeat(queries.weights[entry], sizes) * self.weights[posting]
-        return np.bincount(cell, products, len(chosen) * self.block_rows).reshape(len(chosen), -1).round(DIGITS)
+    def _cosines(self, probes: "_Probes", chosen: np.ndarray, block: int) -> np.ndarray:
+        """The cosine of each chosen query with every row of the block, from the postings of its terms there."""
+        place = np.full(len(probes.dense), -1)
+        place[chosen] = np.arange(len(chosen))
+        met = probes.by_block[slice(*probes.block_bounds[block : block + 2])]
+        met = met[place[probes.queries[met]] >= 0]
+        starts = self.piece_bounds[probes.pieces[met]]
+        sizes = self.piece_bounds[probes.pieces[met] + 1] - starts
+        posting = ranges(starts, sizes)
+        cosines = probes.dense[chosen] @ self.dense[block]
+        cells = np.repeat(place[probes.queries[met]] * self.block_rows, sizes) + self.slots[posting]
+        np.add.at(cosines.ravel(), cells, np.repeat(probes.weights[met], sizes) * self.weights[posting])
+        return cosines.round(DIGITS)
+
+
+class _Probes:
+    """Queries laid against an index: their dense part, the pieces that their other terms meet, and their bounds."""
+
+    def __init__(self, index: BlockMaxIndex, queries: SparseRows):
+        query, place = owners(queries.bounds), index.dense_place[queries.terms]
+        self.dense = np.zeros((len(queries.bounds) - 1, index.dense.shape[1]))
+        self.dense[query[place >= 0], place[place >= 0]] = queries.weights[place >= 0]
+        starts = index.term_pieces[queries.terms]
+        counts = index.term_pieces[queries.terms + 1] - starts
+        self.pieces = ranges(starts, counts)
+        self.queries, self.weights = np.repeat(query, counts), np.repeat(queries.weights, counts)
+        blocks = index.piece_blocks[self.pieces]
+        self.ceilings = self.dense @ index.dense_maxima
+        most = self.weights * index.piece_maxima[self.pieces]
+        self.ceilings += np.bincount(self.queries * index.blocks + blocks, most, self.ceilings.size).reshape(-1, index.blocks)
+        self.by_block = np.argsort(blocks, kind="stable")
+        self.block_bounds = np.searchsorted(blocks[self.by_block], np.arange(index.blocks + 1))
+
+
+def _enter(best_rows: np.ndarray, best: np.ndarray, queries: np.ndarray, rows: np.ndarray, cosines: np.ndarray) -> None:
+    """Merge contenders, which come query by query, into the sorted lists of the best."""
+    bounds, k = run_bounds(queries), best.shape[1]
+    changed, line = queries[bounds[:-1]], owners(bounds)
+    room = ((0, 0), (0, np.diff(bounds).max(initial=0)))
+    all_rows, all_cosines = np.pad(best_rows[changed], room, constant_values=-1), np.pad(best[changed], room)
+    place = line, k + np.arange(len(line)) - bounds[line]
+    all_rows[place], all_cosines[place] = rows, cosines
+    top = np.lexsort((all_rows, -all_cosines))[:, :k]
+    best_rows[changed], best[changed] = np.take_along_axis(all_rows, top, 1), np.take_along_axis(all_cosines, top, 1)

@@ -1,15 +1,19 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
-Abuse is a few words in a long text, so over all words a text's neighbours only share its topic and language. The
-vocabulary is therefore learned from the examples: words and word stems that mark the toxic ones. All other words are
-pooled into one term, so that a stray match in a long text lies far from a dense run of them. Document frequencies come
-from the whole corpus. Each text's nearest examples are found exactly with a block-max inverted index, and vote with
-weights that fall with distance. Platt scaling, fitted on leave-one-out votes, turns the votes into a probability. The
-neighbours are returned as evidence. Only the text enters a score.
-
-Odd input: a text that is null, empty or has no term of the vocabulary has no neighbours, and gets the score that is
-calibrated for that case. Equally near examples go in a fixed order. Every row is scored, whatever its id. Without any
-usable label, every score is 0.5. An empty table gives an empty result.
+Terms are words, the stems of longer words, and characters and their pairs in scripts without spaces. A term weighs
+the root of its count times its inverse document frequency in the whole corpus. Every term of the examples is indexed. One
+that no example holds can match nothing, and counts towards a text's length as a term of a single document.
+
+Abuse is a few words in a long text, whose plain neighbours would only share its topic and language. So the terms that
+mark the toxic examples are learned and boosted; no term is left out. Each text's nearest examples are found exactly
+with a block-max inverted index, and vote with weights that fall with distance. An example that has markers has no say
+on a text without any, which shares only its harmless words. Platt scaling, fitted on leave-one-out votes, turns the
+votes into a probability. The neighbours are returned as evidence. Only the text enters a score.
+
+Odd input: a text that is null, empty or shares no term with any example has no neighbours, and gets the score that is
+calibrated for that case. A very long text is scored whole. Equally near examples go in a fixed order, and copies of a
+text are one example. Every row is scored, whatever its id. Without any usable label, every score is 0.5. Other columns
+are never read. An empty table gives an empty result.
 """
 
 from dataclasses import dataclass
@@ -19,151 +23,201 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.llm.arrays import bounds_of, owners, positions_in, ranges, run_bounds, sigmoid
+from tallyhall.llm.arrays import GOLDEN, bounds_of, mix, owners, positions_in, ranges, run_bounds, sigmoid
 from tallyhall.llm.block_max import BlockMaxIndex, SparseRows
-from tallyhall.llm.frames import id_and_text, labelled_sample, map_batches, map_texts
+from tallyhall.llm.frames import id_and_text, labelled_sample, map_batches, map_texts, sum_over_texts
 from tallyhall.llm.optimise import minimise
-from tallyhall.llm.words import plain_words
+from tallyhall.llm.words import segmented_words
 from tallyhall.scratch import materialize
 
 STEM_BYTES = 5
-TERM_COUNTS = "terms array<int>, counts array<int>, others long"
 SCORES = "doc_id long, score double, evidence array<struct<example_id: long, cosine: double, toxic: boolean>>"
 # Added to a neighbour's distance, so that an identical example has a large but finite vote.
-DISTANCE_FLOOR = 0.25
-# The pooled term stands for the length of the vector of all other words, which grows with the root of their number.
-POOLED_WEIGHT = 0.5
-SIEVE_SIZE = 1 << 18
-# How many (term, toxic example) pairs are fetched at a time. It sets the number of fetches, never the vocabulary.
+DISTANCE_FLOOR = 0.05
+# A slice has so few rows that their numbers fit in the low bits of a term's hash, and one sort counts all terms.
+SLICE_BYTES = 1 << 20
+ROW_MASK = (1 << 13) - 1
+# How many (term, toxic example) pairs are fetched at a time. It sets the number of fetches, never the markers.
 PAIRS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
 class Voting:
-    """How many labelled examples are sampled, how many vote, and which terms may enter the vocabulary.
+    """Which labelled texts are used, how many vote, and which terms are boosted.
 
-    A term needs ``min_examples`` toxic examples and ``min_lift``. Its lift is the toxic share of the examples that hold
-    it, on a scale from 0 for the share among all examples to 1.
+    Markers and calibration are fitted on a random sample of ``max_examples``. Of those, ``indexed_per_label`` of each
+    label can be neighbours. If these have more than ``max_postings`` terms in all, the longest are left out.
+
+    A term's lift is the toxic share of the examples that hold it, on a scale from 0 for the share among all examples
+    to 1. A marker needs ``min_examples`` toxic examples and ``min_lift``. At full lift it weighs ``boost`` times as much.
     """
 
     max_examples: int = 20_000
+    indexed_per_label: int = 3_000
+    max_postings: int = 3_000_000
     neighbours: int = 15
+    boost: float = 12.0
     min_examples: int = 3
     min_lift: float = 0.25
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -> DataFrame:
-    """Per row: doc_id, score from 0 to 1, and the evidence, nearest first.
+@dataclass(frozen=True)
+class TermSpace:
+    """The sorted hashes of all terms of the examples, which are markers, and their weights and last that of any other."""
 
-    ``labels`` has ``doc_id`` and ``label``, 1 for toxic.
-    """
-    sample = labelled_sample(docs, labels, voting.max_examples)
-    # Copies of one text are one example, or its every word would look like a sign of its label.
-    distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
-    examples = materialize(distinct.select("doc_id", "label", "text"))
-    vocabulary = _learn_vocabulary(examples, voting)
-    counted = materialize(_count_terms(id_and_text(docs), vocabulary, "doc_id long"))
-    known = _count_terms(examples, vocabulary, "doc_id long, label int").toArrow().sort_by("doc_id")
-    jury = Jury(known, _inverse_frequencies(counted, len(vocabulary)), voting.neighbours)
-    return map_batches(counted, lambda batch: [batch["doc_id"], *jury.judge(batch)], SCORES)
+    vocabulary: np.ndarray
+    is_marker: np.ndarray
+    weights: np.ndarray
+
+    def vectors(self, terms: np.ndarray, text: np.ndarray, counts: np.ndarray, texts: int) -> SparseRows:
+        """From ``count_terms``, the part of each text's unit vector that lies in the vocabulary."""
+        place = positions_in(self.vocabulary, terms)
+        weights = np.sqrt(counts) * self.weights[place]
+        weights /= np.sqrt(np.bincount(text, weights**2))[text]
+        known = np.flatnonzero(place >= 0)
+        known = known[np.argsort(text[known].astype(np.min_scalar_type(texts)), kind="stable")]
+        return SparseRows(place[known], weights[known], bounds_of(np.bincount(text[known], minlength=texts)))
+
+    def have_markers(self, vectors: SparseRows) -> np.ndarray:
+        """Whether each vector holds a marker."""
+        return np.diff(bounds_of(self.is_marker[vectors.terms])[vectors.bounds]) > 0
 
 
 class Jury:
-    """The indexed examples (doc_id, label, terms, counts, others), and the calibration of their votes."""
-
-    def __init__(self, examples: pa.Table, idf: np.ndarray, neighbours: int):
-        self.idf, self.neighbours = idf, neighbours
-        vectors, labels = self._vectors(examples), examples["label"].to_numpy()
-        lengths, term_lists = np.diff(vectors.bounds), examples["terms"].to_pylist()
-        # Examples with the same terms share blocks, which keeps the bounds of the index tight.
-        order = np.array(sorted(np.flatnonzero(lengths), key=term_lists.__getitem__), np.int64)
+    """The indexed examples (doc_id, label), and their votes."""
+
+    def __init__(self, examples: pa.Table, vectors: SparseRows, space: TermSpace, neighbours: int):
+        self.space, self.neighbours = space, neighbours
+        # Examples share blocks by the term that does most for their cosines, which keeps the bounds of the index tight.
+        pull, example = vectors.weights * np.bincount(vectors.terms, vectors.weights)[vectors.terms], owners(vectors.bounds)
+        strongest, leading = np.zeros(examples.num_rows), np.zeros(examples.num_rows, np.int64)
+        np.maximum.at(strongest, example, pull)
+        leading[example[pull == strongest[example]]] = vectors.terms[pull == strongest[example]]
+        order, lengths = np.lexsort((strongest, leading)), np.diff(vectors.bounds)
         entries = ranges(vectors.bounds[order], lengths[order])
         indexed = SparseRows(vectors.terms[entries], vectors.weights[entries], bounds_of(lengths[order]))
-        self.index = BlockMaxIndex(indexed, len(idf) + 1)
+        self.index = BlockMaxIndex(indexed, len(space.vocabulary))
         # The extra last element is what the padding of a short list of neighbours points to.
-        self.ids, self.toxic = np.append(examples["doc_id"].to_numpy()[order], 0), np.append(labels[order], 0) == 1
-
-        rows, cosines = self.index.nearest(indexed, neighbours + 1)
-        others = np.argsort(rows == np.arange(len(order))[:, None], axis=1, kind="stable")[:, :neighbours]
-        margins = np.zeros(len(labels))
-        margins[order] = self._margins(np.take_along_axis(rows, others, 1), np.take_along_axis(cosines, others, 1))
-        self.slope, self.intercept = _platt_scaling(margins, labels)
+        self.ids, labels = (np.append(examples[name].to_numpy()[order], 0) for name in ("doc_id", "label"))
+        self.toxic, self.marked = labels == 1, np.append(space.have_markers(indexed), False)
 
-    def judge(self, counted: pa.RecordBatch) -> tuple[np.ndarray, pa.ListArray]:
-        """The score and the evidence for each row of term counts."""
-        rows, cosines = self.index.nearest(self._vectors(counted), self.neighbours)
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """The margin of the votes and the evidence for each text."""
+        vectors = self.space.vectors(*count_terms(texts), len(texts))
+        rows, cosines = self.index.nearest(vectors, self.neighbours)
         found = rows >= 0
         columns = [self.ids[rows[found]], cosines[found], self.toxic[rows[found]]]
         neighbours = pa.StructArray.from_arrays(columns, ["example_id", "cosine", "toxic"])
         evidence = pa.ListArray.from_arrays(bounds_of(found.sum(axis=1)).astype(np.int32), neighbours)
-        return sigmoid(self.slope * self._margins(rows, cosines) + self.intercept), evidence
+        return self._margins(vectors, rows, cosines), evidence
 
-    def _vectors(self, counted: pa.Table | pa.RecordBatch) -> SparseRows:
-        (terms, bounds), (counts, _) = _flattened(counted["terms"]), _flattened(counted["counts"])
-        has_terms = np.diff(bounds) > 0
-        ends, pooled = bounds[1:][has_terms], POOLED_WEIGHT * np.sqrt(counted["others"].to_numpy()[has_terms])
-        weights = np.insert(counts * self.idf[terms], ends, pooled)
-        terms = np.insert(terms, ends, len(self.idf))
-        return SparseRows(terms, weights, bounds_of(np.diff(bounds) + has_terms)).unit()
+    def judge_by_others(self, labelled: pa.RecordBatch) -> np.ndarray:
+        """The margin of each (doc_id, text) without its own vote."""
+        vectors = self.space.vectors(*count_terms(labelled["text"]), labelled.num_rows)
+        found = self.index.nearest(vectors, self.neighbours + 1)
+        others = np.argsort(self.ids[found[0]] == labelled["doc_id"].to_numpy()[:, None], axis=1, kind="stable")[:, :-1]
+        return self._margins(vectors, *(np.take_along_axis(part, others, 1) for part in found))
 
-    def _margins(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    def _margins(self, vectors: SparseRows, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The toxic share of the votes, drawn towards zero when the neighbours are few or far."""
-        votes = cosines / (1 - cosines + DISTANCE_FLOOR)
+        has_say = self.space.have_markers(vectors)[:, None] | ~self.marked[rows]
+        votes = has_say * cosines**2 / (1 - cosines + DISTANCE_FLOOR)
         return (votes * self.toxic[rows]).sum(axis=1) / (votes.sum(axis=1) + 1)
 
 
-def _flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return lists.flatten().to_numpy().astype(np.int64), bounds_of(lists.value_lengths().to_numpy())
+def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -> DataFrame:
+    """Per row: doc_id, score from 0 to 1, and the evidence, nearest first.
+
+    ``labels`` has ``doc_id`` and ``label``, 1 for toxic.
+    """
+    texts, sample = id_and_text(docs), labelled_sample(docs, labels, voting.max_examples)
+    # Copies of one text are one example, or its every word would look like a sign of its label.
+    distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"), F.min("draw").alias("draw"))
+    examples = materialize(distinct.select("doc_id", "label", "draw", "text"))
+    jury = docs.sparkSession.sparkContext.broadcast(_convene(texts, examples, voting))
+
+    def vote(batch: pa.RecordBatch) -> list:
+        return [batch["doc_id"], jury.value.judge_by_others(batch), batch["label"]]
+
+    votes = map_texts(examples, vote, "doc_id long, margin double, label int", SLICE_BYTES).toArrow().sort_by("doc_id")
+    slope, intercept = _platt_scaling(votes["margin"].to_numpy(), votes["label"].to_numpy())
+
+    def score(batch: pa.RecordBatch) -> list:
+        margins, evidence = jury.value.judge(batch["text"])
+        return [batch["doc_id"], sigmoid(slope * margins + intercept), evidence]
+
+    return map_texts(texts, score, SCORES, SLICE_BYTES)
+
 
+def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash of the term, text, count) for the distinct terms of each text of a slice, in the order of the hashes."""
+    words = segmented_words(texts)
+    whole, text, longer = words.hashes(), owners(words.bounds), words.lengths > STEM_BYTES
+    touching = np.flatnonzero(np.diff(words.starts) == words.lengths[:-1])
+    hashes = np.concatenate((words.hashes(STEM_BYTES), whole[longer], whole[touching] * GOLDEN + whole[touching + 1]))
+    keys = mix(hashes).view(np.int64) & ~ROW_MASK | np.concatenate((text, text[longer], text[touching]))
+    keys, counts = np.unique(keys, return_counts=True)
+    return keys & ~ROW_MASK, keys & ROW_MASK, counts
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and of the stem of every longer word, and the text that each is in."""
-    words = plain_words(texts)
-    text, longer = owners(words.bounds), words.lengths > STEM_BYTES
-    hashes = np.concatenate((words.hashes(STEM_BYTES), words.hashes()[longer]))
-    return hashes.view(np.int64), np.concatenate((text, text[longer]))
 
+def _convene(texts: DataFrame, examples: DataFrame, voting: Voting) -> Jury:
+    chosen = _indexed_examples(examples, voting)
+    (terms, bounds), (counts, _) = _flattened(chosen["terms"]), _flattened(chosen["counts"])
+    vocabulary = np.sort(terms)
+    vocabulary = vocabulary[run_bounds(vocabulary)[:-1]]
+    weights = _inverse_frequencies(texts, vocabulary)
+    markers, lifts = learn_markers(examples, voting)
+    place = positions_in(vocabulary, markers)
+    weights[place[place >= 0]] *= 1 + (voting.boost - 1) * lifts[place >= 0]
+    space = TermSpace(vocabulary, np.isin(np.arange(len(vocabulary)), place), weights)
+    return Jury(chosen, space.vectors(terms, owners(bounds), counts, chosen.num_rows), space, voting.neighbours)
 
-def _count_terms(rows: DataFrame, vocabulary: np.ndarray, other_columns: str) -> DataFrame:
-    """Replace the last column, ``text``, by ``TERM_COUNTS``. A term is a position in the sorted vocabulary."""
-    sieve = np.zeros(SIEVE_SIZE, bool)
-    sieve[vocabulary & (SIEVE_SIZE - 1)] = True
+
+def _indexed_examples(examples: DataFrame, voting: Voting) -> pa.Table:
+    """(doc_id, label, terms, counts) of the examples that can be neighbours."""
 
     def count(batch: pa.RecordBatch) -> list:
-        hashes, text = _terms(batch["text"])
-        likely = np.flatnonzero(sieve[hashes & (SIEVE_SIZE - 1)])
-        term = positions_in(vocabulary, hashes[likely])
-        pairs, counts = np.unique((text[likely] << 32 | term)[term >= 0], return_counts=True)
-        bounds = np.searchsorted(pairs >> 32, np.arange(batch.num_rows + 1)).astype(np.int32)
-        lists = (pa.ListArray.from_arrays(bounds, part.astype(np.int32)) for part in (pairs, counts))
-        everything, known = (np.bincount(part, minlength=batch.num_rows) for part in (text, text[likely][term >= 0]))
-        return [*batch.columns[:-1], *lists, everything - known]
+        terms, text, counts = count_terms(batch["text"])
+        order, sizes = np.argsort(text.astype(np.uint16), kind="stable"), np.bincount(text, minlength=batch.num_rows)
+        lists = (pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), part[order]) for part in (terms, counts))
+        return [batch["doc_id"], batch["label"], sizes, *lists]
+
+    clean, toxic = (examples.where(f"label = {n}").orderBy("draw").limit(voting.indexed_per_label) for n in (0, 1))
+    drawn = examples.join(F.broadcast(clean.union(toxic).select("doc_id")), "doc_id")
+    schema = "doc_id long, label int, size long, terms array<long>, counts array<long>"
+    counted = materialize(map_texts(drawn, count, schema, SLICE_BYTES))
+    sizes = np.sort(counted.select("size").toArrow()["size"].to_numpy())
+    too_long = sizes[np.cumsum(sizes) > voting.max_postings].min(initial=voting.max_postings + 1)
+    return counted.where(F.col("size") < int(too_long)).toArrow().sort_by("doc_id")
 
-    return map_texts(rows, count, f"{other_columns}, {TERM_COUNTS}")
+
+def _flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy().astype(np.int64), bounds_of(lists.value_lengths().to_numpy())
 
 
-def _learn_vocabulary(examples: DataFrame, voting: Voting) -> np.ndarray:
-    """The sorted hashes of the terms chosen from all that qualify."""
+def learn_markers(examples: DataFrame, voting: Voting) -> tuple[np.ndarray, np.ndarray]:
+    """The terms to boost and their lifts, chosen from all that qualify in ``examples`` (doc_id, label, text)."""
     toxic_ids = np.sort(examples.where("label = 1").select("doc_id").toArrow()["doc_id"].to_numpy())
 
     def holders(batch: pa.RecordBatch) -> list:
-        hashes, text = _terms(batch["text"])
-        order = np.lexsort((text, hashes))
-        once = order[run_bounds(hashes[order], text[order])[:-1]]
-        bounds = run_bounds(hashes[once])
-        example = positions_in(toxic_ids, batch["doc_id"].to_numpy()).astype(np.int32)[text[once]]
+        terms, text, _ = count_terms(batch["text"])
+        bounds = run_bounds(terms)
+        example = positions_in(toxic_ids, batch["doc_id"].to_numpy()).astype(np.int32)[text]
         toxic = pa.ListArray.from_arrays(bounds_of(example >= 0)[bounds].astype(np.int32), example[example >= 0])
-        return [hashes[once][bounds[:-1]], toxic, np.diff(bounds)]
+        return [terms[bounds[:-1]], toxic, np.diff(bounds)]
 
-    partial = map_texts(examples, holders, "term long, holders array<int>, total long", size=1 << 22)
+    partial = map_texts(examples, holders, "term long, holders array<int>, total long", SLICE_BYTES)
     all_holders = F.sort_array(F.flatten(F.collect_list("holders")))
     totals = partial.groupBy("term").agg(all_holders.alias("holders"), F.sum("total").alias("total"))
     usual, toxic = len(toxic_ids) / (examples.count() + 1), F.size("holders")
     lift = (toxic / (F.col("total") + 1) - usual) / (1 - usual)
     telling = totals.where((toxic >= voting.min_examples) & (lift >= voting.min_lift))
     by_chance = (F.col("total") - toxic) * usual / (1 - usual)
-    return _cover(materialize(telling.select("term", "holders", by_chance.alias("by_chance"))), len(toxic_ids))
+    candidates = materialize(telling.select("term", "holders", by_chance.alias("by_chance"), lift.alias("lift")))
+    chosen = examples.sparkSession.createDataFrame(pa.table({"term": _cover(candidates.drop("lift"), len(toxic_ids))}))
+    markers = candidates.select("term", "lift").join(F.broadcast(chosen), "term").toArrow()
+    return markers["term"].to_numpy(), markers["lift"].to_numpy()
 
 
 def _cover(candidates: DataFrame, examples: int) -> np.ndarray:
@@ -206,11 +260,20 @@ def _ranked(candidates: DataFrame, unexplained: np.ndarray, chosen: list[int]) -
     return rated.where("gain >= 1").orderBy(F.desc("gain"), "term")
 
 
-def _inverse_frequencies(counted: DataFrame, terms: int) -> np.ndarray:
-    frequencies = np.zeros(terms)
-    for term, documents in counted.select(F.explode("terms")).groupBy("col").count().collect():
-        frequencies[term] = documents
-    return np.log((1 + counted.count()) / (1 + frequencies)) + 1
+def _inverse_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """The smoothed inverse document frequency of each term over all ``texts``, and last that of a term of one text."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def add(frequencies: np.ndarray, some: pa.Array) -> None:
+        terms, _, _ = count_terms(some)
+        bounds = run_bounds(terms)
+        place = positions_in(shared.value, terms[bounds[:-1]])
+        frequencies[place[place >= 0]] += np.diff(bounds)[place >= 0]
+        frequencies[-1] += len(some)
+
+    frequencies = sum_over_texts(texts, (len(vocabulary) + 1,), add, np.int64, SLICE_BYTES)
+    documents, frequencies[-1] = frequencies[-1], 1
+    return np.log((1 + documents) / (1 + frequencies)) + 1
 
 
 def _platt_scaling(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:

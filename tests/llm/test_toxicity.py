@@ -1,14 +1,16 @@
 """The insults here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhall.llm import queries, toxicity
 from tallyhall.llm.arrays import bounds_of
 from tallyhall.llm.block_max import BlockMaxIndex, SparseRows
-from tallyhall.llm.toxicity import score_toxicity
+from tallyhall.llm.toxicity import Voting, count_terms, score_toxicity
 from tests.llm.corpora import DOCUMENTS, edited, prose, tuples
 
 INSULTS = "numbskull dolt blockhead ninny oaf".split()
@@ -20,10 +22,11 @@ def sparse(matrix):
     return SparseRows(terms, matrix[rows, terms], bounds_of(np.count_nonzero(matrix, axis=1))).unit()
 
 
-def test_block_max_search_equals_brute_force_with_ties():
+@pytest.mark.parametrize("dense_terms", [0, 7, 512])
+def test_block_max_search_equals_brute_force_with_ties(dense_terms):
     rng = np.random.default_rng(0)
     rows, asked = (rng.integers(1, 3, (count, 30)) * (rng.random((count, 30)) < 0.08) for count in (700, 200))
-    found, cosines = BlockMaxIndex(sparse(rows), 30, block_rows=16).nearest(sparse(asked), 9)
+    found, cosines = BlockMaxIndex(sparse(rows), 30, 16, dense_terms).nearest(sparse(asked), 9)
     norms = np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(rows, axis=1))
     exact = (asked @ rows.T / np.maximum(norms, 1)).round(10)
     best = np.argsort(-exact, axis=1, kind="stable")[:, :9]
@@ -33,13 +36,55 @@ def test_block_max_search_equals_brute_force_with_ties():
 
 def test_blocks_that_cannot_win_are_skipped(monkeypatch):
     rows = np.column_stack((np.ones(320), 5 * np.repeat(np.eye(10), 32, axis=0)))
-    index, visited = BlockMaxIndex(sparse(rows), 11), []
+    index, visited = BlockMaxIndex(sparse(rows), 11, block_rows=32, dense_terms=1), []
     score_block = index._cosines
-    monkeypatch.setattr(index, "_cosines", lambda *given: visited.extend(given[2]) or score_block(*given))
+    monkeypatch.setattr(index, "_cosines", lambda *given: visited.append(given[2]) or score_block(*given))
     assert index.nearest(sparse(rows[100:101]), 3)[0].tolist() == [[96, 97, 98]]
     assert visited == [3]
 
 
+def test_neighbours_and_cosines_equal_a_dense_search_over_all_terms(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "learn_markers", lambda *_: (count_terms(pa.array(["oaf"]))[0], np.ones(1)))
+    texts = [prose(seed, 20 + seed) + " oaf" * (seed % 4 == 0) for seed in range(400)]
+    counts = [Counter([*(word[:5] for word in text.split()), *(w for w in text.split() if w[5:])]) for text in texts]
+    terms = sorted(set().union(*counts))
+    matrix = np.array([[count[term] for term in terms] for count in counts])
+    holders = np.where(matrix[:300].any(axis=0), np.count_nonzero(matrix, axis=0), 1)
+    vectors = np.sqrt(matrix) * (np.log(401 / (1 + holders)) + 1)
+    vectors[:, terms.index("oaf")] *= 10
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    labels = spark.createDataFrame([(seed, int(seed % 4 == 0)) for seed in range(300)], LABELS)
+    scores = score_toxicity(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS), labels, Voting(boost=10))
+    for doc_id, _, evidence in scores.collect():
+        cosines = vectors[:300] @ vectors[doc_id]
+        nearest = np.argsort(-cosines)[:15]
+        assert [example.example_id for example in evidence] == nearest.tolist()
+        assert [example.cosine for example in evidence] == pytest.approx(cosines[nearest])
+
+
+def test_a_copy_of_a_rare_toxic_example_and_insults_in_chinese_are_found(spark):
+    def text(seed):
+        characters = random.Random(seed).choices("今天我们去市场买了鸡蛋和水果这个箱子很笨重大家都说好看", k=60)
+        return "".join(characters[:30]).replace("笨蛋", "") + "笨蛋" * (seed % 3 == 0) + "。"
+
+    rare = f"{prose(0, 80)} thou clodpoll"
+    rows = [(seed, text(seed)) for seed in range(450)] + [(seed, prose(seed, 80)) for seed in range(-60, -1)]
+    labels = [(seed, int(seed == -1 or seed >= 0 and seed % 3 == 0)) for seed in range(-60, 300)]
+    docs = spark.createDataFrame([*rows, (-1, rare), (500, rare)], DOCUMENTS)
+    scores = score_toxicity(docs, spark.createDataFrame(labels, LABELS)).where("doc_id >= 300 AND score >= 0.5")
+    flagged = {row.doc_id: row.evidence for row in scores.collect()}
+    assert flagged.keys() == {*range(300, 450, 3), 500}
+    assert tuple(flagged[500][0]) == (-1, pytest.approx(1), True)
+
+
+def test_the_index_holds_no_more_than_its_bounds(spark):
+    rows = [(seed, f"all a{seed} b{seed}") for seed in range(40)] + [(40, f"all {prose(0, 5000)}"), (41, "all of it")]
+    labels = spark.createDataFrame([(seed, int(seed >= 40)) for seed in range(42)], LABELS)
+    scores = score_toxicity(spark.createDataFrame(rows, DOCUMENTS), labels, Voting(indexed_per_label=6, max_postings=99))
+    evidence = scores.where("doc_id = 41").first().evidence
+    assert len(evidence) == 7 and [example.example_id for example in evidence if example.toxic] == [41]
+
+
 def test_unlabelled_texts_are_judged_by_their_neighbours(spark):
     def text(doc_id):
         insults = random.Random(doc_id).sample(INSULTS, 2) if doc_id % 5 == 0 else []
@@ -76,7 +121,7 @@ def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_rarer_abuse(spark):
 
 
 @pytest.mark.parametrize("pairs_at_once", [1, 50, 10_000])
-def test_the_vocabulary_equals_a_plain_greedy_choice_however_little_is_fetched(spark, monkeypatch, pairs_at_once):
+def test_the_markers_equal_a_plain_greedy_choice_however_little_is_fetched(spark, monkeypatch, pairs_at_once):
     rng = random.Random(0)
     rows = [(term, sorted(rng.sample(range(12), rng.randint(3, 6))), rng.choice((0.0, 0.5))) for term in range(-30, 30)]
     unexplained, expected = np.ones(12), []
@@ -102,7 +147,7 @@ def test_a_balanced_set_of_examples_does_not_make_common_words_telling(spark):
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 0)], 1 / 3), ([(1, 1)], 2 / 3)])
 def test_too_few_labels_give_a_smoothed_base_rate(spark, labels, score):
     found = score_toxicity(spark.createDataFrame([(1, "a b")], DOCUMENTS), spark.createDataFrame(labels, LABELS))
-    assert tuples(found) == [(1, pytest.approx(score, abs=1e-3), [])]
+    assert tuples(found) == [(1, pytest.approx(score, abs=1e-3), [(1, 1.0, label == 1) for _, label in labels])]
 
 
 def test_query_is_accurate_and_calibrated_on_held_out_documents(spark, data_root):
