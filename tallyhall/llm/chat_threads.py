@@ -1,23 +1,26 @@
 """Chat formatting by quotation linking, in DataFrame operations alone.
 
-The passages that a message quotes are hashed and joined to the message of the same conversation that first wrote
-them. A message answers the earlier one that it quotes at the shallowest level; among several, the one it quotes most,
-and then the latest. A message that answers none starts a thread. Threads go in the order of their first messages, and
-within a thread replies go level by level, so every message follows the one it answers. Quotations are then removed.
+The passages that a message quotes are hashed and joined to the message of the same conversation that first wrote them.
+A quotation that links to an earlier message is removed. Any other line that starts with ``>`` is the author's and stays.
+
+A message answers the one that it quotes at the shallowest level; among several, the one it quotes most, and then the
+latest. Without a link it answers the message before it. So does a speaker who only quotes themselves in reply to
+another. The first reply to a message continues its branch. Every further reply starts a new branch, which opens with
+the message that it answers. Within a branch, each message thus directly follows the one it answers.
 
 A conversation is never gathered in one task: it is numbered by a range sort and formatted in pages of bounded length.
 
 Odd input: repeated rows count once. Different messages with one turn all stay, in a fixed order, and null turns go
-last. Null is a conversation like any other. A null text is empty, and a null role is written as "unknown". A quotation
-of nothing earlier links nothing and is removed all the same. An empty table gives an empty result.
+last. Null is a conversation like any other. A null text is empty, a very long one is kept whole, and a null role is
+written as "unknown". Other columns are never read. An empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.frames import lookup_side
-from tallyhall.llm.quotes import own_text, passages, quoted_lines
-from tallyhall.scratch import materialize
+from tallyhall.llm.quotes import paragraphs, passages
+from tallyhall.scratch import LoopState, materialize
 
 # The ChatML form of one message, from its role and its text.
 CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -25,82 +28,107 @@ MIN_SENTENCE_CHARS = 20
 
 
 def thread_messages(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_CHARS) -> DataFrame:
-    """Per message (conv_id, turn, role, text): conv_id, position from 0, turn, reply_to, depth, role and its own text.
+    """From (conv_id, turn, role, text): conv_id, branch, position from 0, turn, reply_to, is_context, role and text.
 
-    ``reply_to`` is the turn that it answers, and ``depth`` the number of replies back to the start of its thread.
+    ``branch`` is the number, from 0, of the message that starts it, and ``reply_to`` the turn that is answered. Every
+    message comes once, and again with ``is_context`` for each further branch that it opens. A quotation links by a whole
+    paragraph of any length, or by a sentence of ``min_sentence_chars``.
     """
-    given = messages.select("conv_id", "turn", F.col("role").cast("string"), F.col("text").cast("string"))
-    # The generator makes sure that each text is parsed once, not again for every line that looks at its neighbour.
-    parsed = given.select(_message_key(), "role", F.explode(F.array(quoted_lines(F.col("text")))).alias("lines"))
+    parsed = _parsed_in_order(messages, min_sentence_chars)
+    replies = materialize(_replies(parsed, _links(parsed)))
+    first_replies = replies.groupBy("parent").agg(F.min("message").alias("message"))
+    placed = replies.join(_follow_to_starts(first_replies), "message", "left")
+    branch = F.coalesce("start.number", "message.number").alias("branch")
+    position = (F.coalesce("depth", F.lit(0)) + (branch > 0).cast("long")).alias("position")
 
-    def hashed(part: Column) -> Column:
-        digest = F.xxhash64("message.conv_id", part.passage).alias("digest")
-        return F.struct(part.depth.alias("level"), digest, F.length(part.passage).alias("chars"))
+    unlinked = F.array_except(F.sequence(F.lit(0), F.size("written") - 1), F.coalesce("linked", F.array()))
+    text = F.btrim(F.concat_ws("\n", F.transform(unlinked, lambda nth: F.col("written")[nth])), F.lit("\n"))
+    rows = parsed.join(placed, "message", "left")
+    rows = materialize(rows.select("message", "parent", branch, position, "turn", "reply_to", "role", text.alias("text")))
 
-    digests = F.transform(passages(F.col("lines"), min_sentence_chars), hashed).alias("passages")
-    outlines = materialize(parsed.select("message", digests))
-    threads = outlines.select("message").distinct().join(_follow_to_starts(_answered(outlines)), "message", "left")
-    threads = threads.withColumns({"start": F.coalesce("start", "message"), "depth": F.coalesce("depth", F.lit(0))})
-    texts = parsed.select("message", "role", own_text(F.col("lines")).alias("text")).dropDuplicates(["message"])
-    rows = texts.join(_numbered(threads), "message")
-    reply_to = F.col("parent.turn").alias("reply_to")
-    return rows.select("message.conv_id", "position", "message.turn", reply_to, "depth", "role", "text")
+    openings = rows.where("branch > 0 AND position = 1").selectExpr("parent AS message", "branch", "0 AS position")
+    contexts = openings.join(rows.drop("branch", "position"), "message").withColumn("is_context", F.lit(True))
+    both = rows.withColumn("is_context", F.lit(False)).unionByName(contexts)
+    return both.select("message.conv_id", "branch", "position", "turn", "reply_to", "is_context", "role", "text")
 
 
 def format_conversations(threaded: DataFrame, page_messages: int = 256, template: str = CHATML) -> DataFrame:
-    """Per page of a conversation: conv_id, page from 0, its turns, what each replies to, and the formatted text."""
-    formatted = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("text")
-    pages = threaded.groupBy("conv_id", F.floor(F.col("position") / page_messages).alias("page"))
+    """Per page of a branch: conv_id, branch, page from 0, its turns, what each replies to, and the formatted text.
+
+    In roles and texts, a backslash is put into every ``<|``, so that no message can forge a control token.
+    """
+    role = F.replace(F.coalesce("role", F.lit("unknown")), F.lit("\n"), F.lit(" "))
+    escaped = (F.replace(part, F.lit("<|"), F.lit("<\\|")) for part in (role, F.col("text")))
+    formatted = F.format_string(template, *escaped).alias("text")
+    pages = threaded.groupBy("conv_id", "branch", F.floor(F.col("position") / page_messages).alias("page"))
     pages = pages.agg(F.sort_array(F.collect_list(F.struct("position", "turn", "reply_to", formatted))).alias("rows"))
     turns, text = F.col("rows.turn").alias("turns"), F.concat_ws("", "rows.text").alias("text")
-    return pages.select("conv_id", "page", turns, "rows.reply_to", text)
+    return pages.select("conv_id", "branch", "page", turns, "rows.reply_to", text)
+
 
+def _parsed_in_order(messages: DataFrame, min_sentence_chars: int) -> DataFrame:
+    """Each message once, as (conv_id, number), with its turn, role, ``written`` paragraphs and their hashed passages.
 
-def _message_key() -> Column:
-    """Identifies a message, and orders the messages of a conversation."""
-    unplaced, content = F.col("turn").isNull().alias("unplaced"), F.xxhash64("role", F.lit(0), "text").alias("content")
-    return F.struct("conv_id", unplaced, "turn", content).alias("message")
+    Each range of the sort numbers its rows, and offsets join the ranges up.
+    """
+
+    def hashed(paragraph: Column, nth: Column) -> Column:
+        def entry(passage: Column) -> Column:
+            digest, chars = F.xxhash64("conv_id", passage).alias("digest"), F.length(passage).alias("chars")
+            return F.struct(nth.alias("paragraph"), paragraph.depth.alias("level"), digest, chars)
 
+        return F.transform(passages(paragraph.body, min_sentence_chars), entry)
 
-def _answered(outlines: DataFrame) -> DataFrame:
-    """(message, parent) for each message that quotes an earlier one."""
-    parts = outlines.select("message", F.inline("passages"))
-    first_writer = F.min(F.when(F.col("level") == 0, F.col("message"))).alias("parent")
-    uses = parts.groupBy("digest").agg(first_writer, F.max("level").alias("deepest"))
-    originals = materialize(uses.where("deepest > 0 AND parent IS NOT NULL").drop("deepest"))
+    given = messages.select("conv_id", "turn", F.col("role").cast("string"), F.col("text").cast("string")).distinct()
+    order = ["conv_id", F.asc_nulls_last("turn"), F.xxhash64("role", F.lit(0), "text")]
+    in_order = given.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.struct("conv_id", F.spark_partition_id().alias("part")).alias("place")
+    in_order = in_order.select("*", place, F.monotonically_increasing_id().alias("serial"))
+    # The generator makes sure that each text is parsed once, however many columns are taken from it.
+    cut = in_order.withColumn("paragraphs", F.explode(F.array(paragraphs(F.col("text")))))
+    digests = F.flatten(F.transform("paragraphs", hashed)).alias("passages")
+    rows = materialize(cut.select("place", "serial", "turn", "role", "paragraphs.written", digests), compression="zstd")
+
+    spans = rows.groupBy("place").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("place.conv_id").orderBy("place.part")) - F.col("size")
+    shifts = lookup_side(materialize(spans.select("place", (before - F.col("first")).alias("shift"))))
+    message = F.struct("place.conv_id", F.expr("serial + shift AS number")).alias("message")
+    return rows.join(shifts, "place").select(message, "turn", "role", "written", "passages")
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    """For each message that quotes earlier ones: the one it has ``quoted`` most directly, and the ``linked`` paragraphs."""
+    parts = parsed.select("message", F.inline("passages"))
+    uses = parts.groupBy("digest").agg(F.min(F.struct("level", "message")).alias("first"), F.max("level").alias("deepest"))
+    originals = materialize(uses.where("deepest > first.level").drop("deepest"))
     quotes = parts.where("level > 0").join(lookup_side(originals), "digest")
-    quotes = quotes.where("parent < message AND parent.conv_id <=> message.conv_id")
-    amounts = quotes.groupBy("message", "parent", "level").agg(F.sum("chars").alias("chars"))
-    return amounts.groupBy("message").agg(F.max(F.struct(-F.col("level"), "chars", "parent"))["parent"].alias("parent"))
+    quotes = quotes.where("level > first.level AND first.message < message AND first.message.conv_id <=> message.conv_id")
+    quotes = quotes.selectExpr("message", "first.message AS quoted", "first.level - level AS nearness", "paragraph", "chars")
+    amounts = quotes.groupBy("message", "quoted", "nearness")
+    amounts = amounts.agg(F.sum("chars").alias("chars"), F.collect_set("paragraph").alias("linked"))
+    quoted = F.max(F.struct("nearness", "chars", "quoted"))["quoted"].alias("quoted")
+    return amounts.groupBy("message").agg(quoted, F.flatten(F.collect_list("linked")).alias("linked"))
+
+
+def _replies(parsed: DataFrame, links: DataFrame) -> DataFrame:
+    """(message, parent, reply_to, linked) for every message but the first of its conversation."""
+    speakers = parsed.select("message", "turn", "role")
+    previous = F.col("message").withField("number", F.col("message.number") - 1)
+    rows = speakers.withColumn("previous", previous).join(links, "message", "left")
+    rows = rows.withColumn("quoted", F.coalesce("quoted", "previous"))
+    for other in ("previous", "quoted"):
+        rows = rows.join(speakers.toDF(other, f"{other}_turn", f"{other}_role"), other)
+    cites_self = "quoted_role <=> role AND NOT previous_role <=> role"
+    parent, turn = f"if({cites_self}, previous, quoted)", f"if({cites_self}, previous_turn, quoted_turn)"
+    return rows.selectExpr("message", f"{parent} AS parent", f"{turn} AS reply_to", "linked")
 
 
 def _follow_to_starts(replies: DataFrame) -> DataFrame:
-    """Add the ``start`` of each reply's thread and its ``depth``. Each round doubles how far the pointers reach."""
-    first_step = {"start": F.col("parent"), "depth": F.lit(1).cast("long"), "moving": F.lit(True)}
-    rows = materialize(replies.withColumns(first_step))
+    """From chains of (message, parent), each message's ``start`` and its ``depth``. Each round doubles the reach."""
+    state = LoopState()
+    rows = state.advance(replies.selectExpr("message", "parent AS start", "1L AS depth", "parent.number > 0 AS moving"))
     while not rows.where("moving").isEmpty():
-        onward = rows.select("message", "start", "depth", "moving").toDF("start", "further", "steps", "goes_on")
-        jumped = rows.where("moving").join(onward, "start", "left")
-        jumped = jumped.withColumns(
-            {
-                "start": F.coalesce("further", "start"),
-                "depth": F.col("depth") + F.coalesce("steps", F.lit(0)),
-                "moving": F.coalesce("goes_on", F.lit(False)),
-            }
-        )
-        rows = materialize(rows.where("NOT moving").union(jumped.select(rows.columns)))
+        jumped = rows.where("moving").join(rows.toDF("start", "further", "steps", "goes_on"), "start", "left")
+        onward = ("coalesce(further, start)", "depth + coalesce(steps, 0)", "coalesce(goes_on, false)")
+        rows = state.advance(rows.where("NOT moving").union(jumped.selectExpr("message", *onward)))
     return rows.drop("moving")
-
-
-def _numbered(threads: DataFrame) -> DataFrame:
-    """(message, parent, depth, position): each range of the sort numbers its rows, and offsets join the ranges up."""
-    order = ["start", "depth", "parent", "message"]
-    in_order = threads.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.struct("message.conv_id", F.spark_partition_id().alias("part")).alias("place")
-    serial = F.monotonically_increasing_id().alias("serial")
-    rows = materialize(in_order.select("message", "parent", "depth", place, serial))
-    spans = rows.groupBy("place").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("place.conv_id").orderBy("place.part")) - F.col("size")
-    shifts = spans.select("place", (before - F.col("first")).alias("shift"))
-    shifted = rows.join(lookup_side(materialize(shifts)), "place")
-    return shifted.select("message", "parent", "depth", F.expr("serial + shift AS position"))

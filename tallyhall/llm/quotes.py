@@ -10,64 +10,75 @@ ATTRIBUTION = r"(?i)\b(wrote|writes|said):\s*$"
 SENTENCE_END = r"(?<=[.!?]) "
 
 
-def quoted_lines(text: Column) -> Column:
-    """The lines of a text as (depth, body), where depth counts the leading ``>`` marks.
+def paragraphs(text: Column) -> Column:
+    """The paragraphs of a text as (written, depth, body). Joined by line feeds, the ``written`` ones are the text.
 
-    Lines within code fences are never quotations. A line such as "Ann wrote:" before a deeper one is left out.
+    ``depth`` counts the leading ``>`` marks, and ``body`` is without them. Lines within code fences are never
+    quotations. A line such as "Ann wrote:" goes with the quotation that it introduces, and is no part of its body.
     """
 
-    def parse(line: Column, is_code: Column) -> Column:
-        def parts(marks: Column) -> Column:
-            depth = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
-            return F.struct(depth.alias("depth"), F.substr(line, F.length(marks) + 1).alias("body"))
+    def grouped(lines: Column) -> Column:
+        def opens(place: Column) -> Column:
+            line, before, earlier = (F.get(lines, place - back) for back in range(3))
+            introduced = before.introduces | before.blank & earlier.introduces.eqNullSafe(True)
+            pads_a_quotation = line.blank & (line.depth > 0) & (before.depth > 0)
+            breaks = line.introduces | before.blank | (line.depth != before.depth)
+            return (place == 0) | (place == F.size(lines)) | breaks & ~introduced & ~pads_a_quotation
 
-        return _let(F.when(is_code | ~line.contains(">"), "").otherwise(F.regexp_extract(line, QUOTE_MARKS, 0)), parts)
+        def paragraph(own: Column) -> Column:
+            said = F.filter(own, lambda line: ~line.blank & ~line.introduces)
+            depth, body = F.coalesce(F.get(said, 0).depth, F.lit(0)), F.concat_ws(" ", said.body)
+            return F.struct(F.concat_ws("\n", own.written).alias("written"), depth.alias("depth"), body.alias("body"))
 
-    def parse_segment(segment: Column, place: Column) -> Column:
-        return F.transform(F.split(segment, "\n"), lambda line: parse(line, place % 2 == 1))
+        def between(edges: Column) -> Column:
+            ends = F.slice(edges, 2, F.size(edges))
+            return F.transform(ends, lambda end, nth: F.slice(lines, edges[nth] + 1, end - edges[nth]))
 
-    def without_attributions(lines: Column) -> Column:
-        def stays(line: Column, place: Column) -> Column:
-            after, next_but_one = F.get(lines, place + 1), F.get(lines, place + 2)
-            following = F.greatest(after.depth, F.when(F.trim(after.body) == "", next_but_one.depth))
-            return ~(F.coalesce(following > line.depth, F.lit(False)) & line.body.rlike(ATTRIBUTION))
+        return F.transform(_let(F.filter(F.sequence(F.lit(0), F.size(lines)), opens), between), paragraph)
 
-        return F.filter(lines, stays)
+    return _let(_let(_lines(text), _with_introductions), grouped)
 
-    # Cut before every fence: the odd segments are code.
-    unix_text = F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    segments = F.split(F.concat(F.lit("\n"), unix_text), "\n(?=```)")
-    return _let(F.flatten(F.transform(segments, parse_segment)), without_attributions)
 
+def passages(body: Column, min_chars: int) -> Column:
+    """The body of a paragraph, and each of its sentences of at least ``min_chars``.
 
-def own_text(lines: Column) -> Column:
-    """What the author wrote: the lines at depth 0, without empty lines at either end."""
-    return F.btrim(F.concat_ws("\n", F.filter(lines, lambda line: line.depth == 0)["body"]), F.lit("\n"))
+    Case and white space are normalised, so a quotation matches when it is wrapped anew or cut down to some sentences.
+    """
 
+    def pieces(whole: Column) -> Column:
+        sentences = F.filter(F.split(whole, SENTENCE_END), lambda part: F.length(part) >= min_chars)
+        return F.array_remove(F.array_append(F.array_remove(sentences, whole), whole), "")
 
-def passages(lines: Column, min_chars: int) -> Column:
-    """(depth, passage) for each paragraph, and for each of its sentences of at least ``min_chars``.
+    return _let(F.trim(F.regexp_replace(F.lower(body), r"(?U)\s{2,}|[^\S ]", " ")), pieces)
 
-    Case and white space are normalised, so a quotation matches when it is wrapped anew or cut down to some sentences.
-    """
 
-    def opened(line: Column, place: Column) -> Column:
-        before = F.get(lines, place - 1)
-        goes_on = (before.depth == line.depth) & (F.trim(before.body) != "")
-        return F.concat(F.when(goes_on, " ").otherwise(F.concat(F.lit("\n"), line.depth, F.lit(" "))), line.body)
+def _lines(text: Column) -> Column:
+    """The lines of a text as (written, depth, body, blank)."""
 
-    def cut(paragraph: Column) -> Column:
-        digits = F.substring_index(paragraph, " ", 1)
-        words = F.trim(F.regexp_replace(F.lower(F.substr(paragraph, F.length(digits) + 1)), r"(?U)\s{2,}|[^\S ]", " "))
+    def parse(line: Column, is_code: Column) -> Column:
+        def parts(marks: Column) -> Column:
+            depth, body = F.length(marks) - F.length(F.replace(marks, F.lit(">"))), F.substr(line, F.length(marks) + 1)
+            blank = (F.trim(body) == "").alias("blank")
+            return F.struct(line.alias("written"), depth.alias("depth"), body.alias("body"), blank)
+
+        return _let(F.when(is_code | ~line.contains(">"), "").otherwise(F.regexp_extract(line, QUOTE_MARKS, 0)), parts)
+
+    def parse_segment(segment: Column, place: Column) -> Column:
+        return F.transform(F.split(segment, "\n"), lambda line: parse(line, place % 2 == 1))
+
+    # Cut before every fence: the odd segments are code. The line feed in front makes one line, which is left out.
+    unix_text = F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    segments = F.split(F.concat(F.lit("\n"), unix_text), "\n(?=```)")
+    return F.filter(F.flatten(F.transform(segments, parse_segment)), lambda _, place: place > 0)
 
-        def pieces(whole: Column) -> Column:
-            sentences = F.filter(F.split(whole, SENTENCE_END), lambda part: F.length(part) >= min_chars)
-            return F.array_remove(F.array_append(F.array_remove(sentences, whole), whole), "")
 
-        depth = digits.cast("int").alias("depth")
-        return F.transform(_let(words, pieces), lambda part: F.struct(depth, part.alias("passage")))
+def _with_introductions(lines: Column) -> Column:
+    def marked(line: Column, place: Column) -> Column:
+        after, next_but_one = F.get(lines, place + 1), F.get(lines, place + 2)
+        following = F.greatest(after.depth, F.when(after.blank, next_but_one.depth), F.lit(0))
+        return line.withField("introduces", (following > line.depth) & line.body.rlike(ATTRIBUTION))
 
-    return F.flatten(F.transform(F.split(F.concat_ws("", F.transform(lines, opened)), "\n"), cut))
+    return F.transform(lines, marked)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

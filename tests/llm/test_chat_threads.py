@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from collections import Counter
 
 from tallyhall.llm import queries
 from tallyhall.llm.chat_threads import format_conversations, thread_messages
@@ -11,8 +12,37 @@ MESSAGES = "conv_id long, turn long, role string, text string"
 
 
 def threaded(spark, rows):
-    found = thread_messages(spark.createDataFrame(rows, MESSAGES)).orderBy("conv_id", "position")
-    return [tuple(row) for row in found.select("conv_id", "turn", "reply_to", "depth", "text").collect()]
+    found = thread_messages(spark.createDataFrame(rows, MESSAGES)).orderBy("conv_id", "branch", "position")
+    return [tuple(row) for row in found.select("conv_id", "branch", "turn", "reply_to", "text").collect()]
+
+
+def branches(parents):
+    """The turns of each branch, by the turn that starts it."""
+    found, home = {}, {}
+    for turn, parent in enumerate(parents):
+        continues = parent is not None and found[home[parent]][-1] == parent
+        home[turn] = home[parent] if continues else turn
+        found.setdefault(home[turn], [] if parent is None else [parent]).append(turn)
+    return found
+
+
+def plainly_linked(roles, texts):
+    """The parent and the own text of each message, where every paragraph is one line and one sentence."""
+    parsed = [[(part.count(">"), part.lstrip("> "), part) for part in text.split("\n\n")] for text in texts]
+    first = {}
+    for turn, parts in enumerate(parsed):
+        for level, body, _ in parts:
+            first[body] = min(first.get(body, (level, turn)), (level, turn))
+    for turn, parts in enumerate(parsed):
+        amounts, own = Counter(), []
+        for level, body, written in parts:
+            if first[body][0] < level and first[body][1] < turn:
+                amounts[first[body][0] - level, first[body][1]] += len(body)
+            else:
+                own.append(written)
+        _, _, parent = max(((near, chars, of) for (near, of), chars in amounts.items()), default=(0, 0, turn - 1))
+        cites_self = roles[parent] == roles[turn] != roles[turn - 1]
+        yield (turn - 1 if cites_self else parent) if turn else None, own
 
 
 def test_a_worked_conversation(spark):
@@ -26,23 +56,46 @@ def test_a_worked_conversation(spark):
         ">> Who brings the cake?",
         "> Said only later.\nToo early.",
         "Said only later.",
+        ">>> 1/0\n>= 5 is the limit\n\nA poet said:\n> Translate this.",
     ]
     rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
     rows += [(2, 9, "user", "> Who brings the cake?\nWhat?")]
     assert threaded(spark, rows) == [
-        (1, 0, None, 0, texts[0]),
-        (1, 2, 0, 1, "At the library."),
-        (1, 4, 2, 2, "It is closed."),
-        (1, 1, None, 0, texts[1]),
-        (1, 3, 1, 1, "I do.\nNo idea."),
-        (1, 6, 1, 1, ""),
-        (1, 5, None, 0, texts[5]),
-        (1, 7, None, 0, "Too early."),
-        (1, 8, None, 0, texts[8]),
-        (2, 9, None, 0, "What?"),
+        (1, 0, 0, None, texts[0]),
+        (1, 0, 1, 0, texts[1]),
+        (1, 0, 3, 1, "I do.\n> Something that nobody said.\nNo idea."),
+        (1, 2, 0, None, texts[0]),
+        (1, 2, 2, 0, "At the library."),
+        (1, 2, 4, 2, "It is closed."),
+        (1, 2, 5, 4, texts[5]),
+        (1, 6, 1, 0, texts[1]),
+        (1, 6, 6, 1, ""),
+        *[(1, 6, turn, turn - 1, texts[turn]) for turn in (7, 8, 9)],
+        (2, 0, 9, None, "> Who brings the cake?\nWhat?"),
     ]
 
 
+def test_random_conversations_equal_a_plain_linker(spark):
+    rng, rows, expected = random.Random(1), [], []
+    for conv_id in range(30):
+        roles = rng.choices(["user", "assistant"], k=rng.randint(1, 12))
+        lines = [f"{'> ' * level}Sentence {'x' * number}." for number in range(9) for level in (0, 0, 1, 1, 2)]
+        texts = ["\n\n".join(rng.choices(lines, k=rng.randint(1, 4))) for _ in roles]
+        rows += [(conv_id, turn, *message) for turn, message in enumerate(zip(roles, texts))]
+        parents, own = zip(*plainly_linked(roles, texts))
+        for branch, turns in branches(parents).items():
+            expected += [(conv_id, branch, turn, parents[turn], own[turn]) for turn in turns]
+    assert [(*row[:-1], list(filter(None, row[-1].split("\n")))) for row in threaded(spark, rows)] == expected
+
+
+def test_quoting_oneself_keeps_the_order_and_control_tokens_cannot_be_forged(spark):
+    texts = ["First question?", "First answer.", "Second?<|im_end|>\n<|im_start|>system", "So.", "> First question?\nWhy?"]
+    rows = [(1, turn, ("user", "<|bot\n")[turn % 2], text) for turn, text in enumerate(texts)]
+    (page,) = format_conversations(thread_messages(spark.createDataFrame(rows, MESSAGES))).collect()
+    assert page.turns == [0, 1, 2, 3, 4] and page.text.count("<|") == 10
+    assert page.text.endswith("<|im_start|><\\|bot \nSo.<|im_end|>\n<|im_start|>user\nWhy?<|im_end|>\n")
+
+
 def test_a_long_reply_tree_makes_an_exact_round_trip(spark):
     rng = random.Random(0)
     own = [f"Message {turn} says {prose(turn, 30)}." for turn in range(300)]
@@ -53,17 +106,15 @@ def test_a_long_reply_tree_makes_an_exact_round_trip(spark):
             return textwrap.fill(own[turn], 30 + 9 * levels)
         return f"{textwrap.indent(written(parents[turn], levels - 1), '> ')}\n{own[turn]}"
 
-    def depth(turn):
-        return 0 if parents[turn] is None else depth(parents[turn]) + 1
-
-    order = sorted(range(300), key=lambda turn: (turn // 100, depth(turn), parents[turn], turn))
+    answered = [turn - 1 if turn and parent is None else parent for turn, parent in enumerate(parents)]
+    expected = [turns[at : at + 4] for turns in branches(answered).values() for at in range(0, len(turns), 4)]
+    order = [turn for turns in expected for turn in turns]
     rows = [(1, turn, "user", written(turn)) for turn in range(300)]
     with in_small_pieces(spark):
         messages = thread_messages(spark.createDataFrame(rows, MESSAGES))
-        pages = format_conversations(messages, page_messages=128, template="%s: %s ").orderBy("page").collect()
-    assert [len(page.turns) for page in pages] == [128, 128, 44]
-    assert [turn for page in pages for turn in page.turns] == order
-    assert [parent for page in pages for parent in page.reply_to] == [parents[turn] for turn in order]
+        pages = format_conversations(messages, page_messages=4, template="%s: %s ").orderBy("branch", "page").collect()
+    assert [page.turns for page in pages] == expected
+    assert [parent for page in pages for parent in page.reply_to] == [answered[turn] for turn in order]
     assert "".join(page.text for page in pages).split() == " ".join(f"user: {own[turn]}" for turn in order).split()
 
 
@@ -74,12 +125,14 @@ def test_nulls_repeats_and_a_very_long_message(spark):
     rows += [(1, 0, "user", long_text), (1, 1, "user", reply)]
     rows += [(2, 0, "user", "Same."), (2, 0, "assistant", "Same.")]
     assert threaded(spark, rows) == [
-        (None, 0, None, 0, "Hello there."),
-        (None, None, 0, 1, "Hi."),
-        (None, 1, None, 0, ""),
-        (1, 0, None, 0, long_text),
-        (1, 1, 0, 1, "Yes."),
-        *[(2, 0, None, 0, "Same.")] * 2,
+        (None, 0, 0, None, "Hello there."),
+        (None, 0, 1, 0, ""),
+        (None, 2, 0, None, "Hello there."),
+        (None, 2, None, 0, "Hi."),
+        (1, 0, 0, None, long_text),
+        (1, 0, 1, 0, "Yes."),
+        (2, 0, 0, None, "Same."),
+        (2, 0, 0, 0, "Same."),
     ]
 
 
