@@ -17,7 +17,7 @@ from tallyhall.llm.quality import fit_quality_model, score_quality
 from tallyhall.llm.secret_scan import PATTERNS, find_secrets
 from tallyhall.llm.signatures import Similarity
 from tallyhall.llm.toxicity import score_toxicity
-from tallyhall.llm.url_filter import ALLOW, BLOCK, UrlPolicy, judge_urls, junk_outcomes
+from tallyhall.llm.url_filter import ALLOW, BLOCK, judge_urls, quality_outcomes, rule_table
 
 URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
@@ -40,7 +40,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation in reply order and without quotations, as pages of ChatML."""
+    """Every branch of every conversation in reply order, without the quotations that link it, as pages of ChatML."""
     return format_conversations(thread_messages(read_table(spark, data_dir, "conversations")))
 
 
@@ -93,9 +93,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page: allow or block, by the standing rules or else by how much junk its host serves."""
+    """Per page: allow or block, by the standing rules or else by how many of its host's pages are of low quality."""
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, junk_outcomes(pages), UrlPolicy(URL_RULES))
+    model = fit_quality_model(read_table(spark, data_dir, "documents"), read_labels(spark, data_dir, "quality"))
+    return judge_urls(pages, quality_outcomes(pages, model), rule_table(spark, URL_RULES))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

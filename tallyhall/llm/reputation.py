@@ -6,8 +6,6 @@ the method of moments. A host with few labelled pages thus borrows from its sibl
 and one with none inherits from above. Pages are counted per host before anything else, so a huge host costs no more.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,11 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhall.llm.arrays import sigmoid
 from tallyhall.llm.frames import map_batches
+from tallyhall.llm.hosts import with_lineage
 from tallyhall.scratch import materialize
 
-# Common public suffixes of two labels. For a real crawl, pass those of the Public Suffix List.
-COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
-IP_ADDRESS = r"^([0-9.]+|\[.*\])$"
 # The correlation between pages of one child is held within these bounds: priors are worth 1 to 999 pages.
 MIN_CORRELATION, MAX_CORRELATION = 0.001, 0.5
 # Domains under one suffix have unrelated owners, so a suffix is never worth more than two of their own pages.
@@ -29,16 +25,14 @@ DEFAULT_CORRELATION = 0.05
 REPUTATION = "site string, domain string, suffix string, labelled long, bad_rate double, bad_rate_at_least double"
 
 
-def host_reputation(
-    pages: DataFrame, confidence: float = 0.95, compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES
-) -> DataFrame:
+def host_reputation(pages: DataFrame, confidence: float = 0.95, suffix_list: DataFrame | None = None) -> DataFrame:
     """Per site of ``pages`` (site, bad): domain, suffix, labelled, bad_rate and bad_rate_at_least.
 
     ``bad`` is true, false, or null for an unlabelled page. ``bad_rate`` is the posterior mean, and the true rate is
-    above ``bad_rate_at_least`` with probability ``confidence``.
+    above ``bad_rate_at_least`` with probability ``confidence``. For ``suffix_list``, see ``with_lineage``.
     """
     counts = pages.groupBy("site").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
-    sites = materialize(counts.withColumns(_lineage(F.col("site"), compound_suffixes)))
+    sites = materialize(with_lineage(materialize(counts), suffix_list))
     site_spread, domains = _pool(sites, ["suffix", "domain"])
     domain_spread, suffixes = _pool(domains, ["suffix"], MIN_DOMAIN_CORRELATION)
     suffix_spread, overall = _pool(suffixes, [])
@@ -76,22 +70,6 @@ def beta_quantile(a: np.ndarray, b: np.ndarray, share: float) -> np.ndarray:
     return sigmoid(edges[:, 1:][cell] - np.diff(edges)[cell] * beyond[cell] / masses[cell])
 
 
-def _lineage(site: Column, compound_suffixes: Sequence[str]) -> dict[str, Column]:
-    """The suffix and registered domain of a site. An address is its own domain, under a suffix for all addresses."""
-    labels = F.lit(1)
-    for depth in sorted({suffix.count(".") + 1 for suffix in compound_suffixes}):
-        labels = F.when(F.substring_index(site, ".", -depth).isin(list(compound_suffixes)), depth).otherwise(labels)
-
-    def ending(count: Column) -> Column:
-        return F.call_function("substring_index", site, F.lit("."), -count)
-
-    is_address = site.rlike(IP_ADDRESS)
-    return {
-        "suffix": F.when(is_address, "[address]").otherwise(ending(labels)),
-        "domain": F.when(is_address, site).otherwise(ending(labels + 1)),
-    }
-
-
 def _pool(children: DataFrame, parent: list[str], floor: float = MIN_CORRELATION) -> tuple[float, DataFrame]:
     """The correlation of outcomes within a child, and per parent the counts (n, bad) that its children are worth."""
     n, bad = F.col("n").cast("double"), F.col("bad").cast("double")

@@ -1,51 +1,63 @@
-"""Allow or block pages by their URL: by explicit rules first, and otherwise by the reputation of their host.
+"""Allow or block pages by their URL: by a table of rules first, and otherwise by the reputation of their host.
 
 Odd input: a URL that is null or has no ``://`` has an empty host and path, and all such pages share one reputation.
-Every row is judged, whatever its id. Of two rules of equal length, a block wins. Outcomes with a null id or value are
-ignored, and a page with several is bad if any says so. Without outcomes, only rules block. An empty table gives an
-empty result.
+Very long URLs and pages are read whole. Every row is judged, whatever its id. Of two rules of equal length, a block
+wins. Outcomes with a null id or value are ignored, and a page with several is bad if any says so. Without outcomes, only
+rules block. Other columns are never read. An empty table gives an empty result.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm.frames import lookup_side
-from tallyhall.llm.reputation import COMPOUND_SUFFIXES, host_reputation
+from tallyhall.llm.frames import lookup_side, with_text_measure
+from tallyhall.llm.hosts import endings, label_count
+from tallyhall.llm.quality import QualityModel
+from tallyhall.llm.reputation import host_reputation
 from tallyhall.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
-# Scripts, styles, comments, tags and entities. One that is never closed reaches to the end, which keeps this linear.
-MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)[^>]*>?|<!--.*?(?:-->|\z)|<[a-z/!][^>]*>?|&#?\w{1,8};"
-MIN_PLAIN_WORD_SHARE = 0.6
-MIN_DISTINCT_PAIR_SHARE = 0.4
+# What HTML becomes, in this order: hidden parts and page furniture, white space, the tags of blocks, all other tags, and
+# the spaces around line breaks. A part that is never closed reaches to the end, which keeps this linear.
+MARKUP = (
+    (r"(?is)<(script|style|head|nav|aside|footer)\b.*?(?:</\1|\z)[^>]*>?|<!--.*?(?:-->|\z)", ""),
+    (r"\s{2,}|[^\S ]|&#?\w{1,8};", " "),
+    (r"(?i)</?(?:p|div|br|li|tr|h[1-6]|article|section|blockquote|pre)\b[^>]*>?", "\n"),
+    (r"(?i)<[a-z/!][^>]*>?", ""),
+    (r" ?\n[ \n]*", "\n"),
+)
 
 
 @dataclass(frozen=True)
 class UrlPolicy:
-    """``rules`` maps a host with the start of a path, such as ``example.org/es/``, to "allow" or "block".
+    """Where no rule fits, a page is blocked if, with ``confidence``, over ``max_bad_rate`` of its host's pages are bad.
 
-    A rule fits its host and all subdomains, and the longest that fits decides. Where none does, a page is blocked if,
-    with probability ``confidence``, more than ``max_bad_rate`` of its host's pages are bad.
+    ``suffix_list``, from ``read_suffix_list``, tells which hosts have one owner and so share their reputation.
     """
 
-    rules: Mapping[str, str] = field(default_factory=dict)
     max_bad_rate: float = 0.3
     confidence: float = 0.95
-    compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    suffix_list: DataFrame | None = None
 
-    def __post_init__(self) -> None:
-        if not set(self.rules.values()) <= {ALLOW, BLOCK}:
-            raise ValueError(f"a rule must say {ALLOW!r} or {BLOCK!r}")
 
+def rule_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
+    """A few rules with their verdicts, as the table that ``judge_urls`` takes."""
+    columns = (pa.array(values, pa.string()) for values in (rules.keys(), rules.values()))
+    return spark.createDataFrame(pa.table(list(columns), ["rule", "verdict"]))
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy = UrlPolicy()) -> DataFrame:
+
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: DataFrame, policy: UrlPolicy = UrlPolicy()) -> DataFrame:
     """Per row of ``pages`` (page_id, url): page_id, host, path, rule, verdict, bad_rate and bad_rate_at_least.
 
-    ``outcomes`` (page_id, bad) labels some of the pages.
+    ``outcomes`` (page_id, bad) labels some of the pages. ``rules`` (rule, verdict) may be of any size. A rule is a host
+    with the start of a path, such as ``example.org/es/``. It fits that host and all subdomains, and the longest decides.
+
+    Raises:
+        ValueError: If a rule's verdict is neither "allow" nor "block".
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
@@ -53,39 +65,54 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy = UrlPol
     # A user name, port or final dot does not make another site.
     site = F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", "")
     parsed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("site", site)
+    rulings = _rulings(parsed, rules)
 
     known = outcomes.groupBy("page_id").agg(F.bool_or(F.col("bad").cast("boolean")).alias("bad"))
     labelled = parsed.join(lookup_side(materialize(known)), "page_id", "left")
-    reputation = host_reputation(labelled, policy.confidence, policy.compound_suffixes)
+    reputation = host_reputation(labelled, policy.confidence, policy.suffix_list)
     rated = parsed.join(lookup_side(materialize(reputation.select("site", "bad_rate", "bad_rate_at_least"))), "site")
-    rated = rated.withColumn("rule", _longest_rule(policy.rules))
-    blocking = [rule for rule, verdict in policy.rules.items() if verdict == BLOCK]
-    by_reputation = F.col("bad_rate_at_least") > policy.max_bad_rate
-    blocked = F.when(F.col("rule").isNull(), by_reputation).otherwise(F.col("rule").isin(blocking))
-    verdict = F.when(blocked, BLOCK).otherwise(ALLOW).alias("verdict")
+    rated = rated.withColumn("address", _address()).join(lookup_side(rulings), "address", "left")
+    by_reputation = F.when(F.col("bad_rate_at_least") > policy.max_bad_rate, BLOCK).otherwise(ALLOW)
+    verdict = F.coalesce("verdict", by_reputation).alias("verdict")
     return rated.select("page_id", "host", "path", "rule", verdict, "bad_rate", "bad_rate_at_least")
 
 
-def junk_outcomes(pages: DataFrame) -> DataFrame:
-    """Outcomes (page_id, bad) for a crawl that nobody has labelled, from the visible text of ``html``.
+def quality_outcomes(pages: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
+    """Outcomes (page_id, bad) from a quality model's score for the text of ``html``. A page without any gets none."""
+    texts = pages.select("page_id", visible_text(F.col("html").cast("string")).alias("text"))
+    scored = with_text_measure(texts, "score", "double", lambda some: model.judge(some)[0])
+    return scored.select("page_id", F.when(F.col("text") != "", F.col("score") < min_score).alias("bad"))
+
+
+def visible_text(html: Column) -> Column:
+    """The content of a page, with one line for each block."""
+    for pattern, replacement in MARKUP:
+        html = F.regexp_replace(html, pattern, replacement)
+    return F.btrim(html, F.lit(" \n"))
+
+
+def _address() -> Column:
+    """Host and path in a key of fixed size."""
+    return F.unhex(F.sha2(F.concat("host", "path"), 256))
+
+
+def _rulings(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """(address, rule, verdict) where a rule fits.
 
-    A page is bad if too few of its words are plain ones, as in menus, shouting and strings of symbols, or if it keeps
-    repeating itself. A page without visible text stays unlabelled.
+    An address is looked up once for each length of path that an ending of its host has rules of. So it never meets the
+    rules that do not fit, however many its host has.
     """
-    visible = F.regexp_replace(F.col("html").cast("string"), MARKUP, " ")
-    split = pages.select("page_id", F.explode(F.array(visible)).alias("visible"))
-    split = split.withColumn("words", F.explode(F.array(F.array_remove(F.split("visible", r"\s+"), ""))))
-    count = F.size("words")
-    plain = F.regexp_count("visible", F.lit(r"[\p{Ll}\p{Lo}][.,;:!?)\"']?(?!\S)"))
-    pairs = F.transform("words", lambda word, place: F.xxhash64(word, F.get("words", place + 1)))
-    bad = (plain < MIN_PLAIN_WORD_SHARE * count) | (F.size(F.array_distinct(pairs)) < MIN_DISTINCT_PAIR_SHARE * count)
-    return split.select("page_id", F.when(count > 0, bad).alias("bad"))
-
-
-def _longest_rule(rules: Mapping[str, str]) -> Column:
-    def fits(rule: str) -> Column:
-        host, slash, path = rule.partition("/")
-        return F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(slash + path)
-
-    in_order = sorted(rules, key=lambda rule: (-len(rule), rules[rule] != BLOCK, rule))
-    return F.coalesce(*(F.when(fits(rule), rule) for rule in in_order), F.lit(None).cast("string"))
+    rules, ending = rules.select("rule", "verdict").dropna(subset="rule"), F.substring_index("rule", "/", 1)
+    is_sound = F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False))
+    reach, unsound = rules.agg(F.max(label_count(ending)), F.count_if(~is_sound)).first()
+    if unsound:
+        raise ValueError(f"a rule must say {ALLOW!r} or {BLOCK!r}")
+    shapes = rules.select(ending.alias("ending"), (F.length("rule") - F.length(ending)).alias("chars")).distinct()
+    fitting = (
+        parsed.withColumn("ending", F.explode(endings(F.col("host"), reach or 1)))
+        .join(lookup_side(materialize(shapes)), "ending")
+        .withColumn("rule", F.concat("ending", F.left("path", "chars")))
+        .join(lookup_side(rules), "rule")
+    )
+    best = F.max(F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")).alias("best")
+    return materialize(fitting.groupBy(_address().alias("address")).agg(best).select("address", "best.rule", "best.verdict"))

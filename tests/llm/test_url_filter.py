@@ -1,11 +1,16 @@
 """All hosts and pages here are made up for the tests."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from tallyhall.llm import queries
+from tallyhall.llm.hosts import read_suffix_list, with_lineage
 from tallyhall.llm.queries import URL_RULES
 from tallyhall.llm.reputation import beta_quantile, host_reputation
-from tallyhall.llm.url_filter import UrlPolicy, judge_urls, junk_outcomes
+from tallyhall.llm.url_filter import judge_urls, rule_table, visible_text
 from tests.llm.corpora import prose, tuples
 
 PAGES, OUTCOMES = "page_id long, url string", "page_id long, bad boolean"
@@ -21,12 +26,15 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark):
         ("http://example.org:80/es/", "example.org:80", "/es/", None, "allow"),
         ("x://É.com/de/\n://y/", "É.com", "/de/\n://y/", "com/de/", "block"),
         ("://com/fr/#", "com", "/fr/", "com/fr/", "allow"),
+        ("http://a.tie/bc", "a.tie", "/bc", "tie/bc", "block"),
+        (f"http://{'a.' * 50_000}com/de/{'x' * 10**6}", f"{'a.' * 50_000}com", f"/de/{'x' * 10**6}", "com/de/", "block"),
         ("example.org/es/", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
     ids = [*range(len(cases) - 1), None]
     pages = spark.createDataFrame([(page_id, case[0]) for page_id, case in zip(ids, cases)] * 2, PAGES)
-    found = judge_urls(pages, spark.createDataFrame([], OUTCOMES), UrlPolicy(URL_RULES))
+    rules = rule_table(spark, URL_RULES | {"a.tie/": "allow", "tie/bc": "block"})
+    found = judge_urls(pages, spark.createDataFrame([], OUTCOMES), rules)
     expected = [(page_id, *case[1:]) for page_id, case in zip(ids, cases)] * 2
     assert tuples(found.select("page_id", "host", "path", "rule", "verdict")) == tuples(expected)
 
@@ -41,8 +49,8 @@ def test_hosts_borrow_from_their_domain_until_they_have_a_record(spark):
         outcomes += [(len(pages) + page, page < bad) for page in range(labelled)]
         pages += [(len(pages) + page, f"http://{host}/") for page in range(labelled + 1)]
     outcomes += [(None, True), (0, None), outcomes[0]]
-    policy = UrlPolicy({"h0.spam.co.uk/": "allow"})
-    found = judge_urls(spark.createDataFrame(pages, PAGES), spark.createDataFrame(outcomes, OUTCOMES), policy)
+    rules = rule_table(spark, {"h0.spam.co.uk/": "allow"})
+    found = judge_urls(spark.createDataFrame(pages, PAGES), spark.createDataFrame(outcomes, OUTCOMES), rules)
     blocked = {row.host for row in found.where("verdict = 'block'").collect()}
     assert blocked == {host for host in records if "spam" in host or "hacked" in host} - {"h0.spam.co.uk"}
 
@@ -67,9 +75,39 @@ def test_the_beta_bound_is_close_to_the_simulated_quantile():
     assert beta_quantile(*np.array(shapes).T, 0.05) == pytest.approx(simulated, abs=0.005)
 
 
-def test_junk_is_told_from_prose_by_the_visible_text(spark):
-    text = prose(1, 200)
-    bodies = [text, text.replace(" ", " | "), text.upper(), "buy " * 200, f"{text}<script>{'x = 1; ' * 900}"]
-    html = [*(f"<p>{body}</p>" for body in bodies), "<br>", None]
+def test_sites_under_a_public_suffix_are_kept_apart(spark, tmp_path):
+    def domains(sites, suffix_list=None):
+        table = spark.createDataFrame([(site,) for site in sites], "site string")
+        return dict(with_lineage(table, suffix_list).select("site", "domain").collect())
+
+    known = ["tax.gov.uk", "tienda.com.mx", "shop.co.kr", "ann.github.io", "example.com", "example.de"]
+    expected = {f"www.{domain}": domain for domain in known} | {"192.0.2.1": "192.0.2.1", "": ""}
+    assert domains(expected) == expected
+    (tmp_path / "list.dat").write_text("// A comment\n\npages.test\n*.wild\n!own.wild\n")
+    expected = {"a.b.pages.test": "b.pages.test", "a.b.c.wild": "b.c.wild", "a.own.wild": "own.wild", "a.b.c": "b.c"}
+    assert domains(expected, read_suffix_list(spark, str(tmp_path))) == expected
+
+
+def test_the_visible_text_has_one_line_per_block(spark):
+    page = "<head><title>T</title></head><nav><li>Home</li></nav><p>One <b>bold</b>\n word&amp;<br>Two</p><!-- ad -->"
+    html = [page, f"Start<script>{'x = 1; ' * 500_000}", "<p" * 500_000, None]
     pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string")
-    assert [bad for _, bad in tuples(junk_outcomes(pages))] == [False, True, True, True, False, None, None]
+    found = tuples(pages.select("page_id", visible_text(pages.html)))
+    assert [text for _, text in found] == ["One bold word\nTwo", "Start", "", None]
+
+
+def test_query_equals_the_rules_by_brute_force_and_blocks_a_host_of_junk(spark, data_root, tmp_path):
+    for name in ("documents", "labels"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_root}/sf0.01/{name}.parquet")
+    pages = tuples(queries.read_table(spark, f"{data_root}/sf0.01", "pages"))
+    pages += [(-n, f"http://junk.test/{n}", f"<p>{prose(n, 90).replace(' ', '$$$ ')}</p>") for n in range(1, 30)]
+    spark.createDataFrame(pages, f"{PAGES}, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for page_id, url, _ in pages:
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        parts = {rule: re.match("([^/]*)(.*)", rule) for rule in URL_RULES}
+        fitting = [rule for rule, own in parts.items() if f".{host.lower()}".endswith(f".{own[1]}") and path.startswith(own[2])]
+        rule = max(fitting, key=len, default=None)
+        expected.append((page_id, host.lower(), path, rule, URL_RULES.get(rule, "block" if page_id < 0 else "allow")))
+    found = queries.url_verdicts(spark, str(tmp_path)).select("page_id", "host", "path", "rule", "verdict")
+    assert Counter(tuples(found)) == Counter(expected)
