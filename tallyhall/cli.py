@@ -141,6 +141,8 @@ def build_parser() -> argparse.ArgumentParser:
         table = add(name, command)
         table.add_argument("table", choices=sorted(TABLES), metavar="TABLE")
         table.add_argument("--output", required=True, help="folder of the tables that jobs maintain")
+        if command is _compact_table:
+            table.add_argument("--buckets", type=int, help="keep stored_scores in so many buckets by player; 0 undoes")
 
     calendar = add("calendar", _write_calendar)
     calendar.add_argument("--input", required=True, help="folder of input tables")
@@ -225,7 +227,9 @@ def _compact_table(spark: SparkSession, args: argparse.Namespace) -> None:
     spec, path = _locate_table(spark, args)
     if not spec.key or spec is schemas.WEEKLY_SCORES:
         raise SystemExit(f"{spec.name} is never upserted, so there is nothing to fold")
-    Table(spark, path, spec).compact()
+    if args.buckets and spec is not schemas.STORED_SCORES:
+        raise SystemExit("only merges into stored_scores gain from buckets")
+    Table(spark, path, spec).compact(args.buckets)
     print(*superseded_folders(spark, path), sep="\n")
 
 

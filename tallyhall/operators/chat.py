@@ -57,7 +57,7 @@ def attribute_senders(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def outline_lines(lines: DataFrame, rules: Rules = STANDARD, export: Sequence[str] = EXPORT) -> DataFrame:
     """All that an import needs of each line: its position, a header's ``sender``, a result's ``puzzle`` and ``token``.
 
-    This looks at one line at a time, so it also works on a stream. ``export`` names the columns that tell exports apart.
+    This looks at one line at a time, so it also works on a stream. The columns ``export`` tell exports apart.
     """
     line = F.col("line")
     sender = F.when(is_header(line, rules), header_name(line)).alias("sender")

@@ -57,6 +57,23 @@ def merge_outcomes(stored: DataFrame, incoming: DataFrame, order: str) -> DataFr
     )
 
 
+def best_offers(incoming: DataFrame, order: str) -> DataFrame:
+    """The ``earliest_scores`` with the number of ``offers`` for each key."""
+    return earliest_scores(incoming, order, F.count("*").alias("offers"))
+
+
+def settle_offers(offers: DataFrame) -> DataFrame:
+    """The ``merge_outcomes`` of just the incoming keys, from ``best_offers`` beside their ``stored`` rows, or null."""
+    return offers.select(
+        *PLAYER_DAY,
+        F.coalesce("stored.score", "score").alias("score"),
+        "won_at",
+        "offers",
+        F.isnull("stored").alias("was_new"),
+        F.isnull("stored.score").alias("was_open"),
+    )
+
+
 def merge_scores(stored: DataFrame, incoming: DataFrame, order: str = "seq") -> DataFrame:
     """The whole table after a merge."""
     return merge_outcomes(stored, incoming, order).select(*PLAYER_DAY, "score")

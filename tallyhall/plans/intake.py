@@ -30,7 +30,8 @@ def route_exports(workspace: Workspace, folder: str) -> DataFrame:
         routes.replace(route_files(names, lines, workspace.read(schemas.LEAGUES), scores, workspace.rules))
         files = routes.read()
         routed = accepted(files).select("file_name", *EXPORT)
-        _chat_lines(workspace).replace_matching(routed.select(*EXPORT), lines.join(broadcast_if_few(routed), "file_name"))
+        routed_lines = lines.join(broadcast_if_few(routed), "file_name")
+        _chat_lines(workspace).replace_matching(routed.select(*EXPORT), routed_lines)
         workspace.table(schemas.QUARANTINED_FILES).replace_matching(files.select("file_name"), rejected(files))
     return files
 

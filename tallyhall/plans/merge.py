@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.merging import merge_changes, merge_outcomes
+from tallyhall.operators.merging import best_offers, merge_changes, merge_outcomes, settle_offers
 from tallyhall.plans.totals import PlayerTotals
 from tallyhall.schemas import LEAGUE
 from tallyhall.scratch import materialize
@@ -16,8 +16,13 @@ def prepare_merge(scores: Table, incoming: DataFrame, order: str) -> DataFrame:
     """The ``merge_outcomes``, without changing the table.
 
     Of a table that exists, only the leagues that ``incoming`` names are read, each from its earliest incoming day. One
-    that does not is taken whole, since its first write must hold every row anyway.
+    that does not is taken whole, since its first write must hold every row anyway. A snapshot in buckets is not
+    shuffled at all.
     """
+    if scores.buckets:
+        offers = materialize(best_offers(incoming, order))
+        with scores.looked_up(offers, *offers.agg(F.min("puzzle"), F.max("puzzle")).first()) as beside_stored:
+            return materialize(settle_offers(beside_stored))
     stored = scores.read(incoming.groupBy(*LEAGUE).agg(F.min("puzzle").alias(SINCE)) if scores.exists else None)
     return materialize(merge_outcomes(stored, incoming, order))
 

@@ -28,7 +28,7 @@ LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` as ``league_id, export_id, line_no, line``.
 
-    The ids stand in a file's path: ``league_id=7/export_id=12/chat.txt`` and ``league_id=7-export_id=12.txt`` both work.
+    The ids stand in a file's path, as in ``league_id=7/export_id=12/chat.txt`` or ``league_id=7-export_id=12.txt``.
 
     Raises:
         ValueError: If two files name the same export.

@@ -1,7 +1,7 @@
 """SQLite files in which a league has kept its scores before moving here, one league in each.
 
 A tally file has the table ``scores(player, puzzle, score)`` and perhaps ``leaderboard``. In a bot file ``scores`` also
-has a ``date``, and its ``score`` is the token as posted. The league stands in the path, as in ``league_id=7/scores.db``.
+has a ``date``, and its ``score`` is the token as posted. The league stands in the path: ``league_id=7/scores.db``.
 Spark hands each file's bytes to a task, which opens them in memory. So any file system will do, and no file is locked
 or changed. Such a file cannot be split, and Spark refuses one above 2 GB.
 """

@@ -1,14 +1,16 @@
 """Parquet tables that can be upserted safely. Jobs may write one table in turn; of two at once, one gets an error."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.operators.keyed import upsert_rows
-from tallyhall.schemas import TableSpec
+from tallyhall.schemas import PLAYER, TableSpec
 from tallyhall.sources import folders, layout
+from tallyhall.sources.buckets import BucketWriter, read_buckets
 from tallyhall.sources.commits import NO_NOTES, Commit, Notes, current_commits, is_written, read_notes, write_commit
 
 FOLD_EVERY = 8
@@ -54,6 +56,11 @@ class Table:
             self._notes = read_notes(self.spark, self._commits[-1]) if self.exists else NO_NOTES
         return self._notes
 
+    @property
+    def buckets(self) -> int | None:
+        """The number of buckets by player that the snapshot lies in, if it does."""
+        return self.notes.get("buckets")
+
     def has_notes(self, notes: Notes) -> bool:
         """Whether all these notes stand."""
         return all(self.notes.get(name) == note for name, note in notes.items())
@@ -76,6 +83,23 @@ class Table:
         """At least the current rows whose timeline lies within the bounds. Folders of other periods stay closed."""
         return self._read_folders(layout.periods_between(lowest, highest, self.spec))
 
+    @contextmanager
+    def looked_up(self, rows: DataFrame, lowest: int | None, highest: int | None) -> Iterator[DataFrame]:
+        """Add to ``rows``, which lie within the bounds, their key's row of a table in ``buckets`` as ``stored``.
+
+        The rows go to the buckets, and the snapshot stays where it is. The result must be computed inside the block.
+        """
+        key, wanted = self.spec.key, layout.periods_between(lowest, highest, self.spec)
+        row, stored = F.struct(*self.spec.columns), F.col("in_snapshot")
+        joined = rows.repartition(self.buckets, *PLAYER)
+        with read_buckets(self.spark, self._commits[0].path, self.spec, self.buckets) as snapshot:
+            joined = joined.join(snapshot.where(wanted).select(*key, row.alias("in_snapshot")), key, "left")
+            if self._commits[1:]:
+                changes = self._newest(self._scan(self._commits[1:]).where(wanted))
+                joined = joined.join(changes.select(*key, "_deleted", row.alias("changed")), key, "left")
+                stored = F.when(F.isnull("_deleted"), stored).when(~F.col("_deleted"), F.col("changed"))
+            yield joined.select(*rows.columns, stored.alias("stored"))
+
     def create(self) -> None:
         """Write the initial rows if the table is missing."""
         if not self.exists:
@@ -85,16 +109,20 @@ class Table:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._commit(rows.select(*self.spec.columns), [], notes)
 
-    def compact(self) -> None:
-        """Fold all changes into a new snapshot, which is then one plain Parquet folder."""
-        if self._commits[1:]:
-            self.replace(self.read())
+    def compact(self, buckets: int | None = None) -> None:
+        """Fold all changes into a new snapshot, which is then one plain Parquet folder.
+
+        With ``buckets``, this and all later snapshots of a table of players' days lie in that many; 0 undoes that.
+        """
+        notes = NO_NOTES if buckets is None else {"buckets": buckets}
+        if self._commits[1:] or not self.has_notes(notes):
+            self.replace(self.read(), notes)
 
     def upsert(self, rows: DataFrame, notes: Notes = NO_NOTES, *, delete_if: str = "false") -> None:
         """Insert or replace ``rows``, which have distinct keys, or delete those that meet the condition."""
+        changes = rows.selectExpr(*self.spec.columns, f"({delete_if}) IS TRUE AS _deleted")
         if self.exists:
-            return self._write_changes(rows.withColumn("_deleted", F.expr(delete_if)), notes)
-        changes = rows.select(*self.spec.columns, F.expr(delete_if).alias("_deleted"))
+            return self._write_changes(changes, notes)
         if self._initial is not None:
             changes = upsert_rows(self.read().withColumn("_deleted", F.lit(False)), changes, self.spec.key)
         self.replace(self._live(changes), notes)
@@ -147,7 +175,9 @@ class Table:
 
     def _commit(self, rows: DataFrame, kept: list[Commit], notes: Notes) -> None:
         first, notes = kept[-1].last + 1 if kept else 0, {**self.notes, **notes}
-        commit = write_commit(self.spark, layout.writer(rows, self.spec), self.path, first, self.version + 1, notes)
+        buckets = None if kept else notes.get("buckets")
+        writer = BucketWriter(rows, self.spec, buckets) if buckets else layout.writer(rows, self.spec)
+        commit = write_commit(self.spark, writer, self.path, first, self.version + 1, notes)
         self._commits, self._notes = [*kept, commit], notes
 
 

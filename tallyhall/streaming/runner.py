@@ -5,8 +5,7 @@ cannot, because they add to a sum or because another job may have written since,
 and are skipped in a replay.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tallyhall.schemas import TableSpec
 from tallyhall.scratch import scratch_scope
+from tallyhall.session import default_settings
 from tallyhall.sizing import PARTITIONS_SETTING, fixed_partitions
 from tallyhall.sources import folders
 from tallyhall.sources.commits import Notes, retrying
@@ -115,7 +115,7 @@ def start_query(writer: DataStreamWriter, workspace: Workspace, name: str, feed:
     trigger = {"availableNow": True} if feed.drain else {"processingTime": f"{feed.poll_seconds} seconds"}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{workspace.output_dir}/checkpoints/{name}")
     settings = STATE_SETTINGS if feed.drain else POLLING_SETTINGS
-    with _default_settings(workspace.spark, settings | {PARTITIONS_SETTING: str(fixed_partitions(workspace.spark))}):
+    with default_settings(workspace.spark, settings | {PARTITIONS_SETTING: str(fixed_partitions(workspace.spark))}):
         return writer.start()
 
 
@@ -150,16 +150,3 @@ def _on_current(tables: Sequence[Table], work: Callable[[], None]) -> None:
             work()
 
     retrying(attempt)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for the length of the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -49,7 +49,7 @@ class _UploadTally:
         self.standings = workspace.continued_table(schemas.STORED_STANDINGS)
 
     def take(self, batch: Batch) -> None:
-        """Add a batch of lines and marks to what its leagues have uploaded, and import the exports that are then due."""
+        """Add a batch of lines and marks to what its leagues have uploaded, and import the exports that are due."""
         arrivals = materialize(batch.rows, self.workspace.spark)
         leagues, columns = materialize(arrivals.select(*LEAGUE).distinct()), self.held.spec.columns
         held = self.held.read(leagues).withColumn("was_held", F.lit(True))

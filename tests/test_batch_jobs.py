@@ -1,11 +1,12 @@
 """Batch jobs from input folder to stored tables, including stops and reruns. All chat lines are made up."""
 
 import itertools
+import re
 
 import pytest
 
 from tallyhall import Workspace, schemas
-from tallyhall.plans import compaction, publishing, tally, upkeep
+from tallyhall.plans import compaction, merge, publishing, tally, upkeep
 from tallyhall.queries import exports_sql, scores_sql, standings_sql
 from tallyhall.sources.commits import superseded_folders
 from tests.support import (
@@ -13,8 +14,11 @@ from tests.support import (
     assert_matches_sql,
     calendar,
     export,
+    final_plan,
+    frame,
     rows_of,
     run_sql,
+    settings,
     stopping_at_write,
     tuples,
     write_inputs,
@@ -101,6 +105,27 @@ def test_compacting_leaves_one_copy_and_can_be_stopped_and_repeated(workspace):
     assert len(superseded_folders(workspace.spark, workspace.output_path(schemas.STORED_STANDINGS))) == 1
 
 
+def test_a_merge_into_buckets_gives_the_same_and_never_shuffles_the_snapshot(spark, workspace, messy, monkeypatch):
+    scores, rows = workspace.table(schemas.STORED_SCORES), messy["stored_scores"]
+    imported = tuples(run_sql(workspace.input_dir, exports_sql.IMPORT_EXPORTS))
+    withdrawn = [(*day, 0) for day in {row[:3] for row in imported} - {row[:3] for row in rows}][:50]
+    scores.upsert(frame(spark, scores.spec, rows[200:] + [(*row[:3], 1) for row in rows[100:200]] + withdrawn))
+    scores.compact(buckets=3)
+    scores.upsert(frame(spark, scores.spec, rows[:200] + withdrawn), delete_if="score = 0")
+    plans, materialize = [], merge.materialize
+    monkeypatch.setattr(merge, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        outcome = tally.import_exports(workspace)
+    assert_matches_sql(outcome.scores, workspace.input_dir, exports_sql.IMPORT_EXPORTS)
+    assert_matches_sql(outcome.counts, workspace.input_dir, exports_sql.IMPORT_COUNTS)
+    steps = re.findall(r"- (?:\*\(\d+\) )?(\w+)", plans[-1].partition("Bucketed: true")[0])
+    assert steps[-5:] == ["Sort", "Project", "Filter", "ColumnarToRow", "FileScan"] and "Bucketed: true" in plans[-1]
+    scores.catch_up()
+    scores.compact()
+    assert scores.buckets == 3 and spark.catalog.listTables() == []
+    assert tally.import_exports(workspace).scores.count() == len(imported)
+
+
 def test_import_counts_equal_a_replay(workspace):
     assert_matches_sql(tally.import_exports(workspace).counts, workspace.input_dir, exports_sql.IMPORT_COUNTS)
 

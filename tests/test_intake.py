@@ -93,7 +93,7 @@ def test_routes_equal_comparing_every_file_with_every_league(spark, monkeypatch,
         frame(spark, "file_name STRING", [(name,) for name in senders]),
         frame(spark, "file_name STRING, line_no BIGINT, line STRING", lines),
         frame(spark, schemas.LEAGUES, [(league, "Club" if league < 50 else "Crew", FOUNDED) for league in rosters]),
-        frame(spark, schemas.STORED_SCORES, [(league, player, 1, 3) for league in rosters for player in rosters[league]]),
+        frame(spark, schemas.STORED_SCORES, [(league, name, 1, 3) for league in rosters for name in rosters[league]]),
     )
     assert rows_of(routes, "file_name", "league_id", "known_players") == sorted(expected)
 
