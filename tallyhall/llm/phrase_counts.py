@@ -10,13 +10,14 @@ phrase's hash, since which step it may be extended. Phrases that share a slot on
 the counts are the same at any size; a crowded table just saves less work.
 
 Phrases are counted under 64-bit hashes. Each task adds up its own first, so a common phrase is no hot key, and sends
-them as packed arrays to buckets of hashes. Only the frequent phrases are spelled out, in one last pass.
+them as packed arrays to buckets of hashes. Only the frequent phrases are spelled out, at the end.
 """
 
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,6 +41,9 @@ PROGRESS = f"{TALLIES}, keys array<long>, counts array<long>"
 KEYS_AT_ONCE = 1 << 22
 BUCKET_TEXT_BYTES = 1 << 23
 SPELLING_MEMORY = 1 << 21
+UNSPELLED, SPELLED = 0, 1
+# Spellings are first sought in parts of the corpus that hold a phrase at the threshold about this often.
+SPELLING_PARTS = (0.5, 4)
 
 
 @dataclass(frozen=True)
@@ -81,11 +85,8 @@ def frequent_phrases(texts: DataFrame, counting: Counting = Counting()) -> DataF
     buckets = max(size // BUCKET_TEXT_BYTES, context.defaultParallelism)
 
     counted = _count_in_cycles(corpus, counting, slots, buckets)
-    frequent = np.full(slots, NEVER, np.uint8)
-    frequent[_slots_of(counted, slots)] = 0
-    spelled = _spell(corpus, context.broadcast(zlib.compress(frequent, 1)), counting.max_words)
     totals = counted.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "count")
-    return materialize(spelled.distinct().join(totals.hint("shuffle_hash"), "key").drop("key"))
+    return materialize(_spellings(corpus, totals.select("key"), counting, slots).join(totals, "key").drop("key"))
 
 
 def _count_in_cycles(corpus: DataFrame, counting: Counting, slots: int, buckets: int) -> DataFrame:
@@ -101,15 +102,14 @@ def _count_in_cycles(corpus: DataFrame, counting: Counting, slots: int, buckets:
         schedule.destroy()
         step += 1
         just_counted = (F.col("start") >= step - counting.shards) & (F.col("words") < counting.max_words)
-        reached = _slots_of(progress.where(just_counted), slots)
+        reached = _slots_of(progress.where(just_counted).select(F.explode("keys").alias("key")), slots)
         if len(reached := reached[extendable_since[reached] == NEVER]):
             extendable_since[reached] = latest_start = step
     return progress
 
 
-def _slots_of(progress: DataFrame, slots: int) -> np.ndarray:
-    """The slots of the frequent phrases. However many those are, no more than ``slots`` numbers are fetched."""
-    keys = progress.select(F.explode("keys").alias("key"))
+def _slots_of(keys: DataFrame, slots: int) -> np.ndarray:
+    """The slots of a column ``key``. However many keys there are, no more than ``slots`` numbers are fetched."""
     return keys.select(F.col("key").bitwiseAND(slots - 1).cast("int")).distinct().toArrow()[0].to_numpy()
 
 
@@ -191,16 +191,35 @@ def _unpacked(tallies: Iterable[pa.BinaryScalar]) -> Iterator[np.ndarray]:
         yield np.frombuffer(tally.as_buffer(), np.uint8).reshape(16, -1).T.copy().view(np.uint64).T
 
 
-def _spell(corpus: DataFrame, frequent: Broadcast, max_words: int) -> DataFrame:
-    """(key, lang, phrase) for all phrases in the slots marked as frequent. A task sends each of them about once."""
+def _spellings(corpus: DataFrame, keys: DataFrame, counting: Counting, slots: int) -> DataFrame:
+    """(key, lang, phrase) for each of ``keys``.
+
+    Every task meets the common phrases, and would send them all. So small parts of the corpus spell most phrases first,
+    and the whole of it is searched only for those that are still missing.
+    """
+    first_shard, whole_share = corpus.where("shard = 0"), counting.shards / counting.min_count
+    parts = [first_shard.sample(min(1.0, hits * whole_share), seed) for seed, hits in enumerate(SPELLING_PARTS)]
+    marks, found = np.full(slots, NEVER, np.uint8), []
+    for part in (*parts, corpus):
+        marks[marks == UNSPELLED] = SPELLED
+        marks[_slots_of(keys, slots)] = UNSPELLED
+        spelled = _spell(part, corpus.sparkSession.sparkContext.broadcast(zlib.compress(marks, 1)), counting.max_words)
+        sought = materialize(keys.join(spelled.distinct(), "key", "left"))
+        found.append(sought.where("phrase IS NOT NULL"))
+        keys = sought.where("phrase IS NULL").select("key")
+    return reduce(DataFrame.union, found)
+
+
+def _spell(corpus: DataFrame, packed_marks: Broadcast, max_words: int) -> DataFrame:
+    """(key, lang, phrase) for all phrases in the slots marked as unspelled. A task sends each of them about once."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.frombuffer(zlib.decompress(frequent.value), np.uint8)
+        marks = np.frombuffer(zlib.decompress(packed_marks.value), np.uint8)
         # Each place starts with a key that belongs elsewhere.
         sent = ~np.arange(min(SPELLING_MEMORY, 2 * len(marks)))
 
         def news(keys: np.ndarray) -> np.ndarray:
-            marked = np.flatnonzero(marks.take(keys & (len(marks) - 1)) != NEVER)
+            marked = np.flatnonzero(marks.take(keys & (len(marks) - 1)) == UNSPELLED)
             unsent = marked[sent.take(keys[marked] & (len(sent) - 1)) != keys[marked]]
             distinct, first = np.unique(keys[unsent], return_index=True)
             sent[distinct & (len(sent) - 1)] = distinct
