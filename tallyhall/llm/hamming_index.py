@@ -12,7 +12,6 @@ BITS = 192
 TABLES = BITS // 8
 BYTE_VALUES = np.arange(256, dtype=np.uint8)
 ROTATION_ROUNDS = 30
-MIN_FITTED_WIDTH = 64
 ANGLE_STEPS = 512
 
 
@@ -25,8 +24,8 @@ def learn_rotation(sample: np.ndarray, seed: int = 0) -> np.ndarray:
     principal = np.linalg.eigh(directions.T @ directions)[1][:, -BITS:]
     projected, width = directions @ principal, principal.shape[1]
     rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, width)))[0]
-    # In few dimensions the fits from all seeds would fall onto each other. The random starts keep their bits apart.
-    for _ in range(ROTATION_ROUNDS if width >= MIN_FITTED_WIDTH else 0):
+    # The fewer the dimensions, the sooner the fits from all seeds would fall onto each other and repeat their bits.
+    for _ in range(min(ROTATION_ROUNDS, 1 + width**2 // 128)):
         left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ rotation))
         rotation = left @ right
     return principal @ rotation

@@ -1,18 +1,23 @@
 """Approximate nearest neighbours by inner product, with multi-index hashing.
 
-Rows are dealt into shards and queries into blocks, both of bounded size and by id, so that no popular vector or bucket
-can load one task. Each task indexes the codes of its shard, probes around each query's code, and reranks what lies
-within the Hamming radius on the original floats. The radius is the query's own: the k-th best score among its closest
-codes says how wide an angle a better row could still have, and the radius holds such a row with the chance asked for.
-
-Odd input: rows take no part, as candidates or queries, if their id is null, or their vector is null, zero, has a null
-or non-finite component, or has another length than most. A query never finds its own id. Rows that share an id count
-as one, with their best score. Ties go to the smaller id. If either side is empty, so is the result.
+Rows lie in shards of bounded size, by their direction, so that no popular vector or bucket can load one task. A query
+first visits its own shard, and then only those that can hold a better neighbour than it found there. On clustered
+vectors those are few, and the shuffle grows in step with the rows. On uniform ones they are all.
+
+Each task indexes the codes of its shard, probes around the code of each query in a block of bounded size, and reranks
+what lies within the Hamming radius on the original floats. The radius is the query's own: the k-th best score among its
+closest codes says how wide an angle a better row could have, and the radius holds such a row with the chance asked for.
+
+Odd input: rows take no part, as candidates or queries, if their id is null, or their vector is null, zero or has a null
+or non-finite component. Vectors of each length, however long, are searched among themselves. A query never finds its
+own id. Rows that share an id count as one, with their best score. Ties go to the smaller id. Other columns are never
+read. If either side is empty, so is the result.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +25,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.arrays import unit_rows
+from tallyhall.llm.frames import lookup_side
 from tallyhall.llm.hamming_index import ANGLE_STEPS, TABLES, MultiIndex, encode, learn_projection, radii
+from tallyhall.llm.vector_cells import Cells, choose_centres, matrix_of
+from tallyhall.scratch import materialize
 
 # For each neighbour asked for, this many rows with the closest codes are scored to set the radius.
 SEEDS_PER_NEIGHBOUR = 8
+FOUND = "query_id long, vec_id long, score double"
+TILE = ("shard", "block")
 # For a shard's (ids, vectors) and a block's (ids, vectors): the best ids and scores of each query.
 ShardSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The chance of finding even the k-th neighbour, the rows the rotation is fitted on, and what one task holds."""
+    """The chance of finding even the k-th neighbour, the rows that rotation and cells are fitted on, and sizes."""
 
     recall: float = 0.95
     sample_rows: int = 5_000
+    cells: int = 512
     shard_rows: int = 16_384
     block_rows: int = 4_096
 
@@ -42,17 +53,19 @@ def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
     """query_id, rank from 1, vec_id and the exact score of each query's ``k`` best. Inputs are (vec_id, embedding)."""
-    rows, asked, count = _usable(vectors, queries)
-    drawn = rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows).toArrow()
-    projection = learn_projection(_matrix(drawn)) if count else None
     radius_at = radii(settings.recall)
 
-    def search(ids: np.ndarray, shard: np.ndarray, query_ids: np.ndarray, block: np.ndarray) -> Iterator[tuple]:
-        indexed = _Shard(ids, shard, projection, radius_at)
-        for query_id, query, code in zip(query_ids, block, encode(block, projection)):
-            yield indexed.nearest(query_id, query, code, k)
+    def fit(sample: np.ndarray) -> ShardSearch:
+        projection = learn_projection(sample)
+
+        def search(ids: np.ndarray, shard: np.ndarray, query_ids: np.ndarray, block: np.ndarray) -> Iterator[tuple]:
+            indexed = _Shard(ids, shard, projection, radius_at)
+            for query_id, query, code in zip(query_ids, block, encode(block, projection)):
+                yield indexed.nearest(query_id, query, code, k)
+
+        return search
 
-    return _search_in_tiles(rows, asked, count, k, settings, search)
+    return _search_by_width(vectors, queries, k, settings, fit)
 
 
 def exact_neighbours(
@@ -65,7 +78,7 @@ def exact_neighbours(
             others = ids != query_id
             yield _best(ids[others], _inner_products(shard, query)[others], k)
 
-    return _search_in_tiles(*_usable(vectors, queries), k, settings, search)
+    return _search_by_width(vectors, queries, k, settings, lambda _: search)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -116,8 +129,10 @@ class _Shard:
         return (self.directions.take(rows, axis=0) @ direction + margin) * self.norms.take(rows)
 
 
-def _usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The rows and the queries that take part, and how many such rows there are."""
+def _search_by_width(
+    vectors: DataFrame, queries: DataFrame, k: int, settings: IndexSettings, fit: Callable[[np.ndarray], ShardSearch]
+) -> DataFrame:
+    """``fit`` a search to a sample of each length that is asked for, run it, and keep each query's best."""
 
     def sound(rows: DataFrame) -> DataFrame:
         values = F.col("embedding").cast("array<double>")
@@ -126,25 +141,53 @@ def _usable(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFram
         is_sound = (largest > 0) & (largest < float("inf")) & ~F.array_contains(values, float("inf"))
         return rows.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & is_sound)
 
-    width = F.size("embedding").alias("width")
-    usual, count = sound(vectors).groupBy(width).count().orderBy(F.desc("count"), "width").first() or (0, 0)
-    return sound(vectors).where(width == usual), sound(queries).where(width == usual), count
+    rows, asked, width = sound(vectors), sound(queries), F.size("embedding").alias("width")
+    found = [vectors.sparkSession.createDataFrame([], FOUND).limit(0)]
+    for size, count in rows.groupBy(width).count().join(asked.select(width).distinct(), "width").collect():
+        own = rows.where(width == size), asked.where(width == size)
+        sample = matrix_of(own[0].orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows).toArrow())
+        if count <= settings.shard_rows:
+            in_one_shard = (side.distinct().withColumn("shard", F.lit(0)) for side in own)
+            found.append(_search_in_tiles(*in_one_shard, settings, fit(sample)))
+        else:
+            cells = Cells.of(own[0], choose_centres(sample, settings.cells), settings.shard_rows)
+            found.append(_search_near_and_far(*own, cells, k, settings, fit(sample)))
+    once = reduce(DataFrame.union, found).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_in_tiles(
-    rows: DataFrame, asked: DataFrame, count: int, k: int, settings: IndexSettings, search: ShardSearch
+def _search_near_and_far(
+    rows: DataFrame, asked: DataFrame, cells: Cells, k: int, settings: IndexSettings, search: ShardSearch
 ) -> DataFrame:
-    """Run ``search`` for every shard and block, and keep each query's best over all shards."""
-    shards, blocks = -(-max(count, 1) // settings.shard_rows), -(-max(asked.count(), 1) // settings.block_rows)
-
-    def dealt(side: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-        placed = side.distinct().withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_parts - 1))))
+    """What each query finds in its own shard, and in those others that can beat the ``k``-th best of that."""
+    sharded, at_home = (materialize(cells.at_home(side.distinct())) for side in (rows, asked))
+    near = materialize(_search_in_tiles(sharded, at_home, settings, search))
+    floors = near.groupBy("query_id").agg(F.when(F.count_distinct("vec_id") >= k, F.min("score")))
+    abroad = cells.abroad(at_home.drop("shard").join(floors.toDF("vec_id", "floor"), "vec_id", "left"))
+    return near.union(_search_in_tiles(sharded, materialize(abroad), settings, search))
+
+
+def _tile_sides(rows: DataFrame, visits: DataFrame, block_rows: int) -> list[DataFrame]:
+    """Both with a ``block``. The visitors of a shard are cut into blocks, and its rows go to each of those."""
+    blocks = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    # A tile is small in bytes for the work it takes, so the number of tasks is set here and not left to byte counts.
+    tasks, blocks = min(2 * (blocks.agg(F.sum("blocks")).first()[0] or 1), 100_000), lookup_side(blocks)
+    dealt = (
+        rows.join(blocks, "shard").withColumn("block", F.expr("explode(sequence(0, blocks - 1))")).drop("blocks"),
+        visits.join(blocks, "shard").withColumn("block", F.expr("pmod(xxhash64(vec_id), blocks)")).drop("blocks"),
+    )
+    # Both sides may come from one table. Unless they are named anew, Spark mixes up and prunes their columns.
+    return [side.toDF(*side.columns).repartition(tasks, *TILE) for side in dealt]
+
+
+def _search_in_tiles(rows: DataFrame, visits: DataFrame, settings: IndexSettings, search: ShardSearch) -> DataFrame:
+    """Run ``search`` for the queries that visit each ``shard``."""
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         query_ids, best = block["vec_id"].to_numpy(), []
         if shard.num_rows and block.num_rows:
-            best = list(search(shard["vec_id"].to_numpy(), _matrix(shard), query_ids, _matrix(block)))
+            best = list(search(shard["vec_id"].to_numpy(), matrix_of(shard), query_ids, matrix_of(block)))
         return pa.table(
             {
                 "query_id": np.repeat(query_ids[: len(best)], [len(ids) for ids, _ in best]),
@@ -153,14 +196,8 @@ def _search_in_tiles(
             }
         )
 
-    # A tile is small in bytes for the work it takes, so its number of tasks is set here and not left to byte counts.
-    tile = ("shard", "block")
-    sides = (dealt(rows, "shard", shards, "block", blocks), dealt(asked, "block", blocks, "shard", shards))
-    left, right = (side.repartition(min(2 * shards * blocks, 100_000), *tile).groupBy(*tile) for side in sides)
-    found = left.cogroup(right).applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    left, right = (side.groupBy(*TILE) for side in _tile_sides(rows, visits, settings.block_rows))
+    return left.cogroup(right).applyInArrow(search_tile, FOUND)
 
 
 def _closest(rows: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
@@ -170,10 +207,6 @@ def _closest(rows: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
     return rows.compress(distances <= int(np.partition(distances.astype(np.int32), count - 1)[count - 1]))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
-
-
 def _inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Unlike a matrix product, this rounds every row the same way, so equal vectors tie exactly."""
     return np.einsum("ij,j->i", vectors, query)

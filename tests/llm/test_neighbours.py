@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tallyhall.llm import queries
+from tallyhall.llm import hamming_index, neighbours, queries
 from tallyhall.llm.hamming_index import BITS, TABLES, MultiIndex, learn_rotation
 from tallyhall.llm.neighbours import IndexSettings, exact_neighbours, measure_recall, nearest_neighbours
 from tests.llm.corpora import tuples
@@ -37,6 +37,20 @@ def test_the_learned_rotation_quantises_better_than_a_random_one():
     assert np.abs(sample @ learned).mean() > 1.1 * np.abs(sample @ unlearned).mean()
 
 
+def test_narrow_vectors_get_a_learned_rotation_too(monkeypatch):
+    rng = np.random.default_rng(0)
+    sample = rng.standard_normal((5, 8))[rng.integers(0, 5, 500)] + 0.2 * rng.standard_normal((500, 8))
+    learned = learn_rotation(sample)
+    monkeypatch.setattr(hamming_index, "ROTATION_ROUNDS", 0)
+    assert np.abs(sample @ learned).mean() > 1.05 * np.abs(sample @ learn_rotation(sample)).mean()
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    table = spark.createDataFrame([(1, [1.0]), (2, [2.0]), (3, [3.0]), (4, [1.0, 2.0]), (5, [3.0, 4.0])], SCHEMA)
+    found = nearest_neighbours(table, table.where("vec_id IN (1, 4)"), 1)
+    assert tuples(found) == [(1, 1, 3, 3.0), (4, 1, 5, 11.0)]
+
+
 @pytest.mark.parametrize(
     "width, clusters, offset", [(8, 0, 0), (64, 0, 0), (64, 2, 0), (64, 0, 1), (256, 0, 0), (256, 1, 0)]
 )
@@ -75,6 +89,21 @@ def test_many_copies_and_far_longer_vectors_in_any_row_order(spark):
     assert tuples(nearest_neighbours(table.orderBy(-table.vec_id), asked, 20)) == tuples(found)
 
 
+def test_on_clustered_vectors_twice_the_rows_shuffle_twice_as_much(spark, monkeypatch):
+    tile_sides, sides, shuffled = neighbours._tile_sides, [], []
+    monkeypatch.setattr(neighbours, "_tile_sides", lambda *given: sides.extend(made := tile_sides(*given)) or made)
+    for count in (2000, 4000):
+        rng = np.random.default_rng(count)
+        vectors = rng.standard_normal((count // 50, 64)).repeat(50, axis=0) + 0.4 * rng.standard_normal((count, 64))
+        table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA).coalesce(2)
+        settings = IndexSettings(shard_rows=500, block_rows=100)
+        found = nearest_neighbours(table, table.where("vec_id % 7 = 0"), 10, settings).collect()
+        assert np.mean([row.vec_id in np.argsort(vectors @ vectors[row.query_id])[-11:] for row in found]) >= 0.95
+        assert len(found) == 10 * len(range(0, count, 7))
+        shuffled.append(sum(sides.pop().count() for _ in range(len(sides))))
+    assert shuffled[1] <= 2.2 * shuffled[0] <= 2.2 * 2.5 * 2000
+
+
 def test_query_recall(spark, data_root):
     folder = f"{data_root}/sf0.1"
     table = queries.read_table(spark, folder, "embeddings")
