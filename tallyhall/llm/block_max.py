@@ -99,7 +99,7 @@ class _Probes:
         blocks = index.piece_blocks[self.pieces]
         self.ceilings = self.dense @ index.dense_maxima
         most = self.weights * index.piece_maxima[self.pieces]
-        self.ceilings += np.bincount(self.queries * index.blocks + blocks, most, self.ceilings.size).reshape(-1, index.blocks)
+        np.add.at(self.ceilings.ravel(), self.queries * index.blocks + blocks, most)
         self.by_block = np.argsort(blocks, kind="stable")
         self.block_bounds = np.searchsorted(blocks[self.by_block], np.arange(index.blocks + 1))
 

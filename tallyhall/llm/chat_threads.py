@@ -1,7 +1,7 @@
 """Chat formatting by quotation linking, in DataFrame operations alone.
 
 The passages that a message quotes are hashed and joined to the message of the same conversation that first wrote them.
-A quotation that links to an earlier message is removed. Any other line that starts with ``>`` is the author's and stays.
+A quotation that links to an earlier message is removed. Any other line that starts with ``>`` stays as written.
 
 A message answers the one that it quotes at the shallowest level; among several, the one it quotes most, and then the
 latest. Without a link it answers the message before it. So does a speaker who only quotes themselves in reply to
@@ -31,8 +31,8 @@ def thread_messages(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_
     """From (conv_id, turn, role, text): conv_id, branch, position from 0, turn, reply_to, is_context, role and text.
 
     ``branch`` is the number, from 0, of the message that starts it, and ``reply_to`` the turn that is answered. Every
-    message comes once, and again with ``is_context`` for each further branch that it opens. A quotation links by a whole
-    paragraph of any length, or by a sentence of ``min_sentence_chars``.
+    message comes once, and again with ``is_context`` for each further branch that it opens. A quotation links by a
+    whole paragraph of any length, or by a sentence of ``min_sentence_chars``.
     """
     parsed = _parsed_in_order(messages, min_sentence_chars)
     replies = materialize(_replies(parsed, _links(parsed)))
@@ -43,8 +43,8 @@ def thread_messages(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_
 
     unlinked = F.array_except(F.sequence(F.lit(0), F.size("written") - 1), F.coalesce("linked", F.array()))
     text = F.btrim(F.concat_ws("\n", F.transform(unlinked, lambda nth: F.col("written")[nth])), F.lit("\n"))
-    rows = parsed.join(placed, "message", "left")
-    rows = materialize(rows.select("message", "parent", branch, position, "turn", "reply_to", "role", text.alias("text")))
+    rows = parsed.join(placed, "message", "left").withColumn("text", text)
+    rows = materialize(rows.select("message", "parent", branch, position, "turn", "reply_to", "role", "text"))
 
     openings = rows.where("branch > 0 AND position = 1").selectExpr("parent AS message", "branch", "0 AS position")
     contexts = openings.join(rows.drop("branch", "position"), "message").withColumn("is_context", F.lit(True))
@@ -97,13 +97,14 @@ def _parsed_in_order(messages: DataFrame, min_sentence_chars: int) -> DataFrame:
 
 
 def _links(parsed: DataFrame) -> DataFrame:
-    """For each message that quotes earlier ones: the one it has ``quoted`` most directly, and the ``linked`` paragraphs."""
+    """For each message that quotes earlier ones: the one ``quoted`` most directly, and the ``linked`` paragraphs."""
     parts = parsed.select("message", F.inline("passages"))
-    uses = parts.groupBy("digest").agg(F.min(F.struct("level", "message")).alias("first"), F.max("level").alias("deepest"))
+    first = F.min(F.struct("level", "message")).alias("first")
+    uses = parts.groupBy("digest").agg(first, F.max("level").alias("deepest"))
     originals = materialize(uses.where("deepest > first.level").drop("deepest"))
     quotes = parts.where("level > 0").join(lookup_side(originals), "digest")
-    quotes = quotes.where("level > first.level AND first.message < message AND first.message.conv_id <=> message.conv_id")
-    quotes = quotes.selectExpr("message", "first.message AS quoted", "first.level - level AS nearness", "paragraph", "chars")
+    quotes = quotes.selectExpr("*", "first.message AS quoted", "first.level - level AS nearness")
+    quotes = quotes.where("nearness < 0 AND quoted < message AND quoted.conv_id <=> message.conv_id")
     amounts = quotes.groupBy("message", "quoted", "nearness")
     amounts = amounts.agg(F.sum("chars").alias("chars"), F.collect_set("paragraph").alias("linked"))
     quoted = F.max(F.struct("nearness", "chars", "quoted"))["quoted"].alias("quoted")

@@ -28,8 +28,8 @@ def mine_collocations(docs: DataFrame, counting: Counting = Counting(), absorbin
 def score_phrases(counts: DataFrame, absorbing_percent: int = 100) -> DataFrame:
     """From stored ``frequent_phrases``, those of several words: lang, phrase, a, l, r, n and score.
 
-    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words of the language. The score
-    is exactly ``floor(1000 * a * n / (l * r))``. A phrase is left out if a longer one that holds it accounts for
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words of the language. The
+    score is exactly ``floor(1000 * a * n / (l * r))``. A phrase is left out if a longer one that holds it accounts for
     ``absorbing_percent`` of its occurrences.
     """
     known, words, cut = lookup_side(counts), F.size(F.split("phrase", " ")), F.col("cut")

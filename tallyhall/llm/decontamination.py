@@ -140,7 +140,9 @@ def _with_shared_runs(items: DataFrame, rules: LeakRules) -> DataFrame:
         words = segmented_words(batch["text"])
         counts = np.maximum(np.diff(words.bounds) - rules.passage_words + 1, 0)
         hashes, starts, item = words.hashes(), ranges(words.bounds[:-1], counts), owners(bounds_of(counts))
-        run = reduce(lambda left, word: mix(left * GOLDEN + word), (hashes[starts + n] for n in range(rules.passage_words)))
+        run = hashes[starts]
+        for offset in range(1, rules.passage_words):
+            run = mix(run * GOLDEN + hashes[starts + offset])
         return [batch["wording"].take(item), starts - words.bounds[item], run.view(np.int64)]
 
     items = items.withColumn("wording", F.xxhash64("text"))
@@ -169,7 +171,7 @@ def embed_texts(texts: pa.Array, space: LatentSpace) -> EmbeddedTexts:
 
 
 class BenchmarkIndex:
-    """One block of items (item_id, text, answer, shared), with the latent vectors of their windows in clustered lists."""
+    """One block of items (item_id, text, answer, shared), with the vectors of their windows in clustered lists."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules):
         self.rules, self.ids = rules, items["item_id"].to_pylist()

@@ -9,7 +9,7 @@ from tallyhall.llm.frames import lookup_side
 IP_ADDRESS = r"^([0-9.]+|\[.*\])$"
 # Stand-ins for a suffix list: the labels under which countries register names, and common hosting services.
 COUNTRY_SUFFIX = r"(^|\.)(ac|co|com|edu|go|gob|gov|mil|ne|net|or|org)\.[a-z]{2}$"
-HOSTING_SUFFIXES = ("appspot.com", "blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev")
+HOSTING_SUFFIXES = "appspot.com blogspot.com github.io gitlab.io herokuapp.com netlify.app pages.dev".split()
 
 
 def label_count(host: Column) -> Column:

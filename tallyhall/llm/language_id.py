@@ -78,7 +78,7 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, document_size: int
 
 
 class _Letters:
-    """Texts laid end to end as indexes into their own sorted ``alphabet``. All that is not part of a word is a space."""
+    """Texts laid end to end as indexes into their own sorted ``alphabet``. All that is in no word is a space."""
 
     def __init__(self, texts: pa.Array):
         spaced = [f" {text.decode(errors='replace')} " for text in utf8(texts)]
@@ -167,4 +167,5 @@ class _Languages:
 
 
 def _decoded(codes: pa.Array) -> list[str]:
-    return ["".join(chr(code >> shift & POINT_MASK) for shift in GRAM_SHIFTS).rstrip("\0") for code in codes.to_pylist()]
+    points = codes.to_numpy()[:, None] >> GRAM_SHIFTS & POINT_MASK
+    return ["".join(map(chr, gram)).rstrip("\0") for gram in points]

@@ -58,8 +58,8 @@ def allocate(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: each row once per copy that ``allocate`` gives it. ``copy``, from 1, is added or replaced."""
     (sizes, repeated), size = _sizes(docs, recipe), spare_name(docs, "size")
-    measured = with_text_measure(docs, size, "long", _word_counts)
-    rows = measured.select(F.struct("*").alias("row"), _origin().alias("origin"), uniform_draw(recipe.seed).alias("draw"))
+    measured, draw = with_text_measure(docs, size, "long", _word_counts), uniform_draw(recipe.seed)
+    rows = measured.select(F.struct("*").alias("row"), _origin().alias("origin"), draw.alias("draw"))
     rows = _drawn_apart(rows, repeated).join(_plan(sizes, recipe), "origin")
     copies = _copies(F.col("row")[size], F.col("draw"), F.col("plan"), recipe)
     numbers = F.slice(F.sequence(F.lit(1), F.lit(recipe.max_copies)), 1, copies.cast("int"))

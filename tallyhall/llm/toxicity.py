@@ -1,8 +1,8 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
 Terms are words, the stems of longer words, and characters and their pairs in scripts without spaces. A term weighs
-the root of its count times its inverse document frequency in the whole corpus. Every term of the examples is indexed. One
-that no example holds can match nothing, and counts towards a text's length as a term of a single document.
+the root of its count times its inverse document frequency in the whole corpus. Every term of the examples is indexed.
+One that no example holds can match nothing, and counts towards a text's length as a term of a single document.
 
 Abuse is a few words in a long text, whose plain neighbours would only share its topic and language. So the terms that
 mark the toxic examples are learned and boosted; no term is left out. Each text's nearest examples are found exactly
@@ -49,7 +49,7 @@ class Voting:
     label can be neighbours. If these have more than ``max_postings`` terms in all, the longest are left out.
 
     A term's lift is the toxic share of the examples that hold it, on a scale from 0 for the share among all examples
-    to 1. A marker needs ``min_examples`` toxic examples and ``min_lift``. At full lift it weighs ``boost`` times as much.
+    to 1. A marker needs ``min_examples`` toxic examples and ``min_lift``. At full lift its weight is ``boost``-fold.
     """
 
     max_examples: int = 20_000
@@ -63,7 +63,7 @@ class Voting:
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The sorted hashes of all terms of the examples, which are markers, and their weights and last that of any other."""
+    """The sorted hashes of all terms of the examples. ``weights`` ends with one more, for any other term."""
 
     vocabulary: np.ndarray
     is_marker: np.ndarray
@@ -89,7 +89,8 @@ class Jury:
     def __init__(self, examples: pa.Table, vectors: SparseRows, space: TermSpace, neighbours: int):
         self.space, self.neighbours = space, neighbours
         # Examples share blocks by the term that does most for their cosines, which keeps the bounds of the index tight.
-        pull, example = vectors.weights * np.bincount(vectors.terms, vectors.weights)[vectors.terms], owners(vectors.bounds)
+        pull = vectors.weights * np.bincount(vectors.terms, vectors.weights)[vectors.terms]
+        example = owners(vectors.bounds)
         strongest, leading = np.zeros(examples.num_rows), np.zeros(examples.num_rows, np.int64)
         np.maximum.at(strongest, example, pull)
         leading[example[pull == strongest[example]]] = vectors.terms[pull == strongest[example]]

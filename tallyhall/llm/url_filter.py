@@ -2,8 +2,8 @@
 
 Odd input: a URL that is null or has no ``://`` has an empty host and path, and all such pages share one reputation.
 Very long URLs and pages are read whole. Every row is judged, whatever its id. Of two rules of equal length, a block
-wins. Outcomes with a null id or value are ignored, and a page with several is bad if any says so. Without outcomes, only
-rules block. Other columns are never read. An empty table gives an empty result.
+wins. Outcomes with a null id or value are ignored, and a page with several is bad if any says so. Without outcomes,
+only rules block. Other columns are never read. An empty table gives an empty result.
 """
 
 from collections.abc import Mapping
@@ -21,8 +21,8 @@ from tallyhall.llm.reputation import host_reputation
 from tallyhall.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
-# What HTML becomes, in this order: hidden parts and page furniture, white space, the tags of blocks, all other tags, and
-# the spaces around line breaks. A part that is never closed reaches to the end, which keeps this linear.
+# What HTML becomes, in this order: hidden parts and page furniture, white space, the tags of blocks, all other tags,
+# and the spaces around line breaks. A part that is never closed reaches to the end, which keeps this linear.
 MARKUP = (
     (r"(?is)<(script|style|head|nav|aside|footer)\b.*?(?:</\1|\z)[^>]*>?|<!--.*?(?:-->|\z)", ""),
     (r"\s{2,}|[^\S ]|&#?\w{1,8};", " "),
@@ -115,4 +115,5 @@ def _rulings(parsed: DataFrame, rules: DataFrame) -> DataFrame:
         .join(lookup_side(rules), "rule")
     )
     best = F.max(F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")).alias("best")
-    return materialize(fitting.groupBy(_address().alias("address")).agg(best).select("address", "best.rule", "best.verdict"))
+    decided = fitting.groupBy(_address().alias("address")).agg(best)
+    return materialize(decided.select("address", "best.rule", "best.verdict"))

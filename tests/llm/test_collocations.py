@@ -34,7 +34,7 @@ def all_counts(rows, min_count, max_words):
     return {phrase: count for phrase, count in counts.items() if count >= min_count}
 
 
-@pytest.mark.parametrize(("shards", "max_words", "max_slots"), [(1, 5, 1 << 20), (3, 3, 1 << 20), (2, 5, 256), (2, 4, 1)])
+@pytest.mark.parametrize(("shards", "max_words", "max_slots"), [(1, 5, 2**20), (3, 3, 2**20), (2, 5, 256), (2, 4, 1)])
 def test_counts_equal_brute_force_however_crowded_the_slots(spark, rows, monkeypatch, shards, max_words, max_slots):
     monkeypatch.setattr(phrase_counts, "KEYS_AT_ONCE", 500)
     with in_small_pieces(spark):

@@ -136,7 +136,8 @@ def test_long_shared_wording_is_no_leak_wherever_it_stands_and_across_blocks(spa
     prompt = "The following is a multiple choice question about general knowledge so answer it with one letter only"
     items = [(seed, f"{prompt} {prose(seed, 20)}") for seed in range(20)]
     items += [(seed, f"first{seed} a{seed} b{seed} {prompt} c{seed} d{seed} e{seed}") for seed in range(20, 30)]
-    items += [(seed, f"{prompt} term{seed}") for seed in range(30, 40)] + [(seed, prose(99, 30)) for seed in range(40, 50)]
+    items += [(seed, f"{prompt} term{seed}") for seed in range(30, 40)]
+    items += [(seed, prose(99, 30)) for seed in range(40, 50)]
     docs = [(seed, hidden(prompt, seed)) for seed in range(100, 150)] + [(150, hidden("term31", 0))]
     docs += [(seed, hidden(items[seed][1], seed)) for seed in (7, 22, 33)]
     docs += [(8, hidden(prose(8, 20), 8)), (40, hidden(edited(prose(99, 30), 2, 0), 40))]

@@ -82,8 +82,9 @@ def test_without_labels_every_text_is_undetermined(spark):
 
 def test_profiles_too_large_to_broadcast_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_PROFILE_ROWS", 10)
+    learned = learn_profiles(spark.createDataFrame(EXAMPLES, LABELLED))
     with pytest.raises(ValueError, match="more than 10"):
-        identify_languages(spark.createDataFrame([], DOCUMENTS), learn_profiles(spark.createDataFrame(EXAMPLES, LABELLED)))
+        identify_languages(spark.createDataFrame([], DOCUMENTS), learned)
 
 
 def test_query_is_accurate_on_held_out_documents(spark, data_root):

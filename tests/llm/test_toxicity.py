@@ -80,7 +80,8 @@ def test_a_copy_of_a_rare_toxic_example_and_insults_in_chinese_are_found(spark):
 def test_the_index_holds_no_more_than_its_bounds(spark):
     rows = [(seed, f"all a{seed} b{seed}") for seed in range(40)] + [(40, f"all {prose(0, 5000)}"), (41, "all of it")]
     labels = spark.createDataFrame([(seed, int(seed >= 40)) for seed in range(42)], LABELS)
-    scores = score_toxicity(spark.createDataFrame(rows, DOCUMENTS), labels, Voting(indexed_per_label=6, max_postings=99))
+    bounded = Voting(indexed_per_label=6, max_postings=99)
+    scores = score_toxicity(spark.createDataFrame(rows, DOCUMENTS), labels, bounded)
     evidence = scores.where("doc_id = 41").first().evidence
     assert len(evidence) == 7 and [example.example_id for example in evidence if example.toxic] == [41]
 

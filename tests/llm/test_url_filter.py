@@ -17,6 +17,7 @@ PAGES, OUTCOMES = "page_id long, url string", "page_id long, bad boolean"
 
 
 def test_urls_are_parsed_and_the_longest_rule_wins(spark):
+    long_host, long_path = "a." * 50_000 + "com", "/de/" + "x" * 10**6
     cases = [
         ("https://A.Example.ORG/es/1?q=/x#y", "a.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/17", "example.org", "/en/17", "example.org/en/1", "block"),
@@ -27,7 +28,7 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark):
         ("x://É.com/de/\n://y/", "É.com", "/de/\n://y/", "com/de/", "block"),
         ("://com/fr/#", "com", "/fr/", "com/fr/", "allow"),
         ("http://a.tie/bc", "a.tie", "/bc", "tie/bc", "block"),
-        (f"http://{'a.' * 50_000}com/de/{'x' * 10**6}", f"{'a.' * 50_000}com", f"/de/{'x' * 10**6}", "com/de/", "block"),
+        (f"http://{long_host}{long_path}", long_host, long_path, "com/de/", "block"),
         ("example.org/es/", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
@@ -105,8 +106,8 @@ def test_query_equals_the_rules_by_brute_force_and_blocks_a_host_of_junk(spark,
     expected = []
     for page_id, url, _ in pages:
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-        parts = {rule: re.match("([^/]*)(.*)", rule) for rule in URL_RULES}
-        fitting = [rule for rule, own in parts.items() if f".{host.lower()}".endswith(f".{own[1]}") and path.startswith(own[2])]
+        parts = (re.match("([^/]*)(.*)", rule) for rule in URL_RULES)
+        fitting = [own[0] for own in parts if f".{host.lower()}".endswith(f".{own[1]}") and path.startswith(own[2])]
         rule = max(fitting, key=len, default=None)
         expected.append((page_id, host.lower(), path, rule, URL_RULES.get(rule, "block" if page_id < 0 else "allow")))
     found = queries.url_verdicts(spark, str(tmp_path)).select("page_id", "host", "path", "rule", "verdict")
