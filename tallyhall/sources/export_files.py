@@ -93,7 +93,7 @@ def number_lines(located: DataFrame) -> DataFrame:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``path`` of each file that Spark has listed for a scan, empty ones included. None is opened."""
     paths = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return paths.select(F.regexp_replace(_decoded(F.col("uri")), "^file:///", "file:/").alias("path"))
+    return paths.select(F.regexp_replace(_decoded(F.col("uri")), r"^(\w+:)///", "$1/").alias("path"))
 
 
 def id_in_path(path: Column, name: str) -> Column:

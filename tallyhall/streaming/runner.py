@@ -102,11 +102,11 @@ class RunningJob:
     def finish(self) -> DataFrame:
         """Wait until the feed is drained or the query is stopped, and return the main table."""
         self.query.awaitTermination()
-        if self.settle:
-            _on_current(self.tables, self.settle)
         for table in self.tables:
             table.catch_up()
             table.create()
+        if self.settle:
+            _on_current(self.tables, self.settle)
         return self.read()
 
 

@@ -71,7 +71,6 @@ class _UploadTally:
 
     def settle(self) -> None:
         """Rebuild all standings if they are not those of the current scores."""
-        self.scores.create()
         if not self.standings.has_notes(versions_of(self.scores)):
             rebuild_into(self.standings, self.workspace, self.scores)
 
