@@ -45,6 +45,11 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return rows.hint("merge") if in_doubt and rows.count() > MAX_BROADCAST_ROWS else rows
 
 
+def gather_if_tiny(stored: DataFrame) -> DataFrame:
+    """Put a stored table into one partition if it is surely tiny. Grouping it then takes no shuffle."""
+    return stored.coalesce(1) if is_small(stored, COMPRESSION_MARGIN**2) else stored
+
+
 def group_rows(spark: SparkSession) -> int:
     """How many rows of one group may meet in a task."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tallyhall.operators.windows import before_here
 from tallyhall.schemas import EXPORT
 from tallyhall.scratch import scoped_path
-from tallyhall.session import is_local
+from tallyhall.session import default_settings, is_local
 from tallyhall.sources import folders
 
 LOCATION = ("file", "file_size", "split")
@@ -33,7 +33,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     Raises:
         ValueError: If two files name the same export.
     """
-    scan = spark.read.text(folder, recursiveFileLookup=True)
+    scan = scan_tree(spark, folder, "text")
     if clash := listed_files(scan).groupBy(*_export_in(F.col("path"))).count().where("count > 1").first():
         raise ValueError(f"several files hold export {clash.export_id} of league {clash.league_id}")
     return number_lines(locate_exports(scan))
@@ -90,6 +90,13 @@ def number_lines(located: DataFrame) -> DataFrame:
     )
 
 
+def scan_tree(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
+    """A scan of all files under ``folder``. It is listed in one task per core, not in one per subfolder."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, tasks):
+        return spark.read.load(folder, file_format, recursiveFileLookup=True, **options)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``path`` of each file that Spark has listed for a scan, empty ones included. None is opened."""
     paths = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))

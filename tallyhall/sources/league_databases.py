@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhall.schemas import LIVE_SCORES, QUARANTINED_DATABASES, STORED_SCORES, STORED_STANDINGS
-from tallyhall.sources.export_files import id_in_path, listed_files
+from tallyhall.sources.export_files import id_in_path, listed_files, scan_tree
 
 TABLES = {"scores": STORED_SCORES, "standings": STORED_STANDINGS, "live_scores": LIVE_SCORES}
 ROW_TYPES = {"table_name": "STRING", "modified": "BIGINT", "position": "BIGINT"} | {
@@ -55,7 +55,7 @@ def read_league_databases(spark: SparkSession, folder: str, puzzle_column: str =
                 except _Rejected as fault:
                     yield batch_of(1, file | dict(zip(("reject_reason", "detail"), fault.args)), {})
 
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.db")
+    files = scan_tree(spark, folder, "binaryFile", pathGlobFilter="*.db")
     league, modified = id_in_path(F.col("path"), "league_id"), F.unix_micros("modificationTime")
     # Spark gives no row for an empty file.
     empty = listed_files(files).subtract(files.select("path")).withColumn("reject_reason", F.lit("unreadable"))

@@ -13,6 +13,7 @@ from tallyhall.operators.reports import board_lines, board_pages, with_board_lin
 from tallyhall.rules import Rules
 from tallyhall.schemas import LEAGUE, MESSAGE, PLAYER, PLAYER_DAY, TableSpec
 from tallyhall.scratch import materialize
+from tallyhall.sizing import gather_if_tiny
 from tallyhall.sources.commits import NO_NOTES, Notes
 from tallyhall.sources.tables import Table, empty_rows
 from tallyhall.sources.workspace import Workspace
@@ -108,8 +109,8 @@ def _start_bot(
     seen = workspace.table(memory)
 
     def capture(batch: Batch) -> None:
-        arrivals = materialize(batch.rows, workspace.spark) if seen.exists else batch.rows
-        messages = materialize(_merge_copies(seen.read(matching=arrivals.select(*PLAYER_DAY)), arrivals))
+        arrivals = gather_if_tiny(materialize(batch.rows, workspace.spark)) if seen.exists else batch.rows
+        messages = gather_if_tiny(materialize(_merge_copies(seen.read(arrivals.select(*PLAYER_DAY)), arrivals)))
         if boards:
             boards.record(_changed_winners(messages), batch.stamp)
         else:
