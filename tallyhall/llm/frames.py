@@ -1,11 +1,14 @@
 """DataFrame steps that the operators share. A table of documents has at least ``doc_id`` and ``text``."""
 
+import operator
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -120,6 +123,21 @@ def lookup_side(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored.hint("merge")
 
 
+def built_in_workers(spark: SparkSession, build: Callable[[], object]) -> Broadcast:
+    """A broadcast whose value each Python worker builds once. Only what ``build`` refers to is sent, code included."""
+    return spark.sparkContext.broadcast(_OnArrival(operator.call, _OnArrival(pickle.loads, cloudpickle.dumps(build))))
+
+
+class _OnArrival:
+    """Is unpickled as the result of a call."""
+
+    def __init__(self, function: Callable, argument: object):
+        self.call = function, (argument,)
+
+    def __reduce__(self) -> tuple:
+        return self.call
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """Training rows (doc_id, label, draw, text): the ``max_documents`` labelled ids with the lowest random ``draw``.
 

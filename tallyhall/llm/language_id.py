@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.arrays import bounds_of, owners, positions_in, sum_by_key
-from tallyhall.llm.frames import id_and_text, map_batches, map_texts
+from tallyhall.llm.frames import built_in_workers, id_and_text, map_batches, map_texts
 from tallyhall.llm.words import SPACE, utf8
 from tallyhall.scratch import materialize
 
@@ -69,7 +69,7 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, document_size: int
     rows = profiles.select("lang", "rank", "gram").limit(MAX_PROFILE_ROWS + 1).toArrow()
     if rows.num_rows > MAX_PROFILE_ROWS:
         raise ValueError(f"the profiles hold more than {MAX_PROFILE_ROWS} n-grams")
-    shared = docs.sparkSession.sparkContext.broadcast(_Languages.of(rows, document_size))
+    shared = built_in_workers(docs.sparkSession, lambda: _Languages.of(rows, document_size))
 
     def predict(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], *shared.value.nearest(batch["text"])]

@@ -3,14 +3,13 @@
 import sys
 import unicodedata
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyhall.llm.arrays import bounds_of, mix, ranges
+from tallyhall.llm.arrays import bounds_of, mix, ranges, run_bounds
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SPACE = ord(" ")
@@ -36,6 +35,20 @@ UNSPACED_BLOCKS = {
 }
 
 
+def _twelfths_in_runs() -> tuple[np.ndarray, np.ndarray]:
+    """The first code point of each run that stands for the same part of a word, and that part."""
+    table = np.full(sys.maxunicode + 1, WHOLE_WORD, np.uint8)
+    for kind, blocks in UNSPACED_BLOCKS.items():
+        for first, last in blocks:
+            signs = [unicodedata.category(chr(point))[0] in "PSZ" for point in range(first, last + 1)]
+            table[first : last + 1] = np.where(signs, SIGN, kind)
+    starts = run_bounds(table)[:-1]
+    return starts, table[starts]
+
+
+RUN_STARTS, RUN_TWELFTHS = _twelfths_in_runs()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts in order. Text ``i`` has the words ``bounds[i]:bounds[i + 1]``."""
@@ -144,17 +157,7 @@ def _twelfths_at(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
     first, second, third, fourth = (raw[starts + offset].astype(np.int32) for offset in range(4))
     points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
     points = np.where(first >= 0xF0, points << 6 | fourth & 0x3F, points)
-    return np.where(first >= 0xE0, _twelfths_by_code_point()[points], WHOLE_WORD)
-
-
-@cache
-def _twelfths_by_code_point() -> np.ndarray:
-    table = np.full(sys.maxunicode + 1, WHOLE_WORD, np.uint8)
-    for kind, blocks in UNSPACED_BLOCKS.items():
-        for first, last in blocks:
-            signs = [unicodedata.category(chr(point))[0] in "PSZ" for point in range(first, last + 1)]
-            table[first : last + 1] = np.where(signs, SIGN, kind)
-    return table
+    return np.where(first >= 0xE0, RUN_TWELFTHS[np.searchsorted(RUN_STARTS, points, "right") - 1], WHOLE_WORD)
 
 
 def _repaired(texts: pa.Array) -> pa.Array:
