@@ -1,13 +1,13 @@
 """Streaming jobs that accept only the puzzles of the calendar, which may grow while they run or are stopped.
 
 A row whose puzzle is unknown is held in a table of its own, however long it takes. The calendar is watched as a second
-stream, so a new day starts a batch and releases its rows even if nothing else arrives. The days delivered so far are
-noted with the held rows. A replayed batch thus sees the calendar as it first did, even if that has grown since.
+stream, so a new day starts a batch and releases its rows even if nothing else arrives. A batch notes its calendar
+with its id, so that a replay which skips a write does not admit more rows than that write held.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from tallyhall.operators.windows import Step
 from tallyhall.schemas import PLAYER_DAY, PUZZLES, TableSpec
 from tallyhall.scratch import materialize
 from tallyhall.sources.tables import Table
-from tallyhall.sources.workspace import Workspace
+from tallyhall.sources.workspace import Workspace, input_path
 from tallyhall.streaming.runner import Batch, Feed, RunningJob, start_job
 
 
@@ -32,27 +32,32 @@ def start_calendar_job(
 
     ``handle`` gets the ``winners``, one per day, of the rows that have just arrived or been released.
     """
-    held = workspace.table(held_spec)
+    spark, held, note = workspace.spark, workspace.table(held_spec), f"{held_spec.name}_calendar"
+    calendar = feed.calendar or input_path(workspace.input_dir, PUZZLES)
+
+    def known_days(batch: Batch) -> list[int]:
+        """The calendar has one row per day, however many leagues there are."""
+        for table in tables:
+            if table.has_notes(batch.stamp):
+                return table.notes[note]
+        return sorted({day.puzzle for day in spark.read.schema("puzzle BIGINT").parquet(calendar).dropna().collect()})
 
     def admit(batch: Batch) -> None:
-        delivered = materialize(winners(batch.rows), workspace.spark)
-        new_days, rows = delivered.where("league_id IS NULL").select("puzzle"), delivered.where("league_id IS NOT NULL")
-        # The calendar has one row per day, however many leagues there are.
-        added = {puzzle for (puzzle,) in new_days.collect()}
-        days = sorted(added.union(held.notes.get("calendar", ())))
+        days = known_days(batch)
         is_known = F.expr(f"puzzle IN ({', '.join(map(str, days))})" if days else "false")
-        if releasing := bool(added and held.exists):
-            rows = materialize(winners(rows.unionByName(held.read(new_days))))
-        handle(replace(batch, rows=rows.where(is_known)))
+        added = sorted(set(days).difference(held.notes.get(note, ()))) if held.exists else []
+        new_days = spark.createDataFrame(pa.table({"puzzle": added})) if added else None
+        rows = materialize(winners(batch.rows.unionByName(held.read(new_days)) if added else batch.rows), spark)
+        handle(Batch(rows.where(is_known), {**batch.stamp, note: days}))
         # Written last: until it is, a replay of this batch releases the same rows again.
         waiting = improvements(held, rows.where(~is_known), winners)
-        if releasing:
-            held.replace_matching(new_days, waiting, {"calendar": days})
+        if added:
+            held.replace_matching(new_days, waiting, {note: days})
         else:
-            held.upsert(waiting, {"calendar": days})
+            held.upsert(waiting, {note: days})
 
-    calendar = Feed(feed.calendar).open(workspace, PUZZLES).select("puzzle").dropna()
-    both = stream.select(*held_spec.columns).dropna(subset="league_id").unionByName(calendar, allowMissingColumns=True)
+    day_arrivals = Feed(calendar).open(workspace, PUZZLES).select("puzzle").where(F.lit(False))
+    both = stream.select(*held_spec.columns).unionByName(day_arrivals, allowMissingColumns=True)
     return start_job(both, workspace, held_spec.name, feed, admit, [held, *tables])
 
 
