@@ -54,7 +54,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: DataFrame, policy:
     """Per row of ``pages`` (page_id, url): page_id, host, path, rule, verdict, bad_rate and bad_rate_at_least.
 
     ``outcomes`` (page_id, bad) labels some of the pages. ``rules`` (rule, verdict) may be of any size. A rule is a host
-    with the start of a path, such as ``example.org/es/``. It fits that host and all subdomains, and the longest decides.
+    with the start of a path, such as ``example.org/es/``. It fits that host and all subdomains; the longest decides.
 
     Raises:
         ValueError: If a rule's verdict is neither "allow" nor "block".

@@ -6,7 +6,6 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
