@@ -20,12 +20,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm.arrays import GOLDEN, bounds_of, mix, owners, positions_in, ranges, run_bounds, sigmoid
 from tallyhall.llm.block_max import BlockMaxIndex, SparseRows
-from tallyhall.llm.frames import id_and_text, labelled_sample, map_batches, map_texts, sum_over_texts
+from tallyhall.llm.frames import built_in_workers, id_and_text, labelled_sample, map_batches, map_texts, sum_over_texts
 from tallyhall.llm.optimise import minimise
 from tallyhall.llm.words import segmented_words
 from tallyhall.scratch import materialize
@@ -69,10 +70,14 @@ class TermSpace:
     is_marker: np.ndarray
     weights: np.ndarray
 
-    def vectors(self, terms: np.ndarray, text: np.ndarray, counts: np.ndarray, texts: int) -> SparseRows:
-        """From ``count_terms``, the part of each text's unit vector that lies in the vocabulary."""
-        place = positions_in(self.vocabulary, terms)
-        weights = np.sqrt(counts) * self.weights[place]
+    def vectors(self, texts: pa.Array) -> SparseRows:
+        """The part of each text's unit vector that lies in the vocabulary."""
+        terms, text, counts = count_terms(texts)
+        return self.weigh(positions_in(self.vocabulary, terms), text, counts, len(texts))
+
+    def weigh(self, place: np.ndarray, text: np.ndarray, counts: np.ndarray, texts: int) -> SparseRows:
+        """The same from counts of terms by their ``place`` in the vocabulary, which is -1 for all others."""
+        weights = np.sqrt(counts, dtype=np.float64) * self.weights[place]
         weights /= np.sqrt(np.bincount(text, weights**2))[text]
         known = np.flatnonzero(place >= 0)
         known = known[np.argsort(text[known].astype(np.min_scalar_type(texts)), kind="stable")]
@@ -104,7 +109,7 @@ class Jury:
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
         """The margin of the votes and the evidence for each text."""
-        vectors = self.space.vectors(*count_terms(texts), len(texts))
+        vectors = self.space.vectors(texts)
         rows, cosines = self.index.nearest(vectors, self.neighbours)
         found = rows >= 0
         columns = [self.ids[rows[found]], cosines[found], self.toxic[rows[found]]]
@@ -114,7 +119,7 @@ class Jury:
 
     def judge_by_others(self, labelled: pa.RecordBatch) -> np.ndarray:
         """The margin of each (doc_id, text) without its own vote."""
-        vectors = self.space.vectors(*count_terms(labelled["text"]), labelled.num_rows)
+        vectors = self.space.vectors(labelled["text"])
         found = self.index.nearest(vectors, self.neighbours + 1)
         others = np.argsort(self.ids[found[0]] == labelled["doc_id"].to_numpy()[:, None], axis=1, kind="stable")[:, :-1]
         return self._margins(vectors, *(np.take_along_axis(part, others, 1) for part in found))
@@ -135,7 +140,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()
     # Copies of one text are one example, or its every word would look like a sign of its label.
     distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"), F.min("draw").alias("draw"))
     examples = materialize(distinct.select("doc_id", "label", "draw", "text"))
-    jury = docs.sparkSession.sparkContext.broadcast(_convene(texts, examples, voting))
+    jury = _convene(texts, examples, voting)
 
     def vote(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], jury.value.judge_by_others(batch), batch["label"]]
@@ -161,17 +166,22 @@ def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys & ~ROW_MASK, keys & ROW_MASK, counts
 
 
-def _convene(texts: DataFrame, examples: DataFrame, voting: Voting) -> Jury:
+def _convene(texts: DataFrame, examples: DataFrame, voting: Voting) -> Broadcast:
+    """The ``Jury``. It travels as the counts of its terms, which take a fifth of the room of its index."""
     chosen = _indexed_examples(examples, voting)
     (terms, bounds), (counts, _) = _flattened(chosen["terms"]), _flattened(chosen["counts"])
-    vocabulary = np.sort(terms)
-    vocabulary = vocabulary[run_bounds(vocabulary)[:-1]]
+    vocabulary, terms = np.unique(terms, return_inverse=True)
+    terms, counts = terms.astype(np.int32), counts.astype(np.min_scalar_type(counts.max(initial=0)))
     weights = _inverse_frequencies(texts, vocabulary)
     markers, lifts = learn_markers(examples, voting)
     place = positions_in(vocabulary, markers)
     weights[place[place >= 0]] *= 1 + (voting.boost - 1) * lifts[place >= 0]
     space = TermSpace(vocabulary, np.isin(np.arange(len(vocabulary)), place), weights)
-    return Jury(chosen, space.vectors(terms, owners(bounds), counts, chosen.num_rows), space, voting.neighbours)
+    members = chosen.select(["doc_id", "label"])
+    return built_in_workers(
+        texts.sparkSession,
+        lambda: Jury(members, space.weigh(terms, owners(bounds), counts, len(members)), space, voting.neighbours),
+    )
 
 
 def _indexed_examples(examples: DataFrame, voting: Voting) -> pa.Table:
