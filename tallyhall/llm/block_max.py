@@ -34,7 +34,7 @@ class BlockMaxIndex:
     Apart from the ``dense_terms``, a term takes room only in the blocks where it occurs.
     """
 
-    def __init__(self, rows: SparseRows, terms: int, block_rows: int = 128, dense_terms: int = DENSE_TERMS):
+    def __init__(self, rows: SparseRows, terms: int, block_rows: int = 512, dense_terms: int = DENSE_TERMS):
         self.block_rows = block_rows
         self.blocks = max(1, -(-(len(rows.bounds) - 1) // block_rows))
         block, slot = np.divmod(owners(rows.bounds).astype(np.int32), block_rows)
@@ -75,13 +75,16 @@ class BlockMaxIndex:
         place = np.full(len(probes.dense), -1)
         place[chosen] = np.arange(len(chosen))
         met = probes.by_block[slice(*probes.block_bounds[block : block + 2])]
-        met = met[place[probes.queries[met]] >= 0]
-        starts = self.piece_bounds[probes.pieces[met]]
-        sizes = self.piece_bounds[probes.pieces[met] + 1] - starts
+        met = met.compress(place.take(probes.queries.take(met)) >= 0)
+        starts = self.piece_bounds.take(pieces := probes.pieces.take(met))
+        sizes = self.piece_bounds.take(pieces + 1) - starts
         posting = ranges(starts, sizes)
+        cells = np.repeat(place.take(probes.queries.take(met)) * self.block_rows, sizes)
+        cells += self.slots.take(posting)
+        products = np.repeat(probes.weights.take(met), sizes)
+        products *= self.weights.take(posting)
         cosines = probes.dense[chosen] @ self.dense[block]
-        cells = np.repeat(place[probes.queries[met]] * self.block_rows, sizes) + self.slots[posting]
-        np.add.at(cosines.ravel(), cells, np.repeat(probes.weights[met], sizes) * self.weights[posting])
+        cosines += np.bincount(cells, products, cosines.size).reshape(cosines.shape)
         return cosines.round(DIGITS)
 
 
@@ -89,17 +92,17 @@ class _Probes:
     """Queries laid against an index: their dense part, the pieces that their other terms meet, and their bounds."""
 
     def __init__(self, index: BlockMaxIndex, queries: SparseRows):
-        query, place = owners(queries.bounds), index.dense_place[queries.terms]
+        query, place = owners(queries.bounds).astype(np.int32), index.dense_place[queries.terms]
         self.dense = np.zeros((len(queries.bounds) - 1, index.dense.shape[1]))
         self.dense[query[place >= 0], place[place >= 0]] = queries.weights[place >= 0]
         starts = index.term_pieces[queries.terms]
         counts = index.term_pieces[queries.terms + 1] - starts
-        self.pieces = ranges(starts, counts)
+        self.pieces = ranges(starts, counts).astype(np.int32)
         self.queries, self.weights = np.repeat(query, counts), np.repeat(queries.weights, counts)
-        blocks = index.piece_blocks[self.pieces]
+        blocks = index.piece_blocks.take(self.pieces)
         self.ceilings = self.dense @ index.dense_maxima
-        most = self.weights * index.piece_maxima[self.pieces]
-        np.add.at(self.ceilings.ravel(), self.queries * index.blocks + blocks, most)
+        cells, most = self.queries * index.blocks + blocks, self.weights * index.piece_maxima.take(self.pieces)
+        self.ceilings += np.bincount(cells, most, self.ceilings.size).reshape(self.ceilings.shape)
         self.by_block = np.argsort(blocks, kind="stable")
         self.block_bounds = np.searchsorted(blocks[self.by_block], np.arange(index.blocks + 1))
 
