@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyhall.llm.arrays import owners, ranges, run_bounds
+from tallyhall.llm.arrays import bounds_of, owners, ranges, run_bounds
 
 # Cosines are rounded to this many digits, so that equal vectors tie exactly.
 DIGITS = 12
@@ -20,6 +20,12 @@ class SparseRows:
     weights: np.ndarray
     bounds: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """These rows, in this order."""
+        lengths = np.diff(self.bounds)[rows]
+        entries = ranges(self.bounds[rows], lengths)
+        return SparseRows(self.terms[entries], self.weights[entries], bounds_of(lengths))
+
     def unit(self) -> "SparseRows":
         """The rows scaled to length one."""
         row = owners(self.bounds)

@@ -93,15 +93,8 @@ class Jury:
 
     def __init__(self, examples: pa.Table, vectors: SparseRows, space: TermSpace, neighbours: int):
         self.space, self.neighbours = space, neighbours
-        # Examples share blocks by the term that does most for their cosines, which keeps the bounds of the index tight.
-        pull = vectors.weights * np.bincount(vectors.terms, vectors.weights)[vectors.terms]
-        example = owners(vectors.bounds)
-        strongest, leading = np.zeros(examples.num_rows), np.zeros(examples.num_rows, np.int64)
-        np.maximum.at(strongest, example, pull)
-        leading[example[pull == strongest[example]]] = vectors.terms[pull == strongest[example]]
-        order, lengths = np.lexsort((strongest, leading)), np.diff(vectors.bounds)
-        entries = ranges(vectors.bounds[order], lengths[order])
-        indexed = SparseRows(vectors.terms[entries], vectors.weights[entries], bounds_of(lengths[order]))
+        order = _similar_together(vectors)
+        indexed = vectors.take(order)
         self.index = BlockMaxIndex(indexed, len(space.vocabulary))
         # The extra last element is what the padding of a short list of neighbours points to.
         self.ids, labels = (np.append(examples[name].to_numpy()[order], 0) for name in ("doc_id", "label"))
@@ -184,6 +177,16 @@ def _convene(texts: DataFrame, examples: DataFrame, voting: Voting) -> Broadcast
     )
 
 
+def _similar_together(vectors: SparseRows) -> np.ndarray:
+    """An order by the term that does most for each vector's cosines, which keeps the bounds of the index tight."""
+    pull, row = vectors.weights * np.bincount(vectors.terms, vectors.weights)[vectors.terms], owners(vectors.bounds)
+    strongest, leading = np.zeros((2, len(vectors.bounds) - 1))
+    np.maximum.at(strongest, row, pull)
+    leads = pull == strongest[row]
+    leading[row[leads]] = vectors.terms[leads]
+    return np.lexsort((strongest, leading))
+
+
 def _indexed_examples(examples: DataFrame, voting: Voting) -> pa.Table:
     """(doc_id, label, terms, counts) of the examples that can be neighbours."""
 
