@@ -1,6 +1,6 @@
 """Jobs that take in the files that leagues bring along. All can be rerun, and leave the files as they are."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tallyhall.scratch import materialize, scratch_scope
 from tallyhall.sizing import broadcast_if_few
 from tallyhall.sources.export_files import read_export_file, read_named_files
 from tallyhall.sources.league_databases import TABLES, read_league_databases
+from tallyhall.sources.side_by_side import write_side_by_side
 from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace
 
@@ -65,18 +66,17 @@ def import_databases(workspace: Workspace, folder: str, puzzle_column: str = "pu
         sound = rows.join(broadcast_if_few(faults.select("path")), "path", "anti")
         loaded = {name: sound.where(F.col("table_name") == name) for name in tables}
         with PlayerTotals(workspace, tables["scores"]).following(loaded["scores"]):
-            for name, table in tables.items():
-                table.upsert(_lacking(table, loaded[name]))
+            write_side_by_side(workspace.spark, *(partial(_add_lacking, tables[name], loaded[name]) for name in tables))
     labelled = (table.read().select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
     parts = (part.withColumnRenamed("week_start", "puzzle") for part in labelled)
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
-def _lacking(table: Table, loaded: DataFrame) -> DataFrame:
+def _add_lacking(table: Table, loaded: DataFrame) -> None:
     key = table.spec.key
     values = F.struct(*(column for column in table.spec.columns if column not in key))
     newest = loaded.groupBy(*key).agg(F.max_by(values, F.struct("modified", "path", "position")).alias("newest"))
-    return newest.select(*key, "newest.*").join(table.read(loaded.select("league_id")), key, "anti")
+    table.upsert(newest.select(*key, "newest.*").join(table.read(loaded.select("league_id")), key, "anti"))
 
 
 def _chat_lines(workspace: Workspace) -> Table:

@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyhall.sources import folders
+from tallyhall.sources.side_by_side import wait_for_turn
 
 ATTEMPTS = 5
 Notes = Mapping[str, Any]
@@ -59,6 +60,7 @@ def write_commit(
     name = f"write=v{first}-{last}-{uuid.uuid4().hex[:8]}"
     writer.parquet(f"{table_path}/{name}")
     _written_in_this_run.add(f"{table_path}/{name}")
+    wait_for_turn()
     draft, marker = f"{table_path}/_versions/_{uuid.uuid4().hex}", f"{table_path}/_versions/{last}"
     folders.write_text(spark, f"{draft}/{name}", json.dumps(dict(notes)))
     folders.rename(spark, draft, marker)

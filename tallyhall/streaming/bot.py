@@ -1,6 +1,8 @@
 """The live bot: skip messages seen before, keep each player's latest result, and publish average leaderboards."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tallyhall.schemas import LEAGUE, MESSAGE, PLAYER, PLAYER_DAY, TableSpec
 from tallyhall.scratch import materialize
 from tallyhall.sizing import gather_if_tiny
 from tallyhall.sources.commits import NO_NOTES, Notes
+from tallyhall.sources.side_by_side import write_side_by_side
 from tallyhall.sources.tables import Table, empty_rows
 from tallyhall.sources.workspace import Workspace
 from tallyhall.streaming.runner import Batch, Feed, RunningJob, start_job
@@ -60,24 +63,29 @@ class _Boards:
 
     def record(self, winners: DataFrame, stamp: Notes) -> None:
         """Publish the boards that these new scores change, then store the scores."""
-        summed = {"batch": dict(stamp)}
-        if not self.are_current:
-            placed = self._placed(player_sums(upsert_rows(self.scores.read(), winners, PLAYER_DAY), self.rules))
-            if self.texts:
-                self.texts.replace(board_pages(board_lines(placed, self.rules)))
-            self.rows.replace(placed, summed)
-        elif not self.rows.has_notes(summed):
-            placed = self._placed(self._sums_after(winners))
-            if self.texts:
-                self.texts.upsert(board_pages(board_lines(placed, self.rules)))
-            self.rows.upsert(placed.where("terms > 1 OR NOT (place <=> old_place)"), summed)
-        self.scores.upsert(winners, {self.rows.spec.name: self.scores.version + 1})
+        write_side_by_side(
+            self.scores.spark,
+            lambda: self._publish(winners, {"batch": dict(stamp)}),
+            lambda: self.scores.upsert(winners, {self.rows.spec.name: self.scores.version + 1}),
+        )
 
     def settle(self) -> None:
         """Publish all boards if they are out of date."""
         if not self.are_current:
             self.record(empty_rows(self.scores.spark, self.scores.spec), NO_NOTES)
 
+    def _publish(self, winners: DataFrame, summed: Notes) -> None:
+        if not self.are_current:
+            placed = self._placed(player_sums(upsert_rows(self.scores.read(), winners, PLAYER_DAY), self.rules))
+            self._write(Table.replace, placed, placed, summed)
+        elif not self.rows.has_notes(summed):
+            placed = self._placed(self._sums_after(winners))
+            self._write(Table.upsert, placed, placed.where("terms > 1 OR NOT (place <=> old_place)"), summed)
+
+    def _write(self, write: Callable[..., None], placed: DataFrame, changed: DataFrame, summed: Notes) -> None:
+        texts = [lambda: write(self.texts, board_pages(board_lines(placed, self.rules)))] if self.texts else []
+        write_side_by_side(self.rows.spark, *texts, lambda: write(self.rows, changed, summed))
+
     def _sums_after(self, winners: DataFrame) -> DataFrame:
         """The sums of all players in the leagues with news. Those of a player with several ``terms`` may have moved."""
         replaced = self.scores.read(winners.select(*PLAYER_DAY)).withColumn("results", F.lit(-1))
@@ -89,7 +97,7 @@ class _Boards:
 
     @staticmethod
     def _placed(sums: DataFrame) -> DataFrame:
-        return with_board_line(place_by_average(materialize(sums), stored=True))
+        return with_board_line(place_by_average(gather_if_tiny(materialize(sums)), stored=True))
 
 
 def _start_bot(
@@ -111,12 +119,10 @@ def _start_bot(
     def capture(batch: Batch) -> None:
         arrivals = gather_if_tiny(materialize(batch.rows, workspace.spark)) if seen.exists else batch.rows
         messages = gather_if_tiny(materialize(_merge_copies(seen.read(arrivals.select(*PLAYER_DAY)), arrivals)))
-        if boards:
-            boards.record(_changed_winners(messages), batch.stamp)
-        else:
-            batch.upsert_once(scores, _changed_winners(messages))
-        # Written last: until it is, a replay of this batch finds the same messages to be news.
-        seen.upsert(messages.where("is_news"))
+        winners = _changed_winners(messages)
+        store = partial(boards.record, winners, batch.stamp) if boards else partial(batch.upsert_once, scores, winners)
+        # The messages count as seen last: until then, a replay of this batch finds the same ones to be news.
+        write_side_by_side(workspace.spark, store, lambda: seen.upsert(messages.where("is_news")))
 
     stream = digest_results(feed.open(workspace, schemas.LIVE_MESSAGES), workspace.rules, trim_bodies=trim_bodies)
     published = [table for table in (boards.texts, boards.rows) if table] if boards else []

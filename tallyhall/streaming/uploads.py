@@ -23,6 +23,7 @@ from tallyhall.scratch import materialize
 from tallyhall.sizing import broadcast_if_few
 from tallyhall.sources.commits import Notes
 from tallyhall.sources.layout import SINCE
+from tallyhall.sources.side_by_side import write_side_by_side
 from tallyhall.sources.tables import versions_of
 from tallyhall.sources.workspace import Workspace
 from tallyhall.streaming.runner import Batch, Feed, RunningJob, start_job
@@ -60,20 +61,28 @@ class _UploadTally:
 
         was_open, is_imported = ~F.col("old_status").eqNullSafe(IMPORTED), F.col("status") == IMPORTED
         lines = lines.join(broadcast_if_few(progress.select(*EXPORT, "status", "old_status")), EXPORT)
-        if not (due := progress.where(was_open & is_imported)).isEmpty():
-            were_current = self.standings.has_notes(versions_of(self.scores))
-            if not self.scores.has_notes(batch.stamp):
-                self._merge(due, lines.where(was_open & is_imported).select(*columns), batch.stamp)
-            rebuild_into(self.standings, self.workspace, self.scores, due.select(*LEAGUE) if were_current else None)
-        # Written last and in this order: until then, a replay finds the same exports due, with all their lines.
-        self.uploads.upsert(progress.where(was_open))
-        self.held.upsert(lines.where(F.col("was_held") == is_imported), delete_if="was_held")
+        is_due = was_open & is_imported
+        # In this order, a replay after a stop in the import finds the same exports due, with all their lines.
+        write_side_by_side(
+            self.workspace.spark,
+            lambda: self._import(progress.where(is_due), lines.where(is_due).select(*columns), batch.stamp),
+            lambda: self.uploads.upsert(progress.where(was_open)),
+            lambda: self.held.upsert(lines.where(F.col("was_held") == is_imported), delete_if="was_held"),
+        )
 
     def settle(self) -> None:
         """Rebuild all standings if they are not those of the current scores."""
         if not self.standings.has_notes(versions_of(self.scores)):
             rebuild_into(self.standings, self.workspace, self.scores)
 
+    def _import(self, due: DataFrame, lines: DataFrame, stamp: Notes) -> None:
+        if due.isEmpty():
+            return
+        were_current = self.standings.has_notes(versions_of(self.scores))
+        if not self.scores.has_notes(stamp):
+            self._merge(due, lines, stamp)
+        rebuild_into(self.standings, self.workspace, self.scores, due.select(*LEAGUE) if were_current else None)
+
     def _merge(self, exports: DataFrame, lines: DataFrame, stamp: Notes) -> None:
         """The log is written first, since it cannot be worked out again once the scores have changed."""
         rules, puzzles = self.workspace.rules, self.workspace.read(schemas.PUZZLES)

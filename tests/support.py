@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from tallyhall import schemas
 from tallyhall.sizing import GROUP_ROWS_SETTING, SMALL_INPUT_SETTING
-from tallyhall.sources import tables as stored_tables
+from tallyhall.sources import folders
 from tallyhall.streaming.runner import Feed
 
 SPLIT_EVERYTHING = {SMALL_INPUT_SETTING: "0", GROUP_ROWS_SETTING: "5"}
@@ -134,13 +134,12 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at_write(number):
     """Let that many table writes through, then stop during the next: its files are there, but not its marker."""
-    writes, write_commit = itertools.count(), stored_tables.write_commit
+    writes, rename = itertools.count(), folders.rename
 
-    def write_or_stop(spark, writer, table_path, first, last, *notes):
-        if next(writes) < number:
-            return write_commit(spark, writer, table_path, first, last, *notes)
-        writer.parquet(f"{table_path}/write=v{first}-{last}-{number:08x}")
-        raise Stopped
+    def claim_or_stop(spark, draft, marker):
+        if next(writes) >= number:
+            raise Stopped
+        rename(spark, draft, marker)
 
-    with mock.patch.object(stored_tables, "write_commit", write_or_stop):
+    with mock.patch.object(folders, "rename", claim_or_stop):
         yield
