@@ -4,6 +4,7 @@ Each source gets a target in words. Its documents first get the whole copies tha
 is a sample of fixed size in words: documents are ranked by the odds of a uniform draw divided by their inclusion odds,
 and taken in that order for as long as that brings the total nearer. A source therefore misses its target by at most
 half of one document. No source is sorted: a histogram of ranks finds the one thin bin in which the sample ends.
+The sources may be as many as the hosts of a crawl: they meet in one task only if a check has shown them to be few.
 
 Odd input: a null text has no words, and a document without words is never taken. Null is a source like any other.
 Draws depend on id, text and seed alone, so reruns agree and null ids are fine. The repeats of a row are numbered, and
@@ -11,6 +12,7 @@ each draws for itself. A very long text is taken or left whole. The mix passes o
 names. An empty table gives an empty result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +25,7 @@ from tallyhall.llm.frames import lookup_side, map_texts, spare_name, with_text_m
 from tallyhall.llm.words import spaced_words
 from tallyhall.operators.windows import number_rows
 from tallyhall.scratch import materialize
+from tallyhall.sizing import gather_if_tiny
 
 
 @dataclass(frozen=True)
@@ -119,42 +122,53 @@ def _copies(size: Column, draw: Column, plan: Column, recipe: Recipe) -> Column:
     return F.when(size > 0, plan["whole_copies"] + sampled.cast("long")).otherwise(0)
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     source = F.col("origin.source")
     if isinstance(weights, Mapping):
         named = (F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    position = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-    return F.lit([float(value) for value in weights])[position % len(weights)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    in_one_group = sources.withColumns({"group": F.lit(0), "is_null": source.isNull()})
+    placed = number_rows(in_one_group, ["group"], ["is_null", "origin"], "place")
+    weight = F.lit([float(value) for value in weights])[(F.col("place") - 1) % len(weights)]
+    return placed.select(*sources.columns, weight.alias("weight"))
+
+
+def _level(sources: DataFrame, recipe: Recipe) -> float:
+    """The words per unit of weight, raised by what the capped sources cannot take until no further one is capped.
+
+    Each step is one aggregate over the sources, with at most two rows for each weight of the recipe.
+    """
+    level, cap = 0.0, F.col("source_size") * recipe.max_copies
+    while True:
+        by_class = sources.groupBy("weight", (cap < F.col("weight") * level).alias("is_capped"))
+        classes = by_class.agg(F.count("*").alias("sources"), F.sum("source_size").alias("words")).collect()
+        open_weight = math.fsum(row.weight * row.sources for row in classes if not row.is_capped)
+        capped_words = recipe.max_copies * sum(row.words for row in classes if row.is_capped)
+        open_words = recipe.share * sum(row.words for row in classes) - capped_words
+        if not open_weight or open_words / open_weight <= level:
+            return level
+        level = open_words / open_weight
 
 
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source, with its target split into whole copies and a remainder to sample."""
+    """One stored row per source, with its target split into whole copies and a remainder to sample."""
     size = F.col("size")
     # Summed as decimals, which unlike doubles give the same total in any order.
     mass = F.sum(F.when(size > 0, size * recipe.importance(size)).cast("decimal(38, 6)")).cast("double").alias("mass")
     sources = sizes.groupBy("origin").agg(F.sum(size).alias("source_size"), F.count("*").alias("rows"), mass)
-    sources = sources.withColumns({"weight": _weight(recipe.weights), "cap": F.col("source_size") * recipe.max_copies})
-
-    # Sources reach their caps in the order of cap / weight. Capping one more raises the words per unit of weight for
-    # the rest for exactly as long as it is needed, so the final level is the highest along that order.
-    by_headroom = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "origin")
-    everything = Window.partitionBy()
-    capped_words = F.sum("cap").over(by_headroom) - F.col("cap")
-    open_weight = F.sum("weight").over(everything) - F.sum("weight").over(by_headroom) + F.col("weight")
-    level = F.try_divide(F.sum("source_size").over(everything) * recipe.share - capped_words, open_weight)
-    sources = sources.withColumn("level", F.when(F.col("weight") > 0, level).otherwise(0.0))
-    target = F.least(F.col("cap").cast("double"), F.col("weight") * F.max("level").over(everything))
+    sources = materialize(_weighted(sources, recipe.weights))
+    cap = (F.col("source_size") * recipe.max_copies).cast("double")
+    target = F.least(cap, F.col("weight") * _level(gather_if_tiny(sources), recipe))
 
     whole_copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sources = sources.withColumn("target", target).withColumn("whole_copies", whole_copies)
     sources = sources.withColumn("remainder", F.col("target") - F.col("whole_copies") * F.col("source_size"))
-    return sources.withColumn("scale", F.try_divide("remainder", "mass")).drop("weight", "cap", "level", "mass")
+    return sources.withColumn("scale", F.try_divide("remainder", "mass")).drop("weight", "mass")
 
 
 def _plan(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """(origin, plan): all that is needed to tell the copies of any document of a source."""
-    targets = materialize(_targets(sizes, recipe))
+    targets = _targets(sizes, recipe)
     rank = _rank(F.col("size"), F.col("draw"), F.col("scale"), recipe)
     ranked = sizes.join(lookup_side(targets), "origin").where("size > 0 AND remainder > 0").withColumn("rank", rank)
     # With the square root of its rows as bins, neither a source's histogram nor its last bin outgrows a task.

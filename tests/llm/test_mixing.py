@@ -6,7 +6,9 @@ import pytest
 
 from tallyhall.llm import mixing, queries
 from tallyhall.llm.mixing import Recipe, allocate, mix_sources
+from tallyhall.scratch import materialize
 from tests.llm.corpora import tuples, words_of
+from tests.support import final_plan
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -44,6 +46,21 @@ def test_targets_are_capped_and_reshared(docs, allocated):
     assert {row.copies for row in allocated if row.source == "Z" and row.size} == {3}
 
 
+def test_many_sources_get_their_targets_without_meeting_in_one_task(spark, split_groups, monkeypatch):
+    plans, sizes = [], {f"host{number}": 1 + number**3 // 20_000 for number in range(300)} | {None: 7}
+    monkeypatch.setattr(mixing, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    rows = [(doc_id, "w " * size, source) for doc_id, (source, size) in enumerate(sizes.items())]
+    targets = dict(allocate(spark.createDataFrame(rows, SCHEMA)).select("source", "target").collect())
+    assert targets == pytest.approx(reshared_targets(sizes))
+    assert not any("SinglePartition" in plan or "row_number" in plan for plan in plans)
+
+
+def test_a_share_beyond_all_caps_takes_every_copy(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, "a b c", "y")], SCHEMA)
+    found = allocate(docs, Recipe(share=10)).select("doc_id", "target", "copies")
+    assert tuples(found) == [(1, 6.0, 3), (2, 9.0, 3)]
+
+
 def test_sample_equals_a_full_sort_by_pareto_rank(docs, allocated):
     draws = dict(docs.select("doc_id", mixing.uniform_draw(0)).collect())
     by_source = defaultdict(list)
