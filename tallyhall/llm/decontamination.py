@@ -11,8 +11,8 @@
 Wording that many items share, such as a prompt, is not indexed and counts for nothing in an alignment. An item with too
 few words of its own to be recognised in other words has leaked only where all of it stands verbatim.
 
-Words compare without case and punctuation. Texts are never shuffled: the benchmark goes to them, indexed in blocks of
-bounded size. One pass over the corpus embeds each passage once and searches many blocks for it.
+Words compare without case and punctuation. Texts are never shuffled: executors index the benchmark in blocks of bounded
+size, which are broadcast. One pass over the corpus embeds each passage once and searches many blocks for it.
 
 Scripts written without spaces are compared by their characters. Wherever a rule counts words, each character is the
 part of a word that is usual in its script, so that a stock phrase of a dozen characters is no leak.
@@ -22,6 +22,7 @@ repeat give their matches once, and copies of an item do not make its wording sh
 Other columns are never read, and a filter passes them through. If either table is empty, so is the result.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -122,17 +123,28 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFra
     total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 1
     blocks = -(-total_bytes // rules.block_bytes)
     items = items.select(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)).alias("block"), "*")
-    order, items = [(name, "ascending") for name in items.columns], _with_shared_runs(items.distinct(), rules)
+    items = _with_shared_runs(items.distinct(), rules)
 
     def search(first: int) -> DataFrame:
-        held = items.where(F.col("block").between(first, first + rules.blocks_per_pass - 1)).toArrow().sort_by(order)
-        spans = pairwise(run_bounds(held["block"].to_numpy()))
-        indexes = [BenchmarkIndex(held.slice(start, end - start), space, rules) for start, end in spans]
+        indexes = _build_indexes(items, range(first, min(first + rules.blocks_per_pass, blocks)), space, rules)
         return materialize(map_texts(texts, lambda batch: _match_batch(batch, space, indexes), MATCHES, SLICE_BYTES))
 
     return reduce(DataFrame.union, map(search, range(0, blocks, rules.blocks_per_pass))).distinct()
 
 
+def _build_indexes(items: DataFrame, blocks: range, space: LatentSpace, rules: LeakRules) -> list["BenchmarkIndex"]:
+    """Embed and cluster these blocks on the executors. The driver only passes the finished arrays on."""
+
+    def build(block: pa.Table) -> pa.Table:
+        # Sorted, so that the clusters do not depend on the order in which the shuffle delivers the items.
+        in_order = block.sort_by([(name, "ascending") for name in ("item_id", "text", "answer")])
+        return pa.table({"packed": [BenchmarkIndex(in_order, space, rules).pack()]})
+
+    held = items.where(F.col("block").between(blocks[0], blocks[-1])).repartition(len(blocks), "block")
+    built = held.groupBy("block").applyInArrow(build, "packed binary")
+    return [BenchmarkIndex.unpack(packed, rules) for (packed,) in built.collect()]
+
+
 def _with_shared_runs(items: DataFrame, rules: LeakRules) -> DataFrame:
     """Add ``shared``: the positions in each item at which a run starts that many items hold, or null."""
 
@@ -206,6 +218,17 @@ class BenchmarkIndex:
         rarest = [start + rarity[start:end].argmax() for start, end in spans]
         self.anchors = np.array(sorted(rarest, key=self.hashes.__getitem__), np.int64)
 
+    def pack(self) -> bytes:
+        """The arrays of the index. The rules stay out, since a worker may know their class only by value."""
+        return pickle.dumps(vars(self) | {"rules": None})
+
+    @classmethod
+    def unpack(cls, packed: bytes, rules: LeakRules) -> "BenchmarkIndex":
+        """The index that was built under these rules and packed."""
+        index = cls.__new__(cls)
+        vars(index).update(pickle.loads(packed), rules=rules)
+        return index
+
     def leaks(self, texts: EmbeddedTexts) -> list[tuple[int, int | None, Alignment]]:
         """(text, item_id, best alignment) for each text and each item that it holds."""
         found = {}

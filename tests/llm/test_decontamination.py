@@ -1,5 +1,6 @@
 """The benchmark items here are made up for the tests."""
 
+import os
 import random
 import re
 from unittest.mock import Mock
@@ -168,7 +169,20 @@ def test_many_blocks_share_a_pass_over_the_corpus(spark, monkeypatch):
         passes.reset_mock()
         rules = LeakRules(block_bytes=a_twelfth, blocks_per_pass=blocks_per_pass)
         assert pairs(spark, docs, items, rules=rules) == tuples((seed, seed) for seed in range(40))
-        assert passes.call_count == expected_passes
+        over_the_corpus = [call for call in passes.call_args_list if "document" in call.args[0].columns]
+        assert (len(over_the_corpus), passes.call_count) == (expected_passes, expected_passes + 1)
+
+
+def test_the_benchmark_is_clustered_in_tasks(spark, monkeypatch):
+    own_process, cluster = os.getpid(), decontamination._cluster
+
+    def cluster_elsewhere(vectors, count):
+        if os.getpid() == own_process:
+            raise RuntimeError("clustered outside a task")
+        return cluster(vectors, count)
+
+    monkeypatch.setattr(decontamination, "_cluster", cluster_elsewhere)
+    assert pairs(spark, [(1, hidden(prose(1, 30), 1))], [(7, prose(1, 30))]) == [(1, 7)]
 
 
 def test_an_empty_benchmark_matches_nothing(spark):
