@@ -5,9 +5,9 @@ latest stretch of each league is held out of training and returned with its real
 forecasts are.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +43,7 @@ def predict_penalties(scores: DataFrame, rules: Rules = STANDARD, test_days: int
         return test.select(*PLAYER_DAY, "penalised", (F.col("missed_share") / SHARE_STEPS).alias("probability"))
 
     run = F.col("missed_in_a_row")
-    features = _vector(
+    features = _doubles(
         *(F.col("weekday") == day for day in range(1, DAYS_PER_WEEK)),
         *(run >= length for length in (1, 2, 3, 5, DAYS_PER_WEEK)),
         F.col("missed_lately"),
@@ -52,11 +52,11 @@ def predict_penalties(scores: DataFrame, rules: Rules = STANDARD, test_days: int
         F.col("has_played"),
         ~F.col("has_played") & (run > 0),
     )
-    training = situations.select(features, F.col("penalised").cast("double").alias("label"), "count")
+    label = F.col("penalised").cast("double")
+    training = situations.select(array_to_vector(features).alias("features"), label.alias("label"), "count")
     model = LogisticRegression(weightCol="count", regParam=RIDGE, tol=1e-4).fit(training)
-    predicted = model.transform(test.select("*", features))
-    chance = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-    return predicted.select(*PLAYER_DAY, "penalised", chance.alias("probability"))
+    chance = 1 / (1 + F.exp(-_weighted_sum(model, "features")))
+    return test.withColumn("features", features).select(*PLAYER_DAY, "penalised", chance.alias("probability"))
 
 
 def forecast_weeks(scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -70,15 +70,22 @@ def forecast_weeks(scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     best, worst = float(DAYS_PER_WEEK), float(DAYS_PER_WEEK * rules.penalty)
     lowest, highest = training.agg(F.min("actual"), F.max("actual")).first()
     if lowest == highest:
-        predicted = target.withColumn("prediction", F.lit((best + worst) / 2 if lowest is None else float(lowest)))
+        prediction = F.lit((best + worst) / 2 if lowest is None else float(lowest))
     else:
-        predicted = LinearRegression(labelCol="actual", regParam=RIDGE, solver="normal").fit(training).transform(target)
-    forecast = F.least(F.greatest("prediction", F.lit(best)), F.lit(worst))
-    return predicted.select(*PLAYER_WEEK, "actual", forecast.alias("forecast"))
+        model = LinearRegression(labelCol="actual", regParam=RIDGE, solver="normal").fit(training)
+        prediction = _weighted_sum(model, "history")
+    forecast = F.least(F.greatest(prediction, F.lit(best)), F.lit(worst))
+    return target.select(*PLAYER_WEEK, "actual", forecast.alias("forecast"))
 
 
-def _vector(*features: Column) -> Column:
-    return array_to_vector(_doubles(*features)).alias("features")
+def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel, features: str) -> Column:
+    """The model's linear part as a plain expression.
+
+    ``transform`` would send the model to the tasks with its training summary, and that can hold the session. Spark
+    cannot serialise a session in which any query has used an ``Observation``.
+    """
+    terms = (F.col(features)[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _doubles(*features: Column) -> Column:

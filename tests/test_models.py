@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyhall import Workspace, schemas
 from tallyhall.models import forecasts, ratings, skill, styles
@@ -149,3 +151,11 @@ def test_styles_explain_half_of_the_spread(spark, sample_dir, tmp_path):
     written = rows_of(workspace.table(schemas.STYLE_PROFILES).read())
     assert {number: size for number, size, _ in written} == Counter(style)
     assert np.allclose([profile for *_, profile in written], profiles.groupby(style).mean())
+
+
+@pytest.mark.parametrize(
+    "fit", [models.predict_next_penalty, models.forecast_weekly_score, models.cluster_player_styles]
+)
+def test_models_work_in_a_session_that_has_observed_a_query(spark, data_root, fit):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert fit(spark, f"{data_root}/sf0.001").collect()
