@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from tallyhall import schemas
 from tallyhall.sizing import GROUP_ROWS_SETTING, SMALL_INPUT_SETTING
-from tallyhall.sources import folders
+from tallyhall.sources import commits, folders
 from tallyhall.streaming.runner import Feed
 
 SPLIT_EVERYTHING = {SMALL_INPUT_SETTING: "0", GROUP_ROWS_SETTING: "5"}
@@ -138,6 +138,9 @@ def stopping_at_write(number):
 
     def claim_or_stop(spark, draft, marker):
         if next(writes) >= number:
+            # A job that is killed forgets which folders it has made.
+            (name,) = folders.child_names(spark, draft)
+            commits._written_in_this_run.remove(f"{marker.rpartition('/_versions/')[0]}/{name}")
             raise Stopped
         rename(spark, draft, marker)
 
