@@ -2,10 +2,11 @@
 
 Only hashes are sorted. They are range-partitioned on (hash, document, position), so a line that a third of the corpus
 holds is spread over a third of the tasks. Each task streams through its range, where the first document of a hash is
-the one that keeps it. Texts move at most once, when the bitmaps are applied.
+the one that keeps it. Texts stay where they are unless the bitmaps are too large to broadcast; then they move once.
 
 Odd input: a null or empty text is one empty line. Rows that share an id count as one document and are all returned;
-null ids count as one document, which is the last choice as a keeper. An empty table gives an empty result.
+null ids count as one document, which is the last choice as a keeper. A very long text is handled whole. Other columns
+pass through whatever their names. An empty table gives an empty result.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,9 @@ from tallyhall.scratch import materialize
 
 OCCURRENCES = "high long, low long, doc_id long, text_hash long, position int"
 LINE_HASH = ["high", "low"]
+MAX_BROADCAST_BYTES = 32 << 20
+# What a bitmap takes in a broadcast table, and each of its runs on top of that.
+BITMAP_BYTES, RUN_BYTES = 128, 32
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: str = "lines") ->
     The column ``counts`` is added or replaced: a struct of n_lines (before dropping) and n_dropped.
     """
     key, runs = spare_name(docs, "document"), spare_name(docs, "keep_runs")
-    joined = docs.withColumn(key, document_key()).join(bitmaps.toDF(key, runs).hint("shuffle_hash"), key, "left")
+    joined = docs.withColumn(key, document_key()).join(_sized_for_join(bitmaps).toDF(key, runs), key, "left")
 
     def cut(lines: Column) -> Column:
         def run_lines(run: Column) -> Column:
@@ -88,6 +92,12 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: str = "lines") ->
     return edited.withColumns({"text": text, counts: tally}).drop(key, runs, edit)
 
 
+def _sized_for_join(bitmaps: DataFrame) -> DataFrame:
+    """One bitmap can have any number of runs, so a count of rows would not bound the broadcast."""
+    size = bitmaps.agg(F.sum(BITMAP_BYTES + RUN_BYTES * F.size("keep_runs").cast("long"))).first()[0] or 0
+    return bitmaps.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash")
+
+
 def _occurrences(batch: pa.RecordBatch, min_chars: int) -> list:
     """The 128-bit hash and the place of every line that is long enough."""
     lines = pc.split_pattern(pc.ascii_lower(batch["text"].fill_null("")), "\n")

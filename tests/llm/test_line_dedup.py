@@ -3,10 +3,10 @@ from collections import defaultdict
 
 import pytest
 
-from tallyhall.llm import queries, queries_sql
+from tallyhall.llm import line_dedup, queries, queries_sql
 from tallyhall.llm.line_dedup import LineRules, apply_bitmaps, keep_bitmaps
 from tests.llm.corpora import DOCUMENTS, ascii_lower, in_small_pieces, prose, tuples
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, final_plan
 
 FOOTER = "All rights to this footer are reserved forever"
 
@@ -64,6 +64,16 @@ def test_a_text_of_very_many_runs(spark):
     assert deduplicated(spark.createDataFrame(rows, DOCUMENTS))[0] == (0, "\n".join("x" * 50_000), 100_000, 50_000)
 
 
+@pytest.mark.parametrize("repeats, texts_move", [(1, False), (100, True)])
+def test_texts_are_shuffled_only_if_the_runs_are_too_many_to_broadcast(spark, monkeypatch, repeats, texts_move):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_BYTES", 2000)
+    rows = [(doc_id, "\n".join([FOOTER, "x"] * repeats)) for doc_id in range(6)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    edited = apply_bitmaps(docs, keep_bitmaps(docs)).select("doc_id", "text", "lines.*")
+    assert ("Exchange hashpartitioning" in final_plan(edited)) == texts_move
+    assert tuples(edited) == tuples(brute_force(rows, LineRules()))
+
+
 def test_query_matches_its_sql(spark, data_root):
     folder = f"{data_root}/sf0.01"
     assert_matches_sql(queries.deduplicated_lines(spark, folder), folder, queries_sql.DEDUPLICATED_LINES)
