@@ -34,3 +34,15 @@ def keep_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     (ordinary, crowded), crowded_keys = split(stored), materialize(split(keys)[1])
     kept = crowded.join(broadcast_if_few(crowded_keys), keys.columns, "semi")
     return ordinary.join(broadcast_if_few(keys), keys.columns, "semi").unionByName(kept)
+
+
+def count_positions(rows: DataFrame, group: Sequence[str], position: str) -> DataFrame:
+    """Each group's ``row_count`` and its number of distinct ``positions``, which are integers and not null.
+
+    The count is exact. Positions are shuffled as bits, 64 neighbours to a row.
+    """
+    bit = F.expr(f"shiftleft(1L, int({position} & 63))")
+    words = rows.groupBy(*group, F.shiftright(position, 6)).agg(
+        F.count("*").alias("row_count"), F.bit_count(F.bit_or(bit)).alias("positions")
+    )
+    return words.groupBy(*group).agg(*(F.sum(name).alias(name) for name in ("row_count", "positions")))

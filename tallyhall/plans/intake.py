@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall import schemas
+from tallyhall.operators.keyed import count_positions
 from tallyhall.operators.routing import route_files
 from tallyhall.operators.validation import accepted, rejected
 from tallyhall.plans.totals import PlayerTotals
-from tallyhall.schemas import EXPORT
+from tallyhall.schemas import EXPORT, PLAYER
 from tallyhall.scratch import materialize, scratch_scope
 from tallyhall.sizing import broadcast_if_few
 from tallyhall.sources.export_files import read_export_file, read_named_files
@@ -73,10 +74,15 @@ def import_databases(workspace: Workspace, folder: str, puzzle_column: str = "pu
 
 
 def _add_lacking(table: Table, loaded: DataFrame) -> None:
-    key = table.spec.key
-    values = F.struct(*(column for column in table.spec.columns if column not in key))
-    newest = loaded.groupBy(*key).agg(F.max_by(values, F.struct("modified", "path", "position")).alias("newest"))
-    table.upsert(newest.select(*key, "newest.*").join(table.read(loaded.select("league_id")), key, "anti"))
+    """Only players who have a day twice are shuffled to choose the newest. All other rows go straight through."""
+    key, columns = table.spec.key, table.spec.columns
+    counts = count_positions(loaded, PLAYER, table.spec.timeline)
+    repeating = broadcast_if_few(materialize(counts.where("row_count > positions").select(*PLAYER)))
+    values = F.struct(*(column for column in columns if column not in key))
+    by_key = loaded.join(repeating, PLAYER, "semi").groupBy(*key)
+    newest = by_key.agg(F.max_by(values, F.struct("modified", "path", "position")).alias("newest"))
+    once = loaded.join(repeating, PLAYER, "anti").select(*columns).unionByName(newest.select(*key, "newest.*"))
+    table.upsert(once.join(table.read(loaded.select("league_id")), key, "anti"))
 
 
 def _chat_lines(workspace: Workspace) -> Table:

@@ -30,8 +30,13 @@ def is_small(rows: DataFrame, margin: float = 1) -> bool:
     The sizes come from Spark's file listing, so no job runs. A source of unknown size counts as large.
     """
     budget = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    return input_bytes(rows) * margin < budget
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind ``rows``."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) * margin < budget
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

@@ -19,10 +19,14 @@ from tallyhall.operators.windows import before_here
 from tallyhall.schemas import EXPORT
 from tallyhall.scratch import scoped_path
 from tallyhall.session import default_settings, is_local
+from tallyhall.sizing import input_bytes
 from tallyhall.sources import folders
 
 LOCATION = ("file", "file_size", "split")
 LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# Opening a file takes about as long as working through this much of it. Spark's default assumes 4 MB.
+OPEN_COST_BYTES = 32 * 1024
+PATHS_PER_TASK = 10_000
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,16 +95,39 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 
 def scan_tree(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
-    """A scan of all files under ``folder``. It is listed in one task per core, not in one per subfolder."""
-    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, tasks):
-        return spark.read.load(folder, file_format, recursiveFileLookup=True, **options)
+    """A ``scan_folder`` that also takes the files of all subfolders."""
+    return scan_folder(spark, folder, file_format, recursiveFileLookup="true", **options)
+
+
+def scan_folder(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
+    """A scan of very many small files. A task reads thousands of them, and listing takes one task per core.
+
+    Spark packs files by the settings of the session that opened them, so a copy of the session does that, and the
+    caller's other scans are unaffected. The split size is fixed here: no filter on files moves the cuts in the others.
+    """
+    opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    cores, least_split = spark.sparkContext.defaultParallelism, _setting_in_bytes(spark, "openCostInBytes")
+    with default_settings(opener, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}):
+        scan = opener.read.load(folder, file_format, **options)
+    work = input_bytes(scan) + OPEN_COST_BYTES * len(scan._jdf.inputFiles())
+    share = work // int(spark.conf.get(LEAST_SPLITS_SETTING, None) or 2 * cores)
+    split = min(max(share, least_split), _setting_in_bytes(spark, "maxPartitionBytes"))
+    for name, value in {"maxPartitionBytes": split, "openCostInBytes": OPEN_COST_BYTES, "minPartitionNum": 1}.items():
+        opener.conf.set(f"spark.sql.files.{name}", value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, scan._jdf.logicalPlan()), spark)
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``path`` of each file that Spark has listed for a scan, empty ones included. None is opened."""
-    paths = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return paths.select(F.regexp_replace(_decoded(F.col("uri")), r"^(\w+:)///", "$1/").alias("path"))
+    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
+    # The list stays in the JVM. Python would fetch it with a call for each path.
+    in_jvm = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris)
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    dealt = spark._jsc.sc().parallelize(in_jvm, len(uris) // PATHS_PER_TASK + 1, as_text.clsTag())
+    listed = spark._jsparkSession.createDataset(dealt, as_text)
+    path = F.regexp_replace(_decoded(F.col("value")), r"^(\w+:)///", "$1/")
+    return DataFrame(listed.toDF(), spark).select(path.alias("path"))
 
 
 def id_in_path(path: Column, name: str) -> Column:
@@ -131,9 +158,12 @@ def _number_in_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _smallest_split(spark: SparkSession) -> int:
     """The bytes up to which Spark never splits a file."""
-    settings = (spark.conf.get(f"spark.sql.files.{name}").lower() for name in ("maxPartitionBytes", "openCostInBytes"))
-    sizes = (re.search("([0-9]+)([kmgtp]?)", setting).groups() for setting in settings)
-    return min(int(number) << 10 * " kmgtp".index(unit) for number, unit in sizes)
+    return min(_setting_in_bytes(spark, name) for name in ("maxPartitionBytes", "openCostInBytes"))
+
+
+def _setting_in_bytes(spark: SparkSession, name: str) -> int:
+    number, unit = re.search("([0-9]+)([kmgtp]?)", spark.conf.get(f"spark.sql.files.{name}").lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit)
 
 
 def _decoded(uri: Column) -> Column:

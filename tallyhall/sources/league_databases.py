@@ -7,9 +7,12 @@ or changed. Such a file cannot be split, and Spark refuses one above 2 GB.
 """
 
 import sqlite3
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import closing
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,20 +43,37 @@ def read_league_databases(spark: SparkSession, folder: str, puzzle_column: str =
     schema = StructType.fromDDL(", ".join(map(" ".join, ROW_TYPES.items())))
     fields = to_arrow_schema(schema)
 
-    def batch_of(size: int, constants: dict, arrays: dict[str, pa.Array]) -> pa.RecordBatch:
-        repeated = {field.name: pa.repeat(pa.scalar(constants.get(field.name), field.type), size) for field in fields}
-        return pa.record_batch(repeated | arrays)
+    def batch_of(pieces: list[tuple[int, dict, dict[str, pa.Array]]]) -> pa.RecordBatch:
+        sizes, constants, arrays = zip(*pieces)
+        piece_of_row = pa.array(np.repeat(np.arange(len(sizes)), sizes))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def column(field: pa.Field) -> pa.Array:
+            if field.name in arrays[0]:
+                return pa.concat_arrays([piece[field.name] for piece in arrays])
+            return pa.array([piece.get(field.name) for piece in constants], field.type).take(piece_of_row)
+
+        return pa.record_batch({field.name: column(field) for field in fields})
+
+    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict, dict[str, pa.Array]]]:
         for batch in batches:
             for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
                 try:
                     if file["league_id"] is None:
                         raise _Rejected("no_league", "the path holds no league_id=<number>")
                     for table_name, arrays in _read_file(content.as_buffer(), puzzle_column, fields):
-                        yield batch_of(len(arrays["player"]), file | {"table_name": table_name}, arrays)
+                        yield len(arrays["player"]), file | {"table_name": table_name}, arrays
                 except _Rejected as fault:
-                    yield batch_of(1, file | dict(zip(("reject_reason", "detail"), fault.args)), {})
+                    yield 1, file | dict(zip(("reject_reason", "detail"), fault.args)), {}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most files have too few rows to be worth a batch of their own.
+        by_table, waiting = defaultdict(list), 0
+        for size, constants, arrays in pieces_of(batches):
+            by_table[constants.get("table_name")].append((size, constants, arrays))
+            if (waiting := waiting + size) >= ROWS_AT_ONCE:
+                yield from map(batch_of, by_table.values())
+                by_table, waiting = defaultdict(list), 0
+        yield from map(batch_of, by_table.values())
 
     files = scan_tree(spark, folder, "binaryFile", pathGlobFilter="*.db")
     league, modified = id_in_path(F.col("path"), "league_id"), F.unix_micros("modificationTime")
@@ -72,19 +92,27 @@ def _read_file(content: pa.Buffer, puzzle_column: str, fields: pa.Schema) -> Ite
                 spec, cursor, position = TABLES[table_name], database.execute(statement), 0
                 while rows := cursor.fetchmany(ROWS_AT_ONCE):
                     named = zip(spec.columns[1:], zip(*rows))
-                    arrays = {name: pa.array(values).cast(fields.field(name).type) for name, values in named}
+                    arrays = {name: _as_array(values, fields.field(name).type) for name, values in named}
                     if any(arrays[name].null_count for name in spec.key[1:]):
                         raise _Rejected("bad_values", f"a row for {table_name} lacks its {' or '.join(spec.key[1:])}")
-                    yield table_name, arrays | {"position": pa.array(range(position, position := position + len(rows)))}
+                    positions = np.arange(position, position := position + len(rows))
+                    yield table_name, arrays | {"position": pa.array(positions)}
     except sqlite3.Error as error:
         raise _Rejected("unreadable", str(error)) from error
     except pa.ArrowException as error:
         raise _Rejected("bad_values", str(error)) from error
 
 
+def _as_array(values: tuple, wanted: pa.DataType) -> pa.Array:
+    """The type is inferred first, because only a cast refuses a value that would lose digits."""
+    array = pa.array(values)
+    return array if array.type == wanted else array.cast(wanted)
+
+
 def _statements(database: sqlite3.Connection, puzzle_column: str) -> dict[str, str]:
     """For each of ``TABLES`` that the file feeds, the query for its columns after ``league_id``."""
 
+    @cache
     def columns_of(table: str) -> set[str]:
         return {name.lower() for (name,) in database.execute("SELECT name FROM pragma_table_info(?)", [table])}
 

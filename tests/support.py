@@ -17,6 +17,8 @@ from tallyhall.sources import commits, folders
 from tallyhall.streaming.runner import Feed
 
 SPLIT_EVERYTHING = {SMALL_INPUT_SETTING: "0", GROUP_ROWS_SETTING: "5"}
+# By these settings Spark would give a task four files, however small.
+COSTLY_FILES = {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.maxPartitionBytes": "16m"}
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),

@@ -11,8 +11,10 @@ import pytest
 from tallyhall import Workspace, schemas
 from tallyhall.cli import main
 from tallyhall.operators import routing
+from tallyhall.operators.keyed import count_positions
 from tallyhall.plans import intake, tally
-from tests.support import calendar, export, frame, rows_of, write_inputs
+from tallyhall.sources.league_databases import read_league_databases
+from tests.support import COSTLY_FILES, calendar, export, frame, rows_of, settings, write_inputs
 
 FOUNDED = date(2025, 1, 1)
 DAILY = "scores (player TEXT, day INTEGER, score INTEGER)"
@@ -145,3 +147,22 @@ def test_databases_load_exactly_and_loading_again_undoes_nothing(spark, tmp_path
     assert rows_of(again.where("table_name = 'scores'"), "score") == [(2,), (3,), (7,)]
     assert again.count() == 7
     assert {path: path.read_bytes() for path in folder.rglob("*.*")} == contents
+
+
+def test_many_small_databases_share_a_task_and_keep_their_own_rows(spark, tmp_path):
+    for league in range(100):
+        write_database(tmp_path / f"league_id={league}/scores.db", {DAILY: [("Ann", league, None), ("Ben", 1, league)]})
+    with settings(spark, COSTLY_FILES):
+        rows = read_league_databases(spark, str(tmp_path), "day")
+        assert rows.selectExpr("spark_partition_id()").distinct().count() == 1
+        assert rows.sparkSession is spark.active() is spark
+        assert {name: spark.conf.get(name) for name in COSTLY_FILES} == COSTLY_FILES
+    expected = [row for n in range(100) for row in [(n, "Ann", n, None, 0), (n, "Ben", 1, n, 1)]]
+    assert rows_of(rows, *schemas.STORED_SCORES.columns, "position") == expected
+
+
+def test_positions_are_counted_exactly(spark):
+    positions = [-(2**63), *range(-70, 200), 2**63 - 1]
+    rows = [(1, number) for number in positions + positions[::2]] + [(2, 63)]
+    counts = count_positions(frame(spark, "league_id BIGINT, puzzle BIGINT", rows), ["league_id"], "puzzle")
+    assert rows_of(counts) == [(1, 408, 272), (2, 1, 1)]
