@@ -61,7 +61,7 @@ def read_export_file(spark: SparkSession, path: str, league_id: int, export_id:
 
 def read_named_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The ``file_name`` of every file in ``folder``, even an empty one, and their ``file_name, line_no, line``."""
-    scan = spark.read.text(folder)
+    scan = scan_folder(spark, folder, "text")
     names = listed_files(scan).select(F.substring_index("path", "/", -1).alias("file_name"))
     return names, number_lines(_locate(scan, _decoded(F.col("_metadata.file_name")).alias("file_name")))
 
@@ -167,5 +167,6 @@ def _setting_in_bytes(spark: SparkSession, name: str) -> int:
 
 
 def _decoded(uri: Column) -> Column:
-    """In the URI of a file, a plus sign stands for itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    """In the URI of a file, a plus sign stands for itself. Most names hold no escape but spaces, which cost less."""
+    spaced = F.replace(uri, F.lit("%20"), F.lit(" "))
+    return F.when(spaced.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(spaced)

@@ -13,6 +13,7 @@ from tallyhall.cli import main
 from tallyhall.operators import routing
 from tallyhall.operators.keyed import count_positions
 from tallyhall.plans import intake, tally
+from tallyhall.sources.export_files import read_named_files
 from tallyhall.sources.league_databases import read_league_databases
 from tests.support import COSTLY_FILES, calendar, export, frame, rows_of, settings, write_inputs
 
@@ -166,3 +167,14 @@ def test_positions_are_counted_exactly(spark):
     rows = [(1, number) for number in positions + positions[::2]] + [(2, 63)]
     counts = count_positions(frame(spark, "league_id BIGINT, puzzle BIGINT", rows), ["league_id"], "puzzle")
     assert rows_of(counts) == [(1, 408, 272), (2, 1, 1)]
+
+
+def test_many_small_named_files_share_a_task_and_keep_their_names(spark, tmp_path):
+    files = sorted([f"Chat with Club ({number}).txt" for number in range(100)] + ["a + b.txt", "a%20b c.txt"])
+    for name in files:
+        (tmp_path / name).write_text(f"hello\n{name}\n")
+    with settings(spark, COSTLY_FILES):
+        names, lines = read_named_files(spark, str(tmp_path))
+        assert lines.selectExpr("spark_partition_id()").distinct().count() == 1
+    assert rows_of(names) == [(name,) for name in files]
+    assert rows_of(lines) == [(name, *line) for name in files for line in enumerate(["hello", name], 1)]
