@@ -3,25 +3,29 @@
 Windows here run over a league's exports, never over its lines or scores.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.operators.windows import through_here, with_totals
-from tallyhall.schemas import EXPORT, IMPORT_LOG, LEAGUE, PLAYER_DAY
+from tallyhall.functions.periods import floor_div
+from tallyhall.operators.keyed import count_positions, keep_matching
+from tallyhall.operators.windows import by_group_size, through_here, with_totals
+from tallyhall.schemas import EXPORT, IMPORT_LOG, LEAGUE, PLAYER, PLAYER_DAY
+from tallyhall.sizing import group_rows, spread
 
 INCOMPLETE, WAITING, IMPORTED = "incomplete", "waiting", "imported"
 OUTCOMES = ("inserted", "updated", "existing")
 BEFORE_ALL_EXPORTS = -(2**63)
+MAX_BROADCAST_EXPORTS = 100_000
 
 
 def upload_progress(known: DataFrame, marks: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows of ``uploads`` once all that can be imported is, with their ``old_status``.
 
-    ``known`` holds the earlier rows of the same leagues, ``marks`` any new end marks, and ``lines`` each line once of
-    the exports that are not imported. An export is ``incomplete`` until its mark and all its lines are there, and then
-    ``waiting`` until the export that its mark names as the previous one is ``imported``.
+    ``known`` holds the earlier rows of the same leagues, ``marks`` any new end marks, and ``lines`` all lines, perhaps
+    repeated, of the exports that are not imported. An export is ``incomplete`` until its mark and all its lines are
+    there, and then ``waiting`` until the export that its mark names as the previous one is ``imported``.
     """
-    counts = lines.groupBy(*EXPORT).agg(F.count("*").alias("received"))
+    counts = count_positions(lines, EXPORT, "line_no").select(*EXPORT, F.col("positions").alias("received"))
     facts = known.unionByName(marks, allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
     exports = facts.groupBy(*EXPORT).agg(
         *(F.max(column).alias(column) for column in ("line_count", "previous_export_id")),
@@ -41,6 +45,24 @@ def upload_progress(known: DataFrame, marks: DataFrame, lines: DataFrame) -> Dat
     return exports.withColumn("may_go", may_go).withColumn("status", status).drop("may_go")
 
 
+def lines_where(lines: DataFrame, progress: DataFrame, wanted: Column) -> DataFrame:
+    """The lines of those exports whose row in ``progress``, which is stored and names them all, is ``wanted``.
+
+    No line is shuffled if few exports are wanted, or all but a few.
+    """
+    taken, left = progress.agg(F.count_if(wanted), F.count_if(~wanted)).first()
+    if min(taken, left) > MAX_BROADCAST_EXPORTS:
+        return keep_matching(lines, progress.where(wanted).select(*EXPORT))
+    fewer, how = (wanted, "semi") if taken <= left else (~wanted, "anti")
+    return lines.join(F.broadcast(progress.where(fewer).select(*EXPORT)), EXPORT, how)
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once. Neighbouring lines travel together, which lets them compress far better than scattered ones."""
+    blocks = lines.withColumn("_block", floor_div(F.col("line_no"), group_rows(lines.sparkSession)))
+    return spread(blocks, *EXPORT, "_block").distinct().drop("_block")
+
+
 def import_in_turn(stored: DataFrame, days: DataFrame) -> DataFrame:
     """Add to the ``days`` of several exports what each does if they are merged in the order of their ``export_id``.
 
@@ -48,8 +70,17 @@ def import_in_turn(stored: DataFrame, days: DataFrame) -> DataFrame:
     needed: all follows from the first turn that has the day at all, and the first that has a score for it.
     """
     turn = F.coalesce("export_id", F.lit(BEFORE_ALL_EXPORTS))
-    both = days.unionByName(stored, allowMissingColumns=True)
-    rows = with_totals(both, PLAYER_DAY, opened=(F.min, turn), settled=(F.min, F.when(F.isnotnull("score"), turn)))
+    firsts = {"opened": turn, "settled": F.when(F.isnotnull("score"), turn)}
+
+    def by_player(part: DataFrame) -> DataFrame:
+        # A player's days stay together, so they compress well, and later sums shrink them before any shuffle.
+        day = Window.partitionBy(*PLAYER_DAY)
+        return spread(part, *PLAYER).withColumns({name: F.min(value).over(day) for name, value in firsts.items()})
+
+    def by_day(part: DataFrame) -> DataFrame:
+        return with_totals(part, PLAYER_DAY, **{name: (F.min, value) for name, value in firsts.items()})
+
+    rows = by_group_size(days.unionByName(stored, allowMissingColumns=True), PLAYER, by_player, by_day, stored=True)
     outcome = F.when(turn == F.col("opened"), "inserted").when(turn > F.col("settled"), "existing").otherwise("updated")
     stands = turn == F.coalesce("settled", "opened")
     return rows.where("export_id IS NOT NULL").select(*days.columns, outcome.alias("outcome"), stands.alias("stands"))

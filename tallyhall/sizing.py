@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.scratch import materialize
@@ -10,10 +10,12 @@ from tallyhall.session import is_local
 
 SMALL_INPUT_SETTING = "spark.tallyhall.smallInputBytes"
 GROUP_ROWS_SETTING = "spark.tallyhall.groupRows"
+TASK_ROWS_SETTING = "spark.tallyhall.taskRows"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 DEFAULT_GROUP_ROWS = 100_000
+DEFAULT_TASK_ROWS = 500_000
 # Daily scores shrink to about a byte per row, so near the small size bytes alone say too little about rows.
 COMPRESSION_MARGIN = 8
 # A group at the limit leaves this many rows in the sample, so its size is known to within about a tenth.
@@ -70,6 +72,28 @@ def fixed_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def partitions_for(rows: DataFrame) -> int | None:
+    """The partitions that keep the rows of a task bounded, or None if one per core does. Large input is counted.
+
+    Spark sizes tasks by compressed bytes. Scores take a hundred times as much once they are sorted or grouped.
+    """
+    if is_small(rows, COMPRESSION_MARGIN):
+        return None
+    spark = rows.sparkSession
+    needed = rows.count() // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))) + 1
+    return needed if needed > spark.sparkContext.defaultParallelism else None
+
+
+def deal_out(rows: DataFrame, partitions: int | None, *key: Column | str) -> DataFrame:
+    """Shuffle by ``key`` into that many partitions or, without a number, into as many as Spark sees fit."""
+    return rows.repartition(partitions, *key) if partitions else rows.repartition(*key)
+
+
+def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Shuffle by ``key``, whose groups fit a task, so that more rows make more tasks instead of larger ones."""
+    return deal_out(rows, partitions_for(rows), *key)
+
+
 def find_crowded_groups(rows: DataFrame, group: Sequence[str]) -> Splitter | None:
     """A function that splits rows into those of ordinary groups and of groups larger than ``group_rows``, if any is.
 

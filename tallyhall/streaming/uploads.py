@@ -13,21 +13,32 @@ from pyspark.sql import functions as F
 
 from tallyhall import schemas
 from tallyhall.operators.chat import outline_lines, outlined_submissions
+from tallyhall.operators.merging import merge_scores
 from tallyhall.operators.missed_days import card_days, score_cards
-from tallyhall.operators.uploads import IMPORTED, import_in_turn, import_log, upload_progress
+from tallyhall.operators.uploads import (
+    IMPORTED,
+    distinct_lines,
+    import_in_turn,
+    import_log,
+    lines_where,
+    upload_progress,
+)
 from tallyhall.operators.validation import accepted, check_submissions, rejected
 from tallyhall.plans.tally import rebuild_into
 from tallyhall.plans.totals import PlayerTotals
-from tallyhall.schemas import EXPORT, LEAGUE
+from tallyhall.schemas import EXPORT, EXPORT_LINE, LEAGUE
 from tallyhall.scratch import materialize
-from tallyhall.sizing import broadcast_if_few
+from tallyhall.sizing import COMPRESSION_MARGIN, input_bytes, is_small
 from tallyhall.sources.commits import Notes
-from tallyhall.sources.layout import SINCE
+from tallyhall.sources.layout import MAX_PUSHED_VALUES, SINCE
 from tallyhall.sources.side_by_side import write_side_by_side
 from tallyhall.sources.tables import versions_of
 from tallyhall.sources.workspace import Workspace
 from tallyhall.streaming.runner import Batch, Feed, RunningJob, start_job
 
+# Changes beyond this share of the score table are merged into it at once. Every reader would otherwise shuffle both.
+BULK_SHARE = 0.25
+
 
 def start_upload_tally(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
     """Import each uploaded export once it is whole, in its league's order; keep the standings and log every import."""
@@ -53,21 +64,22 @@ class _UploadTally:
         """Add a batch of lines and marks to what its leagues have uploaded, and import the exports that are due."""
         arrivals = materialize(batch.rows, self.workspace.spark)
         leagues, columns = materialize(arrivals.select(*LEAGUE).distinct()), self.held.spec.columns
-        held = self.held.read(leagues).withColumn("was_held", F.lit(True))
-        pieces = held.union(arrivals.where("line_no IS NOT NULL").select(*columns, F.lit(False)))
-        lines = materialize(pieces.groupBy(*columns).agg(F.bool_or("was_held").alias("was_held")))
+        # Too many leagues for a scan to skip by. Picking out their lines would only add a shuffle of all lines.
+        scope = leagues if leagues.count() <= MAX_PUSHED_VALUES else None
+        held, new = self.held.read(scope), arrivals.where("line_no IS NOT NULL").select(*columns)
         marks = arrivals.where("line_no IS NULL").select(*schemas.END_MARKS.columns)
-        progress = materialize(upload_progress(self.uploads.read(leagues), marks, lines))
+        progress = materialize(upload_progress(self.uploads.read(scope), marks, held.union(new)))
 
         was_open, is_imported = ~F.col("old_status").eqNullSafe(IMPORTED), F.col("status") == IMPORTED
-        lines = lines.join(broadcast_if_few(progress.select(*EXPORT, "status", "old_status")), EXPORT)
         is_due = was_open & is_imported
+        released = lines_where(held, progress, is_imported).select(*EXPORT_LINE, F.lit(True).alias("released"))
+        kept = distinct_lines(lines_where(new, progress, ~is_imported))
         # In this order, a replay after a stop in the import finds the same exports due, with all their lines.
         write_side_by_side(
             self.workspace.spark,
-            lambda: self._import(progress.where(is_due), lines.where(is_due).select(*columns), batch.stamp),
+            lambda: self._import(progress.where(is_due), lines_where(held.union(new), progress, is_due), batch.stamp),
             lambda: self.uploads.upsert(progress.where(was_open)),
-            lambda: self.held.upsert(lines.where(F.col("was_held") == is_imported), delete_if="was_held"),
+            lambda: self.held.upsert(kept.unionByName(released, allowMissingColumns=True), delete_if="released"),
         )
 
     def settle(self) -> None:
@@ -79,19 +91,30 @@ class _UploadTally:
         if due.isEmpty():
             return
         were_current = self.standings.has_notes(versions_of(self.scores))
-        if not self.scores.has_notes(stamp):
-            self._merge(due, lines, stamp)
-        rebuild_into(self.standings, self.workspace, self.scores, due.select(*LEAGUE) if were_current else None)
+        wrote_all = not self.scores.has_notes(stamp) and self._merge(due, lines, stamp)
+        leagues = due.select(*LEAGUE) if were_current and not wrote_all else None
+        rebuild_into(self.standings, self.workspace, self.scores, leagues)
+
+    def _merge(self, exports: DataFrame, lines: DataFrame, stamp: Notes) -> bool:
+        """Import the exports, and tell whether the whole score table was written anew.
 
-    def _merge(self, exports: DataFrame, lines: DataFrame, stamp: Notes) -> None:
-        """The log is written first, since it cannot be worked out again once the scores have changed."""
+        The log is written first, since it cannot be worked out again once the scores have changed.
+        """
         rules, puzzles = self.workspace.rules, self.workspace.read(schemas.PUZZLES)
-        submissions = outlined_submissions(lines.dropna("all", subset=["sender", "puzzle"]))
+        submissions = outlined_submissions(distinct_lines(lines.dropna("all", subset=["sender", "puzzle"])))
         checked = materialize(check_submissions(submissions, puzzles))
         self.quarantine.upsert(rejected(checked))
         cards = materialize(score_cards(accepted(checked), rules))
-        contested = self.scores.read(cards.groupBy(*LEAGUE).agg(F.min("span_start").alias(SINCE)))
+        contested = materialize(self.scores.read(cards.groupBy(*LEAGUE).agg(F.min("span_start").alias(SINCE))))
         turns = materialize(import_in_turn(contested, card_days(cards, rules)))
         self.log.upsert(import_log(exports, turns, self.scores.read(exports.select(*LEAGUE))))
-        with PlayerTotals(self.workspace, self.scores).following(turns.where("stands")):
-            self.scores.upsert(turns.where("stands"), stamp)
+        changes = turns.where("stands")
+        is_large = not is_small(turns, COMPRESSION_MARGIN)
+        is_bulk = is_large and input_bytes(turns) > BULK_SHARE * input_bytes(self.scores.read())
+        writes_all = is_bulk or not self.scores.exists
+        with PlayerTotals(self.workspace, self.scores).following(changes):
+            if writes_all:
+                self.scores.replace(merge_scores(self.scores.read(), changes, "export_id"), stamp)
+            else:
+                self.scores.upsert(changes, stamp)
+        return writes_all

@@ -95,3 +95,19 @@ def test_shuffled_pieces_and_a_stop_at_every_write_end_as_the_batch_tally(spark,
 def test_large_uploads_give_the_same_log(spark, messy, messy_dir, tmp_path, split_groups):
     log = Uploader(spark, messy_dir, tmp_path).send(messy["chat_lines"], end_marks(messy["chat_lines"]))
     assert_matches_sql(log, messy_dir, exports_sql.IMPORT_LOG)
+
+
+def test_lines_are_counted_once_without_being_made_distinct_first(spark):
+    marks, lines = frame(spark, schemas.END_MARKS, end_marks(FIRST)), frame(spark, schemas.CHAT_LINES, FIRST[:2] * 3)
+    progress = upload_progress(frame(spark, schemas.UPLOADS, []), marks, lines)
+    assert rows_of(progress, "received", "status") == [(2, "incomplete")]
+
+
+def test_batches_of_many_leagues_and_exports_leave_other_leagues_waiting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhall.streaming.uploads.MAX_PUSHED_VALUES", 0)
+    monkeypatch.setattr("tallyhall.operators.uploads.MAX_BROADCAST_EXPORTS", 0)
+    uploader = Uploader(spark, write_inputs(tmp_path / "in", puzzles=calendar(1850, 1870)), tmp_path)
+    assert uploader.send(FIRST[:3] * 2 + export(["hello"], league=2)).isEmpty()
+    assert rows_of(uploader.send(FIRST[1:], end_marks(FIRST))) == [(1, 1, 4, 4, 0, 0, 9)]
+    assert rows_of(uploader.table(schemas.UPLOADS), "received", "status") == [(1, "incomplete"), (4, "imported")]
+    assert rows_of(uploader.table(schemas.HELD_LINES)) == [(2, 1, 1, None, None, None)]
