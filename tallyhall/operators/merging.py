@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators.keyed import upsert_rows
 from tallyhall.operators.windows import by_group_size, with_totals
 from tallyhall.schemas import PLAYER, PLAYER_DAY
+from tallyhall.sizing import spread
 
 
 def earliest_scores(incoming: DataFrame, order: str, *further: Column) -> DataFrame:
@@ -46,7 +47,7 @@ def merge_outcomes(stored: DataFrame, incoming: DataFrame, order: str) -> DataFr
     both = kept.unionByName(incoming.select(*PLAYER_DAY, "score", order), allowMissingColumns=True)
     # Shuffling by player puts a player's days into one file, where later totals can add them up before any shuffle.
     # Only a player with a flood of rows is shuffled by day, after a partial aggregation.
-    settled = by_group_size(both, PLAYER, lambda rows: settle(rows.repartition(*PLAYER)), settle, stored=True)
+    settled = by_group_size(both, PLAYER, lambda rows: settle(spread(rows, *PLAYER)), settle, stored=True)
     return settled.select(
         *PLAYER_DAY,
         F.coalesce("stored_score", "score").alias("score"),

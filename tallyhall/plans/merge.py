@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.merging import best_offers, merge_changes, merge_outcomes, settle_offers
 from tallyhall.plans.totals import PlayerTotals
-from tallyhall.schemas import LEAGUE
+from tallyhall.schemas import LEAGUE, PLAYER
 from tallyhall.scratch import materialize
+from tallyhall.sizing import partitions_for
 from tallyhall.sources.layout import SINCE
 from tallyhall.sources.tables import Table
 from tallyhall.sources.workspace import Workspace
@@ -32,6 +33,12 @@ def write_merge(workspace: Workspace, scores: Table, outcomes: DataFrame) -> Non
     changes = merge_changes(outcomes)
     with PlayerTotals(workspace, scores).following(changes):
         if scores.exists:
-            scores.upsert(changes)
+            scores.upsert(_in_bounded_tasks(changes))
         else:
-            scores.replace(outcomes)
+            scores.replace(_in_bounded_tasks(outcomes))
+
+
+def _in_bounded_tasks(days: DataFrame) -> DataFrame:
+    """A write sorts each task's rows, and a scan would hand it many millions. A player's season stays in one task."""
+    partitions = partitions_for(days)
+    return days.repartition(partitions, *PLAYER, F.shiftright("puzzle", 10)) if partitions else days

@@ -13,7 +13,7 @@ from tallyhall.operators.validation import accepted, check_corrections, check_en
 from tallyhall.plans.merge import prepare_merge, write_merge
 from tallyhall.plans.totals import PlayerTotals
 from tallyhall.scratch import materialize, scratch_scope
-from tallyhall.sizing import broadcast_if_few
+from tallyhall.sizing import COMPRESSION_MARGIN, broadcast_if_few, is_small, spread
 from tallyhall.sources.workspace import Workspace
 
 
@@ -63,7 +63,10 @@ def migrate_live_scores(workspace: Workspace) -> DataFrame:
     outcomes = prepare_merge(scores, accepted(checked), "saved_on")
     write_merge(workspace, scores, outcomes)
     taken = merge_changes(outcomes).select(*schemas.PLAYER_DAY, F.lit("live").alias("origin"))
-    return scores.read().join(broadcast_if_few(taken), schemas.PLAYER_DAY, "left").fillna("stored", "origin")
+    merged = scores.read()
+    if not is_small(taken, COMPRESSION_MARGIN):
+        merged = spread(merged, *schemas.PLAYER_DAY)
+    return merged.join(broadcast_if_few(taken), schemas.PLAYER_DAY, "left").fillna("stored", "origin")
 
 
 def settle_history(workspace: Workspace) -> DataFrame:
