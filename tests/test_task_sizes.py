@@ -48,3 +48,8 @@ def test_a_merge_groups_a_bounded_number_of_rows_in_a_task(workspace):
 def test_live_scores_are_migrated_in_bounded_tasks(workspace):
     assert rows_of(upkeep.migrate_live_scores(workspace).where("origin = 'live'")) == [(1, "Ann", 1860, 3, "live")]
     assert most_rows_of_a_task(workspace, schemas.STORED_SCORES) < 2 * TASK_ROWS
+
+
+def test_entries_are_merged_in_bounded_tasks(workspace):
+    assert rows_of(upkeep.merge_entries(workspace).where("NOT score <=> 4")) == [(1, "Ann", 1860, 3)]
+    assert most_rows_of_a_task(workspace, schemas.STORED_SCORES) < 2 * TASK_ROWS
