@@ -9,7 +9,7 @@ import pytest
 
 from tallyhall import Workspace, schemas
 from tallyhall.operators.merging import merge_outcomes
-from tallyhall.plans import upkeep
+from tallyhall.plans import tally, upkeep
 from tallyhall.sizing import SMALL_INPUT_SETTING, TASK_ROWS_SETTING
 from tests.support import calendar, rows_of, settings, write_inputs
 
@@ -53,3 +53,10 @@ def test_live_scores_are_migrated_in_bounded_tasks(workspace):
 def test_entries_are_merged_in_bounded_tasks(workspace):
     assert rows_of(upkeep.merge_entries(workspace).where("NOT score <=> 4")) == [(1, "Ann", 1860, 3)]
     assert most_rows_of_a_task(workspace, schemas.STORED_SCORES) < 2 * TASK_ROWS
+
+
+def test_exports_are_imported_in_bounded_tasks(workspace):
+    imported = tally.import_exports(workspace)
+    assert rows_of(imported.scores.where("NOT score <=> 4")) == [(1, "Ann", 1860, 3)]
+    assert rows_of(imported.counts) == [(1, 0, 1, 0)]
+    assert most_rows_of_a_task(workspace, schemas.STORED_SCORES) < 2 * TASK_ROWS
