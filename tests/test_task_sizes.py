@@ -60,3 +60,9 @@ def test_exports_are_imported_in_bounded_tasks(workspace):
     assert rows_of(imported.scores.where("NOT score <=> 4")) == [(1, "Ann", 1860, 3)]
     assert rows_of(imported.counts) == [(1, 0, 1, 0)]
     assert most_rows_of_a_task(workspace, schemas.STORED_SCORES) < 2 * TASK_ROWS
+
+
+def test_the_tally_ranks_across_the_tasks_that_wrote_the_scores(workspace):
+    standings, players = tally.tally_exports(workspace).standings, workspace.read(schemas.STORED_SCORES).count()
+    assert rows_of(standings, "score", "week_rank") == [(3, 1.0)] + [(4, 1 + players / 2)] * (players - 1)
+    assert most_rows_of_a_task(workspace, schemas.STORED_SCORES) < 2 * TASK_ROWS
