@@ -10,7 +10,7 @@ from tallyhall import Rules
 from tallyhall.operators import chat, chat_checks
 from tallyhall.schemas import CHAT_LINES, PUZZLES
 from tallyhall.sources.export_files import read_export_file, read_export_files
-from tests.support import calendar, export, frame, rows_of, settings
+from tests.support import COSTLY_FILES, calendar, export, frame, rows_of, settings
 
 WIN, MISS = "🟩🟩🟩🟩🟩", "⬛🟨⬛⬛🟩"
 
@@ -137,3 +137,13 @@ def test_one_file_of_any_name_is_read_under_the_given_ids(spark, tmp_path, name)
     assert rows_of(read_export_file(spark, str(tmp_path / name), 4, 9)) == export(["one", "two"], 4, 9)
     with pytest.raises(FileNotFoundError):
         read_export_file(spark, str(tmp_path), 4, 9)
+
+
+def test_many_small_exports_share_tasks_beside_one_that_is_split(spark, tmp_path):
+    exports = {number: [str(number)] for number in range(200)} | {200: [f"{n:1000}" for n in range(9000)]}
+    for export_id, own in exports.items():
+        (tmp_path / f"league_id=1-export_id={export_id}.txt").write_text("\n".join([*own, ""]))
+    with settings(spark, COSTLY_FILES):
+        lines = read_export_files(spark, str(tmp_path))
+        assert 1 < lines.selectExpr("spark_partition_id()").distinct().count() <= 5
+        assert rows_of(lines) == [row for export_id, own in exports.items() for row in export(own, 1, export_id)]
