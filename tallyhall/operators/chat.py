@@ -5,7 +5,7 @@ Input is ``league_id, export_id, line_no, line``. A line belongs to the nearest
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.headers import header_name, header_text, header_time, is_header, or_unknown
@@ -20,10 +20,13 @@ from tallyhall.functions.results import (
 )
 from tallyhall.functions.text import trim
 from tallyhall.functions.tiles import all_tiles_right, is_tile_row
-from tallyhall.operators.windows import carry_forward, number_rows
+from tallyhall.operators.windows import by_group_size, carry_forward, carry_in_blocks, number_rows
 from tallyhall.rules import FAILED_TOKEN, STANDARD, Rules
 from tallyhall.schemas import EXPORT, EXPORT_LINE, LEAGUE, PLAYER_DAY
-from tallyhall.sizing import group_rows
+from tallyhall.sizing import deal_out, group_rows, is_small, partitions_for, spread
+
+CONTENT = ["sender", "posted_at", "body"]
+TIME_ORDER = ["posted_at", "export_id", "line_no"]
 
 
 def with_results(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -137,9 +140,8 @@ def assemble_messages(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
     Lines above an export's first header form one message too. A very long message is joined in blocks of lines first.
     """
-    line, block_lines = F.col("line"), group_rows(lines.sparkSession)
+    line, partitions = F.col("line"), None if is_small(lines) else partitions_for(lines)
     marked = lines.withColumn("header_no", F.when(is_header(line, rules), F.col("line_no")))
-    block = floor_div(F.col("line_no") - F.coalesce("header_no", F.lit(1)), block_lines).alias("block")
 
     def joined(parts: GroupedData) -> DataFrame:
         return parts.agg(
@@ -149,7 +151,7 @@ def assemble_messages(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         )
 
     header = F.when(F.col("line_no") == F.col("header_no"), line)
-    pieces = carry_forward(marked, EXPORT, "line_no", ["header_no"]).withColumns(
+    pieces = carry_in_blocks(marked, EXPORT, "line_no", ["header_no"], partitions).withColumns(
         {
             "sender": header_name(header),
             "posted_at": header_time(header),
@@ -157,8 +159,12 @@ def assemble_messages(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
             "line_count": F.lit(1),
         }
     )
-    blocks = joined(pieces.groupBy(*EXPORT, "header_no", block))
-    messages = joined(blocks.groupBy(*EXPORT, "header_no")).drop("header_no")
+    # Each part goes to the block of its header. Neighbouring messages so stay together, and compress well.
+    home = floor_div(F.col("header_no"), group_rows(lines.sparkSession))
+    parts = joined(pieces.groupBy(*EXPORT, "_block", "header_no")).withColumn("_block", home)
+    if not is_small(lines):
+        parts = deal_out(parts, partitions, *EXPORT, "_block")
+    messages = joined(parts.groupBy(*EXPORT, "_block", "header_no")).drop("_block", "header_no")
     return messages.withColumns({"sender": or_unknown(F.col("sender")), "body": trim(F.col("body"))})
 
 
@@ -167,18 +173,31 @@ def distinct_posts(messages: DataFrame) -> DataFrame:
 
     Equal messages within one export are separate posts. The nth of them is the same post in every export.
     """
-    content = ["sender", "posted_at", "body"]
+    posts = by_group_size(messages, LEAGUE, _posts_by_league, _posts_by_digest, stored=True)
+    return posts.select(*EXPORT_LINE, "message_no", *CONTENT, "copies")
+
+
+def _posts_by_league(messages: DataFrame) -> DataFrame:
+    """For leagues that fit a task: one shuffle serves all three steps."""
+    repeat = F.row_number().over(Window.partitionBy(*EXPORT, *CONTENT).orderBy("line_no"))
+    posts = _first_copies(spread(messages, *LEAGUE).withColumn("repeat", repeat).groupBy(*LEAGUE, *CONTENT, "repeat"))
+    message_no = F.row_number().over(Window.partitionBy(*LEAGUE).orderBy(*TIME_ORDER))
+    return posts.drop("repeat").withColumn("message_no", message_no.cast("long"))
+
+
+def _posts_by_digest(messages: DataFrame) -> DataFrame:
     # Texts are compared by digest, so they are shuffled only when they are fetched for the posts that remain.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)).alias("digest")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*CONTENT)), 256)).alias("digest")
     outlines = messages.select(*EXPORT_LINE, "posted_at", digest)
-    posts = (
-        number_rows(outlines, [*EXPORT, "digest"], ["line_no"], "repeat")
-        .groupBy("league_id", "digest", "repeat", "posted_at")
-        .agg(
-            F.min("export_id").alias("export_id"),
-            F.min_by("line_no", "export_id").alias("line_no"),
-            F.count("*").alias("copies"),
-        )
+    repeats = number_rows(outlines, [*EXPORT, "digest"], ["line_no"], "repeat")
+    posts = _first_copies(repeats.groupBy("league_id", "digest", "repeat", "posted_at"))
+    numbered = number_rows(posts.drop("digest", "repeat"), LEAGUE, TIME_ORDER, "message_no")
+    return numbered.drop("posted_at").join(messages, EXPORT_LINE).select(*EXPORT_LINE, "message_no", *CONTENT, "copies")
+
+
+def _first_copies(posts: GroupedData) -> DataFrame:
+    return posts.agg(
+        F.min("export_id").alias("export_id"),
+        F.min_by("line_no", "export_id").alias("line_no"),
+        F.count("*").alias("copies"),
     )
-    numbered = number_rows(posts.drop("digest", "repeat"), LEAGUE, ["posted_at", "export_id", "line_no"], "message_no")
-    return numbered.drop("posted_at").join(messages, EXPORT_LINE).select(*EXPORT_LINE, "message_no", *content, "copies")

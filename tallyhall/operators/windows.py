@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.periods import floor_div
 from tallyhall.schemas import LEAGUE
 from tallyhall.scratch import materialize
-from tallyhall.sizing import broadcast_if_few, find_crowded_groups, group_rows, is_small
+from tallyhall.sizing import broadcast_if_few, deal_out, find_crowded_groups, group_rows, is_small
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 Step = Callable[[DataFrame], DataFrame]
@@ -159,23 +159,27 @@ def carry_forward(rows: DataFrame, group: Sequence[str], position: str, columns:
     Groups are cut into blocks of positions. Each block is filled on its own, and what remains open at its top takes
     the last value of the blocks before it.
     """
+    return carry_in_blocks(rows, group, position, columns).drop("_block")
+
+
+def carry_in_blocks(
+    rows: DataFrame, group: Sequence[str], position: str, columns: Sequence[str], partitions: int | None = None
+) -> DataFrame:
+    """``carry_forward`` with each row's ``_block``. Grouping within a group's blocks then takes no further shuffle."""
 
     def last_value(column: str, frame: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(frame)
 
+    numbered = rows.withColumn("_block", floor_div(F.col(position), group_rows(rows.sparkSession)))
     if is_small(rows):
         in_group = through_here(Window.partitionBy(*group).orderBy(position))
-        return rows.withColumns({column: last_value(column, in_group) for column in columns})
+        return numbered.withColumns({column: last_value(column, in_group) for column in columns})
 
     block = [*group, "_block"]
     # Both branches below filter alike and order by all columns, so neither can be pruned differently from the other
     # and Spark scans, parses and shuffles only once for them.
     in_order = [position, *(column for column in rows.columns if column not in (*group, position))]
-    blocks = (
-        rows.withColumn("_block", floor_div(F.col(position), group_rows(rows.sparkSession)))
-        .where(" AND ".join(f"{column} IS NOT NULL" for column in block))
-        .repartition(*block)
-    )
+    blocks = deal_out(numbered.where(" AND ".join(f"{column} IS NOT NULL" for column in block)), partitions, *block)
     whole_row = F.struct(*in_order)
     earlier_blocks = before_here(Window.partitionBy(*group).orderBy("_block"))
     inherited = (
@@ -189,7 +193,7 @@ def carry_forward(rows: DataFrame, group: Sequence[str], position: str, columns:
         blocks.withColumns({column: last_value(column, in_block) for column in columns})
         .join(inherited, block, "left")
         .withColumns({column: F.coalesce(column, f"_above_{column}") for column in columns})
-        .select(*rows.columns)
+        .select(*numbered.columns)
     )
 
 

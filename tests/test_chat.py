@@ -9,8 +9,9 @@ from pyspark.errors import SparkRuntimeException
 from tallyhall import Rules
 from tallyhall.operators import chat, chat_checks
 from tallyhall.schemas import CHAT_LINES, PUZZLES
+from tallyhall.scratch import materialize
 from tallyhall.sources.export_files import read_export_file, read_export_files
-from tests.support import COSTLY_FILES, calendar, export, frame, rows_of, settings
+from tests.support import COSTLY_FILES, SPLIT_EVERYTHING, calendar, export, final_plan, frame, rows_of, settings
 
 WIN, MISS = "🟩🟩🟩🟩🟩", "⬛🟨⬛⬛🟩"
 
@@ -147,3 +148,15 @@ def test_many_small_exports_share_tasks_beside_one_that_is_split(spark, tmp_path
         lines = read_export_files(spark, str(tmp_path))
         assert 1 < lines.selectExpr("spark_partition_id()").distinct().count() <= 5
         assert rows_of(lines) == [row for export_id, own in exports.items() for row in export(own, 1, export_id)]
+
+
+def test_posts_of_ordinary_leagues_take_one_shuffle_and_equal_those_of_crowded_ones(spark):
+    early, late = "7/24/26, 9:05 - Ann: hi", "7/24/26, 9:06 - Ben: hi"
+    lines = export([late, early, early]) + export([early] * 3, 1, 2) + export([early], 2)
+    messages = materialize(chat.assemble_messages(frame(spark, CHAT_LINES, lines)))
+    posts, columns = chat.distinct_posts(messages), ("league_id", "message_no", "export_id", "line_no", "copies")
+    expected = [(1, 1, 1, 2, 2), (1, 2, 1, 3, 2), (1, 3, 2, 3, 1), (1, 4, 1, 1, 1), (2, 1, 1, 1, 1)]
+    assert rows_of(posts, *columns) == expected
+    assert final_plan(posts).count("Exchange") == 1
+    with settings(spark, SPLIT_EVERYTHING):
+        assert rows_of(chat.distinct_posts(messages)) == rows_of(posts)
