@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import itertools
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -65,6 +66,7 @@ class Inbox:
         self.folder = folder
         self.feed = Feed(str(folder), drain=True, files_per_batch=1)
         self._numbers = itertools.count()
+        self._latest_ns = 0
 
     def feed_of(self, spec):
         """Exports may lie in several files, so their job takes all that are there."""
@@ -73,6 +75,9 @@ class Inbox:
     def deliver(self, rows, spec=schemas.LIVE_MESSAGES):
         draft = self.folder / ".draft"
         pq.write_table(arrow_table(spec, rows), draft)
+        # A stream orders files by their time in milliseconds, which quick deliveries would otherwise share.
+        self._latest_ns = max(draft.stat().st_mtime_ns, self._latest_ns + 1_000_000)
+        os.utime(draft, ns=(self._latest_ns, self._latest_ns))
         draft.rename(self.folder / f"{next(self._numbers)}.parquet")
 
 
