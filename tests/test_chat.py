@@ -10,7 +10,8 @@ from tallyhall import Rules
 from tallyhall.operators import chat, chat_checks
 from tallyhall.schemas import CHAT_LINES, PUZZLES
 from tallyhall.scratch import materialize
-from tallyhall.sources.export_files import read_export_file, read_export_files
+from tallyhall.sources import export_files
+from tallyhall.sources.export_files import read_export_file, read_export_files, read_named_files
 from tests.support import COSTLY_FILES, SPLIT_EVERYTHING, calendar, export, final_plan, frame, rows_of, settings
 
 WIN, MISS = "🟩🟩🟩🟩🟩", "⬛🟨⬛⬛🟩"
@@ -150,6 +151,36 @@ def test_many_small_exports_share_tasks_beside_one_that_is_split(spark, tmp_path
         assert rows_of(lines) == [row for export_id, own in exports.items() for row in export(own, 1, export_id)]
 
 
+def test_small_plain_files_skip_the_text_source_and_read_as_it_does(spark, tmp_path):
+    mark = "\N{BYTE ORDER MARK}".encode()
+    # Some bytes are not UTF-8, put there on purpose.
+    contents = [mark, mark + b"\n", mark * 2 + b"a\n" + mark, b"\r\r\n\n\r", b"\xf0\x9f\n\xe2\r\xff\xe2\x82", b" ", b""]
+    for number, content in enumerate(contents):
+        (tmp_path / f"league_id=1-export_id={number}.txt").write_bytes(content)
+    plain = read_export_files(spark, str(tmp_path))
+    for lines in (plain, read_named_files(spark, str(tmp_path))[1]):
+        plan = final_plan(lines)
+        assert not any(step in plan for step in ("FileScan text", "MapInArrow", "Exchange"))
+    for number, content in enumerate(contents):
+        (tmp_path / f"league_id=2-export_id={number}.txt.gz").write_bytes(gzip.compress(content))
+    packed = read_export_files(spark, str(tmp_path)).where("league_id = 2")
+    assert rows_of(plain.drop("league_id")) == rows_of(packed.drop("league_id"))
+    assert plain.count() == 11
+
+
+@pytest.mark.parametrize("most_named", [1, 2])
+def test_large_and_packed_files_are_read_once_however_many(spark, tmp_path, monkeypatch, most_named):
+    monkeypatch.setattr(export_files, "MAX_NAMED_FILES", most_named)
+    long = [f"line {number}" for number in range(400)]
+    (nested := tmp_path / "league_id=1" / "export_id=1").mkdir(parents=True)
+    (nested / "Chat {a+b} [1]* 100%.txt").write_text("\n".join(long))
+    (tmp_path / "league_id=1-export_id=2.txt.gz").write_bytes(gzip.compress(b"packed\n"))
+    (tmp_path / "league_id=1-export_id=3.TXT").write_text("plain\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        read = rows_of(read_export_files(spark, str(tmp_path)))
+    assert read == export(long) + export(["packed"], 1, 2) + export(["plain"], 1, 3)
+
+
 def test_posts_of_ordinary_leagues_take_one_shuffle_and_equal_those_of_crowded_ones(spark):
     early, late = "7/24/26, 9:05 - Ann: hi", "7/24/26, 9:06 - Ben: hi"
     lines = export([late, early, early]) + export([early] * 3, 1, 2) + export([early], 2)
