@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.results import is_solved, token_value
 from tallyhall.functions.text import is_blank
+from tallyhall.operators.windows import by_group_size
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.schemas import EXPORT
+from tallyhall.sizing import deal_out, partitions_for
 
 
 def in_calendar(rows: DataFrame, puzzles: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def check_entries(entries: DataFrame, puzzles: DataFrame, rules: Rules = STANDAR
     A null token means "not played yet". It is valid and gives a null score, as does every rejected entry.
     """
     checked = _with_reason(
-        entries.distinct().withColumn("score", token_value(F.col("token"), rules)),
+        _without_copies(entries).withColumn("score", token_value(F.col("token"), rules)),
         puzzles,
         no_player=is_blank(F.col("player")),
         unknown_puzzle=~F.col("known_puzzle"),
@@ -91,6 +93,17 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reject_reason IS NOT NULL")
 
 
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """Distinct rows, in tasks of bounded size. Only a flood of copies of one row is thinned out before the shuffle."""
+    if (partitions := partitions_for(rows)) is None:
+        return rows.distinct()
+
+    def dealt_out(part: DataFrame) -> DataFrame:
+        return deal_out(part, partitions, *rows.columns).distinct()
+
+    return by_group_size(rows, rows.columns, dealt_out, lambda part: part.distinct(), stored=True)
+
+
 def _is_bad_score(rules: Rules) -> Column:
     score = F.col("score")
     return score.isNotNull() & ~is_solved(score) & (score != rules.penalty)

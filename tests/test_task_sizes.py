@@ -9,9 +9,10 @@ import pytest
 
 from tallyhall import Workspace, schemas
 from tallyhall.operators.merging import merge_outcomes
+from tallyhall.operators.validation import check_entries
 from tallyhall.plans import tally, upkeep
-from tallyhall.sizing import SMALL_INPUT_SETTING, TASK_ROWS_SETTING
-from tests.support import calendar, rows_of, settings, write_inputs
+from tallyhall.sizing import GROUP_ROWS_SETTING, SMALL_INPUT_SETTING, TASK_ROWS_SETTING
+from tests.support import calendar, frame, rows_of, settings, write_inputs
 
 TASK_ROWS = 50
 
@@ -66,3 +67,17 @@ def test_the_tally_ranks_across_the_tasks_that_wrote_the_scores(workspace):
     standings, players = tally.tally_exports(workspace).standings, workspace.read(schemas.STORED_SCORES).count()
     assert rows_of(standings, "score", "week_rank") == [(3, 1.0)] + [(4, 1 + players / 2)] * (players - 1)
     assert most_rows_of_a_task(workspace, schemas.STORED_SCORES) < 2 * TASK_ROWS
+
+
+def largest_partition(rows):
+    return max(Counter(rows_of(rows.selectExpr("spark_partition_id()"))).values())
+
+
+def test_repeated_entries_are_dropped_in_bounded_tasks(spark, workspace):
+    count = workspace.read(schemas.STORED_SCORES).count()
+    entries = [(seq, 1, f"Player {seq}", 1860, None) for seq in range(count)]
+    repeated = frame(spark, schemas.SCORE_ENTRIES, entries * 2 + entries[:1] * 200)
+    with settings(spark, {GROUP_ROWS_SETTING: "10"}):
+        checked = check_entries(repeated, workspace.read(schemas.PUZZLES))
+    assert rows_of(checked, *repeated.columns) == entries
+    assert largest_partition(checked) < 2 * TASK_ROWS
