@@ -37,7 +37,12 @@ def with_results(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
-def with_senders(lines: DataFrame, rules: Rules = STANDARD, **kept: Column) -> DataFrame:
+def line_partitions(lines: DataFrame) -> int | None:
+    """The partitions that bound the lines of a task. Pass the lines unfiltered, so that counting them parses none."""
+    return None if is_small(lines) else partitions_for(lines)
+
+
+def with_senders(lines: DataFrame, rules: Rules = STANDARD, partitions: int | None = None, **kept: Column) -> DataFrame:
     """Each line's position, its ``sender`` and the ``kept`` expressions. The text itself is not shuffled.
 
     Callers may drop lines first, but never headers: a result would then go to the wrong sender.
@@ -48,12 +53,13 @@ def with_senders(lines: DataFrame, rules: Rules = STANDARD, **kept: Column) -> D
         F.when(is_header(line, rules), header_name(line)).alias("sender"),
         *(value.alias(name) for name, value in kept.items()),
     )
-    return carry_forward(marked, EXPORT, "line_no", ["sender"]).withColumn("sender", or_unknown(F.col("sender")))
+    carried = carry_forward(marked, EXPORT, "line_no", ["sender"], partitions)
+    return carried.withColumn("sender", or_unknown(F.col("sender")))
 
 
 def attribute_senders(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Every line's position with ``is_header`` and ``sender``, which is ``Unknown`` if no header names one."""
-    attributed = with_senders(lines, rules, is_header=is_header(F.col("line"), rules))
+    attributed = with_senders(lines, rules, line_partitions(lines), is_header=is_header(F.col("line"), rules))
     return attributed.select(*EXPORT_LINE, "is_header", "sender")
 
 
@@ -67,17 +73,24 @@ def outline_lines(lines: DataFrame, rules: Rules = STANDARD, export: Sequence[st
     return with_results(lines, rules).select(*export, "line_no", sender, "puzzle", "token")
 
 
-def outlined_submissions(outlines: DataFrame, export: Sequence[str] = EXPORT) -> DataFrame:
+def outlined_submissions(
+    outlines: DataFrame, export: Sequence[str] = EXPORT, partitions: int | None = None
+) -> DataFrame:
     """The results among the ``outline_lines`` of whole exports, each with its sender as ``player``."""
-    results = carry_forward(outlines, export, "line_no", ["sender"]).where("puzzle IS NOT NULL")
+    results = carry_forward(outlines, export, "line_no", ["sender"], partitions).where("puzzle IS NOT NULL")
     return results.select(*export, "line_no", or_unknown(F.col("sender")).alias("player"), "puzzle", "token")
 
 
+def telling_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The headers and the lines that may hold a result. No other line bears on a submission."""
+    line = F.col("line")
+    return lines.where(may_hold_result(line) | is_header(line, rules))
+
+
 def extract_submissions(lines: DataFrame, rules: Rules = STANDARD, export: Sequence[str] = EXPORT) -> DataFrame:
     """One row per line with a result: its position, ``player``, ``puzzle`` and ``token``. Repeats are kept."""
-    line = F.col("line")
-    telling = lines.where(may_hold_result(line) | is_header(line, rules))
-    return outlined_submissions(outline_lines(telling, rules, export), export)
+    outlines = outline_lines(telling_lines(lines, rules), rules, export)
+    return outlined_submissions(outlines, export, line_partitions(lines))
 
 
 def first_submissions(submissions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -114,7 +127,7 @@ def submissions_with_tiles(lines: DataFrame, rules: Rules = STANDARD, **traits:
         )
     )
     sections = (
-        carry_forward(marked, EXPORT, "line_no", ["sender", "section"])
+        carry_forward(marked, EXPORT, "line_no", ["sender", "section"], line_partitions(lines))
         .where(is_result | F.isnotnull("winning"))
         .groupBy(*EXPORT, F.col("section").alias("line_no"), or_unknown(F.col("sender")).alias("player"))
         .agg(
@@ -140,7 +153,7 @@ def assemble_messages(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
     Lines above an export's first header form one message too. A very long message is joined in blocks of lines first.
     """
-    line, partitions = F.col("line"), None if is_small(lines) else partitions_for(lines)
+    line, partitions = F.col("line"), line_partitions(lines)
     marked = lines.withColumn("header_no", F.when(is_header(line, rules), F.col("line_no")))
 
     def joined(parts: GroupedData) -> DataFrame:

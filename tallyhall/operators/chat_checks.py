@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.headers import is_header
 from tallyhall.functions.results import may_hold_result, resembles_result, token_score
-from tallyhall.operators.chat import first_submissions, submissions_with_tiles, with_results, with_senders
+from tallyhall.operators.chat import (
+    first_submissions,
+    line_partitions,
+    submissions_with_tiles,
+    with_results,
+    with_senders,
+)
 from tallyhall.operators.validation import mark_known_puzzles
 from tallyhall.rules import FAILED_TOKEN, STANDARD, UNKNOWN_PLAYER, Rules
 from tallyhall.schemas import EXPORT, EXPORT_LINE, PLAYER_DAY
@@ -17,7 +23,7 @@ def export_quality(lines: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD
     line, known = F.col("line"), F.col("known_puzzle")
     header = is_header(line, rules)
     relevant = with_results(lines.where(may_hold_result(line) | header), rules)
-    attributed = with_senders(relevant, rules, is_header=header, puzzle=F.col("puzzle"))
+    attributed = with_senders(relevant, rules, line_partitions(lines), is_header=header, puzzle=F.col("puzzle"))
     by_sender = (
         mark_known_puzzles(attributed, puzzles)
         .groupBy(*EXPORT, "sender")
@@ -59,8 +65,9 @@ def rejected_lines(lines: DataFrame, puzzles: DataFrame, rules: Rules = STANDARD
         .when(resembles_result(line, rules), "malformed")
     )
     judged = mark_known_puzzles(parsed, puzzles).withColumn("reason", reason)
+    rejected_text = F.when(F.isnotnull("reason"), line)
     return (
-        with_senders(judged, rules, line=F.when(F.isnotnull("reason"), line), reason=F.col("reason"))
+        with_senders(judged, rules, line_partitions(lines), line=rejected_text, reason=F.col("reason"))
         .where("reason IS NOT NULL")
         .select(*EXPORT_LINE, F.col("sender").alias("player"), "line", "reason")
     )

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tallyhall.functions.periods import week_end, week_start
 from tallyhall.functions.results import token_score
 from tallyhall.operators.validation import in_calendar
-from tallyhall.operators.windows import with_totals
+from tallyhall.operators.windows import by_group_size, with_totals
 from tallyhall.rules import DAYS_PER_WEEK, FAILED_TOKEN, STANDARD, Rules
 from tallyhall.schemas import EXPORT, LEAGUE, PLAYER, PLAYER_DAY
 from tallyhall.scratch import materialize
-from tallyhall.sizing import fixed_partitions
+from tallyhall.sizing import fixed_partitions, spread
 
 
 def player_spans(rows: DataFrame, sheet: Sequence[str], **per_player: Column) -> DataFrame:
@@ -27,13 +27,7 @@ def player_spans(rows: DataFrame, sheet: Sequence[str], **per_player: Column) ->
     the sheet's. A row usually unfolds into many days, so the rows are dealt out over a fixed number of partitions,
     which adaptive execution would otherwise merge for being small.
     """
-    players = rows.groupBy(*sheet, "player").agg(
-        F.min("puzzle").alias("first_played"),
-        F.max("puzzle").alias("last_played"),
-        *(aggregate.alias(name) for name, aggregate in per_player.items()),
-    )
-    spans = with_totals(players, sheet, span_start=(F.min, "first_played"), span_end=(F.max, "last_played"))
-    return spans.repartition(fixed_partitions(rows.sparkSession), *sheet, "player")
+    return _with_spans(_sheet_players(rows, sheet, **per_player), sheet)
 
 
 def player_puzzle_grid(rows: DataFrame) -> DataFrame:
@@ -56,11 +50,19 @@ def fill_missed_days(entries: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def score_cards(submissions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """One row per export and player, with the export's span and the player's first result for each ``played`` day."""
-    firsts = submissions.groupBy(*EXPORT, "player", "puzzle").agg(
-        F.min_by(token_score(F.col("token"), rules), "line_no").alias("score")
-    )
-    return player_spans(firsts, EXPORT, played=F.collect_list(F.struct("puzzle", "score")))
+    """One row per export and player, with the export's span and the player's first result for each ``played`` day.
+
+    Large ``submissions`` are read more than once, so write them first if they are costly.
+    """
+    card, first_score = [*EXPORT, "player"], F.min_by(token_score(F.col("token"), rules), "line_no")
+
+    def fill(rows: DataFrame) -> DataFrame:
+        firsts = rows.groupBy(*card, "puzzle").agg(first_score.alias("score"))
+        return _sheet_players(firsts, EXPORT, played=F.collect_list(F.struct("puzzle", "score")))
+
+    # Only a player with a flood of results is shuffled by day first, after a partial aggregation.
+    cards = by_group_size(submissions, card, lambda rows: fill(spread(rows, *card)), fill, stored=True)
+    return _with_spans(cards, EXPORT)
 
 
 def card_days(cards: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -152,6 +154,19 @@ def penalty_breakdown(firsts: DataFrame) -> DataFrame:
     )
 
 
+def _sheet_players(rows: DataFrame, sheet: Sequence[str], **per_player: Column) -> DataFrame:
+    return rows.groupBy(*sheet, "player").agg(
+        F.min("puzzle").alias("first_played"),
+        F.max("puzzle").alias("last_played"),
+        *(aggregate.alias(name) for name, aggregate in per_player.items()),
+    )
+
+
+def _with_spans(players: DataFrame, sheet: Sequence[str]) -> DataFrame:
+    spans = with_totals(players, sheet, span_start=(F.min, "first_played"), span_end=(F.max, "last_played"))
+    return spans.repartition(fixed_partitions(players.sparkSession), *sheet, "player")
+
+
 def _span() -> Column:
     return F.sequence("span_start", "span_end")
 

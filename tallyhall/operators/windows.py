@@ -153,13 +153,15 @@ def broadcast_totals(crowded: DataFrame, group: Sequence[str], **totals: Total)
     return crowded.join(broadcast_if_few(materialize(by_group)), list(group))
 
 
-def carry_forward(rows: DataFrame, group: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:
+def carry_forward(
+    rows: DataFrame, group: Sequence[str], position: str, columns: Sequence[str], partitions: int | None = None
+) -> DataFrame:
     """Fill each null in ``columns`` with the nearest earlier value of its group, by the dense integer ``position``.
 
     Groups are cut into blocks of positions. Each block is filled on its own, and what remains open at its top takes
-    the last value of the blocks before it.
+    the last value of the blocks before it. Large input is dealt out over ``partitions`` tasks, if that is given.
     """
-    return carry_in_blocks(rows, group, position, columns).drop("_block")
+    return carry_in_blocks(rows, group, position, columns, partitions).drop("_block")
 
 
 def carry_in_blocks(

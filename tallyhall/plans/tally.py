@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall import schemas
-from tallyhall.operators.chat import assemble_messages, distinct_posts, extract_submissions
+from tallyhall.operators.chat import assemble_messages, distinct_posts, extract_submissions, telling_lines
 from tallyhall.operators.chat_checks import rejected_lines
 from tallyhall.operators.merging import merge_changes, merge_counts
 from tallyhall.operators.missed_days import card_days, pending_days, score_cards
@@ -20,6 +20,7 @@ from tallyhall.operators.validation import accepted, check_submissions, rejected
 from tallyhall.operators.windows import per_league
 from tallyhall.plans.merge import prepare_merge, write_merge
 from tallyhall.scratch import materialize, scratch_scope
+from tallyhall.sizing import is_small
 from tallyhall.sources.export_files import read_export_files
 from tallyhall.sources.tables import Table, versions_of
 from tallyhall.sources.workspace import Workspace
@@ -108,7 +109,11 @@ def archive_chats(workspace: Workspace, export_dir: str | None = None) -> DataFr
 def _import_into(scores: Table, workspace: Workspace, export_dir: str | None) -> Import:
     quarantine, counts = workspace.table(schemas.QUARANTINED_RESULTS), workspace.table(schemas.MERGE_COUNTS)
     with scratch_scope(workspace.spark):
-        submissions = extract_submissions(read_exports(workspace, export_dir), workspace.rules)
+        lines = read_exports(workspace, export_dir)
+        if export_dir and not is_small(lines):
+            # Large input is counted to size the tasks, which would open every text file once more.
+            lines = materialize(telling_lines(lines, workspace.rules))
+        submissions = extract_submissions(lines, workspace.rules)
         checked = materialize(check_submissions(submissions, workspace.read(schemas.PUZZLES)))
         quarantine.upsert(rejected(checked))
 

@@ -8,9 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhall import Workspace, schemas
+from tallyhall.operators import windows
+from tallyhall.operators.chat import attribute_senders, extract_submissions
 from tallyhall.operators.merging import merge_outcomes
+from tallyhall.operators.missed_days import card_days, score_cards
 from tallyhall.operators.validation import check_entries
 from tallyhall.plans import tally, upkeep
+from tallyhall.scratch import materialize
 from tallyhall.sizing import GROUP_ROWS_SETTING, SMALL_INPUT_SETTING, TASK_ROWS_SETTING
 from tests.support import calendar, frame, rows_of, settings, write_inputs
 
@@ -81,3 +85,31 @@ def test_repeated_entries_are_dropped_in_bounded_tasks(spark, workspace):
         checked = check_entries(repeated, workspace.read(schemas.PUZZLES))
     assert rows_of(checked, *repeated.columns) == entries
     assert largest_partition(checked) < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("operator", [extract_submissions, attribute_senders])
+def test_senders_are_carried_forward_in_bounded_tasks(spark, workspace, operator):
+    count = workspace.read(schemas.STORED_SCORES).count()
+    lines = [(1, export_id, 1, "7/23/26, 9:00 - Ann: Riddle 1860 3/6") for export_id in range(count)]
+    found = operator(frame(spark, schemas.CHAT_LINES, lines))
+    assert ["Ann" in row for row in rows_of(found)] == [True] * count
+    assert largest_partition(found) < 2 * TASK_ROWS
+
+
+def test_score_cards_are_filled_in_bounded_tasks(spark, workspace, monkeypatch):
+    count, sizes = workspace.read(schemas.STORED_SCORES).count(), []
+    results = [(1, 1, number, f"Player {number}", 1860, "4") for number in range(count)]
+    results += [(1, 1, count + repeat, "Ann", 1860, "X" if repeat else "3") for repeat in range(200)]
+    schema = "league_id BIGINT, export_id BIGINT, line_no BIGINT, player STRING, puzzle BIGINT, token STRING"
+    monkeypatch.setattr(windows, "materialize", lambda rows: sizes.append(largest_partition(rows)) or materialize(rows))
+    with settings(spark, {GROUP_ROWS_SETTING: "10"}):
+        days = card_days(score_cards(frame(spark, schema, results)))
+    assert Counter(rows_of(days, "score")) == {(3,): 1, (4,): count}
+    assert max(sizes) < 2 * TASK_ROWS
+
+
+def test_a_large_folder_is_imported_like_the_table(workspace, tmp_path):
+    (folder := tmp_path / "exports").mkdir()
+    (folder / "league_id=1-export_id=1.txt").write_text("7/23/26, 9:00 - Ann: morning\n\nRiddle 1860 3/6\n")
+    imported = tally.import_exports(workspace, str(folder))
+    assert rows_of(imported.scores.where("NOT score <=> 4")) == [(1, "Ann", 1860, 3)]
