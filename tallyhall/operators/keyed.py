@@ -2,18 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.scratch import materialize
 from tallyhall.sizing import COMPRESSION_MARGIN, broadcast_if_few, find_crowded_groups, is_small
 
 
-def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:
     """``incoming`` plus the stored rows whose key it lacks. Nulls in a key equal each other.
 
-    ``incoming`` is read more than once, so write it first if it is costly.
+    ``incoming`` is read more than once, so write it first if it is costly. With ``partitions``, both sides are
+    shuffled together, once, and the result lies in that many tasks.
     """
+    if partitions:
+        new = incoming.select(*stored.columns, F.lit(True).alias("_is_new"))
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(new).repartition(partitions, *key)
+        marked = both.withColumn("_has_new", F.max("_is_new").over(Window.partitionBy(*key)))
+        return marked.where("_is_new OR NOT _has_new").select(*stored.columns)
     incoming_keys = incoming.select(*(F.col(column).alias(f"_new_{column}") for column in key))
     same_key = [F.col(column).eqNullSafe(F.col(f"_new_{column}")) for column in key]
     return stored.join(broadcast_if_few(incoming_keys), same_key, "anti").unionByName(incoming.select(*stored.columns))

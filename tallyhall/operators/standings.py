@@ -14,9 +14,10 @@ from tallyhall.functions.periods import week_end, week_start
 from tallyhall.operators.keyed import keep_matching
 from tallyhall.operators.merging import apply_corrections
 from tallyhall.operators.missed_days import charged_weekly_scores
-from tallyhall.operators.windows import count_rivals, last_rows, number_rows, through_here, with_totals
+from tallyhall.operators.windows import Step, count_rivals, last_rows, number_rows, per_league, through_here, with_totals
 from tallyhall.rules import STANDARD, Rules
 from tallyhall.schemas import LEAGUE, LEAGUE_WEEK, PLAYER, PLAYER_WEEK, STORED_STANDINGS
+from tallyhall.sizing import partitions_for
 
 FIGURES = ["score", "week_rank", "overall_rank", "overall_score"]
 
@@ -73,9 +74,29 @@ def accumulate(ranked: DataFrame) -> DataFrame:
     )
 
 
-def compute_standings(scores: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The standings of all weeks, one row per league, player and week in which the player has a daily row."""
-    return accumulate(rank_weeks(weekly_scores(scores, rules)))
+def compute_standings(scores: DataFrame, rules: Rules = STANDARD, partitions: int | None = None) -> DataFrame:
+    """The standings of all weeks, one row per league, player and week in which the player has a daily row.
+
+    With ``partitions``, players are dealt out over that many tasks for their weekly and running sums.
+    """
+
+    def by_player(rows: DataFrame) -> DataFrame:
+        return rows.repartition(partitions, *PLAYER) if partitions else rows
+
+    return accumulate(by_player(rank_weeks(weekly_scores(by_player(scores), rules))))
+
+
+def table_standings(scores: DataFrame, rules: Rules = STANDARD, then: Step = lambda rows: rows) -> DataFrame:
+    """``compute_standings`` for a stored table of any size, and ``then`` a step that keeps leagues apart.
+
+    More scores make more tasks instead of larger ones. Ordinary leagues go to them whole, in a single shuffle.
+    """
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        partitions = partitions_for(rows)
+        return then(compute_standings(rows.repartition(partitions, *LEAGUE) if partitions else rows, rules))
+
+    return per_league(scores, ordinary, lambda rows: then(compute_standings(rows, rules, partitions_for(rows))))
 
 
 def place_within_weeks(standings: DataFrame, order_by: str = "overall_rank") -> DataFrame:

@@ -6,7 +6,7 @@ from tallyhall import schemas
 from tallyhall.models.skill import fit_skills
 from tallyhall.models.styles import cluster_styles, style_profiles
 from tallyhall.operators import reports
-from tallyhall.operators.standings import compute_standings, weekly_scores
+from tallyhall.operators.standings import table_standings, weekly_scores
 from tallyhall.operators.windows import per_league
 from tallyhall.scratch import materialize
 from tallyhall.sources.scans import scan_weeks
@@ -27,7 +27,7 @@ def publish_reports(workspace: Workspace) -> DataFrame:
     """Write the standings of all weeks, each league's four texts and its chart series. Returns the texts' lines."""
     standings = workspace.table(schemas.PUBLISHED_STANDINGS)
     scores = workspace.continued_table(schemas.STORED_SCORES).read()
-    standings.replace(per_league(scores, lambda rows: compute_standings(rows, workspace.rules)))
+    standings.replace(table_standings(scores, workspace.rules))
     lines = materialize(per_league(standings.read(), lambda rows: reports.league_reports(rows, rules=workspace.rules)))
     workspace.table(schemas.REPORT_TEXTS).replace(reports.paginate(lines))
     workspace.table(schemas.CHART_SERIES).replace(reports.progress_series(standings.read()))

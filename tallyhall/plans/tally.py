@@ -15,9 +15,8 @@ from tallyhall.operators.chat import assemble_messages, distinct_posts, extract_
 from tallyhall.operators.chat_checks import rejected_lines
 from tallyhall.operators.merging import merge_changes, merge_counts
 from tallyhall.operators.missed_days import card_days, pending_days, score_cards
-from tallyhall.operators.standings import compute_standings
+from tallyhall.operators.standings import table_standings
 from tallyhall.operators.validation import accepted, check_submissions, rejected
-from tallyhall.operators.windows import per_league
 from tallyhall.plans.merge import prepare_merge, write_merge
 from tallyhall.scratch import materialize, scratch_scope
 from tallyhall.sizing import is_small
@@ -65,9 +64,9 @@ def rebuild_into(standings: Table, workspace: Workspace, scores: Table, leagues:
     Once it exists, only the rows that differ are written: usually those of the latest weeks.
     """
     with scratch_scope(workspace.spark):
-        fresh = per_league(scores.read(leagues), lambda rows: compute_standings(rows, workspace.rules))
+        fresh = table_standings(scores.read(leagues), workspace.rules)
         changed = fresh.join(standings.read(leagues), fresh.columns, "anti") if standings.exists else materialize(fresh)
-        standings.upsert(changed, versions_of(scores))
+        standings.upsert(changed, versions_of(scores), bulk=True)
     return standings.read()
 
 

@@ -105,4 +105,4 @@ def compact_league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _computed_standings(spark: SparkSession, data_dir: str, then: Step = lambda rows: rows) -> DataFrame:
-    return per_league(read_input(spark, data_dir, STORED_SCORES), lambda rows: then(standings.compute_standings(rows)))
+    return standings.table_standings(read_input(spark, data_dir, STORED_SCORES), then=then)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators.keyed import upsert_rows
 from tallyhall.schemas import PLAYER, TableSpec
+from tallyhall.sizing import partitions_for
 from tallyhall.sources import folders, layout
 from tallyhall.sources.buckets import BucketWriter, read_buckets
 from tallyhall.sources.commits import NO_NOTES, Commit, Notes, current_commits, is_written, read_notes, write_commit
@@ -118,13 +119,18 @@ class Table:
         if self._commits[1:] or not self.has_notes(notes):
             self.replace(self.read(), notes)
 
-    def upsert(self, rows: DataFrame, notes: Notes = NO_NOTES, *, delete_if: str = "false") -> None:
-        """Insert or replace ``rows``, which have distinct keys, or delete those that meet the condition."""
+    def upsert(self, rows: DataFrame, notes: Notes = NO_NOTES, *, delete_if: str = "false", bulk: bool = False) -> None:
+        """Insert or replace ``rows``, which have distinct keys, or delete those that meet the condition.
+
+        ``bulk`` rows may be as many as the initial ones. Both are then counted, to be combined in bounded tasks.
+        """
         changes = rows.selectExpr(*self.spec.columns, f"({delete_if}) IS TRUE AS _deleted")
         if self.exists:
             return self._write_changes(changes, notes)
         if self._initial is not None:
-            changes = upsert_rows(self.read().withColumn("_deleted", F.lit(False)), changes, self.spec.key)
+            initial = self.read().withColumn("_deleted", F.lit(False))
+            partitions = partitions_for(initial.unionByName(changes)) if bulk else None
+            changes = upsert_rows(initial, changes, self.spec.key, partitions)
         self.replace(self._live(changes), notes)
 
     def replace_matching(self, matching: DataFrame, rows: DataFrame, notes: Notes = NO_NOTES) -> None:

@@ -10,8 +10,10 @@ import pytest
 from tallyhall import Workspace, schemas
 from tallyhall.operators import windows
 from tallyhall.operators.chat import attribute_senders, extract_submissions
+from tallyhall.operators.keyed import upsert_rows
 from tallyhall.operators.merging import merge_outcomes
 from tallyhall.operators.missed_days import card_days, score_cards
+from tallyhall.operators.standings import table_standings
 from tallyhall.operators.validation import check_entries
 from tallyhall.plans import tally, upkeep
 from tallyhall.scratch import materialize
@@ -113,3 +115,23 @@ def test_a_large_folder_is_imported_like_the_table(workspace, tmp_path):
     (folder / "league_id=1-export_id=1.txt").write_text("7/23/26, 9:00 - Ann: morning\n\nRiddle 1860 3/6\n")
     imported = tally.import_exports(workspace, str(folder))
     assert rows_of(imported.scores.where("NOT score <=> 4")) == [(1, "Ann", 1860, 3)]
+
+
+def test_standings_are_computed_and_stored_in_bounded_tasks(spark, workspace):
+    crowded = rows_of(workspace.read(schemas.STORED_SCORES))
+    ordinary = [(league, "Ben", 1860, 5) for league in range(2, len(crowded) + 2)]
+    earlier, replaced = (2, "Ben", 1849, 1855, 9, 1.0, 1.0, 9.0), (2, "Ben", 1856, 1862, 1, 1.0, 2.0, 10.0)
+    write_inputs(workspace.input_dir, stored_scores=crowded + ordinary, stored_standings=[earlier, replaced])
+    with settings(spark, {GROUP_ROWS_SETTING: "10"}):
+        standings = tally.rebuild_standings(workspace)
+        assert largest_partition(table_standings(workspace.read(schemas.STORED_SCORES))) < 2 * TASK_ROWS
+    assert rows_of(standings.where("league_id = 2")) == [earlier, (2, "Ben", 1856, 1862, 5, 1.0, 1.0, 5.0)]
+    ranks = Counter(rows_of(standings, "overall_rank"))
+    assert ranks == {(1.0,): len(ordinary) + 2, (1 + len(crowded) / 2,): len(crowded) - 1}
+    assert most_rows_of_a_task(workspace, schemas.STORED_STANDINGS) < 2 * TASK_ROWS
+
+
+def test_an_upsert_in_partitions_treats_null_and_repeated_keys_like_any_other(spark):
+    stored = frame(spark, "id INT, value INT", [(None, 0), (1, 0), (1, 0), (2, 0), (2, 0)])
+    incoming = frame(spark, "id INT, value INT", [(None, 1), (2, 1), (3, 1), (3, 1)])
+    assert rows_of(upsert_rows(stored, incoming, ["id"], 3)) == rows_of(upsert_rows(stored, incoming, ["id"]))
