shared_score_table: read the score table once per import or correction batch

Symptom: One import scanned the stored scores five times, and each batch of corrections scanned them twice.
Evidence: The event log shows the merge repeating its lookup of stored days for the sample, the count and the merge itself (0.9M of 6.1M rows read), and the totals reading every changed day before and after its write (2.1M rows, 8.4 of 30 MB shuffled).
Fix: The merge picks out the stored days that it can meet once, and the totals take their difference from the rows being written; only the rows that a correction replaces are still read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1881 -> 1405 s, shuffle 9.72 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.62 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 539 -> 436 MB; at 6 GB of input CPU 8583 -> 5414 s, shuffle 92.35 -> 50.58 GB, spill 1.78 -> 1.39 GB, read 50.55 -> 23.35 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1074 -> 872 MB; with hot keys, at 1 GB of input CPU 1815 -> 1268 s, shuffle 9.56 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.54 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 539 -> 436 MB.

@@ -24,20 +24,26 @@ def prepare_merge(scores: Table, incoming: DataFrame, order: str) -> DataFrame:
         offers = materialize(best_offers(incoming, order))
         with scores.looked_up(offers, *offers.agg(F.min("puzzle"), F.max("puzzle")).first()) as beside_stored:
             return materialize(settle_offers(beside_stored))
-    stored = scores.read(incoming.groupBy(*LEAGUE).agg(F.min("puzzle").alias(SINCE)) if scores.exists else None)
+    stored = _contested(scores, incoming) if scores.exists else scores.read()
     return materialize(merge_outcomes(stored, incoming, order))
 
 
 def write_merge(workspace: Workspace, scores: Table, outcomes: DataFrame) -> None:
     """Write what ``prepare_merge`` found for this table. Once the table exists, that is only the changed rows."""
     changes = merge_changes(outcomes)
-    with PlayerTotals(workspace, scores).following(changes):
+    with PlayerTotals(workspace, scores).following(changes, exact=True, fills=True):
         if scores.exists:
             scores.upsert(_in_bounded_tasks(changes))
         else:
             scores.replace(_in_bounded_tasks(outcomes))
 
 
+def _contested(scores: Table, incoming: DataFrame) -> DataFrame:
+    """The stored days that ``incoming`` may meet. A merge goes over them several times, so they are picked out once."""
+    since = materialize(incoming.groupBy(*LEAGUE).agg(F.min("puzzle").alias(SINCE)))
+    return materialize(scores.read(since))
+
+
 def _in_bounded_tasks(days: DataFrame) -> DataFrame:
     """A write sorts each task's rows, and a scan would hand it many millions. A player's season stays in one task."""
     partitions = partitions_for(days)

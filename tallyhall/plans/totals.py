@@ -2,12 +2,15 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from copy import copy
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall import schemas
 from tallyhall.schemas import PLAYER, PLAYER_DAY
+from tallyhall.scratch import materialize, scratch_scope
 from tallyhall.sources.commits import ConcurrentWriteError, retrying
 from tallyhall.sources.tables import Table, versions_of
 from tallyhall.sources.workspace import Workspace
@@ -25,15 +28,28 @@ class PlayerTotals:
         self.sources = scores, workspace.table(schemas.APPLIED_CORRECTIONS)
 
     @contextmanager
-    def following(self, changes: DataFrame, *, start: bool = False) -> Iterator[None]:
-        """Wrap writes of the days in ``changes``. Where no totals are kept yet, they are only begun with ``start``."""
-        days = changes.select(*PLAYER_DAY)
-        taken_off = self._terms(days, -1) if self.table.has_notes(versions_of(*self.sources)) else None
+    def following(
+        self, changes: DataFrame, *, start: bool = False, exact: bool = False, fills: bool = False
+    ) -> Iterator[None]:
+        """Wrap writes of the days in ``changes``. Where no totals are kept yet, they are only begun with ``start``.
+
+        Only a source that the block writes is read. Its new rows are not, if ``changes`` are the ``exact`` rows that
+        are written, one per day. Its old rows are not, if the block only ``fills`` days that were missing or pending.
+        """
+        was_current = self.table.has_notes(versions_of(*self.sources))
+        # Stored files never change, so a copy of a table goes on reading as it did before the block.
+        before = [copy(source) for source in self.sources]
         yield
-        if taken_off is not None:
-            terms = self.table.read(days.select(*PLAYER)).union(taken_off).union(self._terms(days, 1))
-            with suppress(ConcurrentWriteError):
-                self.table.upsert(_summed(terms), versions_of(*self.sources))
+        days, terms = changes.select(*PLAYER_DAY), []
+        for old, new in zip(before, self.sources):
+            if was_current and new.version != old.version:
+                terms.append(self._terms(new, changes.dropna(subset=PLAYER_DAY) if exact else new.read(days), 1))
+                if not fills:
+                    terms.append(self._terms(old, old.read(days), -1))
+        if terms:
+            with scratch_scope(self.table.spark), suppress(ConcurrentWriteError):
+                gains = materialize(_summed(*terms))
+                self.table.upsert(_summed(self.table.read(gains.select(*PLAYER)), gains), versions_of(*self.sources))
         self.table.catch_up()
         if start or self.table.exists:
             retrying(self.refresh)
@@ -43,13 +59,13 @@ class PlayerTotals:
         for table in (self.table, *self.sources):
             table.catch_up()
         if not self.table.has_notes(versions := versions_of(*self.sources)):
-            self.table.replace(_summed(self._terms(None, 1)), versions)
+            self.table.replace(_summed(*(self._terms(source, source.read(), 1) for source in self.sources)), versions)
 
-    def _terms(self, days: DataFrame | None, sign: int) -> DataFrame:
-        """What ``days``, or all, add to the totals. Stored files never change, so later writes do not show in it."""
-        scores, applied = (source.read(days) for source in self.sources)
-        scored = scores.selectExpr(*PLAYER, f"{sign} * coalesce(score, 0) AS total_score", "0 AS corrected_days")
-        return scored.union(applied.selectExpr(*PLAYER, "0", str(sign)))
+    @staticmethod
+    def _terms(source: Table, rows: DataFrame, sign: int) -> DataFrame:
+        """What these ``rows`` of a source add to the totals."""
+        score, corrected = ("0", sign) if source.spec is schemas.APPLIED_CORRECTIONS else ("coalesce(score, 0)", 0)
+        return rows.selectExpr(*PLAYER, f"{sign} * {score} AS total_score", f"{corrected} AS corrected_days")
 
 
 def scores_with_totals(workspace: Workspace) -> DataFrame:
@@ -58,5 +74,6 @@ def scores_with_totals(workspace: Workspace) -> DataFrame:
     return workspace.continued_table(schemas.STORED_SCORES).read().join(totals, PLAYER, "left")
 
 
-def _summed(terms: DataFrame) -> DataFrame:
-    return terms.groupBy(*PLAYER).agg(*(F.sum(name).alias(name) for name in ("total_score", "corrected_days")))
+def _summed(*terms: DataFrame) -> DataFrame:
+    by_player = reduce(DataFrame.unionByName, terms).groupBy(*PLAYER)
+    return by_player.agg(*(F.sum(name).alias(name) for name in ("total_score", "corrected_days")))

@@ -75,7 +75,7 @@ def start_score_corrections(workspace: Workspace, feed: Feed = Feed()) -> Runnin
 
     def apply(batch: Batch) -> None:
         news = materialize(improvements(applied, batch.rows, last_writes)) if applied.exists else batch.rows
-        with totals.following(news, start=True):
+        with totals.following(news, start=True, exact=True):
             batch.upsert_once(scores, news)
             applied.upsert(news)
 

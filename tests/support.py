@@ -11,6 +11,8 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhall import schemas
 from tallyhall.sizing import GROUP_ROWS_SETTING, SMALL_INPUT_SETTING
@@ -119,6 +121,29 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def scans_of(source):
+    """Gather the file scans that the block's actions plan, if their paths or columns contain the text ``source``."""
+    scans = []
+
+    def watched(action):
+        def run(target, *arguments, **options):
+            rows = target._df if isinstance(target, DataFrameWriter) else target
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    scan = f"{leaf.relation().location().rootPaths().mkString()} {leaf.schema().catalogString()}"
+                    scans.extend([scan] if source in scan else [])
+            return action(target, *arguments, **options)
+
+        return run
+
+    actions = {name: watched(getattr(DataFrame, name)) for name in ("collect", "count", "isEmpty")}
+    with mock.patch.multiple(DataFrame, **actions):
+        with mock.patch.object(DataFrameWriter, "parquet", watched(DataFrameWriter.parquet)):
+            yield scans
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
