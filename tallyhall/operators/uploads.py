@@ -3,6 +3,8 @@
 Windows here run over a league's exports, never over its lines or scores.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallyhall.functions.periods import floor_div
 from tallyhall.operators.keyed import count_positions, keep_matching
 from tallyhall.operators.windows import by_group_size, through_here, with_totals
 from tallyhall.schemas import EXPORT, IMPORT_LOG, LEAGUE, PLAYER, PLAYER_DAY
-from tallyhall.sizing import group_rows, spread
+from tallyhall.sizing import deal_out, group_rows, partitions_for_count, spread
 
 INCOMPLETE, WAITING, IMPORTED = "incomplete", "waiting", "imported"
 OUTCOMES = ("inserted", "updated", "existing")
@@ -18,17 +20,37 @@ BEFORE_ALL_EXPORTS = -(2**63)
 MAX_BROADCAST_EXPORTS = 100_000
 
 
-def upload_progress(known: DataFrame, marks: DataFrame, lines: DataFrame) -> DataFrame:
-    """The rows of ``uploads`` once all that can be imported is, with their ``old_status``.
+@dataclass(frozen=True)
+class Choice:
+    """The exports whose row in ``progress`` is ``wanted``: how many are ``taken`` and ``left``, and their rows."""
+
+    progress: DataFrame
+    wanted: Column
+    taken: int
+    left: int
+    row_count: int | None
+
+    @property
+    def exports(self) -> DataFrame:
+        """The rows of ``progress`` that are taken."""
+        return self.progress.where(self.wanted)
+
+
+def upload_progress(
+    known: DataFrame, marks: DataFrame, lines: DataFrame, packed: DataFrame | None = None, counted: str = "true"
+) -> DataFrame:
+    """The rows of ``uploads`` once all that can be imported is, with their ``old_status`` and ``row_count``.
 
     ``known`` holds the earlier rows of the same leagues, ``marks`` any new end marks, and ``lines`` all lines, perhaps
     repeated, of the exports that are not imported. An export is ``incomplete`` until its mark and all its lines are
     there, and then ``waiting`` until the export that its mark names as the previous one is ``imported``.
+
+    An export without lines here keeps its known count. ``packed`` and ``counted`` are as in ``count_positions``.
     """
-    counts = count_positions(lines, EXPORT, "line_no").select(*EXPORT, F.col("positions").alias("received"))
+    counts = count_positions(lines, EXPORT, "line_no", packed, counted).withColumnRenamed("positions", "received")
     facts = known.unionByName(marks, allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
     exports = facts.groupBy(*EXPORT).agg(
-        *(F.max(column).alias(column) for column in ("line_count", "previous_export_id")),
+        *(F.max(column).alias(column) for column in ("line_count", "previous_export_id", "row_count")),
         F.coalesce(F.max("received"), F.lit(0)).alias("received"),
         F.max("status").alias("old_status"),
     )
@@ -45,22 +67,41 @@ def upload_progress(known: DataFrame, marks: DataFrame, lines: DataFrame) -> Dat
     return exports.withColumn("may_go", may_go).withColumn("status", status).drop("may_go")
 
 
-def lines_where(lines: DataFrame, progress: DataFrame, wanted: Column) -> DataFrame:
-    """The lines of those exports whose row in ``progress``, which is stored and names them all, is ``wanted``.
+def choose_exports(progress: DataFrame, *conditions: Column) -> list[Choice]:
+    """A ``Choice`` for each condition, all from one pass over ``progress``, which is stored."""
+
+    def figures(wanted: Column) -> Column:
+        return F.struct(F.count_if(wanted), F.count_if(~wanted), F.sum(F.when(wanted, F.col("row_count"))))
+
+    found = progress.agg(*map(figures, conditions)).first()
+    return [Choice(progress, wanted, *own) for wanted, own in zip(conditions, found)]
+
+
+def lines_where(lines: DataFrame, choice: Choice) -> DataFrame:
+    """The lines of the chosen exports. The choice must have been made among all exports that ``lines`` names.
 
     No line is shuffled if few exports are wanted, or all but a few.
     """
-    taken, left = progress.agg(F.count_if(wanted), F.count_if(~wanted)).first()
-    if min(taken, left) > MAX_BROADCAST_EXPORTS:
-        return keep_matching(lines, progress.where(wanted).select(*EXPORT))
-    fewer, how = (wanted, "semi") if taken <= left else (~wanted, "anti")
-    return lines.join(F.broadcast(progress.where(fewer).select(*EXPORT)), EXPORT, how)
+    if not choice.taken:
+        return lines.limit(0)
+    if not choice.left:
+        return lines
+    if min(choice.taken, choice.left) > MAX_BROADCAST_EXPORTS:
+        return keep_matching(lines, choice.exports.select(*EXPORT))
+    fewer, how = (choice.wanted, "semi") if choice.taken <= choice.left else (~choice.wanted, "anti")
+    return lines.join(F.broadcast(choice.progress.where(fewer).select(*EXPORT)), EXPORT, how)
+
 
+def distinct_lines(lines: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Each line once. Neighbouring lines travel together, which lets them compress far better than scattered ones.
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once. Neighbouring lines travel together, which lets them compress far better than scattered ones."""
-    blocks = lines.withColumn("_block", floor_div(F.col("line_no"), group_rows(lines.sparkSession)))
-    return spread(blocks, *EXPORT, "_block").distinct().drop("_block")
+    Large input is counted to size the tasks, unless its ``row_count`` is given.
+    """
+    spark, block = lines.sparkSession, [*EXPORT, "_block"]
+    blocks = lines.withColumn("_block", floor_div(F.col("line_no"), group_rows(spark)))
+    if row_count is None:
+        return spread(blocks, *block).distinct().drop("_block")
+    return deal_out(blocks, partitions_for_count(spark, row_count), *block).distinct().drop("_block")
 
 
 def import_in_turn(stored: DataFrame, days: DataFrame) -> DataFrame:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhall import schemas
 from tallyhall.operators.chat import outline_lines, outlined_submissions
+from tallyhall.operators.keyed import pack_positions
 from tallyhall.operators.merging import merge_scores
 from tallyhall.operators.missed_days import card_days, score_cards
 from tallyhall.operators.uploads import (
     IMPORTED,
+    Choice,
+    choose_exports,
     distinct_lines,
     import_in_turn,
     import_log,
@@ -38,6 +41,8 @@ from tallyhall.streaming.runner import Batch, Feed, RunningJob, start_job
 
 # Changes beyond this share of the score table are merged into it at once. Every reader would otherwise shuffle both.
 BULK_SHARE = 0.25
+# Only headers and results bear on an import.
+IS_TELLING = "sender IS NOT NULL OR puzzle IS NOT NULL"
 
 
 def start_upload_tally(workspace: Workspace, feed: Feed = Feed()) -> RunningJob:
@@ -63,23 +68,27 @@ class _UploadTally:
     def take(self, batch: Batch) -> None:
         """Add a batch of lines and marks to what its leagues have uploaded, and import the exports that are due."""
         arrivals = materialize(batch.rows, self.workspace.spark)
-        leagues, columns = materialize(arrivals.select(*LEAGUE).distinct()), self.held.spec.columns
+        new = arrivals.where("line_no IS NOT NULL").select(*self.held.spec.columns)
+        marks = arrivals.where("line_no IS NULL").select(*schemas.END_MARKS.columns)
+        # This one pass over the new lines tells their leagues, their positions and the size of an import.
+        packed = materialize(pack_positions(new, EXPORT, "line_no", counted=IS_TELLING))
+        leagues = materialize(packed.select(*LEAGUE).union(marks.select(*LEAGUE)).distinct())
         # Too many leagues for a scan to skip by. Picking out their lines would only add a shuffle of all lines.
         scope = leagues if leagues.count() <= MAX_PUSHED_VALUES else None
-        held, new = self.held.read(scope), arrivals.where("line_no IS NOT NULL").select(*columns)
-        marks = arrivals.where("line_no IS NULL").select(*schemas.END_MARKS.columns)
-        progress = materialize(upload_progress(self.uploads.read(scope), marks, held.union(new)))
+        held = self.held.read(scope)
+        # Held lines were counted when they came. Only new lines, which may repeat them, call for a new count.
+        recounted = held.limit(0) if packed.isEmpty() else held
+        progress = materialize(upload_progress(self.uploads.read(scope), marks, recounted, packed, IS_TELLING))
 
         was_open, is_imported = ~F.col("old_status").eqNullSafe(IMPORTED), F.col("status") == IMPORTED
-        is_due = was_open & is_imported
-        released = lines_where(held, progress, is_imported).select(*EXPORT_LINE, F.lit(True).alias("released"))
-        kept = distinct_lines(lines_where(new, progress, ~is_imported))
+        due, imported, still_open = choose_exports(progress, was_open & is_imported, is_imported, ~is_imported)
+        ends_all_uploads = scope is None and not still_open.taken
         # In this order, a replay after a stop in the import finds the same exports due, with all their lines.
         write_side_by_side(
             self.workspace.spark,
-            lambda: self._import(progress.where(is_due), lines_where(held.union(new), progress, is_due), batch.stamp),
+            lambda: self._import(due, lines_where(held.union(new), due), batch.stamp),
             lambda: self.uploads.upsert(progress.where(was_open)),
-            lambda: self.held.upsert(kept.unionByName(released, allowMissingColumns=True), delete_if="released"),
+            lambda: self._hold(lines_where(new, still_open), lines_where(held, imported), ends_all_uploads),
         )
 
     def settle(self) -> None:
@@ -87,32 +96,40 @@ class _UploadTally:
         if not self.standings.has_notes(versions_of(self.scores)):
             rebuild_into(self.standings, self.workspace, self.scores)
 
-    def _import(self, due: DataFrame, lines: DataFrame, stamp: Notes) -> None:
-        if due.isEmpty():
+    def _hold(self, kept: DataFrame, released: DataFrame, releases_all: bool) -> None:
+        if releases_all:
+            # The table starts afresh, so its lines need not be read and deleted one by one.
+            return self.held.replace(kept)
+        released = released.select(*EXPORT_LINE, F.lit(True).alias("released"))
+        self.held.upsert(distinct_lines(kept).unionByName(released, allowMissingColumns=True), delete_if="released")
+
+    def _import(self, due: Choice, lines: DataFrame, stamp: Notes) -> None:
+        if not due.taken:
             return
         were_current = self.standings.has_notes(versions_of(self.scores))
         wrote_all = not self.scores.has_notes(stamp) and self._merge(due, lines, stamp)
-        leagues = due.select(*LEAGUE) if were_current and not wrote_all else None
+        leagues = due.exports.select(*LEAGUE) if were_current and not wrote_all else None
         rebuild_into(self.standings, self.workspace, self.scores, leagues)
 
-    def _merge(self, exports: DataFrame, lines: DataFrame, stamp: Notes) -> bool:
+    def _merge(self, due: Choice, lines: DataFrame, stamp: Notes) -> bool:
         """Import the exports, and tell whether the whole score table was written anew.
 
         The log is written first, since it cannot be worked out again once the scores have changed.
         """
         rules, puzzles = self.workspace.rules, self.workspace.read(schemas.PUZZLES)
-        submissions = outlined_submissions(distinct_lines(lines.dropna("all", subset=["sender", "puzzle"])))
+        submissions = outlined_submissions(distinct_lines(lines.where(IS_TELLING), due.row_count))
         checked = materialize(check_submissions(submissions, puzzles))
         self.quarantine.upsert(rejected(checked))
         cards = materialize(score_cards(accepted(checked), rules))
-        contested = materialize(self.scores.read(cards.groupBy(*LEAGUE).agg(F.min("span_start").alias(SINCE))))
+        since = materialize(cards.groupBy(*LEAGUE).agg(F.min("span_start").alias(SINCE)))
+        contested = materialize(self.scores.read(since))
         turns = materialize(import_in_turn(contested, card_days(cards, rules)))
-        self.log.upsert(import_log(exports, turns, self.scores.read(exports.select(*LEAGUE))))
+        self.log.upsert(import_log(due.exports, turns, self.scores.read(due.exports.select(*LEAGUE))))
         changes = turns.where("stands")
         is_large = not is_small(turns, COMPRESSION_MARGIN)
         is_bulk = is_large and input_bytes(turns) > BULK_SHARE * input_bytes(self.scores.read())
         writes_all = is_bulk or not self.scores.exists
-        with PlayerTotals(self.workspace, self.scores).following(changes):
+        with PlayerTotals(self.workspace, self.scores).following(changes, exact=True, fills=True):
             if writes_all:
                 self.scores.replace(merge_scores(self.scores.read(), changes, "export_id"), stamp)
             else:

@@ -9,9 +9,22 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhall import Workspace, schemas
 from tallyhall.operators.uploads import upload_progress
+from tallyhall.plans.totals import PlayerTotals
 from tallyhall.queries import exports_sql
+from tallyhall.sizing import TASK_ROWS_SETTING
 from tallyhall.streaming.uploads import start_upload_tally
-from tests.support import Inbox, assert_matches_sql, calendar, export, frame, rows_of, stopping_at_write, write_inputs
+from tests.support import (
+    Inbox,
+    assert_matches_sql,
+    calendar,
+    export,
+    frame,
+    rows_of,
+    scans_of,
+    settings,
+    stopping_at_write,
+    write_inputs,
+)
 
 FIRST = export(
     [
@@ -111,3 +124,34 @@ def test_batches_of_many_leagues_and_exports_leave_other_leagues_waiting(spark,
     assert rows_of(uploader.send(FIRST[1:], end_marks(FIRST))) == [(1, 1, 4, 4, 0, 0, 9)]
     assert rows_of(uploader.table(schemas.UPLOADS), "received", "status") == [(1, "incomplete"), (4, "imported")]
     assert rows_of(uploader.table(schemas.HELD_LINES)) == [(2, 1, 1, None, None, None)]
+
+
+def test_held_lines_are_read_only_to_count_new_ones_and_to_be_imported(spark, tmp_path, monkeypatch, split_groups):
+    monkeypatch.setattr("tallyhall.streaming.uploads.MAX_PUSHED_VALUES", 0)
+    uploader = Uploader(spark, write_inputs(tmp_path / "in", puzzles=calendar(1850, 1870)), tmp_path)
+    held = uploader.workspace.output_path(schemas.HELD_LINES)
+    uploader.send(FIRST[:3])
+    with scans_of(held) as scans:
+        uploader.send(marks=end_marks(FIRST))
+    assert not scans
+    assert rows_of(uploader.table(schemas.UPLOADS)) == [(1, 1, 4, None, 3, "incomplete")]
+
+    uploader.workspace.table(schemas.HELD_LINES).compact()
+    with scans_of(held) as scans, settings(spark, {TASK_ROWS_SETTING: "1"}):
+        log = uploader.send(FIRST[2:] * 5)
+    # One scan for the count. The import's plan names the table twice, and Spark shares the shuffle between the two.
+    assert len(scans) == 3
+    assert rows_of(log) == [(1, 1, 4, 4, 0, 0, 9)]
+    assert uploader.table(schemas.HELD_LINES).isEmpty()
+
+
+def test_null_positions_and_texts_and_repeated_lines_change_no_import(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", puzzles=calendar(1850, 1870), stored_scores=[(1, "Ben", 1860, None)])
+    uploader, lines = Uploader(spark, inputs, tmp_path), [*FIRST, (1, 1, 5, None)]
+    (scores := uploader.workspace.continued_table(schemas.STORED_SCORES)).create()
+    PlayerTotals(uploader.workspace, scores).refresh()
+    odd = [(1, 1, None, "7/23/26, 9:00 - Cy: Riddle 1860 1/6"), (1, None, 1, "hello")]
+    assert uploader.send(lines * 2 + odd).isEmpty()
+    assert rows_of(uploader.send(marks=end_marks(lines) * 2)) == [(1, 1, 5, 3, 1, 0, 9)]
+    assert rows_of(uploader.table(schemas.UPLOADS), "received", "status") == [(1, "incomplete"), (5, "imported")]
+    assert rows_of(uploader.table(schemas.PLAYER_TOTALS)) == [(1, "Ann", 7, 0), (1, "Ben", 2, 0)]
