@@ -74,23 +74,30 @@ def outline_lines(lines: DataFrame, rules: Rules = STANDARD, export: Sequence[st
 
 
 def outlined_submissions(
-    outlines: DataFrame, export: Sequence[str] = EXPORT, partitions: int | None = None
+    outlines: DataFrame, export: Sequence[str] = EXPORT, partitions: int | None = None, keep_all: bool = False
 ) -> DataFrame:
-    """The results among the ``outline_lines`` of whole exports, each with its sender as ``player``."""
-    results = carry_forward(outlines, export, "line_no", ["sender"], partitions).where("puzzle IS NOT NULL")
+    """The results, or all, of the ``outline_lines`` of whole exports, each with its sender as ``player``."""
+    carried = carry_forward(outlines, export, "line_no", ["sender"], partitions)
+    results = carried if keep_all else carried.where("puzzle IS NOT NULL")
     return results.select(*export, "line_no", or_unknown(F.col("sender")).alias("player"), "puzzle", "token")
 
 
-def telling_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The headers and the lines that may hold a result. No other line bears on a submission."""
+def telling_lines(lines: DataFrame, rules: Rules = STANDARD, also: Column | None = None) -> DataFrame:
+    """The headers, the lines that may hold a result and any that meet ``also``. No other bears on a submission."""
     line = F.col("line")
-    return lines.where(may_hold_result(line) | is_header(line, rules))
+    is_telling = may_hold_result(line) | is_header(line, rules)
+    return lines.where(is_telling if also is None else is_telling | also)
 
 
-def extract_submissions(lines: DataFrame, rules: Rules = STANDARD, export: Sequence[str] = EXPORT) -> DataFrame:
-    """One row per line with a result: its position, ``player``, ``puzzle`` and ``token``. Repeats are kept."""
-    outlines = outline_lines(telling_lines(lines, rules), rules, export)
-    return outlined_submissions(outlines, export, line_partitions(lines))
+def extract_submissions(
+    lines: DataFrame, rules: Rules = STANDARD, export: Sequence[str] = EXPORT, also: Column | None = None
+) -> DataFrame:
+    """One row per line with a result: its position, ``player``, ``puzzle`` and ``token``. Repeats are kept.
+
+    With the condition ``also``, each of the ``telling_lines`` gets a row. Those without a result have no ``puzzle``.
+    """
+    outlines = outline_lines(telling_lines(lines, rules, also), rules, export)
+    return outlined_submissions(outlines, export, line_partitions(lines), keep_all=also is not None)
 
 
 def first_submissions(submissions: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -37,9 +37,10 @@ def route_files(
 
     ``lines`` are the files' ``file_name, line_no, line``. The evidence is a file's ``line_count``, its ``players``, the
     ``candidates`` with its title, and as ``known_players`` the most of its players that one of those has in ``scores``.
+    Where the lines of a file tell which ``is_last``, its number is the count, and they are read only once.
     """
     titled = leagues.select("league_id", league_title(F.col("league_name")).alias("title"))
-    senders = materialize(extract_submissions(lines, rules, ["file_name"]).select("file_name", "player").distinct())
+    senders, sizes = _senders_and_sizes(lines, rules)
     rosters = scores.select(*PLAYER).distinct().join(titled, "league_id")
     overlaps = _leading_overlaps(senders.withColumn("title", _in_name(1)), rosters)
     leader = last_rows(overlaps, ["file_name"], ["overlap", "league_id"], 2).groupBy("file_name").agg(
@@ -49,8 +50,7 @@ def route_files(
     candidates = titled.groupBy("title").agg(F.count("*").alias("candidates"), F.min("league_id").alias("first"))
     files = (
         names.withColumn("title", _in_name(1))
-        .join(lines.groupBy("file_name").agg(F.count("*").alias("line_count")), "file_name", "left")
-        .join(senders.groupBy("file_name").agg(F.count("*").alias("players")), "file_name", "left")
+        .join(sizes, "file_name", "left")
         .join(leader, "file_name", "left")
         .join(candidates, "title", "left")
         .fillna(0, evidence := ["line_count", "players", "candidates", "known_players"])
@@ -66,6 +66,20 @@ def route_files(
     )
 
 
+def _senders_and_sizes(lines: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The distinct ``file_name, player`` of the results, and each file's ``line_count`` and number of ``players``."""
+    is_last = F.col("is_last") if "is_last" in lines.columns else F.lit(None).cast("boolean")
+    found = extract_submissions(lines, rules, ["file_name"], also=is_last)
+    player = F.when(F.isnotnull("puzzle"), F.col("player")).alias("player")
+    seen = materialize(found.groupBy("file_name", player).agg(F.max("line_no").alias("line_no")))
+    # Only files without the mark are counted line by line. In stored lines, Parquet skips the others.
+    unmarked = lines.where(is_last.isNull()).select("file_name", F.lit(1).alias("unmarked"))
+    sizes = seen.unionByName(unmarked, allowMissingColumns=True).groupBy("file_name").agg(
+        F.coalesce(F.sum("unmarked"), F.max("line_no")).alias("line_count"), F.count("player").alias("players")
+    )
+    return seen.where("player IS NOT NULL").select("file_name", "player"), sizes
+
+
 def _in_name(group: int) -> Column:
     return F.when(F.col("file_name").rlike(FILE_NAME), F.regexp_extract("file_name", FILE_NAME, group))
 

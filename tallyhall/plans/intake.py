@@ -27,7 +27,7 @@ def route_exports(workspace: Workspace, folder: str) -> DataFrame:
     """
     routes = workspace.table(schemas.FILE_ROUTES)
     with scratch_scope(workspace.spark):
-        names, lines = read_named_files(workspace.spark, folder)
+        names, lines = read_named_files(workspace.spark, folder, mark_last=True)
         lines, scores = materialize(lines), workspace.continued_table(schemas.STORED_SCORES).read()
         routes.replace(route_files(names, lines, workspace.read(schemas.LEAGUES), scores, workspace.rules))
         files = routes.read()

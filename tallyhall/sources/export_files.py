@@ -61,12 +61,15 @@ def read_export_file(spark: SparkSession, path: str, league_id: int, export_id:
     return number_lines(_locate(scan, *ids))
 
 
-def read_named_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The ``file_name`` of every file in ``folder``, even an empty one, and their ``file_name, line_no, line``."""
+def read_named_files(spark: SparkSession, folder: str, *, mark_last: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The ``file_name`` of every file in ``folder``, even an empty one, and their ``file_name, line_no, line``.
+
+    ``mark_last`` adds whether a line ``is_last`` in its file. That is null throughout a file that is not read whole.
+    """
     scan = scan_folder(spark, folder, "binaryFile")
     names = listed_files(scan).select(F.substring_index("path", "/", -1).alias("file_name"))
     file_name = _decoded(F.col("_metadata.file_name")).alias("file_name")
-    return names, _read_lines(scan, lambda: scan_folder(spark, folder, "text"), file_name)
+    return names, _read_lines(scan, lambda: scan_folder(spark, folder, "text"), file_name, mark_last=mark_last)
 
 
 def locate_exports(text_scan: DataFrame) -> DataFrame:
@@ -144,7 +147,9 @@ def _export_in(path: Column) -> Iterator[Column]:
         yield F.coalesce(id_in_path(path, name), missing).alias(name)
 
 
-def _read_lines(files: DataFrame, scan_as_text: Callable[[], DataFrame], *export: Column) -> DataFrame:
+def _read_lines(
+    files: DataFrame, scan_as_text: Callable[[], DataFrame], *export: Column, mark_last: bool = False
+) -> DataFrame:
     """The numbered lines of a scan of binary ``files``, beside the columns ``export``.
 
     The text source takes far longer to open a small file than to read it, so it gets only those files that it may have
@@ -153,6 +158,7 @@ def _read_lines(files: DataFrame, scan_as_text: Callable[[], DataFrame], *export
     spark, name = files.sparkSession, F.lower("_metadata.file_name")
     is_plain = name.endswith(".txt") & (F.col("_metadata.file_size") <= min(WHOLE_FILE_BYTES, _smallest_split(spark)))
     lines = _cut_into_lines(files.where(is_plain), *export)
+    lines = lines if mark_last else lines.drop("is_last")
     others = files.where(~is_plain).select("path").coalesce(1).take(MAX_NAMED_FILES + 1)
     if not others:
         return lines
@@ -160,7 +166,7 @@ def _read_lines(files: DataFrame, scan_as_text: Callable[[], DataFrame], *export
         text_scan = scan_folder(spark, [_without_glob(row.path) for row in others], "text")
     else:
         text_scan = scan_as_text().where(~is_plain)
-    return lines.unionByName(number_lines(_locate(text_scan, *export)))
+    return lines.unionByName(number_lines(_locate(text_scan, *export)), allowMissingColumns=True)
 
 
 def _cut_into_lines(files: DataFrame, *export: Column) -> DataFrame:
@@ -169,9 +175,11 @@ def _cut_into_lines(files: DataFrame, *export: Column) -> DataFrame:
         text = F.replace(text, F.lit(ending), F.lit("\n"))
     cut = files.select(*export, F.split(text, "\n").alias("pieces"))
     # What follows the last line ending is a line only if it is not empty.
-    lines = F.slice("pieces", 1, F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int"))
-    numbered = cut.select(*cut.columns[:-1], F.posexplode(lines).alias("line_no", "line"))
-    return numbered.withColumn("line_no", F.col("line_no").cast("long") + 1)
+    sized = cut.withColumn("line_count", F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int"))
+    lines = F.posexplode(F.slice("pieces", 1, F.col("line_count"))).alias("line_no", "line")
+    numbered = sized.select(*cut.columns[:-1], "line_count", lines)
+    line_no = F.col("line_no").cast("long") + 1
+    return numbered.withColumns({"line_no": line_no, "is_last": line_no == F.col("line_count")}).drop("line_count")
 
 
 def _without_glob(path: str) -> str:

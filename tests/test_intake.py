@@ -1,5 +1,6 @@
 """Taking in named export files and leagues' database files. All chats, names and broken files are made up."""
 
+import gzip
 import os
 import random
 import sqlite3
@@ -101,6 +102,35 @@ def test_routes_equal_comparing_every_file_with_every_league(spark, monkeypatch,
     assert rows_of(routes, "file_name", "league_id", "known_players") == sorted(expected)
 
 
+def test_whole_files_are_counted_by_their_last_line_and_packed_ones_line_by_line(spark, tmp_path, any_size):
+    (post,) = posts("Ann")
+    texts = {"a.txt": f"{post}\nhello\n\n", "b.txt": f"hello\r\n{post}", "c.txt": "hello", "d.txt": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    (tmp_path / "e.txt.gz").write_bytes(gzip.compress(texts["a.txt"].encode()))
+    names, lines = read_named_files(spark, str(tmp_path), mark_last=True)
+    assert rows_of(lines.where("is_last"), "file_name", "line_no") == [("a.txt", 3), ("b.txt", 2), ("c.txt", 1)]
+
+    # No further pass counts a marked file, so the lines that tell nothing need not even be there.
+    lines = lines.where("is_last IS NOT FALSE OR line != 'hello'")
+    leagues, scores = frame(spark, schemas.LEAGUES, []), frame(spark, schemas.STORED_SCORES, [])
+    routes = routing.route_files(names, lines, leagues, scores)
+    expected = [("a.txt", 3, 1), ("b.txt", 2, 1), ("c.txt", 1, 0), ("d.txt", 0, 0), ("e.txt.gz", 3, 1)]
+    assert rows_of(routes, "file_name", "line_count", "players") == expected
+
+
+def test_unmarked_lines_all_count_even_if_null_or_repeated(spark):
+    (post,) = posts("Ann")
+    lines = [("a", 9, post), ("a", 9, post), ("a", 10, None), ("b", None, None), (None, 1, post)]
+    routes = routing.route_files(
+        frame(spark, "file_name STRING", [("a",), ("b",), ("c",)]),
+        frame(spark, "file_name STRING, line_no BIGINT, line STRING", lines),
+        frame(spark, schemas.LEAGUES, []),
+        frame(spark, schemas.STORED_SCORES, []),
+    )
+    assert rows_of(routes, "file_name", "line_count", "players") == [("a", 3, 1), ("b", 1, 0), ("c", 0, 0)]
+
+
 def test_databases_load_exactly_and_loading_again_undoes_nothing(spark, tmp_path):
     folder, odd_name = tmp_path / "old", " Zoe\N{COMBINING DIAERESIS}\0'🦊"
     weeks = [("Ann", 21, 1849, 1855, 1.5, 4, 60.0), ("007", 21, 1849, 1855, 2, 2.5, 61.0)]
