@@ -22,13 +22,14 @@ MAX_BROADCAST_EXPORTS = 100_000
 
 @dataclass(frozen=True)
 class Choice:
-    """The exports whose row in ``progress`` is ``wanted``: how many are ``taken`` and ``left``, and their rows."""
+    """The exports whose row in ``progress`` is ``wanted``: how many are ``taken`` and ``left``, and their sums."""
 
     progress: DataFrame
     wanted: Column
     taken: int
     left: int
     row_count: int | None
+    received: int
 
     @property
     def exports(self) -> DataFrame:
@@ -71,7 +72,8 @@ def choose_exports(progress: DataFrame, *conditions: Column) -> list[Choice]:
     """A ``Choice`` for each condition, all from one pass over ``progress``, which is stored."""
 
     def figures(wanted: Column) -> Column:
-        return F.struct(F.count_if(wanted), F.count_if(~wanted), F.sum(F.when(wanted, F.col("row_count"))))
+        row_count, received = (F.sum(F.when(wanted, F.col(name))) for name in ("row_count", "received"))
+        return F.struct(F.count_if(wanted), F.count_if(~wanted), row_count, F.coalesce(received, F.lit(0)))
 
     found = progress.agg(*map(figures, conditions)).first()
     return [Choice(progress, wanted, *own) for wanted, own in zip(conditions, found)]

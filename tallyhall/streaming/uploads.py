@@ -70,25 +70,29 @@ class _UploadTally:
         arrivals = materialize(batch.rows, self.workspace.spark)
         new = arrivals.where("line_no IS NOT NULL").select(*self.held.spec.columns)
         marks = arrivals.where("line_no IS NULL").select(*schemas.END_MARKS.columns)
-        # This one pass over the new lines tells their leagues, their positions and the size of an import.
+        # This one pass over the new lines tells their leagues, their positions and the size of an import or a hold.
         packed = materialize(pack_positions(new, EXPORT, "line_no", counted=IS_TELLING))
-        leagues = materialize(packed.select(*LEAGUE).union(marks.select(*LEAGUE)).distinct())
+        named = packed.select(*LEAGUE, F.bit_count("bits").alias("lines")).union(marks.select(*LEAGUE, F.lit(0)))
+        leagues = materialize(named.groupBy(*LEAGUE).agg(F.sum("lines").alias("lines")))
+        league_count, new_count = leagues.agg(F.count("*"), F.coalesce(F.sum("lines"), F.lit(0))).first()
         # Too many leagues for a scan to skip by. Picking out their lines would only add a shuffle of all lines.
-        scope = leagues if leagues.count() <= MAX_PUSHED_VALUES else None
+        scope = leagues.select(*LEAGUE) if league_count <= MAX_PUSHED_VALUES else None
         held = self.held.read(scope)
         # Held lines were counted when they came. Only new lines, which may repeat them, call for a new count.
-        recounted = held.limit(0) if packed.isEmpty() else held
+        recounted = held if new_count else held.limit(0)
         progress = materialize(upload_progress(self.uploads.read(scope), marks, recounted, packed, IS_TELLING))
 
         was_open, is_imported = ~F.col("old_status").eqNullSafe(IMPORTED), F.col("status") == IMPORTED
         due, imported, still_open = choose_exports(progress, was_open & is_imported, is_imported, ~is_imported)
         ends_all_uploads = scope is None and not still_open.taken
+        # The lines to hold are new and belong to open exports, so both counts bound them.
+        kept = distinct_lines(lines_where(new, still_open), min(new_count, still_open.received))
         # In this order, a replay after a stop in the import finds the same exports due, with all their lines.
         write_side_by_side(
             self.workspace.spark,
             lambda: self._import(due, lines_where(held.union(new), due), batch.stamp),
             lambda: self.uploads.upsert(progress.where(was_open)),
-            lambda: self._hold(lines_where(new, still_open), lines_where(held, imported), ends_all_uploads),
+            lambda: self._hold(kept, lines_where(held, imported), ends_all_uploads),
         )
 
     def settle(self) -> None:
@@ -101,7 +105,7 @@ class _UploadTally:
             # The table starts afresh, so its lines need not be read and deleted one by one.
             return self.held.replace(kept)
         released = released.select(*EXPORT_LINE, F.lit(True).alias("released"))
-        self.held.upsert(distinct_lines(kept).unionByName(released, allowMissingColumns=True), delete_if="released")
+        self.held.upsert(kept.unionByName(released, allowMissingColumns=True), delete_if="released")
 
     def _import(self, due: Choice, lines: DataFrame, stamp: Notes) -> None:
         if not due.taken:

@@ -155,3 +155,15 @@ def test_null_positions_and_texts_and_repeated_lines_change_no_import(spark, tmp
     assert rows_of(uploader.send(marks=end_marks(lines) * 2)) == [(1, 1, 5, 3, 1, 0, 9)]
     assert rows_of(uploader.table(schemas.UPLOADS), "received", "status") == [(1, "incomplete"), (5, "imported")]
     assert rows_of(uploader.table(schemas.PLAYER_TOTALS)) == [(1, "Ann", 7, 0), (1, "Ben", 2, 0)]
+
+
+def test_new_lines_are_read_only_to_be_counted_and_to_be_held(spark, tmp_path, split_groups):
+    uploader = Uploader(spark, write_inputs(tmp_path / "in", puzzles=calendar(1850, 1870)), tmp_path)
+    lines = [*FIRST, (1, 1, 5, None), (1, None, 1, "hello"), (None, 1, 1, "hello")]
+    with scans_of("line_count:bigint,previous_export_id:bigint>") as scans:
+        assert uploader.send(lines * 2).isEmpty()
+    # Two passes over the lines of the stored batch, and two over its end marks.
+    assert len(scans) == 4
+    held = uploader.table(schemas.HELD_LINES).where("league_id = 1 AND export_id = 1")
+    assert rows_of(held, "line_no") == [(number,) for number in range(1, 6)]
+    assert uploader.table(schemas.HELD_LINES).count() == len(lines)
